@@ -1,0 +1,86 @@
+"""Apply a fine-tuned transformer to a corpus. Needs ``onnxruntime`` and ``tokenizers`` on the executors.
+
+The model is an ONNX export of a two-class sequence classifier, and the tokenizer a ``tokenizer.json`` file.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from corpuslab.functions.logits import logit_margin, predicted_class
+from corpuslab.operators.cleaning import with_text
+from corpuslab.settings import CLASSES, MAX_TOKENS
+from corpuslab.sources import files
+
+INFERENCE_BATCH = 64
+PADDING_TOKENS = ("[PAD]", "<pad>")
+
+# The ONNX format allows no larger file.
+_MAX_MODEL_BYTES = 2 << 30
+_MAX_TOKENIZER_BYTES = 256 << 20
+
+
+def score_with_network(
+    posts: DataFrame,
+    model_path: str,
+    tokenizer_path: str,
+    columns: Sequence[str] = ("label",),
+    length: int = MAX_TOKENS,
+    batch_size: int = INFERENCE_BATCH,
+) -> DataFrame:
+    """Per post with a text: ``row_id``, ``columns``, both logits and the ``prediction``. Nothing is shuffled.
+
+    Each task loads the model once. ``length`` is the model's input length. Texts of similar length are run
+    together and padded only to the longest of their batch.
+    """
+    spark = posts.sparkSession
+    model = spark.sparkContext.broadcast(files.read_bytes(spark, model_path, _MAX_MODEL_BYTES))
+    tokenizer = spark.sparkContext.broadcast(files.read_bytes(spark, tokenizer_path, _MAX_TOKENIZER_BYTES))
+    threads = int(spark.conf.get("spark.task.cpus", "1"))
+
+    @F.pandas_udf("array<double>")
+    def logits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        network = _Network(model.value, tokenizer.value, length, threads)
+        for texts in batches:
+            scores = np.empty((len(texts), len(CLASSES)))
+            by_length = np.argsort(texts.str.len().to_numpy(), kind="stable")
+            for start in range(0, len(texts), batch_size):
+                chosen = by_length[start : start + batch_size]
+                scores[chosen] = network.logits(texts.iloc[chosen].tolist())
+            yield pd.Series(list(scores), dtype=object)
+
+    scored = with_text(posts).select("row_id", *columns, logits("text").alias("logits"))
+    scored = scored.withColumns({"logit_0": F.get("logits", 0), "logit_1": F.get("logits", 1), "margin": logit_margin()})
+    return scored.withColumn("prediction", predicted_class()).drop("logits")
+
+
+class _Network:
+    def __init__(self, model: bytes, tokenizer: bytes, length: int, threads: int):
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = threads
+        self._session = onnxruntime.InferenceSession(model, options, providers=onnxruntime.get_available_providers())
+        self._tokenizer = Tokenizer.from_buffer(tokenizer)
+        self._tokenizer.enable_truncation(length)
+        padding = self._tokenizer.padding or {}
+        known_ids = [known for known in map(self._tokenizer.token_to_id, PADDING_TOKENS) if known is not None]
+        self._tokenizer.enable_padding(
+            direction=padding.get("direction", "right"), pad_id=padding.get("pad_id", next(iter(known_ids), 0))
+        )
+
+    def logits(self, texts: list[str]) -> np.ndarray:
+        encodings = self._tokenizer.encode_batch_fast(texts)
+        attributes = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+        inputs = {
+            wanted.name: np.array([getattr(encoding, attributes[wanted.name]) for encoding in encodings], np.int64)
+            for wanted in self._session.get_inputs()
+        }
+        logits = self._session.run(None, inputs)[0]
+        if logits.shape != (len(texts), len(CLASSES)):
+            raise ValueError(f"the model's first output has shape {logits.shape}, not two logits per text")
+        return logits
