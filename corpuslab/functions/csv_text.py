@@ -29,8 +29,10 @@ def csv_fields(record: Column | str) -> Column:
 
 def unquote(field: Column | str) -> Column:
     """The value of a field."""
-    bare = F.replace(F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?+', "$1"), F.lit('""'), F.lit('"'))
-    return F.coalesce(F.when(F.startswith(field, F.lit('"')), bare), field)
+    quoted_part = rf'\A"({_INSIDE_QUOTES})"?+'
+    inside = F.replace(F.regexp_extract(field, quoted_part, 1), F.lit('""'), F.lit('"'))
+    value = F.concat(inside, F.regexp_replace(field, quoted_part, ""))
+    return F.coalesce(F.when(F.startswith(field, F.lit('"')), value), field)
 
 
 def ends_inside_quotes(content: Column | str) -> Column:

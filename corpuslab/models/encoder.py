@@ -1,6 +1,6 @@
 """How a model reads a text."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, SparkSession
@@ -29,6 +29,10 @@ class TextEncoder:
         tokens = F.slice(tokenize(F.lower(text) if self.lowercase else text), 1, self.max_tokens)
         return F.array_distinct(tokens) if self.presence else tokens
 
+    def distinct_tokens(self, text: Column | str = "text") -> Column:
+        """The different tokens of the model's input."""
+        return replace(self, presence=True).tokens(text)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the encoder as the new version of ``path``."""
         with versions.new_version(spark, path) as folder:

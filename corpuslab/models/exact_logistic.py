@@ -2,9 +2,9 @@
 
 MLlib holds all coefficients in one process and rescales features by their spread, which makes a fixed penalty
 on rare tokens converge ever more slowly as the corpus grows. Here the frequent tokens, whose number is bounded,
-are fitted by L-BFGS on unscaled features. The coefficients of the others stay in a table and are updated by
-joins. The two blocks take turns until both gradients vanish; a rare token barely moves the loss, so that takes
-very few turns, and none at all while every token is frequent.
+are fitted by L-BFGS on unscaled features. If there are more tokens than that, the coefficients of the rare ones
+stay in a table and are updated by joins. The two blocks take turns until both gradients vanish, which takes few
+turns because a rare token barely moves the loss.
 """
 
 from collections import deque
@@ -15,21 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.models.encoder import TOKEN_PRESENCE
-from corpuslab.models.features import MAX_FEATURES, ClassCounts, FeatureSpace, is_frequent, shared_tokens
-from corpuslab.models.passes import Block, Passes, gradient_and_loss, with_feature_ids
-from corpuslab.models.scoring import score_posts
+from corpuslab.models.features import BIAS, FeatureSpace, in_few_tasks, shared_tokens
+from corpuslab.models.passes import Block, Passes, gradient_and_loss, with_margins
+from corpuslab.operators.balance import ClassCounts
 from corpuslab.operators.frames import cached, stack
 from corpuslab.sources.scratch import staged
 
 PENALTY = 0.01
 # The fit ends when no coefficient would move by more than this.
 TOLERANCE = 1e-4
+MAX_FREQUENT_TOKENS = 1 << 20
 
 _MAX_PASSES = 500
 _MAX_TURNS = 200
 _REMEMBERED_STEPS = 20
 _SUFFICIENT_DECREASE = 1e-4
 
+type VectorMap = Callable[[np.ndarray], np.ndarray]
+
 
 class NotConvergedError(RuntimeError):
     """The optimum was not reached within the allowed number of passes."""
@@ -40,7 +43,7 @@ def fit_exact_logistic(
     classes: ClassCounts,
     penalty: float = PENALTY,
     tolerance: float = TOLERANCE,
-    max_features: int = MAX_FEATURES,
+    max_frequent_tokens: int = MAX_FREQUENT_TOKENS,
 ) -> DataFrame:
     """The weights, for ``TOKEN_PRESENCE``, that minimize the class-weighted mean loss plus ``penalty / 2 * |w|**2``.
 
@@ -48,36 +51,68 @@ def fit_exact_logistic(
     """
     if not classes.has_both:
         raise ValueError("a logistic model needs examples of both classes")
-    weighted = examples.select("row_id", "text", "label", (classes.row_weight(True) / classes.total).alias("weight"))
-    shared = shared_tokens(examples, TOKEN_PRESENCE)
-    vocabulary = staged(shared.select("token", is_frequent(shared, max_features).alias("frequent")), "vocabulary")
-    space = FeatureSpace(vocabulary.where("frequent"), TOKEN_PRESENCE)
-    frequent = _fit_frequent(weighted, space, np.zeros(len(space)), penalty, tolerance)
-
-    rare = vocabulary.where("NOT frequent").selectExpr("token", "0D AS weight_0", "0D AS weight_1")
-    if rare.isEmpty():
-        return space.to_weights(frequent)
+    shared = staged(shared_tokens(examples, TOKEN_PRESENCE), "vocabulary")
+    space = FeatureSpace(shared, TOKEN_PRESENCE, max_frequent_tokens)
+    weight = (classes.row_weight() / classes.total).alias("weight")
+    rows = space.with_feature_ids(examples.select("row_id", "text", "label", weight))
+    frequent = np.zeros(len(space))
+
+    def refit(cached_rows: DataFrame, start: np.ndarray) -> np.ndarray:
+        passes = Passes(in_few_tasks(cached_rows.drop("row_id", "n_rare"), classes.total))
+        return _fit_frequent(passes, space, start, penalty, tolerance)
+
+    if not space.rare_up_to:
+        with cached(rows):
+            return space.to_weights(refit(rows, frequent))
+
+    # With the frequent tokens taken out, no token is left that could make a join uneven.
+    rare = shared.where(f"n_rows <= {space.rare_up_to}").selectExpr("token", "0D AS coefficient")
+    occurrences = examples.select("row_id", F.explode(TOKEN_PRESENCE.tokens()).alias("token"))
+    holders = staged(space.outside(occurrences).join(rare, "token", "semi"), "rare-occurrences")
+    rows = staged(rows, "features")
     for _ in range(_MAX_TURNS):
-        moved = staged(_step_rare(weighted, space.to_weights(frequent), rare, penalty), "rare-weights")
-        rare = moved.drop("gradient")
-        if moved.agg(F.max(F.abs("gradient"))).first()[0] / penalty <= tolerance:
-            return stack([space.to_weights(frequent), rare])
-        offsets = score_posts(examples, rare, TOKEN_PRESENCE, []).selectExpr("row_id", "margin AS offset")
-        frequent = _fit_frequent(weighted.join(offsets, "row_id"), space, frequent, penalty, tolerance)
+        offsets = holders.join(rare, "token").groupBy("row_id")
+        offsets = offsets.agg(F.sum("coefficient").alias("offset"), F.count("*").alias("n_rare"))
+        with cached(rows.join(offsets, "row_id", "left").fillna(0, ["offset", "n_rare"])) as shifted:
+            frequent = refit(shifted, frequent)
+            margins = with_margins(shifted.where("n_rare > 0"), frequent)
+            rare = staged(_step_rare(rare, holders.join(margins, "row_id"), penalty), "rare-weights")
+        if rare.agg(F.max(F.abs("gradient"))).first()[0] / penalty <= tolerance:
+            rare_weights = rare.selectExpr("token", "0D AS weight_0", "coefficient AS weight_1")
+            return stack([space.to_weights(frequent), rare_weights])
     raise NotConvergedError(f"the rare tokens' coefficients still moved after {_MAX_TURNS} turns")
 
 
-def _fit_frequent(weighted: DataFrame, space: FeatureSpace, start: np.ndarray, penalty: float, tolerance: float) -> np.ndarray:
-    penalties = np.full(len(space), penalty)
-    penalties[space.bias] = 0
-    with cached(with_feature_ids(weighted, space).drop("row_id")) as rows:
-        passes = Passes(rows, space)
+def _step_rare(rare: DataFrame, occurrences: DataFrame, penalty: float) -> DataFrame:
+    """Move each rare coefficient to the minimum of a quadratic upper bound on the loss, so no step can overshoot."""
+    sums = occurrences.groupBy("token").agg(
+        F.expr("sum(weight * (1 / (1 + exp(-margin)) - label)) AS slope"), F.expr("sum(weight * n_rare) / 4 AS bound")
+    )
+    gradient = f"(slope + {penalty}D * coefficient)"
+    moved = f"coefficient - {gradient} / (bound + {penalty}D)"
+    return rare.join(sums, "token").selectExpr("token", f"{gradient} AS gradient", f"{moved} AS coefficient")
+
+
+def _fit_frequent(
+    passes: Passes, space: FeatureSpace, start: np.ndarray, penalty: float, tolerance: float
+) -> np.ndarray:
+    is_token = np.arange(len(space)) != BIAS
+    penalties = penalty * is_token
+
+    def objective(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = passes.total(gradient_and_loss, coefficients)
+        return sums[-2] + penalties @ coefficients**2 / 2, sums[:-2] + penalties * coefficients
 
-        def objective(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
-            sums = passes.total(gradient_and_loss, coefficients)
-            return sums[-2] + penalties @ coefficients**2 / 2, sums[:-2] + penalties * coefficients
+    curvature = passes.total(_curvature, start)
+    means = is_token * curvature / curvature[BIAS]
 
-        return _minimize(objective, start, passes.total(_curvature, start) + penalties, tolerance)
+    def rescale(gradient: np.ndarray) -> np.ndarray:
+        """Newton's step if tokens were independent; it allows for common ones acting much like the intercept."""
+        step = (gradient - means * gradient[BIAS]) / (curvature * (1 - means) + penalties)
+        step[BIAS] -= means @ step
+        return step
+
+    return _minimize(objective, start, rescale, tolerance)
 
 
 def _curvature(block: Block) -> np.ndarray:
@@ -86,14 +121,14 @@ def _curvature(block: Block) -> np.ndarray:
 
 
 def _minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, curvature: np.ndarray, tolerance: float
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, rescale: VectorMap, tolerance: float
 ) -> np.ndarray:
-    """L-BFGS with backtracking, scaled by the ``curvature`` along each coordinate."""
+    """L-BFGS with backtracking; ``rescale`` is its first guess at the inverse Hessian."""
     history = deque(maxlen=_REMEMBERED_STEPS)
     value, gradient = objective(point)
-    step = _quasi_newton_step(gradient, curvature, history)
+    step = _quasi_newton_step(gradient, rescale, history)
     for _ in range(_MAX_PASSES):
-        if max(np.abs(gradient / curvature).max(), np.abs(step).max()) <= tolerance:
+        if max(np.abs(rescale(gradient)).max(), np.abs(step).max()) <= tolerance:
             return point
         new_value, new_gradient = objective(point + step)
         if new_value > value + _SUFFICIENT_DECREASE * (gradient @ step):
@@ -101,36 +136,19 @@ def _minimize(
             continue
         history.append((step, new_gradient - gradient))
         point, value, gradient = point + step, new_value, new_gradient
-        step = _quasi_newton_step(gradient, curvature, history)
+        step = _quasi_newton_step(gradient, rescale, history)
     raise NotConvergedError(f"the coefficients still moved after {_MAX_PASSES} passes")
 
 
-def _quasi_newton_step(gradient: np.ndarray, curvature: np.ndarray, history: deque) -> np.ndarray:
+def _quasi_newton_step(gradient: np.ndarray, rescale: VectorMap, history: deque) -> np.ndarray:
     direction, shares = -gradient, []
     for moved, change in reversed(history):
         shares.append(moved @ direction / (moved @ change))
         direction = direction - shares[-1] * change
-    direction = direction / curvature
+    direction = rescale(direction)
     if history:
         moved, change = history[-1]
-        direction *= moved @ change / (change @ (change / curvature))
+        direction *= moved @ change / (change @ rescale(change))
     for (moved, change), share in zip(history, reversed(shares)):
         direction += (share - change @ direction / (moved @ change)) * moved
     return direction
-
-
-def _step_rare(weighted: DataFrame, frequent: DataFrame, rare: DataFrame, penalty: float) -> DataFrame:
-    """Move each rare coefficient to the minimum of a quadratic upper bound on the loss, so no step can overshoot."""
-    margins = score_posts(weighted, stack([frequent, rare]), TOKEN_PRESENCE, []).select("row_id", "margin")
-    counter = rare.selectExpr("token", "0D AS weight_0", "1D AS weight_1")
-    crowding = score_posts(weighted, counter, TOKEN_PRESENCE, []).selectExpr("row_id", "margin AS n_rare")
-    occurrences = weighted.join(margins.join(crowding.where("n_rare > 0"), "row_id"), "row_id").select(
-        F.expr("weight * (1 / (1 + exp(-margin)) - label) AS slope"),
-        F.expr("weight * n_rare / 4 AS bound"),
-        F.explode(TOKEN_PRESENCE.tokens()).alias("token"),
-    )
-    sums = occurrences.groupBy("token").agg(F.sum("slope").alias("slope"), F.sum("bound").alias("bound"))
-    gradient = f"(slope + {penalty}D * weight_1)"
-    return rare.join(sums, "token").selectExpr(
-        "token", "weight_0", f"weight_1 - {gradient} / (bound + {penalty}D) AS weight_1", f"{gradient} AS gradient"
-    )

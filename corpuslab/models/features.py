@@ -1,77 +1,91 @@
 """Turn examples into sparse vectors over a vocabulary of bounded size, and coefficients back into token weights."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StructField, StructType
 
 from corpuslab.models.encoder import CASELESS_PRESENCE, TextEncoder
 from corpuslab.models.scoring import BIAS_TOKEN
-from corpuslab.operators.frames import cached, literal_frame, stack
-from corpuslab.operators.lookup import lookup
-from corpuslab.settings import CLASSES
+from corpuslab.operators.balance import ClassCounts
+from corpuslab.operators.frames import cached
 
-# A coefficient vector is sent to every task, so these limits bound it and its vocabulary for any corpus.
-MAX_FEATURES = 1 << 20
-LONGEST_FEATURE = 100
+# Every task gets the vocabulary and a coefficient vector, so their size is bounded for any corpus.
+MAX_FEATURES = 1 << 18
 MIN_ROWS = 2
+# The number of [CLS], which occurs in no vector and stands for the intercept.
+BIAS = 0
 
+# A long token takes up the room of several features.
+_BYTES_PER_FEATURE = 32
+_ROWS_PER_TASK = 20_000
 # Sums of multiples of this are exact, so equal texts get equal margins in whatever order they are added up.
 _WEIGHT_RESOLUTION = 2.0**-32
 
 
 def shared_tokens(examples: DataFrame, encoder: TextEncoder) -> DataFrame:
     """The tokens that at least ``MIN_ROWS`` examples hold, with the number ``n_rows`` of those examples."""
-    occurrences = examples.select(F.explode(F.array_distinct(encoder.tokens())).alias("token"))
+    occurrences = examples.select(F.explode(encoder.distinct_tokens()).alias("token"))
     return occurrences.groupBy("token").agg(F.count("*").alias("n_rows")).where(f"n_rows >= {MIN_ROWS}")
 
 
-def is_frequent(shared: DataFrame, max_features: int = MAX_FEATURES) -> Column:
-    """Whether a row of ``shared_tokens`` has at least a ``1 / max_features`` share, which only that many can."""
-    total = shared.select(F.sum("n_rows")).scalar()
-    return (F.expr(f"double(n_rows) * {max_features}") >= total) & F.expr(f"length(token) <= {LONGEST_FEATURE}")
+def rare_up_to(shared: DataFrame, max_features: int = MAX_FEATURES) -> int:
+    """The ``n_rows`` up to which ``shared_tokens`` must be left out for the rest to fit; 0 if all of them fit."""
+    room = F.expr(f"sum(ceil(octet_length(token) / {_BYTES_PER_FEATURE})) AS room")
+    bands = shared.groupBy(F.expr("floor(8 * log2(n_rows))")).agg(F.max("n_rows").alias("n_rows"), room)
+    commonest_first = sorted(bands.collect(), reverse=True)
+    taken = accumulate(band.room for band in commonest_first)
+    return next((band.n_rows for band, total in zip(commonest_first, taken) if total > max_features), 0)
 
 
 class FeatureSpace:
-    """A numbering of tokens. It includes ``[CLS]``, which occurs in no vector and stands for the intercept."""
+    """A numbering of as many of the commonest ``shared_tokens`` as ``max_features`` allows."""
 
-    def __init__(self, vocabulary: DataFrame, encoder: TextEncoder):
-        """``vocabulary`` has a ``token`` column and at most ``MAX_FEATURES`` rows."""
-        self.spark = vocabulary.sparkSession
+    def __init__(self, shared: DataFrame, encoder: TextEncoder, max_features: int = MAX_FEATURES):
+        self.spark = shared.sparkSession
         self.encoder = encoder
-        tokens = stack([vocabulary.select("token"), literal_frame(self.spark, [[BIAS_TOKEN]], "token string")])
-        # Fitted to the sorted vocabulary, the vectorizer numbers the tokens in the same way on every run.
-        entries = tokens.repartition(1).sortWithinPartitions("token").select(F.array("token").alias("tokens"))
-        self._vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_FEATURES + 1).fit(entries)
-        self.tokens = pa.array(self._vectorizer.vocabulary, pa.string())
-        self.bias = self.tokens.index(BIAS_TOKEN).as_py()
+        self.rare_up_to = rare_up_to(shared, max_features)
+        frequent = shared.where(f"n_rows > {self.rare_up_to}").select("token").toArrow()["token"]
+        self.tokens = pa.concat_arrays([pa.array([BIAS_TOKEN]), *frequent.cast(pa.string()).sort().chunks])
 
     @classmethod
-    def of_examples(cls, examples: DataFrame, encoder: TextEncoder) -> "FeatureSpace":
+    def of_examples(cls, examples: DataFrame, encoder: TextEncoder) -> Self:
         """The frequent tokens of ``examples``."""
-        shared = shared_tokens(examples, encoder)
-        return cls(shared.where(is_frequent(shared)), encoder)
+        with cached(shared_tokens(examples, encoder)) as shared:
+            return cls(shared, encoder)
 
     def __len__(self) -> int:
         return len(self.tokens)
 
-    def vectorize(self, posts: DataFrame) -> DataFrame:
-        """Replace ``text`` by the sparse vector ``features``."""
-        return self._vectorizer.transform(posts.withColumn("tokens", self.encoder.tokens())).drop("text", "tokens")
+    def with_feature_ids(self, posts: DataFrame) -> DataFrame:
+        """Replace ``text`` by ``features``, the list of its known tokens' numbers."""
+        return self._with_features(posts, ArrayType(IntegerType()), lambda ids: ids)
+
+    def with_vectors(self, posts: DataFrame) -> DataFrame:
+        """Replace ``text`` by ``features``, the MLlib vector of its known tokens' counts."""
+        size = len(self)
+        return self._with_features(posts, VectorUDT(), lambda ids: _sparse_vectors(ids, size))
+
+    def outside(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` whose ``token`` has no number."""
+        return table.join(F.broadcast(self.to_table({})), "token", "anti")
 
     def to_table(self, vectors: Mapping[str, np.ndarray]) -> DataFrame:
         """One row per token, with a column for each of the named vectors."""
         return self.spark.createDataFrame(pa.table({"token": self.tokens, **vectors})).coalesce(1)
 
     def from_table(self, table: DataFrame, columns: Sequence[str]) -> list[np.ndarray]:
-        """The inverse of ``to_table``. Tokens that ``table`` lacks get 0, and tokens outside the space are ignored."""
-        known = lookup(table.select("token", *columns), self.to_table({}), ["token"]).toArrow()
+        """The inverse of ``to_table``. Tokens that ``table`` lacks get 0, and tokens without a number are ignored."""
+        known = table.select("token", *columns).join(F.broadcast(self.to_table({})), "token", "semi").toArrow()
         places = pc.index_in(known["token"], self.tokens).to_numpy()
         return [np.bincount(places, known[name].to_numpy(), len(self)).astype(float) for name in columns]
 
@@ -79,45 +93,52 @@ class FeatureSpace:
         """The token model whose margins are given by ``coefficients``."""
         return self.to_table(class_columns(coefficients))
 
+    def _with_features(self, posts: DataFrame, kind: DataType, shape: Callable[[pa.ListArray], pa.Array]) -> DataFrame:
+        vocabulary = self.spark.sparkContext.broadcast(self.tokens)
 
-def class_columns(coefficients: np.ndarray) -> dict[str, np.ndarray]:
-    """Share margin coefficients evenly between the two logits."""
-    half = np.rint(coefficients / 2 / _WEIGHT_RESOLUTION) * _WEIGHT_RESOLUTION
-    return {"weight_0": -half, "weight_1": half}
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                features = shape(_known_ids(batch["tokens"], vocabulary.value))
+                yield batch.append_column("features", features).drop_columns("tokens")
 
+        schema = StructType([*posts.drop("text").schema, StructField("features", kind)])
+        return posts.withColumn("tokens", self.encoder.tokens()).drop("text").mapInArrow(look_up, schema)
 
-@dataclass(frozen=True)
-class ClassCounts:
-    """The number of training rows of each class."""
 
-    negative: int
-    positive: int
+def _known_ids(tokens: pa.ListArray, vocabulary: pa.Array) -> pa.ListArray:
+    ids = pc.index_in(tokens.flatten(), vocabulary)
+    owners = tokens.value_parent_indices().filter(ids.is_valid())
+    return _lists(ids.drop_null(), owners.to_numpy(), len(tokens))
 
-    @classmethod
-    def of(cls, examples: DataFrame) -> "ClassCounts":
-        """Count the classes of ``examples``."""
-        return cls(*examples.selectExpr(*(f"count_if(label = {label})" for label in CLASSES)).first())
 
-    @property
-    def total(self) -> int:
-        """All training rows."""
-        return self.negative + self.positive
+def _sparse_vectors(ids: pa.ListArray, size: int) -> pa.StructArray:
+    """The columns that MLlib stores sparse vectors in."""
+    n = len(ids)
+    cells, counts = np.unique(ids.value_parent_indices().to_numpy() * size + ids.flatten(), return_counts=True)
+    owners, indices = np.divmod(cells, size)
+    columns = {
+        "type": np.zeros(n, np.int8),
+        "size": np.full(n, size, np.int32),
+        "indices": _lists(pa.array(indices, pa.int32()), owners, n),
+        "values": _lists(pa.array(counts.astype(float)), owners, n),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    @property
-    def has_both(self) -> bool:
-        """Whether there is anything to tell apart."""
-        return self.negative > 0 and self.positive > 0
 
-    @property
-    def log_odds(self) -> float:
-        """The smoothed margin of a model that knows only the class sizes."""
-        return float(np.log((self.positive + 1) / (self.negative + 1)))
+def _lists(values: pa.Array, ascending_owners: np.ndarray, n: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.searchsorted(ascending_owners, np.arange(n + 1)), values)
+
+
+def class_columns(coefficients: np.ndarray) -> dict[str, np.ndarray]:
+    """Share margin coefficients evenly between the two logits."""
+    half = np.rint(coefficients / 2 / _WEIGHT_RESOLUTION) * _WEIGHT_RESOLUTION
+    return {"weight_0": -half, "weight_1": half}
+
 
-    def row_weight(self, balanced: bool) -> Column:
-        """A row's weight in the loss: 1, or if ``balanced`` the weight that gives both classes the same total."""
-        if not (balanced and self.has_both):
-            return F.lit(1.0)
-        return F.expr(f"{self.total} / ({len(CLASSES)}D * if(label = 1, {self.positive}, {self.negative}))")
+def in_few_tasks(cached_rows: DataFrame, n_rows: int) -> DataFrame:
+    """Read cached rows in at most two waves of tasks, since each task of each pass sends a whole gradient."""
+    cores = cached_rows.sparkSession.sparkContext.defaultParallelism
+    return cached_rows.coalesce(min(n_rows // _ROWS_PER_TASK + 1, 2 * cores))
 
 
 @dataclass(frozen=True)
@@ -133,5 +154,6 @@ class TrainingSet:
 def training_set(examples: DataFrame, encoder: TextEncoder = CASELESS_PRESENCE) -> Iterator[TrainingSet]:
     """Vectorize ``examples`` over their own frequent tokens, for as long as the block lasts."""
     space = FeatureSpace.of_examples(examples, encoder)
-    with cached(space.vectorize(examples.select("label", "text"))) as vectors:
-        yield TrainingSet(space, vectors, ClassCounts.of(vectors))
+    with cached(space.with_vectors(examples.select("label", "text"))) as vectors:
+        classes = ClassCounts.of(vectors)
+        yield TrainingSet(space, in_few_tasks(vectors, classes.total), classes)

@@ -1,11 +1,15 @@
 """Apply token models to posts.
 
 Every classifier here is a table ``(token, weight_0, weight_1)``: what one occurrence of a token adds to the
-logits of the two classes. The token ``[CLS]``, which no text can contain, carries the constant term. Since a
-model is a table, scoring is a join and a sum, for a model of any size and for many models at once.
+logits of the two classes. The token ``[CLS]``, which no text can contain, carries the constant term. Unknown
+tokens and weights that are not finite add nothing.
+
+Since a model is a table, scoring is a join and a sum, for a model of any size. While the model fits a broadcast,
+a post's tokens are summed in the task that read it, and only one short row per post is shuffled.
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,42 +18,91 @@ from corpuslab.functions.logits import finite_or_zero, predicted_class
 from corpuslab.models.encoder import TOKEN_COUNTS, TextEncoder
 from corpuslab.operators.frames import stack
 from corpuslab.operators.lookup import lookup
-from corpuslab.sources.schemas import TOKEN_WEIGHTS
+from corpuslab.settings import CLASSES
 
 BIAS_TOKEN = "[CLS]"
 
+# Spark generates no code for aggregates that are much wider than this many pairs of logits.
+MODELS_PER_PASS = 32
+
 
 def score_posts(
-    posts: DataFrame, weights: DataFrame, encoder: TextEncoder = TOKEN_COUNTS, columns: Sequence[str] = ("label",)
+    posts: DataFrame,
+    weights: DataFrame,
+    encoder: TextEncoder = TOKEN_COUNTS,
+    columns: Sequence[str] = ("label",),
+    match: Sequence[str] = (),
 ) -> DataFrame:
-    """Per model and post with a text: ``row_id``, ``columns``, both logits, their ``margin`` and the ``prediction``.
+    """Per post with a text: ``row_id``, ``columns``, both logits, their ``margin`` and the ``prediction``.
 
-    Columns of ``weights`` beyond the three above tell its models apart. If such a column is among ``columns``,
-    as ``language`` may be, a post is scored only by the models that match it; otherwise by all. Unknown tokens
-    and weights that are not finite add nothing. A post's tokens are summed in the task that read it, so that
-    only one short row per model and post is shuffled.
+    With ``match``, such as ``["language"]``, ``weights`` holds a model for each value of those columns, and a
+    post is scored by the one that matches it.
     """
-    model_keys = [name for name in weights.columns if name not in TOKEN_WEIGHTS]
-    matched = [name for name in model_keys if name in columns]
-    fanned_out = [name for name in model_keys if name not in columns]
+    table = with_finite_weights(weights).selectExpr(*match, "token", "weight_0 AS logit_0", "weight_1 AS logit_1")
+    return _with_decision(_sum_over_tokens(posts, table, encoder, [*match, *columns], match))
 
-    tokens = F.explode(F.array_prepend(encoder.tokens(), BIAS_TOKEN)).alias("token")
-    occurrences = posts.select("row_id", *columns, tokens)
-    logits = (
-        lookup(occurrences, _with_bias_rows(weights, model_keys), [*matched, "token"])
-        .groupBy(*fanned_out, "row_id", *columns)
-        .agg(F.expr("sum(weight_0) AS logit_0"), F.expr("sum(weight_1) AS logit_1"))
-    )
-    return logits.selectExpr("*", "logit_1 - logit_0 AS margin").withColumn("prediction", predicted_class())
+
+def score_with_each(
+    posts: DataFrame,
+    weights: DataFrame,
+    key: str,
+    names: Sequence[str] | None = None,
+    encoder: TextEncoder = TOKEN_COUNTS,
+    columns: Sequence[str] = ("label",),
+) -> DataFrame:
+    """``score_posts`` under each model of a table whose column ``key`` tells them apart, or under those in ``names``.
+
+    The models' weights are laid side by side, so that a token is found and looked up once for all of them.
+    """
+    if names is None:
+        names = sorted(name for (name,) in weights.select(key).distinct().collect())
+    if not names:
+        return score_posts(posts.limit(0), weights.limit(0), encoder, columns).select(F.lit("").alias(key), "*")
+    passes = []
+    for chosen in batched(names, MODELS_PER_PASS):
+        logits = _logits_side_by_side(posts, weights, key, chosen, encoder, columns)
+        models = [
+            F.struct(F.lit(name).alias(key), *(F.col(f"logit_{c}_{place}").alias(f"logit_{c}") for c in CLASSES))
+            for place, name in enumerate(chosen)
+        ]
+        passes.append(logits.select("row_id", *columns, F.inline(F.array(*models))))
+    return _with_decision(stack(passes).select(key, "row_id", *columns, "logit_0", "logit_1"))
+
+
+def margins_side_by_side(
+    posts: DataFrame, weights: DataFrame, key: str, names: Sequence[str], encoder: TextEncoder, columns: Sequence[str]
+) -> DataFrame:
+    """``score_with_each`` for a few models, as one row per post with a column ``margin_NAME`` for each."""
+    margins = [f"logit_1_{place} - logit_0_{place} AS `margin_{name}`" for place, name in enumerate(names)]
+    return _logits_side_by_side(posts, weights, key, names, encoder, columns).selectExpr("row_id", *columns, *margins)
 
 
 def with_finite_weights(weights: DataFrame) -> DataFrame:
     """The same rows, with 0 for each weight that is null, NaN or infinite."""
-    return weights.withColumns({name: finite_or_zero(name) for name in ("weight_0", "weight_1")})
+    return weights.withColumns({f"weight_{label}": finite_or_zero(f"weight_{label}") for label in CLASSES})
+
 
+def _logits_side_by_side(
+    posts: DataFrame, weights: DataFrame, key: str, names: Sequence[str], encoder: TextEncoder, columns: Sequence[str]
+) -> DataFrame:
+    chosen = with_finite_weights(weights.where(F.col(key).isin(*names)))
+    placed = chosen.withColumn("place", F.array_position(F.lit(list(names)), F.col(key)) - 1)
+    per_model = [
+        F.expr(f"sum(if(place = {place}, weight_{label}, 0D)) AS logit_{label}_{place}")
+        for place in range(len(names))
+        for label in CLASSES
+    ]
+    return _sum_over_tokens(posts, placed.groupBy("token").agg(*per_model), encoder, columns)
 
-def _with_bias_rows(weights: DataFrame, model_keys: Sequence[str]) -> DataFrame:
-    """Give every model a constant term of 0 besides its own, so that it matches each post at least once."""
-    models = weights.select(*model_keys).distinct() if model_keys else weights.sparkSession.range(1, numPartitions=1)
-    zeros = models.selectExpr(*model_keys, f"'{BIAS_TOKEN}' AS token", "0D AS weight_0", "0D AS weight_1")
-    return stack([with_finite_weights(weights), zeros])
+
+def _sum_over_tokens(
+    posts: DataFrame, table: DataFrame, encoder: TextEncoder, columns: Sequence[str], match: Sequence[str] = ()
+) -> DataFrame:
+    keys = [*match, "token"]
+    tokens = F.explode(F.array_prepend(encoder.tokens(), BIAS_TOKEN)).alias("token")
+    sums = [F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in table.columns if name not in keys]
+    return lookup(posts.select("row_id", *columns, tokens), table, keys, "left").groupBy("row_id", *columns).agg(*sums)
+
+
+def _with_decision(logits: DataFrame) -> DataFrame:
+    return logits.selectExpr("*", "logit_1 - logit_0 AS margin").withColumn("prediction", predicted_class())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corpuslab.functions import names
 from corpuslab.models.encoder import TextEncoder
-from corpuslab.models.scoring import score_posts
+from corpuslab.models.scoring import score_posts, score_with_each
 from corpuslab.operators.frames import literal_frame, stack
 from corpuslab.settings import EVALUATION_STEP
 from corpuslab.sources import files, versions
@@ -33,16 +33,21 @@ class SavedModel:
         return score_posts(posts, self.weights, self.encoder, columns)
 
 
+def weights_by_name(spark: SparkSession, models: Mapping[str, SavedModel], key: str) -> DataFrame:
+    """The weights of all ``models`` as one table, with each model's name in the column ``key``."""
+    tables = [model.weights.withColumn(key, F.lit(name)) for name, model in models.items()]
+    return stack(tables) if tables else literal_frame(spark, [], ddl(TOKEN_WEIGHTS | {key: "string"}))
+
+
 def score_with_all(
     posts: DataFrame, models: Mapping[str, SavedModel], key: str, columns: Sequence[str] = ("label",)
 ) -> DataFrame:
-    """``score_posts`` for several models, whose names go into the column ``key``: one pass per different encoder."""
-    no_weights = literal_frame(posts.sparkSession, [], ddl({key: "string"} | TOKEN_WEIGHTS))
-    by_encoder = defaultdict(list)
+    """``score_with_each`` for saved models; those with equal encoders share a pass over the posts."""
+    weights, by_encoder = weights_by_name(posts.sparkSession, models, key), defaultdict(list)
     for name, model in models.items():
-        by_encoder[model.encoder].append(model.weights.withColumn(key, F.lit(name)))
-    passes = by_encoder or {TextEncoder(): [no_weights]}
-    return stack(score_posts(posts, stack(weights), encoder, columns) for encoder, weights in passes.items())
+        by_encoder[model.encoder].append(name)
+    groups = by_encoder.items() or [(TextEncoder(), [])]
+    return stack(score_with_each(posts, weights, key, group, encoder, columns) for encoder, group in groups)
 
 
 def read_weights(spark: SparkSession, checkpoint_path: str) -> DataFrame:

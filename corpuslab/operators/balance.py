@@ -1,18 +1,64 @@
 """Class balance, and the weights that even it out."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.operators.cleaning import with_polarity
 from corpuslab.operators.frames import stack
 from corpuslab.operators.lookup import lookup
 from corpuslab.operators.ordering import top_rows, with_ordinal
-from corpuslab.operators.splitting import TRAIN
 from corpuslab.settings import CLASS_QUOTA, CLASSES
 
 
+@dataclass(frozen=True)
+class ClassCounts:
+    """The number of examples of each class."""
+
+    negative: int = 0
+    positive: int = 0
+
+    @staticmethod
+    def aggregates() -> list[Column]:
+        """The aggregates that give the two counts."""
+        return [F.expr(f"count_if(label = {label})") for label in CLASSES]
+
+    @classmethod
+    def of(cls, examples: DataFrame) -> Self:
+        """Count the classes of ``examples``."""
+        return cls(*examples.agg(*cls.aggregates()).first())
+
+    def __add__(self, other: Self) -> Self:
+        return type(self)(self.negative + other.negative, self.positive + other.positive)
+
+    def __sub__(self, other: Self) -> Self:
+        return type(self)(self.negative - other.negative, self.positive - other.positive)
+
+    @property
+    def total(self) -> int:
+        """All examples."""
+        return self.negative + self.positive
+
+    @property
+    def has_both(self) -> bool:
+        """Whether there is anything to tell apart."""
+        return self.negative > 0 and self.positive > 0
+
+    @property
+    def log_odds(self) -> float:
+        """The smoothed margin of a model that knows only the class sizes."""
+        return math.log((self.positive + 1) / (self.negative + 1))
+
+    def row_weight(self, balanced: bool = True) -> Column:
+        """The weight of an example that gives each class half of the total, or 1 if not ``balanced``."""
+        class_size = f"if(label = 1, {self.positive}, {self.negative})"
+        return F.expr(f"try_divide({self.total}, {len(CLASSES)}D * {class_size})" if balanced else "1D")
+
+
 def label_counts(posts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Rows ``n`` per key and label, leaving out null keys and labels. Works on streams too."""
     return posts.dropna(subset=[*keys, "label"]).groupBy(*keys, "label").agg(F.count("*").alias("n"))
@@ -33,7 +79,7 @@ def class_balance(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_share(counts: DataFrame, keys: Sequence[str], count: str = "n", name: str = "share") -> DataFrame:
-    """Add each row's share of the ``count`` of all rows with its non-null keys."""
+    """Add to stored ``counts`` each row's share of the total of all rows with its non-null keys."""
     totals = counts.groupBy(*keys).agg(F.sum(count).alias("_total"))
     return lookup(counts, totals, keys).select(*counts.columns, F.expr(f"try_divide({count}, _total) AS {name}"))
 
@@ -45,23 +91,14 @@ def class_weights(posts: DataFrame, groups: DataFrame | None = None) -> DataFram
     appears in the result even if it has no posts.
     """
     keys = [] if groups is None else groups.columns
-    labels = posts.select(*keys, "label")
-    per_class = ", ".join(f"count_if(label = {label})" for label in CLASSES)
-    counts = (labels if groups is None else stack([labels, groups])).groupBy(*keys)
-    counts = counts.agg(F.expr(f"array({per_class}) AS counts"), F.expr(f"count_if(label IN {CLASSES}) AS total"))
+    labels = posts if groups is None else stack([posts.select(*keys, "label"), groups])
+    counts = labels.groupBy(*keys).agg(
+        F.array(*ClassCounts.aggregates()).alias("counts"), F.expr(f"count_if(label IN {CLASSES}) AS total")
+    )
     classes = counts.selectExpr(*keys, "total", "posexplode(counts) AS (label, n)")
     return classes.selectExpr(*keys, "label", "n", f"try_divide(total, {len(CLASSES)} * n) AS weight")
 
 
-def with_training_weight(parts: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add the ``weight`` of its class to each training row, and null to each validation row.
-
-    ``weights`` comes from ``class_weights`` without groups, so it is broadcast with one row per class.
-    """
-    by_class = weights.select(F.lit(TRAIN).alias("part"), "label", "weight")
-    return parts.join(F.broadcast(by_class), ["part", "label"], "left")
-
-
 def quota_sample(posts: DataFrame, quota: int = CLASS_QUOTA, exact: bool = False) -> DataFrame:
     """Posts for reading: those up to the first point in file order at which each polarity has ``quota`` of them.
 

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def id_ranges(column: Column | str) -> list[Column]:
-    """Nested ranges of a 64-bit id. However the ids are spread, no range has more than 2**24 direct members."""
-    return [F.shiftright(column, 40), F.shiftright(column, 16)]
+def id_ranges(rows: DataFrame, column: str) -> list[Column]:
+    """Nested ranges of an id column. However the ids are spread, no range has over 2**20 direct members.
+
+    The span of the ids is measured so as to use no more levels than it needs; one serves up to 2**36.
+    """
+    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+    span_bits = 0 if lowest is None else (highest - lowest).bit_length()
+    finest = min(max(span_bits - 8, 0), 16)
+    return [F.expr(f"shiftright(bigint({column}), {shift})") for shift in reversed(range(finest, span_bits, 20)) if shift]
 
 
 def magnitude_ranges(value: str) -> list[Column]:
@@ -46,19 +52,21 @@ def _accumulate(rows: DataFrame, keys: list[str], levels: list[str], names: list
 
 def with_ordinal(rows: DataFrame, keys: Sequence[str] = (), order: str = "row_id", name: str = "ordinal") -> DataFrame:
     """Number each group's rows 0, 1, 2, ... by a unique integer column."""
-    return with_totals_before(rows, keys, F.col(order), id_ranges(F.col(order).cast("bigint")), {name: F.lit(1)})
+    return with_totals_before(rows, keys, F.col(order), id_ranges(rows, order), {name: F.lit(1)})
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group with their ``rank``, from 1.
 
-    Every task keeps only its own first ``k`` per group before the groups are brought together. Spark does that
-    by itself for a small ``k``.
+    For a small ``k`` Spark has every task keep only its own first ``k`` per group before the groups are brought
+    together. For a larger one the groups are first cut down in salted slices.
     """
+    settings = rows.sparkSession.conf
     if not keys:
         rows = rows.orderBy(*order).limit(k)
-    elif k > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        rows = _ranked(rows.withColumn("_task", F.spark_partition_id()), [*keys, "_task"], order, k).drop("_task")
+    elif k > int(settings.get(_GROUP_LIMIT_SETTING)):
+        salt = F.pmod(F.hash(*rows.columns), F.lit(int(settings.get("spark.sql.shuffle.partitions"))))
+        rows = _ranked(rows.withColumn("_salt", salt), [*keys, "_salt"], order, k).drop("_salt")
     return _ranked(rows, keys, order, k)
 
 

@@ -6,25 +6,28 @@ no text is shuffled, and any later job finds the same split however its input is
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpuslab.operators.balance import ClassCounts
 from corpuslab.operators.cleaning import examples, in_languages, name_text_column
-from corpuslab.operators.frames import stack
+from corpuslab.operators.frames import cached, stack
 from corpuslab.operators.ordering import with_totals_before
-from corpuslab.session import run_concurrently
 from corpuslab.settings import LANGUAGES, SEED, VALIDATION_SHARE
 
 TRAIN = "train"
 VALIDATION = "validation"
 
-_BITS_PER_PASS = 12
-_MAX_LISTED_DRAWS = 1 << 16
-_NUMBERING_BITS = 18
+_DRAW_BITS = 64
+_BITS_PER_PASS = 10
+_MAX_LISTED_DRAWS = 1 << 14
+_ROWS_PER_RANGE = 1 << 20
 
 
 def draw(seed: int = SEED) -> Column:
@@ -34,13 +37,23 @@ def draw(seed: int = SEED) -> Column:
 
 @dataclass(frozen=True)
 class Holdout:
-    """The sizes of a split, and the draw up to which rows are held out (``None`` if none is)."""
+    """The class sizes of both parts, and the draw up to which rows are held out (``None`` if none is)."""
 
-    n_train: int
-    n_validation: int
+    train: ClassCounts
+    validation: ClassCounts
     last_draw: int | None
     seed: int
 
+    @classmethod
+    def from_dict(cls, stored: Mapping) -> Self:
+        """The inverse of ``dataclasses.asdict``."""
+        return cls(**{**stored, **{part: ClassCounts(**stored[part]) for part in (TRAIN, VALIDATION)}})
+
+    @property
+    def total(self) -> int:
+        """The rows of both parts."""
+        return self.train.total + self.validation.total
+
     def holds_out(self) -> Column:
         """Whether a row is a validation row."""
         return F.lit(False) if self.last_draw is None else draw(self.seed) <= self.last_draw
@@ -72,62 +85,95 @@ class Split:
         """All rows, with their ``part``."""
         return self.posts.withColumn("part", self.holdout.part())
 
+    def numbered(self) -> DataFrame:
+        """``parts`` with the class ``weight``, and an ``ordinal`` that numbers each part from 0 in shuffled order."""
+        numbered = _with_shuffled_ordinal(self.parts, ["part"], self.holdout.total, self.holdout.seed)
+        return with_class_weight(numbered, self.holdout.train)
+
+    def augmented(self, generated: DataFrame) -> DataFrame:
+        """``parts`` with the usable machine-written rows added to the training part and marked ``is_generated``.
+
+        They come after the split, so validation holds real posts only. The class ``weight`` counts them in.
+        """
+        extra = examples(name_text_column(generated)).withColumns({"part": F.lit(TRAIN), "is_generated": F.lit(True)})
+        rows = stack([self.parts.withColumn("is_generated", F.lit(False)), extra])
+        return with_class_weight(rows, self.holdout.train + ClassCounts.of(extra))
+
+
+def with_class_weight(parts: DataFrame, train: ClassCounts) -> DataFrame:
+    """Add the ``weight`` that balances the classes to each training row, and null to each validation row."""
+    return parts.withColumn("weight", F.when(F.col("part") == TRAIN, train.row_weight()))
+
 
 def split_examples(posts: DataFrame, share: float = VALIDATION_SHARE, seed: int = SEED) -> Split:
     """Set aside posts without a text or a usable label, and hold out exactly ``ceil(share * N)`` of the others."""
     usable = examples(posts)
-    return Split(usable, _find_holdout(usable.select(draw(seed).alias("draw")), share, seed))
+    (holdout,) = _find_holdouts(usable, F.lit(0), 1, share, seed)
+    return Split(usable, holdout)
 
 
 def split_by_language(
     posts: DataFrame, languages: Sequence[str] = LANGUAGES, share: float = VALIDATION_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """The usable posts of ``languages`` with the ``part`` that each gets when its language is split alone."""
+    """The examples of ``languages``, with the ``part`` and ``ordinal`` that each gets when its language is alone."""
     usable = examples(in_languages(posts, languages))
-    draws = usable.select("language", draw(seed).alias("draw")).persist()
-    try:
-        holdouts = run_concurrently(
-            posts.sparkSession, lambda language: _find_holdout(in_languages(draws, [language]), share, seed), languages
-        )
-    finally:
-        draws.unpersist()
-    parts = [F.when(F.col("language") == language, holdout.part()) for language, holdout in zip(languages, holdouts)]
-    return usable.withColumn("part", F.coalesce(*parts))
-
-
-def with_shuffled_ordinal(rows: DataFrame, keys: Sequence[str] = ("part",), seed: int = SEED) -> DataFrame:
-    """Add ``ordinal``, numbering each group from 0 in the order of the seeded shuffle."""
-    ranges = [F.shiftright(draw(seed), 64 - _NUMBERING_BITS)]
-    return with_totals_before(rows, keys, draw(seed), ranges, {"ordinal": F.lit(1)})
+    place = (F.array_position(F.lit(list(languages)), F.col("language")) - 1).cast("int")
+    holdouts = _find_holdouts(usable, place, len(languages), share, seed)
+    parts = usable.withColumn("part", F.get(F.array(*(holdout.part() for holdout in holdouts)), place))
+    return _with_shuffled_ordinal(parts, ["language", "part"], max(holdout.total for holdout in holdouts), seed)
 
 
-def add_generated(parts: DataFrame, generated: DataFrame) -> DataFrame:
-    """Add usable machine-written rows to the training part of an already split corpus, marked ``is_generated``."""
-    extra = examples(name_text_column(generated)).withColumns({"part": F.lit(TRAIN), "is_generated": F.lit(True)})
-    return stack([parts.withColumn("is_generated", F.lit(False)), extra])
+def _with_shuffled_ordinal(rows: DataFrame, keys: Sequence[str], n_rows: int, seed: int) -> DataFrame:
+    """Draws are spread evenly, so their leading bits cut any group into ranges of equal size."""
+    bits = max((n_rows // _ROWS_PER_RANGE).bit_length(), 8)
+    ranges = [F.shiftright(draw(seed), _DRAW_BITS - bits)]
+    return with_totals_before(rows, keys, draw(seed), ranges, {"ordinal": F.lit(1)})
 
 
-def _find_holdout(draws: DataFrame, share: float, seed: int) -> Holdout:
-    """Narrow down the last held-out draw by counting draws per range: two passes, or three beyond 250M rows."""
-    if not 0 <= share <= 1:
-        raise ValueError(f"the validation share must lie between 0 and 1, not {share}")
-    shift = 64 - _BITS_PER_PASS
-    counts = _count_ranges(draws, shift)
-    total = sum(counts.values())
-    n_validation = wanted = math.ceil(Fraction(str(share)) * total)
-    last_draw = None
-    while wanted:
-        for prefix, count in sorted(counts.items()):
-            if wanted <= count:
+class _Search:
+    """Narrows down one corpus's last held-out draw, from the class counts of ever finer ranges of draws."""
+
+    def __init__(self, share: float):
+        self._share = Fraction(str(share))
+        self.everything: ClassCounts | None = None
+        self.held_out = ClassCounts()
+        self.last_draw: int | None = None
+        self.lowest, self.highest = -(1 << _DRAW_BITS - 1), (1 << _DRAW_BITS - 1) - 1
+        self.shift = _DRAW_BITS - _BITS_PER_PASS
+        self.done = False
+
+    def narrow(self, ranges: Mapping[int, ClassCounts]) -> None:
+        """Hold out whole ranges while they fit, and look into the first that does not."""
+        self.everything = self.everything or sum(ranges.values(), ClassCounts())
+        wanted = math.ceil(self._share * self.everything.total)
+        for prefix, counts in sorted(ranges.items()):
+            self.lowest, self.highest = prefix << self.shift, (prefix + 1 << self.shift) - 1
+            if (self.held_out + counts).total > wanted:
+                if self.shift == 0 and self.held_out.total < wanted:
+                    raise ValueError("the corpus cannot be split exactly, because row_id is not unique")
+                self.shift = 0 if counts.total <= _MAX_LISTED_DRAWS else max(self.shift - _BITS_PER_PASS, 0)
                 break
-            wanted -= count
-        first_draw, last_draw = prefix << shift, ((prefix + 1) << shift) - 1
-        if wanted == count or shift == 0:
-            break
-        shift = 0 if count <= _MAX_LISTED_DRAWS else max(shift - _BITS_PER_PASS, 0)
-        counts = _count_ranges(draws.where(f"draw BETWEEN {first_draw}L AND {last_draw}L"), shift)
-    return Holdout(total - n_validation, n_validation, last_draw, seed)
+            self.held_out, self.last_draw = self.held_out + counts, self.highest
+        self.done = self.held_out.total == wanted
 
 
-def _count_ranges(draws: DataFrame, shift: int) -> Mapping[int, int]:
-    return dict(draws.groupBy(F.shiftright("draw", shift)).count().collect())
+def _find_holdouts(usable: DataFrame, corpus: Column, n_corpora: int, share: float, seed: int) -> list[Holdout]:
+    """The holdout of each ``corpus`` number. The posts are read once; later passes count cached draws."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"the validation share must lie between 0 and 1, not {share}")
+    searches = [_Search(share) for _ in range(n_corpora)]
+    with cached(usable.select(corpus.alias("corpus"), draw(seed).alias("draw"), "label")) as draws:
+        while open_searches := {number: search for number, search in enumerate(searches) if not search.done}:
+            cases = " ".join(
+                f"WHEN corpus = {number} AND draw BETWEEN {search.lowest}L AND {search.highest}L "
+                f"THEN shiftright(draw, {search.shift})"
+                for number, search in open_searches.items()
+            )
+            candidates = draws.withColumn("prefix", F.expr(f"CASE {cases} END")).where("prefix IS NOT NULL")
+            counts = candidates.groupBy("corpus", "prefix").agg(*ClassCounts.aggregates())
+            ranges = defaultdict(dict)
+            for number, prefix, *sizes in counts.collect():
+                ranges[number][prefix] = ClassCounts(*sizes)
+            for number, search in open_searches.items():
+                search.narrow(ranges[number])
+    return [Holdout(found.everything - found.held_out, found.held_out, found.last_draw, seed) for found in searches]

@@ -47,7 +47,8 @@ def _appearance(row_id: str, place: str) -> str:
 def frequency_table(posts: DataFrame) -> DataFrame:
     """Every token with its count, its rank by first appearance (from 1), and whether it is a word or an emoji."""
     counts = staged(count_tokens(posts), "token-counts")
-    ranked = with_totals_before(counts, [], F.col("first_seen"), id_ranges("first_row_id"), {"earlier": F.lit(1)})
+    ranges = id_ranges(counts, "first_row_id")
+    ranked = with_totals_before(counts, [], F.col("first_seen"), ranges, {"earlier": F.lit(1)})
     return ranked.select(
         "token",
         "n",

@@ -6,7 +6,7 @@ experiment is continued by starting it again on the same workspace.
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -63,8 +63,8 @@ class Experiment:
         described = per_model.select(
             "model_name",
             profile.select("total_texts").scalar().alias("n_clean"),
-            F.expr(f"{holdout.n_train}L AS n_train"),
-            F.expr(f"{holdout.n_validation}L AS n_validation"),
+            F.expr(f"{holdout.train.total}L AS n_train"),
+            F.expr(f"{holdout.validation.total}L AS n_validation"),
             "report_rows",
             "latest.*",
         )
@@ -79,8 +79,8 @@ class Experiment:
     def _split(self) -> Split:
         spark, path = self.workspace.spark, self.workspace.path("holdout.json")
         if not files.exists(spark, path):
-            files.write_json(spark, path, vars(split_examples(self._posts).holdout))
-        return Split(examples(self._posts), Holdout(**files.read_json(spark, path)))
+            files.write_json(spark, path, asdict(split_examples(self._posts).holdout))
+        return Split(examples(self._posts), Holdout.from_dict(files.read_json(spark, path)))
 
     def _clean(self) -> bool:
         spark, output_dir = self.workspace.spark, self.workspace.path("clean")

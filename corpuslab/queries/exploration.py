@@ -7,6 +7,7 @@ from corpuslab.operators import balance, exploration
 from corpuslab.operators.cleaning import in_language
 from corpuslab.operators.distributions import frequencies, histogram
 from corpuslab.settings import LABEL_BINS, RAW_COLUMNS
+from corpuslab.sources.scratch import staged
 from corpuslab.sources.tables import load_table
 
 
@@ -44,4 +45,4 @@ def class_balance_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class balance and unusable labels of every source dump and language, and the dump's share of the language."""
     keys = ["file_name", "language"]
     counts = balance.class_balance(_raw_corpus(spark, data_dir).dropna(subset=keys), keys)
-    return balance.with_share(counts, ["language"], "n_rows", "language_share")
+    return balance.with_share(staged(counts, "class-balance"), ["language"], "n_rows", "language_share")

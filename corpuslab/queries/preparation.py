@@ -64,23 +64,20 @@ def preprocess_texts(spark: SparkSession, data_dir: str, transform: TextTransfor
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English examples split 80/20, numbered in shuffled order, with class weights on the training rows."""
     split = splitting.split_examples(in_language(load_table(spark, data_dir, "train_posts")))
-    numbered = splitting.with_shuffled_ordinal(split.parts)
-    weighted = balance.with_training_weight(numbered, balance.class_weights(split.train))
-    return weighted.select("row_id", "part", "ordinal", "text", "label", "weight")
+    return split.numbered().select("row_id", "part", "ordinal", "text", "label", "weight")
 
 
 def augment_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English split with the machine-written examples added to its training part, and class weights for that."""
     split = splitting.split_examples(in_language(load_table(spark, data_dir, "train_posts")))
-    parts = splitting.add_generated(split.parts, load_table(spark, data_dir, "generated_posts"))
-    weighted = balance.with_training_weight(parts, balance.class_weights(parts.where(F.col("part") == splitting.TRAIN)))
-    return weighted.select("is_generated", "row_id", "part", "text", "label", "weight")
+    rows = split.augmented(load_table(spark, data_dir, "generated_posts"))
+    return rows.select("is_generated", "row_id", "part", "text", "label", "weight")
 
 
 def split_each_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every language's own 80/20 split, with each part numbered in shuffled order."""
     parts = splitting.split_by_language(load_table(spark, data_dir, "train_posts"))
-    return splitting.with_shuffled_ordinal(parts.select("row_id", "language", "label", "part"), ["language", "part"])
+    return parts.select("row_id", "language", "label", "part", "ordinal")
 
 
 def class_weights_by_language(spark: SparkSession, data_dir: str) -> DataFrame:

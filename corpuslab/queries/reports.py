@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from corpuslab.functions.confusion import REPORT_METRICS
-from corpuslab.models.scoring import score_posts
+from corpuslab.models.scoring import score_with_each
 from corpuslab.operators import checkpoints, leaderboard
 from corpuslab.plans.evaluation import evaluate_listed_checkpoints, log_delivered_scores
 from corpuslab.queries.inputs import english_posts
@@ -59,8 +59,8 @@ def select_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every development post's logits and class under every saved checkpoint."""
-    scored = score_posts(load_texts(spark, data_dir, "dev_posts"), load_table(spark, data_dir, "checkpoint_weights"))
-    return scored.drop("margin")
+    weights = load_table(spark, data_dir, "checkpoint_weights")
+    return score_with_each(load_texts(spark, data_dir, "dev_posts"), weights, "path").drop("margin")
 
 
 def evaluate_model_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,37 +12,37 @@ SERVING_CHECKPOINT = "./results/torvane-base_results/checkpoint-2000"
 
 def stream_clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-language sets, after the training posts have been cleaned as a stream."""
-    return CleaningStream(spark, scratch_path(spark, "stream")).catch_up(table_path(data_dir, "train_posts"))
+    return CleaningStream(spark, scratch_path(spark, "stream")).run(table_path(data_dir, "train_posts"))
 
 
 def stream_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's class balance, kept current while the training posts arrive."""
-    return ClassBalanceStream(spark, scratch_path(spark, "stream")).catch_up(table_path(data_dir, "train_posts"))
+    return ClassBalanceStream(spark, scratch_path(spark, "stream")).run(table_path(data_dir, "train_posts"))
 
 
 def stream_corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's length, markup and emoji profile, kept current while the training posts arrive."""
-    return ProfileStream(spark, scratch_path(spark, "stream")).catch_up(table_path(data_dir, "train_posts"))
+    return ProfileStream(spark, scratch_path(spark, "stream")).run(table_path(data_dir, "train_posts"))
 
 
 def stream_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's token frequency table, kept current while the training posts arrive."""
-    return TokenCountStream(spark, scratch_path(spark, "stream")).catch_up(table_path(data_dir, "train_posts"))
+    return TokenCountStream(spark, scratch_path(spark, "stream")).run(table_path(data_dir, "train_posts"))
 
 
 def stream_score_posts(spark: SparkSession, data_dir: str, checkpoint: str = SERVING_CHECKPOINT) -> DataFrame:
     """The predictions that one saved checkpoint stores for the English development posts as they arrive."""
     weights = load_table(spark, data_dir, "checkpoint_weights")
     job = ScoringStream.of_checkpoint(spark, scratch_path(spark, "stream"), checkpoint, weights)
-    return job.catch_up(table_path(data_dir, "dev_posts"))
+    return job.run(table_path(data_dir, "dev_posts"))
 
 
 def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion counts and F1, kept current while its scores arrive late, twice or revised."""
     job = ModelMetricsStream(spark, scratch_path(spark, "stream"), load_table(spark, data_dir, "dev_posts"))
-    return job.catch_up(table_path(data_dir, "dev_scores"))
+    return job.run(table_path(data_dir, "dev_scores"))
 
 
 def stream_hourly_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's hourly positive rate and broken logits, kept current while its scores arrive."""
-    return HourlyPredictionsStream(spark, scratch_path(spark, "stream")).catch_up(table_path(data_dir, "dev_scores"))
+    return HourlyPredictionsStream(spark, scratch_path(spark, "stream")).run(table_path(data_dir, "dev_scores"))

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from corpuslab.functions.confusion import CELLS, REPORT_METRICS
 from corpuslab.functions.names import folder_name, model_name_of_id
 from corpuslab.models.designs import DEFAULT_DESIGN, DESIGNS
-from corpuslab.models.encoder import TOKEN_COUNTS, TOKEN_PRESENCE
+from corpuslab.models.encoder import CASELESS_PRESENCE, TOKEN_COUNTS, TOKEN_PRESENCE
 from corpuslab.models.exact_logistic import fit_exact_logistic
-from corpuslab.models.features import ClassCounts
 from corpuslab.models.naive_bayes import fit_naive_bayes
+from corpuslab.models.scoring import margins_side_by_side, score_posts
 from corpuslab.models.stepwise import Schedule, stepwise_trainer
-from corpuslab.models.store import SavedModel, score_with_all
-from corpuslab.operators.balance import class_weights, with_training_weight
-from corpuslab.operators.cleaning import examples
-from corpuslab.operators.frames import literal_frame
-from corpuslab.operators.splitting import TRAIN, add_generated
+from corpuslab.models.store import SavedModel, weights_by_name
+from corpuslab.operators.balance import ClassCounts
+from corpuslab.operators.cleaning import examples, in_languages
+from corpuslab.operators.frames import literal_frame, stack
+from corpuslab.operators.splitting import TRAIN, with_class_weight
 from corpuslab.plans import evaluation, training
 from corpuslab.plans.experiment import Experiment
 from corpuslab.plans.workspace import Workspace
@@ -28,10 +28,11 @@ from corpuslab.sources.tables import load_table, load_texts, table_path
 FINE_TUNING = Schedule(batches_per_epoch=3, learning_rate=0.5)
 
 
-def _margins_side_by_side(posts: DataFrame, models: dict[str, SavedModel], columns: list[str]) -> DataFrame:
-    """One row per post, with ``margin_NAME`` for each of the ``models``."""
-    margins = [F.expr(f"max(margin) FILTER (WHERE model = '{name}') AS margin_{name}") for name in models]
-    return score_with_all(posts, models, "model", columns).groupBy("row_id", *columns).agg(*margins)
+def _compare_margins(posts: DataFrame, models: dict[str, SavedModel], columns: list[str]) -> DataFrame:
+    """One row per post, with ``margin_NAME`` for each of the ``models``, which share an encoder."""
+    (encoder,) = {model.encoder for model in models.values()}
+    weights = weights_by_name(posts.sparkSession, models, "model")
+    return margins_side_by_side(posts, weights, "model", list(models), encoder, columns)
 
 
 def train_classifier(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_DESIGN) -> DataFrame:
@@ -61,16 +62,16 @@ def train_weighted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     split, plain = english_split(spark, data_dir), DESIGNS[DEFAULT_DESIGN]
     designs = {"plain": plain, "weighted": replace(plain, balanced=True)}
     models = training.fit_models(split.train, designs, Workspace.fresh(spark, "weighting"))
-    margins = _margins_side_by_side(split.parts, models, ["part", "label"])
-    weighted = with_training_weight(margins, class_weights(split.train))
+    margins = _compare_margins(split.parts, models, ["part", "label"])
+    weighted = with_class_weight(margins, split.holdout.train)
     return weighted.select("row_id", "part", "label", "weight", "margin_plain", "margin_weighted")
 
 
 def train_with_generated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One design fitted without and with the machine-written rows, and judged on the same real validation rows."""
     split, workspace = english_split(spark, data_dir), Workspace.fresh(spark, "generation")
-    augmented = add_generated(split.parts, load_table(spark, data_dir, "generated_posts")).where(F.col("part") == TRAIN)
-    training_rows = {"plain": split.train, "generated": augmented}
+    generated = examples(load_table(spark, data_dir, "generated_posts"))
+    training_rows = {"plain": split.train, "generated": stack([split.train, generated])}
 
     def fit(name: str) -> SavedModel:
         return training.fit_models(training_rows[name], {name: DESIGNS["logistic-balanced"]}, workspace)[name]
@@ -78,18 +79,20 @@ def train_with_generated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     models = run_concurrently(spark, fit, training_rows)
     is_augmented = F.col("model_name") == folder_name("generated")
     results = evaluation.evaluate_models(split.validation, models, workspace.report, is_augmented)
-    n_train = f"if(use_generation = 1, {augmented.count()}L, {split.holdout.n_train}L) AS n_train"
+    n_train = f"{split.holdout.train.total}L + use_generation * {generated.count()}L AS n_train"
     return results.selectExpr("use_generation", n_train, "n AS n_validation", *CELLS, "label_1_f1")
 
 
 def train_language_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a classifier per language; each development post's margin under the model of its language."""
-    trained = training.train_per_language(load_texts(spark, data_dir, "train_posts"), Workspace.fresh(spark, "languages"))
-    sizes = [(language, result.n_train) for language, result in trained.items()]
-    models = {language: result.model for language, result in trained.items()}
-    posts = load_texts(spark, data_dir, "dev_posts").join(literal_frame(spark, sizes, "language string, n_train bigint"), "language")
-    scored = score_with_all(posts, models, "language", ["language", "label", "n_train"])
-    return scored.select("row_id", "language", "label", "n_train", "margin", "prediction")
+    workspace = Workspace.fresh(spark, "languages")
+    trained = training.train_per_language(load_texts(spark, data_dir, "train_posts"), workspace)
+    weights = weights_by_name(spark, {language: result.model for language, result in trained.items()}, "language")
+    posts = in_languages(load_texts(spark, data_dir, "dev_posts"), list(trained))
+    sizes = [F.when(F.col("language") == language, result.n_train) for language, result in trained.items()]
+    n_train = F.coalesce(*sizes, F.lit(0)).cast("bigint").alias("n_train")
+    scored = score_posts(posts, weights, CASELESS_PRESENCE, match=["language"])
+    return scored.select("row_id", "language", "label", n_train, "margin", "prediction")
 
 
 def train_multilingual_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +140,7 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
         return workspace.model(name).load(schedule.steps)
 
     models = dict(zip(stops, run_concurrently(spark, train, stops)))
-    return _margins_side_by_side(english_posts(spark, data_dir, "dev_posts"), models, ["label"])
+    return _compare_margins(english_posts(spark, data_dir, "dev_posts"), models, ["label"])
 
 
 def fine_tune_pretrained_encoders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,8 @@ WHOLE_NUMBER = r"\A(-?[0-9]{1,9})(?:\.0)?\z"
 # A file with multi-line fields is read by one task, so written files are kept small.
 RECORDS_PER_FILE = 1_000_000
 
-# Naming the line end stops the parser from rewriting CR and CRLF inside quoted fields.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# Left to its defaults, the parser rewrites CR inside quoted fields and drops a NUL that stands beside a quote.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _KEEP_WHITE_SPACE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 

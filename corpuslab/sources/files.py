@@ -39,12 +39,13 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if it is not a folder."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names of a folder's entries that match a glob pattern; none if it is not a folder."""
     system, location = _locate(spark, folder)
     if not system.isDirectory(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(status.getPath().getName() for status in system.listStatus(location, matching))
 
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:

@@ -19,7 +19,7 @@ POSITION_COLUMNS = ("row_id", "line_id")
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a Parquet file or a folder of them."""
-    return (files.first_data_file(spark, path) or "").endswith(".parquet")
+    return path.rstrip("/").endswith(".parquet") or (files.first_data_file(spark, path) or "").endswith(".parquet")
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema, null_words: Sequence[str] = ()) -> DataFrame:

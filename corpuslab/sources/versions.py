@@ -19,7 +19,7 @@ _PUBLISHED_MARK = "_PUBLISHED"
 
 
 def _version_numbers(spark: SparkSession, path: str) -> list[int]:
-    matches = map(_VERSION_NAME.fullmatch, files.list_names(spark, path))
+    matches = map(_VERSION_NAME.fullmatch, files.list_names(spark, path, "v[0-9]*"))
     return sorted(int(match[1]) for match in matches if match)
 
 

@@ -37,9 +37,9 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return self._writer(arriving).option("checkpointLocation", f"{self.output_dir}/progress").trigger(**trigger).start()
 
-    def catch_up(self, input_path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """Take in every file that has arrived so far, and return the stored result."""
-        self.start(input_path, files_per_batch=files_per_batch).awaitTermination()
+    def run(self, input_path: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """``start`` the job, wait until it stops, and return the stored result."""
+        self.start(input_path, every, files_per_batch).awaitTermination()
         return self.result()
 
     @abstractmethod

@@ -1,7 +1,9 @@
 """Build small tables and compare results."""
 
 import math
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -25,6 +27,27 @@ ARROW_TYPES = {
 SPARK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string"}
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for as long as the block lasts."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def physical_plan(table: DataFrame) -> str:
+    """The plan that Spark starts out with."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def posts_frame(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Rows ``(row_id, text, label)`` as a DataFrame."""
     return literal_frame(spark, rows, "row_id bigint, text string, label int")
@@ -88,6 +111,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(result, database.sql(sql).fetchall())
 
 
+def plain_tokens(text: str) -> list[str]:
+    """A text's tokens, found without Spark."""
+    return re.findall(r"\w+|\S", text)
+
+
 def roc_area(margins: pd.Series, labels: pd.Series) -> float:
     """The chance that a positive row has a larger margin than a negative one."""
     known = labels.isin([0, 1])
@@ -105,8 +133,8 @@ def _plain(value):
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [(value is not None, value) for value in row if not isinstance(value, float)]
-    return [repr(value) for _, value in exact], [f"{value:.6e}" for value in row if isinstance(value, float)]
+    exact = [repr(value) for value in row if not isinstance(value, float)]
+    return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
 
 
 def _same(found, wanted) -> bool:
