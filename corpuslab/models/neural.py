@@ -53,7 +53,7 @@ def score_with_network(
             yield pd.Series(list(scores), dtype=object)
 
     scored = with_text(posts).select("row_id", *columns, logits("text").alias("logits"))
-    scored = scored.withColumns({"logit_0": F.get("logits", 0), "logit_1": F.get("logits", 1), "margin": logit_margin()})
+    scored = scored.selectExpr("*", "logits[0] AS logit_0", "logits[1] AS logit_1").withColumn("margin", logit_margin())
     return scored.withColumn("prediction", predicted_class()).drop("logits")
 
 

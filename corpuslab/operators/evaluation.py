@@ -1,4 +1,4 @@
-"""Judge predictions against labels, for any number of models in one pass.
+"""Compare predictions with labels, for any number of models in one pass.
 
 ``scored`` rows have a ``label`` of 0 or 1, a ``prediction`` and, where losses are wanted, a ``margin``. They
 are reduced to four counts per key inside each task, and every other metric follows from those ``counts``.
@@ -36,7 +36,7 @@ def classification_report(counts: DataFrame, keys: Sequence[str] = ()) -> DataFr
     """Precision, recall, F1 and support per ``entry``: each occurring class, and "micro", "macro" and "weighted"."""
 
     def entry(name: str, prefix: str, support: str) -> str:
-        figures = ", ".join(f"{FORMULAS[f'{prefix}_{figure}']} AS `{figure}`" for figure in ("precision", "recall", "f1"))
+        figures = ", ".join(f"{FORMULAS[f'{prefix}_{each}']} AS `{each}`" for each in ("precision", "recall", "f1"))
         return f"struct('{name}' AS entry, {figures}, {FORMULAS[support]} AS support)"
 
     entries = [f"if({_occurs(c)}, {entry(str(c), f'label_{c}', f'label_{c}_support')}, NULL)" for c in CLASSES]
@@ -104,7 +104,8 @@ def best_threshold(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         "negatives_above + negatives AS fp",
         "all_positives - positives_above - positives AS fn",
     )
-    best = top_rows(candidates.withColumn("best_f1", confusion.metric("f1")), keys, [F.desc("best_f1"), F.desc("threshold")], 1)
+    rated = candidates.withColumn("best_f1", confusion.metric("f1"))
+    best = top_rows(rated, keys, [F.desc("best_f1"), F.desc("threshold")], 1)
     return best.select(*keys, "threshold", "tp", "fp", "fn", "best_f1", "default_f1")
 
 

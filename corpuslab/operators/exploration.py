@@ -65,5 +65,6 @@ def _entry(
     section: str, item: str = "NULL", label: str = "NULL", n: str = "n", place: str = "0", needs: str = "true"
 ) -> str:
     """What one (language, label) cell adds to a section; nothing where ``needs`` is null."""
-    fields = f"'section', '{section}', 'item', string({item}), 'label', int({label}), 'n', {n}, 'place', bigint({place})"
+    fields = f"'section', '{section}', 'item', string({item}), 'label', int({label})"
+    fields += f", 'n', {n}, 'place', bigint({place})"
     return f"if({needs} IS NULL, NULL, named_struct({fields}))"

@@ -16,7 +16,8 @@ def id_ranges(rows: DataFrame, column: str) -> list[Column]:
     lowest, highest = rows.agg(F.min(column), F.max(column)).first()
     span_bits = 0 if lowest is None else (highest - lowest).bit_length()
     finest = min(max(span_bits - 8, 0), 16)
-    return [F.expr(f"shiftright(bigint({column}), {shift})") for shift in reversed(range(finest, span_bits, 20)) if shift]
+    shifts = [shift for shift in range(finest, span_bits, 20) if shift]
+    return [F.expr(f"shiftright(bigint({column}), {shift})") for shift in reversed(shifts)]
 
 
 def magnitude_ranges(value: str) -> list[Column]:

@@ -53,7 +53,9 @@ def audit(scores: DataFrame, posts: DataFrame) -> DataFrame:
     """Per model, what became of each delivered row, and how many posts it never scored."""
     per_post = with_margin(scores).groupBy("model_name", "row_id")
     per_post = per_post.agg(
-        F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT score_id) AS n_scores"), F.expr(f"{_LATEST}.margin AS margin")
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(DISTINCT score_id) AS n_scores"),
+        F.expr(f"{_LATEST}.margin AS margin"),
     )
     outcome = f"""CASE
         WHEN is_post IS NULL THEN 'unknown_post'
@@ -78,7 +80,8 @@ def audit(scores: DataFrame, posts: DataFrame) -> DataFrame:
 
 def majority_vote(predictions: DataFrame, posts: DataFrame) -> DataFrame:
     """Per post the models' votes and the majority's ``prediction``: 0 on a tie, null without votes."""
-    votes = predictions.groupBy("row_id").agg(F.expr("count(*) AS n_votes"), F.expr("sum(prediction) AS positive_votes"))
+    votes = predictions.groupBy("row_id")
+    votes = votes.agg(F.expr("count(*) AS n_votes"), F.expr("sum(prediction) AS positive_votes"))
     return (
         posts.select("row_id", "label")
         .join(votes, "row_id", "left")
@@ -98,7 +101,8 @@ def agreement(predictions: DataFrame) -> DataFrame:
     tables = ballots.select("votes").mapInArrow(_cross_tables, schema).groupBy("model_a", "model_b")
     totals = tables.agg(*(F.sum(cell).alias(cell) for cell in _AGREEMENT_CELLS))
     n = " + ".join(_AGREEMENT_CELLS)
-    return totals.selectExpr("model_a", "model_b", f"{n} AS n", *_AGREEMENT_CELLS, f"(both_0 + both_1) / ({n}) AS agreement")
+    share = f"(both_0 + both_1) / ({n})"
+    return totals.selectExpr("model_a", "model_b", f"{n} AS n", *_AGREEMENT_CELLS, f"{share} AS agreement")
 
 
 def _cross_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

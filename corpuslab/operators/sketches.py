@@ -40,7 +40,7 @@ def estimate_length_percentiles(
 ) -> DataFrame:
     """Per key, ``unit`` ("characters" or "tokens") and percentile ``pct``, a text length ``value`` near it."""
     shares = [percentile / 100 for percentile in percentiles]
-    lengths = with_text(posts).select(*keys, F.length("text").alias("characters"), F.size(tokenize("text")).alias("tokens"))
+    lengths = with_text(posts).withColumns({"characters": F.length("text"), "tokens": F.size(tokenize("text"))})
     estimates = lengths.groupBy(*keys).agg(
         F.count("*").alias("n_texts"),
         *(F.percentile_approx(unit, shares, _PERCENTILE_ACCURACY).alias(unit) for unit in ("characters", "tokens")),

@@ -110,7 +110,10 @@ def _cut_by_join(posts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return (
         lookup(occurrences, cuts, ["token"], "left")
         .groupBy(*columns)
-        .agg(F.expr("int(count(token)) AS n_tokens"), F.expr(f"flatten(sort_array(collect_list({in_order})).ids) AS pieces"))
+        .agg(
+            F.expr("int(count(token)) AS n_tokens"),
+            F.expr(f"flatten(sort_array(collect_list({in_order})).ids) AS pieces"),
+        )
     )
 
 

@@ -99,7 +99,7 @@ def distinctive_tokens(posts: DataFrame, keys: Sequence[str] = (), k: int = TOP_
 
 def unseen_tokens(train: DataFrame, dev: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per key the token occurrences in ``dev``, and how many of them are of tokens that ``train`` never has."""
-    both = stack([train.select(*keys, "text", F.expr("false AS is_dev")), dev.selectExpr(*keys, "text", "true AS is_dev")])
+    both = stack([train.selectExpr(*keys, "text", "false AS is_dev"), dev.selectExpr(*keys, "text", "true AS is_dev")])
     counts = token_occurrences(both, [*keys, "is_dev"]).groupBy(*keys, "token")
     counts = counts.agg(F.expr("count_if(is_dev) AS n"), F.expr("bool_and(is_dev) AS unseen"))
     return counts.groupBy(*keys).agg(F.expr("sum(n) AS dev_tokens"), F.expr("sum(if(unseen, n, 0)) AS unseen_tokens"))

@@ -75,7 +75,11 @@ def clean_corpus(
 
 
 def write_clean_sets(
-    posts: DataFrame, output_dir: str, mode: Mode, languages: Sequence[str] = LANGUAGES, file_format: Format = Format.CSV
+    posts: DataFrame,
+    output_dir: str,
+    mode: Mode,
+    languages: Sequence[str] = LANGUAGES,
+    file_format: Format = Format.CSV,
 ) -> None:
     """Write one set per language, and a combined set with the rows of every language. Nothing is shuffled."""
     spark = posts.sparkSession

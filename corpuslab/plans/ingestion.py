@@ -55,7 +55,8 @@ def clean_deliveries(
     its fields as they were delivered. ``accepted`` counts what each set holds.
     """
     rows = staged(drop_metadata(parse_deliveries(read_deliveries(spark, input_path))), "delivered-records")
-    rejected = versions.publish_table(rows.where("reason IS NOT NULL").select("path", "reason"), f"{output_dir}/rejected")
+    rejected = rows.where("reason IS NOT NULL").select("path", "reason")
+    versions.publish_table(rejected, f"{output_dir}/rejected")
     records = rows.where("reason IS NULL").drop("reason")
     mode_of_file = F.expr(f"if(startswith(substring_index(path, '/', -1), 'dev'), '{Mode.DEV}', '{Mode.TRAIN}')")
 
@@ -63,7 +64,7 @@ def clean_deliveries(
         write_clean_sets(records.where(mode_of_file == mode.value), output_dir, mode, languages, file_format)
 
     run_concurrently(spark, write, _MODES)
-    return Intake(_count_sets(spark, output_dir, languages), spark.read.schema("path string, reason string").parquet(rejected))
+    return Intake(_count_sets(spark, output_dir, languages), rejected)
 
 
 def _count_sets(spark: SparkSession, output_dir: str, languages: Sequence[str]) -> DataFrame:

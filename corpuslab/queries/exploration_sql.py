@@ -4,7 +4,8 @@ from corpuslab.queries.common_sql import histogram
 
 _COLUMN_NAMES = "['id', 'file_name', 'origin', 'type', 'split', 'language', 'text', 'label']"
 _FILLED_VALUES = """[
-    count(id), count(file_name), count(origin), count(type), count(split), count(language), count(text), count(label)]"""
+    count(id), count(file_name), count(origin), count(type), count(split), count(language), count(text), count(label)
+]"""
 
 FIRST_ROWS = """
 SELECT row_id, (row_number() OVER (ORDER BY row_id) - 1)::INT AS position,
@@ -28,7 +29,8 @@ UNION ALL SELECT 'language', row_number() OVER (ORDER BY language)::INT, languag
           FROM languages WHERE language IS NOT NULL
 UNION ALL SELECT 'first_seen', row_number() OVER (ORDER BY first_row)::INT, language, NULL, n FROM languages
 UNION ALL SELECT 'language_label', row_number() OVER (ORDER BY first_row, label)::INT, language, label, count(*)
-          FROM train_posts JOIN languages USING (language) WHERE label IS NOT NULL GROUP BY language, label, first_row"""
+          FROM train_posts JOIN languages USING (language) WHERE label IS NOT NULL
+          GROUP BY language, label, first_row"""
 
 LABEL_HISTOGRAM = f"SELECT * EXCLUDE (chart) FROM {histogram('SELECT 0 AS chart, label AS value FROM train_posts', 30)}"
 
@@ -43,5 +45,6 @@ CLASS_BALANCE_BY_FILE = """
 SELECT *, n_positive / nullif(n_positive + n_negative, 0) AS positive_share,
        n_rows / sum(n_rows) OVER (PARTITION BY language) AS language_share
 FROM (SELECT file_name, language, count(*) AS n_rows, count(*) FILTER (label = 1) AS n_positive,
-             count(*) FILTER (label = 0) AS n_negative, count(*) FILTER (label IS NULL OR label NOT IN (0, 1)) AS n_other
+             count(*) FILTER (label = 0) AS n_negative,
+             count(*) FILTER (label IS NULL OR label NOT IN (0, 1)) AS n_other
       FROM train_posts WHERE file_name IS NOT NULL AND language IS NOT NULL GROUP BY ALL)"""

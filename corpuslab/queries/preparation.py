@@ -54,7 +54,8 @@ def preprocess_texts(spark: SparkSession, data_dir: str, transform: TextTransfor
     The split is made after the transform, so a text that it turns into null is set aside. Posts outside the
     split have no part.
     """
-    posts = load_table(spark, data_dir, "train_posts").selectExpr("row_id", "language", "text", "label", "text AS before")
+    posts = load_table(spark, data_dir, "train_posts")
+    posts = posts.selectExpr("row_id", "language", "text", "label", "text AS before")
     posts = transform_texts(posts, transform)
     holdout = splitting.split_examples(in_language(posts)).holdout
     part = F.when((F.col("language") == MAIN_LANGUAGE) & is_example(), holdout.part())

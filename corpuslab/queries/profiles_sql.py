@@ -21,7 +21,8 @@ FROM train_posts WHERE language = 'en'"""
 ENGLISH_CHARTS = f"""
 WITH counts AS ({_ENGLISH_TOKEN_COUNTS}),
 formats AS (SELECT {sql.FORMAT_CLASS} AS item, count(*) AS n FROM train_posts WHERE language = 'en' GROUP BY ALL),
-listed AS (SELECT 'top_token' AS section, * FROM counts UNION ALL SELECT 'top_emoji', * FROM counts WHERE {sql.IS_EMOJI})
+listed AS (
+    SELECT 'top_token' AS section, * FROM counts UNION ALL SELECT 'top_emoji', * FROM counts WHERE {sql.IS_EMOJI})
 SELECT 'text_length' AS section, bin AS position, NULL::VARCHAR AS item, bin_start, bin_end, n
 FROM {_TEXT_LENGTHS} WHERE chart = 'en'
 UNION ALL SELECT 'word_length', bin, NULL, bin_start, bin_end, n FROM {_WORD_LENGTHS} WHERE chart = 'en'

@@ -44,9 +44,10 @@ FROM models LEFT JOIN saved USING (model_name) LEFT JOIN logged USING (model_nam
 LEFT JOIN result_paths ON path = './results/' || model_name || '/tokenizer'"""
 
 CHECKPOINTS_TO_EVALUATE = """
-SELECT *, CASE WHEN NOT has_tokenizer THEN 'no_tokenizer' WHEN n_weights = 0 THEN 'no_weights' ELSE 'ready' END AS status
+SELECT *,
+       CASE WHEN NOT has_tokenizer THEN 'no_tokenizer' WHEN n_weights = 0 THEN 'no_weights' ELSE 'ready' END AS status
 FROM (SELECT split_part(path, '/', 3) AS model_name, path,
-             './results/' || split_part(path, '/', 3) || '/tokenizer' IN (SELECT path FROM result_paths) AS has_tokenizer,
+             './results/' || model_name || '/tokenizer' IN (SELECT path FROM result_paths) AS has_tokenizer,
              (SELECT count(*) FROM checkpoint_weights WHERE checkpoint_weights.path = entry.path) AS n_weights
       FROM result_paths AS entry WHERE regexp_full_match(path, '[.]/results/[^/]+/checkpoint-2000'))"""
 

@@ -68,7 +68,8 @@ def cross_entropy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models' report metrics and ranks within each language."""
     delivered, posts = _scores_and_posts(spark, data_dir)
-    counts = evaluation.confusion_counts(scores.align(delivered, in_languages(posts), ["language"]), ["language", *_MODEL])
+    aligned = scores.align(delivered, in_languages(posts), ["language"])
+    counts = evaluation.confusion_counts(aligned, ["language", *_MODEL])
     ranked = with_rank(evaluation.with_report_metrics(counts), ["language"])
     return ranked.select("language", "model_name", "rank", "n", *REPORT_METRICS)
 

@@ -6,7 +6,8 @@ from corpuslab.queries.common_sql import ACCURACY, CONFUSION_COUNTS, COUNTED_SCO
 _MODEL_CLASSES = f"(SELECT DISTINCT model_name, unnest([label, prediction]) AS class FROM {COUNTED_SCORES})"
 _STEP_COUNTS = f"""(
     SELECT model_name, step, {CONFUSION_COUNTS}, avg({LOSS}) AS loss
-    FROM (SELECT *, (logits[2] > logits[1])::INT AS prediction FROM step_scores WHERE label IN (0, 1) AND {USABLE_LOGITS})
+    FROM (SELECT *, (logits[2] > logits[1])::INT AS prediction FROM step_scores)
+    WHERE label IN (0, 1) AND {USABLE_LOGITS}
     GROUP BY ALL)"""
 
 ALIGNED_PREDICTIONS = f"""
@@ -57,7 +58,8 @@ METRICS_BY_LANGUAGE = f"""
 SELECT language, model_name,
        row_number() OVER (PARTITION BY language ORDER BY {ACCURACY} DESC, model_name DESC)::INT AS rank,
        tn + fp + fn + tp AS n, {sql.REPORT_METRICS}
-FROM (SELECT language, model_name, {CONFUSION_COUNTS} FROM {COUNTED_SCORES} WHERE {sql.PREPARED_LANGUAGE} GROUP BY ALL)"""
+FROM (SELECT language, model_name, {CONFUSION_COUNTS} FROM {COUNTED_SCORES} GROUP BY ALL)
+WHERE {sql.PREPARED_LANGUAGE}"""
 
 METRICS_BY_FORMAT_CLASS = f"""
 SELECT *, {ACCURACY} AS accuracy, {POSITIVE_F1} AS label_1_f1
@@ -77,7 +79,8 @@ candidates AS (
            count(*) FILTER (label = 1) OVER (PARTITION BY model_name) - tp AS fn
     FROM margins WINDOW from_top AS (PARTITION BY model_name ORDER BY threshold DESC)),
 usual AS (
-    SELECT model_name, {POSITIVE_F1} AS default_f1 FROM (SELECT model_name, {CONFUSION_COUNTS} FROM margins GROUP BY ALL))
+    SELECT model_name, {POSITIVE_F1} AS default_f1
+    FROM (SELECT model_name, {CONFUSION_COUNTS} FROM margins GROUP BY ALL))
 SELECT candidates.*, {POSITIVE_F1} AS best_f1, default_f1 FROM candidates JOIN usual USING (model_name)
 QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY best_f1 DESC, threshold DESC) = 1"""
 

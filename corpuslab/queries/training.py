@@ -25,7 +25,7 @@ from corpuslab.queries.inputs import english_posts, english_split
 from corpuslab.session import run_concurrently
 from corpuslab.sources.tables import load_table, load_texts, table_path
 
-FINE_TUNING = Schedule(batches_per_epoch=3, learning_rate=0.5)
+FINE_TUNING = Schedule(batches_per_epoch=3, learning_rate=0.2)
 
 
 def _compare_margins(posts: DataFrame, models: dict[str, SavedModel], columns: list[str]) -> DataFrame:
@@ -153,7 +153,8 @@ def fine_tune_pretrained_encoders(spark: SparkSession, data_dir: str) -> DataFra
     ready, _ = evaluation.find_checkpoints(load_table(spark, data_dir, "result_paths"), weights)
     listed = load_table(spark, data_dir, "sweep_models").groupBy(model_name_of_id("model_id").alias("model_name"))
     listed = listed.agg(F.min("model_id")).where(F.col("model_name").isin(*ready)).collect()
-    pretrained = {model_id: weights.where(F.col("path") == ready[name]).drop("path") for name, model_id in sorted(listed)}
+    paths = {model_id: ready[name] for name, model_id in sorted(listed)}
+    pretrained = {model_id: weights.where(F.col("path") == path).drop("path") for model_id, path in paths.items()}
     workspace = Workspace.fresh(spark, "fine-tuning")
     return training.fine_tune(english_split(spark, data_dir), pretrained, TOKEN_COUNTS, workspace, FINE_TUNING)
 

@@ -18,6 +18,8 @@ sums AS (
     FROM (SELECT row_id, unnest({TOKENS}[:256]) AS token FROM dev) JOIN weights USING (token) GROUP BY row_id)
 SELECT *, (logit_1 > logit_0)::INT AS prediction FROM (
     SELECT row_id, label,
-           (SELECT ln((count(*) FILTER (train.label = 0) + 1) / (count(*) + 2)) FROM train) + coalesce(sum_0, 0) AS logit_0,
-           (SELECT ln((count(*) FILTER (train.label = 1) + 1) / (count(*) + 2)) FROM train) + coalesce(sum_1, 0) AS logit_1
+           (SELECT ln((count(*) FILTER (train.label = 0) + 1) / (count(*) + 2)) FROM train)
+               + coalesce(sum_0, 0) AS logit_0,
+           (SELECT ln((count(*) FILTER (train.label = 1) + 1) / (count(*) + 2)) FROM train)
+               + coalesce(sum_1, 0) AS logit_1
     FROM dev LEFT JOIN sums USING (row_id))"""

@@ -2,7 +2,8 @@
 
 from corpuslab.queries.common_sql import IS_EMOJI, IS_WORD, PREPARED_LANGUAGE, TOKENS, TRAIN_TOKENS
 
-TOKENIZED_TEXTS = f"SELECT row_id, {TOKENS} AS tokens, len(tokens)::INT AS n_tokens FROM train_posts WHERE text IS NOT NULL"
+TOKENIZED_TEXTS = f"""
+SELECT row_id, {TOKENS} AS tokens, len(tokens)::INT AS n_tokens FROM train_posts WHERE text IS NOT NULL"""
 
 TOKEN_FREQUENCIES = f"""
 SELECT token, count(*) AS n, row_number() OVER (ORDER BY min(appearance)) AS first_rank,

@@ -41,7 +41,8 @@ def read_deliveries(
     folder = folder if files.is_folder(spark, path) else posixpath.dirname(folder)
     name = _path_below(folder, "_metadata.file_path")
     found = spark.read.format("binaryFile").options(**_FILE_FILTER).load(path)
-    small = found.where(f"length <= {whole_file_bytes}").select(name, F.expr("make_valid_utf8(string(content)) AS content"))
+    content = F.expr("make_valid_utf8(string(content)) AS content")
+    small = found.where(f"length <= {whole_file_bytes}").select(name, content)
     # A scan skips files of zero bytes, but they are deliveries too.
     listed = literal_frame(spark, zip(found.inputFiles()), "uri string").select(_path_below(folder, "uri"))
     blank = listed.join(found.select(name), "path", "anti").withColumn("content", F.lit(""))
@@ -49,8 +50,10 @@ def read_deliveries(
     if found.where(f"length > {whole_file_bytes}").isEmpty():
         return deliveries
 
-    text = spark.read.options(**_FILE_FILTER).text(path, lineSep="\n").where(f"_metadata.file_size > {whole_file_bytes}")
-    lines = text.select(name, F.expr("_metadata.file_block_start AS split_start"), F.expr("make_valid_utf8(value) AS line"))
+    text = spark.read.options(**_FILE_FILTER).text(path, lineSep="\n")
+    lines = text.where(f"_metadata.file_size > {whole_file_bytes}").select(
+        name, F.expr("_metadata.file_block_start AS split_start"), F.expr("make_valid_utf8(value) AS line")
+    )
     return stack([deliveries, _with_file_context(cut_into_pieces(lines, lines_per_block))])
 
 

@@ -72,6 +72,7 @@ def _place_blocks(flags: DataFrame) -> DataFrame:
 def _repeat_header(pieces: DataFrame) -> DataFrame:
     firsts = pieces.select("path", "piece", F.get(csv_records("content"), 0).alias("record"))
     headers = firsts.groupBy("path").agg(F.expr("min(if(record IS NULL, NULL, struct(piece, record))) AS header"))
-    return lookup(pieces, staged(headers.select("path", "header.*").toDF("path", "first", "header"), "csv-headers"), ["path"]).selectExpr(
+    headers = staged(headers.selectExpr("path", "header.piece AS first", "header.record AS header"), "csv-headers")
+    return lookup(pieces, headers, ["path"]).selectExpr(
         "path", "piece", r"if(piece > first, header || '\r\n' || content, content) AS content"
     )

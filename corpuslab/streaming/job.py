@@ -25,7 +25,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.output_dir = output_dir.rstrip("/")
 
-    def start(self, input_path: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+    def start(
+        self, input_path: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    ) -> StreamingQuery:
         """Look for new files at an interval such as "1 minute", or without one take those present and stop."""
         if not files.is_folder(self.spark, files.require_path(self.spark, input_path)):
             # A stream takes a folder or a pattern, so a single file is given as a pattern that matches only it.
@@ -35,7 +37,8 @@ class StreamJob(ABC):
         # By default Spark skips a file whose modification time is a week older than that of the newest.
         arriving = reader.option("maxFileAge", "36500d").parquet(input_path)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self._writer(arriving).option("checkpointLocation", f"{self.output_dir}/progress").trigger(**trigger).start()
+        writer = self._writer(arriving).option("checkpointLocation", f"{self.output_dir}/progress")
+        return writer.trigger(**trigger).start()
 
     def run(self, input_path: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """``start`` the job, wait until it stops, and return the stored result."""

@@ -105,11 +105,13 @@ class TokenCountStream(PostStream):
         def count(posts: DataFrame, batch_id: int) -> None:
             self._counts.add(batch_id, count_tokens(spread(posts), ["language"]).drop("first_seen"))
 
-        return in_languages(arriving, self.languages).select("row_id", "language", "text").writeStream.foreachBatch(count)
+        texts = in_languages(arriving, self.languages).select("row_id", "language", "text")
+        return texts.writeStream.foreachBatch(count)
 
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("language", "token").agg(F.expr("sum(n) AS n"), F.expr("min(first_row_id) AS first_row_id"))
+        per_token = counts.groupBy("language", "token")
+        return per_token.agg(F.expr("sum(n) AS n"), F.expr("min(first_row_id) AS first_row_id"))
 
 
 class ScoringStream(StreamJob):
@@ -139,7 +141,7 @@ class ScoringStream(StreamJob):
         exported: DataFrame | None = None,
         language: str = MAIN_LANGUAGE,
     ) -> "ScoringStream":
-        """Score with the checkpoint saved at ``checkpoint_path``, or listed under it in a table of ``exported`` weights."""
+        """Score with the model saved at ``checkpoint_path``, or listed under that path in ``exported`` weights."""
         if exported is None:
             model = load_model(spark, checkpoint_path)
             return cls(spark, output_dir, model.weights, model.encoder, language)

@@ -53,7 +53,8 @@ class ModelMetricsStream(StreamJob):
             signed = stack([standing.withColumn("sign", F.lit(1)), earlier.withColumn("sign", F.lit(-1))])
             change = confusion_counts(with_labels(with_prediction(signed), self._posts), ["model_name", "sign"])
             before = self._metrics.read(before=batch_id).withColumn("sign", F.lit(1))
-            counts = stack([before, change]).groupBy("model_name").agg(*(F.expr(f"sum(sign * {c}) AS {c}") for c in CELLS))
+            sums = [F.expr(f"sum(sign * {cell}) AS {cell}") for cell in CELLS]
+            counts = stack([before, change]).groupBy("model_name").agg(*sums)
             current = counts.where("tn + fp + fn + tp > 0").select("*", *metrics("accuracy", "label_1_f1"))
             self._latest.add(batch_id, arrived)
             self._metrics.replace(batch_id, current)

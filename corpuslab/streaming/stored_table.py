@@ -26,7 +26,9 @@ class StoredTable:
     log2(B) parts, and each row has been rewritten that often and not B times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None
+    ):
         self._spark = spark
         self._path = path
         self._schema = schema

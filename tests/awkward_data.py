@@ -55,7 +55,7 @@ HEADER = "id,file_name,origin,type,split,language,text,label"
 FILES = {
     "plain/train_data.csv": f"{HEADER}\n1,f,o,t,s,en,hello,1\n2,f,o,t,s,ru,,0\n1,f,o,t,s,en,hello,1\n",
     "windows/dev_data.csv": f'\ufeff{HEADER}\r\n1,f,o,t,s,fr,"two\r\nlines, ""quoted""",1.0\r\n\r\n2,f,o,t,s,de,end,0',
-    "reordered/dev.csv": '"label","extra",text,language,split,type,origin,file_name,id\nyes,x,"NA",en,s,t,o,f,N/A\n01\n',
+    "turned/dev.csv": '"label","extra",text,language,split,type,origin,file_name,id\nyes,x,"NA",en,s,t,o,f,N/A\n01\n',
     "dev/train_labels.csv": f'\n\n{HEADER}\n,,,,,en, a\\ ,-1\n,,,,,en,"\\",1234567890\n,,,,,EN,5" tall,"1"\n""\n \n',
     "empty/train_data.csv": "",
     "blank/train_data.csv": "\ufeff\r\n\n",
@@ -90,7 +90,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "generated_posts": [(row_id, text, chance.choice([1, 1, 0, 2, None])) for row_id, text in enumerate(TEXTS)],
         "corpus_files": list(FILES.items()),
         "dev_scores": _scores(chance),
-        "step_scores": [(*chance.choice(steps), chance.choice([0, 1, -100, None]), chance.choice(LOGITS)) for _ in range(200)]
+        "step_scores": [
+            (*chance.choice(steps), chance.choice([0, 1, -100, None]), chance.choice(LOGITS)) for _ in range(200)
+        ]
         + [("c_results", step, 0, [1.0, 0.0]) for step in (100, 20000)],
         "eval_report": _report(chance),
         "sweep_models": [(name,) for name in ("a", "a", "org/b", "org-b", "c", "d", "unsaved", "torvane-base", "")],
@@ -101,13 +103,14 @@ def awkward_tables() -> dict[str, list[tuple]]:
                 *(f"a_results/{name}" for name in ("checkpoint-1000", "checkpoint-2000", "tokenizer")),
                 *(f"org-b_results/{name}" for name in ("checkpoint-2000", "checkpoint-3000", "old/tokenizer")),
                 *(f"c_results/{name}" for name in ("checkpoint-100", "checkpoint-20000", "tokenizer")),
-                *(f"d_results/{name}" for name in ("checkpoint-2000\n", "checkpoint-1234567890", "tmp-checkpoint-2000")),
+                *(f"d_results/{name}" for name in ("checkpoint-2000\n", "checkpoint-1234567890")),
+                "d_results/tmp-checkpoint-2000",
                 "bare/checkpoint-2000",
                 "bare/tokenizer",
                 "notes.txt",
             )
         ],
-        "vocab_pieces": list(enumerate(["[PAD]", "[UNK]", "[CLS]", "[SEP]", "pa", "pain", "##pain", "##p", "x", "##x", "#", "𝒜"])),
+        "vocab_pieces": list(enumerate("[PAD] [UNK] [CLS] [SEP] pa pain ##pain ##p x ##x # 𝒜".split())),
         "checkpoint_weights": [
             (SERVING_CHECKPOINT, "[CLS]", 0.5, -0.5),
             (SERVING_CHECKPOINT, "pain", -0.25, 0.75),
@@ -145,5 +148,6 @@ def _scores(chance: random.Random) -> list[tuple]:
 def _report(chance: random.Random) -> list[tuple]:
     values = [0.0, 0.1, 0.5, 0.5, 0.9, 1.0, nan, None]
     names = ["a_results", "a_results", "Z_results", "é_results", None]
-    rows = [(3 * line, chance.choice(names), *chance.choices(values, k=8), chance.choice([0, 1, 2, None])) for line in range(60)]
+    flags = [0, 1, 2, None]
+    rows = [(3 * line, chance.choice(names), *chance.choices(values, k=8), chance.choice(flags)) for line in range(60)]
     return [*rows, (500, "once", *[0.3] * 8, 1), *((600 + line, "steady", *[0.1] * 8, 0) for line in range(7))]

@@ -60,7 +60,8 @@ def texts_frame(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def raw_post(row_id: int, language: str | None, text: str | None, label: int | None) -> tuple:
     """A row of a raw corpus with filler metadata."""
-    return (row_id, f"post-{row_id}", f"dump-{row_id % 3}", f"site-{row_id % 2}", "review", "train", language, text, label)
+    metadata = (f"post-{row_id}", f"dump-{row_id % 3}", f"site-{row_id % 2}", "review", "train")
+    return (row_id, *metadata, language, text, label)
 
 
 def write_table(path: Path, name: str, rows: Iterable[Sequence]) -> str:

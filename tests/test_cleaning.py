@@ -68,7 +68,8 @@ def test_one_language_set_is_a_corpus_of_its_own(spark, corpus, tmp_path, file_f
 
 
 def test_a_raw_csv_corpus_is_numbered_and_keeps_extra_columns(spark, tmp_path):
-    lines = ["\ufefflabel,text,note,language,id,file_name,origin,type,split", '1.0,"a\r\nb",x,en,,,,,', "yes,NA,y,en,,,,,"]
+    header = "﻿label,text,note,language,id,file_name,origin,type,split"
+    lines = [header, '1.0,"a\r\nb",x,en,,,,,', "yes,NA,y,en,,,,,"]
     (tmp_path / "raw.csv").write_bytes("\r\n".join(lines).encode())
     sets = clean_corpus(spark, str(tmp_path / "raw.csv"), str(tmp_path / "clean")).where("output = 'en'")
     assert_same_rows(sets.select("row_id", "text", "label", "note"), [(0, "a\r\nb", 1, "x"), (1, None, None, "y")])

@@ -119,7 +119,8 @@ def test_a_sharded_key_gets_the_same_interval_however_it_is_partitioned(spark):
     values = np.sort(np.random.default_rng(1).exponential(size=2000))
     rows = literal_frame(spark, [("hot", *pair) for pair in enumerate(values)], "key string, id bigint, value double")
     first, second = (
-        mean_with_interval(table, "key", "value", "id", rows_per_shard=200).first() for table in (rows, rows.repartition(3))
+        mean_with_interval(table, "key", "value", "id", rows_per_shard=200).first()
+        for table in (rows, rows.repartition(3))
     )
     assert_same_rows([first], [second])
     assert_near_the_percentiles(first.ci_low, first.ci_high, resample(values).mean(axis=1))

@@ -12,7 +12,8 @@ from tests.helpers import assert_same_rows
 
 
 def scored(spark, rows):
-    return with_prediction(literal_frame(spark, [("m", *row) for row in rows], "model string, label int, margin double"))
+    margins = literal_frame(spark, [("m", *row) for row in rows], "model string, label int, margin double")
+    return with_prediction(margins)
 
 
 @pytest.fixture

@@ -57,7 +57,8 @@ def test_each_saved_model_reads_texts_with_its_own_encoder(spark, tmp_path):
     scored = score_with_all(posts, models, "model").select("model", "margin", "prediction")
     assert_same_rows(scored, [("counts", 1.0, 1), ("caseless", 0.0, 0), ("org/short", -1.0, 0)])
     assert models["org/short"].name == "org-short_results"
-    assert load_model(spark, models["counts"].path, f"{tmp_path}/caseless_results/tokenizer").encoder == CASELESS_PRESENCE
+    with_other_encoder = load_model(spark, models["counts"].path, f"{tmp_path}/caseless_results/tokenizer")
+    assert with_other_encoder.encoder == CASELESS_PRESENCE
 
 
 def test_more_models_than_fit_one_pass_are_all_applied(spark):
@@ -125,7 +126,7 @@ def test_a_stopped_run_ends_like_an_unbroken_one(spark, training_rows, tmp_path)
     ends = [dict(folder.load(8).weights.select("token", "weight_1").collect()) for folder in (broken, unbroken)]
     assert ends[0] == pytest.approx(ends[1], abs=1e-8)
 
-    with stepwise_trainer(training_rows, Schedule(epochs=9)) as trainer, pytest.raises(ValueError, match="other settings"):
+    with stepwise_trainer(training_rows, Schedule(epochs=9)) as trainer, pytest.raises(ValueError, match="settings"):
         trainer.run(broken, save_every=3)
 
 

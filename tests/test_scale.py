@@ -72,7 +72,8 @@ def test_the_broadcast_check_measures_bytes_and_not_rows(spark):
 def test_top_rows_per_group(spark, k):
     rows = spark.range(20_000).selectExpr("id", "id < 19000 AS hot")
     expected = [(last - place, hot, place + 1) for hot, last in ((True, 18_999), (False, 19_999)) for place in range(k)]
-    assert_same_rows(top_rows(rows, ["hot"], [F.desc("id")], k), [row for row in expected if row[1] == (row[0] < 19_000)])
+    existing = [row for row in expected if row[1] == (row[0] < 19_000)]
+    assert_same_rows(top_rows(rows, ["hot"], [F.desc("id")], k), existing)
 
 
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):

@@ -81,4 +81,5 @@ def test_a_csv_report_can_be_ranked_and_carried_on(spark, tmp_path):
         append_to_report(report_rows(spark, "new"), earlier)
     start_report(read_report(spark, earlier), report)
     append_to_report(report_rows(spark, "new"), report)
-    assert_same_rows(read_report(spark, report).select("line_id", "model_name"), enumerate(["low", "high", "cut", "new"]))
+    lines = read_report(spark, report).select("line_id", "model_name")
+    assert_same_rows(lines, enumerate(["low", "high", "cut", "new"]))

@@ -25,7 +25,8 @@ WORKED_TEXTS = [
     "\\begin{eq} 😀",
 ]
 # Scripts, marks, spaces and symbols that are old enough for Python and Java to agree on.
-CHARACTERS = st.characters(max_codepoint=0x52F) | st.sampled_from("\u2003\u200d\u2028\u3000\ufe0f\ufeffあ中٣Ⅳ𝒜𠀀😀🏽")
+UNUSUAL = " ‍ 　️﻿あ中٣Ⅳ𝒜𠀀😀🏽"
+CHARACTERS = st.characters(max_codepoint=0x52F) | st.sampled_from(UNUSUAL)
 MARKUP = st.lists(st.sampled_from([*"<>*`$\\{}\n\ra ", "\\begin{", "\\end{"]), max_size=8).map("".join)
 
 

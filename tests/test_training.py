@@ -38,7 +38,8 @@ def workspace(spark, tmp_path) -> Workspace:
 
 @pytest.fixture(scope="module")
 def split(spark) -> Split:
-    return split_examples(posts_frame(spark, [(row, f"{('fine', 'ouch')[row % 2]} pill", row % 2) for row in range(50)]))
+    texts = ("fine pill", "ouch pill")
+    return split_examples(posts_frame(spark, [(row, texts[row % 2], row % 2) for row in range(50)]))
 
 
 def english(data_dir: str, table: str) -> pd.DataFrame:
@@ -166,7 +167,8 @@ def test_a_sweep_records_failures_and_keeps_finished_models(split, workspace):
     assert versions.is_published(workspace.spark, workspace.log("bad", "failure"))
 
     swapped = {"org/good": Failing(), "org-good": Failing(), "bad": DESIGNS["naive-bayes"]}
-    restarted = training.train_sweep(split, list(swapped), workspace, swapped).selectExpr("model_id", "status", "tn + tp")
+    restarted = training.train_sweep(split, list(swapped), workspace, swapped)
+    restarted = restarted.selectExpr("model_id", "status", "tn + tp")
     assert_same_rows(restarted, [("org/good", "trained", 10), ("org-good", "failed", None), ("bad", "trained", 10)])
 
 
