@@ -26,7 +26,7 @@ from corpuslab.queries import training as training_queries
 from corpuslab.session import build_session
 from corpuslab.settings import EPOCHS, EVALUATION_STEP, MAIN_LANGUAGE, TOP_MODELS
 from corpuslab.sources.csv_format import NULL_WORDS
-from corpuslab.sources.deliveries import read_deliveries, validate_deliveries
+from corpuslab.sources.deliveries import read_deliveries
 from corpuslab.sources.report import read_report
 from corpuslab.sources.schemas import LABELLED_TEXTS, RAW_POSTS
 from corpuslab.sources.tables import read_table
@@ -66,8 +66,8 @@ _ARGUMENTS = {
     "--by-label": {"action": "store_true", "help": "write each language's positive and negative sets"},
     "--format": {"type": Format, "choices": list(Format), "default": Format.CSV},
     "--language": {"help": "use only the posts of this language"},
-    "--model": {"default": DEFAULT_DESIGN, "help": "the name to save the model under"},
-    "--design": {"choices": list(DESIGNS), "help": "needed unless --model names a design"},
+    "--model": {"help": "the name to save the model under; by default that of its design"},
+    "--design": {"choices": list(DESIGNS), "default": DEFAULT_DESIGN},
     "--models": {"nargs": "+", "default": list(DESIGNS), "metavar": "DESIGN"},
     "--epochs": {"type": int, "default": EPOCHS},
     "--balanced": {"action": "store_true", "help": "weigh the loss so that both classes count the same"},
@@ -98,7 +98,7 @@ def _split(spark: SparkSession, args: argparse.Namespace) -> Split:
 @_command("validate", "deliveries")
 def _validate(spark, args):
     """Say which delivered CSV files are unusable and why."""
-    return validate_deliveries(read_deliveries(spark, args.deliveries))
+    return read_deliveries(spark, args.deliveries).verdicts()
 
 
 @_command("ingest", "deliveries", "output")
@@ -143,16 +143,16 @@ def _charts(spark, args):
 @_command("train", "corpus", "workspace", "--language", "--model", "--design")
 def _train(spark, args):
     """Train, save and validate one classifier."""
-    design, split = find_design(args.design or args.model), _split(spark, args)
-    model = training.train_model(split, args.model, Workspace(spark, args.workspace), design)
+    split, workspace = _split(spark, args), Workspace(spark, args.workspace)
+    model = training.train_model(split, args.model or args.design, workspace, DESIGNS[args.design])
     return validation_metrics(model.score(split.validation))
 
 
 @_command("train-stepwise", "corpus", "workspace", "--language", "--model", "--epochs", "--balanced")
 def _train_stepwise(spark, args):
     """Train a classifier with checkpoints and a validation curve, continuing a stopped run."""
-    schedule = Schedule(epochs=args.epochs, balanced=args.balanced)
-    return training.train_with_curve(_split(spark, args), args.model, Workspace(spark, args.workspace), schedule)
+    schedule, workspace = Schedule(epochs=args.epochs, balanced=args.balanced), Workspace(spark, args.workspace)
+    return training.train_with_curve(_split(spark, args), args.model or "stepwise", workspace, schedule)
 
 
 @_command("sweep", "corpus", "workspace", "--language", "--models")

@@ -17,16 +17,19 @@ _SETTINGS_FILE = "encoder.json"
 class TextEncoder:
     """The tokens that a model sees. It is saved beside the model, so that scoring reads texts as training did.
 
-    ``max_tokens`` is the model's input length. With ``presence`` a token counts once per text.
+    ``max_tokens`` is the model's input length, or ``None`` if it reads whole texts. With ``presence`` a token
+    counts once per text.
     """
 
-    max_tokens: int = MAX_TOKENS
+    max_tokens: int | None = MAX_TOKENS
     lowercase: bool = False
     presence: bool = False
 
     def tokens(self, text: Column | str = "text") -> Column:
         """The model's input for a text."""
-        tokens = F.slice(tokenize(F.lower(text) if self.lowercase else text), 1, self.max_tokens)
+        tokens = tokenize(F.lower(text) if self.lowercase else text)
+        if self.max_tokens is not None:
+            tokens = F.slice(tokens, 1, self.max_tokens)
         return F.array_distinct(tokens) if self.presence else tokens
 
     def distinct_tokens(self, text: Column | str = "text") -> Column:
@@ -47,3 +50,4 @@ class TextEncoder:
 TOKEN_COUNTS = TextEncoder()
 TOKEN_PRESENCE = TextEncoder(presence=True)
 CASELESS_PRESENCE = TextEncoder(lowercase=True, presence=True)
+WHOLE_TEXT = replace(CASELESS_PRESENCE, max_tokens=None)

@@ -58,7 +58,7 @@ def fit_exact_logistic(
     frequent = np.zeros(len(space))
 
     def refit(cached_rows: DataFrame, start: np.ndarray) -> np.ndarray:
-        passes = Passes(in_few_tasks(cached_rows.drop("row_id", "n_rare"), classes.total))
+        passes = Passes(in_few_tasks(cached_rows.drop("row_id", "n_rare"), cached_rows.count()))
         return _fit_frequent(passes, space, start, penalty, tolerance)
 
     if not space.rare_up_to:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StructField, StructType
 
-from corpuslab.models.encoder import CASELESS_PRESENCE, TextEncoder
+from corpuslab.models.encoder import WHOLE_TEXT, TextEncoder
 from corpuslab.models.scoring import BIAS_TOKEN
 from corpuslab.operators.balance import ClassCounts
 from corpuslab.operators.frames import cached
@@ -151,7 +151,7 @@ class TrainingSet:
 
 
 @contextmanager
-def training_set(examples: DataFrame, encoder: TextEncoder = CASELESS_PRESENCE) -> Iterator[TrainingSet]:
+def training_set(examples: DataFrame, encoder: TextEncoder = WHOLE_TEXT) -> Iterator[TrainingSet]:
     """Vectorize ``examples`` over their own frequent tokens, for as long as the block lasts."""
     space = FeatureSpace.of_examples(examples, encoder)
     with cached(space.with_vectors(examples.select("label", "text"))) as vectors:

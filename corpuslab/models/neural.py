@@ -1,6 +1,7 @@
-"""Apply a fine-tuned transformer to a corpus. Needs ``onnxruntime`` and ``tokenizers`` on the executors.
+"""Apply a pretrained tokenizer, or a fine-tuned transformer with its tokenizer, to a corpus.
 
-The model is an ONNX export of a two-class sequence classifier, and the tokenizer a ``tokenizer.json`` file.
+The tokenizer is a ``tokenizer.json`` file, and the model an ONNX export of a two-class sequence classifier. The
+executors need the packages ``tokenizers`` and ``onnxruntime``.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,6 +24,23 @@ _MAX_MODEL_BYTES = 2 << 30
 _MAX_TOKENIZER_BYTES = 256 << 20
 
 
+def encode_with_tokenizer(
+    posts: DataFrame, tokenizer_path: str, columns: Sequence[str] = ("label",), length: int = MAX_TOKENS
+) -> DataFrame:
+    """Per post with a text: ``row_id``, ``columns``, and exactly ``length`` ``input_ids`` with their mask."""
+    spark = posts.sparkSession
+    definition = spark.sparkContext.broadcast(files.read_bytes(spark, tokenizer_path, _MAX_TOKENIZER_BYTES))
+
+    @F.pandas_udf("input_ids array<bigint>, attention_mask array<int>")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokenizer = _load_tokenizer(definition.value, length, pad_to=length)
+        for texts in batches:
+            encodings = [(each.ids, each.attention_mask) for each in tokenizer.encode_batch_fast(texts.tolist())]
+            yield pd.DataFrame(encodings, columns=["input_ids", "attention_mask"])
+
+    return with_text(posts).withColumn("encoded", encode("text")).select("row_id", *columns, "encoded.*")
+
+
 def score_with_network(
     posts: DataFrame,
     model_path: str,
@@ -57,21 +75,25 @@ def score_with_network(
     return scored.withColumn("prediction", predicted_class()).drop("logits")
 
 
+def _load_tokenizer(definition: bytes, length: int, pad_to: int | None = None):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.enable_truncation(length)
+    known_ids = [known for known in map(tokenizer.token_to_id, PADDING_TOKENS) if known is not None]
+    padding = tokenizer.padding or {"direction": "right", "pad_id": next(iter(known_ids), 0)}
+    tokenizer.enable_padding(direction=padding["direction"], pad_id=padding["pad_id"], length=pad_to)
+    return tokenizer
+
+
 class _Network:
     def __init__(self, model: bytes, tokenizer: bytes, length: int, threads: int):
         import onnxruntime
-        from tokenizers import Tokenizer
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = threads
         self._session = onnxruntime.InferenceSession(model, options, providers=onnxruntime.get_available_providers())
-        self._tokenizer = Tokenizer.from_buffer(tokenizer)
-        self._tokenizer.enable_truncation(length)
-        padding = self._tokenizer.padding or {}
-        known_ids = [known for known in map(self._tokenizer.token_to_id, PADDING_TOKENS) if known is not None]
-        self._tokenizer.enable_padding(
-            direction=padding.get("direction", "right"), pad_id=padding.get("pad_id", next(iter(known_ids), 0))
-        )
+        self._tokenizer = _load_tokenizer(tokenizer, length)
 
     def logits(self, texts: list[str]) -> np.ndarray:
         encodings = self._tokenizer.encode_batch_fast(texts)

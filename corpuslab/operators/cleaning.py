@@ -47,7 +47,7 @@ def with_class_label(rows: DataFrame) -> DataFrame:
 
 
 def is_example() -> Column:
-    """Whether a classifier can learn from a post, or be judged on it: it has a text and the label 0 or 1."""
+    """Whether a classifier can learn from a post, or be measured on it: it has a text and the label 0 or 1."""
     return F.expr(f"text IS NOT NULL AND label IN {CLASSES}")
 
 

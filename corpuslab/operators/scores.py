@@ -45,7 +45,7 @@ def with_labels(predictions: DataFrame, posts: DataFrame, columns: Sequence[str]
 
 
 def align(scores: DataFrame, posts: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """The scores that a model is judged by: its ``standing_predictions`` with their labels."""
+    """The scores that a model is measured by: its ``standing_predictions`` with their labels."""
     return with_labels(standing_predictions(scores), posts, columns)
 
 
@@ -62,10 +62,10 @@ def audit(scores: DataFrame, posts: DataFrame) -> DataFrame:
         WHEN margin IS NULL THEN 'bad_logits'
         WHEN label IN {CLASSES} THEN 'usable'
         ELSE 'bad_label' END"""
-    judged = per_post.join(posts.selectExpr("row_id", "label", "true AS is_post"), "row_id", "left")
+    joined = per_post.join(posts.selectExpr("row_id", "label", "true AS is_post"), "row_id", "left")
     outcomes = ("unknown_post", "bad_logits", "bad_label", "usable")
     totals = (
-        judged.withColumn("outcome", F.expr(outcome))
+        joined.withColumn("outcome", F.expr(outcome))
         .groupBy("model_name")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),

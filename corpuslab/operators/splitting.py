@@ -77,7 +77,7 @@ class Split:
 
     @property
     def validation(self) -> DataFrame:
-        """The rows that models are judged on."""
+        """The rows that models are measured on."""
         return self.posts.where(self.holdout.holds_out())
 
     @property

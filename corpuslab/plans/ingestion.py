@@ -12,7 +12,7 @@ from corpuslab.plans.cleaning import COMBINED, Format, Mode, read_clean_sets, wr
 from corpuslab.session import run_concurrently
 from corpuslab.settings import LANGUAGES
 from corpuslab.sources import versions
-from corpuslab.sources.deliveries import parse_deliveries, read_deliveries, with_typed_fields
+from corpuslab.sources.deliveries import read_deliveries, with_typed_fields
 from corpuslab.sources.scratch import staged
 
 _MODES = (Mode.TRAIN, Mode.DEV)
@@ -31,7 +31,7 @@ def ingest_deliveries(spark: SparkSession, input_path: str, output_dir: str) ->
 
     The rejected files are listed in ``outcome=rejected`` by the same write, so each file is parsed once.
     """
-    rows = with_typed_fields(parse_deliveries(read_deliveries(spark, input_path)))
+    rows = with_typed_fields(read_deliveries(spark, input_path).rows())
     rows = rows.withColumn("outcome", F.expr("if(reason IS NULL, 'accepted', 'rejected')"))
     with versions.new_version(spark, output_dir) as folder:
         rows.write.partitionBy("outcome").parquet(folder)
@@ -54,7 +54,7 @@ def clean_deliveries(
     Files whose name starts with "dev" go to the dev sets. Every record keeps its ``path`` and ``record_no``, and
     its fields as they were delivered. ``accepted`` counts what each set holds.
     """
-    rows = staged(drop_metadata(parse_deliveries(read_deliveries(spark, input_path))), "delivered-records")
+    rows = staged(drop_metadata(read_deliveries(spark, input_path).rows()), "delivered-records")
     rejected = rows.where("reason IS NOT NULL").select("path", "reason")
     versions.publish_table(rejected, f"{output_dir}/rejected")
     records = rows.where("reason IS NULL").drop("reason")

@@ -10,14 +10,14 @@ from corpuslab.plans.cleaning import Mode, clean_corpus
 from corpuslab.plans.ingestion import clean_deliveries, ingest_deliveries
 from corpuslab.queries.inputs import each_language, english_posts
 from corpuslab.settings import MAIN_LANGUAGE
-from corpuslab.sources.deliveries import read_deliveries, validate_deliveries
+from corpuslab.sources.deliveries import read_deliveries
 from corpuslab.sources.scratch import scratch_path
 from corpuslab.sources.tables import load_table, load_texts, table_path
 
 
 def validate_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which delivered CSV files are unusable and why, and how many records the others hold."""
-    return validate_deliveries(read_deliveries(spark, table_path(data_dir, "corpus_files")))
+    return read_deliveries(spark, table_path(data_dir, "corpus_files")).verdicts()
 
 
 def ingest_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:

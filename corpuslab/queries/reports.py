@@ -51,12 +51,6 @@ def sweep_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoints.sweep_progress(models, listing, _report(spark, data_dir))
 
 
-def select_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The step-2000 checkpoints that an evaluation sweep would take, and why it would skip the others."""
-    listing, weights = load_table(spark, data_dir, "result_paths"), load_table(spark, data_dir, "checkpoint_weights")
-    return checkpoints.checkpoints_at_step(listing, weights)
-
-
 def predict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every development post's logits and class under every saved checkpoint."""
     weights = load_table(spark, data_dir, "checkpoint_weights")

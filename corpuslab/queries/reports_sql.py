@@ -43,7 +43,7 @@ SELECT model_id, model_name, coalesce(len(steps), 0) AS n_checkpoints, list_max(
 FROM models LEFT JOIN saved USING (model_name) LEFT JOIN logged USING (model_name)
 LEFT JOIN result_paths ON path = './results/' || model_name || '/tokenizer'"""
 
-CHECKPOINTS_TO_EVALUATE = """
+_CHECKPOINTS_TO_EVALUATE = """
 SELECT *,
        CASE WHEN NOT has_tokenizer THEN 'no_tokenizer' WHEN n_weights = 0 THEN 'no_weights' ELSE 'ready' END AS status
 FROM (SELECT split_part(path, '/', 3) AS model_name, path,
@@ -57,5 +57,5 @@ CHECKPOINT_RANKING = f"""
 SELECT model_name, row_number() OVER (ORDER BY {ACCURACY} DESC, model_name DESC)::INT AS rank,
        tn + fp + fn + tp AS n, {REPORT_METRICS}, 0 AS use_generation
 FROM (SELECT model_name, {CONFUSION_COUNTS}
-      FROM {CHECKPOINT_SCORES} JOIN ({CHECKPOINTS_TO_EVALUATE}) USING (path)
+      FROM {CHECKPOINT_SCORES} JOIN ({_CHECKPOINTS_TO_EVALUATE}) USING (path)
       WHERE status = 'ready' AND language = 'en' AND label IN (0, 1) GROUP BY ALL)"""

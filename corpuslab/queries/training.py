@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corpuslab.functions.confusion import CELLS, REPORT_METRICS
 from corpuslab.functions.names import folder_name, model_name_of_id
 from corpuslab.models.designs import DEFAULT_DESIGN, DESIGNS
-from corpuslab.models.encoder import CASELESS_PRESENCE, TOKEN_COUNTS, TOKEN_PRESENCE
+from corpuslab.models.encoder import CASELESS_PRESENCE, TOKEN_COUNTS, TOKEN_PRESENCE, WHOLE_TEXT
 from corpuslab.models.exact_logistic import fit_exact_logistic
 from corpuslab.models.naive_bayes import fit_naive_bayes
 from corpuslab.models.scoring import margins_side_by_side, score_posts
@@ -68,7 +68,7 @@ def train_weighted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_with_generated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One design fitted without and with the machine-written rows, and judged on the same real validation rows."""
+    """One design fitted without and with the machine-written rows, and scored on the same real validation rows."""
     split, workspace = english_split(spark, data_dir), Workspace.fresh(spark, "generation")
     generated = examples(load_table(spark, data_dir, "generated_posts"))
     training_rows = {"plain": split.train, "generated": stack([split.train, generated])}
@@ -91,14 +91,14 @@ def train_language_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = in_languages(load_texts(spark, data_dir, "dev_posts"), list(trained))
     sizes = [F.when(F.col("language") == language, result.n_train) for language, result in trained.items()]
     n_train = F.coalesce(*sizes, F.lit(0)).cast("bigint").alias("n_train")
-    scored = score_posts(posts, weights, CASELESS_PRESENCE, match=["language"])
+    scored = score_posts(posts, weights, WHOLE_TEXT, match=["language"])
     return scored.select("row_id", "language", "label", n_train, "margin", "prediction")
 
 
 def train_multilingual_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one classifier on the examples of all languages; its margin for every development post."""
     posts, designs = examples(load_texts(spark, data_dir, "train_posts")), {"multilingual": DESIGNS[DEFAULT_DESIGN]}
-    model = training.fit_models(posts, designs, Workspace.fresh(spark, "multilingual"))["multilingual"]
+    (model,) = training.fit_models(posts, designs, Workspace.fresh(spark, "multilingual"), CASELESS_PRESENCE).values()
     scored = model.score(load_texts(spark, data_dir, "dev_posts"), ["language", "label"])
     return scored.select("row_id", "language", "label", "margin", "prediction")
 
@@ -132,14 +132,14 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = examples(english_posts(spark, data_dir, "train_posts")).withColumn("part", F.lit(TRAIN))
     workspace, schedule = Workspace.fresh(spark, "resume"), Schedule(batches_per_epoch=4)
     stops = {"unbroken": [None], "resumed": [schedule.steps // 2, None]}
+    with stepwise_trainer(parts, schedule) as trainer:
 
-    def train(name: str) -> SavedModel:
-        for stop_after in stops[name]:
-            with stepwise_trainer(parts, schedule) as trainer:
+        def train(name: str) -> SavedModel:
+            for stop_after in stops[name]:
                 trainer.run(workspace.model(name), save_every=schedule.steps // 4, stop_after=stop_after)
-        return workspace.model(name).load(schedule.steps)
+            return workspace.model(name).load(schedule.steps)
 
-    models = dict(zip(stops, run_concurrently(spark, train, stops)))
+        models = dict(zip(stops, run_concurrently(spark, train, stops)))
     return _compare_margins(english_posts(spark, data_dir, "dev_posts"), models, ["label"])
 
 

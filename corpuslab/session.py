@@ -12,6 +12,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative and streaming jobs run the same plans many times; these let them reuse the generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 CONCURRENT_JOBS = 8
 

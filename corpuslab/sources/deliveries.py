@@ -5,6 +5,9 @@ to store very many small files. Parsing is a plain map over the files; only over
 """
 
 import posixpath
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,98 +20,121 @@ from corpuslab.sources import files, schemas
 from corpuslab.sources.csv_format import null_if_missing, whole_number
 from corpuslab.sources.large_files import LINES_PER_BLOCK, cut_into_pieces
 from corpuslab.sources.scratch import staged
-from corpuslab.sources.tables import is_parquet, read_table
 
 WHOLE_FILE_BYTES = 32 << 20
 
 _FILE_FILTER = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 # A file's status is the first of these that any of its pieces has.
-_FILE_STATUS = "min_by({}, find_in_set(status, 'missing_columns,open_quote,too_many_fields,ok,empty'))"
+_PRECEDENCE = "find_in_set(status, 'missing_columns,open_quote,too_many_fields,ok,empty')"
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """CSV files that must all have ``columns``. Each of the ``pieces`` is a file, or part of one below its header."""
+
+    pieces: DataFrame
+    columns: Sequence[str] = RAW_COLUMNS
+
+    @classmethod
+    def of_whole_files(cls, contents: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> Self:
+        """Deliveries from any DataFrame ``(path, content)``."""
+        context = ["true AS starts_file", "0L AS records_before", "string(NULL) AS file_status"]
+        return cls(contents.selectExpr("path", "content", *context), columns)
+
+    def verdicts(self) -> DataFrame:
+        """One row per file: its ``status``, its ``missing_columns`` and, if usable, its records and short records.
+
+        The status is the first that applies of "empty" (no header), "missing_columns", "open_quote" (the file
+        ends inside a quoted field), "too_many_fields" (a record has more fields than the header) and "ok".
+        """
+        per_file = self._parsed().groupBy("path")
+        per_file = per_file.agg(
+            F.expr(f"min_by(struct(status, missing_columns), {_PRECEDENCE}) AS verdict"),
+            F.expr("sum(size(records)) AS n_records"),
+            F.expr("sum(size(filter(records, fields -> size(fields) < size(header)))) AS n_short"),
+        )
+        counts = [f"if(verdict.status = 'ok', {name}, NULL) AS {name}" for name in ("n_records", "n_short")]
+        return per_file.selectExpr("path", "verdict.*", *counts)
+
+    def rows(self) -> DataFrame:
+        """The records of the usable files, and one row for each other file with the ``reason`` for rejecting it.
+
+        ``record_no`` counts from 0 within a file. Fields are bound by header name and left as the text they are;
+        those that a short record lacks are null.
+        """
+        places = F.transform(F.lit(list(self.columns)), lambda name: F.array_position("header", name).cast("int"))
+        reason = F.expr("nullif(coalesce(file_status, status), 'ok')")
+        checked = self._parsed().withColumns({"reason": reason, "places": places})
+        # Choosing inside the generator, not in a filter, keeps Spark from parsing each file again for the filter.
+        emitted = "posexplode(CASE WHEN reason IS NULL THEN records WHEN starts_file THEN array(NULL) END)"
+        rows = checked.selectExpr("path", "reason", "records_before", "places", f"{emitted} AS (place, fields)")
+        fields = [f"field_{index}" for index in range(len(self.columns))]
+        bound = rows.selectExpr(
+            "path",
+            "reason",
+            "if(reason IS NULL, records_before + place, NULL) AS record_no",
+            *(f"get(fields, places[{index}] - 1) AS {field}" for index, field in enumerate(fields)),
+        )
+        values = bound.withColumns({field: unquote(field) for field in fields})
+        return values.toDF("path", "reason", "record_no", *self.columns)
+
+    def _parsed(self) -> DataFrame:
+        return _parse(self.pieces, self.columns)
 
 
 def read_deliveries(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES, lines_per_block: int = LINES_PER_BLOCK
-) -> DataFrame:
-    """The deliveries at ``path``, for ``validate_deliveries`` and ``parse_deliveries``.
-
-    Files in a folder are named by their path below it, and those above ``whole_file_bytes`` are read by many
-    tasks. Raises ``FileNotFoundError`` if ``path`` is missing.
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = RAW_COLUMNS,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    lines_per_block: int = LINES_PER_BLOCK,
+) -> Deliveries:
+    """The deliveries at ``path``; raises ``FileNotFoundError`` if it is missing.
+
+    Files in a folder are named by their path below it, and those above ``whole_file_bytes`` are read by many tasks.
     """
-    if is_parquet(spark, files.require_path(spark, path)):
-        return as_deliveries(spread(read_table(spark, path, schemas.DELIVERIES), "path"))
+    if files.is_parquet(spark, files.require_path(spark, path)):
+        packed = schemas.require_columns(spark.read.parquet(path), schemas.DELIVERIES, repr(path))
+        return Deliveries.of_whole_files(spread(packed, "path"), columns)
 
     folder = files.absolute_path(spark, path)
     folder = folder if files.is_folder(spark, path) else posixpath.dirname(folder)
-    name = _path_below(folder, "_metadata.file_path")
-    found = spark.read.format("binaryFile").options(**_FILE_FILTER).load(path)
-    content = F.expr("make_valid_utf8(string(content)) AS content")
-    small = found.where(f"length <= {whole_file_bytes}").select(name, content)
-    # A scan skips files of zero bytes, but they are deliveries too.
-    listed = literal_frame(spark, zip(found.inputFiles()), "uri string").select(_path_below(folder, "uri"))
-    blank = listed.join(found.select(name), "path", "anti").withColumn("content", F.lit(""))
-    deliveries = as_deliveries(stack([small, blank]))
-    if found.where(f"length > {whole_file_bytes}").isEmpty():
-        return deliveries
-
-    text = spark.read.options(**_FILE_FILTER).text(path, lineSep="\n")
-    lines = text.where(f"_metadata.file_size > {whole_file_bytes}").select(
-        name, F.expr("_metadata.file_block_start AS split_start"), F.expr("make_valid_utf8(value) AS line")
-    )
-    return stack([deliveries, _with_file_context(cut_into_pieces(lines, lines_per_block))])
+    small = Deliveries.of_whole_files(_small_files(spark, path, folder, whole_file_bytes), columns)
+    if not has_large_files(spark, path, whole_file_bytes):
+        return small
+    pieces = cut_into_pieces(_lines_of_large_files(spark, path, folder, whole_file_bytes), lines_per_block)
+    return Deliveries(stack([small.pieces, _with_file_context(pieces, columns)]), columns)
 
 
-def as_deliveries(whole_files: DataFrame) -> DataFrame:
-    """Deliveries from any DataFrame of whole files ``(path, content)``."""
-    return whole_files.selectExpr(
-        "path", "content", "true AS starts_file", "0L AS records_before", "string(NULL) AS file_status"
-    )
+def has_large_files(spark: SparkSession, path: str, above_bytes: int) -> bool:
+    """Whether any ``.csv`` file at or below ``path`` is larger than ``above_bytes``."""
+    return not _whole_files(spark, path).where(f"length > {above_bytes}").isEmpty()
 
 
-def validate_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per file: its ``status``, its ``missing_columns`` and, if usable, its records and short records.
+def with_typed_fields(records: DataFrame) -> DataFrame:
+    """Turn empty fields and the words for a missing value into null, and ``label`` into a whole number."""
+    return records.withColumns({name: null_if_missing(name) for name in RAW_COLUMNS} | {"label": whole_number("label")})
 
-    The status is the first that applies of "empty" (no header), "missing_columns", "open_quote" (the file ends
-    inside a quoted field), "too_many_fields" (a record has more fields than the header) and "ok".
-    """
-    per_file = _parse(deliveries).groupBy("path").agg(
-        F.expr(_FILE_STATUS.format("struct(status, missing_columns)")).alias("verdict"),
-        F.expr("sum(size(records)) AS n_records"),
-        F.expr("sum(size(filter(records, fields -> size(fields) < size(header)))) AS n_short"),
-    )
-    counts = [f"if(verdict.status = 'ok', {name}, NULL) AS {name}" for name in ("n_records", "n_short")]
-    return per_file.selectExpr("path", "verdict.*", *counts)
 
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").options(**_FILE_FILTER).load(path)
 
-def parse_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The records of the usable files, and one row for each other file with the ``reason`` for rejecting it.
 
-    ``record_no`` counts from 0 within a file. Fields are bound by header name and left as the text they are;
-    those that a short record lacks are null.
-    """
-    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in RAW_COLUMNS)
-    judged = _parse(deliveries).selectExpr(
-        "path",
-        "records",
-        "records_before",
-        "starts_file",
-        "nullif(coalesce(file_status, status), 'ok') AS reason",
-        f"array({places}) AS places",
-    )
-    # Choosing inside the generator, not in a filter, keeps Spark from parsing each file again for the filter.
-    emitted = "CASE WHEN reason IS NULL THEN records WHEN starts_file THEN array(NULL) END"
-    rows = judged.selectExpr("path", "reason", "records_before", "places", f"posexplode({emitted}) AS (place, fields)")
-    rows = rows.selectExpr(
-        "path",
-        "reason",
-        "if(reason IS NULL, records_before + place, NULL) AS record_no",
-        *(f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(RAW_COLUMNS)),
-    )
-    return rows.withColumns({name: unquote(name) for name in RAW_COLUMNS})
+def _small_files(spark: SparkSession, path: str, folder: str, max_bytes: int) -> DataFrame:
+    found, name = _whole_files(spark, path), _path_below(folder, "_metadata.file_path")
+    small = found.where(f"length <= {max_bytes}").select(name, F.expr("make_valid_utf8(string(content)) AS content"))
+    # A scan skips files of zero bytes, but they are deliveries too.
+    listed = literal_frame(spark, zip(found.inputFiles()), "uri string").select(_path_below(folder, "uri"))
+    return stack([small, listed.join(found.select(name), "path", "anti").withColumn("content", F.lit(""))])
 
 
-def with_typed_fields(records: DataFrame) -> DataFrame:
-    """Turn empty fields and the words for a missing value into null, and ``label`` into a whole number."""
-    return records.withColumns({name: null_if_missing(name) for name in RAW_COLUMNS} | {"label": whole_number("label")})
+def _lines_of_large_files(spark: SparkSession, path: str, folder: str, above_bytes: int) -> DataFrame:
+    text = spark.read.options(**_FILE_FILTER).text(path, lineSep="\n")
+    return text.where(f"_metadata.file_size > {above_bytes}").select(
+        _path_below(folder, "_metadata.file_path"),
+        F.expr("_metadata.file_block_start AS split_start"),
+        F.expr("make_valid_utf8(value) AS line"),
+    )
 
 
 def _path_below(folder: str, uri: str) -> Column:
@@ -117,7 +143,7 @@ def _path_below(folder: str, uri: str) -> Column:
     return F.expr(f"substr({path}, {len(folder.rstrip('/')) + 2}) AS path")
 
 
-def _parse(pieces: DataFrame) -> DataFrame:
+def _parse(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the ``header``, the ``records`` as lists of still quoted fields, ``missing_columns`` and ``status``."""
     split = pieces.withColumn("lines", csv_records("content")).withColumns(
         {
@@ -126,7 +152,7 @@ def _parse(pieces: DataFrame) -> DataFrame:
             "open_quote": ends_inside_quotes(F.expr("try_element_at(lines, -1)")),
         }
     )
-    missing = F.array_except(F.lit(list(RAW_COLUMNS)), F.expr("coalesce(header, array())"))
+    missing = F.array_except(F.lit(list(columns)), F.expr("coalesce(header, array())"))
     status = """CASE
         WHEN header IS NULL THEN 'empty'
         WHEN size(missing_columns) > 0 THEN 'missing_columns'
@@ -136,14 +162,15 @@ def _parse(pieces: DataFrame) -> DataFrame:
     return split.withColumn("missing_columns", missing).withColumn("status", F.expr(status))
 
 
-def _with_file_context(pieces: DataFrame) -> DataFrame:
+def _with_file_context(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Tell each piece of a large file the whole file's status and how many records come before it."""
-    summaries = _parse(pieces).selectExpr("path", "piece", "status", "size(records) AS n")
+    summaries = _parse(pieces, columns).selectExpr("path", "piece", "status", "size(records) AS n")
+    same_file = Window.partitionBy("path")
     context = summaries.select(
         "path",
         "piece",
-        (F.col("piece") == F.min("piece").over(Window.partitionBy("path"))).alias("starts_file"),
-        (F.sum("n").over(Window.partitionBy("path").orderBy("piece")) - F.col("n")).alias("records_before"),
-        F.expr(_FILE_STATUS.format("status")).over(Window.partitionBy("path")).alias("file_status"),
+        (F.col("piece") == F.min("piece").over(same_file)).alias("starts_file"),
+        (F.sum("n").over(same_file.orderBy("piece")) - F.col("n")).alias("records_before"),
+        F.expr(f"min_by(status, {_PRECEDENCE})").over(same_file).alias("file_status"),
     )
     return lookup(pieces, staged(context, "csv-context"), ["path", "piece"]).drop("piece")

@@ -60,6 +60,11 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a Parquet file or a folder of them."""
+    return path.rstrip("/").endswith(".parquet") or (first_data_file(spark, path) or "").endswith(".parquet")
+
+
 def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
     """A whole file; raises ``ValueError`` if it is larger than ``max_bytes``."""
     system, location = _locate(spark, require_path(spark, path))

@@ -8,18 +8,15 @@ from pyspark.sql import functions as F
 from corpuslab.operators.cleaning import name_text_column
 from corpuslab.operators.frames import spread
 from corpuslab.operators.lookup import lookup
-from corpuslab.sources import files, schemas, versions
+from corpuslab.sources import deliveries, files, schemas, versions
 from corpuslab.sources.csv_format import csv_reader, null_if_missing, whole_number
 from corpuslab.sources.schemas import Schema, require_columns
 from corpuslab.sources.scratch import staged
 
 # Columns that record a row's place in its source. CSV files that lack theirs are numbered on reading.
 POSITION_COLUMNS = ("row_id", "line_id")
-
-
-def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a Parquet file or a folder of them."""
-    return path.rstrip("/").endswith(".parquet") or (files.first_data_file(spark, path) or "").endswith(".parquet")
+# Spark reads a CSV file with multi-line fields in one task, so files beyond this size are cut up first.
+SINGLE_TASK_BYTES = 1 << 30
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema, null_words: Sequence[str] = ()) -> DataFrame:
@@ -29,7 +26,7 @@ def read_table(spark: SparkSession, path: str, schema: Schema, null_words: Seque
     Raises ``FileNotFoundError`` for a missing path and ``MissingColumnsError`` for a missing column.
     """
     location = versions.resolve(spark, path)
-    if is_parquet(spark, location):
+    if files.is_parquet(spark, location):
         table = name_text_column(spark.read.parquet(location))
     else:
         table = _read_csv(spark, location, schema, null_words)
@@ -58,9 +55,17 @@ def _read_csv(spark: SparkSession, location: str, schema: Schema, null_words: Se
     if header is None:
         raise schemas.MissingColumnsError(f"{location!r} has no header")
     table = csv_reader(spark, "\r\n" if header.value.endswith("\r") else "\n").csv(location)
-    for position in POSITION_COLUMNS:
-        if position in schema and position not in table.columns:
-            table = _number_records(table, position)
+    position = next((name for name in POSITION_COLUMNS if name in schema and name not in table.columns), None)
+    require_columns(name_text_column(table), (name for name in schema if name != position), repr(location))
+
+    if deliveries.has_large_files(spark, location, SINGLE_TASK_BYTES):
+        table = _numbered(_read_in_pieces(spark, location, table.columns), position)
+    elif position:
+        # One task reads a file from start to end, so its records get consecutive serial numbers. Storing them
+        # fixes them against retries, and spares every later pass the CSV parser.
+        records = table.selectExpr("*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _serial")
+        table = _numbered(staged(records, "csv-records"), position)
+
     table = name_text_column(table)
     fields = [name for name, kind in table.dtypes if kind == "string" and name in schema]
     return table.withColumns(
@@ -68,15 +73,19 @@ def _read_csv(spark: SparkSession, location: str, schema: Schema, null_words: Se
     )
 
 
-def _number_records(table: DataFrame, position: str) -> DataFrame:
-    """Number the records from 0, by file path and then by place in the file.
+def _read_in_pieces(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
+    rows = deliveries.read_deliveries(spark, location, columns).rows()
+    rows = staged(rows.toDF("_file", "_reason", "_serial", *columns), "csv-records")
+    if broken := rows.where("_reason IS NOT NULL").first():
+        raise ValueError(f"{broken['_file']!r} of {location!r} cannot be read: {broken['_reason']}")
+    return rows.drop("_reason")
 
-    One task reads a file from start to end, so its records get consecutive serial numbers. These are stored
-    before use, which fixes them against retries and spares every later pass the CSV parser.
-    """
-    records = table.selectExpr("*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _serial")
-    records = staged(records, "csv-records")
-    per_file = records.groupBy("_file").agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
-    shifts = per_file.withColumn("through", F.sum("n").over(Window.orderBy("_file")))
-    shifted = lookup(records, shifts.selectExpr("_file", "through - n - first AS _shift"), ["_file"])
-    return shifted.selectExpr(f"_serial + _shift AS {position}", "*").drop("_file", "_serial", "_shift")
+
+def _numbered(records: DataFrame, position: str | None) -> DataFrame:
+    """Turn ``_file`` and its consecutive ``_serial`` into a ``position`` from 0, by file path and then by place."""
+    if position:
+        per_file = records.groupBy("_file").agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
+        shifts = per_file.withColumn("through", F.sum("n").over(Window.orderBy("_file")))
+        shifted = lookup(records, shifts.selectExpr("_file", "through - n - first AS _shift"), ["_file"])
+        records = shifted.selectExpr(f"_serial + _shift AS {position}", "*")
+    return records.drop("_file", "_serial", "_shift")

@@ -47,8 +47,10 @@ class ModelMetricsStream(StreamJob):
 
     def _take_in(self, margins: DataFrame, batch_id: int) -> None:
         """Take back what the revised posts' earlier scores counted for, and count the scores that stand now."""
-        with cached(keep_latest(margins)) as arrived:
-            earlier = self._latest.read(before=batch_id, matching=arrived.select("model_name", "row_id"))
+        with (
+            cached(keep_latest(margins)) as arrived,
+            cached(self._latest.read(before=batch_id, matching=arrived.select("model_name", "row_id"))) as earlier,
+        ):
             standing = keep_latest(stack([earlier, arrived]))
             signed = stack([standing.withColumn("sign", F.lit(1)), earlier.withColumn("sign", F.lit(-1))])
             change = confusion_counts(with_labels(with_prediction(signed), self._posts), ["model_name", "sign"])

@@ -1,12 +1,12 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from corpuslab.operators.lookup import BROADCAST_SETTING
-from corpuslab.session import build_session
+from corpuslab.session import build_session, run_concurrently
 from tests.awkward_data import awkward_tables
 from tests.helpers import session_settings, write_data_folder
 
@@ -21,13 +21,23 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # The tables are tiny, so few tasks and the JVM's quick compiler get through them fastest.
+    "spark.default.parallelism": "2",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    # Without Hadoop's native library every written file starts a process, so checksum files are left out.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.fs.AbstractFileSystem.file.impl": "org.apache.hadoop.fs.local.RawLocalFs",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     shared = str(tmp_path_factory.mktemp("shared"))
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": shared, "spark.driver.memory": "4g"}
-    )
+    session = build_session("local[*]", SESSION_SETTINGS | {"spark.checkpoint.dir": shared})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -58,3 +68,9 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def on_every_folder(spark, sample_dir, awkward_dir, empty_dir) -> Callable[[Callable[[str], None]], None]:
+    """Run a check on the sample, the awkward and the empty data folder, all at once."""
+    return lambda check: run_concurrently(spark, check, [sample_dir, awkward_dir, empty_dir])

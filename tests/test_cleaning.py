@@ -1,5 +1,6 @@
 """The cleaning job and the tables that it reads and writes."""
 
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from corpuslab.plans.cleaning import Format, Mode, clean_corpus, read_clean_sets, read_label_sets
 from corpuslab.plans.profiling import chart_corpus, profile_corpus
 from corpuslab.queries.preparation import preprocess_texts
-from corpuslab.sources import versions
+from corpuslab.sources import deliveries, tables, versions
 from corpuslab.sources.csv_format import csv_reader, write_csv
+from corpuslab.sources.deliveries import read_deliveries
 from corpuslab.sources.schemas import LABELLED_TEXTS, TEXTS, MissingColumnsError
 from corpuslab.sources.tables import read_table
 from tests import awkward_data
@@ -82,6 +84,15 @@ def test_csv_records_are_numbered_by_file_name_and_then_by_place(spark, tmp_path
     assert table == list(enumerate(sorted(text for _, text in table))) and len(table) == 73
 
 
+def test_a_csv_corpus_too_large_for_one_task_is_read_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SINGLE_TASK_BYTES", 10)
+    monkeypatch.setattr(deliveries, "read_deliveries", partial(read_deliveries, whole_file_bytes=10, lines_per_block=7))
+    texts = [f"post {row}" + "\nmore" * (row % 4) for row in range(40)]
+    pd.DataFrame({"text": texts, "path": "kept"}).to_csv(tmp_path / "large.csv", index=False)
+    table = read_table(spark, str(tmp_path / "large.csv"), TEXTS)
+    assert_same_rows(table, [(row, text, "kept") for row, text in enumerate(texts)])
+
+
 def test_nothing_is_written_for_a_missing_input_or_column(spark, corpus, tmp_path):
     spark.read.parquet(corpus).drop("origin").write.parquet(str(tmp_path / "partial"))
     with pytest.raises(FileNotFoundError):

@@ -16,7 +16,7 @@ from corpuslab.plans.ingestion import clean_deliveries, ingest_deliveries
 from corpuslab.queries import preparation
 from corpuslab.settings import LANGUAGES, RAW_COLUMNS
 from corpuslab.sources.csv_format import NULL_WORDS
-from corpuslab.sources.deliveries import as_deliveries, parse_deliveries, read_deliveries, validate_deliveries
+from corpuslab.sources.deliveries import Deliveries, read_deliveries
 from tests.awkward_data import FILES, HEADER
 from tests.helpers import assert_same_rows, read_rows, session_settings
 
@@ -84,7 +84,6 @@ def write_files(folder: Path, files: dict[str, str]) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
@@ -93,23 +92,25 @@ def write_files(folder: Path, files: dict[str, str]) -> str:
         (preparation.clean_corpus_files, expected_sets),
     ],
 )
-def test_packed_deliveries(spark, request, folder, query, expected):
-    data_dir = request.getfixturevalue(folder)
-    files = {row["path"]: row["content"] for row in read_rows(data_dir, "corpus_files")}
-    assert_same_rows(query(spark, data_dir), expected(files))
+def test_packed_deliveries(spark, on_every_folder, query, expected):
+    def check(data_dir: str) -> None:
+        files = {row["path"]: row["content"] for row in read_rows(data_dir, "corpus_files")}
+        assert_same_rows(query(spark, data_dir), expected(files))
+
+    on_every_folder(check)
 
 
 @given(st.lists(CONTENTS, min_size=100, max_size=100))
 def test_any_text_is_read_as_python_reads_it(spark, contents):
     files = {str(number): content for number, content in enumerate(contents)}
-    deliveries = as_deliveries(literal_frame(spark, files.items(), "path string, content string"))
-    assert_same_rows(parse_deliveries(deliveries), expected_rows(files))
+    deliveries = Deliveries.of_whole_files(literal_frame(spark, files.items(), "path string, content string"))
+    assert_same_rows(deliveries.rows(), expected_rows(files))
 
 
 def test_a_huge_field_full_of_quotes(spark):
     content = f'{HEADER}\n,,,,,en,"{'a""' * 300_000}",1\n'
-    deliveries = as_deliveries(literal_frame(spark, [("big.csv", content)], "path string, content string"))
-    assert parse_deliveries(deliveries).first().text == 'a"' * 300_000
+    deliveries = Deliveries.of_whole_files(literal_frame(spark, [("big.csv", content)], "path string, content string"))
+    assert deliveries.rows().first().text == 'a"' * 300_000
 
 
 def test_a_folder_is_ingested_and_its_broken_files_are_listed(spark, tmp_path):
@@ -127,8 +128,8 @@ def test_large_files_cut_into_pieces_give_the_same_rows(spark, tmp_path_factory,
     folder = write_files(tmp_path_factory.mktemp("large"), files)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
         deliveries = read_deliveries(spark, folder, whole_file_bytes=2, lines_per_block=2)
-    assert_same_rows(parse_deliveries(deliveries), expected_rows(files))
-    assert_same_rows(validate_deliveries(deliveries), expected_verdicts(files))
+    assert_same_rows(deliveries.rows(), expected_rows(files))
+    assert_same_rows(deliveries.verdicts(), expected_verdicts(files))
 
 
 def test_cleaning_again_after_a_stop_leaves_each_record_once(spark, tmp_path):

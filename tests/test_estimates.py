@@ -13,8 +13,6 @@ from corpuslab.queries import profiles, reports, scores, vocabulary
 from corpuslab.settings import LANGUAGES
 from tests.helpers import assert_same_rows, plain_tokens, read_rows
 
-FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
-
 
 def texts_by_language(data_dir: str) -> dict[str, list[str]]:
     texts = defaultdict(list)
@@ -37,46 +35,49 @@ def resample(values: np.ndarray) -> np.ndarray:
     return np.random.default_rng(0).choice(values, (5000, len(values)))
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_vocabulary_size(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    counts = token_counts(data_dir)
-    counts |= {"all": sum(counts.values(), Counter())} if counts else {}
-    rows = vocabulary.approx_vocabulary_size(spark, data_dir).collect()
-    assert sorted(row.language for row in rows) == sorted(counts)
-    for language, n_tokens, distinct in rows:
-        assert n_tokens == counts[language].total()
-        assert distinct == pytest.approx(len(counts[language]), rel=0.05, abs=2)
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_length_percentiles(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    lengths = {}
-    for language, texts in texts_by_language(data_dir).items():
-        lengths[language, "characters"] = np.array([len(text) for text in texts])
-        lengths[language, "tokens"] = np.array([len(plain_tokens(text)) for text in texts])
-    rows = profiles.approx_length_quantiles(spark, data_dir).collect()
-    assert len({row[:3] for row in rows}) == len(rows) == 5 * len(lengths)
-    for language, unit, percentile, n_texts, value in rows:
-        exact = lengths[language, unit]
-        assert n_texts == len(exact) and value in exact
-        assert 100 * np.mean(exact < value) - 0.5 <= percentile <= 100 * np.mean(exact <= value) + 0.5
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_commonest_tokens(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    found = vocabulary.approx_frequent_tokens(spark, data_dir).toPandas().sort_values("rank")
-    counts = token_counts(data_dir)
-    assert set(found.language) == set(counts)
-    for language, listed in found.groupby("language"):
-        exact, total = counts[language], counts[language].total()
-        true_counts = np.array([exact.pop(token) for token in listed.token])
-        assert listed["rank"].tolist() == list(range(1, len(listed) + 1)) and (len(listed) == 20 or not exact)
-        assert listed.estimated_n.is_monotonic_decreasing and (listed.total_tokens == total).all()
-        assert abs(listed.estimated_n - true_counts).max() <= 0.0005 * total
-        assert max(exact.values(), default=0) <= true_counts.min() + 0.001 * total
+def test_vocabulary_size(spark, on_every_folder):
+    def check(data_dir: str) -> None:
+        counts = token_counts(data_dir)
+        counts |= {"all": sum(counts.values(), Counter())} if counts else {}
+        rows = vocabulary.approx_vocabulary_size(spark, data_dir).collect()
+        assert sorted(row.language for row in rows) == sorted(counts)
+        for language, n_tokens, distinct in rows:
+            assert n_tokens == counts[language].total()
+            assert distinct == pytest.approx(len(counts[language]), rel=0.05, abs=2)
+
+    on_every_folder(check)
+
+
+def test_length_percentiles(spark, on_every_folder):
+    def check(data_dir: str) -> None:
+        lengths = {}
+        for language, texts in texts_by_language(data_dir).items():
+            lengths[language, "characters"] = np.array([len(text) for text in texts])
+            lengths[language, "tokens"] = np.array([len(plain_tokens(text)) for text in texts])
+        rows = profiles.approx_length_quantiles(spark, data_dir).collect()
+        assert len({row[:3] for row in rows}) == len(rows) == 5 * len(lengths)
+        for language, unit, percentile, n_texts, value in rows:
+            exact = lengths[language, unit]
+            assert n_texts == len(exact) and value in exact
+            assert 100 * np.mean(exact < value) - 0.5 <= percentile <= 100 * np.mean(exact <= value) + 0.5
+
+    on_every_folder(check)
+
+
+def test_commonest_tokens(spark, on_every_folder):
+    def check(data_dir: str) -> None:
+        found = vocabulary.approx_frequent_tokens(spark, data_dir).toPandas().sort_values("rank")
+        counts = token_counts(data_dir)
+        assert set(found.language) == set(counts)
+        for language, listed in found.groupby("language"):
+            exact, total = counts[language], counts[language].total()
+            true_counts = np.array([exact.pop(token) for token in listed.token])
+            assert listed["rank"].tolist() == list(range(1, len(listed) + 1)) and (len(listed) == 20 or not exact)
+            assert listed.estimated_n.is_monotonic_decreasing and (listed.total_tokens == total).all()
+            assert abs(listed.estimated_n - true_counts).max() <= 0.0005 * total
+            assert max(exact.values(), default=0) <= true_counts.min() + 0.001 * total
+
+    on_every_folder(check)
 
 
 def test_the_list_is_full_even_if_no_token_stands_out(spark):
@@ -85,34 +86,36 @@ def test_the_list_is_full_even_if_no_token_stands_out(spark):
     assert_same_rows(listed.drop("token"), [("en", rank, 1, 200_000) for rank in range(1, 21)])
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_f1_interval(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    aligned = scores.align_predictions(spark, data_dir).toPandas()
-    rows = scores.f1_bootstrap_interval(spark, data_dir).collect()
-    assert sorted(row.model_name for row in rows) == sorted(set(aligned.model_name))
-
-    def f1(ones: np.ndarray) -> np.ndarray:
-        return 2 * (ones == 2).sum(axis=-1) / np.maximum(ones.sum(axis=-1), 1)
-
-    for model_name, n, label_1_f1, low, high in rows:
-        ones = (aligned.label + aligned.prediction)[aligned.model_name == model_name].to_numpy()
-        assert (n, label_1_f1) == (len(ones), pytest.approx(f1(ones))) and 0 <= low <= high <= 1
-        assert_near_the_percentiles(low, high, f1(resample(ones)))
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_mean_f1_interval(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    report = pd.read_parquet(f"{data_dir}/eval_report.parquet").dropna(subset=["model_name", "label_1_f1"])
-    rows = reports.compare_models(spark, data_dir).collect()
-    assert sorted(row.model_name for row in rows) == sorted(set(report.model_name))
-    for model_name, n_runs, mean_f1, low, high in rows:
-        values = report.label_1_f1[report.model_name == model_name].to_numpy()
-        assert (n_runs, mean_f1) == (len(values), pytest.approx(values.mean()))
-        assert (low, high) == (None, None) if n_runs == 1 else values.min() <= low <= high <= values.max()
-        if n_runs >= 30:
-            assert_near_the_percentiles(low, high, resample(values).mean(axis=1))
+def test_f1_interval(spark, on_every_folder):
+    def check(data_dir: str) -> None:
+        aligned = scores.align_predictions(spark, data_dir).toPandas()
+        rows = scores.f1_bootstrap_interval(spark, data_dir).collect()
+        assert sorted(row.model_name for row in rows) == sorted(set(aligned.model_name))
+
+        def f1(ones: np.ndarray) -> np.ndarray:
+            return 2 * (ones == 2).sum(axis=-1) / np.maximum(ones.sum(axis=-1), 1)
+
+        for model_name, n, label_1_f1, low, high in rows:
+            ones = (aligned.label + aligned.prediction)[aligned.model_name == model_name].to_numpy()
+            assert (n, label_1_f1) == (len(ones), pytest.approx(f1(ones))) and 0 <= low <= high <= 1
+            assert_near_the_percentiles(low, high, f1(resample(ones)))
+
+    on_every_folder(check)
+
+
+def test_mean_f1_interval(spark, on_every_folder):
+    def check(data_dir: str) -> None:
+        report = pd.read_parquet(f"{data_dir}/eval_report.parquet").dropna(subset=["model_name", "label_1_f1"])
+        rows = reports.compare_models(spark, data_dir).collect()
+        assert sorted(row.model_name for row in rows) == sorted(set(report.model_name))
+        for model_name, n_runs, mean_f1, low, high in rows:
+            values = report.label_1_f1[report.model_name == model_name].to_numpy()
+            assert (n_runs, mean_f1) == (len(values), pytest.approx(values.mean()))
+            assert (low, high) == (None, None) if n_runs == 1 else values.min() <= low <= high <= values.max()
+            if n_runs >= 30:
+                assert_near_the_percentiles(low, high, resample(values).mean(axis=1))
+
+    on_every_folder(check)
 
 
 def test_a_sharded_key_gets_the_same_interval_however_it_is_partitioned(spark):

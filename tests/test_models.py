@@ -110,7 +110,7 @@ def test_a_stopped_run_ends_like_an_unbroken_one(spark, training_rows, tmp_path)
     unbroken, broken = (ModelFolder.of(spark, str(tmp_path), name) for name in ("unbroken", "broken"))
     with stepwise_trainer(training_rows, schedule) as trainer:
         trainer.run(unbroken, save_every=1)
-        trainer.run(broken, save_every=3, stop_after=3)
+        trainer.run(broken, save_every=3, measure_every=3, stop_after=3)
     assert unbroken.saved_steps() == [4, 5, 6, 7, 8]
     assert not Path(unbroken.checkpoint_path(3)).exists()
 
@@ -121,7 +121,8 @@ def test_a_stopped_run_ends_like_an_unbroken_one(spark, training_rows, tmp_path)
     with stepwise_trainer(training_rows.repartition(3), schedule) as trainer:
         resumed = trainer.run(broken, save_every=3, measure_every=1)
         assert trainer.run(broken, save_every=3).resumed_at == 8
-    assert [measurement.step for measurement in resumed.measurements] == [4, 5, 6, 7, 8]
+    assert resumed.resumed_at == 3
+    assert [measurement.step for measurement in resumed.measurements] == [3, 4, 5, 6, 7, 8]
     assert broken.saved_steps() == [3, 6, 8]
     ends = [dict(folder.load(8).weights.select("token", "weight_1").collect()) for folder in (broken, unbroken)]
     assert ends[0] == pytest.approx(ends[1], abs=1e-8)

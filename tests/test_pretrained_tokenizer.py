@@ -1,0 +1,24 @@
+"""Encoding with a ``tokenizer.json`` file, which also checks the library's own subword cutting from outside."""
+
+import pytest
+
+from corpuslab.functions.text import TOKEN
+from corpuslab.models.neural import encode_with_tokenizer
+from corpuslab.operators.cleaning import in_language
+from corpuslab.queries.preparation import encode_texts
+from corpuslab.sources.tables import load_table
+from tests.helpers import assert_same_rows, read_rows
+
+tokenizers = pytest.importorskip("tokenizers")
+
+
+def test_a_word_piece_tokenizer_gives_the_ids_of_its_vocabulary_table(spark, tiny_dir, tmp_path):
+    ids = {row["piece"]: row["piece_id"] for row in read_rows(tiny_dir, "vocab_pieces")}
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordPiece(ids, unk_token="[UNK]"))
+    token = tokenizers.Regex(TOKEN.replace(r"\x85", r"\x{85}"))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Split(token, "removed", invert=True)
+    tokenizer.post_processor = tokenizers.processors.BertProcessing(("[SEP]", 3), ("[CLS]", 2))
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+
+    posts = in_language(load_table(spark, tiny_dir, "train_posts"))
+    assert_same_rows(encode_with_tokenizer(posts, str(tmp_path / "tokenizer.json")), encode_texts(spark, tiny_dir))

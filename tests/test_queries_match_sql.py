@@ -68,7 +68,6 @@ SQL_OF_QUERY = {
     reports.report_metric_summary: reports_sql.METRIC_SUMMARY,
     reports.generation_effect: reports_sql.GENERATION_GAIN,
     reports.sweep_status: reports_sql.SWEEP_PROGRESS,
-    reports.select_checkpoints: reports_sql.CHECKPOINTS_TO_EVALUATE,
     reports.predict_batch: reports_sql.CHECKPOINT_PREDICTIONS,
     reports.evaluate_model_sweep: reports_sql.CHECKPOINT_RANKING,
     streams.stream_clean_corpus: streams_sql.CLEANED_POSTS,
@@ -93,11 +92,9 @@ def name_of(query) -> str:
     return query.__name__
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", SQL_OF_QUERY, ids=name_of)
-def test_query_matches_its_sql(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir)
+def test_query_matches_its_sql(spark, on_every_folder, query):
+    on_every_folder(lambda data_dir: assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir))
 
 
 @pytest.mark.parametrize("query", USING_LOOKUPS, ids=name_of)

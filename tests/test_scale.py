@@ -14,7 +14,7 @@ from corpuslab.operators.lookup import BROADCAST_SETTING, fits_broadcast, lookup
 from corpuslab.operators.ordering import magnitude_ranges, top_rows, with_ordinal, with_totals_before
 from corpuslab.operators.splitting import split_examples
 from corpuslab.queries import exploration, preparation, profiles, reports, scores, vocabulary
-from corpuslab.sources.deliveries import as_deliveries, parse_deliveries
+from corpuslab.sources.deliveries import Deliveries
 from corpuslab.sources.tables import load_table
 from tests.helpers import assert_same_rows, physical_plan, session_settings
 
@@ -22,7 +22,9 @@ UNMERGED_TASKS = {"spark.sql.adaptive.enabled": "false"}
 
 
 def largest_task_share(table) -> float:
-    sizes = [size for _, size in table.groupBy(F.spark_partition_id()).agg(F.count(table.columns[-1])).collect()]
+    """Using the last column keeps Spark from leaving out the step that computes it."""
+    per_task = table.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(table.columns[-1]))
+    sizes = [size for _, size, _ in per_task.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -109,7 +111,7 @@ def test_token_lists_take_one_tokenization_and_are_cut_before_the_shuffle(spark,
 
 
 def test_each_delivery_is_parsed_once_and_not_shuffled(spark, tiny_dir):
-    plan = physical_plan(parse_deliveries(as_deliveries(load_table(spark, tiny_dir, "corpus_files"))))
+    plan = physical_plan(Deliveries.of_whole_files(load_table(spark, tiny_dir, "corpus_files")).rows())
     assert plan.count("regexp_extract_all(content") == 1 and "Exchange" not in plan
 
 

@@ -59,8 +59,7 @@ def test_a_stop_before_the_commit_neither_loses_nor_repeats_rows(spark, awkward_
     assert not make_job(spark, str(output), awkward_dir).run(str(arrivals), files_per_batch=1).isEmpty()
 
     # Without its commit record Spark takes the second batch for unfinished and runs it again.
-    for record in ("1", ".1.crc"):
-        (output / "progress" / "commits" / record).unlink()
+    (output / "progress" / "commits" / "1").unlink()
     deliver(awkward_dir, table, arrivals, [2])
     assert_matches_sql(make_job(spark, str(output), awkward_dir).run(str(arrivals)), sql, awkward_dir)
 

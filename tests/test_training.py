@@ -16,6 +16,7 @@ from corpuslab.plans import evaluation, training
 from corpuslab.plans.experiment import Experiment
 from corpuslab.plans.workspace import Workspace
 from corpuslab.queries import training as queries
+from corpuslab.session import run_concurrently
 from corpuslab.sources import versions
 from corpuslab.sources.report import read_report
 from tests.helpers import assert_same_rows, posts_frame, roc_area, rows_of
@@ -24,6 +25,21 @@ from tests.helpers import assert_same_rows, posts_frame, roc_area, rows_of
 MIN_ROC_AREA = 0.75
 MIN_F1 = 0.3
 
+QUERIES = [
+    queries.train_classifier,
+    queries.train_weighted_classifier,
+    queries.evaluate_model,
+    queries.train_model_sweep,
+    queries.train_with_generated_rows,
+    queries.train_language_classifiers,
+    queries.train_multilingual_classifier,
+    queries.fit_weighted_logistic_model,
+    queries.validation_curve,
+    queries.resume_training,
+    queries.fine_tune_pretrained_encoders,
+    queries.run_experiment,
+]
+
 
 @dataclass(frozen=True)
 class Failing(Design):
@@ -52,6 +68,12 @@ def examples(sample_dir) -> pd.DataFrame:
     return english(sample_dir, "train_posts").query("label in (0, 1)")
 
 
+@pytest.fixture(scope="module")
+def results(spark, sample_dir) -> dict:
+    """The rows of every training query on the sample corpus; they mostly wait for Spark, so they run at once."""
+    return dict(zip(QUERIES, run_concurrently(spark, lambda query: query(spark, sample_dir).toPandas(), QUERIES)))
+
+
 def f1_of(counts):
     return 2 * counts.tp / (2 * counts.tp + counts.fp + counts.fn)
 
@@ -61,30 +83,30 @@ def assert_counts_add_up(rows: pd.DataFrame, examples: pd.DataFrame) -> None:
     assert (rows.tp + rows.fn).nunique() == 1
 
 
-def test_a_trained_classifier_ranks_held_out_rows_well(spark, sample_dir, examples):
-    rows = queries.train_classifier(spark, sample_dir).toPandas()
+def test_a_trained_classifier_ranks_held_out_rows_well(results, examples):
+    rows = results[queries.train_classifier]
     held_out = rows[rows.part == "validation"]
     assert sorted(rows.row_id) == sorted(examples.row_id) and (rows.prediction == (rows.margin > 0)).all()
     assert roc_area(held_out.margin, held_out.label) > MIN_ROC_AREA
     assert (rows.merge(examples, on="row_id").groupby("text").margin.nunique() == 1).all()
 
 
-def test_class_weights_raise_recall(spark, sample_dir):
-    held_out = queries.train_weighted_classifier(spark, sample_dir).toPandas().query("part == 'validation'")
+def test_class_weights_raise_recall(results):
+    held_out = results[queries.train_weighted_classifier].query("part == 'validation'")
     positives = held_out[held_out.label == 1]
     assert (positives.margin_weighted > 0).sum() > (positives.margin_plain > 0).sum()
     assert min(roc_area(held_out[name], held_out.label) for name in ("margin_plain", "margin_weighted")) > MIN_ROC_AREA
 
 
-def test_the_baseline_is_evaluated_on_the_held_out_rows(spark, sample_dir, examples):
-    rows = queries.evaluate_model(spark, sample_dir).toPandas()
+def test_the_baseline_is_evaluated_on_the_held_out_rows(results, examples):
+    rows = results[queries.evaluate_model]
     assert_counts_add_up(rows, examples)
     assert rows.model_name.tolist() == ["baseline_results"]
     assert MIN_F1 < rows.label_1_f1[0] == pytest.approx(f1_of(rows)[0])
 
 
-def test_all_seven_designs_learn(spark, sample_dir, examples):
-    rows = queries.train_model_sweep(spark, sample_dir).toPandas().set_index("model_id")
+def test_all_seven_designs_learn(results, examples):
+    rows = results[queries.train_model_sweep].set_index("model_id")
     trained = rows.drop("sweep/unknown")
     assert rows.status["sweep/unknown"] == "failed" and pd.isna(rows.tp["sweep/unknown"])
     assert trained.status.tolist() == ["trained"] * 7 and set(rows.n_train + rows.n_validation) == {len(examples)}
@@ -92,54 +114,54 @@ def test_all_seven_designs_learn(spark, sample_dir, examples):
     assert f1_of(trained).min() > 0.2 and f1_of(trained).max() > MIN_F1
 
 
-def test_generated_rows_are_trained_on_but_never_validated_on(spark, sample_dir, examples):
-    rows = queries.train_with_generated_rows(spark, sample_dir).toPandas().set_index("use_generation")
+def test_generated_rows_are_trained_on_but_never_validated_on(results, sample_dir, examples):
+    rows = results[queries.train_with_generated_rows].set_index("use_generation")
     generated = pd.read_parquet(f"{sample_dir}/generated_posts.parquet").query("question.notna() and label in (0, 1)")
     assert_counts_add_up(rows, examples)
     assert rows.n_train[1] - rows.n_train[0] == len(generated) and rows.label_1_f1.min() > MIN_F1
 
 
-def test_each_language_is_scored_by_its_own_model(spark, sample_dir, examples):
-    rows = queries.train_language_classifiers(spark, sample_dir).toPandas()
+def test_each_language_is_scored_by_its_own_model(results, examples):
+    rows = results[queries.train_language_classifiers]
     in_english = rows[rows.language == "en"]
     assert set(rows.language) == {"en", "ru", "fr", "de"} and rows.row_id.is_unique
     assert set(in_english.n_train) == {len(examples)} and roc_area(in_english.margin, in_english.label) > MIN_ROC_AREA
 
 
-def test_one_model_scores_every_language(spark, sample_dir):
-    rows = queries.train_multilingual_classifier(spark, sample_dir).toPandas()
+def test_one_model_scores_every_language(results, sample_dir):
+    rows = results[queries.train_multilingual_classifier]
     assert len(rows) == pd.read_parquet(f"{sample_dir}/dev_posts.parquet").text.count()
     assert roc_area(rows.margin, rows.label) > MIN_ROC_AREA
 
 
-def test_the_optimal_logistic_model_gives_probabilities(spark, sample_dir):
-    rows = queries.fit_weighted_logistic_model(spark, sample_dir).toPandas()
+def test_the_optimal_logistic_model_gives_probabilities(results, sample_dir):
+    rows = results[queries.fit_weighted_logistic_model]
     assert len(rows) == len(english(sample_dir, "dev_posts")) and rows.probability.between(0, 1).all()
     assert roc_area(rows.probability, rows.label) > MIN_ROC_AREA
 
 
-def test_the_validation_curve_improves(spark, sample_dir, examples):
-    curve = queries.validation_curve(spark, sample_dir).toPandas().sort_values("point")
+def test_the_validation_curve_improves(results, examples):
+    curve = results[queries.validation_curve].sort_values("point")
     assert_counts_add_up(curve, examples)
     assert curve.point.tolist() == [1, 2, 3, 4, 5] and curve.step.diff().nunique() == 1
     assert curve.train_loss.iloc[-1] < curve.train_loss.iloc[0] and curve.f1_macro.max() > 0.6
 
 
-def test_resumed_training_gives_the_same_margins(spark, sample_dir):
-    rows = queries.resume_training(spark, sample_dir).toPandas()
+def test_resumed_training_gives_the_same_margins(results, sample_dir):
+    rows = results[queries.resume_training]
     assert len(rows) == len(english(sample_dir, "dev_posts"))
     assert np.allclose(rows.margin_resumed, rows.margin_unbroken, atol=1e-6)
     assert roc_area(rows.margin_resumed, rows.label) > MIN_ROC_AREA
 
 
-def test_fine_tuning_lowers_every_models_training_loss(spark, tiny_dir):
-    losses = queries.fine_tune_pretrained_encoders(spark, tiny_dir).toPandas()
+def test_fine_tuning_lowers_every_models_training_loss(results):
+    losses = results[queries.fine_tune_pretrained_encoders]
     losses = losses.pivot(index="model_name", columns="epoch", values="train_loss")
     assert losses.shape == (7, 3) and (losses[3] < losses[1]).all()
 
 
-def test_the_experiment_ranks_both_models_once(spark, sample_dir, examples):
-    rows = queries.run_experiment(spark, sample_dir).toPandas().sort_values("rank")
+def test_the_experiment_ranks_both_models_once(results, sample_dir, examples):
+    rows = results[queries.run_experiment].sort_values("rank")
     assert set(rows.n_clean) == {(pd.read_parquet(f"{sample_dir}/train_posts.parquet").language == "en").sum()}
     assert set(rows.n_train + rows.n_validation) == {(examples.text != "").sum()}
     assert rows.report_rows.tolist() == [1, 1] and rows.accuracy.is_monotonic_decreasing
@@ -149,7 +171,8 @@ def test_the_experiment_ranks_both_models_once(spark, sample_dir, examples):
 def test_validation_rows_do_not_shape_the_model(split, workspace):
     model = training.train_model(split, "org/plain", workspace, DESIGNS["naive-bayes"])
     altered = split.posts.withColumn("text", F.when(split.holdout.holds_out(), "leak ouch").otherwise(F.col("text")))
-    assert_same_rows(training.train_model(split_examples(altered), "naive-bayes", workspace).weights, model.weights)
+    other = training.train_model(split_examples(altered), "altered", workspace, DESIGNS["naive-bayes"])
+    assert_same_rows(other.weights, model.weights)
     logged = Path(versions.current_version(workspace.spark, workspace.path("logs/org-plain_logs/validation")))
     assert json.loads((logged / "validation.json").read_text()).items() >= dict.fromkeys(VALIDATION_METRICS, 1).items()
 
