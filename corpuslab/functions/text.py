@@ -9,6 +9,7 @@ from corpuslab.functions.emoji import any_emoji_pattern, leading_emoji_pattern
 WHITE_SPACE = r"\p{Z}\x09-\x0D\x1C-\x1F\x85"
 TOKEN = rf"[\p{{L}}\p{{N}}_]+|[^{WHITE_SPACE}]"
 WORD_OR_OTHER_RUN = r"(\p{L}++(?![\p{N}_]))|[\p{L}\p{N}_]++"
+UNUSUAL_WHITE_SPACE = f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]++|(?<! ))"
 ONLY_LETTERS = r"\A\p{L}++\z"
 
 # Each markup pattern gives up at the next opening mark, so a text full of unclosed marks takes linear time.
@@ -43,7 +44,7 @@ def is_emoji(token: Column | str) -> Column:
 
 def collapse_white_space(text: Column | str) -> Column:
     """The text with one space for each run of white space, and none at its ends."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, UNUSUAL_WHITE_SPACE, " "))
 
 
 def _has_markup(text: Column | str, mark: str, pattern: str) -> Column:

@@ -20,7 +20,8 @@ from corpuslab.operators.balance import ClassCounts
 from corpuslab.operators.frames import cached
 
 # Every task gets the vocabulary and a coefficient vector, so their size is bounded for any corpus.
-MAX_FEATURES = 1 << 18
+FEATURES_SETTING = "spark.corpuslab.maxFeatures"
+MAX_FEATURES = 1 << 16
 MIN_ROWS = 2
 # The number of [CLS], which occurs in no vector and stands for the intercept.
 BIAS = 0
@@ -59,9 +60,10 @@ class FeatureSpace:
 
     @classmethod
     def of_examples(cls, examples: DataFrame, encoder: TextEncoder) -> Self:
-        """The frequent tokens of ``examples``."""
+        """The frequent tokens of ``examples``, up to the number in ``FEATURES_SETTING``."""
+        max_features = int(examples.sparkSession.conf.get(FEATURES_SETTING, str(MAX_FEATURES)))
         with cached(shared_tokens(examples, encoder)) as shared:
-            return cls(shared, encoder)
+            return cls(shared, encoder, max_features)
 
     def __len__(self) -> int:
         return len(self.tokens)

@@ -1,8 +1,10 @@
 """Seeded 95% bootstrap intervals. The same rows give the same interval however they are partitioned."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.operators.lookup import lookup
@@ -55,30 +57,41 @@ def mean_with_interval(
     """
 
     @F.pandas_udf("array<double>")
-    def resampled_sums(shards: pd.Series, seeds: pd.Series) -> pd.Series:
-        def of_shard(values: np.ndarray, shard_seed: int) -> np.ndarray:
-            generator, n = _generator(shard_seed), len(values)
-            at_once = max(_DRAWS_AT_ONCE // n, 1)
-            shapes = [(min(at_once, resamples - done), n) for done in range(0, resamples, at_once)]
-            return np.concatenate([values[generator.integers(n, size=shape)].sum(axis=1) for shape in shapes])
+    def sums(shards: pd.Series, seeds: pd.Series) -> pd.Series:
+        return pd.Series([_resampled_sums(*shard, resamples) for shard in zip(shards, seeds)], dtype=object)
 
-        return pd.Series(list(map(of_shard, shards, seeds)), dtype=object)
+    @F.pandas_udf("array<double>")
+    def bounds_of_sums(shards: pd.Series, seeds: pd.Series) -> pd.Series:
+        resampled = np.array([_resampled_sums(*shard, resamples) for shard in zip(shards, seeds)])
+        return pd.Series(list(np.quantile(resampled, INTERVAL, axis=1).T), dtype=object)
 
     values = rows.select(key, F.col(value).alias("value"), F.xxhash64(F.lit(seed), unique_id).alias("draw"))
     summary = values.groupBy(key).agg(
         F.expr("count(*) AS n"), F.expr("avg(value) AS mean"), F.expr("min(value) AS lo"), F.expr("max(value) AS hi")
     )
-    sharded = lookup(values, summary.where("n > 1").selectExpr(key, f"ceil(n / {rows_per_shard}) AS shards"), [key])
-    shards = sharded.groupBy(key, F.expr("pmod(draw, shards) AS shard"))
-    shards = shards.agg(F.expr("sort_array(collect_list(value)) AS members"))
-    # Resampling costs far more than a shard's size suggests, so the shards are not left to be merged by size.
-    shards = shards.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key, "shard")
-    sums = resampled_sums("members", F.xxhash64(F.lit(seed), key, "shard"))
-    totals = shards.select(key, F.posexplode(sums).alias("resample", "total"))
-    totals = totals.groupBy(key, "resample").agg(F.sum("total").alias("total"))
-    bounds = totals.groupBy(key).agg(F.percentile("total", list(INTERVAL)).alias("bounds"))
+    large = summary.where(f"n > {rows_per_shard}").selectExpr(key, f"ceil(n / {rows_per_shard}) AS shards")
+    dealt = lookup(values, large, [key], "left").withColumn("shard", F.pmod("draw", "shards"))
+
+    def resample(members: DataFrame, statistic: Callable[..., Column]) -> DataFrame:
+        shards = members.groupBy(key, "shard").agg(F.expr("sort_array(collect_list(value)) AS members"))
+        shard_seed = F.xxhash64(F.lit(seed), key, "shard")
+        # Resampling costs far more than a shard's size suggests, so Spark must not merge the tasks by size.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return shards.repartition(tasks, shard_seed).select(key, statistic("members", shard_seed))
+
+    whole = resample(dealt.where("shards IS NULL"), lambda *shard: bounds_of_sums(*shard).alias("bounds"))
+    parts = resample(dealt.where("shards IS NOT NULL"), lambda *shard: F.posexplode(sums(*shard)))
+    totals = parts.groupBy(key, "pos").agg(F.sum("col").alias("total"))
+    bounds = whole.unionByName(totals.groupBy(key).agg(F.percentile("total", list(INTERVAL)).alias("bounds")))
     limits = [
         f"if(n > 1, least(greatest(bounds[{side}] / n, lo), hi), NULL) AS {name}"
         for side, name in enumerate(("ci_low", "ci_high"))
     ]
-    return summary.join(bounds, key, "left").selectExpr(key, "n", "mean", *limits)
+    return summary.join(bounds, key).selectExpr(key, "n", "mean", *limits)
+
+
+def _resampled_sums(values: np.ndarray, seed: int, resamples: int) -> np.ndarray:
+    generator, n = _generator(seed), len(values)
+    at_once = max(_DRAWS_AT_ONCE // n, 1)
+    shapes = [(min(at_once, resamples - done), n) for done in range(0, resamples, at_once)]
+    return np.concatenate([values[generator.integers(n, size=shape)].sum(axis=1) for shape in shapes])

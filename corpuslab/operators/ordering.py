@@ -6,18 +6,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_TOP_LEVEL_BITS = 10
+_RANGE_BITS = 16
 
 
 def id_ranges(rows: DataFrame, column: str) -> list[Column]:
-    """Nested ranges of an id column. However the ids are spread, no range has over 2**20 direct members.
+    """Nested ranges of an id column. However the ids are spread, no range has over 2**16 direct members.
 
-    The span of the ids is measured so as to use no more levels than it needs; one serves up to 2**36.
+    The ids' span is cut into about a thousand ranges, and finer levels are added only while some range is too full.
     """
+
+    def ranges(shift: int) -> Column:
+        return F.expr(f"shiftright(bigint({column}), {shift})")
+
+    def too_full(shift: int) -> bool:
+        return not rows.groupBy(ranges(shift)).count().where(f"count > {1 << _RANGE_BITS}").isEmpty()
+
     lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-    span_bits = 0 if lowest is None else (highest - lowest).bit_length()
-    finest = min(max(span_bits - 8, 0), 16)
-    shifts = [shift for shift in range(finest, span_bits, 20) if shift]
-    return [F.expr(f"shiftright(bigint({column}), {shift})") for shift in reversed(shifts)]
+    shifts = [0 if lowest is None else max((highest - lowest).bit_length() - _TOP_LEVEL_BITS, 0)]
+    while shifts[-1] > _RANGE_BITS and too_full(shifts[-1]):
+        shifts.append(max(shifts[-1] - _RANGE_BITS, _RANGE_BITS))
+    return list(map(ranges, shifts))
 
 
 def magnitude_ranges(value: str) -> list[Column]:

@@ -91,18 +91,14 @@ def read_deliveries(
 ) -> Deliveries:
     """The deliveries at ``path``; raises ``FileNotFoundError`` if it is missing.
 
-    Files in a folder are named by their path below it, and those above ``whole_file_bytes`` are read by many tasks.
+    Files in a folder are named by their path below it. Those above ``whole_file_bytes`` are parsed by many tasks.
     """
-    if files.is_parquet(spark, files.require_path(spark, path)):
-        packed = schemas.require_columns(spark.read.parquet(path), schemas.DELIVERIES, repr(path))
-        return Deliveries.of_whole_files(spread(packed, "path"), columns)
-
-    folder = files.absolute_path(spark, path)
-    folder = folder if files.is_folder(spark, path) else posixpath.dirname(folder)
-    small = Deliveries.of_whole_files(_small_files(spark, path, folder, whole_file_bytes), columns)
-    if not has_large_files(spark, path, whole_file_bytes):
+    read = _read_packed if files.is_parquet(spark, files.require_path(spark, path)) else _read_folder
+    small_files, lines_of_large_files = read(spark, path, whole_file_bytes)
+    small = Deliveries.of_whole_files(small_files, columns)
+    if lines_of_large_files is None:
         return small
-    pieces = cut_into_pieces(_lines_of_large_files(spark, path, folder, whole_file_bytes), lines_per_block)
+    pieces = cut_into_pieces(lines_of_large_files, lines_per_block)
     return Deliveries(stack([small.pieces, _with_file_context(pieces, columns)]), columns)
 
 
@@ -120,20 +116,32 @@ def _whole_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").options(**_FILE_FILTER).load(path)
 
 
-def _small_files(spark: SparkSession, path: str, folder: str, max_bytes: int) -> DataFrame:
+def _read_packed(spark: SparkSession, path: str, whole_file_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """The small files ``(path, content)``, and the lines of the large ones if there are any."""
+    packed = schemas.require_columns(spark.read.parquet(path), schemas.DELIVERIES, repr(path))
+    is_large = F.expr(f"octet_length(content) > {whole_file_bytes}")
+    small, large = spread(packed, "path").where(~is_large), packed.where(is_large)
+    if large.isEmpty():
+        return small, None
+    lines = r"explode(split(regexp_replace(content, '^\uFEFF', ''), '\n')) AS line"
+    return small, large.selectExpr("path", "0L AS split_start", lines)
+
+
+def _read_folder(spark: SparkSession, path: str, whole_file_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """``_read_packed`` for files that lie in a folder."""
+    folder = files.absolute_path(spark, path)
+    folder = folder if files.is_folder(spark, path) else posixpath.dirname(folder)
     found, name = _whole_files(spark, path), _path_below(folder, "_metadata.file_path")
-    small = found.where(f"length <= {max_bytes}").select(name, F.expr("make_valid_utf8(string(content)) AS content"))
+    content = F.expr("make_valid_utf8(string(content)) AS content")
     # A scan skips files of zero bytes, but they are deliveries too.
     listed = literal_frame(spark, zip(found.inputFiles()), "uri string").select(_path_below(folder, "uri"))
-    return stack([small, listed.join(found.select(name), "path", "anti").withColumn("content", F.lit(""))])
-
-
-def _lines_of_large_files(spark: SparkSession, path: str, folder: str, above_bytes: int) -> DataFrame:
+    blank = listed.join(found.select(name), "path", "anti").withColumn("content", F.lit(""))
+    small = stack([found.where(f"length <= {whole_file_bytes}").select(name, content), blank])
+    if not has_large_files(spark, path, whole_file_bytes):
+        return small, None
     text = spark.read.options(**_FILE_FILTER).text(path, lineSep="\n")
-    return text.where(f"_metadata.file_size > {above_bytes}").select(
-        _path_below(folder, "_metadata.file_path"),
-        F.expr("_metadata.file_block_start AS split_start"),
-        F.expr("make_valid_utf8(value) AS line"),
+    return small, text.where(f"_metadata.file_size > {whole_file_bytes}").select(
+        name, F.expr("_metadata.file_block_start AS split_start"), F.expr("make_valid_utf8(value) AS line")
     )
 
 

@@ -132,6 +132,11 @@ def test_large_files_cut_into_pieces_give_the_same_rows(spark, tmp_path_factory,
     assert_same_rows(deliveries.verdicts(), expected_verdicts(files))
 
 
+def test_large_packed_files_are_cut_into_pieces_too(spark, awkward_dir):
+    deliveries = read_deliveries(spark, f"{awkward_dir}/corpus_files.parquet", whole_file_bytes=2, lines_per_block=2)
+    assert_same_rows(deliveries.rows(), expected_rows(FILES))
+
+
 def test_cleaning_again_after_a_stop_leaves_each_record_once(spark, tmp_path):
     folder, output = write_files(tmp_path / "in", FILES), tmp_path / "clean"
     write_files(output, {"train/v000001/all/part-0.csv": "left behind by a run that stopped"})

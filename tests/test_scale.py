@@ -46,10 +46,11 @@ def test_running_totals_follow_any_floating_point_order(spark, values):
     assert_same_rows(summed.select("place", "before"), [(place, place) for place in range(len(values))])
 
 
-def test_one_huge_group_is_numbered_by_many_tasks(spark):
+def test_one_huge_group_is_numbered_by_many_tasks_despite_a_far_off_id(spark):
+    ids = spark.range(500_000).union(spark.range(2**60, 2**60 + 1))
     with session_settings(spark, UNMERGED_TASKS):
-        numbered = with_ordinal(spark.range(500_000).selectExpr("5 * id AS row_id", "'en' AS language"), ["language"])
-        assert numbered.where("ordinal != row_id / 5").isEmpty()
+        numbered = with_ordinal(ids.selectExpr("5 * id AS row_id", "'en' AS language"), ["language"])
+        assert numbered.where("ordinal != least(row_id div 5, 500000)").isEmpty()
         assert largest_task_share(numbered) < 0.3
 
 
