@@ -11,9 +11,14 @@ _ENTRY = "section string, item string, label int, n bigint, place bigint"
 
 
 def first_rows(posts: DataFrame, n: int = HEAD_ROWS) -> DataFrame:
-    """The first ``n`` posts in file order, with their ``position`` from 0."""
+    """The first ``n`` posts in file order, with their ``position`` from 0.
+
+    Their ids are found first, so that the other columns are read only from the row groups that hold them.
+    """
+    last_id = top_rows(posts.select("row_id"), [], ["row_id"], n).agg(F.max("row_id")).first()[0]
+    firsts = top_rows(posts.where(F.col("row_id") <= F.lit(last_id)), [], ["row_id"], n)
     others = [name for name in posts.columns if name != "row_id"]
-    return top_rows(posts, [], ["row_id"], n).select("row_id", F.expr("rank - 1 AS position"), *others)
+    return firsts.select("row_id", F.expr("rank - 1 AS position"), *others)
 
 
 def column_summary(table: DataFrame) -> DataFrame:

@@ -36,9 +36,10 @@ _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "li
 _KEEP_WHITE_SPACE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def null_if_missing(field: str, null_words: Sequence[str] = NULL_WORDS) -> Column:
-    """Null for an empty field and for the words that stand for a missing value."""
-    return F.when(~F.col(field).isin("", *null_words), F.col(field))
+def with_nulls(table: DataFrame, fields: Sequence[str], null_words: Sequence[str] = NULL_WORDS) -> DataFrame:
+    """Turn empty ``fields``, and those that hold a word for a missing value, into null."""
+    missing = F.lit(["", *null_words])
+    return table.withColumns({name: F.when(~F.array_contains(missing, F.col(name)), F.col(name)) for name in fields})
 
 
 def whole_number(field: str) -> Column:

@@ -17,7 +17,7 @@ from corpuslab.operators.frames import literal_frame, spread, stack
 from corpuslab.operators.lookup import lookup
 from corpuslab.settings import RAW_COLUMNS
 from corpuslab.sources import files, schemas
-from corpuslab.sources.csv_format import null_if_missing, whole_number
+from corpuslab.sources.csv_format import whole_number, with_nulls
 from corpuslab.sources.large_files import LINES_PER_BLOCK, cut_into_pieces
 from corpuslab.sources.scratch import staged
 
@@ -109,7 +109,7 @@ def has_large_files(spark: SparkSession, path: str, above_bytes: int) -> bool:
 
 def with_typed_fields(records: DataFrame) -> DataFrame:
     """Turn empty fields and the words for a missing value into null, and ``label`` into a whole number."""
-    return records.withColumns({name: null_if_missing(name) for name in RAW_COLUMNS} | {"label": whole_number("label")})
+    return with_nulls(records, RAW_COLUMNS).withColumn("label", whole_number("label"))
 
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:

@@ -9,11 +9,11 @@ from corpuslab.operators.cleaning import name_text_column
 from corpuslab.operators.frames import spread
 from corpuslab.operators.lookup import lookup
 from corpuslab.sources import deliveries, files, schemas, versions
-from corpuslab.sources.csv_format import csv_reader, null_if_missing, whole_number
+from corpuslab.sources.csv_format import csv_reader, whole_number, with_nulls
 from corpuslab.sources.schemas import Schema, require_columns
 from corpuslab.sources.scratch import staged
 
-# Columns that record a row's place in its source. CSV files that lack theirs are numbered on reading.
+# Columns that record a row's place in its source. Tables that lack theirs are numbered on reading.
 POSITION_COLUMNS = ("row_id", "line_id")
 # Spark reads a CSV file with multi-line fields in one task, so files beyond this size are cut up first.
 SINGLE_TASK_BYTES = 1 << 30
@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, path: str, schema: Schema, null_words: Seque
     """
     location = versions.resolve(spark, path)
     if files.is_parquet(spark, location):
-        table = name_text_column(spark.read.parquet(location))
+        table = _read_parquet(spark, location, schema)
     else:
         table = _read_csv(spark, location, schema, null_words)
     found = dict(require_columns(table, schema, repr(path)).dtypes)
@@ -50,12 +50,24 @@ def load_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(load_table(spark, data_dir, name))
 
 
+def _missing_position(table: DataFrame, schema: Schema) -> str | None:
+    return next((name for name in POSITION_COLUMNS if name in schema and name not in table.columns), None)
+
+
+def _read_parquet(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
+    table = spark.read.parquet(location)
+    if position := _missing_position(table, schema):
+        records = table.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _serial")
+        table = _numbered(records, position)
+    return name_text_column(table)
+
+
 def _read_csv(spark: SparkSession, location: str, schema: Schema, null_words: Sequence[str]) -> DataFrame:
     header = spark.read.text(location, lineSep="\n").first()
     if header is None:
         raise schemas.MissingColumnsError(f"{location!r} has no header")
     table = csv_reader(spark, "\r\n" if header.value.endswith("\r") else "\n").csv(location)
-    position = next((name for name in POSITION_COLUMNS if name in schema and name not in table.columns), None)
+    position = _missing_position(table, schema)
     require_columns(name_text_column(table), (name for name in schema if name != position), repr(location))
 
     if deliveries.has_large_files(spark, location, SINGLE_TASK_BYTES):
@@ -68,9 +80,8 @@ def _read_csv(spark: SparkSession, location: str, schema: Schema, null_words: Se
 
     table = name_text_column(table)
     fields = [name for name, kind in table.dtypes if kind == "string" and name in schema]
-    return table.withColumns(
-        {name: whole_number(name) if schema[name] == "int" else null_if_missing(name, null_words) for name in fields}
-    )
+    numbers = {name: whole_number(name) for name in fields if schema[name] == "int"}
+    return with_nulls(table, fields, null_words).withColumns(numbers)
 
 
 def _read_in_pieces(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:

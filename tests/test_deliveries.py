@@ -17,6 +17,8 @@ from corpuslab.queries import preparation
 from corpuslab.settings import LANGUAGES, RAW_COLUMNS
 from corpuslab.sources.csv_format import NULL_WORDS
 from corpuslab.sources.deliveries import Deliveries, read_deliveries
+from corpuslab.sources.schemas import RAW_POSTS
+from corpuslab.sources.tables import read_table
 from tests.awkward_data import FILES, HEADER
 from tests.helpers import assert_same_rows, read_rows, session_settings
 
@@ -118,6 +120,8 @@ def test_a_folder_is_ingested_and_its_broken_files_are_listed(spark, tmp_path):
     intake = ingest_deliveries(spark, folder, str(tmp_path / "table"))
     assert_same_rows(intake.accepted, expected_table(FILES))
     assert_same_rows(intake.rejected, [row[:2] for row in expected_rows(FILES) if row[1]])
+    corpus = read_table(spark, f"{tmp_path}/table/outcome=accepted", RAW_POSTS)
+    assert_same_rows(corpus.select("row_id"), zip(range(intake.accepted.count())))
 
 
 @settings(max_examples=2)
