@@ -8,10 +8,11 @@ ends at LF or CRLF, and backslashes are ordinary characters.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear and off the stack for fields of any length.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
+# Possessive groups keep matching linear and off the stack for fields of any length.
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_QUOTED_START = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
+_UNQUOTED = r"(?:[^,\r\n]+|\r(?!\n))*+"
+_FIELD = _QUOTED_START + _UNQUOTED
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_UNQUOTED}'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
@@ -24,7 +25,7 @@ def csv_records(content: Column | str) -> Column:
 
 def csv_fields(record: Column | str) -> Column:
     """The fields of a record, still quoted."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED_START}[^,]*)"), 1)
 
 
 def unquote(field: Column | str) -> Column:
@@ -40,6 +41,11 @@ def ends_inside_quotes(content: Column | str) -> Column:
     return ~F.rlike(content, F.lit(rf"\A{_CLOSED_FIELD}(?:(?:,|\r?\n){_CLOSED_FIELD})*+\z"))
 
 
+def first_record(content: Column | str) -> Column:
+    """The first of ``csv_records``, or an empty string, without reading any further."""
+    return F.regexp_extract(content, rf"\A{_BYTE_ORDER_MARK}(?:\r?\n)*+{_RECORD}", 1)
+
+
 def first_record_length(content: Column | str) -> Column:
     """The number of characters in the first record, with its line end."""
     return F.length(F.regexp_extract(content, rf"\A{_RECORD}", 0))

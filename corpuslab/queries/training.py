@@ -57,6 +57,15 @@ def train_model_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_sweep(split, ["sweep/unknown", *designs], workspace, designs).drop("error")
 
 
+def rank_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train all designs on the English split, then evaluate the results folder on the development posts and rank it."""
+    workspace = Workspace.fresh(spark, "ranking")
+    training.train_missing_models(english_split(spark, data_dir), list(DESIGNS), workspace)
+    posts = english_posts(spark, data_dir, "dev_posts")
+    ranked = evaluation.evaluate_results_folder(posts, workspace.results, workspace.report).results
+    return ranked.select("model_name", "rank", "n", *CELLS, *REPORT_METRICS)
+
+
 def train_weighted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each English example's margin under one design fitted without and with class weights."""
     split, plain = english_split(spark, data_dir), DESIGNS[DEFAULT_DESIGN]

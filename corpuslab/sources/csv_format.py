@@ -38,8 +38,8 @@ _KEEP_WHITE_SPACE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace
 
 def with_nulls(table: DataFrame, fields: Sequence[str], null_words: Sequence[str] = NULL_WORDS) -> DataFrame:
     """Turn empty ``fields``, and those that hold a word for a missing value, into null."""
-    missing = F.lit(["", *null_words])
-    return table.withColumns({name: F.when(~F.array_contains(missing, F.col(name)), F.col(name)) for name in fields})
+    missing = [F.lit(word) for word in ("", *null_words)]
+    return table.withColumns({name: F.when(~F.col(name).isin(missing), F.col(name)) for name in fields})
 
 
 def whole_number(field: str) -> Column:

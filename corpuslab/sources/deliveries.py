@@ -67,15 +67,14 @@ class Deliveries:
         checked = self._parsed().withColumns({"reason": reason, "places": places})
         # Choosing inside the generator, not in a filter, keeps Spark from parsing each file again for the filter.
         emitted = "posexplode(CASE WHEN reason IS NULL THEN records WHEN starts_file THEN array(NULL) END)"
-        rows = checked.selectExpr("path", "reason", "records_before", "places", f"{emitted} AS (place, fields)")
-        fields = [f"field_{index}" for index in range(len(self.columns))]
-        bound = rows.selectExpr(
+        rows = checked.selectExpr("path", "reason", "records_before", "places", f"{emitted} AS (number, fields)")
+        bound = F.transform(F.expr("transform(places, place -> get(fields, place - 1))"), unquote)
+        values = rows.withColumn("bound", bound).selectExpr(
             "path",
             "reason",
-            "if(reason IS NULL, records_before + place, NULL) AS record_no",
-            *(f"get(fields, places[{index}] - 1) AS {field}" for index, field in enumerate(fields)),
+            "if(reason IS NULL, records_before + number, NULL)",
+            *(f"bound[{index}]" for index in range(len(self.columns))),
         )
-        values = bound.withColumns({field: unquote(field) for field in fields})
         return values.toDF("path", "reason", "record_no", *self.columns)
 
     def _parsed(self) -> DataFrame:
@@ -137,7 +136,7 @@ def _read_folder(spark: SparkSession, path: str, whole_file_bytes: int) -> tuple
     listed = literal_frame(spark, zip(found.inputFiles()), "uri string").select(_path_below(folder, "uri"))
     blank = listed.join(found.select(name), "path", "anti").withColumn("content", F.lit(""))
     small = stack([found.where(f"length <= {whole_file_bytes}").select(name, content), blank])
-    if not has_large_files(spark, path, whole_file_bytes):
+    if found.where(f"length > {whole_file_bytes}").isEmpty():
         return small, None
     text = spark.read.options(**_FILE_FILTER).text(path, lineSep="\n")
     return small, text.where(f"_metadata.file_size > {whole_file_bytes}").select(

@@ -8,7 +8,7 @@ few flags settles which is true, and a block's leading lines then go to the piec
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslab.functions.csv_text import csv_records, ends_inside_quotes, first_record_length
+from corpuslab.functions.csv_text import ends_inside_quotes, first_record, first_record_length
 from corpuslab.operators.lookup import lookup
 from corpuslab.sources.scratch import staged
 
@@ -70,8 +70,8 @@ def _place_blocks(flags: DataFrame) -> DataFrame:
 
 
 def _repeat_header(pieces: DataFrame) -> DataFrame:
-    firsts = pieces.select("path", "piece", F.get(csv_records("content"), 0).alias("record"))
-    headers = firsts.groupBy("path").agg(F.expr("min(if(record IS NULL, NULL, struct(piece, record))) AS header"))
+    firsts = pieces.select("path", "piece", first_record("content").alias("record"))
+    headers = firsts.groupBy("path").agg(F.expr("min(if(record = '', NULL, struct(piece, record))) AS header"))
     headers = staged(headers.selectExpr("path", "header.piece AS first", "header.record AS header"), "csv-headers")
     return lookup(pieces, headers, ["path"]).selectExpr(
         "path", "piece", r"if(piece > first, header || '\r\n' || content, content) AS content"

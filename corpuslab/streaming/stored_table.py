@@ -71,7 +71,7 @@ class StoredTable:
             return literal_frame(self._spark, [], self._schema)
         rows = self._scan(names)
         if matching is not None:
-            rows = lookup(rows, matching, matching.columns)
+            rows = lookup(_within_bounds(rows, matching), matching, matching.columns)
         return self._merge(rows) if len(names) > 1 else rows
 
     def _publish(self, batch_id: int, rows: DataFrame, batches: int, kept: list, previous: _Contents) -> None:
@@ -85,3 +85,11 @@ class StoredTable:
         for unused in self._written_here - {name for name, _ in (*kept, *previous.parts)}:
             files.remove_own_folder(self._spark, f"{self._path}/{unused}")
             self._written_here.remove(unused)
+
+
+def _within_bounds(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A batch's ids tend to lie close together, so their bounds let the scan skip most of the older parts."""
+    bounds = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
+    for name, (lowest, highest) in zip(keys.columns, bounds):
+        rows = rows.where(F.col(name).between(F.lit(lowest), F.lit(highest)))
+    return rows

@@ -30,6 +30,7 @@ QUERIES = [
     queries.train_weighted_classifier,
     queries.evaluate_model,
     queries.train_model_sweep,
+    queries.rank_trained_models,
     queries.train_with_generated_rows,
     queries.train_language_classifiers,
     queries.train_multilingual_classifier,
@@ -114,6 +115,13 @@ def test_all_seven_designs_learn(results, examples):
     assert f1_of(trained).min() > 0.2 and f1_of(trained).max() > MIN_F1
 
 
+def test_the_saved_designs_are_ranked_on_the_development_posts(results, sample_dir):
+    rows = results[queries.rank_trained_models].sort_values("rank")
+    assert sorted(rows.model_name) == sorted(f"{name}_results" for name in DESIGNS)
+    assert set(rows.n) == {len(english(sample_dir, "dev_posts").query("label in (0, 1)"))}
+    assert rows.accuracy.is_monotonic_decreasing and rows.label_1_f1.max() > MIN_F1
+
+
 def test_generated_rows_are_trained_on_but_never_validated_on(results, sample_dir, examples):
     rows = results[queries.train_with_generated_rows].set_index("use_generation")
     generated = pd.read_parquet(f"{sample_dir}/generated_posts.parquet").query("question.notna() and label in (0, 1)")
