@@ -95,7 +95,8 @@ def best_threshold(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     totals = at_zero.selectExpr(*keys, "tp + fn AS all_positives", f"{FORMULAS['f1']} AS default_f1")
     above = {"positives_above": F.col("positives"), "negatives_above": F.col("negatives")}
-    swept = with_totals_before(margins, keys, F.negative("threshold"), magnitude_ranges("-threshold"), above)
+    ranges = magnitude_ranges(margins, "-threshold")
+    swept = with_totals_before(margins, keys, F.negative("threshold"), ranges, above)
     candidates = lookup(swept, totals, keys).selectExpr(
         *keys,
         "threshold",

@@ -11,28 +11,25 @@ _RANGE_BITS = 16
 
 
 def id_ranges(rows: DataFrame, column: str) -> list[Column]:
-    """Nested ranges of an id column. However the ids are spread, no range has over 2**16 direct members.
-
-    The ids' span is cut into about a thousand ranges, and finer levels are added only while some range is too full.
-    """
-
-    def ranges(shift: int) -> Column:
-        return F.expr(f"shiftright(bigint({column}), {shift})")
-
-    def too_full(shift: int) -> bool:
-        return not rows.groupBy(ranges(shift)).count().where(f"count > {1 << _RANGE_BITS}").isEmpty()
-
+    """Nested ranges of an id column. However the ids are spread, no range has over 2**16 direct members."""
     lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-    shifts = [0 if lowest is None else max((highest - lowest).bit_length() - _TOP_LEVEL_BITS, 0)]
-    while shifts[-1] > _RANGE_BITS and too_full(shifts[-1]):
-        shifts.append(max(shifts[-1] - _RANGE_BITS, _RANGE_BITS))
-    return list(map(ranges, shifts))
+    coarsest = 0 if lowest is None else max((highest - lowest).bit_length() - _TOP_LEVEL_BITS, 0)
+    shifts = [*range(coarsest, _RANGE_BITS, -_RANGE_BITS), min(coarsest, _RANGE_BITS)]
+    return _needed_levels(rows, [F.expr(f"shiftright(bigint({column}), {shift})") for shift in shifts])
 
 
-def magnitude_ranges(value: str) -> list[Column]:
-    """Nested ranges of a floating-point expression; the finest span less than a millionth of their values."""
+def magnitude_ranges(rows: DataFrame, value: str) -> list[Column]:
+    """Nested ranges of a floating-point expression, on a logarithmic scale that suits values of any size."""
     position = f"if({value} = 0, 0D, signum({value}) * (least(log2(abs({value})), 1024) + 1075))"
-    return [F.expr(f"floor({position} * {steps})") for steps in (1 << 4, 1 << 20)]
+    return _needed_levels(rows, [F.expr(f"floor({position} * {1 << bits})") for bits in (8, 24, 40)])
+
+
+def _needed_levels(rows: DataFrame, levels: list[Column]) -> list[Column]:
+    """Each level costs two shuffles, so a finer one is used only while some range is too full."""
+    for depth, level in enumerate(levels[:-1], start=1):
+        if rows.groupBy(level).count().where(f"count > {1 << _RANGE_BITS}").isEmpty():
+            return levels[:depth]
+    return levels
 
 
 def with_totals_before(

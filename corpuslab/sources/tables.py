@@ -13,7 +13,7 @@ from corpuslab.sources.csv_format import csv_reader, whole_number, with_nulls
 from corpuslab.sources.schemas import Schema, require_columns
 from corpuslab.sources.scratch import staged
 
-# Columns that record a row's place in its source. Tables that lack theirs are numbered on reading.
+# At the head of a schema, these record a row's place in its source. Tables that lack theirs are numbered on reading.
 POSITION_COLUMNS = ("row_id", "line_id")
 # Spark reads a CSV file with multi-line fields in one task, so files beyond this size are cut up first.
 SINGLE_TASK_BYTES = 1 << 30
@@ -23,7 +23,8 @@ def read_table(spark: SparkSession, path: str, schema: Schema, null_words: Seque
     """The Parquet or headed CSV table at ``path``, with the columns of ``schema`` typed and any others kept.
 
     The text column may also be called ``question`` or ``Question``. In CSV, ``null_words`` read as null.
-    Raises ``FileNotFoundError`` for a missing path and ``MissingColumnsError`` for a missing column.
+    Raises ``FileNotFoundError`` for a missing path, ``MissingColumnsError`` for a missing column and
+    ``ValueError`` for a raw ``.csv`` file with an open quote or a record with too many fields.
     """
     location = versions.resolve(spark, path)
     if files.is_parquet(spark, location):
@@ -51,7 +52,8 @@ def load_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _missing_position(table: DataFrame, schema: Schema) -> str | None:
-    return next((name for name in POSITION_COLUMNS if name in schema and name not in table.columns), None)
+    first = next(iter(schema))
+    return first if first in POSITION_COLUMNS and first not in table.columns else None
 
 
 def _read_parquet(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
@@ -70,8 +72,8 @@ def _read_csv(spark: SparkSession, location: str, schema: Schema, null_words: Se
     position = _missing_position(table, schema)
     require_columns(name_text_column(table), (name for name in schema if name != position), repr(location))
 
-    if deliveries.has_large_files(spark, location, SINGLE_TASK_BYTES):
-        table = _numbered(_read_in_pieces(spark, location, table.columns), position)
+    if _is_plain_csv(spark, location) and (position or deliveries.has_large_files(spark, location, SINGLE_TASK_BYTES)):
+        table = _numbered(_read_as_deliveries(spark, location, table.columns), position)
     elif position:
         # One task reads a file from start to end, so its records get consecutive serial numbers. Storing them
         # fixes them against retries, and spares every later pass the CSV parser.
@@ -84,7 +86,12 @@ def _read_csv(spark: SparkSession, location: str, schema: Schema, null_words: Se
     return with_nulls(table, fields, null_words).withColumns(numbers)
 
 
-def _read_in_pieces(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
+def _is_plain_csv(spark: SparkSession, location: str) -> bool:
+    """Compressed files, and folders whose names carry column values, are left to Spark's own reader."""
+    return files.first_data_file(spark, location).endswith(".csv") and not files.list_names(spark, location, "*=*")
+
+
+def _read_as_deliveries(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
     rows = deliveries.read_deliveries(spark, location, columns).rows()
     rows = staged(rows.toDF("_file", "_reason", "_serial", *columns), "csv-records")
     if broken := rows.where("_reason IS NOT NULL").first():

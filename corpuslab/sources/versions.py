@@ -29,7 +29,10 @@ def _version_folder(path: str, number: int) -> str:
 
 @contextmanager
 def new_version(spark: SparkSession, path: str, notes: dict | None = None) -> Iterator[str]:
-    """Yield an unused folder below ``path``, and publish it with ``notes`` if the block ends without an error."""
+    """Yield an unused folder below ``path``, and publish it if the block ends without an error.
+
+    ``notes`` are stored with it as they stand at that moment.
+    """
     folder = _version_folder(path, max(_version_numbers(spark, path), default=0) + 1)
     yield folder
     files.write_json(spark, f"{folder}/{_PUBLISHED_MARK}", notes or {})

@@ -1,21 +1,26 @@
 """A Parquet table that micro-batches change exactly once."""
 
+import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpuslab.operators.frames import literal_frame, stack
 from corpuslab.operators.lookup import lookup
 from corpuslab.sources import files, versions
 
+# The name of each part's folder, and the number of batches in it.
+type Parts = list[tuple[str, int]]
+
 
 @dataclass(frozen=True)
 class _Contents:
-    """The last batch that a version includes, and its part folders with the number of batches in each."""
+    """The last batch that a version includes, and the parts that it consists of."""
 
     batch_id: int
-    parts: list[tuple[str, int]]
+    parts: Parts
 
 
 class StoredTable:
@@ -74,15 +79,14 @@ class StoredTable:
             rows = lookup(_within_bounds(rows, matching), matching, matching.columns)
         return self._merge(rows) if len(names) > 1 else rows
 
-    def _publish(self, batch_id: int, rows: DataFrame, batches: int, kept: list, previous: _Contents) -> None:
-        notes = {"batch_id": batch_id, "parts": kept}
+    def _publish(self, batch_id: int, rows: DataFrame, batches: int, kept: Parts, previous: _Contents) -> None:
+        notes = {"batch_id": batch_id}
         with versions.new_version(self._spark, self._path, notes) as folder:
             rows.write.parquet(folder)
-            name = folder.rpartition("/")[2]
-            kept.append((name, batches))
-        self._written_here.add(name)
+            notes["parts"] = [*kept, (posixpath.basename(folder), batches)]
+        self._written_here.add(posixpath.basename(folder))
         # The previous version stays whole for its readers and for a replay of this batch.
-        for unused in self._written_here - {name for name, _ in (*kept, *previous.parts)}:
+        for unused in self._written_here - {name for name, _ in (*notes["parts"], *previous.parts)}:
             files.remove_own_folder(self._spark, f"{self._path}/{unused}")
             self._written_here.remove(unused)
 

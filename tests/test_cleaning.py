@@ -15,7 +15,7 @@ from corpuslab.queries.preparation import preprocess_texts
 from corpuslab.sources import deliveries, tables, versions
 from corpuslab.sources.csv_format import csv_reader, write_csv
 from corpuslab.sources.deliveries import read_deliveries
-from corpuslab.sources.schemas import LABELLED_TEXTS, TEXTS, MissingColumnsError
+from corpuslab.sources.schemas import LABELLED_TEXTS, SCORES, TEXTS, MissingColumnsError
 from corpuslab.sources.tables import read_table
 from tests import awkward_data
 from tests.helpers import assert_same_rows, raw_post, read_rows, rows_of, texts_frame, write_table
@@ -88,11 +88,29 @@ def test_a_csv_corpus_too_large_for_one_task_is_read_in_pieces(spark, tmp_path,
     monkeypatch.setattr(tables, "SINGLE_TASK_BYTES", 10)
     monkeypatch.setattr(deliveries, "read_deliveries", partial(read_deliveries, whole_file_bytes=10, lines_per_block=7))
     texts = [f"post {row}" + "\nmore" * (row % 4) for row in range(40)]
-    pd.DataFrame({"text": texts, "path": "kept"}).to_csv(tmp_path / "large.csv", index=False)
+    pd.DataFrame({"row_id": range(40), "text": texts, "path": "kept"}).to_csv(tmp_path / "large.csv", index=False)
     table = read_table(spark, str(tmp_path / "large.csv"), TEXTS)
     assert_same_rows(table, [(row, text, "kept") for row, text in enumerate(texts)])
 
 
+def test_a_compressed_csv_corpus_is_numbered_too(spark, tmp_path):
+    pd.DataFrame({"text": ["one\ntwo", "three"]}).to_csv(tmp_path / "posts.csv.gz", index=False)
+    assert rows_of(read_table(spark, str(tmp_path), TEXTS)) == [(0, "one\ntwo"), (1, "three")]
+
+
+def test_an_open_quote_cannot_swallow_the_rest_of_a_raw_corpus(spark, tmp_path):
+    # A file that is broken on purpose.
+    (tmp_path / "posts.csv").write_text('text\n"never closed\nsecond\nthird\n')
+    with pytest.raises(ValueError, match="open_quote"):
+        read_table(spark, str(tmp_path / "posts.csv"), TEXTS)
+
+
+def test_scores_without_their_posts_ids_are_not_numbered(spark, awkward_dir, tmp_path):
+    pd.read_parquet(f"{awkward_dir}/dev_scores.parquet").drop(columns="row_id").to_parquet(tmp_path / "scores.parquet")
+    with pytest.raises(MissingColumnsError, match="row_id"):
+        read_table(spark, str(tmp_path / "scores.parquet"), SCORES)
+
+
 def test_nothing_is_written_for_a_missing_input_or_column(spark, corpus, tmp_path):
     spark.read.parquet(corpus).drop("origin").write.parquet(str(tmp_path / "partial"))
     with pytest.raises(FileNotFoundError):

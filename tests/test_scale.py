@@ -42,10 +42,18 @@ def test_ordinals_are_dense_for_any_ids(spark, groups):
 def test_running_totals_follow_any_floating_point_order(spark, values):
     values = sorted(values | {-inf, inf, 0.0, 5e-324, -5e-324, 1.0, 1.0 + 2**-52})
     rows = literal_frame(spark, enumerate(values), "place bigint, value double")
-    summed = with_totals_before(rows, [], F.col("value"), magnitude_ranges("value"), {"before": F.lit(1)})
+    summed = with_totals_before(rows, [], F.col("value"), magnitude_ranges(rows, "value"), {"before": F.lit(1)})
     assert_same_rows(summed.select("place", "before"), [(place, place) for place in range(len(values))])
 
 
+def test_values_that_barely_differ_are_still_summed_by_many_tasks(spark):
+    rows = spark.range(100_000).selectExpr("id", "1.5 + id * 1e-13 AS value")
+    with session_settings(spark, UNMERGED_TASKS):
+        summed = with_totals_before(rows, [], F.col("value"), magnitude_ranges(rows, "value"), {"before": F.lit(1)})
+        assert summed.where("before != id").isEmpty()
+        assert largest_task_share(summed) < 0.3
+
+
 def test_one_huge_group_is_numbered_by_many_tasks_despite_a_far_off_id(spark):
     ids = spark.range(500_000).union(spark.range(2**60, 2**60 + 1))
     with session_settings(spark, UNMERGED_TASKS):
