@@ -72,6 +72,7 @@ _ARGUMENTS = {
     "--epochs": {"type": int, "default": EPOCHS},
     "--balanced": {"action": "store_true", "help": "weigh the loss so that both classes count the same"},
     "--encoder": {"help": "the saved text encoder, if it is not beside the checkpoint"},
+    "--held-out": {"action": "store_true", "help": "the corpus is the training corpus; use its validation rows"},
     "--step": {"type": int, "default": EVALUATION_STEP},
     "--every": {"help": 'keep running and look for new files at this interval, such as "1 minute"'},
     "-k": {"type": int, "default": TOP_MODELS, "help": "how many best and worst rows to list"},
@@ -179,11 +180,11 @@ def _evaluate(spark, args):
     return evaluation.evaluate_on_holdout(_labelled(spark, args), args.checkpoint, args.report, args.encoder)
 
 
-@_command("evaluate-sweep", "corpus", "results", "report", "--language", "--step", "-k")
+@_command("evaluate-sweep", "corpus", "results", "report", "--language", "--held-out", "--step", "-k")
 def _evaluate_sweep(spark, args):
-    """Evaluate every saved model on a development corpus, and list the report's best and worst rows."""
-    done = evaluation.evaluate_results_folder(_labelled(spark, args), args.results, args.report, args.step, args.k)
-    return done.leaderboard
+    """Evaluate every saved model on a labelled corpus, and list the report's best and worst rows."""
+    posts = _split(spark, args).validation if args.held_out else _labelled(spark, args)
+    return evaluation.evaluate_results_folder(posts, args.results, args.report, args.step, args.k).leaderboard
 
 
 @_command("rank", "report", "-k")

@@ -27,8 +27,7 @@ def histogram(counts: DataFrame, bins: int, keys: Sequence[str] = ()) -> DataFra
     Empty bins are included and only the last bin includes its end. A single value gets the range of 0.5 to
     either side. Values are placed by integer arithmetic, so one that lies on an edge is never misplaced.
     """
-    group = Window.partitionBy(*keys)
-    bounded = counts.withColumns({"lo": F.min("value").over(group), "hi": F.max("value").over(group)})
+    bounded = counts.withColumn("bounds", _bounds(counts, keys)).select(*counts.columns, "bounds.*")
     place = f"int(if(lo = hi, {bins // 2}, least((value - lo) * {bins} div (hi - lo), {bins - 1}))) AS bin"
     binned = bounded.groupBy(*keys, "lo", "hi", F.expr(place)).agg(F.sum("n").alias("n"))
     charts = binned.groupBy(*keys, "lo", "hi").agg(F.expr("map_from_entries(collect_list(struct(bin, n))) AS bars"))
@@ -48,6 +47,14 @@ def histogram(counts: DataFrame, bins: int, keys: Sequence[str] = ()) -> DataFra
     )
 
 
+def _bounds(counts: DataFrame, keys: Sequence[str]) -> Column:
+    if keys:
+        group = Window.partitionBy(*keys)
+        return F.struct(F.min("value").over(group).alias("lo"), F.max("value").over(group).alias("hi"))
+    # Using both columns lets Spark share the frequency table's shuffle with the subquery.
+    return counts.where("n > 0").selectExpr("struct(min(value) AS lo, max(value) AS hi)").scalar()
+
+
 def density_curve(counts: DataFrame, points: int = DENSITY_POINTS, bins: int = TEXT_LENGTH_BINS) -> DataFrame:
     """A Gaussian kernel density with Scott's bandwidth, at evenly spaced points from least to greatest value.
 

@@ -36,7 +36,8 @@ def corpus_outline(posts: DataFrame) -> DataFrame:
 
     ``shape`` has the numbers of rows and columns and ``non_null`` the filled values per column. ``label`` counts
     rows by label, commonest first; ``language`` by language, in code point order; ``first_seen`` by language,
-    null included, in order of appearance; and ``language_label`` by both.
+    null included, in order of appearance; and ``language_label`` by both. All of them are worked out from one
+    row per language and label.
     """
     columns = [name for name in posts.columns if name != "row_id"]
     cells = posts.groupBy("language", "label").agg(

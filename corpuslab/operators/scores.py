@@ -1,6 +1,7 @@
 """Delivered model outputs, which may arrive twice, be revised, be broken or belong to no post."""
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from corpuslab.settings import CLASSES
 
 _LATEST = "max(struct(scored_at, score_id, margin))"
 _AGREEMENT_CELLS = {"both_0": (0, 0), "only_a": (1, 0), "only_b": (0, 1), "both_1": (1, 1)}
+_MAX_MATRIX_CELLS = 1 << 20
 
 
 def with_margin(scores: DataFrame) -> DataFrame:
@@ -105,8 +107,14 @@ def agreement(predictions: DataFrame) -> DataFrame:
     return totals.selectExpr("model_a", "model_b", f"{n} AS n", *_AGREEMENT_CELLS, f"{share} AS agreement")
 
 
+def _small_enough_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    n_models = len(batch["votes"].flatten().field("model_name").unique())
+    rows = max(_MAX_MATRIX_CELLS // n_models, 1)
+    return (batch.take(np.arange(start, min(start + rows, len(batch)))) for start in range(0, len(batch), rows))
+
+
 def _cross_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in chain.from_iterable(map(_small_enough_slices, batches)):
         votes = batch["votes"].flatten()
         models = votes.field("model_name").dictionary_encode()
         names = models.dictionary.to_numpy(zero_copy_only=False)

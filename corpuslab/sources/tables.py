@@ -103,6 +103,7 @@ def _numbered(records: DataFrame, position: str | None) -> DataFrame:
     """Turn ``_file`` and its consecutive ``_serial`` into a ``position`` from 0, by file path and then by place."""
     if position:
         per_file = records.groupBy("_file").agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
+        # This window has one row per file, no more than Spark's own listing of them.
         shifts = per_file.withColumn("through", F.sum("n").over(Window.orderBy("_file")))
         shifted = lookup(records, shifts.selectExpr("_file", "through - n - first AS _shift"), ["_file"])
         records = shifted.selectExpr(f"_serial + _shift AS {position}", "*")

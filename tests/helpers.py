@@ -2,7 +2,8 @@
 
 import math
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from corpuslab.operators.frames import literal_frame
+from corpuslab.session import CONCURRENT_JOBS
 from corpuslab.sources.schemas import TABLES
 
 ARROW_TYPES = {
@@ -43,6 +45,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def started_together(request, test: Callable, job: Callable) -> Iterator[dict[tuple, Future]]:
+    """Start ``job`` for the parameters of every selected case of ``test``.
+
+    On tiny tables a case mostly waits for Spark to plan, so running the cases at once saves minutes.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        yield {tuple(case[name] for name in sorted(case)): pool.submit(job, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(table: DataFrame) -> str:
     """The plan that Spark starts out with."""
     return table._jdf.queryExecution().executedPlan().toString()

@@ -24,6 +24,9 @@ def test_from_raw_csv_to_ranking(run, tiny_dir, tmp_path):
     assert "rare_tokens" in run("profile", english)
     assert "f1_macro" in run("train", english, work, "--model", "org/first", "--design", "naive-bayes")
     assert "org-first_results" in run("evaluate", english, checkpoint, work / "report")
+    assert "best" in run("evaluate-sweep", english, work / "results", work / "report", "--held-out")
+    alone, in_the_sweep = pd.read_parquet(work / "report").accuracy
+    assert alone == in_the_sweep
     assert "worst" in run("rank", work / "report", "-k", 1)
     run("predict", english, checkpoint, "--save", tmp_path / "predictions")
     assert set(pd.read_parquet(tmp_path / "predictions").prediction) == {0, 1}

@@ -7,7 +7,7 @@ import pytest
 from corpuslab.operators import evaluation
 from corpuslab.operators.balance import class_weights
 from corpuslab.operators.frames import literal_frame
-from corpuslab.operators.scores import with_prediction
+from corpuslab.operators.scores import agreement, with_prediction
 from tests.helpers import assert_same_rows
 
 
@@ -56,3 +56,9 @@ def test_the_loss_stays_finite_and_is_divided_by_the_summed_weights(spark):
 def test_the_greatest_of_equally_good_thresholds_is_chosen(spark):
     rows = scored(spark, [(1, -1.0), (0, -2.0), (0, -3.0), (1, -4.0)])
     assert_same_rows(evaluation.best_threshold(rows, ["model"]), [("m", -1.0, 1, 0, 1, 2 / 3, 0.0)])
+
+
+def test_agreement_among_very_many_models_lists_only_those_that_share_a_post(spark):
+    votes = [(f"m{post + side:04d}", post, side) for post in range(2000) for side in (0, 1)]
+    table = agreement(literal_frame(spark, votes, "model_name string, row_id bigint, prediction int"))
+    assert_same_rows(table, [(f"m{post:04d}", f"m{post + 1:04d}", 1, 0, 0, 1, 0, 0.0) for post in range(2000)])

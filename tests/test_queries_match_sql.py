@@ -20,7 +20,7 @@ from corpuslab.queries import (
     vocabulary,
     vocabulary_sql,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, started_together
 
 SQL_OF_QUERY = {
     preparation.clean_train_corpus: preparation_sql.CLEAN_TRAIN_SETS,
@@ -92,9 +92,21 @@ def name_of(query) -> str:
     return query.__name__
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(folder, query) -> None:
+        assert_matches_sql(query(spark, folders[folder]), SQL_OF_QUERY[query], folders[folder])
+
+    with started_together(request, test_query_matches_its_sql, compare) as running:
+        yield running
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("query", SQL_OF_QUERY, ids=name_of)
-def test_query_matches_its_sql(spark, on_every_folder, query):
-    on_every_folder(lambda data_dir: assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir))
+def test_query_matches_its_sql(comparisons, folder, query):
+    comparisons[folder, query].result()
 
 
 @pytest.mark.parametrize("query", USING_LOOKUPS, ids=name_of)

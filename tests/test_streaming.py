@@ -15,7 +15,7 @@ from corpuslab.sources.tables import load_table
 from corpuslab.streaming.posts import ClassBalanceStream, CleaningStream, ProfileStream, ScoringStream, TokenCountStream
 from corpuslab.streaming.scores import HourlyPredictionsStream, ModelMetricsStream
 from corpuslab.streaming.stored_table import StoredTable
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_matches_sql, rows_of, started_together
 
 
 def scoring_stream(spark, output_dir, data_dir):
@@ -51,17 +51,29 @@ def deliver(data_dir: str, table: str, arrivals: Path, thirds: list[int]) -> Non
         pq.write_table(rows.take(shares[third]), arrivals / f"{third}.parquet")
 
 
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+
+    def run_with_a_stop(name):
+        make_job, table, _ = JOBS[name]
+        arrivals, output = folder / f"{name}-arrivals", folder / name
+        deliver(awkward_dir, table, arrivals, [0, 1])
+        assert not make_job(spark, str(output), awkward_dir).run(str(arrivals), files_per_batch=1).isEmpty()
+
+        # Without its commit record Spark takes the second batch for unfinished and runs it again.
+        (output / "progress" / "commits" / "1").unlink()
+        deliver(awkward_dir, table, arrivals, [2])
+        return make_job(spark, str(output), awkward_dir).run(str(arrivals))
+
+    with started_together(request, test_a_stop_neither_loses_nor_repeats_rows, run_with_a_stop) as running:
+        yield running
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_a_stop_before_the_commit_neither_loses_nor_repeats_rows(spark, awkward_dir, tmp_path, name):
-    make_job, table, sql = JOBS[name]
-    arrivals, output = tmp_path / "arrivals", tmp_path / "output"
-    deliver(awkward_dir, table, arrivals, [0, 1])
-    assert not make_job(spark, str(output), awkward_dir).run(str(arrivals), files_per_batch=1).isEmpty()
-
-    # Without its commit record Spark takes the second batch for unfinished and runs it again.
-    (output / "progress" / "commits" / "1").unlink()
-    deliver(awkward_dir, table, arrivals, [2])
-    assert_matches_sql(make_job(spark, str(output), awkward_dir).run(str(arrivals)), sql, awkward_dir)
+def test_a_stop_neither_loses_nor_repeats_rows(interrupted_runs, awkward_dir, name):
+    *_, sql = JOBS[name]
+    assert_matches_sql(interrupted_runs[(name,)].result(), sql, awkward_dir)
 
 
 @pytest.mark.parametrize("name", ["metrics", "hourly"])
