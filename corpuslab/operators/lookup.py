@@ -1,19 +1,20 @@
 """Join many rows to a lookup table when some keys, such as common tokens, hold a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslab.operators.frames import literal_frame
+from corpuslab.operators.frames import cached
 from corpuslab.settings import SEED
+from corpuslab.sources.scratch import staged
 
 BROADCAST_SETTING = "spark.corpuslab.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 
 _BYTES_PER_VALUE = 16
 _HOT_KEY_SAMPLE = 0.01
+_MAX_HOT_KEYS = 1 << 20
 _SLICES_PER_PARTITION = 4
 
 
@@ -30,36 +31,42 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join of ``rows`` to ``table``.
+    """An inner or left join of ``rows`` to ``table``, done in the first of three ways that the measured sizes allow.
 
-    A table that is measured to be small is broadcast. A larger one is joined by shuffle, with the rows of each
-    hot key dealt over as many tasks as its share calls for. Both ways give the same rows.
+    1. The table is broadcast.
+    2. Its part for the hot keys is broadcast, and only the rows of the other keys are shuffled.
+    3. All rows are shuffled, those of a hot key over as many tasks as its share calls for.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
+    keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
+        return rows.join(F.broadcast(table), keys, how)
 
     hot_keys = F.broadcast(_hot_keys(rows, keys))
 
-    def with_slices(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "left").fillna({"_slices": 1})
+    def against_hot_keys(side: DataFrame, kind: str) -> DataFrame:
+        return side.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", kind).drop("_key")
 
-    dealt = with_slices(rows).select(*rows.columns, F.pmod(F.hash(*rows.columns), "_slices").alias("_salt"))
-    copies = with_slices(table).select(*table.columns, F.expr("explode(sequence(0, _slices - 1)) AS _salt"))
-    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+    hot_part = against_hot_keys(table, "semi")
+    if fits_broadcast(hot_part):
+        in_place = against_hot_keys(rows, "semi").join(F.broadcast(hot_part), keys, how)
+        return in_place.unionByName(against_hot_keys(rows, "anti").join(table, keys, how))
+
+    slices = F.coalesce("_slices", F.lit(1))
+    dealt = against_hot_keys(rows, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
+    copies = against_hot_keys(table, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.drop("_slices").join(copies.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that would overfill a task, at most a few per shuffle partition, and their slice counts.
+    """The hash of each key with at least a ``1 / _MAX_HOT_KEYS`` share of the rows, and the tasks that it needs.
 
-    The shares are estimated from a sample. They decide only how evenly the work is spread, never the result.
+    The shares are estimated from a sample. They decide only how the work is spread, never the result.
     """
-    spark = rows.sparkSession
-    slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(F.xxhash64(*keys).alias("_key")).sample(fraction=_HOT_KEY_SAMPLE, seed=SEED)
-    commonest = sample.rollup("_key").count().orderBy(F.desc("count"), "_key").limit(slices + 1).collect()
-    counts = dict(commonest)
-    total = counts.pop(None, 0)
-    hot = [(key, math.ceil(slices * count / total)) for key, count in counts.items()]
-    return literal_frame(spark, hot, "_key bigint, _slices int")
+    with cached(sample.groupBy("_key").count()) as counts:
+        total = counts.agg(F.sum("count")).first()[0] or 1
+        hot = counts.where(F.col("count") >= total / _MAX_HOT_KEYS)
+        return staged(hot.selectExpr("_key", f"int(ceil(count / {total} * {slices})) AS _slices"), "hot-keys")

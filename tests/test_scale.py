@@ -73,6 +73,16 @@ def test_a_hot_key_is_dealt_over_many_tasks_when_the_table_is_large(spark, no_br
         assert_same_rows(joined, rows.join(table, "key", how).select("key", "value", "id"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_rows_of_hot_keys_stay_in_place_when_their_part_of_the_table_is_small(spark, no_broadcasts, how):
+    rows = spark.range(60_000).selectExpr("id", "CASE WHEN id < 40000 THEN 7 WHEN id > 40009 THEN id END AS key")
+    table = spark.range(0, 60_000, 7).selectExpr("id AS key", "explode(array('a', 'b')) AS value")
+    with session_settings(spark, {BROADCAST_SETTING: "20000"}):
+        joined = lookup(rows, table, ["key"], how)
+    assert "SortMergeJoin" in physical_plan(joined) and "_salt" not in physical_plan(joined)
+    assert_same_rows(joined, rows.join(table, "key", how))
+
+
 def test_the_broadcast_check_measures_bytes_and_not_rows(spark):
     with session_settings(spark, {BROADCAST_SETTING: "1000"}):
         assert fits_broadcast(spark.range(10).selectExpr("'short' AS text"))
