@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslab.operators.frames import cached
@@ -18,16 +18,26 @@ _MAX_HOT_KEYS = 1 << 20
 _SLICES_PER_PARTITION = 4
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of numbers, strings and number arrays against ``BROADCAST_SETTING``."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    sizes = [f"{_BYTES_PER_VALUE * len(table.columns)}L"]
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets the library broadcast at once."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The size in memory of a table of numbers, strings, number arrays and structs of numbers."""
+    n_values = sum(1 + len(getattr(field.dataType, "fields", ())) for field in table.schema)
+    sizes = [f"{_BYTES_PER_VALUE * n_values}L"]
     for name, kind in table.dtypes:
         if kind == "string":
             sizes.append(f"coalesce(octet_length(`{name}`), 0)")
         elif kind.startswith("array"):
             sizes.append(f"coalesce(array_size(`{name}`), 0) * {_BYTES_PER_VALUE}L")
-    return (table.agg(F.expr(f"sum({' + '.join(sizes)})")).first()[0] or 0) <= limit
+    return table.agg(F.expr(f"sum({' + '.join(sizes)})")).first()[0] or 0
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table against ``BROADCAST_SETTING``."""
+    return measured_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -39,6 +39,18 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, as other libraries need it to reach the same place."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names of a folder's entries that match a glob pattern; none if it is not a folder."""
     system, location = _locate(spark, folder)
