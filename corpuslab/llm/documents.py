@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.operators.lookup import broadcast_limit, measured_bytes
@@ -29,18 +29,18 @@ def keyed_texts(documents: DataFrame, *others: Column | str) -> DataFrame:
     return documents.select(document_key(documents).alias("key"), whole_text(documents).alias("text"), *others)
 
 
-def broadcast_budget(spark: SparkSession) -> int:
-    """The most bytes that an operator of this package broadcasts at once."""
-    return min(broadcast_limit(spark), MAX_BROADCAST_BYTES)
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure one side of a join. If it is small it is broadcast; otherwise both sides are shuffled."""
+    limit = min(broadcast_limit(stored.sparkSession), MAX_BROADCAST_BYTES)
+    return F.broadcast(stored) if measured_bytes(stored) <= limit else stored
 
 
 def join_side(table: DataFrame, name: str) -> DataFrame:
-    """Store and measure ``table`` for a join. If it is small it is broadcast; otherwise both sides are shuffled.
+    """Store ``table``, then ``broadcast_if_small``.
 
     A stored table is shuffled afresh, which lets adaptive execution split the other side's hot keys over many tasks.
     """
-    stored = staged(table, name)
-    return F.broadcast(stored) if measured_bytes(stored) <= broadcast_budget(table.sparkSession) else stored
+    return broadcast_if_small(staged(table, name))
 
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -7,12 +7,15 @@ that two runs can be compared row by row.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslab.llm import pii
+from corpuslab.llm import pii, toxicity
 from corpuslab.llm.decontamination import find_contamination
+from corpuslab.llm.kneser_ney import train_kneser_ney
 from corpuslab.llm.line_dedup import remove_repeated_chunks
+from corpuslab.llm.near_dedup import find_near_duplicates
 from corpuslab.llm.packing import pack_documents
+from corpuslab.llm.perplexity import judge_by_perplexity
 from corpuslab.llm.quality_rules import judge_quality
-from corpuslab.llm.tables import load_documents, load_table
+from corpuslab.llm.tables import labelled_texts, load_documents, load_table, trusted_texts
 from corpuslab.llm.token_files import read_token_files, write_token_files
 from corpuslab.llm.tokenizer import load_vocabulary
 from corpuslab.sources.scratch import scratch_path
@@ -50,6 +53,27 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity under a model that never saw the labels of the ``held_out`` quarter."""
+    documents, held_out = load_documents(spark, data_dir), F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    examples = labelled_texts(documents, load_table(spark, data_dir, "labels").where(~held_out), "toxic")
+    scored = toxicity.train_toxicity_model(examples).score(documents)
+    predicted = (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted)
+
+
+def quality_by_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled good, its language's threshold, and the verdict."""
+    documents = load_documents(spark, data_dir)
+    model = train_kneser_ney(trusted_texts(documents, load_table(spark, data_dir, "labels")))
+    return judge_by_perplexity(documents, model).drop("key")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share 80% of their four-word shingles, and whether it is its first."""
+    return find_near_duplicates(load_documents(spark, data_dir), shingle_words=4).drop("key")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the number of spans of each core kind, a checksum of these, and all spans as ``kind:start:end``."""
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpuslab.llm.documents import broadcast_if_small
 from corpuslab.sources import files
 from corpuslab.sources.tables import read_table, table_path
 
@@ -25,3 +26,14 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, cores = load_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
     is_small = files.total_bytes(spark, table_path(data_dir, "documents")) < cores * _SMALLEST_SPLIT_BYTES
     return documents.repartition(cores) if is_small else documents
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """The ``text`` of each document that has a value in ``column`` of ``labels``, with that value as ``label``."""
+    known = labels.select("doc_id", labels[column].alias("label")).dropna()
+    return documents.select("doc_id", "text").join(broadcast_if_small(known), "doc_id").drop("doc_id")
+
+
+def trusted_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts of the documents that are labelled as of good quality."""
+    return labelled_texts(documents, labels.where("quality = 1"), "quality")
