@@ -16,7 +16,9 @@ from corpuslab.sources.scratch import staged
 
 QUANTILES = (0.25, 0.75)
 FENCE = 3.0
-MIN_RATIO = 1.5
+MIN_RATIO = 1.2
+# About what one long name, number or code costs, in nats.
+ALLOWANCE = 100.0
 MAX_HOT_NGRAMS = 1 << 20
 
 # Costs are whole numbers of this many per nat, so their sum is the same however it is split up.
@@ -25,7 +27,7 @@ _BINS_PER_NAT = 1000
 
 
 def perplexities(documents: DataFrame, model: KneserNeyModel, max_hot_ngrams: int = MAX_HOT_NGRAMS) -> DataFrame:
-    """``key``, ``doc_id``, ``lang`` and the ``perplexity`` per byte of every row; null for a null or empty text.
+    """``key``, ``doc_id``, ``lang``, ``n_ngrams`` and ``perplexity`` per byte of each row; null for one without text.
 
     The distinct n-grams of the corpus are joined with the model's shards to get their costs. The commonest, at most
     ``max_hot_ngrams``, would be hot keys in a join with the documents, so their costs are sent to the tasks instead.
@@ -42,7 +44,8 @@ def perplexities(documents: DataFrame, model: KneserNeyModel, max_hot_ngrams: in
     cold = partial.select("serial", F.explode("cold_ngrams").alias("ngram")).join(costs.where(~is_hot), "ngram")
     summed = partial.join(cold.groupBy("serial").agg(F.sum("cost").alias("cold_cost")), "serial", "left")
     mean_cost = f"(hot_cost + coalesce(cold_cost, 0)) / n_ngrams / {_COST_UNITS}"
-    return summed.selectExpr("key", "key.doc_id", "lang", f"if(n_ngrams > 1, exp({mean_cost}), NULL) AS perplexity")
+    perplexity = f"if(n_ngrams > 1, exp({mean_cost}), NULL) AS perplexity"
+    return summed.selectExpr("key", "key.doc_id", "lang", "n_ngrams", perplexity)
 
 
 def language_thresholds(
@@ -65,7 +68,8 @@ def language_thresholds(
         return F.exp(F.min(F.when(F.col("share") >= level, F.col("bin"))) / _BINS_PER_NAT)
 
     lower, upper = map(quantile, quantiles)
-    return histogram.groupBy("lang").agg((upper * F.greatest((upper / lower) ** fence, F.lit(min_ratio))).alias("threshold"))
+    threshold = upper * F.greatest((upper / lower) ** fence, F.lit(min_ratio))
+    return histogram.groupBy("lang").agg(threshold.alias("threshold"))
 
 
 def judge_by_perplexity(
@@ -74,16 +78,20 @@ def judge_by_perplexity(
     quantiles: tuple[float, float] = QUANTILES,
     fence: float = FENCE,
     min_ratio: float = MIN_RATIO,
+    allowance: float = ALLOWANCE,
 ) -> DataFrame:
     """``perplexities`` with the ``threshold`` of each row's language, and ``kept`` for rows that do not exceed it.
 
+    A whole text may cost ``allowance`` more than the threshold permits, so one odd word cannot condemn a short one.
+
     Rows without a language form one of their own. Null and empty texts are not kept. Equal texts of one language,
     repeated rows among them, get the same verdict, and a tie with the threshold is kept.
     """
     scored = staged(perplexities(documents, model), "perplexities")
     thresholds = language_thresholds(scored, quantiles, fence, min_ratio).toDF("language", "threshold")
     judged = scored.join(join_side(thresholds, "thresholds"), F.expr("lang <=> language"), "left").drop("language")
-    return judged.withColumn("kept", F.expr("coalesce(perplexity <= threshold, false)"))
+    excess = F.col("n_ngrams") * F.log(F.col("perplexity") / F.col("threshold"))
+    return judged.withColumn("kept", F.coalesce(excess <= allowance, F.lit(False)))
 
 
 def _highest_cold_count(ngrams: DataFrame, max_hot: int) -> int:
