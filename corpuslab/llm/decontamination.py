@@ -77,9 +77,9 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         return F.transform(indexes(count), lambda start: F.slice(words, start + 1, window_words))
 
     windows = F.explode(let(_words(whole_text(benchmark)), windows_of))
-    return benchmark.select(benchmark["item_id"].cast("string"), windows.alias("words")).selectExpr(
-        "item_id", "xxhash64(words) AS hash", "size(words) AS length", "array_join(words, ' ') AS wording"
-    )
+    rows = benchmark.select(benchmark["item_id"].cast("string"), windows.alias("words"))
+    described = {"hash": F.xxhash64("words"), "length": F.size("words"), "wording": F.array_join("words", " ")}
+    return rows.withColumns(described).drop("words")
 
 
 def _scan(documents: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
