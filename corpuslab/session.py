@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -28,8 +29,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def run_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run ``job`` for every item at once, so that one job's tasks fill the cores that another leaves idle.
 
-    Results keep the order of ``items``. The jobs inherit the caller's job group and tags.
+    Results keep the order of ``items``. The jobs inherit the caller's job group, tags and context variables.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

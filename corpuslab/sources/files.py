@@ -2,9 +2,10 @@
 
 import json
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _READ_CHUNK_BYTES = 16 << 20
 
@@ -45,12 +46,32 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def temporary_space(spark: SparkSession) -> str:
+    """The folder for temporary files on the session's default file system."""
+    system, location = _locate(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+    return system.makeQualified(location).toString()
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for ``scan``. The names never leave the JVM."""
+    spark = scan.sparkSession
+    names = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark).toDF("uri")
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
+def partition_name(spark: SparkSession, column: str, value: str) -> str:
+    """The name of the folder into which Spark writes the rows with this value of a partition column."""
+    naming = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return naming.getPartitionPathString(column, value)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names of a folder's entries that match a glob pattern; none if it is not a folder."""
     system, location = _locate(spark, folder)
@@ -109,6 +130,28 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
     write_bytes(spark, path, json.dumps(content, sort_keys=True).encode())
 
 
+def append_lines(spark: SparkSession, path: str, sources: Iterable[str], first_line: str) -> None:
+    """Stream the text files ``sources`` onto the end of ``path``, which is created with ``first_line`` if absent.
+
+    Carrying a file on needs a file system that can append, which most object stores cannot.
+    """
+    system, location = _locate(spark, path)
+    # The checksum layer over a local disk cannot append.
+    for below in (system.getUri().getScheme() == "file" and system.getChildFileSystems()) or ():
+        system = below
+    opening = f"{first_line}\n".encode()
+    if size := system.exists(location) and system.getFileStatus(location).getLen():
+        with closing(system.open(location)) as earlier:
+            earlier.seek(size - 1)
+            opening = b"" if earlier.read() == ord("\n") else b"\n"
+    with closing(system.append(location) if system.exists(location) else system.create(location, False)) as target:
+        target.write(opening)
+        for source in sources:
+            source_system, source_location = _locate(spark, source)
+            with closing(source_system.open(source_location)) as stream:
+                stream.transferTo(target)
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder. Only for folders that the caller created earlier in the same run."""
     system, location = _locate(spark, folder)

@@ -1,22 +1,33 @@
 """Working space in the shared folder named by ``spark.checkpoint.dir``, which outlives any executor."""
 
-import tempfile
+import re
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpuslab.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SINGLE_PROCESS = re.compile(r"local(\[.*\])?")
+_staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared folder. Only a session on a single machine may go without, and gets a temporary one."""
+    """The session's shared folder; if it names none, one in the temporary space of its default file system.
+
+    Raises ``RuntimeError`` if that would be a local disk which separate executors cannot share.
+    """
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    fallback = files.temporary_space(spark)
+    if fallback.startswith("file:") and not _SINGLE_PROCESS.fullmatch(context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="corpuslab-"))
-    return context.getCheckpointDir()
+    return f"{fallback}/corpuslab-{context.applicationId}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -24,12 +35,35 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def staged(table: DataFrame, name: str) -> DataFrame:
+def staged(table: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Compute ``table`` once and read it back from the shared folder.
 
-    For costly results that several branches use. Unlike a cache, it survives lost executors and needs no release.
+    For costly results that several branches use. Unlike a cache, it survives lost executors. It stays until the
+    innermost block of ``temporary_tables`` around the call ends.
     """
     spark = table.sparkSession
     path = scratch_path(spark, name)
-    table.write.parquet(path)
+    table.write.partitionBy(*partition_by).parquet(path)
+    _staged_in_block.get([]).append(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the tables that were ``staged`` inside the block when it ends. Nothing may read them afterwards."""
+    made: list[str] = []
+    outer = _staged_in_block.set(made)
+    try:
+        yield made
+    finally:
+        _staged_in_block.reset(outer)
+        for path in made:
+            files.remove_own_folder(spark, path)
+
+
+def settled(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Stage the table that ``build`` returns, and remove those that were staged on the way to it."""
+    with temporary_tables(spark) as made:
+        result, path = staged(build(), name), made.pop()
+    _staged_in_block.get([]).append(path)
+    return result
