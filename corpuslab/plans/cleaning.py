@@ -6,10 +6,13 @@ leaves the other modes alone::
     train/by_language/language=en   train/all
     dev/by_language/language=en     dev/all
     by_label/language=en/polarity=positive
+
+A set without rows is written too, as a header alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from enum import StrEnum
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +22,10 @@ from corpuslab.operators.frames import stack
 from corpuslab.operators.ordering import with_ordinal
 from corpuslab.session import run_concurrently
 from corpuslab.settings import LANGUAGES
-from corpuslab.sources import versions
+from corpuslab.sources import files, versions
 from corpuslab.sources.csv_format import NULL_WORDS, csv_reader, write_csv
 from corpuslab.sources.schemas import RAW_POSTS, ddl
+from corpuslab.sources.scratch import temporary_tables
 from corpuslab.sources.tables import read_table
 
 COMBINED = "all"
@@ -66,12 +70,13 @@ def clean_corpus(
     Nothing is written if the input or one of its columns is missing.
     """
     mode = Mode(mode)
-    posts = drop_metadata(read_table(spark, input_path, RAW_POSTS, NULL_WORDS))
-    if mode is Mode.BY_LABEL:
-        write_label_sets(posts, output_dir, languages, file_format)
-        return read_label_sets(spark, output_dir)
-    write_clean_sets(posts, output_dir, mode, languages, file_format)
-    return read_clean_sets(spark, output_dir, mode)
+    with temporary_tables(spark):
+        posts = drop_metadata(read_table(spark, input_path, RAW_POSTS, NULL_WORDS))
+        if mode is Mode.BY_LABEL:
+            write_label_sets(posts, output_dir, languages, file_format)
+            return read_label_sets(spark, output_dir)
+        write_clean_sets(posts, output_dir, mode, languages, file_format)
+        return read_clean_sets(spark, output_dir, mode)
 
 
 def write_clean_sets(
@@ -84,8 +89,8 @@ def write_clean_sets(
     """Write one set per language, and a combined set with the rows of every language. Nothing is shuffled."""
     spark = posts.sparkSession
     sets = {
-        BY_LANGUAGE: (in_languages(posts, languages), ["language"]),
-        COMBINED: (posts if mode.keeps_language else posts.drop("language"), []),
+        BY_LANGUAGE: (in_languages(posts, languages), {"language": languages}),
+        COMBINED: (posts if mode.keeps_language else posts.drop("language"), {}),
     }
     notes = {name: _describe(rows, file_format) for name, (rows, _) in sets.items()}
     with versions.new_version(spark, f"{output_dir}/{mode}", notes) as folder:
@@ -105,8 +110,8 @@ def write_label_sets(
     posts: DataFrame, output_dir: str, languages: Sequence[str] = LANGUAGES, file_format: Format = Format.CSV
 ) -> None:
     """Write each language's positive and negative posts as sets of their own, numbered from 0 in file order."""
-    keys = ["language", "polarity"]
-    numbered = with_ordinal(with_polarity(with_class_label(in_languages(posts, languages))), keys)
+    keys = {"language": languages, "polarity": ("positive", "negative")}
+    numbered = with_ordinal(with_polarity(with_class_label(in_languages(posts, languages))), list(keys))
     numbered = numbered.select("ordinal", *(name for name in numbered.columns if name != "ordinal"))
     notes = _describe(numbered, file_format)
     with versions.new_version(posts.sparkSession, f"{output_dir}/{Mode.BY_LABEL}", notes) as folder:
@@ -123,11 +128,17 @@ def _describe(rows: DataFrame, file_format: Format) -> dict:
     return {"format": Format(file_format), "schema": ddl(dict(rows.dtypes))}
 
 
-def _write(rows: DataFrame, partition_by: Sequence[str], path: str, file_format: Format) -> None:
+def _write(rows: DataFrame, sets: Mapping[str, Sequence[str]], path: str, file_format: Format) -> None:
+    """Write a folder for every combination of the values that ``sets`` lists for its columns."""
     if file_format == Format.CSV:
-        write_csv(rows, path, partition_by)
+        write_csv(rows, path, list(sets))
     else:
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.partitionBy(*sets).parquet(path)
+    spark = rows.sparkSession
+    for values in product(*sets.values()):
+        folder = "/".join([path, *(files.partition_name(spark, *pair) for pair in zip(sets, values))])
+        if not files.exists(spark, folder):
+            _write(rows.drop(*sets).limit(0), {}, folder, file_format)
 
 
 def _read(spark: SparkSession, path: str, description: dict) -> DataFrame:

@@ -13,7 +13,7 @@ from corpuslab.session import run_concurrently
 from corpuslab.settings import LANGUAGES
 from corpuslab.sources import versions
 from corpuslab.sources.deliveries import read_deliveries, with_typed_fields
-from corpuslab.sources.scratch import staged
+from corpuslab.sources.scratch import staged, temporary_tables
 
 _MODES = (Mode.TRAIN, Mode.DEV)
 
@@ -31,9 +31,9 @@ def ingest_deliveries(spark: SparkSession, input_path: str, output_dir: str) ->
 
     The rejected files are listed in ``outcome=rejected`` by the same write, so each file is parsed once.
     """
-    rows = with_typed_fields(read_deliveries(spark, input_path).rows())
-    rows = rows.withColumn("outcome", F.expr("if(reason IS NULL, 'accepted', 'rejected')"))
-    with versions.new_version(spark, output_dir) as folder:
+    with temporary_tables(spark), versions.new_version(spark, output_dir) as folder:
+        rows = with_typed_fields(read_deliveries(spark, input_path).rows())
+        rows = rows.withColumn("outcome", F.expr("if(reason IS NULL, 'accepted', 'rejected')"))
         rows.write.partitionBy("outcome").parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     return Intake(
@@ -54,16 +54,18 @@ def clean_deliveries(
     Files whose name starts with "dev" go to the dev sets. Every record keeps its ``path`` and ``record_no``, and
     its fields as they were delivered. ``accepted`` counts what each set holds.
     """
-    rows = staged(drop_metadata(read_deliveries(spark, input_path).rows()), "delivered-records")
-    rejected = rows.where("reason IS NOT NULL").select("path", "reason")
-    versions.publish_table(rejected, f"{output_dir}/rejected")
-    records = rows.where("reason IS NULL").drop("reason")
     mode_of_file = F.expr(f"if(startswith(substring_index(path, '/', -1), 'dev'), '{Mode.DEV}', '{Mode.TRAIN}')")
+    with temporary_tables(spark):
+        rows = staged(drop_metadata(read_deliveries(spark, input_path).rows()), "delivered-records")
+        rejected = rows.where("reason IS NOT NULL").select("path", "reason")
+        rejected_folder = versions.publish_table(rejected, f"{output_dir}/rejected")
+        records = rows.where("reason IS NULL").drop("reason")
 
-    def write(mode: Mode) -> None:
-        write_clean_sets(records.where(mode_of_file == mode.value), output_dir, mode, languages, file_format)
+        def write(mode: Mode) -> None:
+            write_clean_sets(records.where(mode_of_file == mode.value), output_dir, mode, languages, file_format)
 
-    run_concurrently(spark, write, _MODES)
+        run_concurrently(spark, write, _MODES)
+    rejected = spark.read.schema(rejected.schema).parquet(rejected_folder)
     return Intake(_count_sets(spark, output_dir, languages), rejected)
 
 

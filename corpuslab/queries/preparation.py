@@ -10,7 +10,8 @@ from corpuslab.plans.cleaning import Mode, clean_corpus
 from corpuslab.plans.ingestion import clean_deliveries, ingest_deliveries
 from corpuslab.queries.inputs import each_language, english_posts
 from corpuslab.settings import MAIN_LANGUAGE
-from corpuslab.sources.deliveries import read_deliveries
+from corpuslab.sources import files
+from corpuslab.sources.deliveries import read_deliveries, unpack_deliveries
 from corpuslab.sources.scratch import scratch_path
 from corpuslab.sources.tables import load_table, load_texts, table_path
 
@@ -21,8 +22,12 @@ def validate_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all usable deliveries, stored as one typed table."""
-    return ingest_deliveries(spark, table_path(data_dir, "corpus_files"), scratch_path(spark, "ingested")).accepted
+    """The records of all usable deliveries, read as files in a folder and stored as one typed table."""
+    folder = scratch_path(spark, "deliveries")
+    unpack_deliveries(load_table(spark, data_dir, "corpus_files"), folder)
+    intake = ingest_deliveries(spark, folder, scratch_path(spark, "ingested"))
+    files.remove_own_folder(spark, folder)
+    return intake.accepted
 
 
 def clean_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,24 @@
 """Raw corpus deliveries: headed CSV files of uneven quality, each accepted or rejected as a whole.
 
-Deliveries come as a folder of ``.csv`` files, or packed into a Parquet table ``(path, content)``, the usual way
-to store very many small files. Parsing is a plain map over the files; only oversized files need a shuffle.
+Deliveries come as a folder of ``.csv`` files, compressed or not, or packed into a Parquet table ``(path, content)``,
+the usual way to store very many small files. Parsing is a plain map over the files. Oversized and compressed ones
+are first cut into pieces, which go through the same parser.
 """
 
 import posixpath
-from collections.abc import Sequence
+import re
+import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpuslab.functions.csv_text import csv_fields, csv_records, ends_inside_quotes, unquote
-from corpuslab.operators.frames import literal_frame, spread, stack
+from corpuslab.functions.csv_text import csv_fields, csv_records, ends_inside_quotes, first_record, unquote
+from corpuslab.operators.frames import spread, stack
 from corpuslab.operators.lookup import lookup
 from corpuslab.settings import RAW_COLUMNS
 from corpuslab.sources import files, schemas
@@ -22,18 +27,26 @@ from corpuslab.sources.large_files import LINES_PER_BLOCK, cut_into_pieces
 from corpuslab.sources.scratch import staged
 
 WHOLE_FILE_BYTES = 32 << 20
+CSV_FILES = "*.[cC][sS][vV]{,.*}"
 
-_FILE_FILTER = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+# The endings of the files that Spark decompresses. Their size on disk says little about that of their text.
+_COMPRESSED = r"\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+# Folders and files that a scan of CSV_FILES finds; it passes over names that start with a dot or an underscore.
+_VISIBLE_CSV = re.compile(r"(?:[^/._][^/]*/)*[^/._][^/]*\.csv", re.IGNORECASE)
 # A file's status is the first of these that any of its pieces has.
-_PRECEDENCE = "find_in_set(status, 'missing_columns,open_quote,too_many_fields,ok,empty')"
+_PRECEDENCE = "find_in_set(status, 'missing_columns,extra_columns,open_quote,too_many_fields,ok,empty')"
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """CSV files that must all have ``columns``. Each of the ``pieces`` is a file, or part of one below its header."""
+    """CSV files that must all have ``columns``. Each of the ``pieces`` is a file, or part of one below its header.
+
+    If ``exact``, a file with further columns is rejected too, as "extra_columns".
+    """
 
     pieces: DataFrame
     columns: Sequence[str] = RAW_COLUMNS
+    exact: bool = False
 
     @classmethod
     def of_whole_files(cls, contents: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> Self:
@@ -78,32 +91,59 @@ class Deliveries:
         return values.toDF("path", "reason", "record_no", *self.columns)
 
     def _parsed(self) -> DataFrame:
-        return _parse(self.pieces, self.columns)
+        return _parse(self.pieces, self.columns, self.exact)
 
 
 def read_deliveries(
     spark: SparkSession,
     path: str,
-    columns: Sequence[str] = RAW_COLUMNS,
+    columns: Sequence[str] | None = RAW_COLUMNS,
+    pattern: str = CSV_FILES,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     lines_per_block: int = LINES_PER_BLOCK,
 ) -> Deliveries:
     """The deliveries at ``path``; raises ``FileNotFoundError`` if it is missing.
 
-    Files in a folder are named by their path below it. Those above ``whole_file_bytes`` are parsed by many tasks.
+    In a folder they are the files that match the glob ``pattern``, named by their path below it. Those above
+    ``whole_file_bytes`` are parsed by many tasks. Without ``columns``, all files must have the same ones.
     """
-    read = _read_packed if files.is_parquet(spark, files.require_path(spark, path)) else _read_folder
-    small_files, lines_of_large_files = read(spark, path, whole_file_bytes)
-    small = Deliveries.of_whole_files(small_files, columns)
-    if lines_of_large_files is None:
-        return small
-    pieces = cut_into_pieces(lines_of_large_files, lines_per_block)
-    return Deliveries(stack([small.pieces, _with_file_context(pieces, columns)]), columns)
+    if files.is_parquet(spark, files.require_path(spark, path)):
+        small, lines_of_large_files = _read_packed(spark, path, whole_file_bytes)
+    else:
+        small, lines_of_large_files = _read_folder(spark, path, pattern, whole_file_bytes)
+    large = [] if lines_of_large_files is None else [cut_into_pieces(lines_of_large_files, lines_per_block)]
+    if exact := columns is None:
+        columns = next(filter(None, map(_any_header, [small, *large])), [])
+    pieces = [Deliveries.of_whole_files(small).pieces, *(_with_file_context(each, columns, exact) for each in large)]
+    return Deliveries(stack(pieces), columns, exact)
 
 
-def has_large_files(spark: SparkSession, path: str, above_bytes: int) -> bool:
-    """Whether any ``.csv`` file at or below ``path`` is larger than ``above_bytes``."""
-    return not _whole_files(spark, path).where(f"length > {above_bytes}").isEmpty()
+def unpack_deliveries(packed: DataFrame, folder: str) -> None:
+    """Write each row ``(path, content)`` as a file below the new ``folder``, which executors reach by ``pyarrow.fs``.
+
+    Fails on a path that leaves the folder or that a later scan would pass over.
+    """
+    spark = packed.sparkSession
+    if files.exists(spark, folder):
+        raise FileExistsError(f"{folder!r} already exists")
+    uri = files.full_uri(spark, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        # A file gets its name only when it is whole, so a repeated task cannot leave half of one.
+        draft = f"{root}/.{uuid.uuid4().hex}"
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                if not _VISIBLE_CSV.fullmatch(path):
+                    raise ValueError(f"{path!r} is not the relative path of a visible .csv file")
+                system.create_dir(posixpath.dirname(f"{root}/{path}"))
+                with system.open_output_stream(draft) as stream:
+                    stream.write(content.as_buffer())
+                system.move(draft, f"{root}/{path}")
+        yield from ()
+
+    spread(packed.select(*schemas.DELIVERIES), "path").mapInArrow(write, "path string").collect()
+    files.write_bytes(spark, f"{folder}/_SUCCESS", b"")
 
 
 def with_typed_fields(records: DataFrame) -> DataFrame:
@@ -111,10 +151,6 @@ def with_typed_fields(records: DataFrame) -> DataFrame:
     return with_nulls(records, RAW_COLUMNS).withColumn("label", whole_number("label"))
 
 
-def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").options(**_FILE_FILTER).load(path)
-
-
 def _read_packed(spark: SparkSession, path: str, whole_file_bytes: int) -> tuple[DataFrame, DataFrame | None]:
     """The small files ``(path, content)``, and the lines of the large ones if there are any."""
     packed = schemas.require_columns(spark.read.parquet(path), schemas.DELIVERIES, repr(path))
@@ -126,22 +162,37 @@ def _read_packed(spark: SparkSession, path: str, whole_file_bytes: int) -> tuple
     return small, large.selectExpr("path", "0L AS split_start", lines)
 
 
-def _read_folder(spark: SparkSession, path: str, whole_file_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+def _read_folder(
+    spark: SparkSession, path: str, pattern: str, whole_file_bytes: int
+) -> tuple[DataFrame, DataFrame | None]:
     """``_read_packed`` for files that lie in a folder."""
     folder = files.absolute_path(spark, path)
     folder = folder if files.is_folder(spark, path) else posixpath.dirname(folder)
-    found, name = _whole_files(spark, path), _path_below(folder, "_metadata.file_path")
-    content = F.expr("make_valid_utf8(string(content)) AS content")
+    chosen = {"recursiveFileLookup": True, "pathGlobFilter": pattern}
+    found, name = spark.read.load(path, "binaryFile", **chosen), _path_below(folder, "_metadata.file_path")
+    is_large = (F.col("_metadata.file_size") > whole_file_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED)
+    n_scanned, n_large = found.select(is_large.alias("large")).selectExpr("count(*)", "count_if(large)").first()
+
+    small = found.where(~is_large).select(name, F.expr("make_valid_utf8(string(content)) AS content"))
     # A scan skips files of zero bytes, but they are deliveries too.
-    listed = literal_frame(spark, zip(found.inputFiles()), "uri string").select(_path_below(folder, "uri"))
-    blank = listed.join(found.select(name), "path", "anti").withColumn("content", F.lit(""))
-    small = stack([found.where(f"length <= {whole_file_bytes}").select(name, content), blank])
-    if found.where(f"length > {whole_file_bytes}").isEmpty():
+    if (listed := files.scanned_files(found)).count() > n_scanned:
+        blank = listed.select(_path_below(folder, "uri")).join(found.select(name), "path", "anti")
+        small = stack([small, blank.withColumn("content", F.lit(""))])
+    if not n_large:
         return small, None
-    text = spark.read.options(**_FILE_FILTER).text(path, lineSep="\n")
-    return small, text.where(f"_metadata.file_size > {whole_file_bytes}").select(
+    text = spark.read.options(**chosen).text(path, lineSep="\n")
+    lines = text.where(is_large).select(
         name, F.expr("_metadata.file_block_start AS split_start"), F.expr("make_valid_utf8(value) AS line")
     )
+    # An archive may hold no line at all. An empty line in front changes nothing, and makes sure it gets its verdict.
+    openings = found.where(is_large).select(name, F.expr("-1L AS split_start"), F.lit("").alias("line"))
+    return small, stack([openings, lines])
+
+
+def _any_header(pieces: DataFrame) -> list[str] | None:
+    records = pieces.select(first_record("content").alias("record")).where("record != ''")
+    found = records.select(F.transform(csv_fields("record"), unquote)).first()
+    return found and found[0]
 
 
 def _path_below(folder: str, uri: str) -> Column:
@@ -150,7 +201,7 @@ def _path_below(folder: str, uri: str) -> Column:
     return F.expr(f"substr({path}, {len(folder.rstrip('/')) + 2}) AS path")
 
 
-def _parse(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _parse(pieces: DataFrame, columns: Sequence[str], exact: bool) -> DataFrame:
     """Add the ``header``, the ``records`` as lists of still quoted fields, ``missing_columns`` and ``status``."""
     split = pieces.withColumn("lines", csv_records("content")).withColumns(
         {
@@ -160,18 +211,19 @@ def _parse(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
         }
     )
     missing = F.array_except(F.lit(list(columns)), F.expr("coalesce(header, array())"))
-    status = """CASE
+    status = f"""CASE
         WHEN header IS NULL THEN 'empty'
         WHEN size(missing_columns) > 0 THEN 'missing_columns'
+        WHEN {exact} AND size(header) > {len(set(columns))} THEN 'extra_columns'
         WHEN open_quote THEN 'open_quote'
         WHEN exists(records, fields -> size(fields) > size(header)) THEN 'too_many_fields'
         ELSE 'ok' END"""
     return split.withColumn("missing_columns", missing).withColumn("status", F.expr(status))
 
 
-def _with_file_context(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _with_file_context(pieces: DataFrame, columns: Sequence[str], exact: bool) -> DataFrame:
     """Tell each piece of a large file the whole file's status and how many records come before it."""
-    summaries = _parse(pieces, columns).selectExpr("path", "piece", "status", "size(records) AS n")
+    summaries = _parse(pieces, columns, exact).selectExpr("path", "piece", "status", "size(records) AS n")
     same_file = Window.partitionBy("path")
     context = summaries.select(
         "path",

@@ -1,30 +1,33 @@
 """Read Parquet and CSV tables, with their columns checked and typed before any work starts."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuslab.operators.cleaning import name_text_column
 from corpuslab.operators.frames import spread
 from corpuslab.operators.lookup import lookup
 from corpuslab.sources import deliveries, files, schemas, versions
-from corpuslab.sources.csv_format import csv_reader, whole_number, with_nulls
+from corpuslab.sources.csv_format import whole_number, with_nulls
 from corpuslab.sources.schemas import Schema, require_columns
-from corpuslab.sources.scratch import staged
+from corpuslab.sources.scratch import settled
 
 # At the head of a schema, these record a row's place in its source. Tables that lack theirs are numbered on reading.
 POSITION_COLUMNS = ("row_id", "line_id")
-# Spark reads a CSV file with multi-line fields in one task, so files beyond this size are cut up first.
-SINGLE_TASK_BYTES = 1 << 30
+# What Spark writes into the name of a folder whose rows have no value in a partition column.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema, null_words: Sequence[str] = ()) -> DataFrame:
     """The Parquet or headed CSV table at ``path``, with the columns of ``schema`` typed and any others kept.
 
     The text column may also be called ``question`` or ``Question``. In CSV, ``null_words`` read as null.
-    Raises ``FileNotFoundError`` for a missing path, ``MissingColumnsError`` for a missing column and
-    ``ValueError`` for a raw ``.csv`` file with an open quote or a record with too many fields.
+    Raises ``FileNotFoundError`` for a missing path and ``MissingColumnsError`` for a missing column.
+
+    Every file of a CSV table goes through the same parser, whatever its name, size or compression. If one has an
+    open quote, a record with too many fields or other columns than the rest, ``ValueError`` is raised.
     """
     location = versions.resolve(spark, path)
     if files.is_parquet(spark, location):
@@ -65,38 +68,35 @@ def _read_parquet(spark: SparkSession, location: str, schema: Schema) -> DataFra
 
 
 def _read_csv(spark: SparkSession, location: str, schema: Schema, null_words: Sequence[str]) -> DataFrame:
-    header = spark.read.text(location, lineSep="\n").first()
-    if header is None:
-        raise schemas.MissingColumnsError(f"{location!r} has no header")
-    table = csv_reader(spark, "\r\n" if header.value.endswith("\r") else "\n").csv(location)
-    position = _missing_position(table, schema)
-    require_columns(name_text_column(table), (name for name in schema if name != position), repr(location))
-
-    if _is_plain_csv(spark, location) and (position or deliveries.has_large_files(spark, location, SINGLE_TASK_BYTES)):
-        table = _numbered(_read_as_deliveries(spark, location, table.columns), position)
-    elif position:
-        # One task reads a file from start to end, so its records get consecutive serial numbers. Storing them
-        # fixes them against retries, and spares every later pass the CSV parser.
-        records = table.selectExpr("*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _serial")
-        table = _numbered(staged(records, "csv-records"), position)
-
-    table = name_text_column(table)
+    rows = settled(spark, lambda: _parse_files(spark, location), "csv-records")
+    broken, some_file = rows.selectExpr(
+        "min(struct(_file, _reason)) FILTER (WHERE _reason != 'empty')", "min(_file)"
+    ).first()
+    if broken:
+        raise ValueError(f"{broken['_file']!r} of {location!r} cannot be read: {broken['_reason']}")
+    in_folder_names = (name for name in re.findall("([^/=]+)=[^/]*/", some_file or "") if name not in rows.columns)
+    records = rows.where("_reason IS NULL").drop("_reason")
+    records = records.withColumns({name: _partition_value(name) for name in in_folder_names})
+
+    table = name_text_column(_numbered(records, _missing_position(records, schema)))
     fields = [name for name, kind in table.dtypes if kind == "string" and name in schema]
     numbers = {name: whole_number(name) for name in fields if schema[name] == "int"}
     return with_nulls(table, fields, null_words).withColumns(numbers)
 
 
-def _is_plain_csv(spark: SparkSession, location: str) -> bool:
-    """Compressed files, and folders whose names carry column values, are left to Spark's own reader."""
-    return files.first_data_file(spark, location).endswith(".csv") and not files.list_names(spark, location, "*=*")
+def _parse_files(spark: SparkSession, location: str) -> DataFrame:
+    found = deliveries.read_deliveries(spark, location, columns=None, pattern="*")
+    if not found.columns:
+        raise schemas.MissingColumnsError(f"{location!r} has no header")
+    if len({name.lower() for name in found.columns}) < len(found.columns):
+        raise ValueError(f"{location!r} has two columns of the same name")
+    names = (name or f"_c{place}" for place, name in enumerate(found.columns))
+    return found.rows().toDF("_file", "_reason", "_serial", *names)
 
 
-def _read_as_deliveries(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
-    rows = deliveries.read_deliveries(spark, location, columns).rows()
-    rows = staged(rows.toDF("_file", "_reason", "_serial", *columns), "csv-records")
-    if broken := rows.where("_reason IS NOT NULL").first():
-        raise ValueError(f"{broken['_file']!r} of {location!r} cannot be read: {broken['_reason']}")
-    return rows.drop("_reason")
+def _partition_value(name: str) -> Column:
+    escaped = F.regexp_extract("_file", f"(?:^|/){re.escape(name)}=([^/]*)/", 1)
+    return F.when(~escaped.isin("", _NULL_PARTITION), F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))))
 
 
 def _numbered(records: DataFrame, position: str | None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The cleaning job and the tables that it reads and writes."""
 
+import gzip
 from functools import partial
 from pathlib import Path
 
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from corpuslab.plans.cleaning import Format, Mode, clean_corpus, read_clean_sets, read_label_sets
 from corpuslab.plans.profiling import chart_corpus, profile_corpus
 from corpuslab.queries.preparation import preprocess_texts
-from corpuslab.sources import deliveries, tables, versions
+from corpuslab.session import run_concurrently
+from corpuslab.sources import deliveries, versions
 from corpuslab.sources.csv_format import csv_reader, write_csv
 from corpuslab.sources.deliveries import read_deliveries
 from corpuslab.sources.schemas import LABELLED_TEXTS, SCORES, TEXTS, MissingColumnsError
@@ -67,13 +69,19 @@ def test_one_language_set_is_a_corpus_of_its_own(spark, corpus, tmp_path, file_f
     english = read_table(spark, f"{tmp_path}/train/by_language/language=en", LABELLED_TEXTS)
     assert english.dtypes == list(LABELLED_TEXTS.items())
     assert rows_of(english) == [(0, "NA", 1)]
+    assert read_table(spark, f"{tmp_path}/train/by_language/language=fr", LABELLED_TEXTS).isEmpty()
+    every_set = read_table(spark, f"{tmp_path}/train/by_language", LABELLED_TEXTS)
+    assert rows_of(every_set.select("row_id", "language")) == [(0, "en"), (4, "ru")]
 
 
 def test_a_raw_csv_corpus_is_numbered_and_keeps_extra_columns(spark, tmp_path):
     header = "﻿label,text,note,language,id,file_name,origin,type,split"
     lines = [header, '1.0,"a\r\nb",x,en,,,,,', "yes,NA,y,en,,,,,"]
     (tmp_path / "raw.csv").write_bytes("\r\n".join(lines).encode())
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    staged_before = set(shared.iterdir())
     sets = clean_corpus(spark, str(tmp_path / "raw.csv"), str(tmp_path / "clean")).where("output = 'en'")
+    assert set(shared.iterdir()) == staged_before
     assert_same_rows(sets.select("row_id", "text", "label", "note"), [(0, "a\r\nb", 1, "x"), (1, None, None, "y")])
 
 
@@ -85,7 +93,6 @@ def test_csv_records_are_numbered_by_file_name_and_then_by_place(spark, tmp_path
 
 
 def test_a_csv_corpus_too_large_for_one_task_is_read_in_pieces(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "SINGLE_TASK_BYTES", 10)
     monkeypatch.setattr(deliveries, "read_deliveries", partial(read_deliveries, whole_file_bytes=10, lines_per_block=7))
     texts = [f"post {row}" + "\nmore" * (row % 4) for row in range(40)]
     pd.DataFrame({"row_id": range(40), "text": texts, "path": "kept"}).to_csv(tmp_path / "large.csv", index=False)
@@ -98,11 +105,41 @@ def test_a_compressed_csv_corpus_is_numbered_too(spark, tmp_path):
     assert rows_of(read_table(spark, str(tmp_path), TEXTS)) == [(0, "one\ntwo"), (1, "three")]
 
 
-def test_an_open_quote_cannot_swallow_the_rest_of_a_raw_corpus(spark, tmp_path):
-    # A file that is broken on purpose.
-    (tmp_path / "posts.csv").write_text('text\n"never closed\nsecond\nthird\n')
-    with pytest.raises(ValueError, match="open_quote"):
-        read_table(spark, str(tmp_path / "posts.csv"), TEXTS)
+@pytest.mark.parametrize(("suffix", "whole_file_bytes"), [(".csv", 1000), (".csv", 5), (".csv.gz", 1000)])
+def test_a_broken_file_is_refused_on_every_route(spark, tmp_path, monkeypatch, suffix, whole_file_bytes):
+    monkeypatch.setattr(deliveries, "read_deliveries", partial(read_deliveries, whole_file_bytes=whole_file_bytes))
+    # Files that are broken on purpose.
+    faults = {
+        'text\n"never closed\nsecond\nthird\n': "open_quote",
+        'row_id,text\n0,"never closed\n1,second\n': "open_quote",
+        "text\nhello, world\n": "too_many_fields",
+        "row_id,text,label\n0,hello, world,1\n": "too_many_fields",
+    }
+
+    def check(content: str) -> None:
+        path = tmp_path / f"{len(content)}{suffix}"
+        path.write_bytes(gzip.compress(content.encode()) if suffix.endswith(".gz") else content.encode())
+        with pytest.raises(ValueError, match=faults[content]):
+            read_table(spark, str(path), TEXTS)
+
+    run_concurrently(spark, check, faults)
+
+
+def test_a_mixed_folder_gives_all_rows_whichever_file_is_listed_first(spark, tmp_path):
+    def check(names: tuple[str, str]) -> None:
+        (folder := tmp_path / f"first-{len(names[0])}").mkdir()
+        for name, texts in zip(names, (["one", "two\nlines"], ["three", "four"])):
+            pd.DataFrame({"text": texts}).to_csv(folder / name, index=False)
+        assert rows_of(read_table(spark, str(folder), TEXTS)) == list(enumerate(["one", "two\nlines", "three", "four"]))
+
+    run_concurrently(spark, check, [("a.csv.gz", "b.csv"), ("a.txt", "b.csv.gz")])
+
+
+def test_files_with_different_columns_are_not_one_table(spark, tmp_path):
+    for name, content in {"a.csv": "text\none\n", "b.csv": "text,note\ntwo,lost\n"}.items():
+        (tmp_path / name).write_text(content)
+    with pytest.raises(ValueError, match="(missing|extra)_columns"):
+        read_table(spark, str(tmp_path), TEXTS)
 
 
 def test_scores_without_their_posts_ids_are_not_numbered(spark, awkward_dir, tmp_path):

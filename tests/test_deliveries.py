@@ -1,6 +1,7 @@
 """Parsing raw CSV deliveries, against Python's ``csv`` module."""
 
 import csv
+import gzip
 import io
 import re
 from collections import defaultdict
@@ -9,6 +10,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from corpuslab.operators.frames import literal_frame
 from corpuslab.plans.cleaning import Mode, read_clean_sets
@@ -16,7 +18,7 @@ from corpuslab.plans.ingestion import clean_deliveries, ingest_deliveries
 from corpuslab.queries import preparation
 from corpuslab.settings import LANGUAGES, RAW_COLUMNS
 from corpuslab.sources.csv_format import NULL_WORDS
-from corpuslab.sources.deliveries import Deliveries, read_deliveries
+from corpuslab.sources.deliveries import Deliveries, read_deliveries, unpack_deliveries
 from corpuslab.sources.schemas import RAW_POSTS
 from corpuslab.sources.tables import read_table
 from tests.awkward_data import FILES, HEADER
@@ -124,6 +126,20 @@ def test_a_folder_is_ingested_and_its_broken_files_are_listed(spark, tmp_path):
     assert_same_rows(corpus.select("row_id"), zip(range(intake.accepted.count())))
 
 
+def test_compressed_deliveries_get_their_verdict_too(spark, tmp_path):
+    contents = {f"{number}.CSV.gz": content for number, content in enumerate(FILES.values())}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(gzip.compress(content.encode()))
+    assert_same_rows(read_deliveries(spark, str(tmp_path)).verdicts(), expected_verdicts(contents))
+
+
+def test_unpacking_refuses_a_path_that_leaves_the_folder(spark, tmp_path):
+    packed = literal_frame(spark, [("data/../../escaped.csv", "")], "path string, content string")
+    with pytest.raises(PythonException, match="relative path"):
+        unpack_deliveries(packed, str(tmp_path / "folder"))
+    assert not (tmp_path / "escaped.csv").exists()
+
+
 @settings(max_examples=2)
 @given(st.lists(CONTENTS, min_size=60, max_size=60))
 def test_large_files_cut_into_pieces_give_the_same_rows(spark, tmp_path_factory, contents):
