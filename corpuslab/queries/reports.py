@@ -8,7 +8,7 @@ from corpuslab.operators import checkpoints, leaderboard
 from corpuslab.plans.evaluation import evaluate_listed_checkpoints, log_delivered_scores
 from corpuslab.queries.inputs import english_posts
 from corpuslab.settings import TOP_MODELS
-from corpuslab.sources.report import read_report, start_report
+from corpuslab.sources.report import extend_report, read_report, start_report
 from corpuslab.sources.scratch import scratch_path
 from corpuslab.sources.tables import load_table, load_texts, table_path
 
@@ -25,6 +25,15 @@ def append_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_report(spark, path)
 
 
+def export_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report as read back from one CSV file, which a first run creates and a second one carries on."""
+    report, path = _report(spark, data_dir), f"{scratch_path(spark, 'export')}/report.csv"
+    middle = report.selectExpr("coalesce(approx_percentile(line_id, 0.5), 0)").first()[0]
+    start_report(report.where(report.line_id <= middle), path)
+    extend_report(report.where(report.line_id > middle), path)
+    return read_report(spark, path).withColumnRenamed("line_id", "record_no")
+
+
 def best_and_worst_models(spark: SparkSession, data_dir: str, k: int = TOP_MODELS) -> DataFrame:
     """The ``k`` most and the ``k`` least accurate evaluations."""
     return leaderboard.best_and_worst(_report(spark, data_dir), k)

@@ -9,6 +9,11 @@ SELECT (SELECT coalesce(max(line_id), -1) FROM eval_report) + row_number() OVER
        model_name, {REPORT_METRICS}, 0 AS use_generation
 FROM (SELECT model_name, {CONFUSION_COUNTS} FROM {COUNTED_SCORES} GROUP BY ALL)"""
 
+REPORT_THROUGH_CSV = """
+SELECT row_number() OVER (ORDER BY line_id) - 1 AS record_no, nullif(model_name, '') AS model_name,
+       nullif(COLUMNS(* EXCLUDE (line_id, model_name, use_generation)), 'NaN'::DOUBLE), use_generation
+FROM eval_report"""
+
 BEST_AND_WORST_RUNS = """
 WITH runs AS (SELECT model_name, accuracy FROM eval_report WHERE model_name IS NOT NULL AND isfinite(accuracy))
 SELECT * FROM (

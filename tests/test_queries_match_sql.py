@@ -64,6 +64,7 @@ SQL_OF_QUERY = {
     scores.validation_metrics_by_step: scores_sql.VALIDATION_METRICS_BY_STEP,
     scores.best_saved_checkpoint: scores_sql.BEST_SAVED_CHECKPOINTS,
     reports.append_report_rows: reports_sql.EXTENDED_REPORT,
+    reports.export_csv_report: reports_sql.REPORT_THROUGH_CSV,
     reports.best_and_worst_models: reports_sql.BEST_AND_WORST_RUNS,
     reports.report_metric_summary: reports_sql.METRIC_SUMMARY,
     reports.generation_effect: reports_sql.GENERATION_GAIN,

@@ -1,5 +1,6 @@
 """Versioned outputs, scratch space and the evaluation report."""
 
+from math import inf, nan
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,10 +8,11 @@ import pytest
 
 from corpuslab.operators.frames import literal_frame
 from corpuslab.operators.leaderboard import best_and_worst
+from corpuslab.session import run_concurrently
 from corpuslab.sources import files, versions
 from corpuslab.sources.report import append_to_report, read_report, start_report
-from corpuslab.sources.schemas import REPORT_ROW, MissingColumnsError, ddl
-from corpuslab.sources.scratch import shared_folder, staged
+from corpuslab.sources.schemas import REPORT, REPORT_ROW, MissingColumnsError, ddl
+from corpuslab.sources.scratch import settled, shared_folder, staged, temporary_tables
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -50,10 +52,35 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged(spark.range(3), "ids").inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_a_block_removes_only_the_tables_that_it_staged(spark):
+    def is_stored(table) -> bool:
+        return files.exists(spark, table.inputFiles()[0])
+
+    earlier, on_the_way = staged(spark.range(3), "earlier"), []
+    with temporary_tables(spark):
+
+        def build():
+            on_the_way.extend(run_concurrently(spark, lambda name: staged(earlier, name), ["in-a-thread"]))
+            return on_the_way[0]
+
+        result = settled(spark, build, "result")
+        assert result.count() == 3 and not is_stored(on_the_way[0])
+    assert is_stored(earlier) and not is_stored(result)
+
+
+@pytest.mark.parametrize(
+    ("master", "space", "is_shared"),
+    [("yarn", "hdfs:/tmp", True), ("local[2]", "file:/tmp", True), ("local-cluster[2,1,900]", "file:/tmp", False)],
+)
+def test_separate_executors_never_fall_back_on_a_local_disk(monkeypatch, master, space, is_shared):
+    monkeypatch.setattr(files, "temporary_space", lambda spark: space)
+    context = SimpleNamespace(master=master, applicationId="1", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    if is_shared:
+        assert shared_folder(session) == f"{space}/corpuslab-1"
+    else:
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session)
 
 
 def test_appending_creates_the_report_and_never_rewrites_it(spark, tmp_path):
@@ -74,12 +101,22 @@ def test_a_row_without_all_report_columns_is_refused(spark, tmp_path):
 
 def test_a_csv_report_can_be_ranked_and_carried_on(spark, tmp_path):
     earlier, report = str(tmp_path / "earlier.csv"), str(tmp_path / "report")
-    Path(earlier).write_text(f"{','.join(REPORT_ROW)}\nlow,0.1,,,,,,,,0\nhigh,0.9,1,1,1,1,1,1,nan,1\ncut,0.5\n")
+    Path(earlier).write_text(f"{','.join(REPORT_ROW)}\nlow,0.1,,,,,,,,0\nhigh,0.9,1,1,1,1,1,1,nan,1\ncut,0.5")
     ranking = best_and_worst(read_report(spark, earlier), k=1)
     assert rows_of(ranking) == [("best", 1, "high", 0.9), ("worst", 1, "low", 0.1)]
-    with pytest.raises(ValueError, match="Parquet"):
-        append_to_report(report_rows(spark, "new"), earlier)
     start_report(read_report(spark, earlier), report)
-    append_to_report(report_rows(spark, "new"), report)
-    lines = read_report(spark, report).select("line_id", "model_name")
-    assert_same_rows(lines, enumerate(["low", "high", "cut", "new"]))
+    for path in (earlier, report):
+        append_to_report(report_rows(spark, "new"), path)
+        lines = read_report(spark, path).select("line_id", "model_name")
+        assert_same_rows(lines, enumerate(["low", "high", "cut", "new"]))
+    with pytest.raises(FileExistsError):
+        start_report(read_report(spark, report), earlier)
+
+
+def test_any_name_and_number_survives_a_csv_report(spark, tmp_path):
+    names = ['a,"b"', " \\", "two\r\nlines\n", "\ufeff😀", "NA", "", None]
+    numbers = [0.1 + 0.2, 5e-324, -inf, inf, 1e300, nan, None]
+    lines = [(-line, name, *[number] * 8, None) for line, (name, number) in enumerate(zip(names, numbers))]
+    start_report(literal_frame(spark, lines, ddl(REPORT)), str(tmp_path / "report.csv"))
+    expected = [(6 + line, name, *values) if name else (6 + line, *[None] * 10) for line, name, *values in lines]
+    assert rows_of(read_report(spark, str(tmp_path / "report.csv"))) == sorted(expected)
