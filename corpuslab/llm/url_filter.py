@@ -24,6 +24,8 @@ THRESHOLD = 0.5
 PRIOR_BLOCKED_SHARE = 0.1
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_WEIGHT_UNITS = 100_000
+_WEIGHT_WIDTH = 9
 _MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-4
 
@@ -83,12 +85,16 @@ class UrlModel:
 
     def probability(self, host: Column, path: Column) -> Column:
         """The chance that an address should be blocked."""
-        # One string is far quicker to hand to Spark than a literal per weight. It is parsed once, while planning.
-        weights = F.split(F.lit(",".join(f"{weight:.9g}" for weight in self.weights)), ",").cast("array<double>")
+        # Fields of equal width in one constant are far quicker to hand to Spark than a literal for each weight.
+        fields = F.lit(b"".join(b"%0*d" % (_WEIGHT_WIDTH, round(weight * _WEIGHT_UNITS)) for weight in self.weights))
+
+        def add_weight(total: Column, bucket: Column) -> Column:
+            return total + F.substring(fields, bucket * _WEIGHT_WIDTH + 1, _WEIGHT_WIDTH).cast("string").cast("bigint")
+
         # This is the bucket that ``HashingTF`` gives a number.
         buckets = F.transform(url_ngrams(host, path), lambda ngram: F.pmod(F.hash(ngram), F.lit(len(self.weights))))
-        margin = F.aggregate(F.array_distinct(buckets), F.lit(self.bias), lambda total, bucket: total + weights[bucket])
-        return 1 / (1 + F.exp(-margin))
+        evidence = F.aggregate(F.array_distinct(buckets), F.lit(0).cast("bigint"), add_weight) / _WEIGHT_UNITS
+        return 1 / (1 + F.exp(-self.bias - evidence))
 
 
 def train_url_model(labelled: DataFrame, n_buckets: int = N_BUCKETS, penalty: float = PENALTY) -> UrlModel:
