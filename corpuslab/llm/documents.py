@@ -1,17 +1,21 @@
 """Identify documents, and apply what an operator found out about them to the corpus."""
 
 from collections.abc import Callable
+from functools import wraps
+from typing import Concatenate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.operators.lookup import broadcast_limit, measured_bytes
-from corpuslab.sources.scratch import staged
+from corpuslab.sources.scratch import settled, staged
 
 KEY_FIELD = "key struct<doc_id: bigint, text_hash: bigint>"
 # Tasks that hold whole texts have little memory to spare, so this applies even where the session allows more.
 MAX_BROADCAST_BYTES = 32 << 20
 
+type Operator[**P] = Callable[Concatenate[DataFrame, P], DataFrame]
+
 
 def whole_text(documents: DataFrame) -> Column:
     """A document's text; empty if it has none."""
@@ -29,6 +33,17 @@ def keyed_texts(documents: DataFrame, *others: Column | str) -> DataFrame:
     return documents.select(document_key(documents).alias("key"), whole_text(documents).alias("text"), *others)
 
 
+def eager[**P](operator: Operator[P]) -> Operator[P]:
+    """Have an operator store its result in the shared folder at once, and remove the tables it staged on the way."""
+
+    @wraps(operator)
+    def run(documents: DataFrame, *args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        name = operator.__name__.strip("_")
+        return settled(documents.sparkSession, lambda: operator(documents, *args, **kwargs), name)
+
+    return run
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure one side of a join. If it is small it is broadcast; otherwise both sides are shuffled."""
     limit = min(broadcast_limit(stored.sparkSession), MAX_BROADCAST_BYTES)

@@ -19,6 +19,7 @@ from corpuslab.llm.batches import scrambled, sorted_distinct
 from corpuslab.llm.expressions import indexes
 
 _PROBES_PER_SHARD = 1 << 20
+_PARCEL_LISTS = ("buckets", "nodes", "crowded")
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,8 @@ class HammingIndex:
         def errors(one: Column, other: Column) -> Column:
             # Adding ones to a symbol's lower bits carries into its top bit unless they are all zero.
             differing = one.bitwiseXOR(other)
-            return F.bit_count((differing.bitwiseAND(lower_bits) + lower_bits).bitwiseOR(differing).bitwiseAND(top_bits))
+            carried = differing.bitwiseAND(lower_bits) + lower_bits
+            return F.bit_count(carried.bitwiseOR(differing).bitwiseAND(top_bits))
 
         return F.aggregate(F.zip_with(left, right, errors), F.lit(0), lambda total, count: total + count)
 
@@ -83,7 +85,7 @@ class HammingIndex:
         """Each ``node`` that shares a bucket with another.
 
         Most nodes share none, and finding that out is the bulk of the work. So probes travel as packed arrays
-        instead of rows. A batch sends each bucket once, however many of its nodes are in it, which keeps the shards even.
+        instead of rows. A batch sends each bucket once, however many of its nodes are in it, so shards stay even.
         """
         masks = np.array(self._masks(), np.uint64)
         n_probes = self.n_chunks * len(masks)
@@ -111,9 +113,6 @@ class HammingIndex:
         return [sum(kept) for kept in combinations(symbols, self.chunk_length - self.chunk_errors)]
 
 
-_PARCEL_LISTS = ("buckets", "nodes", "crowded")
-
-
 def _has_equal_neighbour(ordered: np.ndarray) -> np.ndarray:
     equal = np.concatenate([[False], ordered[1:] == ordered[:-1], [False]])
     return equal[:-1] | equal[1:]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslab.llm.batches import flat_bytes, portions
-from corpuslab.llm.documents import whole_text
+from corpuslab.llm.documents import eager, whole_text
 from corpuslab.sources.scratch import staged
 
 ORDER = 5
@@ -87,6 +87,11 @@ def train_kneser_ney(trusted: DataFrame, order: int = ORDER) -> KneserNeyModel:
     """Count the whole texts of all ``trusted`` rows, repeated ones each time. No rows give a uniform model."""
     if not 2 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 2 to {MAX_ORDER}")
+    return KneserNeyModel(order, _model_table(trusted, order))
+
+
+@eager
+def _model_table(trusted: DataFrame, order: int) -> DataFrame:
     longest = staged(count_ngrams(trusted, order), "trusted-ngrams")
     # A shorter n-gram counts the different symbols that precede it.
     extended = _suffixes(longest, range(2, order + 1))
@@ -104,10 +109,9 @@ def train_kneser_ney(trusted: DataFrame, order: int = ORDER) -> KneserNeyModel:
     siblings = Window.partitionBy("length", _context())
     total = F.sum("count").over(siblings)
     freed = sum(own[i] * F.count_if(band == i).over(siblings) for i in range(3))
-    table = counts.select(
+    return counts.select(
         "length", "ngram", ((F.col("count") - own[band]) / total).alias("share"), (freed / total).alias("backoff")
     )
-    return KneserNeyModel(order, staged(table, "language-model"))
 
 
 def estimate_discounts(n_with_count: Mapping[int, int]) -> tuple[float, ...]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from corpuslab.llm.batches import portions, utf8_values
-from corpuslab.llm.documents import KEY_FIELD, edited, join_side, keyed_texts
+from corpuslab.llm.documents import KEY_FIELD, eager, edited, join_side, keyed_texts
 from corpuslab.llm.expressions import except_at, let
 from corpuslab.sources.scratch import staged
 
@@ -65,6 +65,7 @@ class Chunker:
         return [(first, end - first, xxh3_64_intdigest(b"\n".join(lines[first:end])) >> shift) for first, end in spans]
 
 
+@eager
 def repeated_chunks(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
     """``key``, ``first_line`` (from 0) and ``n_lines`` of each chunk whose bytes also occur earlier in the corpus.
 

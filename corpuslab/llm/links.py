@@ -22,7 +22,7 @@ TILE_NODES = 1024
 
 @dataclass(frozen=True)
 class LinkSearch:
-    """Stored ``signatures`` and ``sets`` by ``node``. Two nodes are linked from ``min_percent`` Jaccard similarity on."""
+    """Stored ``signatures`` and ``sets`` by ``node``. A link needs a Jaccard similarity of ``min_percent``."""
 
     signatures: DataFrame
     sets: DataFrame

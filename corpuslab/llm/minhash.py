@@ -53,19 +53,21 @@ def sketches(texts: DataFrame, shingle_words: int, index: HammingIndex) -> DataF
     def minima(shingles: np.ndarray) -> np.ndarray:
         least, values = np.full(index.length, 0xFFFFFFFF, np.uint32), (shingles >> 32).astype(np.uint32)
         for first in range(0, len(values), _SHINGLES_AT_ONCE):
-            np.minimum(least, (permutations[:, None] * values[first : first + _SHINGLES_AT_ONCE]).min(axis=1), out=least)
+            permuted = permutations[:, None] * values[first : first + _SHINGLES_AT_ONCE]
+            np.minimum(least, permuted.min(axis=1), out=least)
         return least
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             sets = [shingle_hashes(text, shingle_words) for text in utf8_values(batch["text"])]
             symbols = scrambled(np.concatenate(list(map(minima, sets)), dtype=np.uint64)) >> (64 - index.bits)
+            offsets = np.arange(len(sets) + 1) * index.n_chunks
             yield pa.record_batch(
                 {
                     "key": batch["key"],
                     "n_shingles": list(map(len, sets)),
                     "fingerprint": list(map(xxh3_128_hexdigest, sets)),
-                    "signature": pa.ListArray.from_arrays(np.arange(len(sets) + 1) * index.n_chunks, index.pack(symbols)),
+                    "signature": pa.ListArray.from_arrays(offsets, index.pack(symbols)),
                 }
             )
 

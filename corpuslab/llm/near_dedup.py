@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.llm import minhash
-from corpuslab.llm.documents import broadcast_if_small, document_key, join_side, keyed_texts, without
+from corpuslab.llm.documents import broadcast_if_small, document_key, eager, join_side, keyed_texts, without
 from corpuslab.llm.links import LinkSearch
 from corpuslab.sources.scratch import staged
 
@@ -12,6 +12,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
 
+@eager
 def find_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
@@ -55,7 +56,7 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
     """Exactly one row of ``documents`` for each group of ``find_near_duplicates``, and all rows without words."""
-    found = staged(find_near_duplicates(documents, shingle_words, min_percent), "near-duplicates")
+    found = find_near_duplicates(documents, shingle_words, min_percent)
     kept = without(documents, found.where("NOT kept"))
     repeated = found.where("kept AND n_shingles > 0").groupBy("key").count().where("count > 1")
     repeated = join_side(repeated.select("key"), "repeated-rows")

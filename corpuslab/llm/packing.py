@@ -89,8 +89,9 @@ def pack_documents(
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence of ``pack_documents``: its ``input_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
-    parts = pieces.select("sequence_id", F.struct("offset", "doc_id", id_array(F.col("ids")).alias("ids")).alias("part"))
-    ordered = parts.groupBy("sequence_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    part = F.struct("offset", "doc_id", id_array(F.col("ids")).alias("ids")).alias("part")
+    parts = pieces.select("sequence_id", part).groupBy("sequence_id")
+    ordered = parts.agg(F.sort_array(F.collect_list("part")).alias("parts"))
     return ordered.selectExpr(
         "sequence_id", "flatten(parts.ids) AS input_ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets"
     )
@@ -104,7 +105,8 @@ def _pieces(ids: Column, capacity: int) -> Column:
         end = (n_tokens - 1) % capacity + 1 + number * capacity
         start = F.greatest(end - capacity, F.lit(0))
         own_ids = F.substring(ids, (start * width + 1).cast("int"), ((end - start) * width).cast("int"))
-        return F.struct(number.alias("piece"), start.alias("start"), (end - start).alias("length"), own_ids.alias("ids"))
+        fields = {"piece": number, "start": start, "length": end - start, "ids": own_ids}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     return F.transform(indexes(F.ceil(n_tokens / capacity)), piece)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslab.llm.batches import portions
-from corpuslab.llm.documents import KEY_FIELD, join_side, keyed_texts
+from corpuslab.llm.documents import KEY_FIELD, eager, join_side, keyed_texts
 from corpuslab.llm.kneser_ney import KneserNeyModel, byte_ngrams, count_ngrams
 from corpuslab.sources.scratch import staged
 
@@ -26,6 +26,7 @@ _COST_UNITS = 1 << 24
 _BINS_PER_NAT = 1000
 
 
+@eager
 def perplexities(documents: DataFrame, model: KneserNeyModel, max_hot_ngrams: int = MAX_HOT_NGRAMS) -> DataFrame:
     """``key``, ``doc_id``, ``lang``, ``n_ngrams`` and ``perplexity`` per byte of each row; null for one without text.
 
@@ -87,7 +88,7 @@ def judge_by_perplexity(
     Rows without a language form one of their own. Null and empty texts are not kept. Equal texts of one language,
     repeated rows among them, get the same verdict, and a tie with the threshold is kept.
     """
-    scored = staged(perplexities(documents, model), "perplexities")
+    scored = perplexities(documents, model)
     thresholds = language_thresholds(scored, quantiles, fence, min_ratio).toDF("language", "threshold")
     judged = scored.join(join_side(thresholds, "thresholds"), F.expr("lang <=> language"), "left").drop("language")
     excess = F.col("n_ngrams") * F.log(F.col("perplexity") / F.col("threshold"))

@@ -114,7 +114,8 @@ _DIGIT_RUN = "[0-9](?:[ -]?[0-9])++"
 _INTERNATIONAL_PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _IBAN = rf"(?=[A-Z]{{2}}[0-9])\b(?:{_IBAN_FORMS})\b"
 _PRINTED_CARD = r"(?=[2-6])\b(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})\b"
-_NATIONAL_PHONE = r"(?=[(0-9])(?:(?:\([0-9]{3}\) ?|\b[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|\b0[1-9](?:[ ./-]?[0-9]){7,10})\b"
+_AMERICAN_PHONE = r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
+_NATIONAL_PHONE = rf"(?=[(0-9])(?:{_AMERICAN_PHONE}|\b0[1-9](?:[ ./-]?[0-9]){{7,10}})\b"
 _SSN = r"(?=[0-9])\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"
 
 # Words that announce a card or a phone number in English, French, German and Spanish.
