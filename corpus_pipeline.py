@@ -8,6 +8,7 @@ repeated rows, further columns and an empty table; its operator says what become
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from corpuslab.llm.perplexity import judge_by_perplexity
 from corpuslab.llm.tables import load_documents, load_table, trusted_texts
 from corpuslab.llm.tokenizer import load_vocabulary
 from corpuslab.session import build_session
-from corpuslab.sources.scratch import staged
+from corpuslab.sources.scratch import settled, temporary_tables
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the documents of ``sf_dir``. Each result is written to the shared folder and read back."""
     docs = load_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        docs = settled(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
@@ -79,7 +80,9 @@ def main() -> None:
     parser.add_argument("data_dir")
     parser.add_argument("output_dir", help="must not exist yet")
     arguments = parser.parse_args()
-    assemble_sequences(run(build_session(), arguments.data_dir)).write.parquet(arguments.output_dir)
+    spark = SparkSession.getActiveSession() or build_session()
+    with temporary_tables(spark):
+        assemble_sequences(run(spark, arguments.data_dir)).write.parquet(arguments.output_dir)
 
 
 if __name__ == "__main__":
