@@ -1,10 +1,8 @@
 """Seeded 95% bootstrap intervals. The same rows give the same interval however they are partitioned."""
 
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslab.operators.lookup import lookup
@@ -16,8 +14,8 @@ ROWS_PER_SHARD = 4096
 _DRAWS_AT_ONCE = 1 << 18
 
 
-def _generator(seed: int) -> np.random.Generator:
-    return np.random.default_rng(int(seed) % (1 << 64))
+def _generator(seed: int, *branch: int) -> np.random.Generator:
+    return np.random.default_rng(np.random.SeedSequence(int(seed) % (1 << 64), spawn_key=branch))
 
 
 def with_f1_interval(counts: DataFrame, resamples: int = BOOTSTRAP_RESAMPLES, seed: int = SEED) -> DataFrame:
@@ -52,17 +50,18 @@ def mean_with_interval(
 ) -> DataFrame:
     """Per non-null ``key`` the count ``n``, the ``mean`` of ``value`` and its interval, which is null for one row.
 
-    A key with more than ``rows_per_shard`` rows is dealt into random shards of about that size, which are
-    resampled separately and added up. That narrows the interval by about one part in ``2 * rows_per_shard``.
+    A key with more than ``rows_per_shard`` rows is dealt into shards of about that size. Every resample still draws
+    from all of the key's rows: the shards agree, by a shared seed, on how many of its draws fall into each of them.
     """
 
     @F.pandas_udf("array<double>")
-    def sums(shards: pd.Series, seeds: pd.Series) -> pd.Series:
-        return pd.Series([_resampled_sums(*shard, resamples) for shard in zip(shards, seeds)], dtype=object)
+    def sums(shards: pd.Series, seeds: pd.Series, befores: pd.Series, totals: pd.Series) -> pd.Series:
+        each = zip(shards, seeds, befores, totals)
+        return pd.Series([_resampled_sums(*shard, resamples) for shard in each], dtype=object)
 
     @F.pandas_udf("array<double>")
     def bounds_of_sums(shards: pd.Series, seeds: pd.Series) -> pd.Series:
-        resampled = np.array([_resampled_sums(*shard, resamples) for shard in zip(shards, seeds)])
+        resampled = [_resampled_sums(own, own_seed, 0, len(own), resamples) for own, own_seed in zip(shards, seeds)]
         return pd.Series(list(np.quantile(resampled, INTERVAL, axis=1).T), dtype=object)
 
     values = rows.select(key, F.col(value).alias("value"), F.xxhash64(F.lit(seed), unique_id).alias("draw"))
@@ -72,15 +71,22 @@ def mean_with_interval(
     large = summary.where(f"n > {rows_per_shard}").selectExpr(key, f"ceil(n / {rows_per_shard}) AS shards")
     dealt = lookup(values, large, [key], "left").withColumn("shard", F.pmod("draw", "shards"))
 
-    def resample(members: DataFrame, statistic: Callable[..., Column]) -> DataFrame:
-        shards = members.groupBy(key, "shard").agg(F.expr("sort_array(collect_list(value)) AS members"))
-        shard_seed = F.xxhash64(F.lit(seed), key, "shard")
+    def gathered(members: DataFrame) -> DataFrame:
+        return members.groupBy(key, "shard").agg(F.expr("sort_array(collect_list(value)) AS members"))
+
+    def spread_out(shards: DataFrame) -> DataFrame:
         # Resampling costs far more than a shard's size suggests, so Spark must not merge the tasks by size.
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return shards.repartition(tasks, shard_seed).select(key, statistic("members", shard_seed))
-
-    whole = resample(dealt.where("shards IS NULL"), lambda *shard: bounds_of_sums(*shard).alias("bounds"))
-    parts = resample(dealt.where("shards IS NOT NULL"), lambda *shard: F.posexplode(sums(*shard)))
+        return shards.repartition(tasks, F.xxhash64(key, "shard"))
+
+    key_seed, same_key = F.xxhash64(F.lit(seed), key), Window.partitionBy(key)
+    whole = spread_out(gathered(dealt.where("shards IS NULL")))
+    whole = whole.select(key, bounds_of_sums("members", key_seed).alias("bounds"))
+    sharded = dealt.where("shards IS NOT NULL")
+    before = F.sum("count").over(same_key.orderBy("shard")) - F.col("count")
+    places = sharded.groupBy(key, "shard").count().withColumns({"before": before, "n": F.sum("count").over(same_key)})
+    parts = spread_out(gathered(sharded).join(places, [key, "shard"]))
+    parts = parts.select(key, F.posexplode(sums("members", key_seed, "before", "n")))
     totals = parts.groupBy(key, "pos").agg(F.sum("col").alias("total"))
     bounds = whole.unionByName(totals.groupBy(key).agg(F.percentile("total", list(INTERVAL)).alias("bounds")))
     limits = [
@@ -90,8 +96,30 @@ def mean_with_interval(
     return summary.join(bounds, key).selectExpr(key, "n", "mean", *limits)
 
 
-def _resampled_sums(values: np.ndarray, seed: int, resamples: int) -> np.ndarray:
-    generator, n = _generator(seed), len(values)
-    at_once = max(_DRAWS_AT_ONCE // n, 1)
-    shapes = [(min(at_once, resamples - done), n) for done in range(0, resamples, at_once)]
-    return np.concatenate([values[generator.integers(n, size=shape)].sum(axis=1) for shape in shapes])
+def _resampled_sums(values: np.ndarray, seed: int, before: int, n: int, resamples: int) -> np.ndarray:
+    """Per resample of ``n`` rows, the sum of its draws among ``values``, which follow ``before`` other rows."""
+    counts = _draws_below(before + len(values), n, seed, resamples) - _draws_below(before, n, seed, resamples)
+    generator, at_once = _generator(seed, before), max(_DRAWS_AT_ONCE // len(values), 1)
+    sums = []
+    for first in range(0, resamples, at_once):
+        ends = np.cumsum(counts[first : first + at_once])
+        running = np.concatenate([[0], np.cumsum(values[generator.integers(len(values), size=ends[-1])])])
+        sums.append(np.diff(running[ends], prepend=0))
+    return np.concatenate(sums)
+
+
+def _draws_below(place: int, n: int, seed: int, resamples: int) -> np.ndarray:
+    """How many of each resample's ``n`` draws fall on the first ``place`` rows.
+
+    A range's draws are divided between its halves by a binomial seeded with that range. Every shard that follows
+    the halves down to its own ends thus sees its part of the same multinomial draw.
+    """
+    low, high, below, inside = 0, n, np.zeros(resamples, np.int64), np.full(resamples, n)
+    while low < place < high:
+        middle = (low + high) // 2
+        lower_half = _generator(seed, low, high).binomial(inside, (middle - low) / (high - low))
+        if place < middle:
+            high, inside = middle, lower_half
+        else:
+            low, below, inside = middle, below + lower_half, inside - lower_half
+    return below + inside if place == high else below

@@ -118,11 +118,12 @@ def test_mean_f1_interval(spark, on_every_folder):
     on_every_folder(check)
 
 
-def test_a_sharded_key_gets_the_same_interval_however_it_is_partitioned(spark):
-    values = np.sort(np.random.default_rng(1).exponential(size=2000))
+@pytest.mark.parametrize(("n_rows", "rows_per_shard"), [(2000, 200), (200, 2)])
+def test_a_sharded_key_gets_the_same_interval_however_it_is_partitioned(spark, n_rows, rows_per_shard):
+    values = np.sort(np.random.default_rng(1).exponential(size=n_rows))
     rows = literal_frame(spark, [("hot", *pair) for pair in enumerate(values)], "key string, id bigint, value double")
     first, second = (
-        mean_with_interval(table, "key", "value", "id", rows_per_shard=200).first()
+        mean_with_interval(table, "key", "value", "id", rows_per_shard=rows_per_shard).first()
         for table in (rows, rows.repartition(3))
     )
     assert_same_rows([first], [second])
