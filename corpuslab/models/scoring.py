@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from corpuslab.functions.logits import finite_or_zero, predicted_class
 from corpuslab.models.encoder import TOKEN_COUNTS, TextEncoder
 from corpuslab.operators.frames import stack
-from corpuslab.operators.lookup import lookup
+from corpuslab.operators.lookup import lookup, sample_for_hot_keys
 from corpuslab.settings import CLASSES
+from corpuslab.sources.scratch import staged
 
 BIAS_TOKEN = "[CLS]"
 
@@ -92,7 +93,7 @@ def _logits_side_by_side(
         for place in range(len(names))
         for label in CLASSES
     ]
-    return _sum_over_tokens(posts, placed.groupBy("token").agg(*per_model), encoder, columns)
+    return _sum_over_tokens(posts, staged(placed.groupBy("token").agg(*per_model), "weights"), encoder, columns)
 
 
 def _sum_over_tokens(
@@ -101,7 +102,9 @@ def _sum_over_tokens(
     keys = [*match, "token"]
     tokens = F.explode(F.array_prepend(encoder.tokens(), BIAS_TOKEN)).alias("token")
     sums = [F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in table.columns if name not in keys]
-    return lookup(posts.select("row_id", *columns, tokens), table, keys, "left").groupBy("row_id", *columns).agg(*sums)
+    sample = sample_for_hot_keys(posts).select(*match, tokens)
+    weighted = lookup(posts.select("row_id", *columns, tokens), table, keys, "left", sample)
+    return weighted.groupBy("row_id", *columns).agg(*sums)
 
 
 def _with_decision(logits: DataFrame) -> DataFrame:

@@ -40,12 +40,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     return measured_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def sample_for_hot_keys(rows: DataFrame) -> DataFrame:
+    """Enough of ``rows`` to tell which keys are hot."""
+    return rows.sample(fraction=_HOT_KEY_SAMPLE, seed=SEED)
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sample: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join of ``rows`` to ``table``, done in the first of three ways that the measured sizes allow.
 
     1. The table is broadcast.
     2. Its part for the hot keys is broadcast, and only the rows of the other keys are shuffled.
     3. All rows are shuffled, those of a hot key over as many tasks as its share calls for.
+
+    Hot keys are looked for in ``sample``, which is worth giving if it costs less than computing all ``rows``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
@@ -53,7 +62,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    hot_keys = F.broadcast(_hot_keys(sample_for_hot_keys(rows) if sample is None else sample, keys))
 
     def against_hot_keys(side: DataFrame, kind: str) -> DataFrame:
         return side.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", kind).drop("_key")
@@ -69,14 +78,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return dealt.drop("_slices").join(copies.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hash of each key with at least a ``1 / _MAX_HOT_KEYS`` share of the rows, and the tasks that it needs.
 
     The shares are estimated from a sample. They decide only how the work is spread, never the result.
     """
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(F.xxhash64(*keys).alias("_key")).sample(fraction=_HOT_KEY_SAMPLE, seed=SEED)
-    with cached(sample.groupBy("_key").count()) as counts:
+    slices = _SLICES_PER_PARTITION * int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with cached(sample.groupBy(F.xxhash64(*keys).alias("_key")).count()) as counts:
         total = counts.agg(F.sum("count")).first()[0] or 1
         hot = counts.where(F.col("count") >= total / _MAX_HOT_KEYS)
         return staged(hot.selectExpr("_key", f"int(ceil(count / {total} * {slices})) AS _slices"), "hot-keys")

@@ -88,9 +88,14 @@ def compare_corpora(train: DataFrame, dev: DataFrame, groups: DataFrame) -> Data
 
 def format_distribution(posts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per key and format class, absent ones included: its ``position``, its texts ``n`` and their ``share``."""
-    classified = with_text(posts).select(*keys, text.format_class("text").alias("class"))
-    bars = ", ".join(f"struct('{name}' AS name, count_if(class = '{name}') AS n)" for name in text.FORMAT_CLASSES)
-    charts = classified.groupBy(*keys).agg(F.expr(f"array({bars}) AS bars"), F.expr("count(*) AS total"))
+    classified = with_text(posts).select(*keys, text.format_class("text").alias("class"), F.lit(1).alias("n"))
+    return _format_bars(classified, keys)
+
+
+def _format_bars(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    bar = "struct('{0}' AS name, coalesce(sum(n) FILTER (WHERE class = '{0}'), 0) AS n)"
+    bars = ", ".join(map(bar.format, text.FORMAT_CLASSES))
+    charts = counts.groupBy(*keys).agg(F.expr(f"array({bars}) AS bars"), F.expr("sum(n) AS total"))
     return charts.selectExpr(*keys, "total", "posexplode(bars) AS (position, bar)").selectExpr(
         *keys, "position", "bar.name AS format_class", "bar.n", "try_divide(bar.n, total) AS share"
     )
@@ -111,18 +116,21 @@ def chart_data(posts: DataFrame, k: int = TOP_TOKENS) -> DataFrame:
     """The bars of five charts as rows ``(section, position, item, bin_start, bin_end, n)``.
 
     The sections are ``text_length``, ``top_token``, ``format``, ``top_emoji`` and ``word_length``. The texts are
-    tokenized once for the three that need it.
+    read twice: once for the three that need tokens, and once for the other two.
     """
     counts = staged(tokens.count_tokens(posts).drop("first_row_id"), "token-counts")
     word_lengths = frequencies(counts.where(text.is_word("token")), F.length("token"), weight="n")
+    shapes = with_text(posts).groupBy(F.expr("bigint(length(text)) AS value"), text.format_class("text").alias("class"))
+    shapes = shapes.agg(F.count("*").alias("n"))
+    lengths = shapes.groupBy("value").agg(F.sum("n").alias("n"))
 
     def commonest(candidates: DataFrame) -> DataFrame:
         return tokens.commonest_tokens(candidates, k=k).selectExpr("rank - 1 AS position", "token AS item", "n")
 
     charts = {
-        "text_length": text_length_histogram(posts).withColumnRenamed("bin", "position"),
+        "text_length": histogram(lengths, TEXT_LENGTH_BINS).withColumnRenamed("bin", "position"),
         "top_token": commonest(counts),
-        "format": format_distribution(posts).selectExpr("position", "format_class AS item", "n"),
+        "format": _format_bars(shapes).selectExpr("position", "format_class AS item", "n"),
         "top_emoji": commonest(counts.where(text.is_emoji("token"))),
         "word_length": histogram(word_lengths, WORD_LENGTH_BINS).withColumnRenamed("bin", "position"),
     }

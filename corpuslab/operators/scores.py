@@ -12,7 +12,8 @@ from corpuslab.functions.logits import logit_margin, predicted_class
 from corpuslab.operators.cleaning import with_class_label
 from corpuslab.settings import CLASSES
 
-_LATEST = "max(struct(scored_at, score_id, margin))"
+# Time and id in one number. A struct would order scores alike, but Spark can only aggregate those by sorting.
+_RECENCY = f"CAST(unix_micros(scored_at) AS decimal(19, 0)) * {1 << 64} + score_id"
 _AGREEMENT_CELLS = {"both_0": (0, 0), "only_a": (1, 0), "only_b": (0, 1), "both_1": (1, 1)}
 _MAX_MATRIX_CELLS = 1 << 20
 
@@ -32,8 +33,9 @@ def keep_latest(margins: DataFrame) -> DataFrame:
 
     This is an aggregate and not a window, so a post that was scored very many times shrinks before the shuffle.
     """
-    latest = margins.groupBy("model_name", "row_id").agg(F.expr(f"{_LATEST} AS latest"))
-    return latest.select("model_name", "row_id", "latest.*")
+    per_post = margins.withColumn("recency", F.expr(_RECENCY)).groupBy("model_name", "row_id")
+    of_latest = (F.max_by(name, "recency").alias(name) for name in ("score_id", "margin"))
+    return per_post.agg(F.max("scored_at").alias("scored_at"), *of_latest)
 
 
 def standing_predictions(scores: DataFrame) -> DataFrame:
@@ -53,11 +55,11 @@ def align(scores: DataFrame, posts: DataFrame, columns: Sequence[str] = ()) -> D
 
 def audit(scores: DataFrame, posts: DataFrame) -> DataFrame:
     """Per model, what became of each delivered row, and how many posts it never scored."""
-    per_post = with_margin(scores).groupBy("model_name", "row_id")
+    per_post = with_margin(scores).withColumn("recency", F.expr(_RECENCY)).groupBy("model_name", "row_id")
     per_post = per_post.agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count(DISTINCT score_id) AS n_scores"),
-        F.expr(f"{_LATEST}.margin AS margin"),
+        F.expr("max_by(margin, recency) AS margin"),
     )
     outcome = f"""CASE
         WHEN is_post IS NULL THEN 'unknown_post'

@@ -129,6 +129,11 @@ def test_token_lists_take_one_tokenization_and_are_cut_before_the_shuffle(spark,
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+@pytest.mark.parametrize("query", [scores.align_predictions, scores.audit_scores])
+def test_latest_scores_are_found_without_sorting(spark, tiny_dir, query):
+    assert "SortAggregate" not in physical_plan(query(spark, tiny_dir))
+
+
 def test_each_delivery_is_parsed_once_and_not_shuffled(spark, tiny_dir):
     plan = physical_plan(Deliveries.of_whole_files(load_table(spark, tiny_dir, "corpus_files")).rows())
     assert plan.count("regexp_extract_all(content") == 1 and "Exchange" not in plan
