@@ -33,7 +33,7 @@ def stream_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_posts(spark: SparkSession, data_dir: str, checkpoint: str = SERVING_CHECKPOINT) -> DataFrame:
     """The predictions that one saved checkpoint stores for the English development posts as they arrive."""
     weights = load_table(spark, data_dir, "checkpoint_weights")
-    job = ScoringStream.of_checkpoint(spark, scratch_path(spark, "stream"), checkpoint, weights)
+    job = ScoringStream.of_checkpoint(spark, scratch_path(spark, "stream"), checkpoint, weights, allow_empty=True)
     return job.run(table_path(data_dir, "dev_posts"))
 
 

@@ -140,13 +140,19 @@ class ScoringStream(StreamJob):
         checkpoint_path: str,
         exported: DataFrame | None = None,
         language: str = MAIN_LANGUAGE,
+        allow_empty: bool = False,
     ) -> "ScoringStream":
-        """Score with the model saved at ``checkpoint_path``, or listed under that path in ``exported`` weights."""
+        """Score with the model saved at ``checkpoint_path``, or listed under that path in ``exported`` weights.
+
+        Raises ``FileNotFoundError`` if there is none. With ``allow_empty``, an unlisted path gives logits of 0.
+        """
         if exported is None:
             model = load_model(spark, checkpoint_path)
             return cls(spark, output_dir, model.weights, model.encoder, language)
         weights = exported.where(F.col("path") == checkpoint_path).drop("path")
         if weights.isEmpty():
+            if not allow_empty:
+                raise FileNotFoundError(f"the exported weights have no checkpoint {checkpoint_path!r}")
             log.warning("%s has no weights, so every logit will be 0", checkpoint_path)
         return cls(spark, output_dir, weights, language=language)
 

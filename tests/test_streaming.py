@@ -20,7 +20,7 @@ from tests.helpers import assert_matches_sql, rows_of, started_together
 
 def scoring_stream(spark, output_dir, data_dir):
     weights = load_table(spark, data_dir, "checkpoint_weights")
-    return ScoringStream.of_checkpoint(spark, output_dir, SERVING_CHECKPOINT, weights)
+    return ScoringStream.of_checkpoint(spark, output_dir, SERVING_CHECKPOINT, weights, allow_empty=True)
 
 
 def metrics_stream(spark, output_dir, data_dir):
@@ -113,3 +113,9 @@ def test_a_stored_table_keeps_few_parts_and_removes_only_its_own(spark, tmp_path
 def test_a_missing_arrivals_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         CleaningStream(spark, str(tmp_path / "output")).start(str(tmp_path / "absent"))
+
+
+def test_a_mistyped_checkpoint_is_an_error(spark, awkward_dir, tmp_path):
+    weights = load_table(spark, awkward_dir, "checkpoint_weights")
+    with pytest.raises(FileNotFoundError, match="checkpoint-200"):
+        ScoringStream.of_checkpoint(spark, str(tmp_path), SERVING_CHECKPOINT[:-1], weights)
