@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.models.encoder import TOKEN_PRESENCE
-from corpuslab.models.features import BIAS, FeatureSpace, in_few_tasks, shared_tokens
+from corpuslab.models.features import BIAS, in_full_tasks
+from corpuslab.models.frequent_tokens import FrequentTokens, shared_tokens
 from corpuslab.models.passes import Block, Passes, gradient_and_loss, with_margins
 from corpuslab.operators.balance import ClassCounts
 from corpuslab.operators.frames import cached, stack
@@ -52,13 +53,13 @@ def fit_exact_logistic(
     if not classes.has_both:
         raise ValueError("a logistic model needs examples of both classes")
     shared = staged(shared_tokens(examples, TOKEN_PRESENCE), "vocabulary")
-    space = FeatureSpace(shared, TOKEN_PRESENCE, max_frequent_tokens)
+    space = FrequentTokens(shared, TOKEN_PRESENCE, max_frequent_tokens)
     weight = (classes.row_weight() / classes.total).alias("weight")
     rows = space.with_feature_ids(examples.select("row_id", "text", "label", weight))
     frequent = np.zeros(len(space))
 
     def refit(cached_rows: DataFrame, start: np.ndarray) -> np.ndarray:
-        passes = Passes(in_few_tasks(cached_rows.drop("row_id", "n_rare"), cached_rows.count()))
+        passes = Passes(in_full_tasks(cached_rows.drop("row_id", "n_rare"), cached_rows.count()))
         return _fit_frequent(passes, space, start, penalty, tolerance)
 
     if not space.rare_up_to:
@@ -94,7 +95,7 @@ def _step_rare(rare: DataFrame, occurrences: DataFrame, penalty: float) -> DataF
 
 
 def _fit_frequent(
-    passes: Passes, space: FeatureSpace, start: np.ndarray, penalty: float, tolerance: float
+    passes: Passes, space: FrequentTokens, start: np.ndarray, penalty: float, tolerance: float
 ) -> np.ndarray:
     is_token = np.arange(len(space)) != BIAS
     penalties = penalty * is_token

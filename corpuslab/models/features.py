@@ -1,116 +1,100 @@
-"""Turn examples into sparse vectors over a vocabulary of bounded size, and coefficients back into token weights."""
+"""Turn examples into sparse vectors of hashed tokens, and coefficients back into token weights."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import accumulate
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StructField, StructType
 
 from corpuslab.models.encoder import WHOLE_TEXT, TextEncoder
 from corpuslab.models.scoring import BIAS_TOKEN
 from corpuslab.operators.balance import ClassCounts
-from corpuslab.operators.frames import cached
+from corpuslab.operators.frames import cached, literal_frame
+from corpuslab.sources.scratch import staged, temporary_tables
 
-# Every task gets the vocabulary and a coefficient vector, so their size is bounded for any corpus.
-FEATURES_SETTING = "spark.corpuslab.maxFeatures"
-MAX_FEATURES = 1 << 16
-MIN_ROWS = 2
+BUCKETS = 1 << 20
 # The number of [CLS], which occurs in no vector and stands for the intercept.
 BIAS = 0
 
-# A long token takes up the room of several features.
-_BYTES_PER_FEATURE = 32
 _ROWS_PER_TASK = 20_000
 # Sums of multiples of this are exact, so equal texts get equal margins in whatever order they are added up.
 _WEIGHT_RESOLUTION = 2.0**-32
 
 
-def shared_tokens(examples: DataFrame, encoder: TextEncoder) -> DataFrame:
-    """The tokens that at least ``MIN_ROWS`` examples hold, with the number ``n_rows`` of those examples."""
-    occurrences = examples.select(F.explode(encoder.distinct_tokens()).alias("token"))
-    return occurrences.groupBy("token").agg(F.count("*").alias("n_rows")).where(f"n_rows >= {MIN_ROWS}")
-
-
-def rare_up_to(shared: DataFrame, max_features: int = MAX_FEATURES) -> int:
-    """The ``n_rows`` up to which ``shared_tokens`` must be left out for the rest to fit; 0 if all of them fit."""
-    room = F.expr(f"sum(ceil(octet_length(token) / {_BYTES_PER_FEATURE})) AS room")
-    bands = shared.groupBy(F.expr("floor(8 * log2(n_rows))")).agg(F.max("n_rows").alias("n_rows"), room)
-    commonest_first = sorted(bands.collect(), reverse=True)
-    taken = accumulate(band.room for band in commonest_first)
-    return next((band.n_rows for band, total in zip(commonest_first, taken) if total > max_features), 0)
-
-
 class FeatureSpace:
-    """A numbering of as many of the commonest ``shared_tokens`` as ``max_features`` allows."""
+    """Every token of ``examples``, however rare, hashed into ``n_buckets``; the buckets in use are the features.
 
-    def __init__(self, shared: DataFrame, encoder: TextEncoder, max_features: int = MAX_FEATURES):
-        self.spark = shared.sparkSession
-        self.encoder = encoder
-        self.rare_up_to = rare_up_to(shared, max_features)
-        frequent = shared.where(f"n_rows > {self.rare_up_to}").select("token").toArrow()["token"]
-        self.tokens = pa.concat_arrays([pa.array([BIAS_TOKEN]), *frequent.cast(pa.string()).sort().chunks])
+    Coefficient vectors are therefore bounded for any corpus. The tokens themselves stay in a table.
+    """
 
-    @classmethod
-    def of_examples(cls, examples: DataFrame, encoder: TextEncoder) -> Self:
-        """The frequent tokens of ``examples``, up to the number in ``FEATURES_SETTING``."""
-        max_features = int(examples.sparkSession.conf.get(FEATURES_SETTING, str(MAX_FEATURES)))
-        with cached(shared_tokens(examples, encoder)) as shared:
-            return cls(shared, encoder, max_features)
+    def __init__(self, examples: DataFrame, encoder: TextEncoder, n_buckets: int = BUCKETS):
+        self.spark = examples.sparkSession
+        self.encoder = encoder
+        self._n_buckets = n_buckets
+        tokens = staged(examples.select(F.explode(encoder.tokens()).alias("token")).distinct(), "vocabulary")
+        in_use = tokens.select(self._bucket(F.col("token"))).distinct().toArrow()[0].to_numpy()
+        self._buckets = np.concatenate([[BIAS], np.sort(in_use)]).astype(np.int32)
+        self._tokens = tokens.union(literal_frame(self.spark, [(BIAS_TOKEN,)], "token string"))
 
     def __len__(self) -> int:
-        return len(self.tokens)
+        return len(self._buckets)
 
     def with_feature_ids(self, posts: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``features``, the list of its known tokens' numbers."""
+        """Replace ``text`` by ``features``, the list of its tokens' numbers."""
         return self._with_features(posts, ArrayType(IntegerType()), lambda ids: ids)
 
     def with_vectors(self, posts: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``features``, the MLlib vector of its known tokens' counts."""
+        """Replace ``text`` by ``features``, the MLlib vector of its tokens' counts."""
         size = len(self)
         return self._with_features(posts, VectorUDT(), lambda ids: _sparse_vectors(ids, size))
 
     def outside(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` whose ``token`` has no number."""
-        return table.join(F.broadcast(self.to_table({})), "token", "anti")
+        """The rows of ``table`` whose ``token`` no example holds."""
+        return table.join(self._tokens, "token", "anti")
 
     def to_table(self, vectors: Mapping[str, np.ndarray]) -> DataFrame:
-        """One row per token, with a column for each of the named vectors."""
-        return self.spark.createDataFrame(pa.table({"token": self.tokens, **vectors})).coalesce(1)
+        """One row per token, with its feature's value in each of the named vectors."""
+        by_bucket = F.broadcast(self.spark.createDataFrame(pa.table({"bucket": self._buckets, **vectors})))
+        return self._tokens.join(by_bucket, self._bucket(F.col("token")) == F.col("bucket")).drop("bucket")
 
     def from_table(self, table: DataFrame, columns: Sequence[str]) -> list[np.ndarray]:
-        """The inverse of ``to_table``. Tokens that ``table`` lacks get 0, and tokens without a number are ignored."""
-        known = table.select("token", *columns).join(F.broadcast(self.to_table({})), "token", "semi").toArrow()
-        places = pc.index_in(known["token"], self.tokens).to_numpy()
-        return [np.bincount(places, known[name].to_numpy(), len(self)).astype(float) for name in columns]
+        """The inverse of ``to_table``: per feature the mean over its tokens in ``table``, or 0 if there is none."""
+        known = table.join(self._tokens, "token", "semi").withColumn("bucket", self._bucket(F.col("token")))
+        means = known.groupBy("bucket").agg(*(F.avg(name).alias(name) for name in columns)).toArrow()
+        places = np.searchsorted(self._buckets, means["bucket"].to_numpy())
+        return [np.bincount(places, means[name].to_numpy(), len(self)).astype(float) for name in columns]
 
     def to_weights(self, coefficients: np.ndarray) -> DataFrame:
         """The token model whose margins are given by ``coefficients``."""
         return self.to_table(class_columns(coefficients))
 
+    def _bucket(self, token: Column) -> Column:
+        return F.when(token == BIAS_TOKEN, BIAS).otherwise(1 + F.pmod(F.hash(token), F.lit(self._n_buckets)))
+
     def _with_features(self, posts: DataFrame, kind: DataType, shape: Callable[[pa.ListArray], pa.Array]) -> DataFrame:
-        vocabulary = self.spark.sparkContext.broadcast(self.tokens)
+        in_use, n_buckets = self.spark.sparkContext.broadcast(self._buckets), self._n_buckets
 
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            numbers = np.full(n_buckets + 1, -1, np.int32)
+            numbers[in_use.value] = np.arange(len(in_use.value))
             for batch in batches:
-                features = shape(_known_ids(batch["tokens"], vocabulary.value))
-                yield batch.append_column("features", features).drop_columns("tokens")
+                ids = numbers[batch["buckets"].flatten().to_numpy()]
+                features = shape(regrouped(pa.array(ids, mask=ids < 0), batch["buckets"]))
+                yield batch.append_column("features", features).drop_columns("buckets")
 
         schema = StructType([*posts.drop("text").schema, StructField("features", kind)])
-        return posts.withColumn("tokens", self.encoder.tokens()).drop("text").mapInArrow(look_up, schema)
+        hashed = posts.withColumn("buckets", F.transform(self.encoder.tokens(), self._bucket))
+        return hashed.drop("text").mapInArrow(number, schema)
 
 
-def _known_ids(tokens: pa.ListArray, vocabulary: pa.Array) -> pa.ListArray:
-    ids = pc.index_in(tokens.flatten(), vocabulary)
-    owners = tokens.value_parent_indices().filter(ids.is_valid())
-    return _lists(ids.drop_null(), owners.to_numpy(), len(tokens))
+def regrouped(values: pa.Array, like: pa.ListArray) -> pa.ListArray:
+    """One value for each element of the lists ``like``, in lists of the same shape but without the nulls."""
+    return _lists(values.drop_null(), like.value_parent_indices().filter(values.is_valid()).to_numpy(), len(like))
 
 
 def _sparse_vectors(ids: pa.ListArray, size: int) -> pa.StructArray:
@@ -137,10 +121,9 @@ def class_columns(coefficients: np.ndarray) -> dict[str, np.ndarray]:
     return {"weight_0": -half, "weight_1": half}
 
 
-def in_few_tasks(cached_rows: DataFrame, n_rows: int) -> DataFrame:
-    """Read cached rows in at most two waves of tasks, since each task of each pass sends a whole gradient."""
-    cores = cached_rows.sparkSession.sparkContext.defaultParallelism
-    return cached_rows.coalesce(min(n_rows // _ROWS_PER_TASK + 1, 2 * cores))
+def in_full_tasks(cached_rows: DataFrame, n_rows: int) -> DataFrame:
+    """Merge partitions that hold few rows, since each task of each pass sends a whole gradient."""
+    return cached_rows.coalesce(n_rows // _ROWS_PER_TASK + 1)
 
 
 @dataclass(frozen=True)
@@ -154,8 +137,9 @@ class TrainingSet:
 
 @contextmanager
 def training_set(examples: DataFrame, encoder: TextEncoder = WHOLE_TEXT) -> Iterator[TrainingSet]:
-    """Vectorize ``examples`` over their own frequent tokens, for as long as the block lasts."""
-    space = FeatureSpace.of_examples(examples, encoder)
-    with cached(space.with_vectors(examples.select("label", "text"))) as vectors:
-        classes = ClassCounts.of(vectors)
-        yield TrainingSet(space, in_few_tasks(vectors, classes.total), classes)
+    """Vectorize ``examples`` for as long as the block lasts. Weights must be saved before it ends."""
+    with temporary_tables(examples.sparkSession):
+        space = FeatureSpace(examples, encoder)
+        with cached(space.with_vectors(examples.select("label", "text"))) as vectors:
+            classes = ClassCounts.of(vectors)
+            yield TrainingSet(space, in_full_tasks(vectors, classes.total), classes)
