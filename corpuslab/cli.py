@@ -7,28 +7,29 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpuslab.models.designs import DEFAULT_DESIGN, DESIGNS, find_design
-from corpuslab.models.neural import score_with_network
 from corpuslab.models.stepwise import Schedule
 from corpuslab.models.store import load_model
 from corpuslab.operators import leaderboard
-from corpuslab.operators.evaluation import validation_metrics
+from corpuslab.operators.cleaning import TextTransform, transform_texts
 from corpuslab.operators.exploration import corpus_outline
 from corpuslab.operators.splitting import Split, split_examples
-from corpuslab.plans import evaluation, ingestion, training
+from corpuslab.plans import evaluation, ingestion, stepwise_training, training
 from corpuslab.plans.cleaning import Format, Mode, clean_corpus
-from corpuslab.plans.experiment import Experiment
+from corpuslab.plans.experiment import Experiment, NoModelTrainedError
 from corpuslab.plans.profiling import chart_corpus, profile_corpus, read_corpus
 from corpuslab.plans.workspace import Workspace
 from corpuslab.queries import exploration, preparation, profiles, reports, scores, streams, vocabulary
 from corpuslab.queries import training as training_queries
 from corpuslab.session import build_session
-from corpuslab.settings import EPOCHS, EVALUATION_STEP, MAIN_LANGUAGE, TOP_MODELS
+from corpuslab.settings import BATCH_SIZE, EPOCHS, EVALUATION_STEP, LOG_STEPS, MAIN_LANGUAGE, SAVE_STEPS, TOP_MODELS
 from corpuslab.sources.csv_format import NULL_WORDS
 from corpuslab.sources.deliveries import read_deliveries
-from corpuslab.sources.report import read_report
+from corpuslab.sources.report import read_report, start_report
 from corpuslab.sources.schemas import LABELLED_TEXTS, RAW_POSTS
+from corpuslab.sources.scratch import temporary_tables
 from corpuslab.sources.tables import read_table
 from corpuslab.streaming.posts import ClassBalanceStream, CleaningStream, ProfileStream, ScoringStream, TokenCountStream
 from corpuslab.streaming.scores import HourlyPredictionsStream, ModelMetricsStream
@@ -56,9 +57,8 @@ _ARGUMENTS = {
     "workspace": {"help": "the folder for saved models, logs and the report"},
     "results": {"help": "a folder of saved models"},
     "checkpoint": {"help": "a saved model's checkpoint-STEP folder"},
-    "network": {"help": "a sequence classifier exported as ONNX"},
-    "tokenizer": {"help": "the network's tokenizer.json"},
-    "report": {"help": "the evaluation report"},
+    "report": {"help": "the evaluation report: a Parquet folder, or one file whose name ends in .csv"},
+    "new_report": {"help": "the report to create, in either format"},
     "data_dir": {"help": "a folder with the tables NAME.parquet"},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of %(choices)s"},
     "stream": {"choices": list(_STREAMS)},
@@ -70,6 +70,11 @@ _ARGUMENTS = {
     "--design": {"choices": list(DESIGNS), "default": DEFAULT_DESIGN},
     "--models": {"nargs": "+", "default": list(DESIGNS), "metavar": "DESIGN"},
     "--epochs": {"type": int, "default": EPOCHS},
+    "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "rows per step; larger batches use more tasks"},
+    "--log-every": {"type": int, "default": LOG_STEPS, "metavar": "STEPS"},
+    "--save-every": {"type": int, "default": SAVE_STEPS, "metavar": "STEPS"},
+    "--generated": {"metavar": "PATH", "help": "machine-written examples to add to the training rows"},
+    "--transform": {"metavar": "SQL", "help": 'rewrite the texts first, for example "lower(text)"'},
     "--balanced": {"action": "store_true", "help": "weigh the loss so that both classes count the same"},
     "--encoder": {"help": "the saved text encoder, if it is not beside the checkpoint"},
     "--held-out": {"action": "store_true", "help": "the corpus is the training corpus; use its validation rows"},
@@ -77,6 +82,9 @@ _ARGUMENTS = {
     "--every": {"help": 'keep running and look for new files at this interval, such as "1 minute"'},
     "-k": {"type": int, "default": TOP_MODELS, "help": "how many best and worst rows to list"},
 }
+_READING = ("--language", "--transform")
+_TRAINING = ("corpus", "workspace", *_READING, "--generated")
+_STEPWISE = (*_TRAINING, "--model", "--epochs", "--batch-size", "--log-every", "--balanced")
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
 
 
@@ -88,12 +96,20 @@ def _command(name: str, *arguments: str) -> Callable[[Job], Job]:
     return register
 
 
+def _transform(args: argparse.Namespace) -> TextTransform | None:
+    return (lambda text: F.expr(args.transform)) if args.transform else None
+
+
 def _labelled(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_corpus(spark, args.corpus, args.language, LABELLED_TEXTS).select(*LABELLED_TEXTS)
+    posts = read_corpus(spark, args.corpus, args.language, LABELLED_TEXTS).select(*LABELLED_TEXTS)
+    return transform_texts(posts, _transform(args))
 
 
 def _split(spark: SparkSession, args: argparse.Namespace) -> Split:
-    return split_examples(_labelled(spark, args))
+    split = split_examples(_labelled(spark, args))
+    if not args.generated:
+        return split
+    return split.with_generated(transform_texts(read_table(spark, args.generated, LABELLED_TEXTS), _transform(args)))
 
 
 @_command("validate", "deliveries")
@@ -141,52 +157,63 @@ def _charts(spark, args):
     return chart_corpus(spark, args.corpus, args.output, args.language).orderBy("section", "position")
 
 
-@_command("train", "corpus", "workspace", "--language", "--model", "--design")
+@_command("train", *_TRAINING, "--model", "--design")
 def _train(spark, args):
     """Train, save and validate one classifier."""
     split, workspace = _split(spark, args), Workspace(spark, args.workspace)
-    model = training.train_model(split, args.model or args.design, workspace, DESIGNS[args.design])
-    return validation_metrics(model.score(split.validation))
+    return training.train_model(split, args.model or args.design, workspace, DESIGNS[args.design]).metrics
 
 
-@_command("train-stepwise", "corpus", "workspace", "--language", "--model", "--epochs", "--balanced")
+@_command("train-stepwise", *_STEPWISE, "--save-every")
 def _train_stepwise(spark, args):
-    """Train a classifier with checkpoints and a validation curve, continuing a stopped run."""
-    schedule, workspace = Schedule(epochs=args.epochs, balanced=args.balanced), Workspace(spark, args.workspace)
-    return training.train_with_curve(_split(spark, args), args.model or "stepwise", workspace, schedule)
+    """Train a classifier in batches, continuing a stopped run, and add its last checkpoints to the report."""
+    schedule = Schedule(args.epochs, args.batch_size, args.log_every, args.save_every, balanced=args.balanced)
+    split, workspace = _split(spark, args), Workspace(spark, args.workspace)
+    return stepwise_training.train_on_schedule(split, args.model or "stepwise", workspace, schedule).orderBy("step")
+
+
+@_command("curve", *_STEPWISE)
+def _curve(spark, args):
+    """Train a classifier in batches, and show its losses and validation metrics after each epoch."""
+    schedule = Schedule(args.epochs, args.batch_size, args.log_every, balanced=args.balanced)
+    split, workspace = _split(spark, args), Workspace(spark, args.workspace)
+    return stepwise_training.train_with_curve(split, args.model or "curve", workspace, schedule)
 
 
-@_command("sweep", "corpus", "workspace", "--language", "--models")
+@_command("sweep", *_TRAINING, "--models")
 def _sweep(spark, args):
     """Train several classifiers on one split, keeping those that are already saved."""
     return training.train_sweep(_split(spark, args), args.models, Workspace(spark, args.workspace)).orderBy("model_id")
 
 
-@_command("predict", "corpus", "checkpoint", "--language", "--encoder")
+@_command("predict", "corpus", "checkpoint", *_READING, "--encoder")
 def _predict(spark, args):
     """Score every post with a saved classifier."""
-    return load_model(spark, args.checkpoint, args.encoder).score(read_corpus(spark, args.corpus, args.language), [])
-
-
-@_command("predict-network", "corpus", "network", "tokenizer", "--language")
-def _predict_network(spark, args):
-    """Score every post with a transformer that was fine-tuned elsewhere."""
-    return score_with_network(read_corpus(spark, args.corpus, args.language), args.network, args.tokenizer, [])
+    posts = transform_texts(read_corpus(spark, args.corpus, args.language), _transform(args))
+    return load_model(spark, args.checkpoint, args.encoder).score(posts, [])
 
 
-@_command("evaluate", "corpus", "checkpoint", "report", "--language", "--encoder")
+@_command("evaluate", "corpus", "checkpoint", "report", *_READING, "--encoder")
 def _evaluate(spark, args):
     """Evaluate a saved classifier on the held-out rows of its corpus, and append the result to the report."""
     return evaluation.evaluate_on_holdout(_labelled(spark, args), args.checkpoint, args.report, args.encoder)
 
 
-@_command("evaluate-sweep", "corpus", "results", "report", "--language", "--held-out", "--step", "-k")
+@_command("evaluate-sweep", "corpus", "results", "report", *_READING, "--held-out", "--step", "-k")
 def _evaluate_sweep(spark, args):
     """Evaluate every saved model on a labelled corpus, and list the report's best and worst rows."""
-    posts = _split(spark, args).validation if args.held_out else _labelled(spark, args)
+    posts = _labelled(spark, args)
+    posts = split_examples(posts).validation if args.held_out else posts
     return evaluation.evaluate_results_folder(posts, args.results, args.report, args.step, args.k).leaderboard
 
 
+@_command("convert-report", "report", "new_report")
+def _convert_report(spark, args):
+    """Copy a report from Parquet to one CSV file, or back."""
+    start_report(read_report(spark, args.report), args.new_report)
+    return read_report(spark, args.new_report).orderBy("line_id")
+
+
 @_command("rank", "report", "-k")
 def _rank(spark, args):
     """List the report's most and least accurate rows."""
@@ -199,12 +226,12 @@ def _compare(spark, args):
     return leaderboard.compare_by_f1(read_report(spark, args.report)).orderBy("mean_f1", ascending=False)
 
 
-@_command("experiment", "corpus", "workspace", "--language", "--models", "--format")
+@_command("experiment", *_TRAINING, "--models", "--format")
 def _experiment(spark, args):
     """Clean, profile, train, evaluate and rank, skipping the stages that are finished."""
     designs = {name: find_design(name) for name in args.models}
-    workspace = Workspace(spark, args.workspace)
-    experiment = Experiment(workspace, args.corpus, designs, args.language or MAIN_LANGUAGE, args.format)
+    workspace, language = Workspace(spark, args.workspace), args.language or MAIN_LANGUAGE
+    experiment = Experiment(workspace, args.corpus, designs, language, args.format, args.generated, _transform(args))
     experiment.run()
     return experiment.ranking()
 
@@ -222,7 +249,7 @@ def _stream_predict(spark, args):
     return job.run(args.arrivals, args.every)
 
 
-@_command("stream-evaluate", "arrivals", "corpus", "output", "--language", "--every")
+@_command("stream-evaluate", "arrivals", "corpus", "output", *_READING, "--every")
 def _stream_evaluate(spark, args):
     """Keep each model's metrics on a labelled corpus current while its scores arrive."""
     return ModelMetricsStream(spark, args.output, _labelled(spark, args)).run(args.arrivals, args.every)
@@ -253,13 +280,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("corpuslab").setLevel(logging.INFO)
-    try:
-        result = args.job(SparkSession.getActiveSession() or build_session(), args)
-    except (FileNotFoundError, ValueError) as error:
-        print(f"corpuslab: {error}", file=sys.stderr)
-        return 1
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.rows, truncate=False)
+    spark = SparkSession.getActiveSession() or build_session()
+    with temporary_tables(spark):
+        try:
+            result = args.job(spark, args)
+        except (FileNotFoundError, FileExistsError, ValueError, NoModelTrainedError) as error:
+            print(f"corpuslab: {error}", file=sys.stderr)
+            return 1
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(args.rows, truncate=False)
     return 0

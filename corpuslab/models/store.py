@@ -21,12 +21,13 @@ from corpuslab.sources.schemas import TOKEN_WEIGHTS, ddl
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A model as read back from storage."""
+    """A model as read back from storage. ``use_generation`` tells whether machine-written rows trained it."""
 
     name: str
     path: str
     weights: DataFrame
     encoder: TextEncoder
+    use_generation: bool = False
 
     def score(self, posts: DataFrame, columns: Sequence[str] = ("label",)) -> DataFrame:
         """See ``score_posts``."""
@@ -50,18 +51,18 @@ def score_with_all(
     return stack(score_with_each(posts, weights, key, group, encoder, columns) for encoder, group in groups)
 
 
-def read_weights(spark: SparkSession, checkpoint_path: str) -> DataFrame:
-    """The weights of a checkpoint; raises ``FileNotFoundError`` if it is missing or half-written."""
-    return spark.read.schema(ddl(TOKEN_WEIGHTS)).parquet(versions.current_version(spark, checkpoint_path))
-
-
 def load_model(spark: SparkSession, checkpoint_path: str, encoder_path: str | None = None) -> SavedModel:
-    """The model at ``checkpoint_path``, named after its parent folder. The encoder is looked for beside it."""
+    """The model at ``checkpoint_path``, named after its parent folder. The encoder is looked for beside it.
+
+    Raises ``FileNotFoundError`` if either is missing or half-written.
+    """
     checkpoint_path = checkpoint_path.rstrip("/")
-    weights = read_weights(spark, checkpoint_path)
+    version = versions.current_version(spark, checkpoint_path)
+    weights = spark.read.schema(ddl(TOKEN_WEIGHTS)).parquet(version)
+    use_generation = versions.version_notes(spark, version).get("use_generation", False)
     beside = posixpath.join(posixpath.dirname(checkpoint_path), names.ENCODER_ENTRY)
     name = posixpath.basename(posixpath.dirname(files.absolute_path(spark, checkpoint_path)))
-    return SavedModel(name, checkpoint_path, weights, TextEncoder.load(spark, encoder_path or beside))
+    return SavedModel(name, checkpoint_path, weights, TextEncoder.load(spark, encoder_path or beside), use_generation)
 
 
 @dataclass(frozen=True)
@@ -95,9 +96,11 @@ class ModelFolder:
         """Whether ``load`` would find a model."""
         return all(versions.is_published(self.spark, path) for path in (self.checkpoint_path(step), self.encoder_path))
 
-    def save(self, weights: DataFrame, encoder: TextEncoder, step: int = EVALUATION_STEP) -> SavedModel:
+    def save(
+        self, weights: DataFrame, encoder: TextEncoder, step: int = EVALUATION_STEP, use_generation: bool = False
+    ) -> SavedModel:
         """Store a model and read it back. One that was fitted in one go is filed under the usual evaluation step."""
-        with versions.new_version(self.spark, self.checkpoint_path(step)) as folder:
+        with versions.new_version(self.spark, self.checkpoint_path(step), {"use_generation": use_generation}) as folder:
             weights.write.parquet(folder)
             encoder.save(self.spark, self.encoder_path)
         return self.load(step)

@@ -8,7 +8,7 @@ no text is shuffled, and any later job finds the same split however its input is
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import Self
 
@@ -65,15 +65,30 @@ class Holdout:
 
 @dataclass(frozen=True)
 class Split:
-    """A corpus with its holdout."""
+    """A corpus with its holdout, and any ``generated`` examples, which are only ever trained on."""
 
     posts: DataFrame
     holdout: Holdout
+    generated: DataFrame | None = None
+
+    def with_generated(self, generated: DataFrame) -> Self:
+        """The same split, with the usable machine-written rows added to ``train``."""
+        return replace(self, generated=examples(name_text_column(generated)).select("row_id", "text", "label"))
+
+    @property
+    def uses_generation(self) -> bool:
+        """Whether machine-written rows were added."""
+        return self.generated is not None
+
+    def count_train(self) -> int:
+        """The number of rows in ``train``."""
+        return self.holdout.train.total + (self.generated.count() if self.uses_generation else 0)
 
     @property
     def train(self) -> DataFrame:
-        """The rows that models are fitted to."""
-        return self.posts.where(~self.holdout.holds_out())
+        """The rows that models are fitted to. If some are machine-written, ``is_generated`` marks them."""
+        real = self.posts.where(~self.holdout.holds_out())
+        return _with_generated_rows(real, self.generated) if self.uses_generation else real
 
     @property
     def validation(self) -> DataFrame:
@@ -87,7 +102,7 @@ class Split:
 
     def numbered(self) -> DataFrame:
         """``parts`` with the class ``weight``, and an ``ordinal`` that numbers each part from 0 in shuffled order."""
-        numbered = _with_shuffled_ordinal(self.parts, ["part"], self.holdout.total, self.holdout.seed)
+        numbered = with_shuffled_ordinal(self.parts, ["part"], self.holdout.total, draw(self.holdout.seed))
         return with_class_weight(numbered, self.holdout.train)
 
     def augmented(self, generated: DataFrame) -> DataFrame:
@@ -95,9 +110,12 @@ class Split:
 
         They come after the split, so validation holds real posts only. The class ``weight`` counts them in.
         """
-        extra = examples(name_text_column(generated)).withColumns({"part": F.lit(TRAIN), "is_generated": F.lit(True)})
-        rows = stack([self.parts.withColumn("is_generated", F.lit(False)), extra])
-        return with_class_weight(rows, self.holdout.train + ClassCounts.of(extra))
+        extra = self.with_generated(generated).generated.withColumn("part", F.lit(TRAIN))
+        return with_class_weight(_with_generated_rows(self.parts, extra), self.holdout.train + ClassCounts.of(extra))
+
+
+def _with_generated_rows(real: DataFrame, generated: DataFrame) -> DataFrame:
+    return stack([real.withColumn("is_generated", F.lit(False)), generated.withColumn("is_generated", F.lit(True))])
 
 
 def with_class_weight(parts: DataFrame, train: ClassCounts) -> DataFrame:
@@ -120,14 +138,13 @@ def split_by_language(
     place = (F.array_position(F.lit(list(languages)), F.col("language")) - 1).cast("int")
     holdouts = _find_holdouts(usable, place, len(languages), share, seed)
     parts = usable.withColumn("part", F.get(F.array(*(holdout.part() for holdout in holdouts)), place))
-    return _with_shuffled_ordinal(parts, ["language", "part"], max(holdout.total for holdout in holdouts), seed)
+    return with_shuffled_ordinal(parts, ["language", "part"], max(holdout.total for holdout in holdouts), draw(seed))
 
 
-def _with_shuffled_ordinal(rows: DataFrame, keys: Sequence[str], n_rows: int, seed: int) -> DataFrame:
-    """Draws are spread evenly, so their leading bits cut any group into ranges of equal size."""
+def with_shuffled_ordinal(rows: DataFrame, keys: Sequence[str], n_rows: int, draws: Column) -> DataFrame:
+    """Number each group, of at most ``n_rows``, by ``draws``. Their leading bits cut it into ranges of equal size."""
     bits = max((n_rows // _ROWS_PER_RANGE).bit_length(), 8)
-    ranges = [F.shiftright(draw(seed), _DRAW_BITS - bits)]
-    return with_totals_before(rows, keys, draw(seed), ranges, {"ordinal": F.lit(1)})
+    return with_totals_before(rows, keys, draws, [F.shiftright(draws, _DRAW_BITS - bits)], {"ordinal": F.lit(1)})
 
 
 class _Search:

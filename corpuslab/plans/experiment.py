@@ -7,14 +7,14 @@ experiment is continued by starting it again on the same workspace.
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.functions.names import folder_name
 from corpuslab.models.designs import DESIGNS, Design
-from corpuslab.operators.cleaning import examples
+from corpuslab.operators.cleaning import TextTransform, examples, transform_texts
 from corpuslab.operators.frames import spread
 from corpuslab.operators.leaderboard import with_rank
 from corpuslab.operators.profiling import full_profile
@@ -26,31 +26,52 @@ from corpuslab.plans.workspace import Workspace
 from corpuslab.settings import LANGUAGES, MAIN_LANGUAGE
 from corpuslab.sources import files, versions
 from corpuslab.sources.report import read_report, report_exists
+from corpuslab.sources.schemas import LABELLED_TEXTS
+from corpuslab.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 STAGES = ("clean", "profile", "train", "evaluate")
 
 
+class NoModelTrainedError(RuntimeError):
+    """Every design of an experiment failed."""
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """The stages that had work to do in one run, and the error of each model that failed in it."""
+
+    worked: list[str]
+    failures: dict[str, str]
+
+
 @dataclass(frozen=True)
 class Experiment:
-    """Train and compare ``designs`` on the posts of one ``language`` of the raw corpus at ``corpus_path``."""
+    """Train and compare ``designs`` on the posts of one ``language`` of the raw corpus at ``corpus_path``.
+
+    ``transform`` rewrites the texts before the split, and the rows at ``generated_path`` join its training part.
+    """
 
     workspace: Workspace
     corpus_path: str
     designs: Mapping[str, Design] = field(default_factory=lambda: DESIGNS)
     language: str = MAIN_LANGUAGE
     file_format: Format = Format.CSV
-
-    def run(self, until: str = STAGES[-1]) -> list[str]:
-        """Run the unfinished stages up to and including ``until``; returns those that had work to do."""
-        jobs = dict(zip(STAGES, (self._clean, self._profile, self._train, self._evaluate), strict=True))
+    generated_path: str | None = None
+    transform: TextTransform | None = None
+
+    def run(self, until: str = STAGES[-1]) -> Outcome:
+        """Run the unfinished stages through ``until``. Raises ``NoModelTrainedError`` if all models fail."""
+        failures: dict[str, str] = {}
+        train = partial(self._train, failures)
+        jobs = dict(zip(STAGES, (self._clean, self._profile, train, self._evaluate), strict=True))
         worked = []
         for stage in STAGES[: STAGES.index(until) + 1]:
             if jobs[stage]():
                 worked.append(stage)
             log.info("stage %s %s", stage, "finished" if stage in worked else "was already finished")
-        return worked
+        return Outcome(worked, failures)
 
     def ranking(self) -> DataFrame:
         """Per model in the stored report its latest figures and its rank, beside the sizes of the corpus."""
@@ -78,9 +99,10 @@ class Experiment:
     @cached_property
     def _split(self) -> Split:
         spark, path = self.workspace.spark, self.workspace.path("holdout.json")
+        posts = transform_texts(self._posts, self.transform)
         if not files.exists(spark, path):
-            files.write_json(spark, path, asdict(split_examples(self._posts).holdout))
-        return Split(examples(self._posts), Holdout.from_dict(files.read_json(spark, path)))
+            files.write_json(spark, path, asdict(split_examples(posts).holdout))
+        return Split(examples(posts), Holdout.from_dict(files.read_json(spark, path)))
 
     def _clean(self) -> bool:
         spark, output_dir = self.workspace.spark, self.workspace.path("clean")
@@ -96,10 +118,16 @@ class Experiment:
         versions.publish_table(full_profile(self._posts), self.workspace.path("profile"))
         return True
 
-    def _train(self) -> bool:
+    def _train(self, failures: dict[str, str]) -> bool:
         if all(self.workspace.model(model_id).has_model() for model_id in self.designs):
             return False
-        train_missing_models(self._split, list(self.designs), self.workspace, self.designs)
+        split = self._split
+        if self.generated_path:
+            generated = read_table(self.workspace.spark, self.generated_path, LABELLED_TEXTS)
+            split = split.with_generated(transform_texts(generated, self.transform))
+        failures.update(train_missing_models(split, list(self.designs), self.workspace, self.designs))
+        if failures.keys() == self.designs.keys():
+            raise NoModelTrainedError(f"no model could be trained: {failures}")
         return True
 
     def _evaluate(self) -> bool:

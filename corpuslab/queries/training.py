@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslab.functions.confusion import CELLS, REPORT_METRICS
-from corpuslab.functions.names import folder_name, model_name_of_id
 from corpuslab.models.designs import DEFAULT_DESIGN, DESIGNS
 from corpuslab.models.encoder import CASELESS_PRESENCE, TOKEN_COUNTS, TOKEN_PRESENCE, WHOLE_TEXT
 from corpuslab.models.exact_logistic import fit_exact_logistic
@@ -17,15 +16,16 @@ from corpuslab.models.store import SavedModel, weights_by_name
 from corpuslab.operators.balance import ClassCounts
 from corpuslab.operators.cleaning import examples, in_languages
 from corpuslab.operators.frames import literal_frame, stack
-from corpuslab.operators.splitting import TRAIN, with_class_weight
-from corpuslab.plans import evaluation, training
+from corpuslab.operators.splitting import TRAIN, VALIDATION, with_class_weight
+from corpuslab.plans import evaluation, stepwise_training, training
 from corpuslab.plans.experiment import Experiment
 from corpuslab.plans.workspace import Workspace
 from corpuslab.queries.inputs import english_posts, english_split
 from corpuslab.session import run_concurrently
 from corpuslab.sources.tables import load_table, load_texts, table_path
 
-FINE_TUNING = Schedule(batches_per_epoch=3, learning_rate=0.2)
+# More than are kept, so that a continued run has to go on rotating those of the stopped one.
+_CHECKPOINTS_PER_RUN = 6
 
 
 def _compare_margins(posts: DataFrame, models: dict[str, SavedModel], columns: list[str]) -> DataFrame:
@@ -38,8 +38,10 @@ def _compare_margins(posts: DataFrame, models: dict[str, SavedModel], columns: l
 def train_classifier(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_DESIGN) -> DataFrame:
     """Train one classifier on the English split; its margin and prediction for every row of both parts."""
     split = english_split(spark, data_dir)
-    model = training.train_model(split, model_id, Workspace.fresh(spark, "training"))
-    return model.score(split.parts, ["part", "label"]).select("row_id", "part", "label", "margin", "prediction")
+    trained = training.train_model(split, model_id, Workspace.fresh(spark, "training"))
+    parts = {TRAIN: trained.model.score(split.train), VALIDATION: trained.scores}
+    scored = stack(scores.withColumn("part", F.lit(part)) for part, scores in parts.items())
+    return scored.select("row_id", "part", "label", "margin", "prediction")
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,16 +81,14 @@ def train_weighted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_with_generated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One design fitted without and with the machine-written rows, and scored on the same real validation rows."""
     split, workspace = english_split(spark, data_dir), Workspace.fresh(spark, "generation")
-    generated = examples(load_table(spark, data_dir, "generated_posts"))
-    training_rows = {"plain": split.train, "generated": stack([split.train, generated])}
+    splits = {"plain": split, "generated": split.with_generated(load_table(spark, data_dir, "generated_posts"))}
 
     def fit(name: str) -> SavedModel:
-        return training.fit_models(training_rows[name], {name: DESIGNS["logistic-balanced"]}, workspace)[name]
+        designs, own = {name: DESIGNS["logistic-balanced"]}, splits[name]
+        return training.fit_models(own.train, designs, workspace, use_generation=own.uses_generation)[name]
 
-    models = run_concurrently(spark, fit, training_rows)
-    is_augmented = F.col("model_name") == folder_name("generated")
-    results = evaluation.evaluate_models(split.validation, models, workspace.report, is_augmented)
-    n_train = f"{split.holdout.train.total}L + use_generation * {generated.count()}L AS n_train"
+    results = evaluation.evaluate_models(split.validation, run_concurrently(spark, fit, splits), workspace.report)
+    n_train = f"if(use_generation = 1, {splits['generated'].count_train()}L, {split.count_train()}L) AS n_train"
     return results.selectExpr("use_generation", n_train, "n AS n_validation", *CELLS, "label_1_f1")
 
 
@@ -132,40 +132,40 @@ def fit_weighted_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame
 
 def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Losses and validation metrics at five evenly spaced steps of training one classifier on the English split."""
-    curve = training.train_with_curve(english_split(spark, data_dir), "stepwise", Workspace.fresh(spark, "curve"))
-    return curve.drop("model_name")
+    workspace = Workspace.fresh(spark, "curve")
+    return stepwise_training.train_with_curve(english_split(spark, data_dir), "stepwise", workspace)
 
 
-def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The English development posts' margins after an unbroken run, and after one stopped midway and continued."""
-    parts = examples(english_posts(spark, data_dir, "train_posts")).withColumn("part", F.lit(TRAIN))
-    workspace, schedule = Workspace.fresh(spark, "resume"), Schedule(batches_per_epoch=4)
-    stops = {"unbroken": [None], "resumed": [schedule.steps // 2, None]}
-    with stepwise_trainer(parts, schedule) as trainer:
+def train_on_schedule(spark: SparkSession, data_dir: str, schedule: Schedule = Schedule(balanced=True)) -> DataFrame:
+    """The log of training in batches on real and machine-written rows, and the kept checkpoints' validation."""
+    split = english_split(spark, data_dir).with_generated(load_table(spark, data_dir, "generated_posts"))
+    return stepwise_training.train_on_schedule(split, "scheduled", Workspace.fresh(spark, "schedule"), schedule)
 
-        def train(name: str) -> SavedModel:
-            for stop_after in stops[name]:
-                trainer.run(workspace.model(name), save_every=schedule.steps // 4, stop_after=stop_after)
-            return workspace.model(name).load(schedule.steps)
 
-        models = dict(zip(stops, run_concurrently(spark, train, stops)))
+def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The English development posts' margins after an unbroken run, and after one stopped midway and continued."""
+    posts, workspace = examples(english_posts(spark, data_dir, "train_posts")), Workspace.fresh(spark, "resume")
+    n_steps = Schedule.epochs * Schedule().steps_per_epoch(posts.count())
+    schedule = Schedule(save_every=max(n_steps // _CHECKPOINTS_PER_RUN, 1))
+    stops = {"unbroken": [None], "resumed": [n_steps // 2, None]}
+
+    def train(name: str) -> SavedModel:
+        for stop_after in stops[name]:
+            # Each leg gets a new trainer, so only the saved files carry anything over.
+            with stepwise_trainer(posts, schedule) as trainer:
+                trainer.run(workspace.model(name), stop_after)
+        return workspace.model(name).load(n_steps)
+
+    models = dict(zip(stops, run_concurrently(spark, train, stops)))
     return _compare_margins(english_posts(spark, data_dir, "dev_posts"), models, ["label"])
 
 
-def fine_tune_pretrained_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the listed models on from their saved step-2000 weights; their validation metrics after each epoch.
-
-    The saved models of a data folder are token models, not transformers. Each is tuned on the English split for
-    three epochs, with a checkpoint after every epoch. Listed models without a usable checkpoint are left out.
-    """
+def continue_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train each listed model on from its newest saved weights; its English losses before and after, or its failure."""
+    model_ids = sorted(row.model_id for row in load_table(spark, data_dir, "sweep_models").collect())
+    train, dev = (examples(english_posts(spark, data_dir, table)) for table in ("train_posts", "dev_posts"))
     weights = load_table(spark, data_dir, "checkpoint_weights")
-    ready, _ = evaluation.find_checkpoints(load_table(spark, data_dir, "result_paths"), weights)
-    listed = load_table(spark, data_dir, "sweep_models").groupBy(model_name_of_id("model_id").alias("model_name"))
-    listed = listed.agg(F.min("model_id")).where(F.col("model_name").isin(*ready)).collect()
-    paths = {model_id: ready[name] for name, model_id in sorted(listed)}
-    pretrained = {model_id: weights.where(F.col("path") == path).drop("path") for model_id, path in paths.items()}
-    workspace = Workspace.fresh(spark, "fine-tuning")
-    return training.fine_tune(english_split(spark, data_dir), pretrained, TOKEN_COUNTS, workspace, FINE_TUNING)
+    return stepwise_training.continue_models(model_ids, weights, train, dev, Workspace.fresh(spark, "continued"))
 
 
 def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:

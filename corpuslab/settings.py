@@ -16,6 +16,9 @@ SEED = 20
 VALIDATION_SHARE = 0.2
 MAX_TOKENS = 256
 EPOCHS = 3
+BATCH_SIZE = 16
+LOG_STEPS = 100
+SAVE_STEPS = 1000
 WEIGHT_DECAY = 0.01
 KEPT_CHECKPOINTS = 5
 EVALUATION_STEP = 2000

@@ -16,6 +16,7 @@ from corpuslab.sources import files
 
 _VERSION_NAME = re.compile(r"v([0-9]{6,})")
 _PUBLISHED_MARK = "_PUBLISHED"
+_RETIRED_MARK = "_RETIRED"
 
 
 def _version_numbers(spark: SparkSession, path: str) -> list[int]:
@@ -49,10 +50,16 @@ def published_versions(spark: SparkSession, path: str) -> Iterator[str]:
     """The published folders below ``path``, newest first."""
     for number in reversed(_version_numbers(spark, path)):
         folder = _version_folder(path, number)
-        if files.exists(spark, f"{folder}/{_PUBLISHED_MARK}"):
+        if files.exists(spark, f"{folder}/{_PUBLISHED_MARK}") and not files.exists(spark, f"{folder}/{_RETIRED_MARK}"):
             yield folder
 
 
+def retire(spark: SparkSession, path: str) -> None:
+    """Withdraw every published version of ``path``. The files stay, marked for their folder's retention rules."""
+    for folder in reversed(list(published_versions(spark, path))):
+        files.write_bytes(spark, f"{folder}/{_RETIRED_MARK}", b"")
+
+
 def is_published(spark: SparkSession, path: str) -> bool:
     """Whether some run has completed the output at ``path``."""
     return any(published_versions(spark, path))

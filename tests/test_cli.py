@@ -32,6 +32,21 @@ def test_from_raw_csv_to_ranking(run, tiny_dir, tmp_path):
     assert set(pd.read_parquet(tmp_path / "predictions").prediction) == {0, 1}
 
 
+def test_runs_with_generated_rows_carry_on_an_exported_csv_report(run, tiny_dir, tmp_path):
+    corpus, generated = (f"{tiny_dir}/{name}_posts.parquet" for name in ("train", "generated"))
+    work, report = tmp_path / "work", tmp_path / "report.csv"
+    english = ("--language", "en", "--transform", "lower(text)")
+    steps = ("--epochs", 2, "--batch-size", 10_000, "--log-every", 1, "--save-every", 1)
+
+    assert "is_kept" in run("train-stepwise", corpus, work, *english, "--generated", generated, *steps)
+    run("convert-report", work / "report", report)
+    run("train", corpus, work, *english, "--generated", generated, "--design", "naive-bayes")
+    run("evaluate", corpus, work / "results/naive-bayes_results/checkpoint-2000", report, *english)
+    lines = pd.read_csv(report)
+    assert lines.model_name.tolist() == ["stepwise_results", "stepwise_results", "naive-bayes_results"]
+    assert lines.use_generation.tolist() == [1, 1, 1] and lines.accuracy.between(0, 1).all()
+
+
 def test_a_ready_made_query(run, tiny_dir):
     assert "n_checkpoints" in run("query", "sweep_status", tiny_dir)
 

@@ -2,21 +2,25 @@
 
 import random
 from collections import Counter
+from dataclasses import astuple, replace
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpuslab.models.designs import DESIGNS
 from corpuslab.models.encoder import CASELESS_PRESENCE, TOKEN_COUNTS, TextEncoder
 from corpuslab.models.exact_logistic import fit_exact_logistic
-from corpuslab.models.features import FeatureSpace, shared_tokens
+from corpuslab.models.features import FeatureSpace, training_set
+from corpuslab.models.frequent_tokens import FrequentTokens, shared_tokens
 from corpuslab.models.passes import Passes, gradient_and_loss
-from corpuslab.models.scoring import MODELS_PER_PASS, score_with_each
+from corpuslab.models.scoring import MODELS_PER_PASS, score_posts, score_with_each
 from corpuslab.models.stepwise import Schedule, stepwise_trainer
 from corpuslab.models.store import ModelFolder, load_model, score_with_all
 from corpuslab.operators.balance import ClassCounts
 from corpuslab.operators.frames import literal_frame
+from corpuslab.session import run_concurrently
 from corpuslab.sources.schemas import TOKEN_WEIGHTS, ddl
 from tests.helpers import assert_same_rows, plain_tokens, posts_frame
 
@@ -69,22 +73,46 @@ def test_more_models_than_fit_one_pass_are_all_applied(spark):
     assert_same_rows(scored.select("model", "margin"), [(f"it's {number}", 2.0 * number) for number in numbers])
 
 
-def test_vectors_count_the_known_tokens(spark):
-    posts = posts_frame(spark, [(0, "b a b once", 0), (1, "", 0), (2, "a b", 1), (3, "unknown", 1)])
-    vectors = FeatureSpace.of_examples(posts, TOKEN_COUNTS).with_vectors(posts.coalesce(1)).collect()
-    assert [list(row.features) for row in vectors] == [[0, 1, 2], [0, 0, 0], [0, 1, 1], [0, 0, 0]]
+def test_tokens_that_share_a_bucket_are_all_counted_and_all_get_its_weight(spark):
+    texts = ["b a b once", "", " ".join(f"w{number}" for number in range(50))]
+    posts = posts_frame(spark, [(row, text, 0) for row, text in enumerate(texts)])
+    space = FeatureSpace(posts, TOKEN_COUNTS, n_buckets=4)
+    vectors = {row.row_id: row.features.toArray() for row in space.with_vectors(posts).collect()}
+    assert len(space) == 5 and [vectors[row].sum() for row in range(3)] == [4, 0, 50]
+    coefficients = np.array([0.5, 1, 2, 4, 8])
+    margins = score_posts(posts, space.to_weights(coefficients)).select("row_id", "margin")
+    assert_same_rows(margins, [(row, 0.5 + vector @ coefficients) for row, vector in vectors.items()])
 
 
-def test_the_vocabulary_keeps_the_commonest_tokens_that_fit(spark):
-    texts = ["a b c once " + "x" * 100, "a b c " + "x" * 100, "a b", "a"]
-    shared = shared_tokens(posts_frame(spark, [(row, text, 0) for row, text in enumerate(texts)]), TOKEN_COUNTS)
-    assert set(FeatureSpace(shared, TOKEN_COUNTS, max_features=6).tokens.to_pylist()) == {"[CLS]", "a", "b"}
-    assert len(FeatureSpace(shared, TOKEN_COUNTS, max_features=7)) == 5
+def test_a_signal_in_the_rarest_tokens_is_learnt_beside_very_many_common_ones(spark):
+    common = "array_join(transform(sequence(0, 699), n -> concat('c', id DIV 4, '_', n)), ' ')"
+    text = f"concat({common}, ' rare', id DIV 4, '_', id % 2) AS text"
+    posts = spark.range(400).selectExpr("id AS row_id", text, "int(id % 2) AS label")
+    with training_set(posts) as training:
+        weights = DESIGNS["logistic"].fit(training)
+        assert weights.count() == 70_000 + 200 + 1
+        assert score_posts(posts, weights, training.space.encoder).where("prediction != label").isEmpty()
+
+
+def test_the_default_design_converges_and_says_so_if_it_may_not(spark, caplog):
+    posts, default = noisy_posts(600), DESIGNS["logistic"]
+    designs = [default, replace(default, tolerance=1e-12), replace(default, max_passes=2)]
+
+    def objective(weights) -> float:
+        found = dict(weights.selectExpr("token", "weight_1 - weight_0").collect())
+        bias = found.pop("[CLS]")
+        leads = [(1 - 2 * label) * (bias + sum(map(found.get, set(text.split())))) for _, text, label in posts]
+        return np.logaddexp(0, leads).sum() + default.penalty / 2 * sum(weight**2 for weight in found.values())
+
+    with training_set(posts_frame(spark, posts)) as training:
+        reached, best, cut_short = run_concurrently(spark, lambda design: objective(design.fit(training)), designs)
+    assert reached == pytest.approx(best, rel=1e-5) and cut_short > 1.01 * best
+    assert caplog.text.count("had not converged") == 1
 
 
 def test_a_tree_of_sums_gives_the_gradient_of_all_rows(spark):
     posts = posts_frame(spark, [(row, "a a b", row % 4 // 3) for row in range(40)]).repartition(9)
-    space = FeatureSpace.of_examples(posts, TOKEN_COUNTS)
+    space = FrequentTokens(shared_tokens(posts, TOKEN_COUNTS), TOKEN_COUNTS, max_tokens=10)
     rows = space.with_feature_ids(posts.withColumn("weight", F.lit(1.0)))
     *gradient, loss, weight = Passes(rows, vectors_per_sum=2).total(gradient_and_loss, np.zeros(len(space)))
     assert dict(zip(space.tokens.to_pylist(), gradient)) == {"[CLS]": 10, "a": 20, "b": 10}
@@ -102,39 +130,48 @@ def test_the_logistic_fit_reaches_the_optimum_however_few_tokens_fit_in_memory(s
 
 @pytest.fixture(scope="module")
 def training_rows(spark):
-    return posts_frame(spark, noisy_posts(200)).withColumn("part", F.lit("train"))
+    return posts_frame(spark, noisy_posts(200))
 
 
-def test_a_stopped_run_ends_like_an_unbroken_one(spark, training_rows, tmp_path):
-    schedule = Schedule(epochs=2, batches_per_epoch=4)
+def test_a_stopped_run_ends_like_an_unbroken_one_with_the_last_five_checkpoints(spark, training_rows, tmp_path):
+    schedule = Schedule(epochs=2, batch_size=30, log_every=3, save_every=2, merge_every=5, lane_rows=25)
     unbroken, broken = (ModelFolder.of(spark, str(tmp_path), name) for name in ("unbroken", "broken"))
     with stepwise_trainer(training_rows, schedule) as trainer:
-        trainer.run(unbroken, save_every=1)
-        trainer.run(broken, save_every=3, measure_every=3, stop_after=3)
-    assert unbroken.saved_steps() == [4, 5, 6, 7, 8]
-    assert not Path(unbroken.checkpoint_path(3)).exists()
+        whole, _ = run_concurrently(spark, lambda run: trainer.run(*run), [(unbroken, None), (broken, 5)])
+    assert unbroken.saved_steps() == [6, 8, 10, 12, 14] and broken.saved_steps() == [2, 4, 6]
+    assert not Path(unbroken.checkpoint_path(4)).exists()
+    logged = [(entry.step, entry.epoch, entry.rows_seen) for entry in whole.entries]
+    assert logged == [(3, 1, 90), (6, 1, 180), (9, 2, 261), (12, 2, 351), (14, 2, 402)]
 
     # A checkpoint made up to look as if its writer had been stopped.
-    half_written = Path(broken.checkpoint_path(6), "v000001")
+    half_written = Path(broken.checkpoint_path(8), "v000001")
     half_written.mkdir(parents=True)
     (half_written / "part-0.parquet").write_text("cut off")
     with stepwise_trainer(training_rows.repartition(3), schedule) as trainer:
-        resumed = trainer.run(broken, save_every=3, measure_every=1)
-        assert trainer.run(broken, save_every=3).resumed_at == 8
-    assert resumed.resumed_at == 3
-    assert [measurement.step for measurement in resumed.measurements] == [3, 4, 5, 6, 7, 8]
-    assert broken.saved_steps() == [3, 6, 8]
-    ends = [dict(folder.load(8).weights.select("token", "weight_1").collect()) for folder in (broken, unbroken)]
+        resumed = trainer.run(broken)
+        assert trainer.run(broken).resumed_at == 14
+    assert resumed.resumed_at == 6 and broken.saved_steps() == [6, 8, 10, 12, 14]
+    assert_same_rows(map(astuple, resumed.entries), map(astuple, whole.entries))
+    ends = [dict(folder.load(14).weights.select("token", "weight_1").collect()) for folder in (broken, unbroken)]
     assert ends[0] == pytest.approx(ends[1], abs=1e-8)
 
     with stepwise_trainer(training_rows, Schedule(epochs=9)) as trainer, pytest.raises(ValueError, match="settings"):
-        trainer.run(broken, save_every=3)
+        trainer.run(broken)
+
+
+def test_every_epoch_takes_every_row_once(spark, training_rows, tmp_path):
+    schedule = Schedule(epochs=2, batch_size=16, log_every=13, learning_rate=0, weight_decay=0, lane_rows=50)
+    with stepwise_trainer(training_rows, schedule) as trainer:
+        fixed = weights_frame(spark, ("ouch", 0.0, 2.0))
+        entries = trainer.run(ModelFolder.of(spark, str(tmp_path), "fixed"), pretrained=fixed).entries
+    loss = np.mean([np.logaddexp(0, (2 - 4 * label) * ("ouch" in text)) for _, text, label in noisy_posts(200)])
+    assert_same_rows(map(astuple, entries), [(13, 1, 201, loss), (26, 2, 402, loss)])
 
 
-def test_fine_tuning_starts_from_the_pretrained_weights_and_keeps_unseen_tokens(spark, training_rows, tmp_path):
+def test_further_training_starts_from_the_given_weights_and_keeps_unseen_tokens(spark, training_rows, tmp_path):
     pretrained = weights_frame(spark, ("ouch", -1.0, 2.0), ("unseen", 0.25, 0.75))
     folder = ModelFolder.of(spark, str(tmp_path), "tuned")
-    with stepwise_trainer(training_rows, Schedule(epochs=1, batches_per_epoch=1, learning_rate=0.1)) as trainer:
-        trainer.run(folder, save_every=1, pretrained=pretrained)
+    with stepwise_trainer(training_rows, Schedule(epochs=1, batch_size=500, learning_rate=0.1)) as trainer:
+        trainer.run(folder, pretrained=pretrained)
     margins = dict(folder.load(1).weights.selectExpr("token", "weight_1 - weight_0").collect())
     assert 2.8 < margins["ouch"] < 3 and margins["unseen"] == 0.5 and margins["[CLS]"] < 0

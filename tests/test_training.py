@@ -1,7 +1,7 @@
 """The training jobs: their quality on held-out rows, and what they do when things go wrong."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,7 @@ from corpuslab.functions.confusion import VALIDATION_METRICS
 from corpuslab.models.designs import DESIGNS, Design
 from corpuslab.operators.splitting import Split, split_examples
 from corpuslab.plans import evaluation, training
-from corpuslab.plans.experiment import Experiment
+from corpuslab.plans.experiment import Experiment, NoModelTrainedError
 from corpuslab.plans.workspace import Workspace
 from corpuslab.queries import training as queries
 from corpuslab.session import run_concurrently
@@ -37,7 +37,8 @@ QUERIES = [
     queries.fit_weighted_logistic_model,
     queries.validation_curve,
     queries.resume_training,
-    queries.fine_tune_pretrained_encoders,
+    queries.train_on_schedule,
+    queries.continue_saved_models,
     queries.run_experiment,
 ]
 
@@ -162,10 +163,40 @@ def test_resumed_training_gives_the_same_margins(results, sample_dir):
     assert roc_area(rows.margin_resumed, rows.label) > MIN_ROC_AREA
 
 
-def test_fine_tuning_lowers_every_models_training_loss(results):
-    losses = results[queries.fine_tune_pretrained_encoders]
-    losses = losses.pivot(index="model_name", columns="epoch", values="train_loss")
-    assert losses.shape == (7, 3) and (losses[3] < losses[1]).all()
+def test_scheduled_training_logs_every_hundredth_step_and_validates_the_last(results, sample_dir, examples):
+    rows = results[queries.train_on_schedule].sort_values("step")
+    generated = pd.read_parquet(f"{sample_dir}/generated_posts.parquet").query("question.notna() and label in (0, 1)")
+    n_train = len(examples) * 4 // 5 + len(generated)
+    last_step = 3 * -(-n_train // 16)
+    assert rows.step.tolist() == [*range(100, last_step, 100), last_step] and set(rows.epoch) == {1, 2, 3}
+    assert rows.rows_seen.iloc[[0, -1]].tolist() == [1600, 3 * n_train]
+    assert rows.train_loss.iloc[-1] < rows.train_loss.iloc[0]
+    assert rows.is_kept.tolist() == rows.tp.notna().tolist() == (rows.step == last_step).tolist()
+    assert_counts_add_up(rows[rows.is_kept], examples)
+    assert f1_of(rows.iloc[-1]) > MIN_F1
+
+
+def test_every_listed_model_is_trained_further_or_reported(results, sample_dir, examples):
+    rows = results[queries.continue_saved_models].set_index("model_id")
+    paths = pd.read_parquet(f"{sample_dir}/checkpoint_weights.parquet").path.drop_duplicates()
+    saved = paths.str.extract(r"^\./results/(?P<name>[^/]+)_results/checkpoint-(?P<step>\d{1,9})$").dropna()
+    newest = saved.step.astype(int).groupby(saved.name).max()
+    listed = set(pd.read_parquet(f"{sample_dir}/sweep_models.parquet").model_id)
+    assert rows.start_step.fillna(-1).to_dict() == {each: newest.get(each.replace("/", "-"), -1) for each in listed}
+    trained, failed = rows[rows.status == "trained"], rows[rows.status == "failed"]
+    assert len(failed) and failed.drop(columns="status").isna().all(axis=None) and trained.notna().all(axis=None)
+    assert set(trained.n_train) == {len(examples)} and (trained.train_loss_after < trained.train_loss_before).all()
+    assert trained.dev_loss_after.max() < 0.25
+
+
+def test_more_rows_give_better_models_in_every_language(spark, large_dir):
+    chosen = [queries.evaluate_model, queries.train_on_schedule, queries.train_language_classifiers]
+    baseline, scheduled, by_language = run_concurrently(spark, lambda query: query(spark, large_dir).toPandas(), chosen)
+    assert 4 * baseline.n_validation[0] > 20_000 and baseline.label_1_f1[0] > 0.45
+    kept = scheduled[scheduled.is_kept].sort_values("step")
+    assert len(kept) == 5 and kept.step.iloc[-1] == scheduled.step.max() and f1_of(kept.iloc[-1]) > 0.45
+    areas = {language: roc_area(rows.margin, rows.label) for language, rows in by_language.groupby("language")}
+    assert len(areas) == 4 and min(areas.values()) > 0.8
 
 
 def test_the_experiment_ranks_both_models_once(results, sample_dir, examples):
@@ -177,9 +208,9 @@ def test_the_experiment_ranks_both_models_once(results, sample_dir, examples):
 
 
 def test_validation_rows_do_not_shape_the_model(split, workspace):
-    model = training.train_model(split, "org/plain", workspace, DESIGNS["naive-bayes"])
+    model = training.train_model(split, "org/plain", workspace, DESIGNS["naive-bayes"]).model
     altered = split.posts.withColumn("text", F.when(split.holdout.holds_out(), "leak ouch").otherwise(F.col("text")))
-    other = training.train_model(split_examples(altered), "altered", workspace, DESIGNS["naive-bayes"])
+    other = training.train_model(split_examples(altered), "altered", workspace, DESIGNS["naive-bayes"]).model
     assert_same_rows(other.weights, model.weights)
     logged = Path(versions.current_version(workspace.spark, workspace.path("logs/org-plain_logs/validation")))
     assert json.loads((logged / "validation.json").read_text()).items() >= dict.fromkeys(VALIDATION_METRICS, 1).items()
@@ -222,16 +253,22 @@ def test_saved_models_are_evaluated_and_incomplete_ones_reported(spark, split, w
     assert evaluation.evaluate_on_holdout(split.posts, model.path, workspace.report).first().n == 10
 
     sweep = evaluation.evaluate_results_folder(split.posts, workspace.results, workspace.report)
-    assert sweep.skipped == {bare: "no_tokenizer", hollow: "no_weights"}
+    lacking = {workspace.model("later").checkpoint_path(): "no_checkpoint (saved steps: [20000])"}
+    assert sweep.skipped == {bare: "no_tokenizer", hollow: "no_weights"} | lacking
     assert rows_of(sweep.results.select("model_name", "rank", "n", "accuracy")) == [("whole_results", 1, 50, 1.0)]
     assert read_report(spark, workspace.report).count() == 2 and sweep.leaderboard.count() == 4
 
 
-def test_a_restarted_experiment_skips_finished_stages(awkward_dir, workspace):
-    def started_anew() -> Experiment:
-        return Experiment(workspace, f"{awkward_dir}/train_posts.parquet", {"only": DESIGNS["naive-bayes"]})
+def test_a_restarted_experiment_skips_finished_stages_and_reports_failed_models(awkward_dir, workspace):
+    def started_anew(only: Design = DESIGNS["naive-bayes"]) -> Experiment:
+        corpus, generated = (f"{awkward_dir}/{name}_posts.parquet" for name in ("train", "generated"))
+        return Experiment(workspace, corpus, {"only": only}, generated_path=generated)
 
-    assert started_anew().run(until="profile") == ["clean", "profile"]
-    assert started_anew().run() == ["train", "evaluate"]
-    assert started_anew().run() == []
+    assert started_anew().run(until="profile").worked == ["clean", "profile"]
+    with pytest.raises(NoModelTrainedError, match="made to fail"):
+        started_anew(Failing()).run()
+    outcome = replace(started_anew(), designs={"only": DESIGNS["naive-bayes"], "bad": Failing()}).run()
+    assert outcome.worked == ["train", "evaluate"] and list(outcome.failures) == ["bad"]
+    assert started_anew().run().worked == []
+    assert read_report(workspace.spark, workspace.report).first().use_generation == 1
     assert rows_of(started_anew().ranking().select("model_name", "report_rows", "rank")) == [("only_results", 1, 1)]
