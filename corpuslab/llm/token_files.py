@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from corpuslab.llm.batches import PORTION_BYTES, binary_array, flat_bytes, portion_bounds, portions
 from corpuslab.llm.documents import keyed_texts
-from corpuslab.llm.tokenizer import ID_TYPE, Encoder, Vocabulary
+from corpuslab.llm.tokenizer import ID_TYPE, Vocabulary
 from corpuslab.sources import files
 
 OFFSET_TYPE = np.dtype("<u8")
@@ -35,7 +35,9 @@ DOC_ID_TYPE = np.dtype("<i8")
 _SHARD_FIELDS = "shard bigint, name string, id_bytes bigint, n_documents bigint, n_tokens bigint"
 
 
-def write_token_files(documents: DataFrame, folder: str, vocabulary: Vocabulary, shards: int | None = None) -> DataFrame:
+def write_token_files(
+    documents: DataFrame, folder: str, vocabulary: Vocabulary, shards: int | None = None
+) -> DataFrame:
     """Encode all documents into ``folder`` and return the manifest. Raises ``FileExistsError`` if it has one.
 
     The texts are shuffled once, into at most ``shards`` ranges of ids (by default the session's shuffle partitions),
@@ -130,7 +132,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], uri: str, vocabulary: Vocabu
     shard = TaskContext.get().partitionId()
     name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}"
     id_type = np.dtype("<u2" if vocabulary.size <= 1 << 16 else "<u4")
-    encoder = Encoder(vocabulary.definition.value, vocabulary.end_id)
+    encoder = vocabulary.encoder()
     system, folder = fs.FileSystem.from_uri(uri)
     system.create_dir(folder)
 

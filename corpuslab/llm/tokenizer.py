@@ -6,9 +6,9 @@ and stores far faster than an array. ``id_array`` turns such a value into an arr
 
 import json
 import os
-import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from corpuslab.llm.batches import binary_array, flat_bytes, portions
 from corpuslab.llm.documents import KEY_FIELD, keyed_texts
@@ -30,16 +30,29 @@ END_ID = 2
 _MAX_FILE_BYTES = 64 << 20
 _CACHE_BYTES = 96 << 20
 _CACHE_ENTRY_BYTES = 150
+_WORDS_PER_CALL = 32
+_AFTER_WORD = b" \n.,!?:;"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer as tasks receive it, with the id that ends each document and the number of possible ids."""
 
-    definition: Broadcast
+    shared: Broadcast
     end_id: int
     size: int
 
+    @property
+    def definition(self) -> str:
+        """The content of the tokenizer's file."""
+        return self.shared.value["definition"]
+
+    def encoder(self) -> "Encoder":
+        """For use in a task. A worker keeps a broadcast value between tasks, and with it the words already learnt."""
+        if "encoder" not in self.shared.value:
+            self.shared.value["encoder"] = Encoder(self.definition, self.end_id)
+        return self.shared.value["encoder"]
+
 
 def load_vocabulary(spark: SparkSession, path: str | None = None, end_id: int = END_ID) -> Vocabulary:
     """Read a tokenizer from a local path or a URI; by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``."""
@@ -47,14 +60,14 @@ def load_vocabulary(spark: SparkSession, path: str | None = None, end_id: int =
     uri = path if ":/" in path else f"file://{Path(path).absolute()}"
     definition = files.read_bytes(spark, uri, _MAX_FILE_BYTES).decode()
     highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    return Vocabulary(spark.sparkContext.broadcast(definition), end_id, highest + 1)
+    return Vocabulary(spark.sparkContext.broadcast({"definition": definition}), end_id, highest + 1)
 
 
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``key`` and ``ids`` of every row: its whole text without special tokens added, then the end id."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary.definition.value, vocabulary.end_id)
+        encoder = vocabulary.encoder()
         for batch in portions(batches):
             yield pa.record_batch({"key": batch["key"], "ids": encoder.encode(batch["text"])})
 
@@ -73,11 +86,11 @@ def id_array(ids: Column) -> Column:
 
 
 class Encoder:
-    """One task's tokenizer.
+    """One worker's tokenizer.
 
-    A byte-level BPE never merges across the space that follows a word. Texts are therefore cut there, and each
-    distinct word goes through the tokenizer once, which gives the same ids several times faster. Other kinds of
-    tokenizer get whole texts.
+    A byte-level BPE never merges across the end of a word. Texts are therefore cut there, and each distinct word
+    goes through the tokenizer once, which gives the same ids several times faster. Other kinds of tokenizer get
+    whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -85,49 +98,84 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_words_apart(json.loads(definition))
-        self._end = struct.pack("<I", end_id)
+        parsed = json.loads(definition)
+        self._token_bytes = _token_bytes(parsed) if _encodes_words_apart(parsed) else None
+        self._end = np.array(end_id, ID_TYPE).tobytes()
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The binary ids of each text, with the end id."""
+        if self._token_bytes is None:
+            per_text = pa.array([ids.tobytes() for ids in self._ids(texts.to_pylist())])
+        else:
+            per_text = self._encode_by_word(texts)
+        return pc.binary_join_element_wise(per_text.cast(pa.binary()), self._end, b"")
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
-        is_cut = _spaces_after_words(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
         distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids, word_offsets = flat_bytes(self._look_up(distinct).take(words.indices))
-        per_text = binary_array(ids, word_offsets[np.searchsorted(cuts, offsets)])
-        return pc.binary_join_element_wise(per_text.cast(pa.binary()), self._end, b"")
-
-    def _look_up(self, words: list[str]) -> pa.Array:
         if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = ids = struct.pack(f"<{len(encoding)}I", *encoding.ids)
-            self._known_bytes += _CACHE_ENTRY_BYTES + len(word) + len(ids)
-        return pa.array([known[word] for word in words], pa.large_binary())
+            self._forget_latest()
+        if new := list(filterfalse(self._known.__contains__, distinct)):
+            self._learn(new)
+        ids, word_offsets = flat_bytes(pa.array(map(self._known.get, distinct), pa.large_binary()).take(words.indices))
+        return binary_array(ids, word_offsets[np.searchsorted(cuts, offsets)])
+
+    def _learn(self, words: list[str]) -> None:
+        """A call costs more than a word, so words are strung together and their ids parted again by byte length."""
+        spaced, others = [], []
+        for word in words:
+            (spaced if word[0] == " " and not word[-1].isspace() else others).append(word)
+        ids = np.concatenate(self._ids([*map("".join, batched(spaced, _WORDS_PER_CALL)), *others]))
+        _, word_offsets = flat_bytes(pa.array(words := spaced + others, pa.large_string()))
+        id_offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_offsets, side="right")
+        per_word = binary_array(ids, id_offsets * ID_TYPE.itemsize)
+        self._known.update(zip(words, per_word.to_numpy(zero_copy_only=False)))
+        self._known_bytes += _CACHE_ENTRY_BYTES * len(words) + sum(map(len, words)) + ids.nbytes
+
+    def _forget_latest(self) -> None:
+        """Halve the cache. The words that came first are the common ones, so they stay."""
+        while self._known_bytes > _CACHE_BYTES // 2:
+            word, ids = self._known.popitem()
+            self._known_bytes -= _CACHE_ENTRY_BYTES + len(word) + len(ids)
 
 
 def _encodes_words_apart(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model, added = definition.get("pre_tokenizer") or {}, definition["model"], definition["added_tokens"]
     return (
-        splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(" " in token["content"] or token["rstrip"] for token in definition.get("added_tokens", ()))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and set(pre_tokenizers.ByteLevel.alphabet()) <= model["vocab"].keys()
+        and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+        and not any(byte in token["content"].encode() for token in added for byte in _AFTER_WORD)
     )
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """Mark each space that follows visible ASCII or one of U+00C0 to U+07FF, none of which is white space."""
+def _token_bytes(definition: dict) -> np.ndarray:
+    """By id, the bytes of text that a token stands for. A byte-level vocabulary spells each with one character."""
+    lengths = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Mark each byte of ``_AFTER_WORD`` after an ASCII letter, and each space after what is surely not white space."""
     lead, last, own = data[:-2], data[1:-1], data[2:]
+    after_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
+    # Visible ASCII, or one of U+00C0 to U+07FF.
+    after_visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
     marks = np.zeros(len(data) + 1, bool)
-    marks[2:-1] = (own == 0x20) & ((last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF))
+    marks[2:-1] = after_visible & (own == 0x20) | after_letter & np.any([own == byte for byte in _AFTER_WORD], axis=0)
     return marks
