@@ -11,7 +11,7 @@ FROM (SELECT model_name, {CONFUSION_COUNTS} FROM {COUNTED_SCORES} GROUP BY ALL)"
 
 REPORT_THROUGH_CSV = """
 SELECT row_number() OVER (ORDER BY line_id) - 1 AS record_no, nullif(model_name, '') AS model_name,
-       nullif(COLUMNS(* EXCLUDE (line_id, model_name, use_generation)), 'NaN'::DOUBLE), use_generation
+       if(isnan(COLUMNS('accuracy|micro|label')), NULL, COLUMNS('accuracy|micro|label')), use_generation
 FROM eval_report"""
 
 BEST_AND_WORST_RUNS = """
