@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         stars = staged(stars, "stars")
         if _are_disjoint(stars):
             return stars
-        links = _small_star(staged(_large_star(stars), "links")).repartition(n_tasks, "node")
+        links = _small_star(staged(_large_star(stars), "links")).repartition(n_tasks, "node", "component")
 
 
 def _are_disjoint(stars: DataFrame) -> bool:
