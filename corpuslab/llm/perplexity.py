@@ -6,7 +6,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.llm.batches import portions
@@ -60,17 +60,14 @@ def language_thresholds(
     """
     bins = F.ceil(F.log("perplexity") * _BINS_PER_NAT).alias("bin")
     texts = scored.where("perplexity IS NOT NULL").select("lang", "key.text_hash", bins).distinct()
-    # A language has a few thousand bins, however many documents.
-    language = Window.partitionBy("lang")
-    share = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
-    histogram = texts.groupBy("lang", "bin").count().withColumn("share", share)
 
     def quantile(level: float) -> Column:
-        return F.exp(F.min(F.when(F.col("share") >= level, F.col("bin"))) / _BINS_PER_NAT)
+        # Spark keeps a count per distinct value, and a language has a few thousand bins however many documents.
+        return F.exp(F.expr(f"percentile_disc({level}D) WITHIN GROUP (ORDER BY bin)") / _BINS_PER_NAT)
 
     lower, upper = map(quantile, quantiles)
     threshold = upper * F.greatest((upper / lower) ** fence, F.lit(min_ratio))
-    return histogram.groupBy("lang").agg(threshold.alias("threshold"))
+    return texts.groupBy("lang").agg(threshold.alias("threshold"))
 
 
 def judge_by_perplexity(
