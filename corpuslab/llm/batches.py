@@ -1,12 +1,29 @@
 """Work on Arrow batches inside tasks, in portions of bounded size."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 1 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+type Batches = Iterator[pa.RecordBatch]
+
+
+def map_texts(texts: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over batches with at most ``PORTION_BYTES`` of ``text``, or with one row.
+
+    Spark's own batches hold 64 MB, several copies of which are alive in each task. Unless the session has chosen a
+    size for them, this lowers it.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, 7 * PORTION_BYTES // 4)
+    return texts.mapInArrow(lambda batches: work(_portions(batches)), schema)
 
 
 def portion_bounds(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -18,12 +35,14 @@ def portion_bounds(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]
         first = end
 
 
-def portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with at most ``limit`` bytes of ``text``, or with one row."""
+def _portions(batches: Iterable[pa.RecordBatch]) -> Batches:
     for batch in batches:
         offsets = np.concatenate([[0], np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)])
-        for first, end in portion_bounds(offsets, limit):
+        for first, end in portion_bounds(offsets, PORTION_BYTES):
             yield batch.slice(first, end - first)
+        # The allocators would hoard what each batch frees, and a worker lives through many stages.
+        pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from corpuslab.llm.batches import scrambled, sorted_distinct
 from corpuslab.llm.expressions import indexes
 
-_PROBES_PER_SHARD = 1 << 20
+_PROBES_PER_SHARD = 1 << 19
 _PARCEL_LISTS = ("buckets", "nodes", "crowded")
 
 
@@ -90,10 +90,11 @@ class HammingIndex:
         masks = np.array(self._masks(), np.uint64)
         n_probes = self.n_chunks * len(masks)
         n_shards = max(math.ceil(signatures.count() * n_probes / _PROBES_PER_SHARD), 1)
+        at_once = max(_PROBES_PER_SHARD // n_probes, 1)
         salts = scrambled(np.arange(1, n_probes + 1, dtype=np.uint64))
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (whole.slice(at, at_once) for whole in batches for at in range(0, len(whole), at_once)):
                 chunks = batch["signature"].flatten().to_numpy().view(np.uint64)
                 buckets = scrambled((chunks[:, None] & masks).reshape(-1, n_probes) ^ salts).ravel()
                 yield _by_shard(buckets, np.repeat(batch["node"].to_numpy(), n_probes), n_shards)

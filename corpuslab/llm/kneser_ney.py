@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslab.llm.batches import flat_bytes, portions
+from corpuslab.llm.batches import flat_bytes, map_texts
 from corpuslab.llm.documents import eager, whole_text
 from corpuslab.sources.scratch import staged
 
@@ -43,7 +43,7 @@ def count_ngrams(documents: DataFrame, order: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = counts = np.zeros(0, np.int64)
-        for batch in portions(batches):
+        for batch in batches:
             new, new_counts = np.unique(byte_ngrams(batch["text"], order)[0], return_counts=True)
             seen, counts = _summed(np.concatenate([seen, new]), np.concatenate([counts, new_counts]))
             if len(seen) > _NGRAMS_PER_TASK:
@@ -51,7 +51,7 @@ def count_ngrams(documents: DataFrame, order: int) -> DataFrame:
                 seen, counts = seen[:0], counts[:0]
         yield pa.record_batch({"ngram": seen, "count": counts})
 
-    per_task = documents.select(whole_text(documents).alias("text")).mapInArrow(count, "ngram bigint, count bigint")
+    per_task = map_texts(documents.select(whole_text(documents).alias("text")), count, "ngram bigint, count bigint")
     return per_task.groupBy("ngram").agg(F.sum("count").alias("count"))
 
 

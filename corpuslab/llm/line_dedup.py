@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from corpuslab.llm.batches import portions, utf8_values
+from corpuslab.llm.batches import map_texts, utf8_values
 from corpuslab.llm.documents import KEY_FIELD, eager, edited, join_side, keyed_texts
 from corpuslab.llm.expressions import except_at, let
 from corpuslab.sources.scratch import staged
@@ -111,7 +111,7 @@ def remove_repeated_chunks(documents: DataFrame, chunker: Chunker = Chunker()) -
 
 def _chunk_table(texts: DataFrame, chunker: Chunker) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in batches:
             found = [(row, *one) for row, text in enumerate(utf8_values(batch["text"])) for one in chunker.chunks(text)]
             rows, first_lines, n_lines, hashes = np.array(found, np.int64).reshape(-1, 4).T
             yield pa.record_batch(
@@ -123,4 +123,4 @@ def _chunk_table(texts: DataFrame, chunker: Chunker) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(cut, f"{KEY_FIELD}, first_line int, n_lines int, hash bigint")
+    return map_texts(texts, cut, f"{KEY_FIELD}, first_line int, n_lines int, hash bigint")

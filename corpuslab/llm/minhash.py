@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
-from corpuslab.llm.batches import portions, scrambled, sorted_distinct, utf8_values
+from corpuslab.llm.batches import map_texts, scrambled, sorted_distinct, utf8_values
 from corpuslab.llm.documents import KEY_FIELD
 from corpuslab.llm.hamming import HammingIndex
 
@@ -58,7 +58,7 @@ def sketches(texts: DataFrame, shingle_words: int, index: HammingIndex) -> DataF
         return least
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in batches:
             sets = [shingle_hashes(text, shingle_words) for text in utf8_values(batch["text"])]
             symbols = scrambled(np.concatenate(list(map(minima, sets)), dtype=np.uint64)) >> (64 - index.bits)
             offsets = np.arange(len(sets) + 1) * index.n_chunks
@@ -71,15 +71,15 @@ def sketches(texts: DataFrame, shingle_words: int, index: HammingIndex) -> DataF
                 }
             )
 
-    return texts.mapInArrow(sketch, f"{KEY_FIELD}, n_shingles bigint, fingerprint string, signature array<bigint>")
+    return map_texts(texts, sketch, f"{KEY_FIELD}, n_shingles bigint, fingerprint string, signature array<bigint>")
 
 
 def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Per ``node`` and ``text``: all of its ``shingles``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in batches:
             sets = [shingle_hashes(text, shingle_words).view(np.int64) for text in utf8_values(batch["text"])]
             yield pa.record_batch({"node": batch["node"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
-    return texts.select("node", "text").mapInArrow(collect, "node bigint, shingles array<bigint>")
+    return map_texts(texts.select("node", "text"), collect, "node bigint, shingles array<bigint>")

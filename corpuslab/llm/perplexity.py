@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpuslab.llm.batches import portions
+from corpuslab.llm.batches import map_texts
 from corpuslab.llm.documents import KEY_FIELD, eager, join_side, keyed_texts
 from corpuslab.llm.kneser_ney import KneserNeyModel, byte_ngrams, count_ngrams
 from corpuslab.sources.scratch import staged
@@ -107,7 +107,7 @@ def _sum_hot_costs(texts: DataFrame, hot: DataFrame, order: int) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # An n-gram that is not hot gets the place -1, and so the appended cost of 0.
         hot_ngrams, costs = pd.Index(shared.value[0]), np.append(shared.value[1], 0)
-        for batch in portions(batches):
+        for batch in batches:
             ngrams, offsets = byte_ngrams(batch["text"], order)
             places = hot_ngrams.get_indexer(ngrams)
             cold = np.flatnonzero(places < 0)
@@ -122,4 +122,4 @@ def _sum_hot_costs(texts: DataFrame, hot: DataFrame, order: int) -> DataFrame:
             )
 
     fields = f"{KEY_FIELD}, lang string, n_ngrams bigint, hot_cost bigint, cold_ngrams array<bigint>"
-    return texts.mapInArrow(add_up, fields)
+    return map_texts(texts, add_up, fields)

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpuslab.llm.batches import PORTION_BYTES, binary_array, flat_bytes, portion_bounds, portions
+from corpuslab.llm.batches import PORTION_BYTES, binary_array, flat_bytes, map_texts, portion_bounds
 from corpuslab.llm.documents import keyed_texts
 from corpuslab.llm.tokenizer import ID_TYPE, Vocabulary
 from corpuslab.sources import files
@@ -54,9 +54,8 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), F.asc("text_hash")]
     texts = keyed_texts(documents).select("key.*", "text")
     ranges = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
-    written = ranges.sortWithinPartitions(*order).mapInArrow(
-        lambda batches: _write_shard(batches, uri, vocabulary), _SHARD_FIELDS
-    )
+    in_order = ranges.sortWithinPartitions(*order)
+    written = map_texts(in_order, lambda batches: _write_shard(batches, uri, vocabulary), _SHARD_FIELDS)
 
     # One row per shard enters this window.
     so_far = Window.orderBy("shard")
@@ -143,7 +142,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], uri: str, vocabulary: Vocabu
         system.open_output_stream(f"{folder}/{name}.docs") as names,
     ):
         index.write(np.zeros(1, OFFSET_TYPE))
-        for batch in portions(chain([first], batches)):
+        for batch in chain([first], batches):
             data, byte_offsets = flat_bytes(encoder.encode(batch["text"]))
             ends = n_tokens + byte_offsets[1:] // ID_TYPE.itemsize
             id_file.write(data.view(ID_TYPE).astype(id_type))

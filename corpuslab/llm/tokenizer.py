@@ -8,7 +8,7 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, filterfalse
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from corpuslab.llm.batches import binary_array, flat_bytes, portions
+from corpuslab.llm.batches import binary_array, flat_bytes, map_texts
 from corpuslab.llm.documents import KEY_FIELD, keyed_texts
 from corpuslab.sources import files
 
@@ -28,9 +28,9 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
 _MAX_FILE_BYTES = 64 << 20
-_CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_BYTES = 150
-_WORDS_PER_CALL = 32
+_CACHE_BYTES = 20 << 20
+_WORDS_PER_TEXT = 32
+_TEXTS_PER_CALL = 64
 _AFTER_WORD = b" \n.,!?:;"
 
 
@@ -50,7 +50,7 @@ class Vocabulary:
     def encoder(self) -> "Encoder":
         """For use in a task. A worker keeps a broadcast value between tasks, and with it the words already learnt."""
         if "encoder" not in self.shared.value:
-            self.shared.value["encoder"] = Encoder(self.definition, self.end_id)
+            self.shared.value["encoder"] = Encoder(self.definition, self.end_id, self.shared.value["token_bytes"])
         return self.shared.value["encoder"]
 
 
@@ -60,7 +60,9 @@ def load_vocabulary(spark: SparkSession, path: str | None = None, end_id: int =
     uri = path if ":/" in path else f"file://{Path(path).absolute()}"
     definition = files.read_bytes(spark, uri, _MAX_FILE_BYTES).decode()
     highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    return Vocabulary(spark.sparkContext.broadcast({"definition": definition}), end_id, highest + 1)
+    parsed = json.loads(definition)
+    shared = {"definition": definition, "token_bytes": _token_bytes(parsed) if _encodes_words_apart(parsed) else None}
+    return Vocabulary(spark.sparkContext.broadcast(shared), end_id, highest + 1)
 
 
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -68,10 +70,10 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = vocabulary.encoder()
-        for batch in portions(batches):
+        for batch in batches:
             yield pa.record_batch({"key": batch["key"], "ids": encoder.encode(batch["text"])})
 
-    return keyed_texts(documents).mapInArrow(encode, f"{KEY_FIELD}, ids binary")
+    return map_texts(keyed_texts(documents), encode, f"{KEY_FIELD}, ids binary")
 
 
 def id_array(ids: Column) -> Column:
@@ -89,20 +91,19 @@ class Encoder:
     """One worker's tokenizer.
 
     A byte-level BPE never merges across the end of a word. Texts are therefore cut there, and each distinct word
-    goes through the tokenizer once, which gives the same ids several times faster. Other kinds of tokenizer get
-    whole texts.
+    goes through the tokenizer once, which gives the same ids several times faster. Other kinds of tokenizer have no
+    ``token_bytes`` and get whole texts.
     """
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int, token_bytes: np.ndarray | None):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        parsed = json.loads(definition)
-        self._token_bytes = _token_bytes(parsed) if _encodes_words_apart(parsed) else None
+        self._token_bytes = token_bytes
         self._end = np.array(end_id, ID_TYPE).tobytes()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        # Two arrays take a fifth of the memory of a dictionary.
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The binary ids of each text, with the end id."""
@@ -112,41 +113,47 @@ class Encoder:
             per_text = self._encode_by_word(texts)
         return pc.binary_join_element_wise(per_text.cast(pa.binary()), self._end, b"")
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for some in batched(texts, _TEXTS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield np.array(encoding.ids, ID_TYPE)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
         is_cut = _word_ends(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        if self._known_bytes > _CACHE_BYTES:
-            self._forget_latest()
-        if new := list(filterfalse(self._known.__contains__, distinct)):
-            self._learn(new)
-        ids, word_offsets = flat_bytes(pa.array(map(self._known.get, distinct), pa.large_binary()).take(words.indices))
+        words = binary_array(data, cuts).cast(pa.binary()).dictionary_encode()
+        ids, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return binary_array(ids, word_offsets[np.searchsorted(cuts, offsets)])
 
-    def _learn(self, words: list[str]) -> None:
-        """A call costs more than a word, so words are strung together and their ids parted again by byte length."""
-        spaced, others = [], []
-        for word in words:
-            (spaced if word[0] == " " and not word[-1].isspace() else others).append(word)
-        ids = np.concatenate(self._ids([*map("".join, batched(spaced, _WORDS_PER_CALL)), *others]))
-        _, word_offsets = flat_bytes(pa.array(words := spaced + others, pa.large_string()))
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        if self._known_words.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            # The words that came first are the common ones, so they stay.
+            half = len(self._known_words) // 2
+            self._known_words, self._known_ids = self._known_words[:half], self._known_ids[:half]
+        asked_for = pc.index_in(self._known_words, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked_for.drop_null().to_numpy()] = np.flatnonzero(asked_for.is_valid())
+        if len(new := np.flatnonzero(places < 0)):
+            order, ids = self._encode_words(distinct.take(new))
+            places[new[order]] = len(self._known_words) + np.arange(len(new))
+            self._known_words = pa.concat_arrays([self._known_words, distinct.take(new[order])])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids])
+        return self._known_ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """An order of the words, and their ids in that order.
+
+        A text costs more than a word, so words are strung together and their ids parted again by byte length.
+        """
+        strings = words.cast(pa.string()).to_numpy(zero_copy_only=False)
+        alone = np.array([word[0] != " " or word[-1].isspace() for word in strings])
+        texts = [*map("".join, batched(strings[~alone], _WORDS_PER_TEXT)), *strings[alone]]
+        ids, order = np.concatenate(list(self._ids(texts))), np.argsort(alone, kind="stable")
+        _, word_offsets = flat_bytes(words.take(order))
         id_offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_offsets, side="right")
-        per_word = binary_array(ids, id_offsets * ID_TYPE.itemsize)
-        self._known.update(zip(words, per_word.to_numpy(zero_copy_only=False)))
-        self._known_bytes += _CACHE_ENTRY_BYTES * len(words) + sum(map(len, words)) + ids.nbytes
-
-    def _forget_latest(self) -> None:
-        """Halve the cache. The words that came first are the common ones, so they stay."""
-        while self._known_bytes > _CACHE_BYTES // 2:
-            word, ids = self._known.popitem()
-            self._known_bytes -= _CACHE_ENTRY_BYTES + len(word) + len(ids)
+        return order, binary_array(ids, id_offsets * ID_TYPE.itemsize).cast(pa.binary())
 
 
 def _encodes_words_apart(definition: dict) -> bool:

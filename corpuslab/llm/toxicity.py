@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corpuslab.llm.batches import portions, sorted_distinct
+from corpuslab.llm.batches import map_texts, sorted_distinct
 from corpuslab.llm.documents import whole_text
 from corpuslab.sources.scratch import staged, temporary_tables
 
@@ -122,14 +122,14 @@ def _log_count_ratios(examples: DataFrame, ngrams: CharacterNgrams, min_evidence
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros((2, 1 << ngrams.bits), np.int32)
-        for batch in portions(batches):
+        for batch in batches:
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
                 holders[label][sorted_distinct(ngrams.buckets(text))] += 1
         seen = np.flatnonzero(holders.any(axis=0)).astype(np.int32)
         yield pa.record_batch({"bucket": seen, "clean": holders[0][seen], "toxic": holders[1][seen]})
 
     sums = (F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    per_task = examples.mapInArrow(count, "bucket int, clean int, toxic int")
+    per_task = map_texts(examples, count, "bucket int, clean int, toxic int")
     counts = staged(per_task.groupBy("bucket").agg(*sums), "toxicity-counts")
     all_clean, all_toxic = counts.agg(*sums).first()
     if not all_clean or not all_toxic:
@@ -163,4 +163,4 @@ def _scaled_vectors(examples: DataFrame, ngrams: CharacterNgrams, buckets: np.nd
             }
             yield pa.record_batch({"label": batch["label"], "features": pa.record_batch(fields).to_struct_array()})
 
-    return examples.mapInArrow(vectorize, StructType().add("label", "integer").add("features", VectorUDT()))
+    return map_texts(examples, vectorize, StructType().add("label", "integer").add("features", VectorUDT()))

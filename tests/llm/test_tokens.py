@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from corpuslab.llm.packing import OpenBins, assemble_sequences, pack_documents
 from corpuslab.llm.queries import packed_pieces, stored_tokens
 from corpuslab.llm.token_files import Shard, read_token_files, write_token_files
-from corpuslab.llm.tokenizer import END_ID, Encoder, load_vocabulary
+from corpuslab.llm.tokenizer import END_ID, load_vocabulary
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents_of, with_clashing_columns
 
@@ -46,11 +46,12 @@ def assert_gapless(pieces: list, capacity: int) -> int:
 
 
 @pytest.mark.parametrize("add_prefix_space", [False, True])
-def test_the_encoder_gives_the_ids_of_whole_texts(vocabulary, monkeypatch, add_prefix_space):
+def test_the_encoder_gives_the_ids_of_whole_texts(spark, vocabulary, tmp_path, monkeypatch, add_prefix_space):
     monkeypatch.setattr("corpuslab.llm.tokenizer._CACHE_BYTES", 5000)
     definition = json.loads(vocabulary.definition)
     definition["pre_tokenizer"]["add_prefix_space"] = add_prefix_space
-    encoder, tokenizer = Encoder(json.dumps(definition), END_ID), Tokenizer.from_str(json.dumps(definition))
+    (path := tmp_path / "tokenizer.json").write_text(json.dumps(definition))
+    encoder, tokenizer = load_vocabulary(spark, str(path)).encoder(), Tokenizer.from_file(str(path))
     chance = random.Random(0)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(12))) for _ in range(5000)]
     for part in (texts[:100], [""], ["a"], texts):
