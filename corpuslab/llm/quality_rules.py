@@ -4,14 +4,16 @@ No single rule rejects a document, as it would if all had to pass. The signals,
 functions over a row; only the number of documents per pattern of votes is shuffled.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.llm.documents import keyed_texts
-from corpuslab.llm.expressions import covered, indexes, let, matches
+from corpuslab.llm.expressions import covered, indexes, matches
 from corpuslab.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from corpuslab.sources.scratch import staged
 
@@ -31,6 +33,8 @@ FUNCTION_WORDS = (
 )
 
 _SPACE = r"\x20\x09-\x0D"
+_LETTERLESS_WORD = rf"[{_SPACE}][^{_SPACE}\p{{L}}]++(?![^{_SPACE}])"
+_SENTENCE_AT_LINE_END = r"""[.!?…。]["')”»]*+[ \t\r]*+(?:\n|\z)"""
 
 
 @dataclass(frozen=True)
@@ -67,31 +71,34 @@ def text_signals(documents: DataFrame) -> DataFrame:
     Words are parted by ASCII white space, and only lines with a word count. ``n_dup_lines`` are those equal to an
     earlier one. ``n_repeat_words`` are the words inside any run of three that the text holds more than once.
     """
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, lines, marks = F.col("text"), F.col("words"), F.col("lines"), F.col("marks")
     parts = keyed_texts(documents).withColumns(
         {
             "words": matches(text, f"[^{_SPACE}]+"),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]")),
+            # Most of a text is small letters and spaces, which the counts of other characters need not read again.
+            "marks": F.regexp_replace(text, "[a-z ]+", " "),
         }
     )
+    parts = parts.withColumns({"distinct_words": F.array_distinct(words), "windows": _sorted_windows(words)})
 
-    def occurrences(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+    def occurrences(within: Column, pattern: str) -> Column:
+        return F.regexp_count(within, F.lit(pattern))
 
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": occurrences("[#*$%&|<>]"),
+        "n_symbols": occurrences(marks, "[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _n_repeat_words(words),
+        "n_repeat_words": _n_repeat_words(F.col("windows")),
         "n_lines": F.size(lines),
-        "n_ended_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(4)).rlike(r"[.!?…。]\p{P}*\s*$"))),
-        "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_function_words": F.size(F.array_intersect(words, F.lit(list(FUNCTION_WORDS)))),
-        "n_letterless_words": F.size(F.filter(words, lambda word: ~word.rlike(r"\p{L}"))),
-        "n_non_letters": occurrences(rf"[^\p{{L}}{_SPACE}\p{{M}}]"),
-        "n_capitals": occurrences(r"\p{Lu}"),
-        "n_punctuation_runs": occurrences(r"[!?#*$%&~^=+]{2,}"),
+        "n_ended_lines": occurrences(text, _SENTENCE_AT_LINE_END),
+        "n_distinct_words": F.size("distinct_words"),
+        "n_function_words": F.size(F.array_intersect("distinct_words", F.lit(list(FUNCTION_WORDS)))),
+        "n_letterless_words": occurrences(F.concat(F.lit(" "), text), _LETTERLESS_WORD),
+        "n_non_letters": occurrences(marks, rf"[^{_SPACE}\p{{L}}\p{{M}}]"),
+        "n_capitals": occurrences(marks, r"\p{Lu}"),
+        "n_punctuation_runs": occurrences(marks, "[!?#*$%&~^=+]{2,}"),
     }
     counted = parts.select("key", "key.doc_id", *(count.cast("bigint").alias(name) for name, count in counts.items()))
     return counted.withColumn("mean_word_length", F.col("word_chars") / F.greatest("n_words", F.lit(1)))
@@ -133,19 +140,18 @@ def _votes(rules: Sequence[Rule]) -> Column:
     return F.array(*(rule.vote() for rule in rules))
 
 
-def _n_repeat_words(words: Column) -> Column:
-    """Sorting the windows brings equal ones together, so a long text costs n log n and no shuffle."""
+def _sorted_windows(words: Column) -> Column:
+    """Sorting brings equal windows together without a shuffle. Outside a lambda, Spark generates code for it."""
+    count = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
+    shifted = (F.slice(words, step + 1, count).alias(f"word_{step}") for step in range(REPEAT_WINDOW))
+    return F.sort_array(F.arrays_zip(*shifted, indexes(count).alias("start")))
 
-    def window(start: Column) -> Column:
-        wording = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
-        return F.struct(wording.alias("wording"), start.alias("start"))
 
-    def repeated(windows: Column) -> Column:
-        def like_a_neighbour(own: Column, i: Column) -> Column:
-            before, after = F.get(windows, i - 1), F.get(windows, i + 1)
-            return (own["wording"] == before["wording"]) | (own["wording"] == after["wording"])
+def _n_repeat_words(windows: Column) -> Column:
+    def equals_next(i: Column) -> Column:
+        names = (f"word_{step}" for step in reversed(range(REPEAT_WINDOW)))
+        return reduce(operator.and_, (windows[i][name] == windows[i + 1][name] for name in names))
 
-        return F.filter(windows, like_a_neighbour)["start"]
-
-    in_order = F.sort_array(F.transform(indexes(F.size(words) - REPEAT_WINDOW + 1), window))
-    return F.size(covered(let(in_order, repeated), REPEAT_WINDOW))
+    twins = F.filter(indexes(F.size(windows) - 1), equals_next)
+    starts = F.flatten(F.transform(twins, lambda i: F.array(windows[i]["start"], windows[i + 1]["start"])))
+    return F.size(covered(F.array_distinct(starts), REPEAT_WINDOW))
