@@ -62,23 +62,29 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    hot_keys = F.broadcast(_hot_keys(sample_for_hot_keys(rows) if sample is None else sample, keys))
+    hot_keys = find_hot_keys(sample_for_hot_keys(rows) if sample is None else sample, keys)
+    hot_part = _against(table, keys, hot_keys, "semi")
+    if not fits_broadcast(hot_part):
+        return salted_join(rows, table, keys, hot_keys, how)
+    in_place = _against(rows, keys, hot_keys, "semi").join(F.broadcast(hot_part), keys, how)
+    return in_place.unionByName(_against(rows, keys, hot_keys, "anti").join(table, keys, how))
 
-    def against_hot_keys(side: DataFrame, kind: str) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", kind).drop("_key")
 
-    hot_part = against_hot_keys(table, "semi")
-    if fits_broadcast(hot_part):
-        in_place = against_hot_keys(rows, "semi").join(F.broadcast(hot_part), keys, how)
-        return in_place.unionByName(against_hot_keys(rows, "anti").join(table, keys, how))
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot_keys: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """An inner, left or semi join by shuffle, in which the rows of each of ``find_hot_keys`` are dealt into slices.
 
-    slices = F.coalesce("_slices", F.lit(1))
-    dealt = against_hot_keys(rows, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
-    copies = against_hot_keys(table, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.drop("_slices").join(copies.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
+    Every slice gets a copy of its key's part of ``table``, so the result is that of a plain join.
+    """
+    split, slices = hot_keys.where("_slices > 1"), F.coalesce("_slices", F.lit(1))
+    dealt = _against(rows, keys, split, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
+    copies = _against(table, keys, split, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    # If Spark chose to broadcast the rows instead, all slices of a key would meet again in the task that reads it.
+    return dealt.drop("_slices").join(copies.drop("_slices").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+def find_hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hash of each key with at least a ``1 / _MAX_HOT_KEYS`` share of the rows, and the tasks that it needs.
 
     The shares are estimated from a sample. They decide only how the work is spread, never the result.
@@ -88,3 +94,7 @@ def _hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
         total = counts.agg(F.sum("count")).first()[0] or 1
         hot = counts.where(F.col("count") >= total / _MAX_HOT_KEYS)
         return staged(hot.selectExpr("_key", f"int(ceil(count / {total} * {slices})) AS _slices"), "hot-keys")
+
+
+def _against(side: DataFrame, keys: Sequence[str], hot_keys: DataFrame, how: str) -> DataFrame:
+    return side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot_keys), "_key", how).drop("_key")
