@@ -26,7 +26,7 @@ from corpuslab.queries import training as training_queries
 from corpuslab.session import build_session
 from corpuslab.settings import BATCH_SIZE, EPOCHS, EVALUATION_STEP, LOG_STEPS, MAIN_LANGUAGE, SAVE_STEPS, TOP_MODELS
 from corpuslab.sources.csv_format import NULL_WORDS
-from corpuslab.sources.deliveries import read_deliveries
+from corpuslab.sources.deliveries import Deliveries, stage_deliveries
 from corpuslab.sources.report import read_report, start_report
 from corpuslab.sources.schemas import LABELLED_TEXTS, RAW_POSTS
 from corpuslab.sources.scratch import temporary_tables
@@ -115,7 +115,7 @@ def _split(spark: SparkSession, args: argparse.Namespace) -> Split:
 @_command("validate", "deliveries")
 def _validate(spark, args):
     """Say which delivered CSV files are unusable and why."""
-    return read_deliveries(spark, args.deliveries).verdicts()
+    return stage_deliveries(spark, args.deliveries, Deliveries.verdicts)
 
 
 @_command("ingest", "deliveries", "output")

@@ -12,8 +12,8 @@ from corpuslab.plans.cleaning import COMBINED, Format, Mode, read_clean_sets, wr
 from corpuslab.session import run_concurrently
 from corpuslab.settings import LANGUAGES
 from corpuslab.sources import versions
-from corpuslab.sources.deliveries import read_deliveries, with_typed_fields
-from corpuslab.sources.scratch import staged, temporary_tables
+from corpuslab.sources.deliveries import read_deliveries, stage_deliveries, with_typed_fields
+from corpuslab.sources.scratch import temporary_tables
 
 _MODES = (Mode.TRAIN, Mode.DEV)
 
@@ -56,7 +56,7 @@ def clean_deliveries(
     """
     mode_of_file = F.expr(f"if(startswith(substring_index(path, '/', -1), 'dev'), '{Mode.DEV}', '{Mode.TRAIN}')")
     with temporary_tables(spark):
-        rows = staged(drop_metadata(read_deliveries(spark, input_path).rows()), "delivered-records")
+        rows = stage_deliveries(spark, input_path, lambda deliveries: drop_metadata(deliveries.rows()))
         rejected = rows.where("reason IS NOT NULL").select("path", "reason")
         rejected_folder = versions.publish_table(rejected, f"{output_dir}/rejected")
         records = rows.where("reason IS NULL").drop("reason")

@@ -11,14 +11,14 @@ from corpuslab.plans.ingestion import clean_deliveries, ingest_deliveries
 from corpuslab.queries.inputs import each_language, english_posts
 from corpuslab.settings import MAIN_LANGUAGE
 from corpuslab.sources import files
-from corpuslab.sources.deliveries import read_deliveries, unpack_deliveries
+from corpuslab.sources.deliveries import Deliveries, stage_deliveries, unpack_deliveries
 from corpuslab.sources.scratch import scratch_path
 from corpuslab.sources.tables import load_table, load_texts, table_path
 
 
 def validate_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which delivered CSV files are unusable and why, and how many records the others hold."""
-    return read_deliveries(spark, table_path(data_dir, "corpus_files")).verdicts()
+    return stage_deliveries(spark, table_path(data_dir, "corpus_files"), Deliveries.verdicts)
 
 
 def ingest_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:

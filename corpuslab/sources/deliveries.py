@@ -8,7 +8,7 @@ are first cut into pieces, which go through the same parser.
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -33,6 +33,8 @@ CSV_FILES = "*.[cC][sS][vV]{,.*}"
 _COMPRESSED = r"\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 # Folders and files that a scan of CSV_FILES finds; it passes over names that start with a dot or an underscore.
 _VISIBLE_CSV = re.compile(r"(?:[^/._][^/]*/)*[^/._][^/]*\.csv", re.IGNORECASE)
+# No file can have this path.
+_OVERSIZED_MARK = "\0"
 # A file's status is the first of these that any of its pieces has.
 _PRECEDENCE = "find_in_set(status, 'missing_columns,extra_columns,open_quote,too_many_fields,ok,empty')"
 
@@ -118,6 +120,38 @@ def read_deliveries(
     return Deliveries(stack(pieces), columns, exact)
 
 
+def stage_deliveries(
+    spark: SparkSession,
+    path: str,
+    view: Callable[[Deliveries], DataFrame],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    lines_per_block: int = LINES_PER_BLOCK,
+) -> DataFrame:
+    """Store a ``view`` of ``read_deliveries`` in the shared folder. It must give each file rows with its ``path``.
+
+    A packed table is not searched for oversized files beforehand. They leave a mark while the others are parsed,
+    and only then is it read a second time.
+    """
+
+    def stored(deliveries: Deliveries) -> DataFrame:
+        return staged(view(deliveries), "deliveries")
+
+    if not files.is_parquet(spark, files.require_path(spark, path)):
+        return stored(read_deliveries(spark, path, whole_file_bytes=whole_file_bytes, lines_per_block=lines_per_block))
+
+    packed = _packed_files(spark, path, whole_file_bytes)
+    marked = packed.select(
+        F.when(packed["is_large"], _OVERSIZED_MARK).otherwise(packed["path"]).alias("path"),
+        F.when(packed["is_large"], "").otherwise(packed["content"]).alias("content"),
+    )
+    of_small = stored(Deliveries.of_whole_files(spread(marked, "path")))
+    is_mark = F.col("path").eqNullSafe(_OVERSIZED_MARK)
+    if of_small.where(is_mark).isEmpty():
+        return of_small
+    pieces = cut_into_pieces(_lines(packed.where("is_large")), lines_per_block)
+    return stack([of_small.where(~is_mark), stored(Deliveries(_with_file_context(pieces, RAW_COLUMNS, exact=False)))])
+
+
 def unpack_deliveries(packed: DataFrame, folder: str) -> None:
     """Write each row ``(path, content)`` as a file below the new ``folder``, which executors reach by ``pyarrow.fs``.
 
@@ -153,13 +187,19 @@ def with_typed_fields(records: DataFrame) -> DataFrame:
 
 def _read_packed(spark: SparkSession, path: str, whole_file_bytes: int) -> tuple[DataFrame, DataFrame | None]:
     """The small files ``(path, content)``, and the lines of the large ones if there are any."""
+    packed = _packed_files(spark, path, whole_file_bytes)
+    small, large = spread(packed, "path").where("is_large IS NOT TRUE"), packed.where("is_large")
+    return small, None if large.isEmpty() else _lines(large)
+
+
+def _packed_files(spark: SparkSession, path: str, whole_file_bytes: int) -> DataFrame:
     packed = schemas.require_columns(spark.read.parquet(path), schemas.DELIVERIES, repr(path))
-    is_large = F.expr(f"octet_length(content) > {whole_file_bytes}")
-    small, large = spread(packed, "path").where(~is_large), packed.where(is_large)
-    if large.isEmpty():
-        return small, None
+    return packed.selectExpr("path", "content", f"octet_length(content) > {whole_file_bytes} AS is_large")
+
+
+def _lines(packed: DataFrame) -> DataFrame:
     lines = r"explode(split(regexp_replace(content, '^\uFEFF', ''), '\n')) AS line"
-    return small, large.selectExpr("path", "0L AS split_start", lines)
+    return packed.selectExpr("path", "0L AS split_start", lines)
 
 
 def _read_folder(

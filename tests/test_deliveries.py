@@ -18,7 +18,7 @@ from corpuslab.plans.ingestion import clean_deliveries, ingest_deliveries
 from corpuslab.queries import preparation
 from corpuslab.settings import LANGUAGES, RAW_COLUMNS
 from corpuslab.sources.csv_format import NULL_WORDS
-from corpuslab.sources.deliveries import Deliveries, read_deliveries, unpack_deliveries
+from corpuslab.sources.deliveries import Deliveries, read_deliveries, stage_deliveries, unpack_deliveries
 from corpuslab.sources.schemas import RAW_POSTS
 from corpuslab.sources.tables import read_table
 from tests.awkward_data import FILES, HEADER
@@ -157,6 +157,15 @@ def test_large_packed_files_are_cut_into_pieces_too(spark, awkward_dir):
     assert_same_rows(deliveries.rows(), expected_rows(FILES))
 
 
+@pytest.mark.parametrize(
+    ("view", "expected"), [(Deliveries.rows, expected_rows), (Deliveries.verdicts, expected_verdicts)]
+)
+def test_oversized_packed_files_are_made_up_for_after_the_others(spark, awkward_dir, view, expected):
+    middle_size = sorted(len(content.encode()) for content in FILES.values())[len(FILES) // 2]
+    stored = stage_deliveries(spark, f"{awkward_dir}/corpus_files.parquet", view, middle_size, lines_per_block=2)
+    assert_same_rows(stored, expected(FILES))
+
+
 def test_cleaning_again_after_a_stop_leaves_each_record_once(spark, tmp_path):
     folder, output = write_files(tmp_path / "in", FILES), tmp_path / "clean"
     write_files(output, {"train/v000001/all/part-0.csv": "left behind by a run that stopped"})

@@ -102,6 +102,10 @@ def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     assert "Exchange" not in physical_plan(split_examples(spread(posts)).parts)
 
 
+def verdicts_before_they_are_stored(spark, data_dir):
+    return Deliveries.of_whole_files(load_table(spark, data_dir, "corpus_files")).verdicts()
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -112,7 +116,7 @@ def test_a_scan_with_enough_splits_is_not_shuffled(spark):
         profiles.compare_train_and_dev,
         exploration.explore_corpus,
         preparation.class_weights_by_language,
-        preparation.validate_corpus_files,
+        verdicts_before_they_are_stored,
         scores.audit_scores,
         scores.confusion_matrices,
         scores.cross_entropy_loss,
