@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslab.llm.documents import join_side
+from corpuslab.llm.joins import skew_join
 from corpuslab.sources.scratch import staged
 
 LINKS_PER_TASK = 1 << 19
@@ -38,18 +38,18 @@ def _are_disjoint(stars: DataFrame) -> bool:
 
 
 def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
-    return join_side(links.groupBy("node").agg(F.min("component")).toDF(name, "least"), "least-neighbours")
+    return staged(links.groupBy("node").agg(F.min("component")).toDF(name, "least"), "least-neighbours")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours to its least one."""
-    moved = links.join(_least_neighbours(links, "component"), "component", "left")
+    moved = skew_join(links, _least_neighbours(links, "component"), "component", "left")
     return moved.selectExpr("node", "coalesce(least, component) AS component").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours to the least of them."""
-    moved = links.join(_least_neighbours(links, "node"), "node")
+    moved = skew_join(links, _least_neighbours(links, "node"), "node")
     return moved.selectExpr("if(component = least, node, component) AS node", "least AS component").distinct()
 
 

@@ -10,8 +10,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpuslab.llm.documents import MAX_BROADCAST_BYTES, edited, keyed_texts, whole_text, without
+from corpuslab.llm.documents import edited, keyed_texts, whole_text, without
 from corpuslab.llm.expressions import ascii_lower, except_at, indexes, let, matches
+from corpuslab.llm.joins import MAX_BROADCAST_BYTES
 from corpuslab.operators.frames import stack
 from corpuslab.operators.lookup import measured_bytes
 from corpuslab.sources.scratch import staged

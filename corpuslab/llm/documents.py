@@ -7,12 +7,10 @@ from typing import Concatenate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpuslab.operators.lookup import broadcast_limit, measured_bytes
-from corpuslab.sources.scratch import settled, staged
+from corpuslab.llm.joins import join_side
+from corpuslab.sources.scratch import settled
 
 KEY_FIELD = "key struct<doc_id: bigint, text_hash: bigint>"
-# Tasks that hold whole texts have little memory to spare, so this applies even where the session allows more.
-MAX_BROADCAST_BYTES = 32 << 20
 
 type Operator[**P] = Callable[Concatenate[DataFrame, P], DataFrame]
 
@@ -44,20 +42,6 @@ def eager[**P](operator: Operator[P]) -> Operator[P]:
     return run
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure one side of a join. If it is small it is broadcast; otherwise both sides are shuffled."""
-    limit = min(broadcast_limit(stored.sparkSession), MAX_BROADCAST_BYTES)
-    return F.broadcast(stored) if measured_bytes(stored) <= limit else stored
-
-
-def join_side(table: DataFrame, name: str) -> DataFrame:
-    """Store ``table``, then ``broadcast_if_small``.
-
-    A stored table is shuffled afresh, which lets adaptive execution split the other side's hot keys over many tasks.
-    """
-    return broadcast_if_small(staged(table, name))
-
-
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``documents`` whose key is not among those of the report ``rejected``."""
     keys = join_side(rejected.select("key"), "rejected")

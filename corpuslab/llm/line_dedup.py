@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from corpuslab.llm.batches import map_texts, utf8_values
-from corpuslab.llm.documents import KEY_FIELD, eager, edited, join_side, keyed_texts
+from corpuslab.llm.documents import KEY_FIELD, eager, edited, keyed_texts
 from corpuslab.llm.expressions import except_at, let
+from corpuslab.llm.joins import join_side, skew_join
 from corpuslab.sources.scratch import staged
 
 # The rolling hash is a polynomial in this base, modulo this prime.
@@ -75,8 +76,8 @@ def repeated_chunks(documents: DataFrame, chunker: Chunker = Chunker()) -> DataF
     """
     texts = keyed_texts(documents)
     chunks = staged(_chunk_table(texts, chunker), "chunks")
-    recurring = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    suspects = staged(chunks.join(join_side(recurring, "hashes"), "hash", "semi").select(_PLACE).distinct(), "suspects")
+    recurring = staged(chunks.groupBy("hash").count().where("count > 1").select("hash"), "recurring-hashes")
+    suspects = staged(skew_join(chunks, recurring, "hash", "semi").select(_PLACE).distinct(), "suspects")
 
     def contents(lines: Column) -> Column:
         def with_content(span: Column) -> Column:

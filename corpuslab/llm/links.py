@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuslab.llm.components import connected_components
-from corpuslab.llm.documents import broadcast_if_small, join_side
 from corpuslab.llm.expressions import indexes
 from corpuslab.llm.hamming import HammingIndex
+from corpuslab.llm.joins import broadcast_if_small, join_side, skew_join
 from corpuslab.sources.scratch import staged
 
 TILE_NODES = 1024
@@ -40,13 +40,13 @@ class LinkSearch:
     def _members(self) -> DataFrame:
         """The nodes of each bucket that has several, with their ``pull``: how many they meet in all their buckets."""
         members = self.index.buckets(self.signatures)
-        shared = members.join(join_side(members.groupBy("bucket").count().where("count > 1"), "buckets"), "bucket")
+        shared = skew_join(members, staged(members.groupBy("bucket").count().where("count > 1"), "buckets"), "bucket")
         return shared.withColumn("pull", F.sum("count").over(Window.partitionBy("node"))).drop("count")
 
     def _pivot_pairs(self, members: DataFrame) -> DataFrame:
         """Each member with its bucket's pivot. The node with most pull is the one that the others are variants of."""
         pivots = members.groupBy("bucket").agg(F.max_by("node", "pull").alias("other"))
-        pairs = members.join(join_side(pivots, "pivots"), "bucket").where("node != other")
+        pairs = skew_join(members, staged(pivots, "pivots"), "bucket").where("node != other")
         pairs = _with_both(pairs.selectExpr("greatest(node, other)", "least(node, other)").distinct(), self.signatures)
         return pairs.where(self._is_close(F.col("left"), F.col("right"))).select("node", "other")
 
@@ -54,20 +54,20 @@ class LinkSearch:
         """The members of buckets that span components, but for those that cannot be linked to another component."""
         members = members.join(broadcast_if_small(components), "node", "left")
         members = members.selectExpr("bucket", "probe", "node", "coalesce(component, node) AS component")
-        members = staged(members.join(_spanning(members, "bucket"), "bucket", "semi"), "open-members")
+        members = staged(_spanning(members, "bucket"), "open-members")
 
         undecided = join_side(members.select("node", "component").distinct(), "undecided")
         held = self.sets.join(undecided, "node")
         held = held.selectExpr("node", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-        crossing = held.join(_spanning(held, "shingle"), "shingle", "semi").groupBy("node", "size").count()
+        crossing = _spanning(held, "shingle").groupBy("node", "size").count()
         # A link needs (100 + p) * common >= p * (size + partner's size), and only crossing shingles can be common.
         p = self.min_percent
         reach = crossing.where(f"100 * count >= {p} * size")
         reach = reach.selectExpr("node", "size", f"({100 + p} * count) DIV {p} - size AS largest_partner")
 
         members = members.join(join_side(reach, "reach"), "node")
-        smallest = join_side(members.groupBy("bucket").agg(F.min("size").alias("smallest")), "smallest")
-        members = members.join(smallest, "bucket").where("largest_partner >= smallest").drop("smallest")
+        smallest = staged(members.groupBy("bucket").agg(F.min("size").alias("smallest")), "smallest")
+        members = skew_join(members, smallest, "bucket").where("largest_partner >= smallest").drop("smallest")
         return staged(members, "contenders")
 
     def _tiled_pairs(self, members: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ class LinkSearch:
             F.ceil((F.sum("count") - F.max("count")) / self.tile_nodes).alias("n_rows"),
             F.ceil(F.sum("count") / self.tile_nodes).alias("n_columns"),
         )
-        members = members.join(join_side(grids.where("n_rows > 0"), "grids"), "bucket")
+        members = skew_join(members, staged(grids.where("n_rows > 0"), "grids"), "bucket")
         members = members.join(broadcast_if_small(self.signatures), "node")
 
         def dealt(side: DataFrame, name: str, into_one: str, into_every: str) -> DataFrame:
@@ -108,11 +108,13 @@ class LinkSearch:
 
 def _with_both(pairs: DataFrame, by_node: DataFrame) -> DataFrame:
     """Pairs as ``node`` and ``other``, with their values in ``by_node`` as ``left`` and ``right``."""
-    with_left = pairs.toDF("node", "other").join(by_node.toDF("node", "left"), "node")
-    return with_left.join(by_node.toDF("other", "right"), "other")
+    pairs = staged(pairs.toDF("node", "other"), "pairs")
+    # A pivot is paired with each of its near copies, and may be either end.
+    with_left = skew_join(pairs, by_node.toDF("node", "left"), "node")
+    return skew_join(with_left, by_node.toDF("other", "right"), "other", same_keys=pairs)
 
 
 def _spanning(rows: DataFrame, column: str) -> DataFrame:
-    """The values of ``column`` that occur in more than one component."""
+    """The rows whose value of ``column`` occurs in more than one component."""
     spans = rows.groupBy(column).agg((F.min("component") < F.max("component")).alias("spans"))
-    return join_side(spans.where("spans").select(column), f"spanning-{column}s")
+    return skew_join(rows, staged(spans.where("spans").select(column), f"spanning-{column}s"), column, "semi")

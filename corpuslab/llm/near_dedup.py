@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.llm import minhash
-from corpuslab.llm.documents import broadcast_if_small, document_key, eager, join_side, keyed_texts, without
+from corpuslab.llm.documents import document_key, eager, keyed_texts, without
+from corpuslab.llm.joins import broadcast_if_small, join_side, skew_join
 from corpuslab.llm.links import LinkSearch
 from corpuslab.sources.scratch import staged
 
@@ -43,10 +44,10 @@ def find_near_duplicates(
     components = LinkSearch(crowded.select("node", "signature"), sets, index, min_percent).components()
 
     grouped = crowded.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    leaders = join_side(grouped.groupBy("component").agg(_first("key").alias("leader")), "leaders")
-    led = distinct.join(grouped.join(leaders, "component").select("node", "leader"), "node", "left")
+    leaders = staged(grouped.groupBy("component").agg(_first("key").alias("leader")), "leaders")
+    led = distinct.join(skew_join(grouped, leaders, "component").select("node", "leader"), "node", "left")
     led = led.where("has_copies OR leader != key").select("fingerprint", F.coalesce("leader", "key").alias("leader"))
-    found = sketches.join(join_side(led, "set-leaders"), "fingerprint", "left")
+    found = skew_join(sketches, staged(led, "set-leaders"), "fingerprint", "left")
     return found.withColumn("leader", F.coalesce("leader", "key")).selectExpr(
         "key", "key.doc_id", "n_shingles", "leader.doc_id AS component_id", "key = leader AS kept"
     )

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.llm.batches import map_texts
-from corpuslab.llm.documents import KEY_FIELD, eager, join_side, keyed_texts
+from corpuslab.llm.documents import KEY_FIELD, eager, keyed_texts
+from corpuslab.llm.joins import join_side
 from corpuslab.llm.kneser_ney import KneserNeyModel, byte_ngrams, count_ngrams
 from corpuslab.sources.scratch import staged
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpuslab.llm.documents import broadcast_if_small
+from corpuslab.llm.joins import broadcast_if_small
 from corpuslab.sources import files
 from corpuslab.sources.tables import read_table, table_path
 
