@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslab.operators.frames import cached
@@ -71,14 +71,21 @@ def lookup(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot_keys: DataFrame, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    hot_keys: DataFrame,
+    how: str = "inner",
+    deal_by: Column | None = None,
 ) -> DataFrame:
-    """An inner, left or semi join by shuffle, in which the rows of each of ``find_hot_keys`` are dealt into slices.
+    """An inner, left, semi or anti join by shuffle that deals the rows of each of ``find_hot_keys`` into slices.
 
-    Every slice gets a copy of its key's part of ``table``, so the result is that of a plain join.
+    Every slice gets a copy of its key's part of ``table``, so the result is that of a plain join. Rows are dealt by
+    a hash of all their columns. That cannot part equal rows; for those, give another integer as ``deal_by``.
     """
+    deal_by = F.hash(*rows.columns) if deal_by is None else deal_by
     split, slices = hot_keys.where("_slices > 1"), F.coalesce("_slices", F.lit(1))
-    dealt = _against(rows, keys, split, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
+    dealt = _against(rows, keys, split, "left").withColumn("_salt", F.pmod(deal_by, slices))
     copies = _against(table, keys, split, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     # If Spark chose to broadcast the rows instead, all slices of a key would meet again in the task that reads it.
     return dealt.drop("_slices").join(copies.drop("_slices").hint("merge"), [*keys, "_salt"], how).drop("_salt")
