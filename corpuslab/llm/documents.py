@@ -7,8 +7,8 @@ from typing import Concatenate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpuslab.llm.joins import join_side
-from corpuslab.sources.scratch import settled
+from corpuslab.llm.joins import corpus_join
+from corpuslab.sources.scratch import settled, staged
 
 KEY_FIELD = "key struct<doc_id: bigint, text_hash: bigint>"
 
@@ -44,12 +44,27 @@ def eager[**P](operator: Operator[P]) -> Operator[P]:
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``documents`` whose key is not among those of the report ``rejected``."""
-    keys = join_side(rejected.select("key"), "rejected")
-    return documents.join(keys, document_key(documents) == keys["key"], "anti")
+    return _joined(documents, staged(rejected.select("key").distinct(), "rejected"), "anti").select("document.*")
+
+
+def once_each(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``documents`` with a single row for each key of the report ``repeated``, and all their other rows."""
+    keys = staged(repeated.select("key").distinct(), "repeated-rows")
+    if keys.isEmpty():
+        return documents
+    merged = _joined(documents, keys, "semi").dropDuplicates(["key"])
+    return _joined(documents, keys, "anti").union(merged).select("document.*")
 
 
 def edited(documents: DataFrame, cuts: DataFrame, columns: Callable[[Column, Column], dict[str, Column]]) -> DataFrame:
     """Set ``columns(text, places)`` on each document. ``cuts`` has ``key`` and ``places``, for some of them."""
-    cuts = join_side(cuts.select("key", "places"), "cuts")
-    joined = documents.join(cuts, document_key(documents) == cuts["key"], "left")
-    return joined.withColumns(columns(documents["text"], cuts["places"])).drop(cuts["key"], cuts["places"])
+    joined, document = _joined(documents, staged(cuts.select("key", "places"), "cuts"), "left"), F.col("document")
+    for name, value in columns(F.col("document.text"), F.col("places")).items():
+        document = document.withField(name, value)
+    return joined.select(document.alias("document")).select("document.*")
+
+
+def _joined(documents: DataFrame, report: DataFrame, how: str) -> DataFrame:
+    """Join by ``key``. Each row travels as one struct, ``document``, so none of its columns can clash."""
+    rows = documents.select(document_key(documents).alias("key"), F.struct("*").alias("document"))
+    return corpus_join(rows, report, "key", how)

@@ -1,6 +1,6 @@
 """Join corpus-sized rows to what an operator has found out, without an unbounded broadcast or an overloaded task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.operators.lookup import broadcast_limit, find_hot_keys, measured_bytes, salted_join, sample_for_hot_keys
@@ -11,7 +11,7 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure one side of a join by document. If it is small it is broadcast; otherwise both sides are shuffled."""
+    """Measure one side of a join without hot keys. If it is small it is broadcast; otherwise both are shuffled."""
     return F.broadcast(stored) if _is_small(stored) else stored
 
 
@@ -21,7 +21,12 @@ def join_side(table: DataFrame, name: str) -> DataFrame:
 
 
 def skew_join(
-    rows: DataFrame, stored: DataFrame, key: str, how: str = "inner", same_keys: DataFrame | None = None
+    rows: DataFrame,
+    stored: DataFrame,
+    key: str,
+    how: str = "inner",
+    same_keys: DataFrame | None = None,
+    deal_by: Column | None = None,
 ) -> DataFrame:
     """Join on a ``key`` that any share of ``rows`` may have in common, such as a bucket or a chunk's hash.
 
@@ -31,7 +36,15 @@ def skew_join(
     if _is_small(stored):
         return rows.join(F.broadcast(stored), key, how)
     sample = sample_for_hot_keys((rows if same_keys is None else same_keys).select(key))
-    return salted_join(rows, stored, [key], find_hot_keys(sample, [key]), how)
+    return salted_join(rows, stored, [key], find_hot_keys(sample, [key]), how, deal_by)
+
+
+def corpus_join(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``skew_join`` for the rows of a corpus, any share of which may be equal in every column.
+
+    Only the partition that holds them tells such rows apart. Unlike a random number, it is the same on a retry.
+    """
+    return skew_join(rows, stored, key, how, deal_by=F.spark_partition_id())
 
 
 def _is_small(stored: DataFrame) -> bool:

@@ -13,7 +13,7 @@ from xxhash import xxh3_64_intdigest
 from corpuslab.llm.batches import map_texts, utf8_values
 from corpuslab.llm.documents import KEY_FIELD, eager, edited, keyed_texts
 from corpuslab.llm.expressions import except_at, let
-from corpuslab.llm.joins import join_side, skew_join
+from corpuslab.llm.joins import corpus_join, skew_join
 from corpuslab.sources.scratch import staged
 
 # The rolling hash is a polynomial in this base, modulo this prime.
@@ -87,7 +87,8 @@ def repeated_chunks(documents: DataFrame, chunker: Chunker = Chunker()) -> DataF
         return F.transform("spans", with_content)
 
     spans = suspects.groupBy("key").agg(F.collect_list(F.struct("first_line", "n_lines")).alias("spans"))
-    read = texts.join(join_side(spans, "spans"), "key").select("key", F.inline(let(F.split("text", "\n"), contents)))
+    holders = corpus_join(texts, staged(spans, "spans"), "key")
+    read = holders.select("key", F.inline(let(F.split("text", "\n"), contents)))
     firsts = read.groupBy("content").agg(F.min(F.struct(_PLACE)).alias("place")).select("place.*")
     return suspects.join(firsts, _PLACE, "anti")
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.llm import minhash
-from corpuslab.llm.documents import document_key, eager, keyed_texts, without
-from corpuslab.llm.joins import broadcast_if_small, join_side, skew_join
+from corpuslab.llm.documents import eager, keyed_texts, once_each, without
+from corpuslab.llm.joins import corpus_join, skew_join
 from corpuslab.llm.links import LinkSearch
 from corpuslab.sources.scratch import staged
 
@@ -39,7 +39,7 @@ def find_near_duplicates(
     distinct = staged(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
 
     crowded = staged(distinct.join(index.crowded_nodes(distinct), "node", "semi"), "crowded-sets")
-    their_texts = texts.join(broadcast_if_small(crowded.select("key", "node")), "key").select("node", "text").distinct()
+    their_texts = corpus_join(texts, crowded.select("key", "node"), "key").select("node", "text").distinct()
     sets = staged(minhash.shingle_sets(their_texts, shingle_words), "shingle-sets")
     components = LinkSearch(crowded.select("node", "signature"), sets, index, min_percent).components()
 
@@ -58,14 +58,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of ``documents`` for each group of ``find_near_duplicates``, and all rows without words."""
     found = find_near_duplicates(documents, shingle_words, min_percent)
-    kept = without(documents, found.where("NOT kept"))
     repeated = found.where("kept AND n_shingles > 0").groupBy("key").count().where("count > 1")
-    repeated = join_side(repeated.select("key"), "repeated-rows")
-    if repeated.isEmpty():
-        return kept
-    is_repeated = document_key(kept) == repeated["key"]
-    once_each = kept.join(repeated, is_repeated, "semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, is_repeated, "anti").union(once_each)
+    return once_each(without(documents, found.where("NOT kept")), repeated)
 
 
 def _first(key: str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.llm.expressions import indexes
+from corpuslab.llm.joins import skew_join
 from corpuslab.llm.tokenizer import ID_TYPE, Vocabulary, encode_documents, id_array
 from corpuslab.sources.scratch import staged
 
@@ -69,7 +70,7 @@ def pack_documents(
 
     Only longer documents are cut, into full pieces and a shorter one that comes first. A full piece is a sequence
     by itself and is never shuffled. The others are dealt by hash into lanes of about ``lane_pieces``, and each lane
-    streams through ``open_bins`` open sequences.
+    streams through ``open_bins`` open sequences. A row repeated more often than that is dealt over all lanes.
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (in its document), ``length``, ``sequence_id``,
     ``offset`` (in the sequence, without gaps) and the binary ``ids``. A null or empty text is the end id alone.
@@ -130,8 +131,17 @@ def _placements(pieces: DataFrame, capacity: int, open_bins: int, lane_pieces: i
     n_lanes = math.ceil(n_pieces / lane_pieces)
     # Pieces arrive in waves, longest first. About half of a wave opens bins, which stay open for the other half.
     n_waves = math.ceil(n_pieces / n_lanes / (2 * open_bins))
-    dealt = pieces.selectExpr(
-        "key", "serial", "length", f"pmod(xxhash64(key), {n_lanes}) AS lane", f"pmod(hash(key), {n_waves}) AS wave"
-    )
+    lane, wave = f"pmod(xxhash64(key, copy), {n_lanes}) AS lane", f"pmod(hash(key, copy), {n_waves}) AS wave"
+    dealt = _with_copy_numbers(pieces, open_bins).selectExpr("key", "serial", "length", lane, wave)
     stream = dealt.repartition("lane").sortWithinPartitions("lane", "wave", F.desc("length"), "key", "serial")
     return stream.drop("key", "wave").mapInArrow(pack, "serial bigint, sequence_id bigint, offset bigint")
+
+
+def _with_copy_numbers(pieces: DataFrame, most_alike: int) -> DataFrame:
+    """``copy`` tells apart the pieces of a key that more than ``most_alike`` share.
+
+    For all others it is null, so their places do not depend on how the corpus is partitioned.
+    """
+    hot = staged(pieces.groupBy("key").count().where(F.col("count") > most_alike), "hot-rows")
+    counted = skew_join(pieces.select("key", "serial", "length"), hot, "key", "left")
+    return counted.withColumn("copy", F.when(F.col("count").isNotNull(), F.col("serial")))

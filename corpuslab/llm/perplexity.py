@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from corpuslab.llm.batches import map_texts
 from corpuslab.llm.documents import KEY_FIELD, eager, keyed_texts
-from corpuslab.llm.joins import join_side
+from corpuslab.llm.joins import corpus_join
 from corpuslab.llm.kneser_ney import KneserNeyModel, byte_ngrams, count_ngrams
 from corpuslab.sources.scratch import staged
 
@@ -87,8 +87,10 @@ def judge_by_perplexity(
     repeated rows among them, get the same verdict, and a tie with the threshold is kept.
     """
     scored = perplexities(documents, model)
-    thresholds = language_thresholds(scored, quantiles, fence, min_ratio).toDF("language", "threshold")
-    judged = scored.join(join_side(thresholds, "thresholds"), F.expr("lang <=> language"), "left").drop("language")
+    # Unlike ``lang`` itself, this is never null, so rows without a language find their threshold too.
+    group = F.concat_ws(":", F.lit("lang"), "lang").alias("group")
+    thresholds = language_thresholds(scored, quantiles, fence, min_ratio).select(group, "threshold")
+    judged = corpus_join(scored.select("*", group), staged(thresholds, "thresholds"), "group", "left").drop("group")
     excess = F.col("n_ngrams") * F.log(F.col("perplexity") / F.col("threshold"))
     return judged.withColumn("kept", F.coalesce(excess <= allowance, F.lit(False)))
 

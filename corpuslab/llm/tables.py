@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpuslab.llm.joins import broadcast_if_small
+from corpuslab.llm.joins import corpus_join
 from corpuslab.sources import files
+from corpuslab.sources.scratch import staged
 from corpuslab.sources.tables import read_table, table_path
 
 TABLES = {
@@ -29,9 +30,12 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """The ``text`` of each document that has a value in ``column`` of ``labels``, with that value as ``label``."""
-    known = labels.select("doc_id", labels[column].alias("label")).dropna()
-    return documents.select("doc_id", "text").join(broadcast_if_small(known), "doc_id").drop("doc_id")
+    """The ``text`` of each document that has a value in ``column`` of ``labels``, with that value as ``label``.
+
+    A label that is given twice counts once; a document with two different ones appears under both.
+    """
+    known = staged(labels.select("doc_id", labels[column].alias("label")).dropna().distinct(), "labels")
+    return corpus_join(documents.select("doc_id", "text"), known, "doc_id").drop("doc_id")
 
 
 def trusted_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:

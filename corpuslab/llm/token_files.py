@@ -51,8 +51,9 @@ def write_token_files(
         raise FileExistsError(f"{folder!r} already holds token files")
     uri = files.full_uri(spark, folder)
 
-    order = [F.asc_nulls_last("doc_id"), F.asc("text_hash")]
-    texts = keyed_texts(documents).select("key.*", "text")
+    # Equal rows are interchangeable. Their partition of origin lets a range end among them, however many they are.
+    order = [F.asc_nulls_last("doc_id"), F.asc("text_hash"), F.asc("origin")]
+    texts = keyed_texts(documents).select("key.*", "text", F.spark_partition_id().alias("origin"))
     ranges = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
     in_order = ranges.sortWithinPartitions(*order)
     written = map_texts(in_order, lambda batches: _write_shard(batches, uri, vocabulary), _SHARD_FIELDS)
