@@ -31,7 +31,7 @@ def skew_join(
     """Join on a ``key`` that any share of ``rows`` may have in common, such as a bucket or a chunk's hash.
 
     ``stored`` is broadcast if it is small. Otherwise the hot keys are salted. They are looked for in ``same_keys``,
-    which is worth giving if it costs less to read than ``rows``.
+    which is worth giving if it costs less to read than ``rows``. The key must have one type in all of these tables.
     """
     if _is_small(stored):
         return rows.join(F.broadcast(stored), key, how)

@@ -70,7 +70,7 @@ def pack_documents(
 
     Only longer documents are cut, into full pieces and a shorter one that comes first. A full piece is a sequence
     by itself and is never shuffled. The others are dealt by hash into lanes of about ``lane_pieces``, and each lane
-    streams through ``open_bins`` open sequences. A row repeated more often than that is dealt over all lanes.
+    streams through ``open_bins`` open sequences. Copies of a row share a lane, unless they outnumber its bins.
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (in its document), ``length``, ``sequence_id``,
     ``offset`` (in the sequence, without gaps) and the binary ``ids``. A null or empty text is the end id alone.

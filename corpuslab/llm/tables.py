@@ -1,6 +1,7 @@
 """The tables of a data folder that corpus preparation reads."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpuslab.llm.joins import corpus_join
 from corpuslab.sources import files
@@ -34,8 +35,9 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, column: str) -> Data
 
     A label that is given twice counts once; a document with two different ones appears under both.
     """
-    known = staged(labels.select("doc_id", labels[column].alias("label")).dropna().distinct(), "labels")
-    return corpus_join(documents.select("doc_id", "text"), known, "doc_id").drop("doc_id")
+    doc_id = F.col("doc_id").cast("bigint")
+    known = staged(labels.select(doc_id, labels[column].alias("label")).dropna().distinct(), "labels")
+    return corpus_join(documents.select(doc_id, "text"), known, "doc_id").drop("doc_id")
 
 
 def trusted_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -50,8 +50,9 @@ def test_merging_the_repeated_row(documents):
     assert_same_rows(merged.select("doc_id", "text"), documents.distinct())
 
 
-def test_a_repeated_label_does_not_multiply_the_rows(documents):
-    assert_spread(labelled_texts(documents, documents.selectExpr("doc_id", "1 AS toxic"), "toxic"), N_ROWS)
+def test_repeated_labels_with_narrower_ids_label_each_row_once(documents):
+    labels = documents.selectExpr("int(doc_id)", "1 AS toxic")
+    assert_spread(labelled_texts(documents, labels, "toxic"), N_ROWS)
 
 
 def test_copies_are_packed_in_all_lanes(documents, vocabulary):
