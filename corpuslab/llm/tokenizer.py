@@ -32,6 +32,7 @@ _CACHE_BYTES = 20 << 20
 _WORDS_PER_TEXT = 32
 _TEXTS_PER_CALL = 64
 _AFTER_WORD = b" \n.,!?:;"
+_SPACED, _PUNCTUATED, _ALONE = range(3)
 
 
 @dataclass(frozen=True)
@@ -148,9 +149,10 @@ class Encoder:
         A text costs more than a word, so words are strung together and their ids parted again by byte length.
         """
         strings = words.cast(pa.string()).to_numpy(zero_copy_only=False)
-        alone = np.array([word[0] != " " or word[-1].isspace() for word in strings])
-        texts = [*map("".join, batched(strings[~alone], _WORDS_PER_TEXT)), *strings[alone]]
-        ids, order = np.concatenate(list(self._ids(texts))), np.argsort(alone, kind="stable")
+        kinds = np.array(list(map(_word_kind, strings)))
+        runs = (run for kind in (_SPACED, _PUNCTUATED) for run in batched(strings[kinds == kind], _WORDS_PER_TEXT))
+        texts = [*map("".join, runs), *strings[kinds == _ALONE]]
+        ids, order = np.concatenate(list(self._ids(texts))), np.argsort(kinds, kind="stable")
         _, word_offsets = flat_bytes(words.take(order))
         id_offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_offsets, side="right")
         return order, binary_array(ids, id_offsets * ID_TYPE.itemsize).cast(pa.binary())
@@ -177,6 +179,14 @@ def _token_bytes(definition: dict) -> np.ndarray:
     return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
 
 
+def _word_kind(word: str) -> int:
+    """Words of one kind, but for ``_ALONE``, can follow each other in a text without changing each other's ids."""
+    first, last = word[0], word[-1]
+    if first == " " and not last.isspace():
+        return _SPACED
+    return _PUNCTUATED if first.encode() in _AFTER_WORD and last.isascii() and last.isalpha() else _ALONE
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Mark each byte of ``_AFTER_WORD`` after an ASCII letter, and each space after what is surely not white space."""
     lead, last, own = data[:-2], data[1:-1], data[2:]
