@@ -1,8 +1,9 @@
 """Remove blocks of lines that repeat anywhere in a corpus, found by content-defined chunking."""
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,9 @@ class Chunker:
     that it and the rest of the text have ``min_lines`` lines. The cuts follow the content, so a block is cut alike
     wherever it stands, but for its first and last few lines, which share chunks with their neighbours.
 
-    A line of more than ``passage_words`` words is a paragraph that was never wrapped. It counts as a chunk by
-    itself as well; ``None`` turns that off. Chunks are first compared by ``hash_bits`` bits of a hash.
+    A run of one or more lines with over ``passage_words`` words is a passage. The shortest that begins at each line
+    and the shortest that ends at it count as chunks as well; ``None`` turns that off. Those inside a longer passage
+    cover all its lines, whatever stands around it. Chunks are first compared by ``hash_bits`` bits of a hash.
     """
 
     window: int = 2
@@ -54,14 +56,22 @@ class Chunker:
                 cuts.append(seen)
         return cuts
 
+    def passages(self, lines: Sequence[bytes]) -> list[tuple[int, int]]:
+        """The bounds of the shortest passage from each line on, and of the shortest up to it."""
+        if (most := self.passage_words) is None:
+            return []
+        totals = [0, *accumulate(len(line.split(None, most)) for line in lines)]
+        onward = [(first, bisect_right(totals, total + most)) for first, total in enumerate(totals)]
+        backward = [(bisect_left(totals, total - most) - 1, end) for end, total in enumerate(totals)]
+        return [(first, end) for first, end in onward + backward if first >= 0 and end <= len(lines)]
+
     def chunks(self, text: bytes) -> list[tuple[int, int, int]]:
-        """The first line, number of lines and hash of each chunk."""
+        """The first line, number of lines and hash of each chunk. Chunks may overlap."""
         lines = text.split(b"\n")
         filled = [number for number, line in enumerate(lines) if line.strip()]
         cuts = self.boundaries([xxh3_64_intdigest(lines[number]) for number in filled])
-        spans = {(filled[first], filled[end - 1] + 1) for first, end in pairwise(cuts)}
-        if (most := self.passage_words) is not None:
-            spans.update((number, number + 1) for number in filled if len(lines[number].split(None, most)) > most)
+        passages = self.passages([lines[number] for number in filled])
+        spans = {(filled[first], filled[end - 1] + 1) for first, end in (*pairwise(cuts), *passages)}
         shift = 64 - self.hash_bits
         return [(first, end - first, xxh3_64_intdigest(b"\n".join(lines[first:end])) >> shift) for first, end in spans]
 

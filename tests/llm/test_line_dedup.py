@@ -50,6 +50,19 @@ def test_a_single_line_goes_only_if_it_is_a_passage(spark, n_words, most, is_rem
     assert [line in row.text for row in rows] == [True, not is_removed]
 
 
+def test_a_passage_of_a_few_lines_goes_whole_wherever_it_stands(spark):
+    layouts = [*([51 // n_lines + 1] * n_lines for n_lines in range(2, 9)), [30, 30, 2, 1], [1, 60, 1], [25, 0, 26]]
+    texts, expected = [], []
+    for number, layout in enumerate(layouts):
+        block = "\n".join(" ".join(words(10 * number + line, n_words)) for line, n_words in enumerate(layout))
+        for shift in range(6):
+            doc_id = len(texts)
+            before, after = prose(100 + doc_id, shift).splitlines(), prose(200 + doc_id, 5 - shift).splitlines()
+            texts.append("\n".join([*before, block, *after]))
+            expected.append((doc_id, "\n".join(before + after), len(layout)) if shift else (doc_id, texts[-1], 0))
+    assert_same_rows(remove_repeated_chunks(documents_of(spark, enumerate(texts))), expected)
+
+
 def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, no_broadcasts):
     chance = random.Random(2)
     mixed = ("\n".join(chance.choices(["a", "b", "c ", "", " ", "é\r"], k=chance.randrange(25))) for _ in range(150))
