@@ -18,6 +18,8 @@ from corpuslab.sources.scratch import staged
 QUANTILES = (0.25, 0.75)
 FENCE = 3.0
 MIN_RATIO = 1.2
+# Quantiles closer than this ratio reflect near copies of one text rather than the spread of a language.
+MEETING_RATIO = 1.02
 # About what one long name, number or code costs, in nats.
 ALLOWANCE = 100.0
 MAX_HOT_NGRAMS = 1 << 20
@@ -56,8 +58,9 @@ def language_thresholds(
     """Per ``lang`` the ``threshold``: its upper quantile of perplexity times ``(upper / lower) ** fence``.
 
     A cut at a quantile itself (``fence=0, min_ratio=1``) drops that share of even a flawless corpus. Tukey's fence
-    beyond it drops only outliers. It lies at least ``min_ratio`` times as high, in case near copies make the two
-    quantiles meet. The quantiles cover all distinct texts and are rounded up to a tenth of a percent.
+    beyond it drops only outliers. Near copies can bring the two quantiles within ``MEETING_RATIO`` of each other;
+    only then is the threshold raised to at least ``min_ratio`` times the upper one. The quantiles cover all distinct
+    texts and are rounded up to a tenth of a percent.
     """
     bins = F.ceil(F.log("perplexity") * _BINS_PER_NAT).alias("bin")
     texts = scored.where("perplexity IS NOT NULL").select("lang", "key.text_hash", bins).distinct()
@@ -67,7 +70,8 @@ def language_thresholds(
         return F.exp(F.expr(f"percentile_disc({level}D) WITHIN GROUP (ORDER BY bin)") / _BINS_PER_NAT)
 
     lower, upper = map(quantile, quantiles)
-    threshold = upper * F.greatest((upper / lower) ** fence, F.lit(min_ratio))
+    floor = F.when(upper / lower < MEETING_RATIO, min_ratio).otherwise(1.0)
+    threshold = upper * F.greatest((upper / lower) ** fence, floor)
     return texts.groupBy("lang").agg(threshold.alias("threshold"))
 
 

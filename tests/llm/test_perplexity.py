@@ -81,6 +81,14 @@ def test_each_language_has_its_own_quantiles_and_copies_count_once(spark):
     assert dict(language_thresholds(scored).collect())["en"] == pytest.approx(3.5 * (3.5 / 2.5) ** 3, rel=1e-2)
 
 
+def test_the_fence_gives_way_to_the_least_ratio_only_where_the_quartiles_nearly_meet(spark):
+    uppers = {"equal": 3.0, "meeting": 3.015, "tight": 3.12, "wide": 3.6}
+    rows = [({"text_hash": n}, lang, value) for lang, top in uppers.items() for n, value in enumerate([3.0, top] * 2)]
+    scored = literal_frame(spark, rows, "key struct<text_hash: int>, lang string, perplexity double")
+    expected = {"equal": 3.0 * 1.2, "meeting": 3.015 * 1.2, "tight": 3.12 * 1.04**3, "wide": 3.6 * 1.2**3}
+    assert dict(language_thresholds(scored).collect()) == pytest.approx(expected, rel=5e-3)
+
+
 def test_junk_and_empty_texts_go_and_unseen_clean_ones_stay(spark, model):
     clean = [*((doc_id, prose(doc_id)) for doc_id in range(10, 50)), (50, "Mo."), *ODD_ROWS[2:], ODD_ROWS[0]]
     rejected = [*((doc_id, junk(doc_id)) for doc_id in range(60, 66)), (70, ""), (None, None)]
