@@ -183,14 +183,16 @@ def _spans(text: Column, recognizer: Recognizer, min_score: float) -> Column:
     """The lengths of the matches and of the gaps between them add up to the places of the matches."""
 
     def located(found: Column, gaps: Column) -> Column:
-        def span(end: Column, i: Column) -> Column:
-            score = _score(recognizer, gaps[i], gaps[i + 1])
+        def span(place: Column, i: Column) -> Column:
+            end, score = place["end"], _score(recognizer, place["before"], place["after"])
             if recognizer.confirm:
                 score = F.when(recognizer.confirm(found[i]), score)
             return F.struct(end - F.length(found[i]), end, F.lit(recognizer.kind), score)
 
         ends = running(F.transform(found, lambda match, i: F.length(gaps[i]) + F.length(match)), operator.add)
-        return F.filter(F.transform(ends, span).cast(_SPANS), lambda one: one["score"] >= min_score)
+        before, after = _surroundings(found, gaps)
+        places = F.arrays_zip(ends, before, after).cast("array<struct<end: int, before: string, after: string>>")
+        return F.filter(F.transform(places, span).cast(_SPANS), lambda one: one["score"] >= min_score)
 
     def if_any(found: Column) -> Column:
         spans = let(F.split(text, recognizer.pattern), lambda gaps: located(found, gaps))
@@ -199,9 +201,26 @@ def _spans(text: Column, recognizer: Recognizer, min_score: float) -> Column:
     return let(matches(text, recognizer.pattern), if_any)
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
+def _surroundings(found: Column, gaps: Column) -> tuple[Column, Column]:
+    """The ``CONTEXT_CHARACTERS`` before each match and those after it, across other matches.
+
+    They are put together from the pieces, because a substring would walk the text from its start for every match.
+    """
     reach = F.lit(CONTEXT_CHARACTERS)
-    context = F.concat_ws("\n", F.right(before, reach), F.left(after, reach))
+
+    def tail(farther: Column, nearer: Column) -> Column:
+        return F.right(F.concat_ws("", farther, nearer), reach)
+
+    def head(farther: Column, nearer: Column) -> Column:
+        return F.left(F.concat_ws("", nearer, farther), reach)
+
+    leading = F.transform(found, lambda _, i: tail(F.get(found, i - 1), gaps[i]))
+    trailing = F.transform(found, lambda _, i: head(F.get(found, i + 1), gaps[i + 1]))
+    return running(leading, tail), F.reverse(running(F.reverse(trailing), head))
+
+
+def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
+    context = F.concat_ws("\n", before, after)
 
     def mentions(words: Sequence[str]) -> Column:
         quoted = "|".join(rf"\Q{word}\E" for word in words) or "(?!)"

@@ -86,6 +86,23 @@ def test_nearby_words_move_the_score(spark):
     assert [row.spans[0].score for row in rows] == pytest.approx([0.5, 0.7, 1.0, 0.7])
 
 
+def test_nearby_words_count_across_other_matches(spark):
+    # These phone, social security and card numbers are made up for the test.
+    pair = "123-45-6789, 234-56-7890"
+    lists = {
+        "Call 202-555-0100 or 202-555-0101": "Call [NATIONAL_PHONE] or [NATIONAL_PHONE]",
+        f"SSN: {pair}, {pair}": "SSN: [SSN], [SSN], [SSN], 234-56-7890",
+        f"{pair}, {pair} (SSN)": "123-45-6789, [SSN], [SSN], [SSN] (SSN)",
+        f"SSN {'😀' * 22} {pair}": f"SSN {'😀' * 22} [SSN], [SSN]",
+        f"SSN {'😀' * 23} {pair}": f"SSN {'😀' * 23} [SSN], 234-56-7890",
+        f"{pair} {'é' * 22} SSN": f"[SSN], [SSN] {'é' * 22} SSN",
+        f"{pair} {'é' * 23} SSN": f"123-45-6789, [SSN] {'é' * 23} SSN",
+        "tracking 3782 822463 10005, 3782 822463 10005": "tracking 3782 822463 10005, 3782 822463 10005",
+    }
+    masked = mask_personal_data(documents_of(spark, enumerate(lists)))
+    assert_same_rows(masked.drop("spans"), enumerate(lists.values()))
+
+
 def test_odd_rows_and_columns_pass_through(spark):
     documents = with_clashing_columns(documents_of(spark, ODD_ROWS)).selectExpr("*", "1 AS spans")
     assert_same_rows(mask_personal_data(documents), [(*row, *CLASHING_NAMES, []) for row in ODD_ROWS])
