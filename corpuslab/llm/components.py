@@ -31,6 +31,19 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         links = _small_star(staged(_large_star(stars), "links")).repartition(n_tasks, "node", "component")
 
 
+def least_linked(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Inside a task: for each of the nodes from 0 on, the least that it reaches by the links in two rows of ``ends``.
+
+    The larger root of every link is hooked under the smaller one, and the trees flattened, until no link joins two.
+    """
+    root = np.arange(n_nodes)
+    while not np.array_equal(*(roots := root[ends])):
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+    return root
+
+
 def _are_disjoint(stars: DataFrame) -> bool:
     """Whether no node that points to a centre occurs in any other link."""
     ends = stars.selectExpr("stack(2, node, 1, component, 0) AS (node, points)")
@@ -64,12 +77,7 @@ def _contract(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Reco
 
 
 def _stars(links: np.ndarray) -> pa.RecordBatch:
-    """Hook the larger root of every link under the smaller one, and flatten the trees, until no link joins two."""
     nodes, places = np.unique(links.ravel(), return_inverse=True)
-    ends, root = places.reshape(links.shape), np.arange(len(nodes))
-    while not np.array_equal(*(roots := root[ends])):
-        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-        while not np.array_equal(root, above := root[root]):
-            root = above
+    root = least_linked(places.reshape(links.shape), len(nodes))
     is_leaf = nodes != nodes[root]
     return pa.record_batch({"node": nodes[is_leaf], "component": nodes[root][is_leaf]})

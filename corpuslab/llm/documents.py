@@ -20,12 +20,22 @@ def whole_text(documents: DataFrame) -> Column:
     return F.coalesce(documents["text"].cast("string"), F.lit(""))
 
 
+def language(documents: DataFrame) -> Column:
+    """A document's ``lang``; null if it has none, or the table has no such column."""
+    return (documents["lang"] if "lang" in documents.columns else F.lit(None)).cast("string").alias("lang")
+
+
 def document_key(documents: DataFrame) -> Column:
     """A value that is never null, sorts by ``doc_id``, and differs for different texts under the same id."""
     doc_id = documents["doc_id"].cast("bigint").alias("doc_id")
     return F.struct(doc_id, F.xxhash64(whole_text(documents)).alias("text_hash"))
 
 
+def first_key() -> Column:
+    """The aggregate that picks the ``key`` with the smallest id; one without an id only if all are."""
+    return F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
+
+
 def keyed_texts(documents: DataFrame, *others: Column | str) -> DataFrame:
     """``key``, ``text`` and ``others``. Operators start here, so no further column can clash with their own."""
     return documents.select(document_key(documents).alias("key"), whole_text(documents).alias("text"), *others)

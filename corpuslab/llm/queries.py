@@ -1,14 +1,16 @@
 """Each operator applied to a whole data folder, as a function ``(spark, data_dir) -> DataFrame``.
 
-The folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Bulky outputs are given as checksums, so
-that two runs can be compared row by row.
+The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as Parquet. Bulky outputs are given as
+checksums, so that two runs can be compared row by row.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslab.llm import pii, toxicity
+from corpuslab.llm.collocations import find_collocations
 from corpuslab.llm.decontamination import find_contamination
+from corpuslab.llm.jaccard_join import find_similar_documents
 from corpuslab.llm.kneser_ney import train_kneser_ney
 from corpuslab.llm.line_dedup import remove_repeated_chunks
 from corpuslab.llm.near_dedup import find_near_duplicates
@@ -18,8 +20,14 @@ from corpuslab.llm.quality_rules import judge_quality
 from corpuslab.llm.tables import labelled_texts, load_documents, load_table, trusted_texts
 from corpuslab.llm.token_files import read_token_files, write_token_files
 from corpuslab.llm.tokenizer import load_vocabulary
+from corpuslab.llm.whitening import fit_whitening
 from corpuslab.sources.scratch import scratch_path
 
+WHITENED_COMPONENTS = 8
+# Embeddings are whitened as fixed-point numbers, whose sums are exact: this many steps to the unit, from this origin.
+FIXED_POINT_STEPS = 1024
+FIXED_POINT_ORIGIN = 100_000
+
 
 def quality_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main signals, the verdict, its probability of being good, and the rules' votes."""
@@ -97,3 +105,44 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "token-files")
     write_token_files(load_table(spark, data_dir, "documents"), folder, load_vocabulary(spark))
     return read_token_files(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 best phrases: their count ``a``, their parts' ``l`` and ``r``, and its ``n`` words."""
+    found = find_collocations(load_documents(spark, data_dir))
+    counts = ("count AS a", "left_count AS l", "right_count AS r", "n_words AS n")
+    passage_words = "bigint(size(split(passage, ' '))) AS passage_words"
+    return found.selectExpr("lang", "rank", "phrase", *counts, "score", passage_words)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row per usable embedding and leading component: its ``whitened`` coordinate and the variance ``explained``.
+
+    ``deviation`` is the exact squared distance of ``n`` times the fixed-point vector from the sum of all. It is null
+    where it passes 64 bits, as it does from a few million vectors on; ``wide_deviation`` has it in 38 digits. A vector
+    with an entry too large for fixed point is left out, like one with a null or an infinity.
+    """
+
+    def fixed_point(entry: Column) -> Column:
+        steps = entry * FIXED_POINT_STEPS
+        return F.when(F.abs(steps) < 2.0**63, F.try_add(F.floor(steps), F.lit(FIXED_POINT_ORIGIN)))
+
+    vectors = load_table(spark, data_dir, "embeddings")
+    vectors = vectors.select("vec_id", F.transform("embedding", fixed_point).alias("embedding"))
+    fit = fit_whitening(vectors)
+    rows = fit.apply(vectors, WHITENED_COMPONENTS).withColumn("wide_deviation", fit.deviation(F.col("embedding")))
+    return rows.select("*", F.posexplode("whitened").alias("place", "coordinate")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.n).cast("bigint").alias("n"),
+        F.col("wide_deviation").try_cast("bigint").alias("deviation"),
+        F.col("coordinate").alias("whitened"),
+        F.lit(fit.explained[:WHITENED_COMPONENTS])[F.col("place")].alias("explained"),
+        F.lit(fit.identity_error(vectors, WHITENED_COMPONENTS)).alias("identity_error"),
+        "wide_deviation",
+    )
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, among those that share 85% of their four-word shingles."""
+    return find_similar_documents(load_documents(spark, data_dir), shingle_words=4, min_percent=85).drop("key")

@@ -13,6 +13,7 @@ TABLES = {
     "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
     "benchmark": {"item_id": "string", "text": "string"},
     "pages": {"page_id": "bigint", "url": "string"},
+    "embeddings": {"vec_id": "bigint", "embedding": "array<double>"},
 }
 
 _SMALLEST_SPLIT_BYTES = 4 << 20

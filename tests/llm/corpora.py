@@ -34,6 +34,15 @@ def junk(seed: int) -> str:
     return " ".join(map(spoil, prose(seed).split()))
 
 
+def templated_pages(count: int, n_slots: int = 15, n_values: int = 12) -> list[str]:
+    """Pages that fill evenly spaced slots of one 300-word template, each with one of a few values."""
+    chance, template, gap = random.Random(4), [f"t{place}" for place in range(300)], 300 // n_slots
+    return [
+        " ".join(f"v{chance.randrange(n_values)}" if at % gap == 9 else word for at, word in enumerate(template))
+        for _ in range(count)
+    ]
+
+
 ODD_TEXTS = [
     None,
     "",
