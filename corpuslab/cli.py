@@ -5,15 +5,18 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslab.functions.names import RESULTS_ROOT
 from corpuslab.models.designs import DEFAULT_DESIGN, DESIGNS, find_design
-from corpuslab.models.stepwise import Schedule
+from corpuslab.models.encoder import TOKEN_COUNTS
+from corpuslab.models.schedule import Schedule
 from corpuslab.models.store import load_model
 from corpuslab.operators import leaderboard
-from corpuslab.operators.cleaning import TextTransform, transform_texts
+from corpuslab.operators.cleaning import TextTransform, examples, transform_texts
 from corpuslab.operators.exploration import corpus_outline
 from corpuslab.operators.splitting import Split, split_examples
 from corpuslab.plans import evaluation, ingestion, stepwise_training, training
@@ -28,7 +31,7 @@ from corpuslab.settings import BATCH_SIZE, EPOCHS, EVALUATION_STEP, LOG_STEPS, M
 from corpuslab.sources.csv_format import NULL_WORDS
 from corpuslab.sources.deliveries import Deliveries, stage_deliveries
 from corpuslab.sources.report import read_report, start_report
-from corpuslab.sources.schemas import LABELLED_TEXTS, RAW_POSTS
+from corpuslab.sources.schemas import LABELLED_TEXTS, RAW_POSTS, TABLES
 from corpuslab.sources.scratch import temporary_tables
 from corpuslab.sources.tables import read_table
 from corpuslab.streaming.posts import ClassBalanceStream, CleaningStream, ProfileStream, ScoringStream, TokenCountStream
@@ -52,6 +55,9 @@ _STREAMS = {
 _ARGUMENTS = {
     "deliveries": {"help": "a folder of CSV files, or a Parquet table (path, content)"},
     "corpus": {"help": "a Parquet or CSV file or folder of posts"},
+    "dev_corpus": {"help": "further posts that are only measured"},
+    "exported": {"help": "a table (path, token, weight_0, weight_1) of saved checkpoints"},
+    "model_ids": {"nargs": "+", "metavar": "model_id"},
     "arrivals": {"help": "the folder that Parquet files arrive in"},
     "output": {"help": "the folder to write to"},
     "workspace": {"help": "the folder for saved models, logs and the report"},
@@ -70,7 +76,12 @@ _ARGUMENTS = {
     "--design": {"choices": list(DESIGNS), "default": DEFAULT_DESIGN},
     "--models": {"nargs": "+", "default": list(DESIGNS), "metavar": "DESIGN"},
     "--epochs": {"type": int, "default": EPOCHS},
-    "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "rows per step; larger batches use more tasks"},
+    "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "rows per step"},
+    "--learning-rate": {"type": float},
+    "--lanes": {"type": int, "default": Schedule.lanes, "help": "model copies that take steps side by side"},
+    "--merges-per-epoch": {"type": int, "default": Schedule.merges_per_epoch, "help": "how often they are merged"},
+    "--exported": {"metavar": "TABLE", "help": "a table of weights that lists the checkpoint under its path"},
+    "--root": {"default": RESULTS_ROOT, "help": "the folder that the exported paths start with"},
     "--log-every": {"type": int, "default": LOG_STEPS, "metavar": "STEPS"},
     "--save-every": {"type": int, "default": SAVE_STEPS, "metavar": "STEPS"},
     "--generated": {"metavar": "PATH", "help": "machine-written examples to add to the training rows"},
@@ -84,7 +95,8 @@ _ARGUMENTS = {
 }
 _READING = ("--language", "--transform")
 _TRAINING = ("corpus", "workspace", *_READING, "--generated")
-_STEPWISE = (*_TRAINING, "--model", "--epochs", "--batch-size", "--log-every", "--balanced")
+_STEPS = ("--epochs", "--batch-size", "--learning-rate", "--log-every", "--balanced", "--lanes", "--merges-per-epoch")
+_STEPWISE = (*_TRAINING, "--model", *_STEPS)
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
 
 
@@ -100,8 +112,13 @@ def _transform(args: argparse.Namespace) -> TextTransform | None:
     return (lambda text: F.expr(args.transform)) if args.transform else None
 
 
-def _labelled(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    posts = read_corpus(spark, args.corpus, args.language, LABELLED_TEXTS).select(*LABELLED_TEXTS)
+def _schedule(args: argparse.Namespace, defaults: Schedule = Schedule()) -> Schedule:
+    given = {name: value for name, value in vars(args).items() if name in asdict(defaults) and value is not None}
+    return replace(defaults, **given)
+
+
+def _labelled(spark: SparkSession, args: argparse.Namespace, path: str | None = None) -> DataFrame:
+    posts = read_corpus(spark, path or args.corpus, args.language, LABELLED_TEXTS).select(*LABELLED_TEXTS)
     return transform_texts(posts, _transform(args))
 
 
@@ -167,17 +184,42 @@ def _train(spark, args):
 @_command("train-stepwise", *_STEPWISE, "--save-every")
 def _train_stepwise(spark, args):
     """Train a classifier in batches, continuing a stopped run, and add its last checkpoints to the report."""
-    schedule = Schedule(args.epochs, args.batch_size, args.log_every, args.save_every, balanced=args.balanced)
-    split, workspace = _split(spark, args), Workspace(spark, args.workspace)
+    split, workspace, schedule = _split(spark, args), Workspace(spark, args.workspace), _schedule(args)
     return stepwise_training.train_on_schedule(split, args.model or "stepwise", workspace, schedule).orderBy("step")
 
 
 @_command("curve", *_STEPWISE)
 def _curve(spark, args):
     """Train a classifier in batches, and show its losses and validation metrics after each epoch."""
-    schedule = Schedule(args.epochs, args.batch_size, args.log_every, balanced=args.balanced)
     split, workspace = _split(spark, args), Workspace(spark, args.workspace)
-    return stepwise_training.train_with_curve(split, args.model or "curve", workspace, schedule)
+    return stepwise_training.train_with_curve(split, args.model or "curve", workspace, _schedule(args))
+
+
+@_command("fine-tune", *_STEPWISE, "checkpoint", "--exported", "--encoder", "--save-every")
+def _fine_tune(spark, args):
+    """Train on from a checkpoint, validating and writing to the log at every logged step."""
+    if args.exported:
+        exported = read_table(spark, args.exported, TABLES["checkpoint_weights"])
+        weights, encoder = exported.where(F.col("path") == args.checkpoint), TOKEN_COUNTS
+        if weights.isEmpty():
+            raise FileNotFoundError(f"{args.exported!r} has no checkpoint {args.checkpoint!r}")
+    else:
+        start = load_model(spark, args.checkpoint, args.encoder)
+        weights, encoder = start.weights, start.encoder
+    split, workspace = _split(spark, args), Workspace(spark, args.workspace)
+    schedule = _schedule(args, stepwise_training.FINE_TUNING)
+    return stepwise_training.fine_tune(split, args.model or "fine-tuned", weights, workspace, schedule, encoder)
+
+
+@_command("continue", "corpus", "dev_corpus", "exported", "workspace", "model_ids", "--root", *_READING, *_STEPS)
+def _continue(spark, args):
+    """Train several models on from their newest exported checkpoints, and show their losses before and after."""
+    exported = read_table(spark, args.exported, TABLES["checkpoint_weights"])
+    train, dev = (examples(_labelled(spark, args, path)) for path in (args.corpus, args.dev_corpus))
+    workspace, schedule = Workspace(spark, args.workspace), _schedule(args, stepwise_training.FURTHER_TRAINING)
+    return stepwise_training.continue_models(
+        args.model_ids, exported, train, dev, workspace, schedule, results_dir=args.root
+    )
 
 
 @_command("sweep", *_TRAINING, "--models")

@@ -1,6 +1,6 @@
 """Turn examples into sparse vectors of hashed tokens, and coefficients back into token weights."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,6 +15,7 @@ from corpuslab.models.encoder import WHOLE_TEXT, TextEncoder
 from corpuslab.models.scoring import BIAS_TOKEN
 from corpuslab.operators.balance import ClassCounts
 from corpuslab.operators.frames import cached, literal_frame
+from corpuslab.operators.lookup import lookup
 from corpuslab.sources.scratch import staged, temporary_tables
 
 BUCKETS = 1 << 20
@@ -44,31 +45,28 @@ class FeatureSpace:
     def __len__(self) -> int:
         return len(self._buckets)
 
-    def with_feature_ids(self, posts: DataFrame) -> DataFrame:
+    def with_feature_ids(self, examples: DataFrame) -> DataFrame:
         """Replace ``text`` by ``features``, the list of its tokens' numbers."""
-        return self._with_features(posts, ArrayType(IntegerType()), lambda ids: ids)
+        return self._with_features(self._hashed(examples), ArrayType(IntegerType()), lambda ids: ids)
 
-    def with_vectors(self, posts: DataFrame) -> DataFrame:
+    def with_known_feature_ids(self, posts: DataFrame) -> DataFrame:
+        """``with_feature_ids`` for other posts, read as the saved model will: without tokens that no example holds."""
+        others = posts.drop("text").columns
+        tokens = posts.select(*others, F.explode(F.array_prepend(self.encoder.tokens(), BIAS_TOKEN)).alias("token"))
+        buckets = F.collect_list(F.nullif(self._bucket(F.col("token")), F.lit(BIAS))).alias("buckets")
+        hashed = lookup(tokens, self._tokens, ["token"]).groupBy(*others).agg(buckets)
+        return self._with_features(hashed, ArrayType(IntegerType()), lambda ids: ids)
+
+    def with_vectors(self, examples: DataFrame) -> DataFrame:
         """Replace ``text`` by ``features``, the MLlib vector of its tokens' counts."""
         size = len(self)
-        return self._with_features(posts, VectorUDT(), lambda ids: _sparse_vectors(ids, size))
-
-    def outside(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` whose ``token`` no example holds."""
-        return table.join(self._tokens, "token", "anti")
+        return self._with_features(self._hashed(examples), VectorUDT(), lambda ids: _sparse_vectors(ids, size))
 
     def to_table(self, vectors: Mapping[str, np.ndarray]) -> DataFrame:
         """One row per token, with its feature's value in each of the named vectors."""
         by_bucket = F.broadcast(self.spark.createDataFrame(pa.table({"bucket": self._buckets, **vectors})))
         return self._tokens.join(by_bucket, self._bucket(F.col("token")) == F.col("bucket")).drop("bucket")
 
-    def from_table(self, table: DataFrame, columns: Sequence[str]) -> list[np.ndarray]:
-        """The inverse of ``to_table``: per feature the mean over its tokens in ``table``, or 0 if there is none."""
-        known = table.join(self._tokens, "token", "semi").withColumn("bucket", self._bucket(F.col("token")))
-        means = known.groupBy("bucket").agg(*(F.avg(name).alias(name) for name in columns)).toArrow()
-        places = np.searchsorted(self._buckets, means["bucket"].to_numpy())
-        return [np.bincount(places, means[name].to_numpy(), len(self)).astype(float) for name in columns]
-
     def to_weights(self, coefficients: np.ndarray) -> DataFrame:
         """The token model whose margins are given by ``coefficients``."""
         return self.to_table(class_columns(coefficients))
@@ -76,7 +74,10 @@ class FeatureSpace:
     def _bucket(self, token: Column) -> Column:
         return F.when(token == BIAS_TOKEN, BIAS).otherwise(1 + F.pmod(F.hash(token), F.lit(self._n_buckets)))
 
-    def _with_features(self, posts: DataFrame, kind: DataType, shape: Callable[[pa.ListArray], pa.Array]) -> DataFrame:
+    def _hashed(self, posts: DataFrame) -> DataFrame:
+        return posts.withColumn("buckets", F.transform(self.encoder.tokens(), self._bucket)).drop("text")
+
+    def _with_features(self, hashed: DataFrame, kind: DataType, shape: Callable[[pa.ListArray], pa.Array]) -> DataFrame:
         in_use, n_buckets = self.spark.sparkContext.broadcast(self._buckets), self._n_buckets
 
         def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,9 +88,7 @@ class FeatureSpace:
                 features = shape(regrouped(pa.array(ids, mask=ids < 0), batch["buckets"]))
                 yield batch.append_column("features", features).drop_columns("buckets")
 
-        schema = StructType([*posts.drop("text").schema, StructField("features", kind)])
-        hashed = posts.withColumn("buckets", F.transform(self.encoder.tokens(), self._bucket))
-        return hashed.drop("text").mapInArrow(number, schema)
+        return hashed.mapInArrow(number, StructType([*hashed.drop("buckets").schema, StructField("features", kind)]))
 
 
 def regrouped(values: pa.Array, like: pa.ListArray) -> pa.ListArray:

@@ -10,8 +10,9 @@ from corpuslab.models.designs import DEFAULT_DESIGN, DESIGNS
 from corpuslab.models.encoder import CASELESS_PRESENCE, TOKEN_COUNTS, TOKEN_PRESENCE, WHOLE_TEXT
 from corpuslab.models.exact_logistic import fit_exact_logistic
 from corpuslab.models.naive_bayes import fit_naive_bayes
+from corpuslab.models.schedule import Schedule
 from corpuslab.models.scoring import margins_side_by_side, score_posts
-from corpuslab.models.stepwise import Schedule, stepwise_trainer
+from corpuslab.models.stepwise import stepwise_trainer
 from corpuslab.models.store import SavedModel, weights_by_name
 from corpuslab.operators.balance import ClassCounts
 from corpuslab.operators.cleaning import examples, in_languages
@@ -26,6 +27,8 @@ from corpuslab.sources.tables import load_table, load_texts, table_path
 
 # More than are kept, so that a continued run has to go on rotating those of the stopped one.
 _CHECKPOINTS_PER_RUN = 6
+FINE_TUNED_CHECKPOINT = "./results/quillet-base-uncased_results/checkpoint-1000"
+FINE_TUNING_STEPS = 1000
 
 
 def _compare_margins(posts: DataFrame, models: dict[str, SavedModel], columns: list[str]) -> DataFrame:
@@ -132,8 +135,8 @@ def fit_weighted_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame
 
 def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Losses and validation metrics at five evenly spaced steps of training one classifier on the English split."""
-    workspace = Workspace.fresh(spark, "curve")
-    return stepwise_training.train_with_curve(english_split(spark, data_dir), "stepwise", workspace)
+    workspace, schedule = Workspace.fresh(spark, "curve"), Schedule(stepwise_training.CURVE_POINTS, balanced=True)
+    return stepwise_training.train_with_curve(english_split(spark, data_dir), "stepwise", workspace, schedule)
 
 
 def train_on_schedule(spark: SparkSession, data_dir: str, schedule: Schedule = Schedule(balanced=True)) -> DataFrame:
@@ -168,6 +171,17 @@ def continue_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return stepwise_training.continue_models(model_ids, weights, train, dev, Workspace.fresh(spark, "continued"))
 
 
+def fine_tune_with_validation(spark: SparkSession, data_dir: str, checkpoint: str = FINE_TUNED_CHECKPOINT) -> DataFrame:
+    """The validation loss and metrics of a saved checkpoint, and at every 100th step of training it further.
+
+    Batches widen with the corpus, so a large one takes about 1,000 steps and is validated about ten times.
+    """
+    split, schedule = english_split(spark, data_dir), stepwise_training.FINE_TUNING
+    schedule = replace(schedule, batch_size=schedule.widest_batch(split.count_train(), FINE_TUNING_STEPS))
+    weights = load_table(spark, data_dir, "checkpoint_weights").where(F.col("path") == checkpoint)
+    return stepwise_training.fine_tune(split, "fine-tuned", weights, Workspace.fresh(spark, "fine-tuning"), schedule)
+
+
 def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, profile and train two designs; then start again to evaluate them. The ranking from the report."""
     designs = {"first": DESIGNS["logistic-balanced"], "second": DESIGNS["naive-bayes"]}

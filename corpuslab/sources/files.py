@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import json
+import posixpath
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
@@ -118,7 +119,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(f"{path!r} already exists")
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    # Spark passes over names that start with a dot, so a stream over the folder never picks up a draft.
+    _, draft = _locate(spark, f"{posixpath.dirname(path) or '.'}/.{uuid.uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
         stream.write(content)
     if not system.rename(draft, location):

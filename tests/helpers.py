@@ -1,6 +1,7 @@
 """Build small tables and compare results."""
 
 import math
+import random
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpuslab.operators.frames import literal_frame
 from corpuslab.session import CONCURRENT_JOBS
-from corpuslab.sources.schemas import TABLES
+from corpuslab.sources.schemas import TABLES, TOKEN_WEIGHTS, ddl
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -67,6 +68,21 @@ def posts_frame(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return literal_frame(spark, rows, "row_id bigint, text string, label int")
 
 
+def weights_frame(spark: SparkSession, *rows: Sequence) -> DataFrame:
+    """Rows ``(token, weight_0, weight_1)`` as a token model."""
+    return literal_frame(spark, rows, ddl(TOKEN_WEIGHTS))
+
+
+def noisy_posts(n: int) -> list[tuple]:
+    """Posts in which "ouch" mostly marks class 1, among two common and many rare words."""
+    chance, posts = random.Random(3), []
+    for row_id in range(n):
+        label = int(chance.random() < 0.25)
+        words = [*chance.choices(["the", "pill"], k=2), *(f"w{chance.randrange(n // 2)}" for _ in range(2))]
+        posts.append((row_id, " ".join(words + ["ouch"] * (chance.random() < (0.8 if label else 0.1))), label))
+    return [*posts, (n, "", 0)]
+
+
 def texts_frame(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """Texts with the row ids 0, 1, 2, ..."""
     return literal_frame(spark, enumerate(texts), "row_id bigint, text string")

@@ -47,6 +47,18 @@ def test_runs_with_generated_rows_carry_on_an_exported_csv_report(run, tiny_dir,
     assert lines.use_generation.tolist() == [1, 1, 1] and lines.accuracy.between(0, 1).all()
 
 
+def test_training_on_from_exported_and_from_saved_weights(run, tiny_dir, tmp_path):
+    tables = ("train_posts", "dev_posts", "checkpoint_weights")
+    corpus, dev, exported = (f"{tiny_dir}/{name}.parquet" for name in tables)
+    one_step = ("--language", "en", "--epochs", 1, "--batch-size", 10_000)
+    shown = run("continue", corpus, dev, exported, tmp_path, "quillet-base-uncased", "unknown", *one_step)
+    assert "trained" in shown and "failed" in shown
+    start = tmp_path / "results/quillet-base-uncased_results/checkpoint-1"
+    assert "validation_loss" in run("fine-tune", corpus, tmp_path, start, "--model", "tuned", *one_step)
+    assert {entry.name for entry in (tmp_path / "results/tuned_results").iterdir()} == {"checkpoint-1", "tokenizer"}
+    assert main(["fine-tune", corpus, str(tmp_path), "unlisted", "--exported", exported]) == 1
+
+
 def test_a_ready_made_query(run, tiny_dir):
     assert "n_checkpoints" in run("query", "sweep_status", tiny_dir)
 

@@ -1,9 +1,7 @@
-"""Token models: scoring, storage, the exact logistic fit and step-by-step training."""
+"""Token models: scoring, storage and the exact logistic fit."""
 
-import random
 from collections import Counter
-from dataclasses import astuple, replace
-from pathlib import Path
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -16,27 +14,12 @@ from corpuslab.models.features import FeatureSpace, training_set
 from corpuslab.models.frequent_tokens import FrequentTokens, shared_tokens
 from corpuslab.models.passes import Passes, gradient_and_loss
 from corpuslab.models.scoring import MODELS_PER_PASS, score_posts, score_with_each
-from corpuslab.models.stepwise import Schedule, stepwise_trainer
 from corpuslab.models.store import ModelFolder, load_model, score_with_all
 from corpuslab.operators.balance import ClassCounts
 from corpuslab.operators.frames import literal_frame
 from corpuslab.session import run_concurrently
 from corpuslab.sources.schemas import TOKEN_WEIGHTS, ddl
-from tests.helpers import assert_same_rows, plain_tokens, posts_frame
-
-
-def weights_frame(spark, *rows):
-    return literal_frame(spark, rows, ddl(TOKEN_WEIGHTS))
-
-
-def noisy_posts(n: int) -> list[tuple]:
-    """Posts in which "ouch" mostly marks class 1, among two common and many rare words."""
-    chance, posts = random.Random(3), []
-    for row_id in range(n):
-        label = int(chance.random() < 0.25)
-        words = [*chance.choices(["the", "pill"], k=2), *(f"w{chance.randrange(n // 2)}" for _ in range(2))]
-        posts.append((row_id, " ".join(words + ["ouch"] * (chance.random() < (0.8 if label else 0.1))), label))
-    return [*posts, (n, "", 0)]
+from tests.helpers import assert_same_rows, noisy_posts, plain_tokens, posts_frame, weights_frame
 
 
 def newton_optimum(posts: list[tuple], penalty: float) -> dict[str, float]:
@@ -126,52 +109,3 @@ def test_the_logistic_fit_reaches_the_optimum_however_few_tokens_fit_in_memory(s
     weights = fit_exact_logistic(examples, ClassCounts.of(examples), max_frequent_tokens=frequent_tokens)
     found = dict(weights.selectExpr("token", "weight_1 - weight_0").collect())
     assert found == pytest.approx(newton_optimum(posts, penalty=0.01), abs=1e-3)
-
-
-@pytest.fixture(scope="module")
-def training_rows(spark):
-    return posts_frame(spark, noisy_posts(200))
-
-
-def test_a_stopped_run_ends_like_an_unbroken_one_with_the_last_five_checkpoints(spark, training_rows, tmp_path):
-    schedule = Schedule(epochs=2, batch_size=30, log_every=3, save_every=2, merge_every=5, lane_rows=25)
-    unbroken, broken = (ModelFolder.of(spark, str(tmp_path), name) for name in ("unbroken", "broken"))
-    with stepwise_trainer(training_rows, schedule) as trainer:
-        whole, _ = run_concurrently(spark, lambda run: trainer.run(*run), [(unbroken, None), (broken, 5)])
-    assert unbroken.saved_steps() == [6, 8, 10, 12, 14] and broken.saved_steps() == [2, 4, 6]
-    assert not Path(unbroken.checkpoint_path(4)).exists()
-    logged = [(entry.step, entry.epoch, entry.rows_seen) for entry in whole.entries]
-    assert logged == [(3, 1, 90), (6, 1, 180), (9, 2, 261), (12, 2, 351), (14, 2, 402)]
-
-    # A checkpoint made up to look as if its writer had been stopped.
-    half_written = Path(broken.checkpoint_path(8), "v000001")
-    half_written.mkdir(parents=True)
-    (half_written / "part-0.parquet").write_text("cut off")
-    with stepwise_trainer(training_rows.repartition(3), schedule) as trainer:
-        resumed = trainer.run(broken)
-        assert trainer.run(broken).resumed_at == 14
-    assert resumed.resumed_at == 6 and broken.saved_steps() == [6, 8, 10, 12, 14]
-    assert_same_rows(map(astuple, resumed.entries), map(astuple, whole.entries))
-    ends = [dict(folder.load(14).weights.select("token", "weight_1").collect()) for folder in (broken, unbroken)]
-    assert ends[0] == pytest.approx(ends[1], abs=1e-8)
-
-    with stepwise_trainer(training_rows, Schedule(epochs=9)) as trainer, pytest.raises(ValueError, match="settings"):
-        trainer.run(broken)
-
-
-def test_every_epoch_takes_every_row_once(spark, training_rows, tmp_path):
-    schedule = Schedule(epochs=2, batch_size=16, log_every=13, learning_rate=0, weight_decay=0, lane_rows=50)
-    with stepwise_trainer(training_rows, schedule) as trainer:
-        fixed = weights_frame(spark, ("ouch", 0.0, 2.0))
-        entries = trainer.run(ModelFolder.of(spark, str(tmp_path), "fixed"), pretrained=fixed).entries
-    loss = np.mean([np.logaddexp(0, (2 - 4 * label) * ("ouch" in text)) for _, text, label in noisy_posts(200)])
-    assert_same_rows(map(astuple, entries), [(13, 1, 201, loss), (26, 2, 402, loss)])
-
-
-def test_further_training_starts_from_the_given_weights_and_keeps_unseen_tokens(spark, training_rows, tmp_path):
-    pretrained = weights_frame(spark, ("ouch", -1.0, 2.0), ("unseen", 0.25, 0.75))
-    folder = ModelFolder.of(spark, str(tmp_path), "tuned")
-    with stepwise_trainer(training_rows, Schedule(epochs=1, batch_size=500, learning_rate=0.1)) as trainer:
-        trainer.run(folder, pretrained=pretrained)
-    margins = dict(folder.load(1).weights.selectExpr("token", "weight_1 - weight_0").collect())
-    assert 2.8 < margins["ouch"] < 3 and margins["unseen"] == 0.5 and margins["[CLS]"] < 0

@@ -39,6 +39,7 @@ QUERIES = [
     queries.resume_training,
     queries.train_on_schedule,
     queries.continue_saved_models,
+    queries.fine_tune_with_validation,
     queries.run_experiment,
 ]
 
@@ -189,6 +190,14 @@ def test_every_listed_model_is_trained_further_or_reported(results, sample_dir,
     assert trained.dev_loss_after.max() < 0.25
 
 
+def test_fine_tuning_is_validated_at_every_logged_step_and_beats_its_checkpoint(results, examples):
+    rows = results[queries.fine_tune_with_validation].sort_values("step")
+    last_step = 3 * -(-(len(examples) * 4 // 5) // 16)
+    assert rows.step.tolist() == [*range(0, last_step, 100), last_step] and set(rows.rows_per_step) == {16}
+    assert_counts_add_up(rows, examples)
+    assert rows.validation_loss.iloc[-1] < rows.validation_loss.iloc[0]
+
+
 def test_more_rows_give_better_models_in_every_language(spark, large_dir):
     chosen = [queries.evaluate_model, queries.train_on_schedule, queries.train_language_classifiers]
     baseline, scheduled, by_language = run_concurrently(spark, lambda query: query(spark, large_dir).toPandas(), chosen)
