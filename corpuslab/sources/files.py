@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+import time
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
@@ -9,6 +10,7 @@ from contextlib import closing
 from pyspark.sql import DataFrame, SparkSession
 
 _READ_CHUNK_BYTES = 16 << 20
+_TRUNCATE_SECONDS = 120
 
 
 def _locate(spark: SparkSession, path: str):
@@ -16,6 +18,14 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _locate_unchecked(spark: SparkSession, path: str):
+    """Past the checksum layer over a local disk, which cannot append and would reject a file that has grown."""
+    system, location = _locate(spark, path)
+    for below in (system.getUri().getScheme() == "file" and system.getChildFileSystems()) or ():
+        system = below
+    return system, location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file or a folder."""
     system, location = _locate(spark, path)
@@ -82,6 +92,13 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in system.listStatus(location, matching))
 
 
+def file_sizes(spark: SparkSession, folder: str, pattern: str = "*") -> dict[str, int]:
+    """The size of each of a folder's files that matches a glob pattern, by name."""
+    system, location = _locate(spark, folder)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return {status.getPath().getName(): status.getLen() for status in system.listStatus(location, matching)}
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of one file at or below ``path`` that Spark would read, if there is any."""
     system, location = _locate(spark, path)
@@ -109,6 +126,14 @@ def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
         return b"".join(stream.readNBytes(_READ_CHUNK_BYTES) for _ in range(0, size, _READ_CHUNK_BYTES))
 
 
+def read_range(spark: SparkSession, path: str, start: int, end: int) -> bytes:
+    """A short stretch of a file, or as much of it as there is."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        stream.seek(start)
+        return bytes(stream.readNBytes(end - start))
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a small JSON file."""
     return json.loads(read_bytes(spark, path, _READ_CHUNK_BYTES))
@@ -116,7 +141,7 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see either whole or not at all. An existing file is never replaced."""
-    system, location = _locate(spark, path)
+    system, location = _locate_unchecked(spark, path)
     if system.exists(location):
         raise FileExistsError(f"{path!r} already exists")
     # Spark passes over names that start with a dot, so a stream over the folder never picks up a draft.
@@ -132,21 +157,10 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
     write_bytes(spark, path, json.dumps(content, sort_keys=True).encode())
 
 
-def append_lines(spark: SparkSession, path: str, sources: Iterable[str], first_line: str) -> None:
-    """Stream the text files ``sources`` onto the end of ``path``, which is created with ``first_line`` if absent.
-
-    Carrying a file on needs a file system that can append, which most object stores cannot.
-    """
-    system, location = _locate(spark, path)
-    # The checksum layer over a local disk cannot append.
-    for below in (system.getUri().getScheme() == "file" and system.getChildFileSystems()) or ():
-        system = below
-    opening = f"{first_line}\n".encode()
-    if size := system.exists(location) and system.getFileStatus(location).getLen():
-        with closing(system.open(location)) as earlier:
-            earlier.seek(size - 1)
-            opening = b"" if earlier.read() == ord("\n") else b"\n"
-    with closing(system.append(location) if system.exists(location) else system.create(location, False)) as target:
+def append_files(spark: SparkSession, path: str, opening: bytes, sources: Iterable[str]) -> None:
+    """Stream ``opening`` and then the files ``sources`` onto the end of ``path``."""
+    system, location = _locate_unchecked(spark, path)
+    with closing(system.append(location)) as target:
         target.write(opening)
         for source in sources:
             source_system, source_location = _locate(spark, source)
@@ -154,6 +168,24 @@ def append_lines(spark: SparkSession, path: str, sources: Iterable[str], first_l
                 stream.transferTo(target)
 
 
+def copy_range(spark: SparkSession, path: str, start: int, end: int, new_path: str) -> None:
+    """Stream a stretch of a file into a new one."""
+    (system, location), (new_system, new_location) = _locate(spark, path), _locate(spark, new_path)
+    with closing(system.open(location)) as stream, closing(new_system.create(new_location, False)) as target:
+        stream.seek(start)
+        getattr(spark._jvm, "org.apache.commons.io.IOUtils").copyLarge(stream, target, 0, end - start)
+
+
+def truncate(spark: SparkSession, path: str, size: int) -> None:
+    """Cut a file back to ``size`` bytes, and wait for a file system that does so in the background."""
+    system, location = _locate_unchecked(spark, path)
+    is_done, deadline = system.truncate(location, size), time.monotonic() + _TRUNCATE_SECONDS
+    while not (is_done or system.isFileClosed(location)):
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"{path!r} is still being truncated")
+        time.sleep(1)
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder. Only for folders that the caller created earlier in the same run."""
     system, location = _locate(spark, folder)

@@ -4,12 +4,13 @@ from math import inf, nan
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from corpuslab.operators.frames import literal_frame
 from corpuslab.operators.leaderboard import best_and_worst
 from corpuslab.session import run_concurrently
-from corpuslab.sources import files, versions
+from corpuslab.sources import files, single_file, versions
 from corpuslab.sources.report import append_to_report, read_report, start_report
 from corpuslab.sources.schemas import REPORT, REPORT_ROW, MissingColumnsError, ddl
 from corpuslab.sources.scratch import settled, shared_folder, staged, temporary_tables
@@ -120,3 +121,58 @@ def test_any_name_and_number_survives_a_csv_report(spark, tmp_path):
     start_report(literal_frame(spark, lines, ddl(REPORT)), str(tmp_path / "report.csv"))
     expected = [(6 + line, name, *values) if name else (6 + line, *[None] * 10) for line, name, *values in lines]
     assert rows_of(read_report(spark, str(tmp_path / "report.csv"))) == sorted(expected)
+
+
+def names_in(spark, path) -> list[str]:
+    return [row.model_name for row in sorted(read_report(spark, str(path)).collect())]
+
+
+@pytest.fixture
+def interrupted_report(spark, tmp_path, monkeypatch) -> Path:
+    """A CSV report of two rows, and half a quoted name from an append that was made to stop."""
+    path = tmp_path / "report.csv"
+
+    def stop_halfway(*arguments) -> None:
+        with path.open("a") as stream:
+            stream.write('"hal')
+        raise KeyboardInterrupt
+
+    append_to_report(report_rows(spark, "a", "b"), str(path))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["report.csv"]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(single_file, "_write_in_place", stop_halfway)
+        append_to_report(report_rows(spark, "halfway"), str(path))
+    return path
+
+
+def test_an_interrupted_csv_append_is_hidden_from_readers_and_undone_by_the_next(spark, interrupted_report):
+    assert names_in(spark, interrupted_report) == ["a", "b"]
+    append_to_report(report_rows(spark, "c"), str(interrupted_report))
+    assert names_in(spark, interrupted_report) == pd.read_csv(interrupted_report).model_name.tolist() == ["a", "b", "c"]
+    assert [kept.read_text() for kept in interrupted_report.parent.glob(".*/cut-off/*/report.csv")] == ['"hal']
+
+
+def test_a_file_that_replaced_an_interrupted_one_is_not_cut(spark, interrupted_report):
+    interrupted_report.write_text(interrupted_report.read_text().replace('"a"', '"z"').replace('"hal', "mine"))
+    append_to_report(report_rows(spark, "c"), str(interrupted_report))
+    assert names_in(spark, interrupted_report) == ["z", "b", "mine", "c"]
+
+
+def test_a_csv_append_reads_only_the_header_and_follows_it(spark, tmp_path, monkeypatch):
+    path = tmp_path / "report.csv"
+    path.write_text(f"\ufeffnote,{','.join(reversed(REPORT_ROW))}\r\n")
+    monkeypatch.setattr("corpuslab.sources.report.read_table", None)
+    append_to_report(report_rows(spark, "new"), str(path))
+    assert path.read_text().splitlines()[1] == f',0,{"0.5," * 8}"new"'
+    path.write_text("model_name\n")
+    with pytest.raises(MissingColumnsError, match="accuracy"):
+        append_to_report(report_rows(spark, "new"), str(path))
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_the_parts_of_many_tasks_arrive_in_order(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(files, "full_uri", lambda session, path: f"hdfs://{path}")
+    lines = spark.range(0, 300, numPartitions=12).selectExpr("string(id)")
+    single_file.append_lines(lines, str(tmp_path / "ids.txt"), "id", lines_per_part=10)
+    assert (tmp_path / "ids.txt").read_text().split("\n") == ["id", *map(str, range(300)), ""]
