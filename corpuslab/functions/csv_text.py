@@ -9,12 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive groups keep matching linear and off the stack for fields of any length.
-_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
-_QUOTED_START = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
+INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_QUOTED_START = rf'(?:"{INSIDE_QUOTES}"?+)?+'
 _UNQUOTED = r"(?:[^,\r\n]+|\r(?!\n))*+"
-_FIELD = _QUOTED_START + _UNQUOTED
-_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_UNQUOTED}'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+FIELD = _QUOTED_START + _UNQUOTED
+_CLOSED_FIELD = rf'(?:"{INSIDE_QUOTES}"|(?!")){_UNQUOTED}'
+_RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 
 
@@ -30,7 +30,7 @@ def csv_fields(record: Column | str) -> Column:
 
 def unquote(field: Column | str) -> Column:
     """The value of a field."""
-    quoted_part = rf'\A"({_INSIDE_QUOTES})"?+'
+    quoted_part = rf'\A"({INSIDE_QUOTES})"?+'
     inside = F.replace(F.regexp_extract(field, quoted_part, 1), F.lit('""'), F.lit('"'))
     value = F.concat(inside, F.regexp_replace(field, quoted_part, ""))
     return F.coalesce(F.when(F.startswith(field, F.lit('"')), value), field)

@@ -33,33 +33,47 @@ def _needed_levels(rows: DataFrame, levels: list[Column]) -> list[Column]:
 
 
 def with_totals_before(
-    rows: DataFrame, keys: Sequence[str], order: Column, ranges: Sequence[Column], totals: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Column,
+    ranges: Sequence[Column],
+    totals: Mapping[str, Column],
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for each entry of ``totals``, its sum over the earlier rows of the same group.
 
     ``order`` must be unique within a group and never null. ``ranges`` cut it into nested intervals, coarsest
     first, and must never fall as it rises. Each finest interval is summed in a task of its own, starting from
-    the total of the intervals before it, which is found in the same way one level up.
+    the total of the intervals before it, which is found in the same way one level up. Those totals
+    are taken from ``same_keys``, which is worth giving if it costs less to read than ``rows``.
     """
     levels = {f"_range_{depth}": column for depth, column in enumerate(ranges)}
-    prepared = rows.withColumns({**levels, "_order": order, **totals})
-    return _accumulate(prepared, list(keys), [*levels, "_order"], list(totals)).drop(*levels, "_order")
+    added = {**levels, "_order": order, **totals}
+    prepared, to_sum = rows.withColumns(added), (rows if same_keys is None else same_keys).withColumns(added)
+    return _accumulate(prepared, to_sum, list(keys), [*levels, "_order"], list(totals)).drop(*levels, "_order")
 
 
-def _accumulate(rows: DataFrame, keys: list[str], levels: list[str], names: list[str]) -> DataFrame:
+def _accumulate(rows: DataFrame, to_sum: DataFrame, keys: list[str], levels: list[str], names: list[str]) -> DataFrame:
     *intervals, order = levels
     if intervals:
-        sums = rows.groupBy(*keys, *intervals).agg(*(F.sum(name).alias(name) for name in names))
+        sums = to_sum.groupBy(*keys, *intervals).agg(*(F.sum(name).alias(name) for name in names))
         # A carried total has no order value, so it sorts ahead of its interval's own rows.
-        rows = rows.unionByName(_accumulate(sums, keys, intervals, names), allowMissingColumns=True)
+        rows = rows.unionByName(_accumulate(sums, sums, keys, intervals, names), allowMissingColumns=True)
     earlier = Window.partitionBy(*keys, *intervals).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     summed = rows.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in names})
     return summed.where(F.isnotnull(order))
 
 
-def with_ordinal(rows: DataFrame, keys: Sequence[str] = (), order: str = "row_id", name: str = "ordinal") -> DataFrame:
-    """Number each group's rows 0, 1, 2, ... by a unique integer column."""
-    return with_totals_before(rows, keys, F.col(order), id_ranges(rows, order), {name: F.lit(1)})
+def with_ordinal(
+    rows: DataFrame,
+    keys: Sequence[str] = (),
+    order: str = "row_id",
+    name: str = "ordinal",
+    same_keys: DataFrame | None = None,
+) -> DataFrame:
+    """Number each group's rows 0, 1, 2, ... by a unique integer column. Given ``same_keys``, ``rows`` is read once."""
+    ranges = id_ranges(rows if same_keys is None else same_keys, order)
+    return with_totals_before(rows, keys, F.col(order), ranges, {name: F.lit(1)}, same_keys)
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

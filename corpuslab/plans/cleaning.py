@@ -25,8 +25,8 @@ from corpuslab.settings import LANGUAGES
 from corpuslab.sources import files, versions
 from corpuslab.sources.csv_format import NULL_WORDS, csv_reader, write_csv
 from corpuslab.sources.schemas import RAW_POSTS, ddl
-from corpuslab.sources.scratch import temporary_tables
-from corpuslab.sources.tables import read_table
+from corpuslab.sources.scratch import staged, temporary_tables
+from corpuslab.sources.tables import scanned_table
 
 COMBINED = "all"
 BY_LANGUAGE = "by_language"
@@ -67,15 +67,16 @@ def clean_corpus(
 ) -> DataFrame:
     """Clean the raw Parquet or CSV corpus at ``input_path`` and return the written sets, read back.
 
-    Nothing is written if the input or one of its columns is missing.
+    Nothing is written if the input or one of its columns is missing. CSV files are checked as their rows stream into
+    the sets, without a copy in between. If one is broken, ``ValueError`` is raised and the earlier sets stay current.
     """
     mode = Mode(mode)
-    with temporary_tables(spark):
-        posts = drop_metadata(read_table(spark, input_path, RAW_POSTS, NULL_WORDS))
+    with temporary_tables(spark), scanned_table(spark, input_path, RAW_POSTS, NULL_WORDS) as raw:
         if mode is Mode.BY_LABEL:
-            write_label_sets(posts, output_dir, languages, file_format)
+            is_csv = not files.is_parquet(spark, versions.resolve(spark, input_path))
+            write_label_sets(drop_metadata(raw), output_dir, languages, file_format, store_keys=is_csv)
             return read_label_sets(spark, output_dir)
-        write_clean_sets(posts, output_dir, mode, languages, file_format)
+        write_clean_sets(drop_metadata(raw), output_dir, mode, languages, file_format)
         return read_clean_sets(spark, output_dir, mode)
 
 
@@ -107,11 +108,20 @@ def read_clean_sets(spark: SparkSession, output_dir: str, mode: Mode) -> DataFra
 
 
 def write_label_sets(
-    posts: DataFrame, output_dir: str, languages: Sequence[str] = LANGUAGES, file_format: Format = Format.CSV
+    posts: DataFrame,
+    output_dir: str,
+    languages: Sequence[str] = LANGUAGES,
+    file_format: Format = Format.CSV,
+    store_keys: bool = False,
 ) -> None:
-    """Write each language's positive and negative posts as sets of their own, numbered from 0 in file order."""
+    """Write each language's positive and negative posts as sets of their own, numbered from 0 in file order.
+
+    Numbering takes several passes over three columns. ``store_keys`` is for posts that cannot be read by column.
+    """
     keys = {"language": languages, "polarity": ("positive", "negative")}
-    numbered = with_ordinal(with_polarity(with_class_label(in_languages(posts, languages))), list(keys))
+    chosen = with_polarity(with_class_label(in_languages(posts, languages)))
+    same_keys = staged(chosen.select("row_id", *keys), "set-keys") if store_keys else None
+    numbered = with_ordinal(chosen, list(keys), same_keys=same_keys)
     numbered = numbered.select("ordinal", *(name for name in numbered.columns if name != "ordinal"))
     notes = _describe(numbered, file_format)
     with versions.new_version(posts.sparkSession, f"{output_dir}/{Mode.BY_LABEL}", notes) as folder:

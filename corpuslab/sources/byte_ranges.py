@@ -10,6 +10,7 @@ A compressed file cannot be entered in the middle, so one task streams through i
 import io
 import math
 import re
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -30,13 +31,14 @@ RANGE_BYTES = 8 << 20
 CODECS = {"gz": "gzip", "gzip": "gzip", "bz2": "bz2", "zst": "zstd", "zstd": "zstd"}
 
 _BYTES_PER_TASK = 32 << 20
-_BYTE_ORDER_MARK = "﻿".encode()
 # A quote opens a field only at the start of the text or after a comma or line feed.
 _QUOTED_FIELD = re.compile(rf'"(?<![^,\n]"){INSIDE_QUOTES}"?'.encode())
 _NEXT_RECORD = re.compile(rf"(?:\r?\n)*+{FIELD}(?:,{FIELD})*+(?:\r?\n)?".encode())
 _COUNTS = ("lead", "lead_commas", "n_records", "first_end", "most_commas", "last_commas")
 _OUTLINE = pa.struct({**dict.fromkeys(_COUNTS, pa.int64()), "ends_open": pa.bool_()})
-_SURVEY = pa.schema({"path": pa.string(), "start": pa.int64(), "length": pa.int64(), "closed": _OUTLINE, "open": _OUTLINE})
+_SURVEY = pa.schema(
+    {"path": pa.string(), "start": pa.int64(), "length": pa.int64(), "closed": _OUTLINE, "open": _OUTLINE}
+)
 
 
 @dataclass(frozen=True)
@@ -57,26 +59,6 @@ class RangeReader:
             return None
         return cls(system, root, range_bytes) if is_there else None
 
-    def plan(self, listing: DataFrame, n_bytes: int) -> DataFrame:
-        """Survey the files ``(path, size)``, of ``n_bytes`` in all, and store a row for each of their pieces.
-
-        It has the piece's offsets, ``n_records`` and ``records_before``, whether it ``is_last``, and of the whole file
-        the ``most_fields`` in a record and whether it ``ends_open``.
-        """
-        every_range = F.expr(f"sequence(0L, greatest(size - 1, 0), {self.range_bytes}L)")
-        starts = F.explode(F.when(_is_archive(), F.array(F.lit(0))).otherwise(every_range)).alias("start")
-        ranges = _dealt(listing.select("path", starts), n_bytes, "path", "start")
-        return staged(_pieces(ranges.mapInArrow(self._survey, from_arrow_schema(_SURVEY))), "csv-ranges")
-
-    def read(self, plan: DataFrame, n_bytes: int) -> DataFrame:
-        """The rows of a ``plan`` with their ``content``."""
-        piece = F.struct("start", *(name for name in plan.columns if name != "start"))
-        visits = plan.groupBy("path", F.when(~_is_archive(), F.col("start")).alias("entry"))
-        visits = _dealt(visits.agg(F.sort_array(F.collect_list(piece)).alias("pieces")), n_bytes, "path", "entry")
-        fields = f"{plan.select(piece.alias('piece')).select('piece.*').schema.toDDL()}, content binary"
-        pieces = visits.select("path", "pieces").mapInArrow(self._contents, fields)
-        return pieces.withColumn("content", F.expr("make_valid_utf8(string(content))"))
-
     def _open(self, path: str) -> io.BufferedReader:
         location, codec = f"{self.root}/{path}", _codec(path)
         source = self.system.open_input_stream(location, codec) if codec else self.system.open_input_file(location)
@@ -100,16 +82,18 @@ class RangeReader:
                 start, block = start + len(block), following
                 yield start, block
 
-    def _survey(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def survey(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Inside a task: outline both ways the blocks that each ``path`` has from a ``start``."""
         for visit in (row for batch in batches for row in batch.to_pylist()):
             for start, block in self._blocks(**visit):
-                if start == 0 and block.startswith(_BYTE_ORDER_MARK):
-                    block = block.replace(_BYTE_ORDER_MARK, b"\n" * len(_BYTE_ORDER_MARK), 1)
+                if start == 0 and block.startswith(BOM_UTF8):
+                    block = block.replace(BOM_UTF8, b"\n" * len(BOM_UTF8), 1)
                 # A file's first block cannot start inside quotes.
                 both_ways = {"closed": _outline(block, False), "open": _outline(block if start else b"", True)}
                 yield pa.RecordBatch.from_pylist([visit | {"start": start, "length": len(block)} | both_ways], _SURVEY)
 
-    def _contents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Inside a task: read the ``pieces`` of each ``path``, which for an archive must be all of them, in order."""
         for path, pieces in (visit for batch in batches for visit in zip(batch["path"].to_pylist(), batch["pieces"])):
             planned = pa.RecordBatch.from_struct_array(pieces.values)
             with self._open(path) as source:
@@ -118,7 +102,30 @@ class RangeReader:
                     start, end = (max(offset, len(header)) for offset in piece.values())
                     if not _codec(path):
                         source.seek(start)
-                    yield planned.slice(number, 1).append_column("content", pa.array([header + source.read(end - start)]))
+                    content = pa.array([header + source.read(end - start)])
+                    yield planned.slice(number, 1).append_column("content", content)
+
+
+def plan_pieces(reader: RangeReader, listing: DataFrame, n_bytes: int) -> DataFrame:
+    """Survey the files ``(path, size)``, of ``n_bytes`` in all, and store a row for each of their pieces.
+
+    It has the piece's offsets, ``n_records`` and ``records_before``, whether it ``is_last``, and of the whole file
+    the ``most_fields`` in a record and whether it ``ends_open``.
+    """
+    every_range = F.expr(f"sequence(0L, greatest(size - 1, 0), {reader.range_bytes}L)")
+    starts = F.explode(F.when(_is_archive(), F.array(F.lit(0))).otherwise(every_range)).alias("start")
+    ranges = _dealt(listing.select("path", starts), n_bytes, "path", "start")
+    return staged(_pieces(ranges.mapInArrow(reader.survey, from_arrow_schema(_SURVEY))), "csv-ranges")
+
+
+def read_pieces(reader: RangeReader, plan: DataFrame, n_bytes: int) -> DataFrame:
+    """The rows of ``plan_pieces`` with their ``content``."""
+    piece = F.struct("start", *(name for name in plan.columns if name != "start"))
+    visits = plan.groupBy("path", F.when(~_is_archive(), F.col("start")).alias("entry"))
+    visits = _dealt(visits.agg(F.sort_array(F.collect_list(piece)).alias("pieces")), n_bytes, "path", "entry")
+    fields = f"{plan.select(piece.alias('piece')).select('piece.*').schema.toDDL()}, content binary"
+    pieces = visits.select("path", "pieces").mapInArrow(reader.contents, fields)
+    return pieces.withColumn("content", F.expr("make_valid_utf8(string(content))"))
 
 
 def _codec(path: str) -> str | None:
@@ -153,14 +160,16 @@ def _outline(block: bytes, starts_open: bool) -> dict:
 
 
 def _pieces(survey: DataFrame) -> DataFrame:
-    flags = survey.selectExpr("*", "closed.ends_open AS opens", "open.ends_open AS stays_open", "open.lead AS lead_if_open")
-    blocks = place_blocks(flags, "start").withColumn("own", F.expr("if(starts_open, open, closed)"))
+    flags = ("closed.ends_open AS opens", "open.ends_open AS stays_open", "open.lead AS lead_if_open")
+    blocks = place_blocks(survey.selectExpr("*", *flags), "start")
+    blocks = blocks.withColumn("own", F.expr("if(starts_open, open, closed)"))
     parts = blocks.selectExpr(
         "path",
         "ends_open",
         """stack(2,
             earlier_piece, start, start + lead, 0L, bigint(NULL), 0L, own.lead_commas,
-            own_piece, start + lead, start + length, own.n_records, start + own.first_end, own.most_commas, own.last_commas
+            own_piece, start + lead, start + length, own.n_records, start + own.first_end,
+                own.most_commas, own.last_commas
         ) AS (piece, start, end, n_records, first_end, most_commas, last_commas)""",
     )
     pieces = parts.where("piece IS NOT NULL").groupBy("path", "piece")

@@ -2,13 +2,14 @@
 
 Deliveries come as a folder of ``.csv`` files, compressed or not, or packed into a Parquet table ``(path, content)``,
 the usual way to store very many small files. Parsing is a plain map over the files. Oversized and compressed ones
-are first cut into pieces, which go through the same parser.
+are read in pieces, which go through the same parser.
 """
 
 import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
@@ -22,6 +23,7 @@ from corpuslab.operators.frames import spread, stack
 from corpuslab.operators.lookup import lookup
 from corpuslab.settings import RAW_COLUMNS
 from corpuslab.sources import files, schemas
+from corpuslab.sources.byte_ranges import CODECS, RANGE_BYTES, RangeReader, plan_pieces, read_pieces
 from corpuslab.sources.csv_format import whole_number, with_nulls
 from corpuslab.sources.large_files import LINES_PER_BLOCK, cut_into_pieces
 from corpuslab.sources.scratch import staged
@@ -29,8 +31,11 @@ from corpuslab.sources.scratch import staged
 WHOLE_FILE_BYTES = 32 << 20
 CSV_FILES = "*.[cC][sS][vV]{,.*}"
 
-# The endings of the files that Spark decompresses. Their size on disk says little about that of their text.
-_COMPRESSED = r"\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+# The endings of files that only Spark can decompress.
+_SPARK_CODECS = ("deflate", "lz4", "snappy")
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# What a piece knows of its file, and the values for a file that is all one piece.
+_CONTEXT = {"is_last": "true", "records_before": "0L", "most_fields": "0L", "ends_open": "false"}
 # Folders and files that a scan of CSV_FILES finds; it passes over names that start with a dot or an underscore.
 _VISIBLE_CSV = re.compile(r"(?:[^/._][^/]*/)*[^/._][^/]*\.csv", re.IGNORECASE)
 # No file can have this path.
@@ -43,18 +48,21 @@ _PRECEDENCE = "find_in_set(status, 'missing_columns,extra_columns,open_quote,too
 class Deliveries:
     """CSV files that must all have ``columns``. Each of the ``pieces`` is a file, or part of one below its header.
 
-    If ``exact``, a file with further columns is rejected too, as "extra_columns".
+    ``counts`` has the ``path`` and ``n_records`` of each piece, and costs far less than parsing. If ``exact``, a file
+    with further columns is rejected too, as "extra_columns".
     """
 
     pieces: DataFrame
+    counts: DataFrame
     columns: Sequence[str] = RAW_COLUMNS
     exact: bool = False
 
     @classmethod
     def of_whole_files(cls, contents: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> Self:
         """Deliveries from any DataFrame ``(path, content)``."""
-        context = ["true AS starts_file", "0L AS records_before", "string(NULL) AS file_status"]
-        return cls(contents.selectExpr("path", "content", *context), columns)
+        pieces = contents.selectExpr("path", "content", *(f"{value} AS {name}" for name, value in _CONTEXT.items()))
+        n_records = F.greatest(F.size(csv_records("content")) - 1, F.lit(0)).cast("bigint")
+        return cls(pieces, contents.select("path", n_records.alias("n_records")), columns)
 
     def verdicts(self) -> DataFrame:
         """One row per file: its ``status``, its ``missing_columns`` and, if usable, its records and short records.
@@ -71,18 +79,25 @@ class Deliveries:
         counts = [f"if(verdict.status = 'ok', {name}, NULL) AS {name}" for name in ("n_records", "n_short")]
         return per_file.selectExpr("path", "verdict.*", *counts)
 
-    def rows(self) -> DataFrame:
+    def rows(self, refusal: Column | None = None) -> DataFrame:
         """The records of the usable files, and one row for each other file with the ``reason`` for rejecting it.
 
         ``record_no`` counts from 0 within a file. Fields are bound by header name and left as the text they are;
         those that a short record lacks are null.
+
+        With ``refusal``, a message in terms of ``path`` and ``reason``, an empty file has no row, and any other
+        unusable one fails the job that reads it.
         """
         places = F.transform(F.lit(list(self.columns)), lambda name: F.array_position("header", name).cast("int"))
-        reason = F.expr("nullif(coalesce(file_status, status), 'ok')")
-        checked = self._parsed().withColumns({"reason": reason, "places": places})
+        checked = self._parsed().withColumns({"reason": F.expr("nullif(status, 'ok')"), "places": places})
         # Choosing inside the generator, not in a filter, keeps Spark from parsing each file again for the filter.
-        emitted = "posexplode(CASE WHEN reason IS NULL THEN records WHEN starts_file THEN array(NULL) END)"
-        rows = checked.selectExpr("path", "reason", "records_before", "places", f"{emitted} AS (number, fields)")
+        emitted = F.when(F.isnull("reason"), F.col("records"))
+        if refusal is None:
+            emitted = emitted.when(F.col("is_last"), F.expr("array(NULL)"))
+        else:
+            emitted = emitted.when(F.col("reason") != "empty", F.raise_error(refusal))
+        numbered = F.posexplode(emitted).alias("number", "fields")
+        rows = checked.select("path", "reason", "records_before", "places", numbered)
         bound = F.transform(F.expr("transform(places, place -> get(fields, place - 1))"), unquote)
         values = rows.withColumn("bound", bound).selectExpr(
             "path",
@@ -103,6 +118,7 @@ def read_deliveries(
     pattern: str = CSV_FILES,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     lines_per_block: int = LINES_PER_BLOCK,
+    range_bytes: int = RANGE_BYTES,
 ) -> Deliveries:
     """The deliveries at ``path``; raises ``FileNotFoundError`` if it is missing.
 
@@ -110,14 +126,12 @@ def read_deliveries(
     ``whole_file_bytes`` are parsed by many tasks. Without ``columns``, all files must have the same ones.
     """
     if files.is_parquet(spark, files.require_path(spark, path)):
-        small, lines_of_large_files = _read_packed(spark, path, whole_file_bytes)
+        parts = list(_read_packed(spark, path, whole_file_bytes, lines_per_block))
     else:
-        small, lines_of_large_files = _read_folder(spark, path, pattern, whole_file_bytes)
-    large = [] if lines_of_large_files is None else [cut_into_pieces(lines_of_large_files, lines_per_block)]
+        parts = list(_read_folder(spark, path, pattern, whole_file_bytes, lines_per_block, range_bytes))
     if exact := columns is None:
-        columns = next(filter(None, map(_any_header, [small, *large])), [])
-    pieces = [Deliveries.of_whole_files(small).pieces, *(_with_file_context(each, columns, exact) for each in large)]
-    return Deliveries(stack(pieces), columns, exact)
+        columns = next(filter(None, (_any_header(part.pieces) for part in parts)), [])
+    return Deliveries(stack(part.pieces for part in parts), stack(part.counts for part in parts), columns, exact)
 
 
 def stage_deliveries(
@@ -148,8 +162,7 @@ def stage_deliveries(
     is_mark = F.col("path").eqNullSafe(_OVERSIZED_MARK)
     if of_small.where(is_mark).isEmpty():
         return of_small
-    pieces = cut_into_pieces(_lines(packed.where("is_large")), lines_per_block)
-    return stack([of_small.where(~is_mark), stored(Deliveries(_with_file_context(pieces, RAW_COLUMNS, exact=False)))])
+    return stack([of_small.where(~is_mark), stored(_of_lines(_lines(packed.where("is_large")), lines_per_block))])
 
 
 def unpack_deliveries(packed: DataFrame, folder: str) -> None:
@@ -185,11 +198,12 @@ def with_typed_fields(records: DataFrame) -> DataFrame:
     return with_nulls(records, RAW_COLUMNS).withColumn("label", whole_number("label"))
 
 
-def _read_packed(spark: SparkSession, path: str, whole_file_bytes: int) -> tuple[DataFrame, DataFrame | None]:
-    """The small files ``(path, content)``, and the lines of the large ones if there are any."""
+def _read_packed(spark: SparkSession, path: str, whole_file_bytes: int, lines_per_block: int) -> Iterator[Deliveries]:
+    """The small files, and the large ones if there are any."""
     packed = _packed_files(spark, path, whole_file_bytes)
-    small, large = spread(packed, "path").where("is_large IS NOT TRUE"), packed.where("is_large")
-    return small, None if large.isEmpty() else _lines(large)
+    yield Deliveries.of_whole_files(spread(packed, "path").where("is_large IS NOT TRUE"))
+    if not (large := packed.where("is_large")).isEmpty():
+        yield _of_lines(_lines(large), lines_per_block)
 
 
 def _packed_files(spark: SparkSession, path: str, whole_file_bytes: int) -> DataFrame:
@@ -203,30 +217,56 @@ def _lines(packed: DataFrame) -> DataFrame:
 
 
 def _read_folder(
-    spark: SparkSession, path: str, pattern: str, whole_file_bytes: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """``_read_packed`` for files that lie in a folder."""
-    folder = files.absolute_path(spark, path)
-    folder = folder if files.is_folder(spark, path) else posixpath.dirname(folder)
+    spark: SparkSession, path: str, pattern: str, whole_file_bytes: int, lines_per_block: int, range_bytes: int
+) -> Iterator[Deliveries]:
+    """The small files and, if there are any, the large ones that executors open and those that Spark has to."""
+    base = path if files.is_folder(spark, path) else posixpath.dirname(path) or "."
+    folder, reader = files.absolute_path(spark, base), RangeReader.at(files.full_uri(spark, base), range_bytes)
     chosen = {"recursiveFileLookup": True, "pathGlobFilter": pattern}
-    found, name = spark.read.load(path, "binaryFile", **chosen), _path_below(folder, "_metadata.file_path")
-    is_large = (F.col("_metadata.file_size") > whole_file_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED)
-    n_scanned, n_large = found.select(is_large.alias("large")).selectExpr("count(*)", "count_if(large)").first()
+    with _listing_task_per_core(spark):
+        found, name = spark.read.load(path, "binaryFile", **chosen), _path_below(folder, "_metadata.file_path")
+    # The size of an archive says little about that of its text.
+    size = F.col("_metadata.file_size")
+    is_large = (size > whole_file_bytes) | _has_ending([*CODECS, *_SPARK_CODECS])
+    by_range = is_large & ~_has_ending(_SPARK_CODECS) & F.lit(reader is not None)
+    by_line = is_large & ~by_range
+    n_scanned, n_bytes, n_by_line = found.agg(F.count("*"), F.sum(F.when(by_range, size)), F.count_if(by_line)).first()
 
     small = found.where(~is_large).select(name, F.expr("make_valid_utf8(string(content)) AS content"))
     # A scan skips files of zero bytes, but they are deliveries too.
     if (listed := files.scanned_files(found)).count() > n_scanned:
         blank = listed.select(_path_below(folder, "uri")).join(found.select(name), "path", "anti")
         small = stack([small, blank.withColumn("content", F.lit(""))])
-    if not n_large:
-        return small, None
-    text = spark.read.options(**chosen).text(path, lineSep="\n")
-    lines = text.where(is_large).select(
-        name, F.expr("_metadata.file_block_start AS split_start"), F.expr("make_valid_utf8(value) AS line")
-    )
-    # An archive may hold no line at all. An empty line in front changes nothing, and makes sure it gets its verdict.
-    openings = found.where(is_large).select(name, F.expr("-1L AS split_start"), F.lit("").alias("line"))
-    return small, stack([openings, lines])
+    yield Deliveries.of_whole_files(small)
+    if n_bytes:
+        plan = plan_pieces(reader, found.where(by_range).select(name, size.alias("size")), n_bytes)
+        pieces = read_pieces(reader, plan.drop("n_records"), n_bytes)
+        yield Deliveries(pieces.select("path", "content", *_CONTEXT), plan.select("path", "n_records"))
+    if n_by_line:
+        text = spark.read.options(**chosen).text(path, lineSep="\n")
+        lines = text.where(by_line).select(
+            name, F.expr("_metadata.file_block_start AS split_start"), F.expr("make_valid_utf8(value) AS line")
+        )
+        # An archive may hold no line at all. An empty one in front changes nothing, and makes sure it gets a verdict.
+        openings = found.where(by_line).select(name, F.expr("-1L AS split_start"), F.lit("").alias("line"))
+        yield _of_lines(stack([openings, lines]), lines_per_block)
+
+
+@contextmanager
+def _listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Left to itself, Spark starts a task for every subfolder. A session's own choice stands."""
+    if spark.conf.get(_LISTING_TASKS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS_SETTING)
+
+
+def _has_ending(endings: Sequence[str]) -> Column:
+    return F.col("_metadata.file_name").rlike(rf"\.(?:{'|'.join(endings)})\z")
 
 
 def _any_header(pieces: DataFrame) -> list[str] | None:
@@ -241,35 +281,43 @@ def _path_below(folder: str, uri: str) -> Column:
     return F.expr(f"substr({path}, {len(folder.rstrip('/')) + 2}) AS path")
 
 
-def _parse(pieces: DataFrame, columns: Sequence[str], exact: bool) -> DataFrame:
-    """Add the ``header``, the ``records`` as lists of still quoted fields, ``missing_columns`` and ``status``."""
-    split = pieces.withColumn("lines", csv_records("content")).withColumns(
+def _split(pieces: DataFrame) -> DataFrame:
+    """Add the ``header``, the ``records`` as lists of still quoted fields, and whether there is an ``open_quote``."""
+    return pieces.withColumn("lines", csv_records("content")).withColumns(
         {
             "header": F.transform(csv_fields(F.get("lines", 0)), unquote),
             "records": F.transform(F.expr("slice(lines, 2, size(lines))"), csv_fields),
             "open_quote": ends_inside_quotes(F.expr("try_element_at(lines, -1)")),
         }
     )
+
+
+def _parse(pieces: DataFrame, columns: Sequence[str], exact: bool) -> DataFrame:
+    """``_split``, with the ``missing_columns`` and the ``status`` of each piece's file."""
     missing = F.array_except(F.lit(list(columns)), F.expr("coalesce(header, array())"))
     status = f"""CASE
         WHEN header IS NULL THEN 'empty'
         WHEN size(missing_columns) > 0 THEN 'missing_columns'
         WHEN {exact} AND size(header) > {len(set(columns))} THEN 'extra_columns'
-        WHEN open_quote THEN 'open_quote'
-        WHEN exists(records, fields -> size(fields) > size(header)) THEN 'too_many_fields'
+        WHEN ends_open OR open_quote THEN 'open_quote'
+        WHEN most_fields > size(header) OR exists(records, fields -> size(fields) > size(header)) THEN 'too_many_fields'
         ELSE 'ok' END"""
-    return split.withColumn("missing_columns", missing).withColumn("status", F.expr(status))
+    return _split(pieces).withColumn("missing_columns", missing).withColumn("status", F.expr(status))
 
 
-def _with_file_context(pieces: DataFrame, columns: Sequence[str], exact: bool) -> DataFrame:
-    """Tell each piece of a large file the whole file's status and how many records come before it."""
-    summaries = _parse(pieces, columns, exact).selectExpr("path", "piece", "status", "size(records) AS n")
+def _of_lines(lines: DataFrame, lines_per_block: int) -> Deliveries:
+    """Cut the lines of large files into pieces, and parse these once to tell each about the rest of its file."""
+    pieces = cut_into_pieces(lines, lines_per_block)
+    widest = "array_max(transform(records, fields -> size(fields))) AS widest"
+    summaries = _split(pieces).selectExpr("path", "piece", "open_quote", "bigint(size(records)) AS n_records", widest)
     same_file = Window.partitionBy("path")
     context = summaries.select(
-        "path",
-        "piece",
-        (F.col("piece") == F.min("piece").over(same_file)).alias("starts_file"),
-        (F.sum("n").over(same_file.orderBy("piece")) - F.col("n")).alias("records_before"),
-        F.expr(f"min_by(status, {_PRECEDENCE})").over(same_file).alias("file_status"),
+        *("path", "piece", "n_records"),
+        (F.col("piece") == F.max("piece").over(same_file)).alias("is_last"),
+        (F.sum("n_records").over(same_file.orderBy("piece")) - F.col("n_records")).alias("records_before"),
+        F.max("widest").over(same_file).alias("most_fields"),
+        F.bool_or("open_quote").over(same_file).alias("ends_open"),
     )
-    return lookup(pieces, staged(context, "csv-context"), ["path", "piece"]).drop("piece")
+    context = staged(context, "csv-context")
+    described = lookup(pieces, context, ["path", "piece"]).select("path", "content", *_CONTEXT)
+    return Deliveries(described, context.select("path", "n_records"))

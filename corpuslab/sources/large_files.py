@@ -1,15 +1,15 @@
-"""Cut CSV files that are too large for one task into pieces that are complete CSV files themselves.
+"""Cut large CSV files that only Spark can read into pieces that are complete CSV files themselves.
 
-A line break may lie inside a quoted field, so a task in the middle of a file cannot tell where records start.
-Each block of lines is therefore examined both ways, as starting inside and outside quotes. A window over these
-few flags settles which is true, and a block's leading lines then go to the piece whose last record they finish.
+Such files arrive as lines without offsets, so their text has to be shuffled into pieces. Files that executors can
+open themselves go through ``byte_ranges`` instead, which shuffles none.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.functions.csv_text import ends_inside_quotes, first_record, first_record_length
 from corpuslab.operators.lookup import lookup
+from corpuslab.sources.quote_states import place_blocks
 from corpuslab.sources.scratch import staged
 
 LINES_PER_BLOCK = 1 << 15
@@ -18,7 +18,9 @@ LINES_PER_BLOCK = 1 << 15
 def cut_into_pieces(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Turn a text scan ``(path, split_start, line)`` into rows ``(path, piece, content)``, numbered in file order."""
     blocks = staged(_blocks(lines, lines_per_block), "csv-blocks")
-    placed = lookup(blocks, _place_blocks(blocks.drop("text")), ["path", "split_start", "block"])
+    keys = ["path", "split_start", "block"]
+    places = place_blocks(blocks.drop("text"), *keys[1:]).select(*keys, "number", "lead", "own_piece", "earlier_piece")
+    placed = lookup(blocks, places, keys)
     parts = placed.selectExpr(
         "path",
         "number",
@@ -46,29 +48,6 @@ def _blocks(lines: DataFrame, lines_per_block: int) -> DataFrame:
     )
 
 
-def _place_blocks(flags: DataFrame) -> DataFrame:
-    """Per block: how many ``lead`` characters go to which ``earlier_piece``, and the ``own_piece`` of the rest."""
-    in_order = Window.partitionBy("path").orderBy("split_start", "block")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    # A block keeps the state, flips it, or ends the same way however it starts. The state after a block is that
-    # of the last block of the third kind, changed by every flip since.
-    flips = F.sum(F.expr("int(opens AND NOT stays_open)")).over(in_order)
-    states = flags.withColumns({"number": F.row_number().over(in_order), "flips": flips})
-    settled = F.last(F.expr("if(opens = stays_open, int(opens) + flips, NULL)"), ignorenulls=True).over(in_order)
-    states = states.withColumn("ends_open", (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 1)
-    starts_open = F.lag("ends_open", default=False).over(in_order)
-    states = states.withColumn("lead", F.when(starts_open, F.col("lead_if_open")).otherwise(0))
-    states = states.withColumn("own_piece", F.expr("if(lead < length, number, NULL)"))
-
-    # The rest of a quote that never closes is not gathered: its piece shows the open quote without it.
-    earlier_piece = F.max("own_piece").over(before)
-    never_closes = F.last("ends_open").over(whole_file) & (earlier_piece == F.max("own_piece").over(whole_file))
-    states = states.withColumn("earlier_piece", F.when(~never_closes, earlier_piece))
-    return states.select("path", "split_start", "block", "number", "lead", "own_piece", "earlier_piece")
-
-
 def _repeat_header(pieces: DataFrame) -> DataFrame:
     firsts = pieces.select("path", "piece", first_record("content").alias("record"))
     headers = firsts.groupBy("path").agg(F.expr("min(if(record = '', NULL, struct(piece, record))) AS header"))

@@ -10,9 +10,27 @@ from pyspark.sql import functions as F
 
 
 def place_blocks(flags: DataFrame, *order: str) -> DataFrame:
-    """Say of each block of a ``path`` how long a ``lead`` goes to which ``earlier_piece``, and the rest's ``own_piece``.
+    """Per block of a ``path``: how long a ``lead`` goes to which ``earlier_piece``, and the rest's ``own_piece``.
 
     ``flags`` has each block's ``length``, whether it ``opens`` a quote if it starts outside one, whether it
     ``stays_open`` if it starts inside, and in that case its ``lead_if_open``. The true ``starts_open`` and
     ``ends_open`` are added too, and the block's ``number`` in ``order``.
     """
+    in_order = Window.partitionBy("path").orderBy(*order)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    # A block keeps the state, flips it, or ends the same way however it starts. The state after a block is that
+    # of the last block of the third kind, changed by every flip since.
+    flips = F.sum(F.expr("int(opens AND NOT stays_open)")).over(in_order)
+    states = flags.withColumns({"number": F.row_number().over(in_order), "flips": flips})
+    settled = F.last(F.expr("if(opens = stays_open, int(opens) + flips, NULL)"), ignorenulls=True).over(in_order)
+    states = states.withColumn("ends_open", (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 1)
+    states = states.withColumn("starts_open", F.lag("ends_open", default=False).over(in_order))
+    states = states.withColumn("lead", F.expr("if(starts_open, lead_if_open, 0)"))
+    states = states.withColumn("own_piece", F.expr("if(lead < length OR number = 1, number, NULL)"))
+
+    # The rest of a quote that never closes is not gathered: its piece shows the open quote without it.
+    earlier_piece = F.max("own_piece").over(before)
+    never_closes = F.last("ends_open").over(whole_file) & (earlier_piece == F.max("own_piece").over(whole_file))
+    return states.withColumn("earlier_piece", F.when(~never_closes, earlier_piece))

@@ -1,8 +1,12 @@
 """Read Parquet and CSV tables, with their columns checked and typed before any work starts."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,12 +16,13 @@ from corpuslab.operators.lookup import lookup
 from corpuslab.sources import deliveries, files, schemas, versions
 from corpuslab.sources.csv_format import whole_number, with_nulls
 from corpuslab.sources.schemas import Schema, require_columns
-from corpuslab.sources.scratch import settled
+from corpuslab.sources.scratch import settled, staged
 
 # At the head of a schema, these record a row's place in its source. Tables that lack theirs are numbered on reading.
 POSITION_COLUMNS = ("row_id", "line_id")
 # What Spark writes into the name of a folder whose rows have no value in a partition column.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_REFUSAL = re.compile(r"\[USER_RAISED_EXCEPTION\] (.*? cannot be read: \w+)", re.DOTALL)
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema, null_words: Sequence[str] = ()) -> DataFrame:
@@ -27,16 +32,27 @@ def read_table(spark: SparkSession, path: str, schema: Schema, null_words: Seque
     Raises ``FileNotFoundError`` for a missing path and ``MissingColumnsError`` for a missing column.
 
     Every file of a CSV table goes through the same parser, whatever its name, size or compression. If one has an
-    open quote, a record with too many fields or other columns than the rest, ``ValueError`` is raised.
+    open quote, a record with too many fields or other columns than the rest, ``ValueError`` is raised. The parsed
+    rows are stored in the shared folder, since most jobs read them many times.
     """
     location = versions.resolve(spark, path)
     if files.is_parquet(spark, location):
-        table = _read_parquet(spark, location, schema)
-    else:
-        table = _read_csv(spark, location, schema, null_words)
-    found = dict(require_columns(table, schema, repr(path)).dtypes)
-    casts = {name: F.col(name).cast(kind) for name, kind in schema.items() if found[name] != kind}
-    return table.withColumns(casts) if casts else table
+        return _typed(_read_parquet(spark, location, schema), schema, path)
+    with _broken_files_reported():
+        return settled(spark, partial(_read_csv, spark, location, schema, null_words), "csv-records")
+
+
+@contextmanager
+def scanned_table(
+    spark: SparkSession, path: str, schema: Schema, null_words: Sequence[str] = ()
+) -> Iterator[DataFrame]:
+    """``read_table`` without the stored copy, for a job that just passes the rows on.
+
+    CSV files are checked by whatever reads the table inside the block, which a broken one ends with ``ValueError``.
+    """
+    location = versions.resolve(spark, path)
+    with _broken_files_reported():
+        yield (read_table if files.is_parquet(spark, location) else _read_csv)(spark, location, schema, null_words)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -54,6 +70,22 @@ def load_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(load_table(spark, data_dir, name))
 
 
+@contextmanager
+def _broken_files_reported() -> Iterator[None]:
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as failure:
+        if refusal := _REFUSAL.search(str(failure)):
+            raise ValueError(refusal[1]) from None
+        raise
+
+
+def _typed(table: DataFrame, schema: Schema, path: str) -> DataFrame:
+    found = dict(require_columns(table, schema, repr(path)).dtypes)
+    casts = {name: F.col(name).cast(kind) for name, kind in schema.items() if found[name] != kind}
+    return table.withColumns(casts) if casts else table
+
+
 def _missing_position(table: DataFrame, schema: Schema) -> str | None:
     first = next(iter(schema))
     return first if first in POSITION_COLUMNS and first not in table.columns else None
@@ -63,35 +95,30 @@ def _read_parquet(spark: SparkSession, location: str, schema: Schema) -> DataFra
     table = spark.read.parquet(location)
     if position := _missing_position(table, schema):
         records = table.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _serial")
-        table = _numbered(records, position)
+        table = _numbered(records, records.groupBy("_file").count(), position).drop("_file", "_serial")
     return name_text_column(table)
 
 
 def _read_csv(spark: SparkSession, location: str, schema: Schema, null_words: Sequence[str]) -> DataFrame:
-    rows = settled(spark, lambda: _parse_files(spark, location), "csv-records")
-    broken, some_file = rows.selectExpr(
-        "min(struct(_file, _reason)) FILTER (WHERE _reason != 'empty')", "min(_file)"
-    ).first()
-    if broken:
-        raise ValueError(f"{broken['_file']!r} of {location!r} cannot be read: {broken['_reason']}")
-    in_folder_names = (name for name in re.findall("([^/=]+)=[^/]*/", some_file or "") if name not in rows.columns)
-    records = rows.where("_reason IS NULL").drop("_reason")
-    records = records.withColumns({name: _partition_value(name) for name in in_folder_names})
-
-    table = name_text_column(_numbered(records, _missing_position(records, schema)))
-    fields = [name for name, kind in table.dtypes if kind == "string" and name in schema]
-    numbers = {name: whole_number(name) for name in fields if schema[name] == "int"}
-    return with_nulls(table, fields, null_words).withColumns(numbers)
-
-
-def _parse_files(spark: SparkSession, location: str) -> DataFrame:
     found = deliveries.read_deliveries(spark, location, columns=None, pattern="*")
     if not found.columns:
         raise schemas.MissingColumnsError(f"{location!r} has no header")
     if len({name.lower() for name in found.columns}) < len(found.columns):
         raise ValueError(f"{location!r} has two columns of the same name")
-    names = (name or f"_c{place}" for place, name in enumerate(found.columns))
-    return found.rows().toDF("_file", "_reason", "_serial", *names)
+    names = [name or f"_c{place}" for place, name in enumerate(found.columns)]
+    refusal = F.format_string("'%s' of %s cannot be read: %s", "path", F.lit(repr(location)), "reason")
+    records = found.rows(refusal).toDF("_file", "_reason", "_serial", *names).drop("_reason")
+
+    some_file = found.counts.agg(F.min("path")).first()[0] if files.is_folder(spark, location) else ""
+    in_folder_names = (name for name in re.findall("([^/=]+)=[^/]*/", some_file) if name not in names)
+    records = records.withColumns({name: _partition_value(name) for name in in_folder_names})
+    if position := _missing_position(records, schema):
+        records = _numbered(records, found.counts.groupBy("path").sum("n_records") if some_file else None, position)
+
+    table = name_text_column(records.drop("_file", "_serial"))
+    fields = [name for name, kind in table.dtypes if kind == "string" and name in schema]
+    numbers = {name: whole_number(name) for name in fields if schema[name] == "int"}
+    return _typed(with_nulls(table, fields, null_words).withColumns(numbers), schema, location)
 
 
 def _partition_value(name: str) -> Column:
@@ -99,12 +126,11 @@ def _partition_value(name: str) -> Column:
     return F.when(~escaped.isin("", _NULL_PARTITION), F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))))
 
 
-def _numbered(records: DataFrame, position: str | None) -> DataFrame:
-    """Turn ``_file`` and its consecutive ``_serial`` into a ``position`` from 0, by file path and then by place."""
-    if position:
-        per_file = records.groupBy("_file").agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
-        # This window has one row per file, no more than Spark's own listing of them.
-        shifts = per_file.withColumn("through", F.sum("n").over(Window.orderBy("_file")))
-        shifted = lookup(records, shifts.selectExpr("_file", "through - n - first AS _shift"), ["_file"])
-        records = shifted.selectExpr(f"_serial + _shift AS {position}", "*")
-    return records.drop("_file", "_serial", "_shift")
+def _numbered(records: DataFrame, per_file: DataFrame | None, position: str) -> DataFrame:
+    """Put in front a ``position`` from 0, by ``_file`` and ``_serial``. Several files need their numbers of records."""
+    if per_file is None:
+        return records.selectExpr(f"_serial AS {position}", "*")
+    # This window has one row per file, no more than Spark's own listing of them.
+    shifts = per_file.toDF("_file", "n").withColumn("through", F.sum("n").over(Window.orderBy("_file")))
+    shifted = lookup(records, staged(shifts.selectExpr("_file", "through - n AS _shift"), "file-shifts"), ["_file"])
+    return shifted.selectExpr(f"_serial + _shift AS {position}", "*").drop("_shift")

@@ -63,6 +63,12 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(table: DataFrame) -> set[str]:
+    """The names of the columns that pass through any exchange of a table's plan."""
+    plan = table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) \w*Exchange\nInput .*", plan))))
+
+
 def posts_frame(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Rows ``(row_id, text, label)`` as a DataFrame."""
     return literal_frame(spark, rows, "row_id bigint, text string, label int")

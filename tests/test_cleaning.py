@@ -14,7 +14,7 @@ from corpuslab.plans.cleaning import Format, Mode, clean_corpus, read_clean_sets
 from corpuslab.plans.profiling import chart_corpus, profile_corpus
 from corpuslab.queries.preparation import preprocess_texts
 from corpuslab.session import run_concurrently
-from corpuslab.sources import deliveries, versions
+from corpuslab.sources import deliveries, files, versions
 from corpuslab.sources.csv_format import csv_reader, write_csv
 from corpuslab.sources.deliveries import read_deliveries
 from corpuslab.sources.schemas import LABELLED_TEXTS, SCORES, TEXTS, MissingColumnsError
@@ -85,6 +85,29 @@ def test_a_raw_csv_corpus_is_numbered_and_keeps_extra_columns(spark, tmp_path):
     assert_same_rows(sets.select("row_id", "text", "label", "note"), [(0, "a\r\nb", 1, "x"), (1, None, None, "y")])
 
 
+@pytest.mark.parametrize("mode", [Mode.TRAIN, Mode.BY_LABEL])
+def test_csv_input_is_checked_inside_the_write_and_never_copied(spark, tmp_path, monkeypatch, mode):
+    (raw := tmp_path / "raw").mkdir()
+    (raw / "a.csv").write_text(f"{awkward_data.HEADER}\n,,,,,en,first,1\n")
+    (raw / "b.csv.gz").write_bytes(gzip.compress(f'{awkward_data.HEADER}\n,,,,,en,"sec\nond",1\n'.encode()))
+    output, stored_columns, remove = str(tmp_path / "clean"), set(), files.remove_own_folder
+
+    def note_and_remove(session, folder: str) -> None:
+        stored_columns.update(session.read.parquet(folder).columns)
+        remove(session, folder)
+
+    monkeypatch.setattr(files, "remove_own_folder", note_and_remove)
+    sets = clean_corpus(spark, str(raw), output, mode)
+    assert_same_rows(sets.select("row_id", "text").distinct(), [(0, "first"), (1, "sec\nond")])
+    assert stored_columns and not stored_columns & {"text", "content"}
+
+    # A file that is broken on purpose, in a language that no set of its own would hold.
+    (raw / "c.csv").write_text(f'{awkward_data.HEADER}\n,,,,,es,"never closed,1\n')
+    with pytest.raises(ValueError, match="'c.csv' of .* cannot be read: open_quote"):
+        clean_corpus(spark, str(raw), output, mode)
+    assert versions.current_version(spark, f"{output}/{mode}").endswith("v000001")
+
+
 def test_csv_records_are_numbered_by_file_name_and_then_by_place(spark, tmp_path):
     for name, count in (("b", 50), ("a", 3), ("c", 20)):
         (tmp_path / f"{name}.csv").write_text("Question\n" + "".join(f"{name}{row:02d}\n" for row in range(count)))
@@ -93,7 +116,7 @@ def test_csv_records_are_numbered_by_file_name_and_then_by_place(spark, tmp_path
 
 
 def test_a_csv_corpus_too_large_for_one_task_is_read_in_pieces(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(deliveries, "read_deliveries", partial(read_deliveries, whole_file_bytes=10, lines_per_block=7))
+    monkeypatch.setattr(deliveries, "read_deliveries", partial(read_deliveries, whole_file_bytes=10, range_bytes=70))
     texts = [f"post {row}" + "\nmore" * (row % 4) for row in range(40)]
     pd.DataFrame({"row_id": range(40), "text": texts, "path": "kept"}).to_csv(tmp_path / "large.csv", index=False)
     table = read_table(spark, str(tmp_path / "large.csv"), TEXTS)

@@ -1,9 +1,11 @@
 """Parsing raw CSV deliveries, against Python's ``csv`` module."""
 
+import bz2
 import csv
 import gzip
 import io
 import re
+import zlib
 from collections import defaultdict
 from pathlib import Path
 
@@ -11,18 +13,21 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from corpuslab.operators.frames import literal_frame
 from corpuslab.plans.cleaning import Mode, read_clean_sets
 from corpuslab.plans.ingestion import clean_deliveries, ingest_deliveries
 from corpuslab.queries import preparation
 from corpuslab.settings import LANGUAGES, RAW_COLUMNS
+from corpuslab.sources.byte_ranges import RangeReader
 from corpuslab.sources.csv_format import NULL_WORDS
 from corpuslab.sources.deliveries import Deliveries, read_deliveries, stage_deliveries, unpack_deliveries
 from corpuslab.sources.schemas import RAW_POSTS
+from corpuslab.sources.scratch import temporary_tables
 from corpuslab.sources.tables import read_table
 from tests.awkward_data import FILES, HEADER
-from tests.helpers import assert_same_rows, read_rows, session_settings
+from tests.helpers import assert_same_rows, read_rows, session_settings, shuffled_columns
 
 # Random fragments make files that are deliberately malformed in every way.
 FRAGMENTS = st.sampled_from(['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "a", "é😀", " ", "\\"])
@@ -127,10 +132,13 @@ def test_a_folder_is_ingested_and_its_broken_files_are_listed(spark, tmp_path):
 
 
 def test_compressed_deliveries_get_their_verdict_too(spark, tmp_path):
-    contents = {f"{number}.CSV.gz": content for number, content in enumerate(FILES.values())}
+    packers = {"gz": gzip.compress, "bz2": bz2.compress, "deflate": zlib.compress}
+    contents = {f"{number}.CSV.{ending}": text for number, text in enumerate(FILES.values()) for ending in packers}
     for name, content in contents.items():
-        (tmp_path / name).write_bytes(gzip.compress(content.encode()))
-    assert_same_rows(read_deliveries(spark, str(tmp_path)).verdicts(), expected_verdicts(contents))
+        (tmp_path / name).write_bytes(packers[name.split(".")[-1]](content.encode()))
+    deliveries = read_deliveries(spark, str(tmp_path), range_bytes=9)
+    assert_same_rows(deliveries.verdicts(), expected_verdicts(contents))
+    assert_same_rows(deliveries.rows(), expected_rows(contents))
 
 
 def test_unpacking_refuses_a_path_that_leaves_the_folder(spark, tmp_path):
@@ -140,16 +148,35 @@ def test_unpacking_refuses_a_path_that_leaves_the_folder(spark, tmp_path):
     assert not (tmp_path / "escaped.csv").exists()
 
 
+@pytest.mark.parametrize("range_bytes", [5, 60, None])
 @settings(max_examples=2)
-@given(st.lists(CONTENTS, min_size=60, max_size=60))
-def test_large_files_cut_into_pieces_give_the_same_rows(spark, tmp_path_factory, contents):
+@given(contents=st.lists(CONTENTS, min_size=60, max_size=60))
+def test_large_files_cut_into_pieces_give_the_same_rows(spark, tmp_path_factory, monkeypatch, range_bytes, contents):
+    if range_bytes is None:
+        monkeypatch.setattr(RangeReader, "at", lambda *arguments: None)
     files = FILES | {f"{number}.csv": content for number, content in enumerate(contents)}
     files["long.csv"] = HEADER + "".join(f'\n{row},,,,,en,"{"line\n" * (row % 7)}",1' for row in range(100))
+    files["late header é+.csv"] = f'\ufeff\n\r\n{"\n" * 70}"two\nlines",{HEADER}\n"a\n",\n\n,"b\n\n",c'
+    files["wide.csv"] = f'{HEADER}\n,,,"\n{"x" * 70}\n",,,"\n{"x" * 70}\n",,\n'
     folder = write_files(tmp_path_factory.mktemp("large"), files)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
-        deliveries = read_deliveries(spark, folder, whole_file_bytes=2, lines_per_block=2)
+        deliveries = read_deliveries(spark, folder, whole_file_bytes=2, lines_per_block=2, range_bytes=range_bytes)
     assert_same_rows(deliveries.rows(), expected_rows(files))
     assert_same_rows(deliveries.verdicts(), expected_verdicts(files))
+    counted = dict(deliveries.counts.groupBy("path").sum("n_records").collect())
+    assert all(counted[path] == n for path, status, _, n, _ in expected_verdicts(files) if status == "ok")
+
+
+def test_a_large_file_is_parsed_by_many_tasks_and_its_text_is_neither_shuffled_nor_stored(spark, tmp_path):
+    folder = write_files(tmp_path, {"large.csv": HEADER + '\n,,,,,en,"two\nlines",1' * 500})
+    with temporary_tables(spark) as stored:
+        rows = read_deliveries(spark, folder, whole_file_bytes=100, range_bytes=300).rows()
+        (plan,) = (spark.read.parquet(path) for path in stored)
+        assert [name for name, kind in plan.dtypes if kind not in ("bigint", "boolean")] == ["path"]
+        shuffled = shuffled_columns(rows)
+        assert "pieces" in shuffled and not shuffled & {"content", "lines", "records", "text"}
+        per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 500 and max(per_task) < 300
 
 
 def test_large_packed_files_are_cut_into_pieces_too(spark, awkward_dir):
