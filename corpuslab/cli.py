@@ -20,6 +20,7 @@ from corpuslab.operators.cleaning import TextTransform, examples, transform_text
 from corpuslab.operators.exploration import corpus_outline
 from corpuslab.operators.splitting import Split, split_examples
 from corpuslab.plans import evaluation, ingestion, stepwise_training, training
+from corpuslab.plans.class_evaluation import evaluate_by_class
 from corpuslab.plans.cleaning import Format, Mode, clean_corpus
 from corpuslab.plans.experiment import Experiment, NoModelTrainedError
 from corpuslab.plans.profiling import chart_corpus, profile_corpus, read_corpus
@@ -27,7 +28,7 @@ from corpuslab.plans.workspace import Workspace
 from corpuslab.queries import exploration, preparation, profiles, reports, scores, streams, vocabulary
 from corpuslab.queries import training as training_queries
 from corpuslab.session import build_session
-from corpuslab.settings import BATCH_SIZE, EPOCHS, EVALUATION_STEP, LOG_STEPS, MAIN_LANGUAGE, SAVE_STEPS, TOP_MODELS
+from corpuslab.settings import EVALUATION_STEP, MAIN_LANGUAGE, N_CLASSES, TOP_MODELS
 from corpuslab.sources.csv_format import NULL_WORDS
 from corpuslab.sources.deliveries import Deliveries, stage_deliveries
 from corpuslab.sources.report import read_report, start_report
@@ -74,16 +75,18 @@ _ARGUMENTS = {
     "--language": {"help": "use only the posts of this language"},
     "--model": {"help": "the name to save the model under; by default that of its design"},
     "--design": {"choices": list(DESIGNS), "default": DEFAULT_DESIGN},
+    "--classes": {"type": int, "default": N_CLASSES, "help": "the number of classes; labels count from 0"},
+    "--report": {"help": "an evaluation report to append the result to"},
     "--models": {"nargs": "+", "default": list(DESIGNS), "metavar": "DESIGN"},
-    "--epochs": {"type": int, "default": EPOCHS},
-    "--batch-size": {"type": int, "default": BATCH_SIZE, "help": "rows per step"},
+    "--epochs": {"type": int, "default": Schedule.epochs},
+    "--batch-size": {"type": int, "default": Schedule.batch_size, "help": "rows per step"},
     "--learning-rate": {"type": float},
     "--lanes": {"type": int, "default": Schedule.lanes, "help": "model copies that take steps side by side"},
     "--merges-per-epoch": {"type": int, "default": Schedule.merges_per_epoch, "help": "how often they are merged"},
     "--exported": {"metavar": "TABLE", "help": "a table of weights that lists the checkpoint under its path"},
     "--root": {"default": RESULTS_ROOT, "help": "the folder that the exported paths start with"},
-    "--log-every": {"type": int, "default": LOG_STEPS, "metavar": "STEPS"},
-    "--save-every": {"type": int, "default": SAVE_STEPS, "metavar": "STEPS"},
+    "--log-every": {"type": int, "default": Schedule.log_every, "metavar": "STEPS"},
+    "--save-every": {"type": int, "default": Schedule.save_every, "metavar": "STEPS"},
     "--generated": {"metavar": "PATH", "help": "machine-written examples to add to the training rows"},
     "--transform": {"metavar": "SQL", "help": 'rewrite the texts first, for example "lower(text)"'},
     "--balanced": {"action": "store_true", "help": "weigh the loss so that both classes count the same"},
@@ -123,7 +126,7 @@ def _labelled(spark: SparkSession, args: argparse.Namespace, path: str | None =
 
 
 def _split(spark: SparkSession, args: argparse.Namespace) -> Split:
-    split = split_examples(_labelled(spark, args))
+    split = split_examples(_labelled(spark, args), n_classes=getattr(args, "classes", N_CLASSES))
     if not args.generated:
         return split
     return split.with_generated(transform_texts(read_table(spark, args.generated, LABELLED_TEXTS), _transform(args)))
@@ -174,7 +177,7 @@ def _charts(spark, args):
     return chart_corpus(spark, args.corpus, args.output, args.language).orderBy("section", "position")
 
 
-@_command("train", *_TRAINING, "--model", "--design")
+@_command("train", *_TRAINING, "--model", "--design", "--classes")
 def _train(spark, args):
     """Train, save and validate one classifier."""
     split, workspace = _split(spark, args), Workspace(spark, args.workspace)
@@ -241,6 +244,13 @@ def _evaluate(spark, args):
     return evaluation.evaluate_on_holdout(_labelled(spark, args), args.checkpoint, args.report, args.encoder)
 
 
+@_command("evaluate-classes", "corpus", "checkpoint", "output", *_READING, "--encoder", "--report")
+def _evaluate_classes(spark, args):
+    """Write a saved classifier's confusion matrix and metrics per class, for any number of classes."""
+    found = evaluate_by_class(_labelled(spark, args), args.checkpoint, args.output, args.report, args.encoder)
+    return found.report.orderBy("entry")
+
+
 @_command("evaluate-sweep", "corpus", "results", "report", *_READING, "--held-out", "--step", "-k")
 def _evaluate_sweep(spark, args):
     """Evaluate every saved model on a labelled corpus, and list the report's best and worst rows."""

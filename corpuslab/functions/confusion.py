@@ -24,17 +24,18 @@ REPORT_METRICS = (
 VALIDATION_METRICS = ("accuracy", "precision", "recall", "f1_micro", "f1_macro")
 
 
-def _ratio(numerator: str, denominator: str) -> str:
+def ratio(numerator: str, denominator: str) -> str:
+    """The SQL for a quotient that is 0 where the denominator is."""
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
 def _formulas() -> dict[str, str]:
     total = "(tn + fp + fn + tp)"
-    formulas = {"n": total, "accuracy": _ratio("tn + tp", total)}
+    formulas = {"n": total, "accuracy": ratio("tn + tp", total)}
     for label, hits, false_alarms, misses in ((0, "tn", "fn", "fp"), (1, "tp", "fp", "fn")):
-        formulas[f"label_{label}_precision"] = _ratio(hits, f"{hits} + {false_alarms}")
-        formulas[f"label_{label}_recall"] = _ratio(hits, f"{hits} + {misses}")
-        formulas[f"label_{label}_f1"] = _ratio(f"2 * {hits}", f"2 * {hits} + fp + fn")
+        formulas[f"label_{label}_precision"] = ratio(hits, f"{hits} + {false_alarms}")
+        formulas[f"label_{label}_recall"] = ratio(hits, f"{hits} + {misses}")
+        formulas[f"label_{label}_f1"] = ratio(f"2 * {hits}", f"2 * {hits} + fp + fn")
         formulas[f"label_{label}_support"] = f"({hits} + {misses})"
         formulas[f"label_{label}_occurs"] = f"({hits} + fp + fn > 0)"
     occurring = f"int{formulas['label_0_occurs']} + int{formulas['label_1_occurs']}"
@@ -42,8 +43,8 @@ def _formulas() -> dict[str, str]:
         negative, positive = formulas[f"label_0_{name}"], formulas[f"label_1_{name}"]
         formulas[name] = positive
         formulas[f"micro_{name}"] = formulas["accuracy"]
-        formulas[f"macro_{name}"] = _ratio(f"{negative} + {positive}", occurring)
-        formulas[f"weighted_{name}"] = _ratio(f"{negative} * (tn + fp) + {positive} * (tp + fn)", total)
+        formulas[f"macro_{name}"] = ratio(f"{negative} + {positive}", occurring)
+        formulas[f"weighted_{name}"] = ratio(f"{negative} * (tn + fp) + {positive} * (tp + fn)", total)
     return formulas | {"f1_micro": formulas["micro_f1"], "f1_macro": formulas["macro_f1"]}
 
 

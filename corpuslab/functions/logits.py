@@ -1,6 +1,7 @@
 """Checks on model outputs, and the predictions and losses that follow from them.
 
-The functions take column names or SQL expressions.
+The functions take column names or SQL expressions. Any number of classes have an array of logits. For two classes
+the margin between them says all, and is cheaper to carry.
 """
 
 from pyspark.sql import Column
@@ -22,6 +23,27 @@ def finite_or_zero(value: str) -> Column:
     return F.expr(f"if({_finite(value)}, {value}, 0D)")
 
 
+def are_usable(n_classes: int, logits: str = "logits") -> Column:
+    """Whether ``logits`` is exactly one finite number per class; never null."""
+    entries = (_finite(f"get({logits}, {label})") for label in range(n_classes))
+    return F.expr(f"(size({logits}) = {n_classes} AND {' AND '.join(entries)}) IS TRUE")
+
+
+def argmax_class(logits: str = "logits") -> Column:
+    """The class with the largest of some usable logits; the first wins a tie."""
+    return F.expr(f"int(array_position({logits}, array_max({logits}))) - 1")
+
+
+def softmax_loss(logits: str = "logits", label: str = "label") -> Column:
+    """The cross-entropy of usable logits: their log-sum-exp less the true class's logit.
+
+    The largest is taken out of the sum, so nothing overflows and a loss near zero keeps its digits.
+    """
+    others = "aggregate(slice(falling, 2, size(falling)), 0D, (total, logit) -> total + exp(logit - falling[0]))"
+    loss = f"falling[0] - {logits}[{label}] + log1p({others})"
+    return F.expr(f"transform(array(sort_array({logits}, false)), falling -> {loss})[0]")
+
+
 def logit_margin(logits: str = "logits") -> Column:
     """The class 1 logit minus the class 0 logit; null unless ``logits`` is exactly two finite numbers."""
     first, second = f"get({logits}, 0)", f"get({logits}, 1)"

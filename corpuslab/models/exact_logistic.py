@@ -50,7 +50,7 @@ def fit_exact_logistic(
 
     Every token that at least two examples hold is a feature. The intercept is not penalized.
     """
-    if not classes.has_both:
+    if not classes.has_several:
         raise ValueError("a logistic model needs examples of both classes")
     shared = staged(shared_tokens(examples, TOKEN_PRESENCE), "vocabulary")
     space = FrequentTokens(shared, TOKEN_PRESENCE, max_frequent_tokens)

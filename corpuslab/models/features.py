@@ -16,6 +16,7 @@ from corpuslab.models.scoring import BIAS_TOKEN
 from corpuslab.operators.balance import ClassCounts
 from corpuslab.operators.frames import cached, literal_frame
 from corpuslab.operators.lookup import lookup
+from corpuslab.settings import N_CLASSES
 from corpuslab.sources.scratch import staged, temporary_tables
 
 BUCKETS = 1 << 20
@@ -68,7 +69,7 @@ class FeatureSpace:
         return self._tokens.join(by_bucket, self._bucket(F.col("token")) == F.col("bucket")).drop("bucket")
 
     def to_weights(self, coefficients: np.ndarray) -> DataFrame:
-        """The token model whose margins are given by ``coefficients``."""
+        """The token model of a vector of margin ``coefficients``, or of a matrix with a row for each class."""
         return self.to_table(class_columns(coefficients))
 
     def _bucket(self, token: Column) -> Column:
@@ -115,9 +116,10 @@ def _lists(values: pa.Array, ascending_owners: np.ndarray, n: int) -> pa.ListArr
 
 
 def class_columns(coefficients: np.ndarray) -> dict[str, np.ndarray]:
-    """Share margin coefficients evenly between the two logits."""
-    half = np.rint(coefficients / 2 / _WEIGHT_RESOLUTION) * _WEIGHT_RESOLUTION
-    return {"weight_0": -half, "weight_1": half}
+    """The weights of each class. A single vector, of margins, is shared evenly between two logits."""
+    per_class = np.outer([-0.5, 0.5], coefficients) if coefficients.ndim == 1 else coefficients
+    rounded = np.rint(per_class / _WEIGHT_RESOLUTION) * _WEIGHT_RESOLUTION
+    return {f"weight_{label}": weights for label, weights in enumerate(rounded)}
 
 
 def in_full_tasks(cached_rows: DataFrame, n_rows: int) -> DataFrame:
@@ -127,18 +129,21 @@ def in_full_tasks(cached_rows: DataFrame, n_rows: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached ``vectors`` with their labels, which any number of models can be fitted to."""
+    """The ``examples`` and their cached ``vectors``, which any number of models can be fitted to."""
 
+    examples: DataFrame
     space: FeatureSpace
     vectors: DataFrame
     classes: ClassCounts
 
 
 @contextmanager
-def training_set(examples: DataFrame, encoder: TextEncoder = WHOLE_TEXT) -> Iterator[TrainingSet]:
+def training_set(
+    examples: DataFrame, encoder: TextEncoder = WHOLE_TEXT, n_classes: int = N_CLASSES
+) -> Iterator[TrainingSet]:
     """Vectorize ``examples`` for as long as the block lasts. Weights must be saved before it ends."""
     with temporary_tables(examples.sparkSession):
         space = FeatureSpace(examples, encoder)
         with cached(space.with_vectors(examples.select("label", "text"))) as vectors:
-            classes = ClassCounts.of(vectors)
-            yield TrainingSet(space, in_full_tasks(vectors, classes.total), classes)
+            classes = ClassCounts.of(vectors, n_classes)
+            yield TrainingSet(examples, space, in_full_tasks(vectors, classes.total), classes)

@@ -1,20 +1,20 @@
 """Apply token models to posts.
 
-Every classifier here is a table ``(token, weight_0, weight_1)``: what one occurrence of a token adds to the
-logits of the two classes. The token ``[CLS]``, which no text can contain, carries the constant term. Unknown
-tokens and weights that are not finite add nothing.
+A token model is a table ``(token, weight_0, weight_1, ...)``: what one occurrence of a token adds to the logit of
+each class. The token ``[CLS]``, which no text can contain, carries the constant term. Unknown tokens and weights that
+are not finite add nothing.
 
 Since a model is a table, scoring is a join and a sum, for a model of any size. While the model fits a broadcast,
 a post's tokens are summed in the task that read it, and only one short row per post is shuffled.
 """
 
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslab.functions.logits import finite_or_zero, predicted_class
+from corpuslab.functions.logits import argmax_class, finite_or_zero, predicted_class
 from corpuslab.models.encoder import TOKEN_COUNTS, TextEncoder
 from corpuslab.operators.frames import stack
 from corpuslab.operators.lookup import lookup, sample_for_hot_keys
@@ -34,13 +34,14 @@ def score_posts(
     columns: Sequence[str] = ("label",),
     match: Sequence[str] = (),
 ) -> DataFrame:
-    """Per post with a text: ``row_id``, ``columns``, both logits, their ``margin`` and the ``prediction``.
+    """Per post with a text: ``row_id``, ``columns``, each class's logit, the ``margin`` of two, and ``prediction``.
 
     With ``match``, such as ``["language"]``, ``weights`` holds a model for each value of those columns, and a
     post is scored by the one that matches it.
     """
-    table = with_finite_weights(weights).selectExpr(*match, "token", "weight_0 AS logit_0", "weight_1 AS logit_1")
-    return _with_decision(_sum_over_tokens(posts, table, encoder, [*match, *columns], match))
+    logits = (f"weight_{label} AS logit_{label}" for label in classes_of(weights))
+    table = with_finite_weights(weights).selectExpr(*match, "token", *logits)
+    return with_decision(_sum_over_tokens(posts, table, encoder, [*match, *columns], match))
 
 
 def score_with_each(
@@ -59,15 +60,15 @@ def score_with_each(
         names = sorted(name for (name,) in weights.select(key).distinct().collect())
     if not names:
         return score_posts(posts.limit(0), weights.limit(0), encoder, columns).select(F.lit("").alias(key), "*")
-    passes = []
-    for chosen in batched(names, MODELS_PER_PASS):
+    passes, classes = [], classes_of(weights)
+    for chosen in batched(names, max(MODELS_PER_PASS * len(CLASSES) // len(classes), 1)):
         logits = _logits_side_by_side(posts, weights, key, chosen, encoder, columns)
         models = [
-            F.struct(F.lit(name).alias(key), *(F.col(f"logit_{c}_{place}").alias(f"logit_{c}") for c in CLASSES))
+            F.struct(F.lit(name).alias(key), *(F.col(f"logit_{c}_{place}").alias(f"logit_{c}") for c in classes))
             for place, name in enumerate(chosen)
         ]
         passes.append(logits.select("row_id", *columns, F.inline(F.array(*models))))
-    return _with_decision(stack(passes).select(key, "row_id", *columns, "logit_0", "logit_1"))
+    return with_decision(stack(passes).select(key, "row_id", *columns, *(f"logit_{c}" for c in classes)))
 
 
 def margins_side_by_side(
@@ -80,7 +81,25 @@ def margins_side_by_side(
 
 def with_finite_weights(weights: DataFrame) -> DataFrame:
     """The same rows, with 0 for each weight that is null, NaN or infinite."""
-    return weights.withColumns({f"weight_{label}": finite_or_zero(f"weight_{label}") for label in CLASSES})
+    return weights.withColumns({f"weight_{label}": finite_or_zero(f"weight_{label}") for label in classes_of(weights)})
+
+
+def classes_of(table: DataFrame, prefix: str = "weight") -> range:
+    """The classes for which a table has a column such as ``weight_0``."""
+    names = set(table.columns)
+    return range(next(label for label in count() if f"{prefix}_{label}" not in names))
+
+
+def with_logits(scored: DataFrame) -> DataFrame:
+    """Add the logits of all classes as one array, ``logits``."""
+    return scored.withColumn("logits", F.array(*(f"logit_{label}" for label in classes_of(scored, "logit"))))
+
+
+def with_decision(logits: DataFrame) -> DataFrame:
+    """Add to a column of logits per class the ``prediction`` and, before it, the ``margin`` if there are two."""
+    if len(classes_of(logits, "logit")) > len(CLASSES):
+        return with_logits(logits).withColumn("prediction", argmax_class()).drop("logits")
+    return logits.selectExpr("*", "logit_1 - logit_0 AS margin").withColumn("prediction", predicted_class())
 
 
 def _logits_side_by_side(
@@ -91,7 +110,7 @@ def _logits_side_by_side(
     per_model = [
         F.expr(f"sum(if(place = {place}, weight_{label}, 0D)) AS logit_{label}_{place}")
         for place in range(len(names))
-        for label in CLASSES
+        for label in classes_of(weights)
     ]
     return _sum_over_tokens(posts, staged(placed.groupBy("token").agg(*per_model), "weights"), encoder, columns)
 
@@ -105,7 +124,3 @@ def _sum_over_tokens(
     sample = sample_for_hot_keys(posts).select(*match, tokens)
     weighted = lookup(posts.select("row_id", *columns, tokens), table, keys, "left", sample)
     return weighted.groupBy("row_id", *columns).agg(*sums)
-
-
-def _with_decision(logits: DataFrame) -> DataFrame:
-    return logits.selectExpr("*", "logit_1 - logit_0 AS margin").withColumn("prediction", predicted_class())

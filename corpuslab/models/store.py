@@ -1,4 +1,7 @@
-"""Saved models: ``RESULTS/NAME_results/checkpoint-STEP`` holds weights, and ``tokenizer`` beside it the encoder."""
+"""Saved models: ``RESULTS/NAME_results/checkpoint-STEP`` holds a model, and ``tokenizer`` beside it the encoder.
+
+A checkpoint is a table of token weights or an MLlib pipeline. Its notes say which, and for how many classes.
+"""
 
 import posixpath
 import re
@@ -7,16 +10,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslab.functions import names
 from corpuslab.models.encoder import TextEncoder
-from corpuslab.models.scoring import score_posts, score_with_each
+from corpuslab.models.scoring import classes_of, score_posts, score_with_each
+from corpuslab.models.trees import score_with_pipeline
 from corpuslab.operators.frames import literal_frame, stack
-from corpuslab.settings import EVALUATION_STEP
+from corpuslab.settings import EVALUATION_STEP, N_CLASSES
 from corpuslab.sources import files, versions
-from corpuslab.sources.schemas import TOKEN_WEIGHTS, ddl
+from corpuslab.sources.schemas import TOKEN_WEIGHTS, ddl, token_weights
 
 
 @dataclass(frozen=True)
@@ -25,13 +30,28 @@ class SavedModel:
 
     name: str
     path: str
-    weights: DataFrame
+    fitted: DataFrame | PipelineModel
     encoder: TextEncoder
     use_generation: bool = False
+    n_classes: int = N_CLASSES
+
+    @property
+    def is_token_model(self) -> bool:
+        """Whether the model is a table of weights."""
+        return isinstance(self.fitted, DataFrame)
+
+    @property
+    def weights(self) -> DataFrame:
+        """The table of a token model; raises ``ValueError`` for a pipeline."""
+        if not self.is_token_model:
+            raise ValueError(f"{self.path!r} is a tree ensemble and has no token weights")
+        return self.fitted
 
     def score(self, posts: DataFrame, columns: Sequence[str] = ("label",)) -> DataFrame:
-        """See ``score_posts``."""
-        return score_posts(posts, self.weights, self.encoder, columns)
+        """See ``score_posts``. Both kinds of model give the same columns."""
+        if self.is_token_model:
+            return score_posts(posts, self.fitted, self.encoder, columns)
+        return score_with_pipeline(posts, self.fitted, self.encoder, self.n_classes, columns)
 
 
 def weights_by_name(spark: SparkSession, models: Mapping[str, SavedModel], key: str) -> DataFrame:
@@ -43,12 +63,17 @@ def weights_by_name(spark: SparkSession, models: Mapping[str, SavedModel], key:
 def score_with_all(
     posts: DataFrame, models: Mapping[str, SavedModel], key: str, columns: Sequence[str] = ("label",)
 ) -> DataFrame:
-    """``score_with_each`` for saved models; those with equal encoders share a pass over the posts."""
-    weights, by_encoder = weights_by_name(posts.sparkSession, models, key), defaultdict(list)
+    """``score_with_each`` for saved models. Token models that read texts alike share a pass over the posts."""
+    alike, scored = defaultdict(dict), []
     for name, model in models.items():
-        by_encoder[model.encoder].append(name)
-    groups = by_encoder.items() or [(TextEncoder(), [])]
-    return stack(score_with_each(posts, weights, key, group, encoder, columns) for encoder, group in groups)
+        if model.is_token_model:
+            alike[model.encoder, model.n_classes][name] = model
+        else:
+            scored.append(model.score(posts, columns).select(F.lit(name).alias(key), "*"))
+    for (encoder, _), group in alike.items() if models else [((TextEncoder(), N_CLASSES), {})]:
+        weights = weights_by_name(posts.sparkSession, group, key)
+        scored.append(score_with_each(posts, weights, key, list(group), encoder, columns))
+    return stack(scored)
 
 
 def load_model(spark: SparkSession, checkpoint_path: str, encoder_path: str | None = None) -> SavedModel:
@@ -58,11 +83,15 @@ def load_model(spark: SparkSession, checkpoint_path: str, encoder_path: str | No
     """
     checkpoint_path = checkpoint_path.rstrip("/")
     version = versions.current_version(spark, checkpoint_path)
-    weights = spark.read.schema(ddl(TOKEN_WEIGHTS)).parquet(version)
-    use_generation = versions.version_notes(spark, version).get("use_generation", False)
     beside = posixpath.join(posixpath.dirname(checkpoint_path), names.ENCODER_ENTRY)
+    encoder, notes = TextEncoder.load(spark, encoder_path or beside), versions.version_notes(spark, version)
+    n_classes = notes.get("n_classes", N_CLASSES)
+    if notes.get("is_pipeline"):
+        fitted = PipelineModel.load(version)
+    else:
+        fitted = spark.read.schema(ddl(token_weights(n_classes))).parquet(version)
     name = posixpath.basename(posixpath.dirname(files.absolute_path(spark, checkpoint_path)))
-    return SavedModel(name, checkpoint_path, weights, TextEncoder.load(spark, encoder_path or beside), use_generation)
+    return SavedModel(name, checkpoint_path, fitted, encoder, notes.get("use_generation", False), n_classes)
 
 
 @dataclass(frozen=True)
@@ -97,11 +126,25 @@ class ModelFolder:
         return all(versions.is_published(self.spark, path) for path in (self.checkpoint_path(step), self.encoder_path))
 
     def save(
-        self, weights: DataFrame, encoder: TextEncoder, step: int = EVALUATION_STEP, use_generation: bool = False
+        self,
+        fitted: DataFrame | PipelineModel,
+        encoder: TextEncoder,
+        step: int = EVALUATION_STEP,
+        use_generation: bool = False,
+        n_classes: int = N_CLASSES,
     ) -> SavedModel:
-        """Store a model and read it back. One that was fitted in one go is filed under the usual evaluation step."""
-        with versions.new_version(self.spark, self.checkpoint_path(step), {"use_generation": use_generation}) as folder:
-            weights.write.parquet(folder)
+        """Store a model and read it back. One that was fitted in one go is filed under the usual evaluation step.
+
+        Only a pipeline needs ``n_classes``; token weights have a column for each class.
+        """
+        is_pipeline = isinstance(fitted, PipelineModel)
+        n_classes = n_classes if is_pipeline else len(classes_of(fitted))
+        notes = {"use_generation": use_generation, "n_classes": n_classes, "is_pipeline": is_pipeline}
+        with versions.new_version(self.spark, self.checkpoint_path(step), notes) as folder:
+            if is_pipeline:
+                fitted.save(folder)
+            else:
+                fitted.write.parquet(folder)
             encoder.save(self.spark, self.encoder_path)
         return self.load(step)
 

@@ -12,51 +12,58 @@ from corpuslab.operators.cleaning import with_polarity
 from corpuslab.operators.frames import stack
 from corpuslab.operators.lookup import lookup
 from corpuslab.operators.ordering import top_rows, with_ordinal
-from corpuslab.settings import CLASS_QUOTA, CLASSES
+from corpuslab.settings import CLASS_QUOTA, CLASSES, N_CLASSES
 
 
 @dataclass(frozen=True)
 class ClassCounts:
-    """The number of examples of each class."""
+    """The number of examples of each class, from class 0 on."""
 
-    negative: int = 0
-    positive: int = 0
+    sizes: tuple[int, ...]
 
     @staticmethod
-    def aggregates() -> list[Column]:
-        """The aggregates that give the two counts."""
-        return [F.expr(f"count_if(label = {label})") for label in CLASSES]
+    def aggregates(n_classes: int = N_CLASSES) -> list[Column]:
+        """The aggregates that give the counts."""
+        return [F.expr(f"count_if(label = {label})") for label in range(n_classes)]
 
     @classmethod
-    def of(cls, examples: DataFrame) -> Self:
+    def of(cls, examples: DataFrame, n_classes: int = N_CLASSES) -> Self:
         """Count the classes of ``examples``."""
-        return cls(*examples.agg(*cls.aggregates()).first())
+        return cls(tuple(examples.agg(*cls.aggregates(n_classes)).first()))
 
     def __add__(self, other: Self) -> Self:
-        return type(self)(self.negative + other.negative, self.positive + other.positive)
+        return type(self)(tuple(own + more for own, more in zip(self.sizes, other.sizes, strict=True)))
 
     def __sub__(self, other: Self) -> Self:
-        return type(self)(self.negative - other.negative, self.positive - other.positive)
+        return type(self)(tuple(own - fewer for own, fewer in zip(self.sizes, other.sizes, strict=True)))
 
     @property
     def total(self) -> int:
         """All examples."""
-        return self.negative + self.positive
+        return sum(self.sizes)
 
     @property
-    def has_both(self) -> bool:
+    def present(self) -> list[int]:
+        """The classes that have examples."""
+        return [label for label, size in enumerate(self.sizes) if size]
+
+    @property
+    def has_several(self) -> bool:
         """Whether there is anything to tell apart."""
-        return self.negative > 0 and self.positive > 0
+        return len(self.present) > 1
 
     @property
     def log_odds(self) -> float:
-        """The smoothed margin of a model that knows only the class sizes."""
-        return math.log((self.positive + 1) / (self.negative + 1))
+        """The smoothed margin of class 1 over class 0 under a model that knows only their sizes."""
+        return math.log((self.sizes[1] + 1) / (self.sizes[0] + 1))
+
+    def class_size(self) -> Column:
+        """The number of examples with a row's ``label``."""
+        return F.expr(f"get(array({', '.join(f'{size}L' for size in self.sizes)}), label)")
 
     def row_weight(self, balanced: bool = True) -> Column:
-        """The weight of an example that gives each class half of the total, or 1 if not ``balanced``."""
-        class_size = f"if(label = 1, {self.positive}, {self.negative})"
-        return F.expr(f"try_divide({self.total}, {len(CLASSES)}D * {class_size})" if balanced else "1D")
+        """The weight of an example that gives each class the same share of the total, or 1 if not ``balanced``."""
+        return F.try_divide(F.lit(self.total), len(self.sizes) * self.class_size()) if balanced else F.lit(1.0)
 
 
 def label_counts(posts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -84,7 +91,7 @@ def with_share(counts: DataFrame, keys: Sequence[str], count: str = "n", name: s
     return lookup(counts, totals, keys).select(*counts.columns, F.expr(f"try_divide({count}, _total) AS {name}"))
 
 
-def class_weights(posts: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+def class_weights(posts: DataFrame, groups: DataFrame | None = None, n_classes: int = N_CLASSES) -> DataFrame:
     """Per class its rows ``n`` and the ``weight`` that gives every class the same total; null for an absent class.
 
     With ``groups`` the weights are worked out separately for each value of its columns, and each of its rows
@@ -92,11 +99,10 @@ def class_weights(posts: DataFrame, groups: DataFrame | None = None) -> DataFram
     """
     keys = [] if groups is None else groups.columns
     labels = posts if groups is None else stack([posts.select(*keys, "label"), groups])
-    counts = labels.groupBy(*keys).agg(
-        F.array(*ClassCounts.aggregates()).alias("counts"), F.expr(f"count_if(label IN {CLASSES}) AS total")
-    )
+    sizes = ClassCounts.aggregates(n_classes)
+    counts = labels.groupBy(*keys).agg(F.array(*sizes).alias("counts"), sum(sizes).alias("total"))
     classes = counts.selectExpr(*keys, "total", "posexplode(counts) AS (label, n)")
-    return classes.selectExpr(*keys, "label", "n", f"try_divide(total, {len(CLASSES)} * n) AS weight")
+    return classes.selectExpr(*keys, "label", "n", f"try_divide(total, {n_classes} * n) AS weight")
 
 
 def quota_sample(posts: DataFrame, quota: int = CLASS_QUOTA, exact: bool = False) -> DataFrame:

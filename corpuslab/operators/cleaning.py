@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpuslab.settings import CLASSES, LANGUAGES, MAIN_LANGUAGE, METADATA_COLUMNS
+from corpuslab.settings import LANGUAGES, MAIN_LANGUAGE, METADATA_COLUMNS, N_CLASSES
 from corpuslab.sources.schemas import require_columns
 
 type TextTransform = Callable[[Column], Column]
@@ -41,19 +41,25 @@ def with_text(posts: DataFrame) -> DataFrame:
     return posts.where("text IS NOT NULL")
 
 
-def with_class_label(rows: DataFrame) -> DataFrame:
-    """The rows labelled 0 or 1."""
-    return rows.where(f"label IN {CLASSES}")
+def with_class_label(rows: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """The rows whose label is one of the classes, which count from 0."""
+    return rows.where(_has_class(n_classes))
 
 
-def is_example() -> Column:
-    """Whether a classifier can learn from a post, or be measured on it: it has a text and the label 0 or 1."""
-    return F.expr(f"text IS NOT NULL AND label IN {CLASSES}")
+def is_example(n_classes: int = N_CLASSES) -> Column:
+    """Whether a classifier can learn from a post, or be measured on it: it has a text, and a class as its label."""
+    return F.isnotnull("text") & _has_class(n_classes)
 
 
-def examples(posts: DataFrame) -> DataFrame:
-    """The posts that have a text and the label 0 or 1."""
-    return posts.where(is_example())
+def examples(posts: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """The posts that have a text, and one of the classes as their label."""
+    return posts.where(is_example(n_classes))
+
+
+def labelled_by(posts: DataFrame, column: str, classes: Sequence[str]) -> DataFrame:
+    """Set ``label`` to the place of a post's value of ``column`` among ``classes``; null for any other value."""
+    place = F.array_position(F.lit(list(classes)), F.col(column).cast("string")).cast("int")
+    return posts.withColumn("label", F.nullifzero(place) - 1)
 
 
 def with_polarity(posts: DataFrame) -> DataFrame:
@@ -64,3 +70,9 @@ def with_polarity(posts: DataFrame) -> DataFrame:
 def transform_texts(posts: DataFrame, transform: TextTransform | None) -> DataFrame:
     """Rewrite every text with the caller's column function or pandas UDF, if there is one."""
     return posts if transform is None else posts.withColumn("text", transform(F.col("text")))
+
+
+def _has_class(n_classes: int) -> Column:
+    if n_classes < 2:
+        raise ValueError(f"a classifier needs at least two classes, not {n_classes}")
+    return F.col("label").isin(*range(n_classes))

@@ -1,47 +1,91 @@
 """Compare predictions with labels, for any number of models in one pass.
 
-``scored`` rows have a ``label`` of 0 or 1, a ``prediction`` and, where losses are wanted, a ``margin``. They
-are reduced to four counts per key inside each task, and every other metric follows from those ``counts``.
+``scored`` rows have a ``label``, a ``prediction`` and, where losses are wanted, ``logits``. For any number of classes
+they are reduced inside each task to ``pairs``, a count per label and prediction, from which the metrics follow.
+Two-class results that list the four cells as columns use ``counts`` instead, and thresholds a ``margin``.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.functions import confusion
-from corpuslab.functions.confusion import FORMULAS, REPORT_METRICS, VALIDATION_METRICS, metrics
-from corpuslab.functions.logits import cross_entropy, wrong_class_lead
+from corpuslab.functions.confusion import FORMULAS, REPORT_METRICS, VALIDATION_METRICS, metrics, ratio
+from corpuslab.functions.logits import cross_entropy, softmax_loss, wrong_class_lead
 from corpuslab.operators.lookup import lookup
 from corpuslab.operators.ordering import magnitude_ranges, top_rows, with_totals_before
-from corpuslab.settings import CLASSES, HARDEST_EXAMPLES
+from corpuslab.settings import HARDEST_EXAMPLES
 from corpuslab.sources.scratch import staged
 
+_CLASS_METRICS = ("precision", "recall", "f1")
+_AVERAGES = {
+    "micro": ratio("sum(hits)", "sum(support)"),
+    "macro": ratio("sum({})", "count(*)"),
+    "weighted": ratio("sum({} * support)", "sum(support)"),
+}
+
 
 def confusion_counts(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per key the counts ``tn``, ``fp``, ``fn`` and ``tp``."""
     return scored.groupBy(*keys).agg(*confusion.confusion_counts())
 
 
-def confusion_matrix(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Rows ``(label, prediction, n)``, empty cells included, over the classes that occur as label or prediction."""
-    cells = [
-        f"if({_occurs(label)} AND {_occurs(guess)}, struct({label} AS label, {guess} AS prediction, {cell} AS n), NULL)"
-        for cell, (label, guess) in confusion.CELLS.items()
-    ]
-    return counts.selectExpr(*keys, f"inline(array_compact(array({', '.join(cells)})))")
+def pair_counts(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per key, ``label`` and ``prediction`` that occur together: the rows ``n`` and their ``summed_loss``."""
+    loss = softmax_loss() if "logits" in scored.columns else F.lit(None).cast("double")
+    return scored.groupBy(*keys, "label", "prediction").agg(F.count("*").alias("n"), F.sum(loss).alias("summed_loss"))
+
+
+def confusion_matrix(pairs: DataFrame, keys: Sequence[str] = (), n_classes: int | None = None) -> DataFrame:
+    """Rows ``(label, prediction, n)``, empty cells included, over the classes that occur, or over all ``n_classes``."""
+    per_key = pairs.groupBy(*keys).agg(F.expr("collect_list(struct(label, prediction, n)) AS cells"))
+    classes = f"sequence(0, {n_classes - 1})" if n_classes else "array_union(cells.label, cells.prediction)"
+    empty = "flatten(transform(classes, a -> transform(classes, b -> struct(a AS label, b AS prediction, 0L AS n))))"
+    cells = per_key.withColumn("classes", F.expr(classes)).selectExpr(*keys, f"inline(cells || {empty})")
+    return cells.groupBy(*keys, "label", "prediction").agg(F.sum("n").alias("n"))
+
+
+def class_figures(pairs: DataFrame, keys: Sequence[str] = (), n_classes: int | None = None) -> DataFrame:
+    """A row per key and class that occurs as label or prediction, or for each of ``n_classes``, as ``label``.
+
+    It has the class's ``support``, ``n_predicted``, ``hits`` and ``summed_loss``, and its precision, recall and F1.
+    """
+    classes = f"sequence(0, {n_classes - 1})" if n_classes else "array_distinct(array(label, prediction))"
+    # A key has few pairs. With them in one task, nothing that follows needs another shuffle.
+    together = pairs.repartition(*keys) if keys else pairs.repartition(1)
+    per_class = together.withColumn("class", F.expr(f"explode({classes})")).groupBy(*keys, "class")
+    per_class = per_class.agg(
+        F.expr("sum(if(label = class, n, 0)) AS support"),
+        F.expr("sum(if(prediction = class, n, 0)) AS n_predicted"),
+        F.expr("sum(if(label = class AND prediction = class, n, 0)) AS hits"),
+        F.expr("sum(summed_loss) FILTER (WHERE label = class) AS summed_loss"),
+    )
+    figures = (ratio("hits", "n_predicted"), ratio("hits", "support"), ratio("2 * hits", "n_predicted + support"))
+    return per_class.withColumnRenamed("class", "label").withColumns(dict(zip(_CLASS_METRICS, map(F.expr, figures))))
 
 
-def classification_report(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def classification_report(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support per ``entry``: each occurring class, and "micro", "macro" and "weighted"."""
 
-    def entry(name: str, prefix: str, support: str) -> str:
-        figures = ", ".join(f"{FORMULAS[f'{prefix}_{each}']} AS `{each}`" for each in ("precision", "recall", "f1"))
-        return f"struct('{name}' AS entry, {figures}, {FORMULAS[support]} AS support)"
+    def entry(name: str, formula: str, support: str = "coalesce(sum(support), 0)") -> str:
+        figures = ", ".join(f"{formula.format(each)} AS {each}" for each in _CLASS_METRICS)
+        return f"struct({name} AS entry, {figures}, {support} AS support)"
+
+    averages = ", ".join(entry(f"'{name}'", formula) for name, formula in _AVERAGES.items())
+    entries = f"collect_list({entry('string(label)', '{}', 'support')}) || array({averages}) AS entries"
+    return class_figures(pairs, keys).groupBy(*keys).agg(F.expr(entries)).selectExpr(*keys, "inline(entries)")
 
-    entries = [f"if({_occurs(c)}, {entry(str(c), f'label_{c}', f'label_{c}_support')}, NULL)" for c in CLASSES]
-    entries += [entry(average, average, "n") for average in ("micro", "macro", "weighted")]
-    return counts.selectExpr(*keys, f"inline(array_compact(array({', '.join(entries)})))")
+
+def summary_metrics(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per key ``n``, the eight metrics of the evaluation report, the macro and weighted F1, and the mean ``loss``."""
+    formulas = {"n": "coalesce(sum(support), 0)", "accuracy": _AVERAGES["micro"], "micro_f1": _AVERAGES["micro"]}
+    for label, name in product((0, 1), _CLASS_METRICS):
+        formulas[f"label_{label}_{name}"] = f"coalesce(max({name}) FILTER (WHERE label = {label}), 0)"
+    formulas |= {f"{average}_f1": _AVERAGES[average].format("f1") for average in ("macro", "weighted")}
+    formulas["loss"] = "sum(summed_loss) / sum(support)"
+    return class_figures(pairs, keys).groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in formulas.items()))
 
 
 def with_report_metrics(counts: DataFrame) -> DataFrame:
@@ -52,16 +96,18 @@ def with_report_metrics(counts: DataFrame) -> DataFrame:
 def validation_metrics(scored: DataFrame, keys: Sequence[str] = (), swap_precision_recall: bool = False) -> DataFrame:
     """Per key ``n``, the metrics that are followed during training, and the mean ``loss``.
 
-    ``swap_precision_recall`` matches logs from tools that passed predictions in the place of labels.
+    Precision and recall are those of class 1. ``swap_precision_recall`` matches logs from tools that passed
+    predictions in the place of labels.
     """
-    cells = confusion.confusion_counts("prediction", "label") if swap_precision_recall else confusion.confusion_counts()
-    counts = scored.groupBy(*keys).agg(*cells, F.avg(cross_entropy()).alias("loss"))
-    return counts.select(*keys, *metrics("n", *VALIDATION_METRICS), "loss")
+    of_class_1 = ("label_1_precision", "label_1_recall")[:: -1 if swap_precision_recall else 1]
+    summary = summary_metrics(pair_counts(scored, keys), keys)
+    chosen = summary.select(*keys, "n", "accuracy", *of_class_1, "micro_f1", "macro_f1", "loss")
+    return chosen.toDF(*keys, "n", *VALIDATION_METRICS, "loss")
 
 
 def mean_loss(scored: DataFrame, class_weights: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per key the mean cross-entropy, plain and weighted by true class; null if any class lacks a weight."""
-    per_class = scored.groupBy(*keys, "label").agg(F.count("*").alias("n"), F.sum(cross_entropy()).alias("total"))
+    per_class = scored.groupBy(*keys, "label").agg(F.count("*").alias("n"), F.sum(softmax_loss()).alias("total"))
     weights = class_weights.selectExpr("map_from_entries(collect_list(struct(label, weight)))").scalar()
     weighted = per_class.withColumn("weights", weights).withColumn(
         "weight", F.expr("if(exists(map_values(weights), w -> w IS NULL), NULL, weights[label])")
@@ -108,7 +154,3 @@ def best_threshold(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     rated = candidates.withColumn("best_f1", confusion.metric("f1"))
     best = top_rows(rated, keys, [F.desc("best_f1"), F.desc("threshold")], 1)
     return best.select(*keys, "threshold", "tp", "fp", "fn", "best_f1", "default_f1")
-
-
-def _occurs(label: int) -> str:
-    return FORMULAS[f"label_{label}_occurs"]

@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpuslab.functions.logits import logit_margin, predicted_class
+from corpuslab.functions.logits import are_usable, argmax_class, logit_margin, predicted_class
 from corpuslab.operators.cleaning import with_class_label
-from corpuslab.settings import CLASSES
+from corpuslab.settings import CLASSES, N_CLASSES
 
 # Time and id in one number. A struct would order scores alike, but Spark can only aggregate those by sorting.
 _RECENCY = f"CAST(unix_micros(scored_at) AS decimal(19, 0)) * {1 << 64} + score_id"
@@ -28,29 +28,40 @@ def with_prediction(scored: DataFrame) -> DataFrame:
     return scored.where("margin IS NOT NULL").withColumn("prediction", predicted_class())
 
 
-def keep_latest(margins: DataFrame) -> DataFrame:
-    """The latest row per model and post, by ``scored_at`` and then ``score_id``, even if its margin is null.
+def usable_predictions(scores: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """The rows whose ``logits`` are usable, with their ``prediction`` and, for two classes, their ``margin``."""
+    predicted = scores.where(are_usable(n_classes)).withColumn("prediction", argmax_class())
+    return predicted.withColumn("margin", logit_margin()) if n_classes == len(CLASSES) else predicted
+
+
+def keep_latest(scores: DataFrame, values: Sequence[str] = ("margin",)) -> DataFrame:
+    """The latest row's ``values`` per model and post, by ``scored_at`` and then ``score_id``, even if they are null.
 
     This is an aggregate and not a window, so a post that was scored very many times shrinks before the shuffle.
     """
-    per_post = margins.withColumn("recency", F.expr(_RECENCY)).groupBy("model_name", "row_id")
-    of_latest = (F.max_by(name, "recency").alias(name) for name in ("score_id", "margin"))
+    per_post = scores.withColumn("recency", F.expr(_RECENCY)).groupBy("model_name", "row_id")
+    of_latest = (F.max_by(name, "recency").alias(name) for name in ("score_id", *values))
     return per_post.agg(F.max("scored_at").alias("scored_at"), *of_latest)
 
 
-def standing_predictions(scores: DataFrame) -> DataFrame:
-    """Each model's latest score of each post as ``margin`` and ``prediction``; a broken latest score gives no row."""
-    return with_prediction(keep_latest(with_margin(scores)))
+def standing_predictions(scores: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """The ``usable_predictions`` among each model's latest scores of each post; a broken latest score gives no row."""
+    # A column per class, because Spark can only aggregate arrays by sorting.
+    apart = {f"logit_{c}": F.expr(f"if(size(logits) = {n_classes}, get(logits, {c}), NULL)") for c in range(n_classes)}
+    latest = keep_latest(scores.withColumns(apart), list(apart))
+    return usable_predictions(latest.withColumn("logits", F.array(*apart)).drop(*apart), n_classes)
 
 
-def with_labels(predictions: DataFrame, posts: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """The predictions whose post is labelled 0 or 1, with that ``label`` and the post's ``columns``."""
-    return predictions.join(with_class_label(posts).select("row_id", "label", *columns), "row_id")
+def with_labels(
+    predictions: DataFrame, posts: DataFrame, columns: Sequence[str] = (), n_classes: int = N_CLASSES
+) -> DataFrame:
+    """The predictions whose post is labelled with one of the classes, with that ``label`` and its ``columns``."""
+    return predictions.join(with_class_label(posts, n_classes).select("row_id", "label", *columns), "row_id")
 
 
-def align(scores: DataFrame, posts: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def align(scores: DataFrame, posts: DataFrame, columns: Sequence[str] = (), n_classes: int = N_CLASSES) -> DataFrame:
     """The scores that a model is measured by: its ``standing_predictions`` with their labels."""
-    return with_labels(standing_predictions(scores), posts, columns)
+    return with_labels(standing_predictions(scores, n_classes), posts, columns, n_classes)
 
 
 def audit(scores: DataFrame, posts: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from corpuslab.operators.balance import ClassCounts
 from corpuslab.operators.cleaning import examples, in_languages, name_text_column
 from corpuslab.operators.frames import cached, stack
 from corpuslab.operators.ordering import with_totals_before
-from corpuslab.settings import LANGUAGES, SEED, VALIDATION_SHARE
+from corpuslab.settings import LANGUAGES, N_CLASSES, SEED, VALIDATION_SHARE
 
 TRAIN = "train"
 VALIDATION = "validation"
@@ -47,7 +47,7 @@ class Holdout:
     @classmethod
     def from_dict(cls, stored: Mapping) -> Self:
         """The inverse of ``dataclasses.asdict``."""
-        return cls(**{**stored, **{part: ClassCounts(**stored[part]) for part in (TRAIN, VALIDATION)}})
+        return cls(**{**stored, **{part: ClassCounts(tuple(stored[part]["sizes"])) for part in (TRAIN, VALIDATION)}})
 
     @property
     def total(self) -> int:
@@ -73,7 +73,13 @@ class Split:
 
     def with_generated(self, generated: DataFrame) -> Self:
         """The same split, with the usable machine-written rows added to ``train``."""
-        return replace(self, generated=examples(name_text_column(generated)).select("row_id", "text", "label"))
+        usable = examples(name_text_column(generated), self.n_classes)
+        return replace(self, generated=usable.select("row_id", "text", "label"))
+
+    @property
+    def n_classes(self) -> int:
+        """The number of classes, with any that have no rows."""
+        return len(self.holdout.train.sizes)
 
     @property
     def uses_generation(self) -> bool:
@@ -111,7 +117,8 @@ class Split:
         They come after the split, so validation holds real posts only. The class ``weight`` counts them in.
         """
         extra = self.with_generated(generated).generated.withColumn("part", F.lit(TRAIN))
-        return with_class_weight(_with_generated_rows(self.parts, extra), self.holdout.train + ClassCounts.of(extra))
+        train = self.holdout.train + ClassCounts.of(extra, self.n_classes)
+        return with_class_weight(_with_generated_rows(self.parts, extra), train)
 
 
 def _with_generated_rows(real: DataFrame, generated: DataFrame) -> DataFrame:
@@ -123,10 +130,12 @@ def with_class_weight(parts: DataFrame, train: ClassCounts) -> DataFrame:
     return parts.withColumn("weight", F.when(F.col("part") == TRAIN, train.row_weight()))
 
 
-def split_examples(posts: DataFrame, share: float = VALIDATION_SHARE, seed: int = SEED) -> Split:
+def split_examples(
+    posts: DataFrame, share: float = VALIDATION_SHARE, seed: int = SEED, n_classes: int = N_CLASSES
+) -> Split:
     """Set aside posts without a text or a usable label, and hold out exactly ``ceil(share * N)`` of the others."""
-    usable = examples(posts)
-    (holdout,) = _find_holdouts(usable, F.lit(0), 1, share, seed)
+    usable = examples(posts, n_classes)
+    (holdout,) = _find_holdouts(usable, F.lit(0), 1, share, seed, n_classes)
     return Split(usable, holdout)
 
 
@@ -150,10 +159,10 @@ def with_shuffled_ordinal(rows: DataFrame, keys: Sequence[str], n_rows: int, dra
 class _Search:
     """Narrows down one corpus's last held-out draw, from the class counts of ever finer ranges of draws."""
 
-    def __init__(self, share: float):
+    def __init__(self, share: float, n_classes: int):
         self._share = Fraction(str(share))
         self.everything: ClassCounts | None = None
-        self.held_out = ClassCounts()
+        self.held_out = ClassCounts((0,) * n_classes)
         self.last_draw: int | None = None
         self.lowest, self.highest = -(1 << _DRAW_BITS - 1), (1 << _DRAW_BITS - 1) - 1
         self.shift = _DRAW_BITS - _BITS_PER_PASS
@@ -161,7 +170,7 @@ class _Search:
 
     def narrow(self, ranges: Mapping[int, ClassCounts]) -> None:
         """Hold out whole ranges while they fit, and look into the first that does not."""
-        self.everything = self.everything or sum(ranges.values(), ClassCounts())
+        self.everything = self.everything or sum(ranges.values(), self.held_out)
         wanted = math.ceil(self._share * self.everything.total)
         for prefix, counts in sorted(ranges.items()):
             self.lowest, self.highest = prefix << self.shift, (prefix + 1 << self.shift) - 1
@@ -174,11 +183,13 @@ class _Search:
         self.done = self.held_out.total == wanted
 
 
-def _find_holdouts(usable: DataFrame, corpus: Column, n_corpora: int, share: float, seed: int) -> list[Holdout]:
+def _find_holdouts(
+    usable: DataFrame, corpus: Column, n_corpora: int, share: float, seed: int, n_classes: int = N_CLASSES
+) -> list[Holdout]:
     """The holdout of each ``corpus`` number. The posts are read once; later passes count cached draws."""
     if not 0 <= share <= 1:
         raise ValueError(f"the validation share must lie between 0 and 1, not {share}")
-    searches = [_Search(share) for _ in range(n_corpora)]
+    searches = [_Search(share, n_classes) for _ in range(n_corpora)]
     with cached(usable.select(corpus.alias("corpus"), draw(seed).alias("draw"), "label")) as draws:
         while open_searches := {number: search for number, search in enumerate(searches) if not search.done}:
             cases = " ".join(
@@ -187,10 +198,10 @@ def _find_holdouts(usable: DataFrame, corpus: Column, n_corpora: int, share: flo
                 for number, search in open_searches.items()
             )
             candidates = draws.withColumn("prefix", F.expr(f"CASE {cases} END")).where("prefix IS NOT NULL")
-            counts = candidates.groupBy("corpus", "prefix").agg(*ClassCounts.aggregates())
+            counts = candidates.groupBy("corpus", "prefix").agg(*ClassCounts.aggregates(n_classes))
             ranges = defaultdict(dict)
             for number, prefix, *sizes in counts.collect():
-                ranges[number][prefix] = ClassCounts(*sizes)
+                ranges[number][prefix] = ClassCounts(tuple(sizes))
             for number, search in open_searches.items():
                 search.narrow(ranges[number])
     return [Holdout(found.everything - found.held_out, found.held_out, found.last_draw, seed) for found in searches]

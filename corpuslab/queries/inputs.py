@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpuslab.operators.cleaning import examples, in_language
+from corpuslab.operators.cleaning import examples, in_language, labelled_by
 from corpuslab.operators.frames import literal_frame, spread
 from corpuslab.operators.splitting import Split, split_examples
-from corpuslab.settings import LANGUAGES
+from corpuslab.settings import LANGUAGES, POST_TYPES
 from corpuslab.sources.tables import load_table, load_texts
 
 
@@ -20,6 +20,12 @@ def english_split(spark: SparkSession, data_dir: str) -> Split:
     return Split(spread(examples(posts)), split_examples(posts).holdout)
 
 
+def english_post_types(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The English posts of ``table`` that have a text and a known type, labelled by that type."""
+    posts = labelled_by(in_language(load_texts(spark, data_dir, table)), "type", POST_TYPES)
+    return examples(posts, len(POST_TYPES)).select("row_id", "text", "label")
+
+
 def each_language(spark: SparkSession) -> DataFrame:
     """One row per prepared language."""
     return literal_frame(spark, zip(LANGUAGES), "language string")

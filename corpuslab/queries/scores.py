@@ -27,8 +27,12 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_counts(_aligned(spark, data_dir), _MODEL)
 
 
+def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.pair_counts(_aligned(spark, data_dir), _MODEL)
+
+
 def _step_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scores.with_prediction(scores.with_margin(with_class_label(load_table(spark, data_dir, "step_scores"))))
+    return scores.usable_predictions(with_class_label(load_table(spark, data_dir, "step_scores")))
 
 
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +49,12 @@ def audit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix of every model."""
-    return evaluation.confusion_matrix(_counts(spark, data_dir), _MODEL)
+    return evaluation.confusion_matrix(_pairs(spark, data_dir), _MODEL)
 
 
 def classification_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's precision, recall, F1 and support per class, with micro, macro and weighted averages."""
-    return evaluation.classification_report(_counts(spark, data_dir), _MODEL)
+    return evaluation.classification_report(_pairs(spark, data_dir), _MODEL)
 
 
 def f1_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,15 +16,27 @@ from corpuslab.models.stepwise import stepwise_trainer
 from corpuslab.models.store import SavedModel, weights_by_name
 from corpuslab.operators.balance import ClassCounts
 from corpuslab.operators.cleaning import examples, in_languages
+from corpuslab.operators.evaluation import classification_report, pair_counts
 from corpuslab.operators.frames import literal_frame, stack
-from corpuslab.operators.splitting import TRAIN, VALIDATION, with_class_weight
+from corpuslab.operators.splitting import TRAIN, VALIDATION, split_examples, with_class_weight
 from corpuslab.plans import evaluation, stepwise_training, training
+from corpuslab.plans.class_evaluation import evaluate_by_class
 from corpuslab.plans.experiment import Experiment
 from corpuslab.plans.workspace import Workspace
-from corpuslab.queries.inputs import english_posts, english_split
+from corpuslab.queries.inputs import english_post_types, english_posts, english_split
 from corpuslab.session import run_concurrently
+from corpuslab.settings import POST_TYPES
 from corpuslab.sources.tables import load_table, load_texts, table_path
 
+SWEPT_DESIGNS = (
+    "logistic",
+    "logistic-balanced",
+    "logistic-sparse",
+    "linear-svm-balanced",
+    "naive-bayes",
+    "forest",
+    "boosted-trees",
+)
 # More than are kept, so that a continued run has to go on rotating those of the stopped one.
 _CHECKPOINTS_PER_RUN = 6
 FINE_TUNED_CHECKPOINT = "./results/quillet-base-uncased_results/checkpoint-1000"
@@ -56,8 +68,8 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_model_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sweep the seven designs over the English split, after an id that names none and fails; one row per id."""
-    designs = {f"sweep/model-{number}": design for number, design in enumerate(DESIGNS.values(), start=1)}
+    """Sweep five linear and two tree designs over the English split, after an id that names none and fails."""
+    designs = {f"sweep/model-{number}": DESIGNS[name] for number, name in enumerate(SWEPT_DESIGNS, start=1)}
     split, workspace = english_split(spark, data_dir), Workspace.fresh(spark, "sweep")
     return training.train_sweep(split, ["sweep/unknown", *designs], workspace, designs).drop("error")
 
@@ -126,7 +138,7 @@ def fit_weighted_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame
     """The English development posts' chance of class 1 under the optimal class-weighted logistic model."""
     posts = examples(english_posts(spark, data_dir, "train_posts"))
     classes = ClassCounts.of(posts)
-    if not classes.has_both:
+    if not classes.has_several:
         return literal_frame(spark, [], "row_id bigint, label int, probability double")
     model = Workspace.fresh(spark, "optimum").model("logistic").save(fit_exact_logistic(posts, classes), TOKEN_PRESENCE)
     scored = model.score(english_posts(spark, data_dir, "dev_posts"))
@@ -190,3 +202,18 @@ def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = Experiment(workspace, corpus, designs)
     restarted.run()
     return restarted.ranking()
+
+
+def run_multiclass_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a class-weighted classifier of the four types of English post; per type its rows and validation figures."""
+    posts, workspace = english_post_types(spark, data_dir, "train_posts"), Workspace.fresh(spark, "post-types")
+    split = split_examples(posts, n_classes=len(POST_TYPES))
+    model = training.train_model(split, "post-types", workspace, DESIGNS["logistic-balanced"]).model
+    return evaluate_by_class(posts, model.path, workspace.log("post-types", "classes"), workspace.report).classes
+
+
+def post_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classification report of a naive Bayes baseline for the four types of post, on the English dev posts."""
+    weights = fit_naive_bayes(english_post_types(spark, data_dir, "train_posts"), TOKEN_COUNTS, len(POST_TYPES))
+    model = Workspace.fresh(spark, "type-baseline").model("naive-bayes").save(weights, TOKEN_COUNTS)
+    return classification_report(pair_counts(model.score(english_post_types(spark, data_dir, "dev_posts"))))

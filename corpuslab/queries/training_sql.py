@@ -23,3 +23,36 @@ SELECT *, (logit_1 > logit_0)::INT AS prediction FROM (
            (SELECT ln((count(*) FILTER (train.label = 1) + 1) / (count(*) + 2)) FROM train)
                + coalesce(sum_1, 0) AS logit_1
     FROM dev LEFT JOIN sums USING (row_id))"""
+
+_POST_TYPE = "list_position(['short post', 'forum post', 'review', 'question'], type) - 1"
+_TYPED = f"SELECT row_id, {_POST_TYPE} AS class, {TOKENS}[:256] AS tokens"
+_USABLE = "WHERE language = 'en' AND text IS NOT NULL AND class >= 0"
+POST_TYPE_REPORT = f"""
+WITH train AS ({_TYPED} FROM train_posts {_USABLE}), dev AS ({_TYPED} FROM dev_posts {_USABLE}),
+classes AS (SELECT range AS class FROM range(4)),
+occurrences AS (SELECT row_id, class, unnest(tokens) AS token FROM train),
+vocabulary AS (SELECT token FROM occurrences GROUP BY token HAVING count(DISTINCT row_id) >= 2),
+weights AS (
+    SELECT class, token, ln((count(row_id) + 1) / sum(count(row_id) + 1) OVER (PARTITION BY class)) AS weight
+    FROM (FROM vocabulary, classes) LEFT JOIN occurrences USING (token, class) GROUP BY class, token
+    UNION ALL
+    SELECT class, '[CLS]', ln((count(row_id) + 1) / sum(count(row_id) + 1) OVER ())
+    FROM classes LEFT JOIN train USING (class) GROUP BY class),
+logits AS (
+    SELECT row_id, label, class, round(sum(weight), 9) AS logit
+    FROM (SELECT row_id, class AS label, unnest(['[CLS]'] || tokens) AS token FROM dev) JOIN weights USING (token)
+    GROUP BY ALL),
+scored AS (SELECT label, first(class ORDER BY logit DESC, class) AS prediction FROM logits GROUP BY row_id, label),
+per_class AS (
+    SELECT class, count(*) FILTER (label = class) AS support, count(*) FILTER (prediction = class) AS predicted,
+           count(*) FILTER (label = prediction) AS hits, coalesce(hits / nullif(predicted, 0), 0) AS p,
+           coalesce(hits / nullif(support, 0), 0) AS r, 2 * hits / (predicted + support) AS f
+    FROM scored JOIN classes ON class IN (label, prediction) GROUP BY class),
+entries(entry, p, r, f, support) AS (
+    SELECT class::VARCHAR, p, r, f, support FROM per_class
+    UNION ALL SELECT 'micro', sum(hits) / sum(support) AS accuracy, accuracy, accuracy, sum(support) FROM per_class
+    UNION ALL SELECT 'macro', avg(p), avg(r), avg(f), sum(support) FROM per_class
+    UNION ALL SELECT 'weighted', wavg(p, support), wavg(r, support), wavg(f, support), sum(support) FROM per_class)
+SELECT entry, coalesce(p, 0) AS precision, coalesce(r, 0) AS recall, coalesce(f, 0) AS f1,
+       coalesce(support, 0)::BIGINT AS support
+FROM entries"""

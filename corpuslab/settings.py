@@ -6,6 +6,9 @@ MAIN_LANGUAGE = "en"
 
 # Label 1 marks a post that reports a side effect.
 CLASSES = (0, 1)
+N_CLASSES = len(CLASSES)
+# The kinds of post, in the order of their labels where a classifier tells these apart instead.
+POST_TYPES = ("short post", "forum post", "review", "question")
 
 # Columns of a raw corpus that describe the delivery rather than the post.
 METADATA_COLUMNS = ("id", "file_name", "origin", "type", "split")

@@ -51,6 +51,11 @@ class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs."""
 
 
+def token_weights(n_classes: int) -> Schema:
+    """``TOKEN_WEIGHTS`` for any number of classes."""
+    return {"token": "string"} | {f"weight_{label}": "double" for label in range(n_classes)}
+
+
 def ddl(schema: Schema) -> str:
     """The schema in the text form that Spark's readers take."""
     return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in schema.items())

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from corpuslab.models.encoder import TOKEN_COUNTS, TextEncoder
-from corpuslab.models.scoring import score_posts
-from corpuslab.models.store import load_model
+from corpuslab.models.encoder import TOKEN_COUNTS
+from corpuslab.models.store import SavedModel, load_model
 from corpuslab.operators.balance import label_counts, with_share
 from corpuslab.operators.cleaning import drop_metadata, in_language, in_languages, with_text
 from corpuslab.operators.frames import literal_frame, spread
@@ -115,21 +114,15 @@ class TokenCountStream(PostStream):
 
 
 class ScoringStream(StreamJob):
-    """Classifies the arriving posts of one language with a token model and stores the predictions."""
+    """Classifies the arriving posts of one language with a saved model and stores the predictions."""
 
     input_schema = RAW_POSTS
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        weights: DataFrame,
-        encoder: TextEncoder = TOKEN_COUNTS,
-        language: str = MAIN_LANGUAGE,
-    ):
+    def __init__(self, spark: SparkSession, output_dir: str, model: SavedModel, language: str = MAIN_LANGUAGE):
         super().__init__(spark, output_dir)
-        self._weights, self._encoder, self._language = weights, encoder, language
-        schema = "row_id bigint, logit_0 double, logit_1 double, prediction int"
+        self._model, self._language = model, language
+        logits = ", ".join(f"logit_{label} double" for label in range(model.n_classes))
+        schema = f"row_id bigint, {logits}, prediction int"
         self._predictions = StoredTable(spark, f"{self.output_dir}/predictions", schema)
 
     @classmethod
@@ -147,20 +140,19 @@ class ScoringStream(StreamJob):
         Raises ``FileNotFoundError`` if there is none. With ``allow_empty``, an unlisted path gives logits of 0.
         """
         if exported is None:
-            model = load_model(spark, checkpoint_path)
-            return cls(spark, output_dir, model.weights, model.encoder, language)
+            return cls(spark, output_dir, load_model(spark, checkpoint_path), language)
         weights = exported.where(F.col("path") == checkpoint_path).drop("path")
         if weights.isEmpty():
             if not allow_empty:
                 raise FileNotFoundError(f"the exported weights have no checkpoint {checkpoint_path!r}")
             log.warning("%s has no weights, so every logit will be 0", checkpoint_path)
-        return cls(spark, output_dir, weights, language=language)
+        return cls(spark, output_dir, SavedModel(checkpoint_path, checkpoint_path, weights, TOKEN_COUNTS), language)
 
     def result(self) -> DataFrame:
         return self._predictions.read()
 
     def _writer(self, arriving: DataFrame) -> DataStreamWriter:
         def score(posts: DataFrame, batch_id: int) -> None:
-            self._predictions.add(batch_id, score_posts(spread(posts), self._weights, self._encoder, []).drop("margin"))
+            self._predictions.add(batch_id, self._model.score(spread(posts), []).drop("margin"))
 
         return with_text(in_language(arriving, self._language)).select("row_id", "text").writeStream.foreachBatch(score)

@@ -7,13 +7,13 @@ import pytest
 from corpuslab.operators import evaluation
 from corpuslab.operators.balance import class_weights
 from corpuslab.operators.frames import literal_frame
-from corpuslab.operators.scores import agreement, with_prediction
+from corpuslab.operators.scores import agreement, usable_predictions
 from tests.helpers import assert_same_rows
 
 
 def scored(spark, rows):
-    margins = literal_frame(spark, [("m", *row) for row in rows], "model string, label int, margin double")
-    return with_prediction(margins)
+    logits = [("m", label, [0.0, margin]) for label, margin in rows]
+    return usable_predictions(literal_frame(spark, logits, "model string, label int, logits array<double>"))
 
 
 @pytest.fixture
@@ -23,7 +23,7 @@ def ten_rows(spark):
 
 def test_classification_report(ten_rows):
     assert_same_rows(
-        evaluation.classification_report(evaluation.confusion_counts(ten_rows)),
+        evaluation.classification_report(evaluation.pair_counts(ten_rows)),
         [
             ("0", 5 / 7, 5 / 6, 10 / 13, 6),
             ("1", 2 / 3, 1 / 2, 4 / 7, 4),
@@ -41,8 +41,9 @@ def test_validation_metrics(ten_rows, swap, precision, recall):
 
 
 def test_a_class_that_never_occurs_is_left_out_of_the_matrix_and_scores_zero(spark):
-    counts = evaluation.confusion_counts(scored(spark, [(0, 0.0), (0, -2.0)]))
-    assert_same_rows(evaluation.confusion_matrix(counts), [(0, 0, 2)])
+    rows = scored(spark, [(0, 0.0), (0, -2.0)])
+    counts = evaluation.confusion_counts(rows)
+    assert_same_rows(evaluation.confusion_matrix(evaluation.pair_counts(rows)), [(0, 0, 2)])
     assert_same_rows(evaluation.with_report_metrics(counts), [(2, 0, 0, 0, 2, *[1.0] * 5, *[0.0] * 3)])
 
 

@@ -50,6 +50,7 @@ SQL_OF_QUERY = {
     vocabulary.top_tokens_by_language_label: vocabulary_sql.TOP_AND_RARE_TOKENS,
     vocabulary.label_distinctive_tokens: vocabulary_sql.DISTINCTIVE_TOKENS,
     training.naive_bayes_scores: training_sql.NAIVE_BAYES_SCORES,
+    training.post_type_report: training_sql.POST_TYPE_REPORT,
     scores.align_predictions: scores_sql.ALIGNED_PREDICTIONS,
     scores.audit_scores: scores_sql.SCORE_AUDIT,
     scores.confusion_matrices: scores_sql.CONFUSION_MATRICES,

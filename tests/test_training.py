@@ -46,7 +46,7 @@ QUERIES = [
 
 @dataclass(frozen=True)
 class Failing(Design):
-    def _solve(self, vectors, n_rows):
+    def fit(self, training):
         raise RuntimeError("made to fail")
 
 
@@ -226,9 +226,10 @@ def test_validation_rows_do_not_shape_the_model(split, workspace):
 
 
 @pytest.mark.parametrize("rows", [[], [(0, "one class", 1), (1, "one class", 1)], [(0, "no", 0), (1, "overlap", 1)]])
-def test_every_design_gives_finite_weights_with_nothing_to_learn_from(spark, workspace, rows):
+def test_every_design_gives_a_finite_model_with_nothing_to_learn_from(spark, workspace, rows):
     for model in training.fit_models(posts_frame(spark, rows), DESIGNS, workspace).values():
-        assert np.isfinite([weights for _, *weights in rows_of(model.weights)]).all()
+        table = model.weights if model.is_token_model else model.score(posts_frame(spark, rows))
+        assert np.isfinite([values for _, *values in rows_of(table)]).all()
 
 
 def test_a_sweep_records_failures_and_keeps_finished_models(split, workspace):
