@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.llm.batches import scrambled, sorted_distinct
-from corpuslab.llm.expressions import indexes
 
 _PROBES_PER_SHARD = 1 << 19
 _PARCEL_LISTS = ("buckets", "nodes", "crowded")
@@ -71,16 +70,6 @@ class HammingIndex:
         probes = probes.withColumn("probe", F.col("chunk_number") * len(masks) + F.col("mask_number"))
         return probes.selectExpr("node", "probe", "xxhash64(probe, chunk & mask) AS bucket")
 
-    def met_before(self, left: Column, right: Column, probe: Column) -> Column:
-        """Whether two signatures agree on an earlier probe, in whose bucket the pair is dealt with."""
-        masks = self._masks()
-
-        def agree(earlier: Column) -> Column:
-            chunk = F.floor(earlier / len(masks))
-            return left[chunk].bitwiseXOR(right[chunk]).bitwiseAND(F.lit(masks)[earlier % len(masks)]) == 0
-
-        return F.exists(indexes(probe), agree)
-
     def crowded_nodes(self, signatures: DataFrame) -> DataFrame:
         """Each ``node`` that shares a bucket with another.
 

@@ -1,24 +1,25 @@
 """Group similar sets through the buckets of a Hamming index, without listing the pairs inside a bucket.
 
 A bucket may hold a third of the corpus, as near copies of one text or as texts that only share a passage. Its
-members are first compared with one pivot, which joins nearly all near copies. After that only pairs from different
+members are first compared with a pivot, which joins nearly all near copies. After that only pairs from different
 components matter. Counting the shingles that a set shares with other components rules most sets out for good, and
-what is left is compared in tiles of bounded size. No step drops a pair that could join two components.
+what is left meets by bucket in ``tiles``, where pairs are filtered and confirmed without ever being listed. No step
+drops a pair that could join two components.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpuslab.llm.components import connected_components
-from corpuslab.llm.expressions import indexes
+from corpuslab.llm.components import connected_components, least_linked
 from corpuslab.llm.hamming import HammingIndex
 from corpuslab.llm.joins import broadcast_if_small, join_side, skew_join
+from corpuslab.llm.tiles import BLOCK_NODES, TileLinks, choose_families, compare_in_tiles
 from corpuslab.sources.scratch import staged
 
-TILE_NODES = 1024
-
 
 @dataclass(frozen=True)
 class LinkSearch:
@@ -28,32 +29,43 @@ class LinkSearch:
     sets: DataFrame
     index: HammingIndex
     min_percent: int
-    tile_nodes: int = TILE_NODES
+    tile_nodes: int = BLOCK_NODES
 
     def components(self) -> DataFrame:
         """As ``connected_components``, over all links whose signatures lie within the index's radius."""
         members = staged(self._members(), "bucket-members")
         first = connected_components(self._confirmed(self._pivot_pairs(members)))
-        further = self._confirmed(self._tiled_pairs(self._contenders(members, first)))
+        if (contenders := self._contenders(members, first)).isEmpty():
+            return first
+        further = self._tiled_links(contenders)
         return first if further.isEmpty() else connected_components(first.union(further))
 
     def _members(self) -> DataFrame:
         """The nodes of each bucket that has several, with their ``pull``: how many they meet in all their buckets."""
-        members = self.index.buckets(self.signatures)
+        members = self.index.buckets(self.signatures).drop("probe")
         shared = skew_join(members, staged(members.groupBy("bucket").count().where("count > 1"), "buckets"), "bucket")
         return shared.withColumn("pull", F.sum("count").over(Window.partitionBy("node"))).drop("count")
 
     def _pivot_pairs(self, members: DataFrame) -> DataFrame:
-        """Each member with its bucket's pivot. The node with most pull is the one that the others are variants of."""
-        pivots = members.groupBy("bucket").agg(F.max_by("node", "pull").alias("other"))
-        pairs = skew_join(members, staged(pivots, "pivots"), "bucket").where("node != other")
+        """Each node with at most two of its buckets' pivots: the one that it meets most, and the one with most pull.
+
+        A bucket's pivot is its node with most pull, which is the one that the others are variants of.
+        """
+        # The fraction breaks ties alike in every bucket.
+        members = members.withColumn("pull", F.col("pull") + F.hash("node") / 2**33)
+        pivots = members.groupBy("bucket").agg(F.max_by("node", "pull").alias("other"), F.max("pull").alias("pull"))
+        met = skew_join(members.drop("pull"), staged(pivots, "pivots"), "bucket").where("node != other")
+        choices = (F.max(F.struct(name, "other"))["other"] for name in ("count", "pull"))
+        pairs = met.groupBy("node", "other", "pull").count().groupBy("node").agg(F.array(*choices).alias("others"))
+        pairs = pairs.select("node", F.explode("others").alias("other"))
         pairs = _with_both(pairs.selectExpr("greatest(node, other)", "least(node, other)").distinct(), self.signatures)
-        return pairs.where(self._is_close(F.col("left"), F.col("right"))).select("node", "other")
+        is_close = self.index.distance(F.col("left"), F.col("right")) <= self.index.radius
+        return pairs.where(is_close).select("node", "other")
 
     def _contenders(self, members: DataFrame, components: DataFrame) -> DataFrame:
         """The members of buckets that span components, but for those that cannot be linked to another component."""
         members = members.join(broadcast_if_small(components), "node", "left")
-        members = members.selectExpr("bucket", "probe", "node", "coalesce(component, node) AS component")
+        members = members.selectExpr("bucket", "node", "coalesce(component, node) AS component")
         members = staged(_spanning(members, "bucket"), "open-members")
 
         undecided = join_side(members.select("node", "component").distinct(), "undecided")
@@ -70,35 +82,18 @@ class LinkSearch:
         members = skew_join(members, smallest, "bucket").where("largest_partner >= smallest").drop("smallest")
         return staged(members, "contenders")
 
-    def _tiled_pairs(self, members: DataFrame) -> DataFrame:
-        """Compare the members outside a bucket's largest component with all others, each pair in its first bucket."""
-        parts = members.groupBy("bucket", "component").count()
-        grids = parts.groupBy("bucket").agg(
-            F.max_by("component", "count").alias("main"),
-            F.ceil((F.sum("count") - F.max("count")) / self.tile_nodes).alias("n_rows"),
-            F.ceil(F.sum("count") / self.tile_nodes).alias("n_columns"),
-        )
-        members = skew_join(members, staged(grids.where("n_rows > 0"), "grids"), "bucket")
-        members = members.join(broadcast_if_small(self.signatures), "node")
-
-        def dealt(side: DataFrame, name: str, into_one: str, into_every: str) -> DataFrame:
-            own = F.pmod(F.hash("node"), f"n_{into_one}s").cast("int").alias(into_one)
-            every = F.explode(indexes(F.col(f"n_{into_every}s"))).alias(into_every)
-            details = F.struct("node", "component", "main", "probe", "size", "largest_partner", "signature")
-            return side.select("bucket", own, every, details.alias(name))
-
-        outsiders = dealt(members.where("component != main"), "a", "row", "column")
-        tiles = outsiders.join(dealt(members, "b", "column", "row"), ["bucket", "row", "column"])
-        left, right = F.col("a.signature"), F.col("b.signature")
-        return tiles.where(
-            F.expr("b.component = b.main OR a.component < b.component")
-            & F.expr("a.size <= b.largest_partner AND b.size <= a.largest_partner")
-            & ~self.index.met_before(left, right, F.col("a.probe"))
-            & self._is_close(left, right)
-        ).select("a.node", "b.node")
-
-    def _is_close(self, left: Column, right: Column) -> Column:
-        return self.index.distance(left, right) <= self.index.radius
+    def _tiled_links(self, contenders: DataFrame) -> DataFrame:
+        """Enough confirmed links to span each tile. The largest component around is not compared with itself."""
+        nodes = staged(contenders.select("node", "component").distinct(), "contending-nodes")
+        sizes = staged(nodes.groupBy("component").agg(F.count("*").alias("pull")), "component-sizes")
+        postings = staged(skew_join(contenders, sizes, "component").withColumnRenamed("bucket", "term"), "postings")
+        founded = choose_families(postings).withColumnRenamed("family", "founder").join(nodes, "node")
+        members = skew_join(staged(founded, "founded"), nodes.toDF("founder", "family"), "founder")
+        members = staged(members.selectExpr("node", "size", "family", "family = component AS settled"), "members")
+        sets = staged(self.sets.join(broadcast_if_small(nodes), "node", "semi"), "contending-sets")
+        schema = "node bigint, other bigint"
+        links = compare_in_tiles(sets, postings, members, self.min_percent, _spanning_links, schema, self.tile_nodes)
+        return staged(links, "links")
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         p = self.min_percent
@@ -106,6 +101,12 @@ class LinkSearch:
         return staged(_with_both(pairs, self.sets).where(similar).select("node", "other"), "links")
 
 
+def _spanning_links(links: TileLinks) -> pa.Table:
+    nodes = links.members["node"].to_numpy()
+    roots = nodes[least_linked(np.array([links.left, links.right]), len(nodes))]
+    return pa.table({"node": nodes, "other": roots}).filter(nodes != roots)
+
+
 def _with_both(pairs: DataFrame, by_node: DataFrame) -> DataFrame:
     """Pairs as ``node`` and ``other``, with their values in ``by_node`` as ``left`` and ``right``."""
     pairs = staged(pairs.toDF("node", "other"), "pairs")

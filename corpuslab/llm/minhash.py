@@ -1,4 +1,4 @@
-"""Word shingles of whole texts, and their b-bit MinHash signatures (Li and König, 2010)."""
+"""The b-bit MinHash signatures of texts' word shingles (Li and König, 2010)."""
 
 import math
 from collections.abc import Iterator
@@ -6,30 +6,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
+from xxhash import xxh3_128_hexdigest
 
-from corpuslab.llm.batches import map_texts, scrambled, sorted_distinct, utf8_values
+from corpuslab.llm.batches import map_texts, scrambled, utf8_values
 from corpuslab.llm.documents import KEY_FIELD
 from corpuslab.llm.hamming import HammingIndex
+from corpuslab.llm.shingles import shingle_hashes
 
 MAX_MISS_CHANCE = 1e-4
 
-_WORD_MULTIPLIER = 0x9E3779B97F4A7C15
 _SHINGLES_AT_ONCE = 512
 
 
-def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
-    """The sorted 64-bit hashes of a text's distinct shingles; a text of fewer words, but not none, has one.
-
-    Words are parted by ASCII white space, and A to Z are lower-cased.
-    """
-    words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
-    hashes = words
-    for offset in range(1, min(shingle_words, len(words))):
-        hashes = hashes[:-1] * _WORD_MULTIPLIER + words[offset:]
-    return sorted_distinct(hashes)
-
-
 def miss_chance(index: HammingIndex, similarity: float) -> float:
     """The chance that the signatures of two sets with this Jaccard similarity lie beyond the index's radius."""
     n = index.length
@@ -72,14 +60,3 @@ def sketches(texts: DataFrame, shingle_words: int, index: HammingIndex) -> DataF
             )
 
     return map_texts(texts, sketch, f"{KEY_FIELD}, n_shingles bigint, fingerprint string, signature array<bigint>")
-
-
-def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Per ``node`` and ``text``: all of its ``shingles``."""
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_hashes(text, shingle_words).view(np.int64) for text in utf8_values(batch["text"])]
-            yield pa.record_batch({"node": batch["node"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
-
-    return map_texts(texts.select("node", "text"), collect, "node bigint, shingles array<bigint>")

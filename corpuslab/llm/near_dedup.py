@@ -1,17 +1,15 @@
 """Group documents whose sets of word shingles are nearly the same, and keep one of each group."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.llm import minhash
-from corpuslab.llm.documents import eager, keyed_texts, once_each, without
-from corpuslab.llm.joins import corpus_join, skew_join
+from corpuslab.llm.documents import eager, first_key, keyed_texts, once_each, without
+from corpuslab.llm.joins import skew_join
 from corpuslab.llm.links import LinkSearch
+from corpuslab.llm.shingles import MIN_PERCENT, SHINGLE_WORDS, check_similarity, shingle_sets
 from corpuslab.sources.scratch import staged
 
-SHINGLE_WORDS = 5
-MIN_PERCENT = 80
-
 
 @eager
 def find_near_duplicates(
@@ -28,23 +26,21 @@ def find_near_duplicates(
     an id is kept only if none in its group has one. Rows equal in id and text get equal results, and a tie between
     different texts under one id goes by their hash.
     """
-    if shingle_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("a shingle needs a word, and the similarity must be from 1 to 100 percent")
+    check_similarity(shingle_words, min_percent)
     index, texts = minhash.index_for(min_percent / 100), keyed_texts(documents)
     sketches = staged(minhash.sketches(texts, shingle_words, index), "sketches")
 
     equal_sets = sketches.where("n_shingles > 0").groupBy("fingerprint", "signature")
-    distinct = equal_sets.agg(_first("key").alias("key"), (F.count("*") > 1).alias("has_copies"))
+    distinct = equal_sets.agg(first_key().alias("key"), (F.count("*") > 1).alias("has_copies"))
     # Storing the nodes fixes their numbers against retries.
     distinct = staged(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
 
     crowded = staged(distinct.join(index.crowded_nodes(distinct), "node", "semi"), "crowded-sets")
-    their_texts = corpus_join(texts, crowded.select("key", "node"), "key").select("node", "text").distinct()
-    sets = staged(minhash.shingle_sets(their_texts, shingle_words), "shingle-sets")
+    sets = staged(shingle_sets(texts, crowded, shingle_words), "shingle-sets")
     components = LinkSearch(crowded.select("node", "signature"), sets, index, min_percent).components()
 
     grouped = crowded.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    leaders = staged(grouped.groupBy("component").agg(_first("key").alias("leader")), "leaders")
+    leaders = staged(grouped.groupBy("component").agg(first_key().alias("leader")), "leaders")
     led = distinct.join(skew_join(grouped, leaders, "component").select("node", "leader"), "node", "left")
     led = led.where("has_copies OR leader != key").select("fingerprint", F.coalesce("leader", "key").alias("leader"))
     found = skew_join(sketches, staged(led, "set-leaders"), "fingerprint", "left")
@@ -60,7 +56,3 @@ def drop_near_duplicates(
     found = find_near_duplicates(documents, shingle_words, min_percent)
     repeated = found.where("kept AND n_shingles > 0").groupBy("key").count().where("count > 1")
     return once_each(without(documents, found.where("NOT kept")), repeated)
-
-
-def _first(key: str) -> Column:
-    return F.min_by(key, F.struct(F.isnull(f"{key}.doc_id"), key))

@@ -2,12 +2,12 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpuslab.llm import links, tiles
 from corpuslab.llm.components import connected_components
 from corpuslab.llm.hamming import HammingIndex
 from corpuslab.llm.links import LinkSearch
@@ -16,38 +16,19 @@ from corpuslab.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from corpuslab.llm.queries import near_duplicate_groups
 from corpuslab.operators.frames import literal_frame
 from tests.helpers import assert_same_rows
-from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, ODD_TEXTS, documents_of, prose, with_clashing_columns, words
-
-
-def least_reachable(nodes, links) -> dict[int, int]:
-    groups = {node: {node} for node in nodes}
-    for one, other in links:
-        merged = groups[one] | groups[other]
-        groups.update(dict.fromkeys(merged, merged))
-    return {node: min(group) for node, group in groups.items()}
+from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, documents_of, prose, templated_pages, with_clashing_columns
+from tests.llm.similarity import least_reachable, mixed_texts, plain_links, plain_shingles, staged_sizes
 
 
 def plain_components(sets: dict[int, set], percent: int = 80) -> dict[int, int]:
-    def are_linked(one: set, other: set) -> bool:
-        return not one.isdisjoint(other) and 100 * len(one & other) >= percent * len(one | other)
-
-    return least_reachable(sets, (pair for pair in combinations(sets, 2) if are_linked(*map(sets.get, pair))))
+    return least_reachable(sets, plain_links(sets, percent))
 
 
 def plain_groups(texts: dict[int, str | None], size: int):
-    def shingles(text: str | None) -> set:
-        own = (text or "").encode().lower().split()
-        return {b" ".join(own[start : start + size]) for start in range(max(len(own) - size + 1, bool(own)))}
-
-    sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
+    sets = {doc_id: plain_shingles(text, size) for doc_id, text in texts.items()}
     return [(doc_id, len(sets[doc_id]), least, doc_id == least) for doc_id, least in plain_components(sets).items()]
 
 
-def edited(original: list[str], n_edits: int, chance: random.Random) -> list[str]:
-    places = set(chance.sample(range(len(original)), n_edits))
-    return [f"x{chance.randrange(3)}" if place in places else word for place, word in enumerate(original)]
-
-
 @pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(bits=1, chunk_length=24, n_chunks=2, chunk_errors=2)])
 def test_signatures_at_the_radius_meet_even_if_their_errors_are_spread_evenly(spark, index):
     chance, rows = np.random.default_rng(0), []
@@ -93,17 +74,22 @@ def test_one_bucket_full_of_unrelated_families_is_resolved_in_tiles(spark, no_br
 
 
 def test_groups_of_copies_variants_chains_and_texts_that_only_share_a_passage(spark):
-    chance, original, passage = random.Random(2), words(1, 150), words(2, 90)
-    variants = [edited(original, chance.randrange(7), chance) for _ in range(200)]
-    sharers = [passage + words(seed, chance.randrange(5, 40)) for seed in range(100, 200)]
-    drifting = [words(3, 400)[start : start + 100] for start in range(0, 300, 9)]
-    distinct = [f"w{number}" for number in range(200)]
-    at_the_threshold = [distinct[:84], distinct[:104], distinct[110:153], distinct[110:163]]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *map(" ".join, variants + sharers + drifting + at_the_threshold)]
-    texts = dict(zip(chance.sample(range(-500, 500), len(texts)), texts))
+    texts = mixed_texts()
     assert_same_rows(find_near_duplicates(documents_of(spark, texts.items())).drop("key"), plain_groups(texts, 5))
 
 
+def test_templated_pages_are_resolved_without_listing_their_pairs(spark, monkeypatch):
+    texts, sizes = dict(enumerate(templated_pages(800))), staged_sizes(monkeypatch, links, tiles)
+    expected = plain_groups(texts, 4)
+    assert not all(kept for *_, kept in expected)
+    assert_same_rows(find_near_duplicates(documents_of(spark, texts.items()), 4).drop("key"), expected)
+    assert sizes["pairs"] < 30 * 800 and sizes["links"] < 800 and 0 < sizes["routes"] < 10 * 800
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert find_near_duplicates(documents_of(spark, [])).isEmpty()
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [*ODD_ROWS, (None, None), (9, prose(3) + " more"), (None, prose(4)), (None, prose(2))]
     kept = drop_near_duplicates(with_clashing_columns(documents_of(spark, rows)))
