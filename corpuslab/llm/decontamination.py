@@ -1,26 +1,26 @@
 """Find passages of a benchmark in training documents, and remove the passages or the documents.
 
 Both sides are normalised alike: A to Z are lower-cased, and words are parted by any ASCII character but letters
-and digits. The benchmark's windows are broadcast by hash, so the corpus is scanned where it lies and only hits are
-shuffled. Everything runs in Spark's own functions.
+and digits. Only the hashes of the benchmark's windows are broadcast, so the corpus is scanned once, where it lies. The
+few windows that they propose are then verified by their wording. Everything runs in Spark's own functions.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.llm.documents import edited, keyed_texts, whole_text, without
 from corpuslab.llm.expressions import ascii_lower, except_at, indexes, let, matches
-from corpuslab.llm.joins import MAX_BROADCAST_BYTES
+from corpuslab.llm.joins import MAX_BROADCAST_BYTES, corpus_join
 from corpuslab.operators.frames import stack
-from corpuslab.operators.lookup import measured_bytes
 from corpuslab.sources.scratch import staged
 
 WINDOW_WORDS = 10
 
 # The ASCII characters that are neither letters nor digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The hash set is a blocked Bloom filter: a hash picks a slot, and six of its bits from each of these places pick a bit.
+_BIT_PLACES = (40, 46, 52, 58)
+_BYTES_PER_SLOT = 32
 
 
 def find_contamination(
@@ -28,8 +28,9 @@ def find_contamination(
 ) -> DataFrame:
     """Compare every document with the windows of ``benchmark``, a table of ``item_id`` and ``text``.
 
-    A window is ``window_words`` consecutive words of an item, or all of a shorter item. A benchmark whose windows
-    take more than ``max_bytes`` is broadcast in parts, with one scan of the corpus for each.
+    A window is ``window_words`` consecutive words of an item, or all of a shorter item. Their hash set takes at
+    most ``max_bytes``, whatever the benchmark's size. A fuller one only proposes more windows in vain: by default
+    about 3 in 100 with eight million windows.
 
     One row per document: ``key``, ``doc_id``, ``n_words``, ``hit_words`` (the places, from 0, of the words inside
     any occurrence of a window) and ``item_ids`` (sorted strings). Rows equal in id and text are one document. Null
@@ -40,9 +41,12 @@ def find_contamination(
         raise ValueError("a window needs at least one word")
     windows = staged(_benchmark_windows(benchmark, window_words), "benchmark-windows")
     lengths = sorted(windows.agg(F.collect_set("length")).first()[0]) or [window_words]
-    n_parts = max(math.ceil(measured_bytes(windows) / max_bytes), 1)
-    parts = (windows.where(F.pmod("hash", F.lit(n_parts)) == part) for part in range(n_parts))
-    hits = stack(staged(_scan(documents, part, lengths), "benchmark-hits") for part in parts)
+    scanned = staged(_scan(documents, windows, lengths, max(max_bytes // _BYTES_PER_SLOT, 1)), "proposed-windows")
+
+    by_wording = staged(windows.groupBy("wording").agg(F.collect_set("item_id").alias("item_ids")), "window-items")
+    verified = corpus_join(scanned.where("wording IS NOT NULL"), by_wording, "wording")
+    verified = verified.withColumn("hit_words", F.expr("sequence(start, start + length - 1)"))
+    hits = stack([verified, scanned.where("start = 0")])
 
     def merged(name: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
@@ -83,12 +87,15 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return rows.withColumns(described).drop("words")
 
 
-def _scan(documents: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
-    """A row for each verified hit, and one for the start of each document, which carries its number of words."""
-    by_wording = windows.groupBy("hash", "wording").agg(F.collect_set("item_id").alias("item_ids"))
-    by_hash = by_wording.groupBy("hash").agg(
-        F.map_from_entries(F.collect_list(F.struct("wording", "item_ids"))).alias("items_by_wording")
-    )
+def _slot_and_bits(n_slots: int) -> dict[str, Column]:
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {place}) & 63))" for place in _BIT_PLACES)
+    return {"slot": F.pmod("hash", F.lit(n_slots)), "bits": F.expr(bits)}
+
+
+def _scan(documents: DataFrame, windows: DataFrame, lengths: list[int], n_slots: int) -> DataFrame:
+    """Each window whose hash is in the set, with its ``wording``, and each document's first, which may have none."""
+    hash_set = windows.withColumns(_slot_and_bits(n_slots)).groupBy("slot").agg(F.bit_or("bits").alias("held"))
+    is_proposed = F.expr("held & bits = bits")
 
     start, length = F.col("start"), F.col("length")
     window = F.slice("words", start + 1, length)
@@ -98,11 +105,9 @@ def _scan(documents: DataFrame, windows: DataFrame, lengths: list[int]) -> DataF
         .withColumn("length", F.explode(F.lit(lengths)))
         .withColumn("start", F.explode(indexes(F.greatest(F.size("words") - length + 1, F.lit(1)))))
         .withColumn("hash", F.when(length <= F.size("words"), F.xxhash64(window)))
-        .join(F.broadcast(by_hash), "hash", "left")
-        .where("items_by_wording IS NOT NULL OR start = 0")
+        .withColumns(_slot_and_bits(n_slots))
+        .join(F.broadcast(hash_set), "slot", "left")
+        .where(is_proposed | (start == 0))
     )
-    # An equal hash only proposes a hit; looking up the window's own words verifies it.
-    verified = scanned.withColumn("item_ids", F.try_element_at("items_by_wording", F.array_join(window, " ")))
-    hit_words = F.when(F.col("item_ids").isNotNull(), F.sequence(start, start + length - 1))
-    n_words = F.size("words").cast("bigint")
-    return verified.select("key", n_words.alias("n_words"), hit_words.alias("hit_words"), "item_ids")
+    wording, n_words = F.when(is_proposed, F.array_join(window, " ")), F.size("words").cast("bigint")
+    return scanned.select("key", n_words.alias("n_words"), "start", "length", wording.alias("wording"))

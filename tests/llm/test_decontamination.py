@@ -8,10 +8,12 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from corpuslab.llm import decontamination
 from corpuslab.llm.decontamination import cut_contaminated_spans, drop_contaminated, find_contamination
 from corpuslab.llm.queries import benchmark_overlap
 from corpuslab.operators.frames import literal_frame
-from tests.helpers import assert_same_rows, read_rows
+from corpuslab.sources.scratch import staged
+from tests.helpers import assert_same_rows, physical_plan, read_rows
 from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, ODD_TEXTS, documents_of, prose, with_clashing_columns
 
 
@@ -47,10 +49,19 @@ def random_case() -> tuple[dict, list[tuple]]:
     return dict(enumerate([*ODD_TEXTS, *(text(chance.randrange(30)) for _ in range(150))])), [*items, (41, "ha " * 9)]
 
 
-@pytest.mark.parametrize("max_bytes", [1 << 20, 2000])
-def test_every_window_is_found_however_the_benchmark_is_divided(spark, max_bytes):
-    texts, items = random_case()
-    found = find_contamination(documents_of(spark, texts.items()), benchmark_of(spark, items), 4, max_bytes)
+@pytest.mark.parametrize("max_bytes", [1 << 20, 2000, 1])
+def test_every_window_is_found_in_one_scan_however_full_the_hash_set(spark, tmp_path, monkeypatch, max_bytes):
+    (texts, items), plans = random_case(), []
+    documents_of(spark, texts.items()).write.parquet(str(tmp_path / "corpus"))
+
+    def noted(table, name: str):
+        plans.append(physical_plan(table))
+        return staged(table, name)
+
+    monkeypatch.setattr(decontamination, "staged", noted)
+    found = find_contamination(spark.read.parquet(str(tmp_path / "corpus")), benchmark_of(spark, items), 4, max_bytes)
+    all_plans = "".join([*plans, physical_plan(found)])
+    assert all_plans.count("struct<doc_id:bigint,text:string>") == 1 and not re.search("Python|Arrow", all_plans)
     assert_same_rows(found.drop("key"), plain_overlap(texts, items, 4))
 
 
