@@ -1,5 +1,6 @@
 """Learn how far to trust voting rules without any labels (Dawid and Skene, 1979)."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -7,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
 # What is believed before any votes are seen, and how many documents that belief is worth. A bad document usually
@@ -57,7 +60,8 @@ def fit_label_model(pattern_counts: Mapping[tuple[int, ...], int], n_rules: int)
     for _ in range(_MAX_STEPS):
         previous, model = model, _improved(model, patterns)
         if math.dist(_parameters(previous), _parameters(model)) < _TOLERANCE:
-            break
+            return model
+    log.warning("the label model had not converged after %d steps", _MAX_STEPS)
     return model
 
 

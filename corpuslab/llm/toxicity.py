@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from corpuslab.llm.batches import map_texts, sorted_distinct
 from corpuslab.llm.documents import whole_text
+from corpuslab.llm.logistic import fit_logistic
 from corpuslab.sources.scratch import staged, temporary_tables
 
 THRESHOLD = 0.3
@@ -26,8 +26,6 @@ PENALTY = 1.0
 MIN_EVIDENCE = 10.83
 PRIOR_TOXIC_SHARE = 0.1
 
-_MAX_ITERATIONS = 1000
-_TOLERANCE = 1e-4
 _VECTORS_PER_TASK = 50_000
 _HASH_MULTIPLIER = 0x9E3779B97F4A7C15
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
@@ -110,10 +108,7 @@ def train_toxicity_model(
             return ToxicityModel(ngrams, buckets, ratios, math.log(share / (1 - share)))
 
         vectors = staged(_scaled_vectors(distinct, ngrams, buckets, ratios), "toxicity-vectors")
-        regression = LogisticRegression(
-            regParam=penalty / n_examples, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-        )
-        fitted = regression.fit(vectors.coalesce(math.ceil(n_examples / _VECTORS_PER_TASK)))
+        fitted = fit_logistic(vectors.coalesce(math.ceil(n_examples / _VECTORS_PER_TASK)), penalty / n_examples)
     return ToxicityModel(ngrams, buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 

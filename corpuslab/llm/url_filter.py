@@ -8,12 +8,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.llm.expressions import ascii_lower, indexes, let
+from corpuslab.llm.logistic import fit_logistic
 from corpuslab.sources.scratch import staged, temporary_tables
 
 ALLOW, BLOCK = "allow", "block"
@@ -22,12 +22,11 @@ N_BUCKETS = 1 << 16
 PENALTY = 1.0
 THRESHOLD = 0.5
 PRIOR_BLOCKED_SHARE = 0.1
+HELD_OUT_ONE_IN = 5
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _WEIGHT_UNITS = 100_000
 _WEIGHT_WIDTH = 9
-_MAX_ITERATIONS = 1000
-_TOLERANCE = 1e-4
 
 
 def url_host(url: Column) -> Column:
@@ -113,13 +112,23 @@ def train_url_model(labelled: DataFrame, n_buckets: int = N_BUCKETS, penalty: fl
             return UrlModel((0.0,), math.log(share / (1 - share)))
 
         hashing = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=n_buckets, binary=True)
-        regression = LogisticRegression(
-            regParam=penalty / n_examples, standardization=False, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-        )
-        fitted = regression.fit(hashing.transform(examples))
+        fitted = fit_logistic(hashing.transform(examples), penalty / n_examples)
     return UrlModel(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
 
+def train_and_validate(labelled: DataFrame, threshold: float = THRESHOLD) -> tuple[UrlModel, float | None]:
+    """A model of the addresses of most hosts, and its accuracy on those of the others; ``None`` if there are none.
+
+    Whole hosts are held out, by hash, because a model that has seen one page of a host knows the rest by heart.
+    """
+    with temporary_tables(labelled.sparkSession):
+        rows = staged(labelled.select("url", labelled["label"].cast("int")).where("label IN (0, 1)"), "labelled-urls")
+        is_held_out = F.pmod(F.xxhash64(url_host(rows["url"])), F.lit(HELD_OUT_ONE_IN)) == 0
+        model = train_url_model(rows.where(~is_held_out))
+        judged = judge_urls(rows.where(is_held_out), model, threshold=threshold)
+        return model, judged.selectExpr(f"avg(int((verdict = '{BLOCK}') = (label = 1)))").first()[0]
+
+
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = THRESHOLD
 ) -> DataFrame:

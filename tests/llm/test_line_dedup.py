@@ -1,8 +1,10 @@
 """Content-defined chunks, and their removal against a single pass in plain Python."""
 
 import random
+from itertools import accumulate, pairwise
 
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from corpuslab.llm.line_dedup import Chunker, remove_repeated_chunks
 from corpuslab.llm.queries import texts_without_repeated_chunks
@@ -10,11 +12,29 @@ from tests.helpers import assert_same_rows
 from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, ODD_TEXTS, documents_of, prose, with_clashing_columns, words
 
 
+def plain_chunks(lines: list[bytes], settings: Chunker) -> set[tuple[int, int]]:
+    """The first line and length of each chunk, with every window hashed afresh and every passage counted out."""
+    filled, cuts = [number for number, line in enumerate(lines) if line.strip()], [0]
+    for seen in range(1, len(filled) + 1):
+        window = reversed(filled[max(seen - settings.window, 0) : seen])
+        value = sum(xxh3_64_intdigest(lines[n]) * 1_000_003**age for age, n in enumerate(window)) % (2**61 - 1)
+        is_cut = len(filled) - seen >= settings.min_lines and value % settings.divisor == 0
+        if (is_cut or seen == len(filled)) and seen - cuts[-1] >= settings.min_lines:
+            cuts.append(seen)
+    spans = {(filled[first], filled[end - 1]) for first, end in pairwise(cuts)}
+    for place in range(len(filled) if settings.passage_words else 0):
+        for run in (filled[place:], filled[place::-1]):
+            totals = zip(run, accumulate(len(lines[number].split()) for number in run))
+            if (last := next((n for n, total in totals if total > settings.passage_words), None)) is not None:
+                spans.add((min(run[0], last), max(run[0], last)))
+    return {(first, last - first + 1) for first, last in spans}
+
+
 def removed_plainly(texts: dict[int, str | None], chunker: Chunker = Chunker()):
     seen = set()
     for doc_id, text in sorted(texts.items()):
         lines, removed = (text or "").split("\n"), set()
-        for first, count, _ in sorted(chunker.chunks((text or "").encode())):
+        for first, count in sorted(plain_chunks([line.encode() for line in lines], chunker)):
             if (content := tuple(lines[first : first + count])) in seen:
                 removed.update(range(first, first + count))
             seen.add(content)
@@ -81,3 +101,8 @@ def test_odd_rows_and_columns_pass_through(spark):
 
 def test_the_sample_corpus(spark, sample_dir, sample_texts):
     assert_same_rows(texts_without_repeated_chunks(spark, sample_dir), removed_plainly(sample_texts))
+
+
+def test_a_column_named_like_the_added_one_is_replaced(spark):
+    documents = documents_of(spark, [(1, prose(1)), (2, prose(1))]).selectExpr("*", "'old' AS n_removed_lines")
+    assert_same_rows(remove_repeated_chunks(documents), [(1, prose(1), 0), (2, "", 8)])

@@ -119,3 +119,9 @@ def test_the_sample_corpus(spark, sample_dir, sample_texts):
         listed = [":".join(map(str, span)) for span in expected]
         assert counts == [sum(span[0] == kind for span in expected) for kind in PLAIN_KINDS]
         assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest() and spans.startswith(",".join(listed))
+
+
+def test_a_column_named_like_the_added_one_is_replaced(spark):
+    # The address is made up.
+    documents = documents_of(spark, [(1, "write to a@b.test"), (2, None)])
+    assert_same_rows(find_personal_data(documents.selectExpr("*", "'old' AS spans")), find_personal_data(documents))

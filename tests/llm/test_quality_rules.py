@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from corpuslab.llm.documents import without
@@ -84,3 +85,24 @@ def test_the_sample_corpus_is_judged_as_it_is_labelled(spark, sample_dir, sample
 def test_signals_take_no_python_and_no_shuffle_and_find_the_words_once(spark, tiny_dir):
     plan = physical_plan(text_signals(spark.read.parquet(f"{tiny_dir}/documents.parquet")))
     assert not re.search("Python|Arrow|Exchange", plan) and plan.count("AS words#") == plan.count("sort_array") == 1
+
+
+def test_the_posterior_is_that_of_expectation_maximisation_over_single_documents(spark, sample_dir):
+    rows = quality_by_rules(spark, sample_dir).toPandas()
+    votes = rows.filter(like="vote_").to_numpy()
+    says_good, says_bad = votes == GOOD, votes == BAD
+    share, on_good, on_bad = 0.8, np.full(votes.shape[1], 0.98), np.full(votes.shape[1], 0.4)
+    for _ in range(1000):
+        if_good = share * (on_good**says_good * (1 - on_good) ** says_bad).prod(axis=1)
+        good = if_good / (if_good + (1 - share) * (on_bad**says_bad * (1 - on_bad) ** says_good).prod(axis=1))
+        # Every rate starts from ten imagined documents.
+        share = (good.sum() + 8) / (len(good) + 10)
+        on_good = (good @ says_good + 9.8) / (good @ (says_good | says_bad) + 10)
+        on_bad = np.maximum(((1 - good) @ says_bad + 4) / ((1 - good) @ (says_good | says_bad) + 10), 1 - on_good)
+    assert rows.quality.to_numpy() == pytest.approx(good, abs=1e-5)
+
+
+def test_a_fit_that_is_cut_short_says_so(monkeypatch, caplog):
+    monkeypatch.setattr("corpuslab.llm.label_model._MAX_STEPS", 1)
+    fit_label_model({(GOOD, BAD): 50, (BAD, BAD): 70}, n_rules=2)
+    assert "had not converged" in caplog.text

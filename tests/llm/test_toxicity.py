@@ -1,8 +1,11 @@
 """The toxicity model on held-out texts. The insults are made up."""
 
+import math
 import random
 import zlib
+from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -38,6 +41,42 @@ def test_ngrams_ignore_case_and_punctuation():
     assert [len(ngrams.buckets(text)) for text in ("", "a", "😀😀")] == [1, 3, 5]
 
 
+def plain_scorer(examples: list[tuple[str, int]]):
+    """The same model on unhashed n-grams, fitted by Newton's method."""
+
+    def ngrams(text: str) -> set[str]:
+        return {f" {text} "[at : at + n] for n in (4, 5, 6) for at in range(len(text) + 3 - n)}
+
+    clean, toxic = (Counter(n for text, label in examples if label == own for n in ngrams(text)) for own in (0, 1))
+    share, ratios = toxic.total() / (clean.total() + toxic.total()), {}
+    for ngram, both in (clean + toxic).items():
+        cells = ((toxic[ngram], share), (clean[ngram], 1 - share))
+        if sum(2 * count * math.log(count / both / chance) for count, chance in cells if count) >= 10.83:
+            ratios[ngram] = math.log((toxic[ngram] / share + 1) / (clean[ngram] / (1 - share) + 1))
+
+    def vector(text: str) -> np.ndarray:
+        held = ngrams(text)
+        return np.array([1, *(ratio * (ngram in held) for ngram, ratio in ratios.items())])
+
+    features, labels = np.array([vector(text) for text, _ in examples]), np.array([label for _, label in examples])
+    weights, penalties = np.zeros(len(ratios) + 1), np.array([0] + [1] * len(ratios))
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-features @ weights))
+        hessian = (features.T * chances * (1 - chances)) @ features + np.diag(penalties)
+        weights -= np.linalg.solve(hessian, features.T @ (chances - labels) + penalties * weights)
+    return lambda text: 1 / (1 + math.exp(-vector(text) @ weights))
+
+
+def test_scores_equal_those_of_log_count_ratios_in_plain_python(spark, monkeypatch):
+    monkeypatch.setattr("corpuslab.llm.logistic.TOLERANCE", 1e-12)
+    chance, vocabulary = random.Random(0), ["pill", "rash", "sleep", "fine", "grubwit"]
+    texts = sorted({" ".join(chance.choices(vocabulary, [4, 4, 4, 4, 1], k=6)) for _ in range(400)})
+    examples = [(text, int(chance.random() < (0.8 if "grubwit" in text else 0.1))) for text in texts]
+    scored = train_toxicity_model(examples_of(spark, examples)).score(examples_of(spark, [*examples, ("grub", 0)]))
+    rows, score = scored.collect(), plain_scorer(examples)
+    assert [row.toxicity for row in rows] == pytest.approx([score(row.text) for row in rows], abs=1e-3)
+
+
 def test_held_out_texts_are_told_apart(spark, model):
     scored = model.score(examples_of(spark, map(example, range(1000, 1300)))).toPandas()
     assert ((scored.toxicity >= THRESHOLD) == scored.label).all()
@@ -53,6 +92,7 @@ def test_an_inflected_insult_counts_at_the_end_of_a_long_text(spark, model):
 def test_odd_rows_and_columns_pass_through(spark, model):
     documents = with_clashing_columns(documents_of(spark, [*enumerate(ODD_TEXTS), *ODD_ROWS]))
     assert_same_rows(model.score(documents).where(f"toxicity BETWEEN 0 AND {THRESHOLD}").drop("toxicity"), documents)
+    assert_same_rows(model.score(documents.selectExpr("*", "'old' AS toxicity")), model.score(documents))
     assert model.score(documents.limit(0)).isEmpty()
 
 
