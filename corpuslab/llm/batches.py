@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 PORTION_BYTES = 1 << 20
@@ -14,15 +14,17 @@ ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 type Batches = Iterator[pa.RecordBatch]
 
 
-def map_texts(texts: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` over batches with at most ``PORTION_BYTES`` of ``text``, or with one row.
+def use_small_batches(spark: SparkSession) -> None:
+    """For a job's entry point: lower the size of Arrow batches from now on, unless the session has chosen one.
 
-    Spark's own batches hold 64 MB, several copies of which are alive in each task. Unless the session has chosen a
-    size for them, this lowers it.
+    Spark's own hold 64 MB, and several copies are alive in each task. Results are the same with any size.
     """
-    settings = texts.sparkSession.conf
-    if settings.get(ARROW_BATCH_SETTING, None) is None:
-        settings.set(ARROW_BATCH_SETTING, 7 * PORTION_BYTES // 4)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, 7 * PORTION_BYTES // 4)
+
+
+def map_texts(texts: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over batches with at most ``PORTION_BYTES`` of ``text``, or with one row."""
     return texts.mapInArrow(lambda batches: work(_portions(batches)), schema)
 
 

@@ -1,4 +1,4 @@
-"""Reject documents that a language model of trusted text finds far less likely than others of their language."""
+"""Reject documents that a language model of trusted text finds far less likely than unseen trusted text."""
 
 from collections.abc import Iterator
 from itertools import accumulate
@@ -10,16 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.llm.batches import map_texts
-from corpuslab.llm.documents import KEY_FIELD, eager, keyed_texts
+from corpuslab.llm.documents import KEY_FIELD, eager, keyed_texts, language, whole_text
 from corpuslab.llm.joins import corpus_join
-from corpuslab.llm.kneser_ney import KneserNeyModel, byte_ngrams, count_ngrams
+from corpuslab.llm.kneser_ney import ORDER, KneserNeyModel, byte_ngrams, count_ngrams, train_kneser_ney
 from corpuslab.sources.scratch import staged
 
 QUANTILES = (0.25, 0.75)
 FENCE = 3.0
-MIN_RATIO = 1.2
-# Quantiles closer than this ratio reflect near copies of one text rather than the spread of a language.
-MEETING_RATIO = 1.02
+MIN_RATIO = 1.1
+# One in this many trusted texts is kept from the model, to show how it scores good text that it has not seen.
+REFERENCE_ONE_IN = 5
+MIN_REFERENCE_TEXTS = 4
 # About what one long name, number or code costs, in nats.
 ALLOWANCE = 100.0
 MAX_HOT_NGRAMS = 1 << 20
@@ -29,7 +30,6 @@ _COST_UNITS = 1 << 24
 _BINS_PER_NAT = 1000
 
 
-@eager
 def perplexities(documents: DataFrame, model: KneserNeyModel, max_hot_ngrams: int = MAX_HOT_NGRAMS) -> DataFrame:
     """``key``, ``doc_id``, ``lang``, ``n_ngrams`` and ``perplexity`` per byte of each row; null for one without text.
 
@@ -37,19 +37,7 @@ def perplexities(documents: DataFrame, model: KneserNeyModel, max_hot_ngrams: in
     ``max_hot_ngrams``, would be hot keys in a join with the documents, so their costs are sent to the tasks instead.
     All others are joined. The result does not depend on where that line is drawn.
     """
-    ngrams = staged(count_ngrams(documents, model.order), "corpus-ngrams")
-    cost = F.round(-F.log("probability") * _COST_UNITS).cast("bigint").alias("cost")
-    costs = staged(model.probabilities(ngrams).join(ngrams, "ngram").select("ngram", "count", cost), "ngram-costs")
-    is_hot = F.col("count") > _highest_cold_count(costs, max_hot_ngrams)
-
-    texts = keyed_texts(documents, documents["lang"].cast("string"))
-    partial = _sum_hot_costs(texts, costs.where(is_hot), model.order)
-    partial = staged(partial.withColumn("serial", F.monotonically_increasing_id()), "document-costs")
-    cold = partial.select("serial", F.explode("cold_ngrams").alias("ngram")).join(costs.where(~is_hot), "ngram")
-    summed = partial.join(cold.groupBy("serial").agg(F.sum("cost").alias("cold_cost")), "serial", "left")
-    mean_cost = f"(hot_cost + coalesce(cold_cost, 0)) / n_ngrams / {_COST_UNITS}"
-    perplexity = f"if(n_ngrams > 1, exp({mean_cost}), NULL) AS perplexity"
-    return summed.selectExpr("key", "key.doc_id", "lang", "n_ngrams", perplexity)
+    return _scored(_marked(documents, is_reference=False), model, max_hot_ngrams).drop("is_reference")
 
 
 def language_thresholds(
@@ -58,9 +46,9 @@ def language_thresholds(
     """Per ``lang`` the ``threshold``: its upper quantile of perplexity times ``(upper / lower) ** fence``.
 
     A cut at a quantile itself (``fence=0, min_ratio=1``) drops that share of even a flawless corpus. Tukey's fence
-    beyond it drops only outliers. Near copies can bring the two quantiles within ``MEETING_RATIO`` of each other;
-    only then is the threshold raised to at least ``min_ratio`` times the upper one. The quantiles cover all distinct
-    texts and are rounded up to a tenth of a percent.
+    beyond it drops only outliers. Since few or very similar texts bring the two quantiles close together, the
+    threshold is at least ``min_ratio`` times the upper one. The quantiles cover all ``n_texts`` distinct texts and
+    are rounded up to a tenth of a percent.
     """
     bins = F.ceil(F.log("perplexity") * _BINS_PER_NAT).alias("bin")
     texts = scored.where("perplexity IS NOT NULL").select("lang", "key.text_hash", bins).distinct()
@@ -70,14 +58,14 @@ def language_thresholds(
         return F.exp(F.expr(f"percentile_disc({level}D) WITHIN GROUP (ORDER BY bin)") / _BINS_PER_NAT)
 
     lower, upper = map(quantile, quantiles)
-    floor = F.when(upper / lower < MEETING_RATIO, min_ratio).otherwise(1.0)
-    threshold = upper * F.greatest((upper / lower) ** fence, floor)
-    return texts.groupBy("lang").agg(threshold.alias("threshold"))
+    threshold = upper * F.greatest((upper / lower) ** fence, F.lit(min_ratio))
+    return texts.groupBy("lang").agg(threshold.alias("threshold"), F.count("*").alias("n_texts"))
 
 
 def judge_by_perplexity(
     documents: DataFrame,
     model: KneserNeyModel,
+    reference: DataFrame | None = None,
     quantiles: tuple[float, float] = QUANTILES,
     fence: float = FENCE,
     min_ratio: float = MIN_RATIO,
@@ -85,18 +73,58 @@ def judge_by_perplexity(
 ) -> DataFrame:
     """``perplexities`` with the ``threshold`` of each row's language, and ``kept`` for rows that do not exceed it.
 
+    Thresholds come from ``reference``, good texts that the model has not seen, so no share of junk in the corpus can
+    move them. A language with under ``MIN_REFERENCE_TEXTS`` of those falls back on the quantiles of its own documents,
+    which hold only while less than a quarter of them are junk; ``is_calibrated`` is false for its rows.
+
     A whole text may cost ``allowance`` more than the threshold permits, so one odd word cannot condemn a short one.
 
-    Rows without a language form one of their own. Null and empty texts are not kept. Equal texts of one language,
-    repeated rows among them, get the same verdict, and a tie with the threshold is kept.
+    Rows with a null ``lang``, or all if there is no such column, form a language of their own. Null and empty texts
+    are not kept. Equal texts of one language, repeated rows among them, get the same verdict, and a tie is kept.
     """
-    scored = perplexities(documents, model)
+    texts = _marked(documents, is_reference=False)
+    scored = _scored(texts if reference is None else texts.union(_marked(reference, is_reference=True)), model)
+    own, unseen = (scored.where(F.col("is_reference") == side).drop("is_reference") for side in (False, True))
+    fallback, calibrated = (language_thresholds(side, quantiles, fence, min_ratio) for side in (own, unseen))
+    calibrated = calibrated.where(F.col("n_texts") >= MIN_REFERENCE_TEXTS).withColumn("is_calibrated", F.lit(True))
+
     # Unlike ``lang`` itself, this is never null, so rows without a language find their threshold too.
     group = F.concat_ws(":", F.lit("lang"), "lang").alias("group")
-    thresholds = language_thresholds(scored, quantiles, fence, min_ratio).select(group, "threshold")
-    judged = corpus_join(scored.select("*", group), staged(thresholds, "thresholds"), "group", "left").drop("group")
+    both = calibrated.union(fallback.withColumn("is_calibrated", F.lit(False))).groupBy(group)
+    thresholds = both.agg(F.max(F.struct("is_calibrated", "threshold")).alias("best")).select("group", "best.*")
+    judged = corpus_join(own.select("*", group), staged(thresholds, "thresholds"), "group", "left")
     excess = F.col("n_ngrams") * F.log(F.col("perplexity") / F.col("threshold"))
-    return judged.withColumn("kept", F.coalesce(excess <= allowance, F.lit(False)))
+    kept = F.coalesce(excess <= allowance, F.lit(False)).alias("kept")
+    return judged.select(*own.columns, "threshold", kept, F.expr("is_calibrated IS TRUE AS is_calibrated"))
+
+
+def judge_against_trusted(documents: DataFrame, trusted: DataFrame, order: int = ORDER) -> DataFrame:
+    """``judge_by_perplexity`` with a model of most ``trusted`` texts, and the others, picked by hash, as reference."""
+    is_reference = F.pmod(F.xxhash64(whole_text(trusted)), F.lit(REFERENCE_ONE_IN)) == 0
+    model = train_kneser_ney(trusted.where(~is_reference), order)
+    return judge_by_perplexity(documents, model, trusted.where(is_reference))
+
+
+def _marked(documents: DataFrame, is_reference: bool) -> DataFrame:
+    rows = documents.withColumn("doc_id", F.lit(None)) if is_reference else documents
+    return keyed_texts(rows, language(rows), F.lit(is_reference).alias("is_reference"))
+
+
+@eager
+def _scored(texts: DataFrame, model: KneserNeyModel, max_hot_ngrams: int = MAX_HOT_NGRAMS) -> DataFrame:
+    ngrams = staged(count_ngrams(texts, model.order), "corpus-ngrams")
+    cost = F.round(-F.log("probability") * _COST_UNITS).cast("bigint").alias("cost")
+    costs = staged(model.probabilities(ngrams).join(ngrams, "ngram").select("ngram", "count", cost), "ngram-costs")
+    is_hot = F.col("count") > _highest_cold_count(costs, max_hot_ngrams)
+
+    partial = _sum_hot_costs(texts, costs.where(is_hot), model.order)
+    partial = staged(partial.withColumn("serial", F.monotonically_increasing_id()), "document-costs")
+    cold = partial.selectExpr("serial", "inline(arrays_zip(cold_ngrams, cold_counts)) AS (ngram, times)")
+    cold = cold.join(costs.where(~is_hot), "ngram").groupBy("serial").agg(F.expr("sum(times * cost) AS cold_cost"))
+    mean_cost = f"(hot_cost + coalesce(cold_cost, 0)) / n_ngrams / {_COST_UNITS}"
+    perplexity = f"if(n_ngrams > 1, exp({mean_cost}), NULL) AS perplexity"
+    summed = partial.join(cold, "serial", "left")
+    return summed.selectExpr("key", "key.doc_id", "lang", "n_ngrams", perplexity, "is_reference")
 
 
 def _highest_cold_count(ngrams: DataFrame, max_hot: int) -> int:
@@ -118,15 +146,20 @@ def _sum_hot_costs(texts: DataFrame, hot: DataFrame, order: int) -> DataFrame:
             ngrams, offsets = byte_ngrams(batch["text"], order)
             places = hot_ngrams.get_indexer(ngrams)
             cold = np.flatnonzero(places < 0)
+            # Each text lists each of its other n-grams once, with its count.
+            kinds, kind_of = np.unique(ngrams[cold], return_inverse=True)
+            owners = np.searchsorted(offsets, cold, side="right") - 1
+            cells, counts = np.unique(owners * len(kinds) + kind_of, return_counts=True)
+            bounds = np.searchsorted(cells, np.arange(len(offsets)) * len(kinds))
             yield pa.record_batch(
                 {
-                    "key": batch["key"],
-                    "lang": batch["lang"],
+                    **{name: batch[name] for name in ("key", "lang", "is_reference")},
                     "n_ngrams": np.diff(offsets),
                     "hot_cost": np.add.reduceat(costs[places], offsets[:-1]),
-                    "cold_ngrams": pa.ListArray.from_arrays(np.searchsorted(cold, offsets), ngrams[cold]),
+                    "cold_ngrams": pa.ListArray.from_arrays(bounds, kinds[cells % len(kinds)]),
+                    "cold_counts": pa.ListArray.from_arrays(bounds, counts),
                 }
             )
 
-    fields = f"{KEY_FIELD}, lang string, n_ngrams bigint, hot_cost bigint, cold_ngrams array<bigint>"
-    return map_texts(texts, add_up, fields)
+    sums = "n_ngrams bigint, hot_cost bigint, cold_ngrams array<bigint>, cold_counts array<bigint>"
+    return map_texts(texts, add_up, f"{KEY_FIELD}, lang string, is_reference boolean, {sums}")

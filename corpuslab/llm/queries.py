@@ -1,28 +1,35 @@
 """Each operator applied to a whole data folder, as a function ``(spark, data_dir) -> DataFrame``.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as Parquet. Bulky outputs are given as
-checksums, so that two runs can be compared row by row.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet. Bulky outputs are
+given as checksums, so that two runs can be compared row by row.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslab.llm import pii, toxicity
+from corpuslab.llm.batches import use_small_batches
 from corpuslab.llm.collocations import find_collocations
 from corpuslab.llm.decontamination import find_contamination
 from corpuslab.llm.jaccard_join import find_similar_documents
-from corpuslab.llm.kneser_ney import train_kneser_ney
 from corpuslab.llm.line_dedup import remove_repeated_chunks
 from corpuslab.llm.near_dedup import find_near_duplicates
 from corpuslab.llm.packing import pack_documents
-from corpuslab.llm.perplexity import judge_by_perplexity
+from corpuslab.llm.perplexity import judge_against_trusted
 from corpuslab.llm.quality_rules import judge_quality
 from corpuslab.llm.tables import labelled_texts, load_documents, load_table, trusted_texts
 from corpuslab.llm.token_files import read_token_files, write_token_files
 from corpuslab.llm.tokenizer import load_vocabulary
+from corpuslab.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_and_validate
 from corpuslab.llm.whitening import fit_whitening
 from corpuslab.sources.scratch import scratch_path
 
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
 WHITENED_COMPONENTS = 8
 # Embeddings are whitened as fixed-point numbers, whose sums are exact: this many steps to the unit, from this origin.
 FIXED_POINT_STEPS = 1024
@@ -73,8 +80,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_by_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of those labelled good, its language's threshold, and the verdict."""
     documents = load_documents(spark, data_dir)
-    model = train_kneser_ney(trusted_texts(documents, load_table(spark, data_dir, "labels")))
-    return judge_by_perplexity(documents, model).drop("key")
+    trusted = trusted_texts(documents, load_table(spark, data_dir, "labels"))
+    return judge_against_trusted(documents, trusted).drop("key")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +107,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """Each page's verdict under ``URL_RULES`` and a model of the ``labelled`` addresses, and how good that model is."""
+    model, accuracy = train_and_validate(labelled)
+    judged = judge_urls(load_table(spark, data_dir, "pages"), model, URL_RULES)
+    held_out_accuracy = F.lit(accuracy).cast("double").alias("held_out_accuracy")
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score", held_out_accuracy)
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as binary token files in the shared folder, and describe each document as read from them."""
+    use_small_batches(spark)
     folder = scratch_path(spark, "token-files")
     write_token_files(load_table(spark, data_dir, "documents"), folder, load_vocabulary(spark))
     return read_token_files(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslab.llm.batches import use_small_batches
+from corpuslab.llm.documents import language
 from corpuslab.llm.joins import corpus_join
 from corpuslab.sources import files
 from corpuslab.sources.scratch import staged
@@ -25,20 +27,24 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, dealt out to all cores if they are too few for the scan to use them."""
+    """The documents, dealt out to all cores if they are too few for the scan to use them.
+
+    Whole jobs start here, so this also calls ``use_small_batches``.
+    """
+    use_small_batches(spark)
     documents, cores = load_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
     is_small = files.total_bytes(spark, table_path(data_dir, "documents")) < cores * _SMALLEST_SPLIT_BYTES
     return documents.repartition(cores) if is_small else documents
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """The ``text`` of each document that has a value in ``column`` of ``labels``, with that value as ``label``.
+    """``text`` and ``lang`` of each document that has a value in ``column`` of ``labels``, with that as ``label``.
 
     A label that is given twice counts once; a document with two different ones appears under both.
     """
     doc_id = F.col("doc_id").cast("bigint")
     known = staged(labels.select(doc_id, labels[column].alias("label")).dropna().distinct(), "labels")
-    return corpus_join(documents.select(doc_id, "text"), known, "doc_id").drop("doc_id")
+    return corpus_join(documents.select(doc_id, "text", language(documents)), known, "doc_id").drop("doc_id")
 
 
 def trusted_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from corpuslab.llm.kneser_ney import FALLBACK_DISCOUNTS, START, estimate_discounts, train_kneser_ney
-from corpuslab.llm.perplexity import judge_by_perplexity, language_thresholds, perplexities
+from corpuslab.llm.perplexity import judge_against_trusted, judge_by_perplexity, language_thresholds, perplexities
 from corpuslab.llm.queries import quality_by_perplexity
 from corpuslab.operators.frames import literal_frame
+from corpuslab.session import run_concurrently
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents_of, junk, prose, with_clashing_columns
 
@@ -76,17 +78,18 @@ def test_each_language_has_its_own_quantiles_and_copies_count_once(spark):
     values = {"en": np.linspace(2, 4, 101), None: np.linspace(20, 90, 41)}
     rows = [({"text_hash": n}, lang, value) for lang, own in values.items() for n, value in enumerate(own)]
     scored = literal_frame(spark, rows + rows[:1] * 500, "key struct<text_hash: int>, lang string, perplexity double")
-    plain_cut = dict(language_thresholds(scored, (0.5, 0.9), fence=0, min_ratio=1).collect())
+    plain_cut = dict(language_thresholds(scored, (0.5, 0.9), fence=0, min_ratio=1).drop("n_texts").collect())
     assert plain_cut == pytest.approx({lang: np.quantile(own, 0.9) for lang, own in values.items()}, rel=2e-3)
-    assert dict(language_thresholds(scored).collect())["en"] == pytest.approx(3.5 * (3.5 / 2.5) ** 3, rel=1e-2)
+    english = language_thresholds(scored).where("lang = 'en'").first()
+    assert (english.threshold, english.n_texts) == (pytest.approx(3.5 * (3.5 / 2.5) ** 3, rel=1e-2), 101)
 
 
 def test_the_fence_gives_way_to_the_least_ratio_only_where_the_quartiles_nearly_meet(spark):
     uppers = {"equal": 3.0, "meeting": 3.015, "tight": 3.12, "wide": 3.6}
     rows = [({"text_hash": n}, lang, value) for lang, top in uppers.items() for n, value in enumerate([3.0, top] * 2)]
     scored = literal_frame(spark, rows, "key struct<text_hash: int>, lang string, perplexity double")
-    expected = {"equal": 3.0 * 1.2, "meeting": 3.015 * 1.2, "tight": 3.12 * 1.04**3, "wide": 3.6 * 1.2**3}
-    assert dict(language_thresholds(scored).collect()) == pytest.approx(expected, rel=5e-3)
+    expected = {"equal": 3.0 * 1.1, "meeting": 3.015 * 1.1, "tight": 3.12 * 1.04**3, "wide": 3.6 * 1.2**3}
+    assert dict(language_thresholds(scored).drop("n_texts").collect()) == pytest.approx(expected, rel=5e-3)
 
 
 def test_junk_and_empty_texts_go_and_unseen_clean_ones_stay(spark, model):
@@ -97,6 +100,37 @@ def test_junk_and_empty_texts_go_and_unseen_clean_ones_stay(spark, model):
     assert_same_rows(judge_by_perplexity(documents, model).select("doc_id", "kept"), expected)
 
 
+def test_verdicts_follow_the_fence_of_the_reference_even_without_a_language_column(spark, model):
+    perplexity, reference = plain_model(TRUSTED), [prose(seed, n_lines=2) for seed in range(200, 220)]
+    lower, upper = np.quantile(list(map(perplexity, reference)), [0.25, 0.75], method="inverted_cdf")
+    threshold = upper * max((upper / lower) ** 3, 1.1)
+    texts = [f"{prose(seed)} {junk(seed)[: 40 * seed]}" for seed in range(20)]
+    kept = [(len(text.encode()) + 1) * math.log(perplexity(text) / threshold) <= 100 for text in texts]
+    documents, unseen = (documents_of(spark, enumerate(own)) for own in (texts, reference))
+    rows = sorted(judge_by_perplexity(documents, model, unseen).collect())
+    assert [row.kept for row in rows] == kept and 0 < sum(kept) < 10
+    assert rows[0].threshold == pytest.approx(threshold, rel=5e-3) and rows[0].is_calibrated
+
+
+def test_junk_goes_however_common_it_is(spark, large_dir):
+    labelled = pd.read_parquet(f"{large_dir}/documents.parquet").merge(pd.read_parquet(f"{large_dir}/labels.parquet"))
+    good, bad = (labelled[labelled.quality == quality][["doc_id", "text", "lang"]] for quality in (1, 0))
+    trusted, unseen = spark.createDataFrame(good[good.doc_id % 2 == 0]), good[good.doc_id % 2 == 1]
+
+    def check(bad_share: float) -> None:
+        n_bad = min(len(bad), round(len(unseen) * bad_share / (1 - bad_share)))
+        corpus = pd.concat([bad[:n_bad], unseen[: round(n_bad / bad_share) - n_bad]])
+        rows = judge_against_trusted(spark.createDataFrame(corpus), trusted).toPandas()
+        kept_share = rows.groupby(rows.doc_id.isin(bad.doc_id)).kept.mean()
+        assert kept_share[True] <= 0.15 and kept_share[False] >= 0.98, (bad_share, kept_share.tolist())
+
+    run_concurrently(spark, check, [0.15, 0.4, 0.7])
+
+
+def test_an_empty_table_has_no_verdicts(spark, model):
+    assert judge_by_perplexity(documents_of(spark, []), model, in_language(spark, [(1, prose(1))])).isEmpty()
+
+
 def test_without_trusted_text_nothing_is_rejected(spark):
     documents = in_language(spark, enumerate([prose(0), junk(1)]))
     rows = judge_by_perplexity(documents, train_kneser_ney(documents.limit(0), order=2)).collect()

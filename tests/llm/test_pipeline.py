@@ -9,7 +9,7 @@ from corpuslab.session import run_concurrently
 from corpuslab.sources.scratch import staged
 from tests.llm.corpora import ODD_ROWS, documents_of, junk, prose, with_clashing_columns
 
-CLEAN = {doc_id: prose(doc_id) for doc_id in range(100, 140)}
+CLEAN = {doc_id: prose(doc_id) for doc_id in range(100, 140)} | {140: prose(140, n_lines=3000)}
 PASSAGE = prose(900, n_lines=5).replace("\n", " ")
 ONE_LONG_LINE = prose(901, n_lines=20).replace("\n", " ")
 PLANTED = {

@@ -3,12 +3,16 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from corpuslab.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls, train_url_model
+from corpuslab.llm import logistic
+from corpuslab.llm.queries import page_verdicts
+from corpuslab.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls, train_url_model, url_ngrams
 from corpuslab.operators.frames import literal_frame
-from tests.helpers import assert_same_rows, physical_plan
+from tests.helpers import assert_same_rows, physical_plan, read_rows
 from tests.llm.corpora import CLASHING_NAMES, with_clashing_columns, words
 
 RULES = [UrlRule(BLOCK, "test", "/"), UrlRule(ALLOW, "wiki.test", "/en/"), UrlRule(BLOCK, "i.test", "/en/abc")]
@@ -62,3 +66,32 @@ def test_without_both_classes_all_addresses_fare_alike(spark, labels, verdict):
 def test_scoring_is_a_plain_scan_of_the_addresses(spark, tiny_dir):
     judged = judge_urls(spark.read.parquet(f"{tiny_dir}/pages.parquet"), UrlModel((0.5, -0.5), 0.0), RULES)
     assert not re.search("Python|Arrow|Exchange|UDF|html", physical_plan(judged.select("page_id", "verdict")))
+
+
+def test_the_sql_score_is_that_of_the_vectors_which_the_model_was_fitted_to(spark):
+    weights = np.random.default_rng(0).normal(scale=0.2, size=512)
+    judged = judge_urls(labelled_urls(spark, 4, 50), UrlModel(tuple(weights), 0.3))
+    hashing = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=512, binary=True)
+    for row in hashing.transform(judged.withColumn("ngrams", url_ngrams(judged.host, judged.path))).collect():
+        parts = enumerate([f"^{row.host}$", f"^{row.path}$"])
+        plain = {(kind, part[i : i + n]) for kind, part in parts for n in (3, 4, 5) for i in range(len(part) - n + 1)}
+        assert len(set(row.ngrams)) == len(plain)
+        assert row.score == pytest.approx(1 / (1 + np.exp(-0.3 - row.features.dot(weights))), abs=1e-4)
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 2)
+    train_url_model(labelled_urls(spark, 1, 50))
+    assert "had not converged" in caplog.text
+
+
+def test_the_sample_pages_follow_the_rules_under_a_model_that_is_right_on_unseen_hosts(spark, sample_dir):
+    rules = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
+    urls = {page["page_id"]: page["url"] for page in read_rows(sample_dir, "pages")}
+    rows = page_verdicts(spark, sample_dir, labelled_urls(spark, 1, 600)).collect()
+    assert sorted(row.page_id for row in rows) == sorted(urls) and rows[0].held_out_accuracy > 0.97
+    for row in rows:
+        host, path = re.search("://([^/?#]*)([^?#]*)", urls[row.page_id]).groups()
+        fitting = [rule for rule in rules if re.match(rf"([^/]*\.)?{re.escape(rule)}", host + path)]
+        rule = max(fitting, key=len, default=None)
+        assert row[1:5] == (host, path, rule, rules.get(rule, BLOCK if row.score >= 0.5 else ALLOW))
