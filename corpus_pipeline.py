@@ -3,8 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 ``DATA_DIR`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Every stage works on all that the one
-before it kept, and all but the last return the columns that they are given. Each accepts nulls in any column,
-repeated rows, further columns and an empty table; its operator says what becomes of them.
+before it kept, and all but the last return the columns that they are given. Each reads texts whole, however
+long, passes further columns on whatever their names, and gives an empty table for an empty one.
 """
 
 import argparse
@@ -13,13 +13,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslab.llm.batches import use_small_batches
 from corpuslab.llm.decontamination import drop_contaminated
 from corpuslab.llm.documents import without
-from corpuslab.llm.kneser_ney import train_kneser_ney
 from corpuslab.llm.line_dedup import remove_repeated_chunks
 from corpuslab.llm.near_dedup import drop_near_duplicates
 from corpuslab.llm.packing import assemble_sequences, pack_documents
-from corpuslab.llm.perplexity import judge_by_perplexity
+from corpuslab.llm.perplexity import judge_against_trusted
 from corpuslab.llm.tables import load_documents, load_table, trusted_texts
 from corpuslab.llm.tokenizer import load_vocabulary
 from corpuslab.session import build_session
@@ -27,13 +27,21 @@ from corpuslab.sources.scratch import settled, temporary_tables
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text, and those that a model of the ones labelled good finds outlandish."""
-    model = train_kneser_ney(trusted_texts(docs, load_table(spark, sf_dir, "labels")))
-    return without(docs, judge_by_perplexity(docs, model).where("NOT kept"))
+    """Drop documents without text, and those that a model of the ones labelled good finds outlandish.
+
+    Null and empty texts go. Repeated rows share a verdict, and a null or missing ``lang`` is a language of its own.
+    """
+    use_small_batches(spark)
+    trusted = trusted_texts(docs, load_table(spark, sf_dir, "labels"))
+    return without(docs, judge_against_trusted(docs, trusted).where("NOT kept"))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated chunks of lines, bring ``n_chars`` up to date, and drop documents of which nothing is left."""
+    """Cut out repeated chunks of lines, bring ``n_chars`` up to date, and drop documents of which nothing is left.
+
+    The document with the smallest id keeps a chunk. Null and empty texts stay as they are, as do repeated rows.
+    """
+    use_small_batches(spark)
     was_cut = F.col("n_removed_lines") > 0
     cut = remove_repeated_chunks(docs).where(~was_cut | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
@@ -43,17 +51,28 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    The smallest id stays, and a null id only if there is no other. Repeated rows become one; texts without words stay.
+    """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that quote ten words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces, each with its token ids and its place in a sequence of at most 1,024."""
+    """The documents' pieces, each with its token ids and its place in a sequence of at most 1,024.
+
+    A null or empty text is just the end id, a long one is cut into pieces, and a repeated row is packed each time.
+    """
+    use_small_batches(spark)
     return pack_documents(docs, load_vocabulary(spark))
 
 
