@@ -25,7 +25,7 @@ from xxhash import xxh3_64_intdigest
 from corpuslab.llm.batches import binary_array, flat_bytes
 from corpuslab.llm.components import connected_components
 from corpuslab.llm.documents import eager, language, whole_text
-from corpuslab.llm.parcels import FAN_OUT, Shards, shards_for
+from corpuslab.llm.parcels import FAN_OUT, Shards, shards_for, summed_by_key
 from corpuslab.operators.frames import stack
 from corpuslab.sources.scratch import staged
 
@@ -113,7 +113,7 @@ def _graph_table(documents: DataFrame, order: int, min_count: int, fan_out: int)
     texts = documents.select(tag.alias("tag"), whole_text(documents).alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = shards_for(documents.sparkSession, n_bytes // _BYTES_PER_WORD)
-    shards = Shards(n_shards, _summed, partial(_shard_of, n_shards=n_shards), fan_out)
+    shards = Shards(n_shards, summed_by_key, partial(_shard_of, n_shards=n_shards), fan_out)
 
     parcels = shards.send(texts, partial(_edges_and_ends, order=order))
     for length in range(order, 1, -1):
@@ -193,15 +193,8 @@ def _flow_down(records: pa.Table, length: int, min_count: int) -> pa.Table:
     return pa.concat_tables([flow, records.filter(~is_complete | (counts >= min_count)).cast(flow.schema)])
 
 
-def _summed(records: pa.Table) -> pa.Table:
-    encoded = records["gram"].combine_chunks().dictionary_encode()
-    counts = np.zeros(len(encoded.dictionary), np.int64)
-    np.add.at(counts, encoded.indices.to_numpy(), records["count"].to_numpy())
-    return pa.table({"gram": encoded.dictionary, "count": counts})
-
-
 def _as_rows(records: pa.Table) -> pa.Table:
-    return _summed(records).cast(pa.schema({"gram": pa.binary(), "count": pa.int64()}))
+    return summed_by_key(records).cast(pa.schema({"gram": pa.binary(), "count": pa.int64()}))
 
 
 def _shard_of(records: pa.Table, n_shards: int) -> np.ndarray:

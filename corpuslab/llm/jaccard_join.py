@@ -26,7 +26,7 @@ from corpuslab.llm.batches import Batches, map_texts, scrambled, utf8_values
 from corpuslab.llm.components import connected_components, least_linked
 from corpuslab.llm.documents import KEY_FIELD, eager, first_key, keyed_texts
 from corpuslab.llm.joins import skew_join
-from corpuslab.llm.parcels import Shards, shards_for
+from corpuslab.llm.parcels import Shards, shards_for, summed_by_key
 from corpuslab.llm.shingles import MIN_PERCENT, SHINGLE_WORDS, check_similarity, shingle_hashes, shingle_sets
 from corpuslab.llm.tiles import BLOCK_NODES, TileLinks, choose_families, compare_in_tiles, with_block_count
 from corpuslab.sources.scratch import staged
@@ -134,7 +134,7 @@ class _PrefixJoin:
         n_sets, n_shingles = self.distinct_sets.selectExpr("count(*)", "coalesce(sum(size * copies), 0)").first()
         digits = len(f"{n_sets:x}") + _SPARE_OWNER_DIGITS
         owned = self.distinct_sets.withColumn("owner", F.expr(f"1 + bigint(conv(left(fingerprint, {digits}), 16, 10))"))
-        private = _count_private_shingles(self.texts, self.shingle_words, n_shingles, digits)
+        private = _count_private_shingles(self.texts, self.shingle_words, n_sets, n_shingles, digits)
         counted = owned.join(private, "owner", "left")
         # The count of an owner's mark says nothing if two sets have that mark.
         n_private = F.when(F.count("*").over(Window.partitionBy("owner")) == 1, F.col("n_private"))
@@ -221,9 +221,12 @@ def _counted(links: TileLinks) -> pa.Table:
     return pa.table({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
 
-def _count_private_shingles(texts: DataFrame, shingle_words: int, n_shingles: int, owner_digits: int) -> DataFrame:
+def _count_private_shingles(
+    texts: DataFrame, shingle_words: int, n_sets: int, n_shingles: int, owner_digits: int
+) -> DataFrame:
     """Per ``owner``, a set's shortened fingerprint: ``n_private``, at most the shingles that no other owner holds."""
     n_shards = shards_for(texts.sparkSession, n_shingles)
+    n_owner_shards = shards_for(texts.sparkSession, min(n_shingles, n_sets * n_shards))
 
     def marked(batch: pa.RecordBatch) -> pa.Table:
         sets = [shingle_hashes(text, shingle_words) for text in utf8_values(batch["text"])]
@@ -235,9 +238,10 @@ def _count_private_shingles(texts: DataFrame, shingle_words: int, n_shingles: in
         owners = records["owner"].to_numpy()
         return pa.table(list(np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)), ["owner", "n_private"])
 
-    shards = Shards(n_shards, _one_per_mark, lambda records: records["mark"].to_numpy() >> _MARK_BITS)
-    counts = shards.receive(shards.send(texts.select("text"), marked), count, "owner bigint, n_private bigint")
-    return counts.groupBy("owner").agg(F.sum("n_private").alias("n_private"))
+    by_mark = Shards(n_shards, _one_per_mark, lambda records: records["mark"].to_numpy() >> _MARK_BITS)
+    by_owner = Shards(n_owner_shards, summed_by_key, lambda records: records["owner"].to_numpy() % n_owner_shards)
+    counts = by_mark.relay(by_mark.send(texts.select("text"), marked), count, to=by_owner)
+    return by_owner.receive(counts, lambda totals: totals, "owner bigint, n_private bigint")
 
 
 def _one_per_mark(records: pa.Table) -> pa.Table:

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,14 @@ def shards_for(spark: SparkSession, n_records: int) -> int:
     return max(math.ceil(n_records / SHARD_RECORDS), spark.sparkContext.defaultParallelism)
 
 
+def summed_by_key(records: pa.Table) -> pa.Table:
+    """Merge records of a key and an integer by adding up the integers."""
+    keys = records[0].combine_chunks().dictionary_encode()
+    sums = np.zeros(len(keys.dictionary), np.int64)
+    np.add.at(sums, keys.indices.to_numpy(), records[1].to_numpy())
+    return pa.table([keys.dictionary, sums], records.column_names)
+
+
 @dataclass(frozen=True)
 class Shards:
     """Records of integers and bytes. ``merge`` leaves one per key, and ``locate`` gives each its key's shard."""
@@ -69,9 +78,9 @@ class Shards:
             parcels = self._per_address(parcels, partial(forward, hop), _PARCELS)
         return self._per_address(parcels, lambda group: work(self.merge(_unpacked(group))), schema)
 
-    def relay(self, parcels: DataFrame, work: Step) -> DataFrame:
-        """``receive`` for ``work`` that gives new records, which are sent on to their own shards."""
-        return self.receive(parcels, lambda records: self._from_this_task(work(records)), _PARCELS)
+    def relay(self, parcels: DataFrame, work: Step, to: Self | None = None) -> DataFrame:
+        """``receive`` for ``work`` that gives new records, which are sent on ``to`` other shards or to these."""
+        return self.receive(parcels, lambda records: (to or self)._from_this_task(work(records)), _PARCELS)
 
     @property
     def _n_hops(self) -> int:
