@@ -25,10 +25,11 @@ from xxhash import xxh3_128_hexdigest
 from corpuslab.llm.batches import Batches, map_texts, scrambled, utf8_values
 from corpuslab.llm.components import connected_components, least_linked
 from corpuslab.llm.documents import KEY_FIELD, eager, first_key, keyed_texts
-from corpuslab.llm.joins import skew_join
+from corpuslab.llm.joins import broadcast_if_small, skew_join
 from corpuslab.llm.parcels import Shards, shards_for, summed_by_key
 from corpuslab.llm.shingles import MIN_PERCENT, SHINGLE_WORDS, check_similarity, shingle_hashes, shingle_sets
 from corpuslab.llm.tiles import BLOCK_NODES, TileLinks, choose_families, compare_in_tiles, with_block_count
+from corpuslab.operators.lookup import find_hot_keys, salted_join, sample_for_hot_keys
 from corpuslab.sources.scratch import staged
 
 # Step 2 shortens shingles and sets to marks that collide about once in 256. A collision only keeps a node in play.
@@ -146,24 +147,27 @@ class _PrefixJoin:
     @cached_property
     def sets(self) -> DataFrame:
         """Per ``node`` its ``shingles``, ``copies`` and ``set_id``."""
-        described = self.nodes.selectExpr("node", "copies", "key.doc_id AS set_id")
-        return staged(shingle_sets(self.texts, self.nodes, self.shingle_words).join(described, "node"), "shingle-sets")
+        described = self.nodes.selectExpr("key", "node", "copies", "key.doc_id AS set_id")
+        return staged(shingle_sets(self.texts, described, self.shingle_words), "shingle-sets")
 
     @cached_property
     def prefixes(self) -> DataFrame:
         """The postings of the nodes' prefix shingles, in the order of how many nodes hold them."""
-        held = self.sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS term")
-        shared = skew_join(held, staged(held.groupBy("term").count().where("count > 1"), "frequencies"), "term")
+        held = self.sets.selectExpr("node", "explode(shingles) AS term")
+        frequencies = staged(held.groupBy("term").count().where("count > 1"), "frequencies")
+        # There are nearly as many frequencies as shingles, so they are never broadcast.
+        shared = salted_join(held, frequencies, ["term"], find_hot_keys(sample_for_hot_keys(held), ["term"]))
         from_the_end = Window.partitionBy("node").orderBy(F.desc("count"), "term")
         whole_set = from_the_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         ranked = shared.withColumns(
             {
                 "remaining": F.row_number().over(from_the_end).cast("bigint"),
                 "n_shared": F.count("*").over(whole_set),
-                # The text that the others are variants of has the commonest shingles.
-                "pull": F.sum("count").over(whole_set) / F.col("size"),
+                "total": F.sum("count").over(whole_set),
             }
         )
+        # The text that the others are variants of has the commonest shingles, and so the most pull.
+        ranked = ranked.join(self.nodes.select("node", "size"), "node").withColumn("pull", F.expr("total / size"))
         # A link needs (100 + p) * overlap >= p * (size + partner's size), and at most the remaining shingles overlap.
         p = self.min_percent
         prefixes = ranked.where(f"100 * remaining >= {p} * size").selectExpr(
@@ -200,7 +204,7 @@ class _PrefixJoin:
         founders = self.sets.join(crowded.select(F.col("family").alias("node")).distinct(), "node")
         founders = founders.join(self.prefixes.select("node", "n_shared").distinct(), "node")
         founders = staged(founders.selectExpr("node AS family", "shingles AS core", "n_shared"), "founders")
-        compared = skew_join(crowded.join(self.sets, "node"), founders, "family", same_keys=crowded)
+        compared = skew_join(self.sets.join(broadcast_if_small(crowded), "node"), founders, "family", same_keys=crowded)
         compared = compared.withColumn("overlap", F.expr("bigint(size(array_intersect(shingles, core)))"))
         close = compared.where(f"{100 + p} * (2 * overlap - n_shared) >= {2 * p} * size")
         close = close.where(f"{100 + p} * overlap >= {p} * (size + size(core))").selectExpr("node", "true AS settled")

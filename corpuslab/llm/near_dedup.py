@@ -36,7 +36,7 @@ def find_near_duplicates(
     distinct = staged(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
 
     crowded = staged(distinct.join(index.crowded_nodes(distinct), "node", "semi"), "crowded-sets")
-    sets = staged(shingle_sets(texts, crowded, shingle_words), "shingle-sets")
+    sets = staged(shingle_sets(texts, crowded.select("key", "node"), shingle_words), "shingle-sets")
     components = LinkSearch(crowded.select("node", "signature"), sets, index, min_percent).components()
 
     grouped = crowded.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))

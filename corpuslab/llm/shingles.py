@@ -35,12 +35,12 @@ def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
 
 
 def shingle_sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    """Each ``node`` of a stored table with all ``shingles`` of the text that has its ``key``."""
+    """The stored ``nodes``, each with all ``shingles`` of the text that has its ``key`` in place of that."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_hashes(text, shingle_words).view(np.int64) for text in utf8_values(batch["text"])]
-            yield pa.record_batch({"node": batch["node"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
+            yield batch.drop_columns("text").append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
 
-    their_texts = corpus_join(texts, nodes.select("key", "node"), "key").select("node", "text").distinct()
-    return map_texts(their_texts, collect, "node bigint, shingles array<bigint>")
+    their_texts = corpus_join(texts, nodes, "key").drop("key").distinct()
+    return map_texts(their_texts, collect, f"{their_texts.drop('text').schema.toDDL()}, shingles array<bigint>")
