@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from corpuslab.llm.expressions import ascii_lower, indexes, let
 from corpuslab.llm.logistic import fit_logistic
+from corpuslab.session import run_concurrently
 from corpuslab.sources.scratch import staged, temporary_tables
 
 ALLOW, BLOCK = "allow", "block"
@@ -117,15 +118,15 @@ def train_url_model(labelled: DataFrame, n_buckets: int = N_BUCKETS, penalty: fl
 
 
 def train_and_validate(labelled: DataFrame, threshold: float = THRESHOLD) -> tuple[UrlModel, float | None]:
-    """A model of the addresses of most hosts, and its accuracy on those of the others; ``None`` if there are none.
+    """The model of all addresses, and how often a second one is right on hosts that it was not shown, if any.
 
     Whole hosts are held out, by hash, because a model that has seen one page of a host knows the rest by heart.
     """
     with temporary_tables(labelled.sparkSession):
         rows = staged(labelled.select("url", labelled["label"].cast("int")).where("label IN (0, 1)"), "labelled-urls")
         is_held_out = F.pmod(F.xxhash64(url_host(rows["url"])), F.lit(HELD_OUT_ONE_IN)) == 0
-        model = train_url_model(rows.where(~is_held_out))
-        judged = judge_urls(rows.where(is_held_out), model, threshold=threshold)
+        model, trial = run_concurrently(rows.sparkSession, train_url_model, [rows, rows.where(~is_held_out)])
+        judged = judge_urls(rows.where(is_held_out), trial, threshold=threshold)
         return model, judged.selectExpr(f"avg(int((verdict = '{BLOCK}') = (label = 1)))").first()[0]
 
 
