@@ -117,10 +117,10 @@ class Shards:
 
 
 def _compressed(records: pa.Table) -> bytes:
-    encodings = {
-        field.name: "DELTA_BINARY_PACKED" if pa.types.is_integer(field.type) else "DELTA_LENGTH_BYTE_ARRAY"
-        for field in records.schema
-    }
+    # Sorted byte strings share their beginnings with their neighbours, which the encoding leaves out.
+    strings = [field.name for field in records.schema if not pa.types.is_integer(field.type)]
+    records = records.sort_by(strings[0]) if strings else records
+    encodings = dict.fromkeys(records.column_names, "DELTA_BINARY_PACKED") | dict.fromkeys(strings, "DELTA_BYTE_ARRAY")
     sink, bare = pa.BufferOutputStream(), {"use_dictionary": False, "write_statistics": False, "store_schema": False}
     pq.write_table(records, sink, compression="zstd", column_encoding=encodings, **bare)
     return sink.getvalue().to_pybytes()
