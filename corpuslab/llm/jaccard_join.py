@@ -25,11 +25,10 @@ from xxhash import xxh3_128_hexdigest
 from corpuslab.llm.batches import Batches, map_texts, scrambled, utf8_values
 from corpuslab.llm.components import connected_components, least_linked
 from corpuslab.llm.documents import KEY_FIELD, eager, first_key, keyed_texts
-from corpuslab.llm.joins import broadcast_if_small, skew_join
+from corpuslab.llm.joins import broadcast_if_small, join_to_counts, skew_join
 from corpuslab.llm.parcels import Shards, shards_for, summed_by_key
 from corpuslab.llm.shingles import MIN_PERCENT, SHINGLE_WORDS, check_similarity, shingle_hashes, shingle_sets
 from corpuslab.llm.tiles import BLOCK_NODES, TileLinks, choose_families, compare_in_tiles, with_block_count
-from corpuslab.operators.lookup import find_hot_keys, salted_join, sample_for_hot_keys
 from corpuslab.sources.scratch import staged
 
 # Step 2 shortens shingles and sets to marks that collide about once in 256. A collision only keeps a node in play.
@@ -155,8 +154,7 @@ class _PrefixJoin:
         """The postings of the nodes' prefix shingles, in the order of how many nodes hold them."""
         held = self.sets.selectExpr("node", "explode(shingles) AS term")
         frequencies = staged(held.groupBy("term").count().where("count > 1"), "frequencies")
-        # There are nearly as many frequencies as shingles, so they are never broadcast.
-        shared = salted_join(held, frequencies, ["term"], find_hot_keys(sample_for_hot_keys(held), ["term"]))
+        shared = join_to_counts(held, frequencies, "term")
         from_the_end = Window.partitionBy("node").orderBy(F.desc("count"), "term")
         whole_set = from_the_end.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         ranked = shared.withColumns(

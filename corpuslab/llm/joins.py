@@ -47,5 +47,21 @@ def corpus_join(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner"
     return skew_join(rows, stored, key, how, deal_by=F.spark_partition_id())
 
 
+def join_to_counts(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` by shuffle to the stored ``count`` of their integer ``key``, of which there are nearly as many.
+
+    The counts say exactly which keys have more than a task's share of the rows, and those are salted. There cannot be
+    more of them than there are tasks.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max((counts.agg(F.sum("count")).first()[0] or 0) / n_tasks, 1)
+    hot = counts.where(F.col("count") > share).groupBy(F.ceil(F.log2(F.col("count") / share))).agg(F.collect_list(key))
+    tiers = (F.when(F.expr(f"{key} IN ({', '.join(map(str, keys))})"), 1 << bits) for bits, keys in hot.collect())
+    slices = F.coalesce(*tiers, F.lit(1))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
+    copies = counts.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
 def _is_small(stored: DataFrame) -> bool:
     return measured_bytes(stored) <= min(broadcast_limit(stored.sparkSession), MAX_BROADCAST_BYTES)

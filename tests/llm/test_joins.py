@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corpuslab.llm.joins import skew_join
+from corpuslab.llm.joins import join_to_counts, skew_join
 from tests.helpers import assert_same_rows, physical_plan, session_settings
 
 
@@ -31,3 +31,12 @@ def test_a_hot_key_is_spread_without_adaptive_execution(spark, no_broadcasts):
         joined = skew_join(skewed_rows(spark, 90_000), even_buckets(spark), "bucket", "left")
         per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 90_000 and max(per_task) < 9000
+
+
+def test_counts_tell_which_keys_to_spread(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, -7, if(id % 3 = 0, 9, id)) AS key")
+    counts = rows.groupBy("key").count()
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        joined = join_to_counts(rows, counts, "key")
+        assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 5000
+        assert_same_rows(joined, rows.join(counts, "key"))
