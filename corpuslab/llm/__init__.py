@@ -5,6 +5,7 @@ Operators take a table of documents with an integer ``doc_id`` and a ``text``. T
 * A null text reads as an empty one, and an empty table gives an empty result.
 * Texts are read whole, however long. One text must fit in a task.
 * Ids may be null or repeated. Rows are told apart by id and text together, which reports carry as ``key``.
+* Operators that work by language read ``lang``; a table without it is one of null languages.
 * Other columns are never read, whatever their names. Operators that return the input's rows pass them on, but for
   one that is named like a column that the operator adds, which is replaced.
 """
