@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 PORTION_BYTES = 1 << 20
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-type Batches = Iterator[pa.RecordBatch]
+# Not a ``type`` statement: that would be pickled by reference, and executors may have no copy of this package.
+Batches = Iterator[pa.RecordBatch]
 
 
 def use_small_batches(spark: SparkSession) -> None:

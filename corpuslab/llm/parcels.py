@@ -28,7 +28,7 @@ FAN_OUT = 1 << 12
 _SHARDS_PER_TASK = 4
 _PARCELS = "address bigint, records binary"
 
-type Step = Callable[[pa.Table], pa.Table]
+Step = Callable[[pa.Table], pa.Table]
 
 
 def shards_for(spark: SparkSession, n_records: int) -> int:
