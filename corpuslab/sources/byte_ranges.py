@@ -128,6 +128,12 @@ def read_pieces(reader: RangeReader, plan: DataFrame, n_bytes: int) -> DataFrame
     return pieces.withColumn("content", F.expr("make_valid_utf8(string(content))"))
 
 
+def read_one_header(reader: RangeReader, plan: DataFrame) -> DataFrame:
+    """The header of any one of the planned files as ``content``; no row if none has one."""
+    bare = plan.where("header_end > 0").limit(1).selectExpr("path", "0L AS start", "0L AS end", "header_end")
+    return read_pieces(reader, bare, n_bytes=0).select("content")
+
+
 def _codec(path: str) -> str | None:
     return CODECS.get(path.rpartition(".")[2]) if "." in path else None
 

@@ -23,7 +23,7 @@ from corpuslab.operators.frames import spread, stack
 from corpuslab.operators.lookup import lookup
 from corpuslab.settings import RAW_COLUMNS
 from corpuslab.sources import files, schemas
-from corpuslab.sources.byte_ranges import CODECS, RANGE_BYTES, RangeReader, plan_pieces, read_pieces
+from corpuslab.sources.byte_ranges import CODECS, RANGE_BYTES, RangeReader, plan_pieces, read_one_header, read_pieces
 from corpuslab.sources.csv_format import whole_number, with_nulls
 from corpuslab.sources.large_files import LINES_PER_BLOCK, cut_into_pieces
 from corpuslab.sources.scratch import staged
@@ -48,12 +48,13 @@ _PRECEDENCE = "find_in_set(status, 'missing_columns,extra_columns,open_quote,too
 class Deliveries:
     """CSV files that must all have ``columns``. Each of the ``pieces`` is a file, or part of one below its header.
 
-    ``counts`` has the ``path`` and ``n_records`` of each piece, and costs far less than parsing. If ``exact``, a file
-    with further columns is rejected too, as "extra_columns".
+    Two tables cost far less than parsing: ``counts`` has each piece's ``path`` and ``n_records``, and the ``content``
+    of ``openings`` starts with a header. If ``exact``, a file with further columns is rejected as "extra_columns".
     """
 
     pieces: DataFrame
     counts: DataFrame
+    openings: DataFrame
     columns: Sequence[str] = RAW_COLUMNS
     exact: bool = False
 
@@ -62,7 +63,7 @@ class Deliveries:
         """Deliveries from any DataFrame ``(path, content)``."""
         pieces = contents.selectExpr("path", "content", *(f"{value} AS {name}" for name, value in _CONTEXT.items()))
         n_records = F.greatest(F.size(csv_records("content")) - 1, F.lit(0)).cast("bigint")
-        return cls(pieces, contents.select("path", n_records.alias("n_records")), columns)
+        return cls(pieces, contents.select("path", n_records.alias("n_records")), contents.select("content"), columns)
 
     def verdicts(self) -> DataFrame:
         """One row per file: its ``status``, its ``missing_columns`` and, if usable, its records and short records.
@@ -130,8 +131,9 @@ def read_deliveries(
     else:
         parts = list(_read_folder(spark, path, pattern, whole_file_bytes, lines_per_block, range_bytes))
     if exact := columns is None:
-        columns = next(filter(None, (_any_header(part.pieces) for part in parts)), [])
-    return Deliveries(stack(part.pieces for part in parts), stack(part.counts for part in parts), columns, exact)
+        columns = next(filter(None, (_any_header(part.openings) for part in parts)), [])
+    tables = zip(*((part.pieces, part.counts, part.openings) for part in parts))
+    return Deliveries(*map(stack, tables), columns, exact)
 
 
 def stage_deliveries(
@@ -240,8 +242,8 @@ def _read_folder(
     yield Deliveries.of_whole_files(small)
     if n_bytes:
         plan = plan_pieces(reader, found.where(by_range).select(name, size.alias("size")), n_bytes)
-        pieces = read_pieces(reader, plan.drop("n_records"), n_bytes)
-        yield Deliveries(pieces.select("path", "content", *_CONTEXT), plan.select("path", "n_records"))
+        pieces = read_pieces(reader, plan, n_bytes).select("path", "content", *_CONTEXT)
+        yield Deliveries(pieces, plan.select("path", "n_records"), read_one_header(reader, plan))
     if n_by_line:
         text = spark.read.options(**chosen).text(path, lineSep="\n")
         lines = text.where(by_line).select(
@@ -320,4 +322,4 @@ def _of_lines(lines: DataFrame, lines_per_block: int) -> Deliveries:
     )
     context = staged(context, "csv-context")
     described = lookup(pieces, context, ["path", "piece"]).select("path", "content", *_CONTEXT)
-    return Deliveries(described, context.select("path", "n_records"))
+    return Deliveries(described, context.select("path", "n_records"), pieces.select("content"))

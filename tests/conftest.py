@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import chdir
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
@@ -37,7 +38,9 @@ SESSION_SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     shared = str(tmp_path_factory.mktemp("shared"))
-    session = build_session("local[*]", SESSION_SETTINGS | {"spark.checkpoint.dir": shared})
+    # Workers that start elsewhere cannot import the package, just like those of a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", SESSION_SETTINGS | {"spark.checkpoint.dir": shared})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
