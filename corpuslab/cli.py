@@ -14,6 +14,7 @@ from corpuslab.functions.names import RESULTS_ROOT
 from corpuslab.models.designs import DEFAULT_DESIGN, DESIGNS, find_design
 from corpuslab.models.encoder import TOKEN_COUNTS
 from corpuslab.models.schedule import Schedule
+from corpuslab.models.scoring import classes_of
 from corpuslab.models.store import load_model
 from corpuslab.operators import leaderboard
 from corpuslab.operators.cleaning import TextTransform, examples, transform_texts
@@ -57,7 +58,7 @@ _ARGUMENTS = {
     "deliveries": {"help": "a folder of CSV files, or a Parquet table (path, content)"},
     "corpus": {"help": "a Parquet or CSV file or folder of posts"},
     "dev_corpus": {"help": "further posts that are only measured"},
-    "exported": {"help": "a table (path, token, weight_0, weight_1) of saved checkpoints"},
+    "exported": {"help": "a table (path, token, weight_0, weight_1, ...) of saved checkpoints"},
     "model_ids": {"nargs": "+", "metavar": "model_id"},
     "arrivals": {"help": "the folder that Parquet files arrive in"},
     "output": {"help": "the folder to write to"},
@@ -89,7 +90,7 @@ _ARGUMENTS = {
     "--save-every": {"type": int, "default": Schedule.save_every, "metavar": "STEPS"},
     "--generated": {"metavar": "PATH", "help": "machine-written examples to add to the training rows"},
     "--transform": {"metavar": "SQL", "help": 'rewrite the texts first, for example "lower(text)"'},
-    "--balanced": {"action": "store_true", "help": "weigh the loss so that both classes count the same"},
+    "--balanced": {"action": "store_true", "help": "weigh the loss so that all classes count the same"},
     "--encoder": {"help": "the saved text encoder, if it is not beside the checkpoint"},
     "--held-out": {"action": "store_true", "help": "the corpus is the training corpus; use its validation rows"},
     "--step": {"type": int, "default": EVALUATION_STEP},
@@ -125,8 +126,8 @@ def _labelled(spark: SparkSession, args: argparse.Namespace, path: str | None =
     return transform_texts(posts, _transform(args))
 
 
-def _split(spark: SparkSession, args: argparse.Namespace) -> Split:
-    split = split_examples(_labelled(spark, args), n_classes=getattr(args, "classes", N_CLASSES))
+def _split(spark: SparkSession, args: argparse.Namespace, n_classes: int = N_CLASSES) -> Split:
+    split = split_examples(_labelled(spark, args), n_classes=getattr(args, "classes", n_classes))
     if not args.generated:
         return split
     return split.with_generated(transform_texts(read_table(spark, args.generated, LABELLED_TEXTS), _transform(args)))
@@ -184,14 +185,14 @@ def _train(spark, args):
     return training.train_model(split, args.model or args.design, workspace, DESIGNS[args.design]).metrics
 
 
-@_command("train-stepwise", *_STEPWISE, "--save-every")
+@_command("train-stepwise", *_STEPWISE, "--save-every", "--classes")
 def _train_stepwise(spark, args):
     """Train a classifier in batches, continuing a stopped run, and add its last checkpoints to the report."""
     split, workspace, schedule = _split(spark, args), Workspace(spark, args.workspace), _schedule(args)
     return stepwise_training.train_on_schedule(split, args.model or "stepwise", workspace, schedule).orderBy("step")
 
 
-@_command("curve", *_STEPWISE)
+@_command("curve", *_STEPWISE, "--classes")
 def _curve(spark, args):
     """Train a classifier in batches, and show its losses and validation metrics after each epoch."""
     split, workspace = _split(spark, args), Workspace(spark, args.workspace)
@@ -209,7 +210,7 @@ def _fine_tune(spark, args):
     else:
         start = load_model(spark, args.checkpoint, args.encoder)
         weights, encoder = start.weights, start.encoder
-    split, workspace = _split(spark, args), Workspace(spark, args.workspace)
+    split, workspace = _split(spark, args, len(classes_of(weights))), Workspace(spark, args.workspace)
     schedule = _schedule(args, stepwise_training.FINE_TUNING)
     return stepwise_training.fine_tune(split, args.model or "fine-tuned", weights, workspace, schedule, encoder)
 
@@ -218,7 +219,8 @@ def _fine_tune(spark, args):
 def _continue(spark, args):
     """Train several models on from their newest exported checkpoints, and show their losses before and after."""
     exported = read_table(spark, args.exported, TABLES["checkpoint_weights"])
-    train, dev = (examples(_labelled(spark, args, path)) for path in (args.corpus, args.dev_corpus))
+    n_classes = len(classes_of(exported))
+    train, dev = (examples(_labelled(spark, args, path), n_classes) for path in (args.corpus, args.dev_corpus))
     workspace, schedule = Workspace(spark, args.workspace), _schedule(args, stepwise_training.FURTHER_TRAINING)
     return stepwise_training.continue_models(
         args.model_ids, exported, train, dev, workspace, schedule, results_dir=args.root

@@ -1,6 +1,5 @@
 """Class balance, and the weights that even it out."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -52,11 +51,6 @@ class ClassCounts:
         """Whether there is anything to tell apart."""
         return len(self.present) > 1
 
-    @property
-    def log_odds(self) -> float:
-        """The smoothed margin of class 1 over class 0 under a model that knows only their sizes."""
-        return math.log((self.sizes[1] + 1) / (self.sizes[0] + 1))
-
     def class_size(self) -> Column:
         """The number of examples with a row's ``label``."""
         return F.expr(f"get(array({', '.join(f'{size}L' for size in self.sizes)}), label)")
