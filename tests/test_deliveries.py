@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -141,6 +142,17 @@ def test_compressed_deliveries_get_their_verdict_too(spark, tmp_path):
     assert_same_rows(deliveries.rows(), expected_rows(contents))
 
 
+def test_archives_that_were_written_in_several_parts_are_read_to_their_end(spark, tmp_path):
+    content = HEADER + "".join(f'\n{row},,,,,en,"two\nlines",1' for row in range(20))
+    codecs = {"a.csv.gz": "gzip", "b.csv.bz2": "bz2", "c.csv.zst": "zstd"}
+    for name, codec in codecs.items():
+        for start in range(0, len(content), 100):
+            with pa.CompressedOutputStream(open(tmp_path / name, "ab"), codec) as part:
+                part.write(content[start : start + 100].encode())
+    deliveries = read_deliveries(spark, str(tmp_path), range_bytes=70)
+    assert_same_rows(deliveries.rows(), expected_rows(dict.fromkeys(codecs, content)))
+
+
 def test_unpacking_refuses_a_path_that_leaves_the_folder(spark, tmp_path):
     packed = literal_frame(spark, [("data/../../escaped.csv", "")], "path string, content string")
     with pytest.raises(PythonException, match="relative path"):
