@@ -11,6 +11,7 @@ import pytest
 
 from corpuslab.llm.queries import toxicity_scores
 from corpuslab.llm.toxicity import THRESHOLD, CharacterNgrams, train_toxicity_model
+from corpuslab.llm.toxicity_tuning import Settings, Trial, cross_validate
 from corpuslab.operators.frames import literal_frame
 from tests.helpers import assert_same_rows, roc_area
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents_of, prose, with_clashing_columns, words
@@ -102,6 +103,14 @@ def test_with_nothing_to_learn_every_text_gets_the_toxic_share(spark, rows, shar
     assert [row.toxicity for row in scored.collect()] == pytest.approx([share] * 2)
 
 
+def test_cross_validation_puts_first_the_settings_that_learn(spark):
+    deaf, examples = Settings(min_evidence=1e9), examples_of(spark, [*map(example, range(300)), (None, 0), ("y", 2)])
+    best, worst = cross_validate(examples, [deaf, Settings()], n_folds=2)
+    assert (best.settings, worst.settings) == (Settings(), deaf) and best.f1 > 0.9 and worst.f1 == 0
+    assert best.loss < worst.loss == pytest.approx(-0.2 * math.log(0.2) - 0.8 * math.log(0.8), abs=0.05)
+    assert cross_validate(examples.limit(0), [deaf], n_folds=2) == [Trial(deaf, 0, 0)]
+
+
 def test_held_out_documents_of_the_largest_sample(spark, large_dir):
     rows = toxicity_scores(spark, large_dir).toPandas()
     assert rows.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in rows.doc_id]
