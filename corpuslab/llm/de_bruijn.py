@@ -3,7 +3,8 @@
 Texts are cut into pieces at punctuation and line breaks. A run of ``order`` words is an edge from the node of its
 leading words to that of its trailing words, and weighs as much as it occurs. Only edges and the ends of pieces are
 counted in the text. Every occurrence of a node either leaves by an edge or ends a piece, so its count is its outflow
-plus those ends, and each shorter length follows from the one above in the same way.
+plus those ends, and each shorter length follows from the one above in the same way. The edges are shuffled once, to
+the shard of their leading words, where all of that flow is summed.
 
 A node that is only ever entered by one edge and left by one other is unary. Paths through such nodes are compacted,
 so a passage that many documents repeat is one row.
@@ -20,11 +21,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from corpuslab.llm.batches import binary_array, flat_bytes
 from corpuslab.llm.components import connected_components
 from corpuslab.llm.documents import eager, language, whole_text
+from corpuslab.llm.gram_shards import SAMPLE_SHARE, GramShards, gram_hashes, leading_words, plan_shards
 from corpuslab.llm.parcels import FAN_OUT, Shards, shards_for, summed_by_key
 from corpuslab.operators.frames import stack
 from corpuslab.sources.scratch import staged
@@ -94,32 +95,40 @@ class PhraseGraph:
 
 
 def build_phrase_graph(
-    documents: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT, fan_out: int = FAN_OUT
+    documents: DataFrame,
+    order: int = ORDER,
+    min_count: int = MIN_COUNT,
+    fan_out: int = FAN_OUT,
+    sample_share: float = SAMPLE_SHARE,
 ) -> PhraseGraph:
     """The graph of all whole texts, per ``lang``, with A to Z in lower case.
 
     Edges and nodes that occur under ``min_count`` times are left out, but only after their flow has been counted.
     Words are compared as bytes, never by hash, so all counts are exact. Repeated rows count each time. A null or
-    missing ``lang`` is "und", and null and empty texts add nothing.
+    missing ``lang`` is "und", and null and empty texts add nothing. ``fan_out`` and ``sample_share`` (see ``parcels``
+    and ``gram_shards``) only spread the work.
     """
     if order < 2 or min_count < 1:
         raise ValueError("an edge needs two words, and the least count must be positive")
-    return PhraseGraph(order, _graph_table(documents, order, min_count, fan_out))
+    return PhraseGraph(order, _graph_table(documents, order, min_count, fan_out, sample_share))
 
 
 @eager
-def _graph_table(documents: DataFrame, order: int, min_count: int, fan_out: int) -> DataFrame:
+def _graph_table(documents: DataFrame, order: int, min_count: int, fan_out: int, sample_share: float) -> DataFrame:
     tag = F.hex(F.coalesce(language(documents), F.lit(UNKNOWN_LANGUAGE)))
     texts = documents.select(tag.alias("tag"), whole_text(documents).alias("text"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = shards_for(documents.sparkSession, n_bytes // _BYTES_PER_WORD)
-    shards = Shards(n_shards, summed_by_key, partial(_shard_of, n_shards=n_shards), fan_out)
-
-    parcels = shards.send(texts, partial(_edges_and_ends, order=order))
-    for length in range(order, 1, -1):
-        parcels = shards.relay(parcels, partial(_flow_down, length=length, min_count=min_count))
-    found = shards.receive(parcels, lambda rest: _as_rows(_flow_down(rest, 1, min_count)), "gram binary, count bigint")
-    grams = found.groupBy(F.col("gram").cast("string").alias("gram")).agg(F.sum("count").alias("count"))
+    n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
+    spark, edges_and_ends = documents.sparkSession, partial(_edges_and_ends, order=order)
+    homes = plan_shards(texts, edges_and_ends, n_words, shards_for(spark, n_words), sample_share)
+    # What goes on from a shard is its frequent grams, and its part of the count of each crowded one.
+    n_shards = shards_for(spark, min(order * n_words // min_count + homes.n_crowded * homes.n_shards, order * n_words))
+    by_lead = Shards(homes.n_shards, summed_by_key, homes.locate, fan_out)
+    by_gram = Shards(n_shards, summed_by_key, partial(_shard_of, n_shards=n_shards), fan_out)
+
+    flow_down = partial(_flow_down, homes=homes, order=order, min_count=min_count)
+    parcels = by_lead.relay(by_lead.send(texts, edges_and_ends), flow_down, to=by_gram)
+    grams = by_gram.receive(parcels, partial(_frequent, min_count=min_count), "gram binary, count bigint")
+    grams = grams.withColumn("gram", F.col("gram").cast("string"))
     described = {"id": F.monotonically_increasing_id(), "length": F.size(F.split("gram", " ")) - 1}
     return _compacted(staged(grams.withColumns(described), "frequent-grams"), order)
 
@@ -182,20 +191,29 @@ def _edges_and_ends(batch: pa.RecordBatch, order: int) -> pa.Table:
     return pa.table({"gram": grams, "count": np.ones(len(grams), np.int64)})
 
 
-def _flow_down(records: pa.Table, length: int, min_count: int) -> pa.Table:
-    """The grams of this ``length`` are complete: pass each one's count to its leading words, and drop the rare."""
-    data, offsets = flat_bytes(records["gram"].combine_chunks())
-    counts, spaces = records["count"].to_numpy(), np.flatnonzero(data == ord(" "))
-    spaces_before = np.searchsorted(spaces, offsets)
-    is_complete = np.diff(spaces_before) == length
-    halves = binary_array(data, np.append(np.column_stack([offsets[:-1], spaces[spaces_before[1:] - 1]]), len(data)))
-    flow = pa.table({"gram": halves.take(2 * np.flatnonzero(is_complete)), "count": counts[is_complete]})
-    return pa.concat_tables([flow, records.filter(~is_complete | (counts >= min_count)).cast(flow.schema)])
+def _flow_down(records: pa.Table, homes: GramShards, order: int, min_count: int) -> pa.Table:
+    """Pass a shard's counts down to ever shorter leads. A rare gram is dropped unless other shards may add to it."""
+    grams, counts, kept = records["gram"].combine_chunks().cast(pa.large_binary()), records["count"].to_numpy(), []
+    crowded_words = homes.crowded_words(grams)
+    for length in range(order, 0, -1):
+        leads, lengths = leading_words(grams, length - 1)
+        is_kept = (lengths == length) & ((counts >= min_count) | (crowded_words >= length))
+        kept.append(pa.table({"gram": grams.filter(is_kept), "count": counts[is_kept]}))
 
+        nodes = leads.dictionary_encode()
+        grams, places = nodes.dictionary, nodes.indices.to_numpy()
+        flow, inherited = np.zeros((2, len(grams)), np.int64)
+        np.add.at(flow, places, counts)
+        inherited[places] = crowded_words
+        counts, crowded_words = flow, inherited
+    return pa.concat_tables([*kept, pa.table({"gram": grams, "count": counts})])
 
-def _as_rows(records: pa.Table) -> pa.Table:
-    return summed_by_key(records).cast(pa.schema({"gram": pa.binary(), "count": pa.int64()}))
+
+def _frequent(records: pa.Table, min_count: int) -> pa.Table:
+    _, lengths = leading_words(records["gram"].combine_chunks(), 0)
+    frequent = records.filter((records["count"].to_numpy() >= min_count) | (lengths == 0))
+    return frequent.cast(pa.schema({"gram": pa.binary(), "count": pa.int64()}))
 
 
 def _shard_of(records: pa.Table, n_shards: int) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, records["gram"].to_numpy()), np.uint64, len(records)) % n_shards
+    return gram_hashes(records["gram"].combine_chunks()) % n_shards

@@ -4,10 +4,13 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpuslab.llm.collocations import find_collocations, score_phrases
 from corpuslab.llm.de_bruijn import build_phrase_graph, gram_language, gram_wording
+from corpuslab.llm.gram_shards import plan_shards
 from corpuslab.llm.queries import top_collocations
 from corpuslab.operators.frames import literal_frame
 from tests.helpers import assert_same_rows, read_rows
@@ -60,10 +63,11 @@ def corpus_of(spark, texts: list[tuple]):
     return literal_frame(spark, [(None, *row) for row in texts], "doc_id bigint, lang string, text string")
 
 
-@pytest.mark.parametrize(("order", "least"), [(2, 1), (4, 1), (5, 3)])
-def test_flow_and_piece_ends_give_the_count_of_every_phrase(spark, order, least):
-    texts = tangled_texts()
-    counts = build_phrase_graph(corpus_of(spark, texts).repartition(3), order, least).counts().where("length > 0")
+@pytest.mark.parametrize(("order", "least", "sample_share"), [(2, 1, 0.3), (4, 1, 1), (5, 3, 0), (4, 9, 1)])
+def test_flow_and_piece_ends_give_the_count_of_every_phrase_whatever_is_crowded(spark, order, least, sample_share):
+    texts = [*tangled_texts(), *(("en", f"all of the w{number % 40} " * 3) for number in range(200))]
+    graph = build_phrase_graph(corpus_of(spark, texts).repartition(3), order, least, sample_share=sample_share)
+    counts = graph.counts().where("length > 0")
     expected = [
         (lang, " ".join(phrase), len(phrase), count)
         for lang, own in plain_counts(texts, order).items()
@@ -73,6 +77,21 @@ def test_flow_and_piece_ends_give_the_count_of_every_phrase(spark, order, least)
     assert_same_rows(counts.select(gram_language(), gram_wording(), "length", "count"), expected)
 
 
+def test_a_crowded_lead_is_frequent_though_it_is_rare_in_every_shard(spark):
+    corpus = corpus_of(spark, [("en", f"of the w{number}") for number in range(200)])
+    counts = build_phrase_graph(corpus, order=3, min_count=200, sample_share=1).counts().where("length > 0")
+    assert_same_rows(counts.select(gram_wording(), "count"), [("of", 200), ("the", 200), ("of the", 200)])
+
+
+def test_a_lead_with_a_third_of_all_grams_is_spread_and_the_others_stay_together(spark):
+    grams = [f"656E of the w{n} end" if n % 3 == 0 else f"656E w{n % 3000} and w{n} end" for n in range(9000)]
+    texts = literal_frame(spark, zip(grams), "text string")
+    homes = plan_shards(texts, lambda batch: pa.table({"gram": batch["text"]}), len(grams), 10, sample_share=0.5)
+    shards = homes.locate(pa.table({"gram": grams}))
+    assert np.bincount(shards).max() < 1.2 * 900 and (shards[1:3000:3] == shards[3001:6000:3]).all()
+    assert homes.n_crowded == 2 and homes.crowded_words(pa.array(grams[:3])).tolist() == [2, 0, 0]
+
+
 def test_paths_are_compacted_up_to_where_they_branch_start_or_end(spark):
     long_passage = " ".join(f"w{number}" for number in range(3000))
     texts = [long_passage] * 2 + ["a b c d e f g", "a b c d e x y"] * 2 + ["k l m n o p", "m n o p"] * 2
