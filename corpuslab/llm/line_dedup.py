@@ -1,7 +1,7 @@
 """Remove blocks of lines that repeat anywhere in a corpus, found by content-defined chunking."""
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from corpuslab.llm.batches import map_texts, utf8_values
+from corpuslab.llm.batches import Batches, map_texts, utf8_values
 from corpuslab.llm.documents import KEY_FIELD, eager, edited, keyed_texts
 from corpuslab.llm.expressions import except_at, let
 from corpuslab.llm.joins import corpus_join, skew_join
@@ -22,6 +22,7 @@ _BASE = 1_000_003
 _MODULUS = (1 << 61) - 1
 
 _PLACE = ["key", "first_line", "n_lines"]
+_CHUNKS = f"{KEY_FIELD}, first_line int, n_lines int, hash bigint"
 
 
 @dataclass(frozen=True)
@@ -78,29 +79,46 @@ class Chunker:
 
 @eager
 def repeated_chunks(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
-    """``key``, ``first_line`` (from 0) and ``n_lines`` of each chunk whose bytes also occur earlier in the corpus.
+    """``key``, ``first_line`` (from 0) and ``n_lines`` of chunks whose bytes also occur earlier in the corpus.
 
-    Earlier means by ``doc_id``, nulls first, then by a hash of the text, then by line. Rows equal in id and text
-    are one document, which does not repeat itself. Only chunks whose hash recurs have their bytes shuffled, and
-    each task first merges its equal ones, so a chunk that most documents share makes no task large.
+    Together they cover every line of every such chunk. Earlier means by ``doc_id``, nulls first, then by a hash of the
+    text, then by line. Rows equal in id and text are one document, which does not repeat itself.
+
+    Of a document's chunks whose hash occurs earlier, only the fewest that cover them all have their bytes compared
+    with the first of that hash, so a line is in two at most. Should one differ, all of that document's are compared.
+    Each task first merges its equal chunks, so a chunk that most documents share makes no task large.
     """
     texts = keyed_texts(documents)
     chunks = staged(_chunk_table(texts, chunker), "chunks")
-    recurring = staged(chunks.groupBy("hash").count().where("count > 1").select("hash"), "recurring-hashes")
-    suspects = staged(skew_join(chunks, recurring, "hash", "semi").select(_PLACE).distinct(), "suspects")
-
-    def contents(lines: Column) -> Column:
-        def with_content(span: Column) -> Column:
-            content = F.array_join(F.slice(lines, span["first_line"] + 1, span["n_lines"]), "\n")
-            return span.withField("content", content.cast("binary"))
-
-        return F.transform("spans", with_content)
-
-    spans = suspects.groupBy("key").agg(F.collect_list(F.struct("first_line", "n_lines")).alias("spans"))
-    holders = corpus_join(texts, staged(spans, "spans"), "key")
-    read = holders.select("key", F.inline(let(F.split("text", "\n"), contents)))
-    firsts = read.groupBy("content").agg(F.min(F.struct(_PLACE)).alias("place")).select("place.*")
-    return suspects.join(firsts, _PLACE, "anti")
+    suspects = staged(_hashed_like(chunks, chunks.groupBy("hash").count().where("count > 1")).distinct(), "suspects")
+    firsts = staged(_first_of_each(suspects, "hash"), "first-chunks")
+    later = suspects.join(firsts, _PLACE, "anti")
+    cover = staged(_covering_chunks(later), "covering-chunks")
+
+    compared = _with_content(cover.unionByName(_hashed_like(firsts, cover)), texts)
+    wordings = compared.select("hash", "content").distinct()
+    collisions = staged(wordings.groupBy("hash").count().where("count > 1"), "collisions")
+    if collisions.isEmpty():
+        return cover.select(_PLACE)
+    in_doubt = staged(_hashed_like(cover, collisions).select("key").distinct(), "doubtful-documents")
+    doubtful = staged(later.join(in_doubt, "key", "semi"), "doubtful-chunks")
+    originals = _first_of_each(_with_content(_hashed_like(suspects, doubtful), texts), "content")
+    return cover.join(in_doubt, "key", "anti").unionByName(doubtful.join(originals, _PLACE, "anti")).select(_PLACE)
+
+
+def fewest_covering(starts: Sequence[int], ends: Sequence[int]) -> list[int]:
+    """The places of the fewest of these half-open spans, sorted by start, that cover all that any of them does."""
+    chosen, needed_from, reach = [], -1, -1
+    for place, (start, end) in enumerate(zip(starts, ends, strict=True)):
+        if end <= reach:
+            continue
+        if start <= needed_from:
+            chosen.pop()
+        else:
+            needed_from = max(start, reach)
+        chosen.append(place)
+        reach = end
+    return chosen
 
 
 def remove_repeated_chunks(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
@@ -121,8 +139,46 @@ def remove_repeated_chunks(documents: DataFrame, chunker: Chunker = Chunker()) -
     return edited(documents, repeated_chunks(documents, chunker).groupBy("key").agg(lines.alias("places")), cut)
 
 
+def _hashed_like(chunks: DataFrame, others: DataFrame) -> DataFrame:
+    return skew_join(chunks, staged(others.select("hash").distinct(), "chunk-hashes"), "hash", "semi")
+
+
+def _first_of_each(chunks: DataFrame, column: str) -> DataFrame:
+    return chunks.groupBy(column).agg(F.min(F.struct(_PLACE)).alias("place")).select("place.*", column)
+
+
+def _per_document(chunks: DataFrame) -> DataFrame:
+    return chunks.groupBy("key").agg(F.expr("sort_array(collect_list(struct(first_line, n_lines, hash))) AS spans"))
+
+
+def _covering_chunks(chunks: DataFrame) -> DataFrame:
+    def thin(batches: Batches) -> Batches:
+        for batch in batches:
+            owners = batch["spans"].value_parent_indices().to_numpy().astype(np.int64)
+            spans = pa.RecordBatch.from_struct_array(batch["spans"].flatten())
+            # The documents' lines are numbered far apart, so that one sweep serves them all.
+            starts = (owners << 32) + spans["first_line"].to_numpy()
+            chosen = fewest_covering(starts.tolist(), (starts + spans["n_lines"].to_numpy()).tolist())
+            yield spans.take(chosen).add_column(0, "key", batch["key"].take(owners[chosen]))
+
+    return _per_document(chunks).mapInArrow(thin, _CHUNKS)
+
+
+def _with_content(chunks: DataFrame, texts: DataFrame) -> DataFrame:
+    def contents(lines: Column) -> Column:
+        def with_content(span: Column) -> Column:
+            content = F.array_join(F.slice(lines, span["first_line"] + 1, span["n_lines"]), "\n")
+            return span.withField("content", content.cast("binary"))
+
+        return F.transform(F.arrays_zip("first_line", "n_lines", "hash"), with_content)
+
+    spans = _per_document(chunks).select("key", "spans.first_line", "spans.n_lines", "spans.hash")
+    holders = corpus_join(texts, staged(spans, "spans"), "key")
+    return holders.select("key", F.inline(let(F.split("text", "\n"), contents)))
+
+
 def _chunk_table(texts: DataFrame, chunker: Chunker) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for batch in batches:
             found = [(row, *one) for row, text in enumerate(utf8_values(batch["text"])) for one in chunker.chunks(text)]
             rows, first_lines, n_lines, hashes = np.array(found, np.int64).reshape(-1, 4).T
@@ -135,4 +191,4 @@ def _chunk_table(texts: DataFrame, chunker: Chunker) -> DataFrame:
                 }
             )
 
-    return map_texts(texts, cut, f"{KEY_FIELD}, first_line int, n_lines int, hash bigint")
+    return map_texts(texts, cut, _CHUNKS)

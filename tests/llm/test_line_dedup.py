@@ -1,12 +1,12 @@
 """Content-defined chunks, and their removal against a single pass in plain Python."""
 
 import random
-from itertools import accumulate, pairwise
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 from xxhash import xxh3_64_intdigest
 
-from corpuslab.llm.line_dedup import Chunker, remove_repeated_chunks
+from corpuslab.llm.line_dedup import Chunker, fewest_covering, remove_repeated_chunks, repeated_chunks
 from corpuslab.llm.queries import texts_without_repeated_chunks
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, ODD_TEXTS, documents_of, prose, with_clashing_columns, words
@@ -83,11 +83,31 @@ def test_a_passage_of_a_few_lines_goes_whole_wherever_it_stands(spark):
     assert_same_rows(remove_repeated_chunks(documents_of(spark, enumerate(texts))), expected)
 
 
-def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, no_broadcasts):
+def test_no_fewer_spans_cover_the_same_lines():
+    def covered(spans) -> set[int]:
+        return {line for span in spans for line in range(*span)}
+
+    chance = random.Random(1)
+    for _ in range(300):
+        spans = sorted((start := chance.randrange(12), start + chance.randint(1, 5)) for _ in range(7))
+        chosen = [spans[place] for place in fewest_covering(*zip(*spans))]
+        assert covered(chosen) == covered(spans)
+        assert all(covered(fewer) != covered(spans) for fewer in combinations(spans, len(chosen) - 1))
+
+
+def test_a_repeated_text_of_one_word_lines_is_compared_about_once(spark):
+    text = "\n".join(f"w{number}" for number in range(1000))
+    found = repeated_chunks(documents_of(spark, [(1, text), (2, f"own\n{text}"), (3, "same\n" * 1000)]))
+    n_lines = dict(found.groupBy("key.doc_id").sum("n_lines").collect())
+    assert n_lines.keys() == {2, 3} and all(999 <= compared <= 1051 for compared in n_lines.values())
+
+
+@pytest.mark.parametrize("hash_bits", [2, 11])
+def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, no_broadcasts, hash_bits):
     chance = random.Random(2)
     mixed = ("\n".join(chance.choices(["a", "b", "c ", "", " ", "é\r"], k=chance.randrange(25))) for _ in range(150))
     texts = dict(enumerate([*ODD_TEXTS, *mixed, *map(prose, range(10)), *ODD_TEXTS]))
-    found = remove_repeated_chunks(documents_of(spark, texts.items()).repartition(3), Chunker(hash_bits=2))
+    found = remove_repeated_chunks(documents_of(spark, texts.items()).repartition(3), Chunker(hash_bits=hash_bits))
     assert_same_rows(found, removed_plainly(texts))
 
 
