@@ -9,18 +9,22 @@ Vectors are never shuffled. A task sends one square matrix per pass, and these a
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from corpuslab.llm.batches import Batches
+from corpuslab.operators.frames import literal_frame
+from corpuslab.sources import versions
 
 COLUMN = "embedding"
 MATRICES_PER_SUM = 32
@@ -33,6 +37,7 @@ _WELL_CONDITIONED = 4.0
 # A shifted pass lowers the condition number about a thousandfold or more. What is left after these is null.
 _MAX_PASSES = 6
 _MATRIX = "matrix binary"
+_COMPONENTS = "component int, variance double, direction array<double>"
 
 
 @dataclass(frozen=True)
@@ -60,16 +65,34 @@ class Whitening:
 
     def apply(self, rows: DataFrame, n_components: int | None = None, column: str = COLUMN) -> DataFrame:
         """All ``rows`` with their vector's leading coordinates as ``whitened``, which is null if it is not usable."""
-        project, width = self._projection(n_components), len(self.sums)
+        return rows.withColumn("whitened", _mapped(rows[column], len(self.sums), self._projection(n_components)))
 
-        @F.arrow_udf("array<double>")
-        def whiten(vectors: pa.Array) -> pa.Array:
-            chosen, entries = _usable_rows(vectors, width)
-            whitened = project(entries)
-            offsets = np.append(0, np.cumsum(chosen)) * whitened.shape[1]
-            return pa.ListArray.from_arrays(offsets, whitened.ravel(), mask=pa.array(~chosen))
+    def restore(self, rows: DataFrame, n_components: int | None = None, column: str = "whitened") -> DataFrame:
+        """Undo ``apply``: all ``rows`` with the vector that their coordinates stand for as ``restored``, or null.
 
-        return rows.withColumn("whitened", whiten(rows[column]))
+        With fewer than all components this is the closest point to the vector that they can express.
+        """
+        mean, scaled = self.mean, self.components[:n_components] * np.sqrt(self.variances[:n_components, None])
+        return rows.withColumn("restored", _mapped(rows[column], len(scaled), lambda block: block @ scaled + mean))
+
+    def components_for(self, share: float) -> int:
+        """The fewest leading components that explain this ``share`` of the variance."""
+        return int(np.count_nonzero(np.cumsum(self.explained) - self.explained < share))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the fit at ``path``, so that vectors which come later can be whitened in just the same way."""
+        rows = zip(range(1, len(self.variances) + 1), self.variances, self.components, strict=True)
+        table = literal_frame(spark, rows, _COMPONENTS).coalesce(1)
+        versions.publish_table(table, path, {"n": self.n, "sums": self.sums})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The fit that was last saved at ``path``, bit for bit; raises ``FileNotFoundError`` if there is none."""
+        folder = versions.current_version(spark, path)
+        notes = versions.version_notes(spark, folder)
+        table = spark.read.schema(_COMPONENTS).parquet(folder).toArrow().sort_by("component")
+        components = pc.list_flatten(table["direction"]).to_numpy().reshape(len(table), len(notes["sums"]))
+        return cls(notes["n"], tuple(notes["sums"]), components, table["variance"].to_numpy())
 
     def deviation(self, vector: Column) -> Column:
         """For a usable vector of integers, the exact ``|n * vector - sums|**2``; null for any other or past 38 digits.
@@ -176,16 +199,34 @@ class _GramPasses:
 
 def _count_and_sums(rows: DataFrame, column: str) -> tuple[int, tuple[float, ...]]:
     is_integral = isinstance(rows.schema[column].dataType.elementType, IntegralType)
+    kind, arrow_kind = ("decimal(38, 0)", pa.decimal128(38, 0)) if is_integral else ("double", pa.float64())
+
+    def per_task(batches: Batches) -> Batches:
+        counts, sums = Counter(), Counter()
+        for batch in batches:
+            for width in batch["vector"].value_lengths().drop_null().unique().to_pylist():
+                entries = _usable_rows(batch["vector"], width)[1]
+                counts[width] += len(entries)
+                sums[width] += _exact_sums(entries) if is_integral else entries.sum(axis=0, dtype=float)
+        for width, n in (+counts).items():
+            totals = pa.array(sums[width].tolist(), arrow_kind)
+            yield pa.record_batch({"width": [width], "n": [n], "totals": pa.ListArray.from_arrays([0, width], totals)})
+
     vectors = rows.select(rows[column].alias("vector"))
-    vectors = vectors.where(F.forall("vector", lambda entry: F.abs(entry.cast("double")) < math.inf))
-    entries = vectors.selectExpr("size(vector) AS width", "posexplode(vector) AS (place, entry)")
-    total = F.sum(F.col("entry").cast("decimal(19, 0)" if is_integral else "double"))
-    per_place = entries.groupBy("width", "place").agg(F.count("*").alias("n"), total.alias("total"))
+    parts = vectors.mapInArrow(per_task, f"width bigint, n bigint, totals array<{kind}>")
+    entries = parts.selectExpr("width", "n", "posexplode(totals) AS (place, total)")
+    per_place = entries.groupBy("width", "place").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     per_width = per_place.groupBy("width", "n").agg(F.expr("sort_array(collect_list((place, total))).total AS sums"))
     commonest = per_width.orderBy(F.desc("n"), F.desc("width")).first()
     return (commonest.n, tuple(map(int if is_integral else float, commonest.sums))) if commonest else (0, ())
 
 
+def _exact_sums(entries: np.ndarray) -> np.ndarray:
+    """Each column's sum as a Python integer. The two halves of the entries are summed apart, so neither overflows."""
+    high, low = (half.sum(axis=0).astype(object) for half in np.divmod(entries.astype(np.int64), 1 << 32))
+    return (high << 32) + low
+
+
 def _triangular_factor(passes: _GramPasses, mean: np.ndarray, n: int) -> np.ndarray:
     """R of the QR factorisation of the centred vectors. Q is never stored; each pass solves for it again."""
     width, factors = len(mean), []
@@ -203,6 +244,19 @@ def _triangular_factor(passes: _GramPasses, mean: np.ndarray, n: int) -> np.ndar
     return reduce(np.matmul, reversed(factors))
 
 
+def _mapped(vector: Column, width: int, transform: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """What ``transform``, which takes vectors as the rows of a matrix, makes of a usable one; otherwise null."""
+
+    @F.arrow_udf("array<double>")
+    def map_vectors(vectors: pa.Array) -> pa.Array:
+        chosen, entries = _usable_rows(vectors, width)
+        mapped = transform(entries)
+        offsets = np.append(0, np.cumsum(chosen)) * mapped.shape[1]
+        return pa.ListArray.from_arrays(offsets, mapped.ravel(), mask=pa.array(~chosen))
+
+    return map_vectors(vector)
+
+
 def _usable_rows(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Which of the vectors are usable, and those as the rows of a matrix."""
     chosen = (vectors.value_lengths().fill_null(0).to_numpy() == width) & (width > 0)
