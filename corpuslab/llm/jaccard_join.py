@@ -18,6 +18,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
@@ -29,6 +30,7 @@ from corpuslab.llm.joins import broadcast_if_small, join_to_counts, skew_join
 from corpuslab.llm.parcels import Shards, shards_for, summed_by_key
 from corpuslab.llm.shingles import MIN_PERCENT, SHINGLE_WORDS, check_similarity, shingle_hashes, shingle_sets
 from corpuslab.llm.tiles import BLOCK_NODES, TileLinks, choose_families, compare_in_tiles, with_block_count
+from corpuslab.operators.frames import stack
 from corpuslab.sources.scratch import staged
 
 # Step 2 shortens shingles and sets to marks that collide about once in 256. A collision only keeps a node in play.
@@ -97,6 +99,29 @@ def find_similar_pairs(
     )
 
 
+@eager
+def find_closest_documents(
+    documents: DataFrame,
+    collection: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    block_nodes: int = BLOCK_NODES,
+) -> DataFrame:
+    """The same join between two tables, such as the ``documents`` of a new crawl and the ``collection`` so far.
+
+    Per row of ``documents``: ``key``, ``doc_id``, ``n_matches`` (the rows of ``collection`` that it is linked with),
+    and the ``match_id`` and ``similarity`` of the closest, which are null without a link. Of equally close rows the
+    smallest id counts, and a null one last. The ids of the two tables are unrelated. Texts without words match nothing.
+
+    No two texts of one table are compared. Near copies on both sides are, each with each, to find the closest.
+    """
+    settings = (shingle_words, min_percent, block_nodes)
+    own, other = (_PrefixJoin(keyed_texts(table), *settings) for table in (documents, collection))
+    matches = staged(_TwoSidedJoin(own.texts.union(other.texts), *settings, (own, other)).matches(), "matches")
+    matched = skew_join(own.outlines, matches, "fingerprint", "left")
+    return matched.selectExpr("key", "key.doc_id", "coalesce(n_matches, 0) AS n_matches", "match_id", "similarity")
+
+
 @dataclass(frozen=True)
 class _PrefixJoin:
     """The stored tables of one join, each made when it is first needed."""
@@ -209,6 +234,51 @@ class _PrefixJoin:
         return staged(members.join(close, "node", "left").fillna({"settled": False}), "members")
 
 
+@dataclass(frozen=True)
+class _TwoSidedJoin(_PrefixJoin):
+    """A join of the texts of both ``sides``. They share one order of shingles, but a set is a node on each side."""
+
+    sides: tuple[_PrefixJoin, _PrefixJoin]
+
+    @cached_property
+    def outlines(self) -> DataFrame:
+        return stack(side.outlines for side in self.sides)
+
+    def matches(self) -> DataFrame:
+        """Per ``fingerprint`` of the first side, its ``n_matches`` on the second and the closest of them."""
+        own, other = (side.distinct_sets.withColumn("side", F.lit(number)) for number, side in enumerate(self.sides))
+        held = own.union(other).selectExpr("fingerprint", "side", "copies", "key.doc_id AS set_id")
+        held = staged(self.nodes.select("node", "fingerprint").join(held, "fingerprint"), "sided-nodes")
+        node = F.expr("2 * node + side")
+        sets = staged(self.sets.select("node", "shingles").join(held, "node").withColumn("node", node), "sided-sets")
+        prefixes = self.prefixes.join(held, "node").withColumn("node", node).select(self.prefixes.columns)
+        prefixes = staged(prefixes, "sided-prefixes")
+        members = staged(choose_families(prefixes).withColumn("settled", F.expr("node % 2 = 1")), "members")
+
+        schema = "fingerprint string, n_matches bigint, match_id bigint, similarity double"
+        near = compare_in_tiles(
+            sets, prefixes, members, self.min_percent, _closest, schema, self.block_nodes, across=True
+        )
+        equal = other.join(own, "fingerprint", "semi").selectExpr("fingerprint", "copies", "key.doc_id", "1D")
+        closest = F.expr("min_by(match_id, struct(-similarity, match_id IS NULL, match_id)) AS match_id")
+        totals = (F.sum("n_matches").alias("n_matches"), closest, F.max("similarity").alias("similarity"))
+        return near.union(equal).groupBy("fingerprint").agg(*totals)
+
+
+def _closest(links: TileLinks) -> pa.Table:
+    members, ends = links.members, np.array([links.left, links.right])
+    nodes, sizes = members["node"].to_numpy(), pc.list_value_length(members["shingles"]).to_numpy().astype(np.int64)
+    own, other = np.where(nodes[links.left] % 2 == 0, ends, ends[::-1])
+    similarity = links.overlap / (sizes[own] + sizes[other] - links.overlap)
+    order = np.lexsort((pc.rank(members["set_id"]).to_numpy()[other], -similarity, own))
+    # Equal sets are matched by their fingerprint, whether or not they meet in a tile.
+    order = order[nodes[own[order]] + 1 != nodes[other[order]]]
+    firsts = np.flatnonzero(np.diff(own[order], prepend=-1))
+    n_matches, best = np.add.reduceat(members["copies"].to_numpy()[other[order]], firsts), order[firsts]
+    found = (members["fingerprint"].take(own[best]), n_matches, members["set_id"].take(other[best]), similarity[best])
+    return pa.table(list(found), ["fingerprint", "n_matches", "match_id", "similarity"])
+
+
 def _listed(links: TileLinks) -> pa.Table:
     ids, sizes = links.members["set_id"], links.members["shingles"].combine_chunks().value_lengths().to_numpy()
     pairs = {"one": ids.take(links.left), "other": ids.take(links.right), "overlap": links.overlap}

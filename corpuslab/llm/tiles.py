@@ -63,11 +63,13 @@ def compare_in_tiles(
     summarize: Callable[[TileLinks], pa.Table],
     schema: str,
     block_nodes: int = BLOCK_NODES,
+    across: bool = False,
 ) -> DataFrame:
     """What ``summarize`` makes of each tile's links. Every similar pair that shares a term is among those of one tile.
 
     All tables are stored. ``sets`` has ``node``, ``shingles`` and whatever ``summarize`` reads. ``members`` has
     ``node``, ``size``, ``family`` and ``settled``; the settled members of a family are not compared with each other.
+    With ``across``, the only pairs that meet are those of a settled member and one that is not.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -75,14 +77,14 @@ def compare_in_tiles(
         ranked = RankedSets(tile["shingles"].combine_chunks(), min_percent)
         return summarize(TileLinks(tile, *ranked.similar_pairs(*sides)))
 
-    routes = staged(_routes(postings, members, block_nodes), "routes")
+    routes = staged(_routes(postings, members, block_nodes, across), "routes")
     n_tasks = max(math.ceil(routes.count() / _NODES_PER_TASK), sets.sparkSession.sparkContext.defaultParallelism)
     # Dealt beforehand, so that sets which are few enough to broadcast are not shuffled at all.
     tiles = skew_join(routes.repartition(n_tasks, "tile"), sets, "node", same_keys=routes)
     return tiles.groupBy("tile").applyInArrow(compare, schema)
 
 
-def _routes(postings: DataFrame, members: DataFrame, block_nodes: int) -> DataFrame:
+def _routes(postings: DataFrame, members: DataFrame, block_nodes: int, across: bool) -> DataFrame:
     """Join on the terms. A node meets a group, the settled or the other members of a family, as a whole."""
     grouped = with_block_count(members.withColumn("group", F.expr("2 * family + int(settled)")), "group", block_nodes)
     placed = postings.join(grouped.select("node", "group", "settled", "n_blocks"), "node")
@@ -94,7 +96,8 @@ def _routes(postings: DataFrame, members: DataFrame, block_nodes: int) -> DataFr
     )
     meetings = skew_join(placed, staged(holders, "term-holders"), "term")
     meetings = meetings.where("smallest <= largest_partner AND size <= largest_wanted")
-    meetings = meetings.where("other != group OR (n_holders > 1 AND NOT settled)")
+    wanted = "other % 2 != group % 2" if across else "other != group OR (n_holders > 1 AND NOT settled)"
+    meetings = meetings.where(wanted)
     blocks = meetings.select("node", "group", "n_blocks", "other", "other_blocks").distinct()
     blocks = blocks.withColumn("number", F.expr("explode(sequence(0, other_blocks - 1))")).selectExpr(
         "node", "concat(group, '.', pmod(hash(node), n_blocks)) AS own", "concat(other, '.', number) AS met"

@@ -9,10 +9,11 @@ import pyarrow as pa
 import pytest
 
 from corpuslab.llm import jaccard_join, tiles
-from corpuslab.llm.jaccard_join import find_similar_documents, find_similar_pairs
+from corpuslab.llm.jaccard_join import find_closest_documents, find_similar_documents, find_similar_pairs
 from corpuslab.llm.overlaps import RankedSets
 from corpuslab.llm.queries import similar_document_groups
-from tests.helpers import assert_same_rows
+from corpuslab.session import run_concurrently
+from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents_of, prose, templated_pages, with_clashing_columns, words
 from tests.llm.similarity import least_reachable, mixed_texts, plain_links, plain_shingles, staged_sizes
 
@@ -95,6 +96,28 @@ def test_pairs_are_listed_between_different_sets_only(spark):
     assert_same_rows(find_similar_pairs(documents_of(spark, texts.items()), block_nodes=32), expected)
 
 
+def test_each_document_finds_its_matches_in_another_table(spark):
+    texts = list(mixed_texts().items())
+    new = [*texts[::3], *ODD_ROWS, (9, f"{prose(3)} more"), (10, f"{prose(70)} more")]
+    known = [*texts[::2], *ODD_ROWS, (None, prose(3)), (None, prose(70))]
+    known_sets = [(doc_id, plain_shingles(text, 5)) for doc_id, text in known]
+
+    def closest(text: str | None) -> tuple:
+        own = plain_shingles(text, 5)
+        sizes = ((doc_id, len(own & other), len(own | other)) for doc_id, other in known_sets)
+        links = [(doc_id, common / union) for doc_id, common, union in sizes if 100 * common >= 80 * union > 0]
+        return len(links), *min(links, key=lambda link: (-link[1], link[0] is None, link[0]), default=(None, None))
+
+    def matched(tables: tuple) -> list[tuple]:
+        both = (with_clashing_columns(documents_of(spark, rows)) for rows in tables)
+        return rows_of(find_closest_documents(*both, block_nodes=16).drop("key"))
+
+    found, in_nothing, of_nothing = run_concurrently(spark, matched, [(new, known), (new, []), ([], known)])
+    assert_same_rows(found, [(doc_id, *closest(text)) for doc_id, text in new])
+    assert sum(n_matches > 1 and similarity < 1 for _, n_matches, _, similarity in found) > 10
+    assert_same_rows(in_nothing + of_nothing, [(doc_id, 0, None, None) for doc_id, _ in new])
+
+
 def test_null_and_repeated_ids(spark):
     rows = [*ODD_ROWS, (9, f"{prose(3)} more"), (None, f"{prose(4)} more")]
     found = find_similar_documents(with_clashing_columns(documents_of(spark, rows)))
