@@ -3,8 +3,8 @@
 Texts are cut into pieces at punctuation and line breaks. A run of ``order`` words is an edge from the node of its
 leading words to that of its trailing words, and weighs as much as it occurs. Only edges and the ends of pieces are
 counted in the text. Every occurrence of a node either leaves by an edge or ends a piece, so its count is its outflow
-plus those ends, and each shorter length follows from the one above in the same way. The edges are shuffled once, to
-the shard of their leading words, where all of that flow is summed.
+plus those ends, and the same holds for each shorter phrase. The edges are shuffled once, to the shard of their
+leading words, where all of that flow is summed.
 
 A node that is only ever entered by one edge and left by one other is unary. Paths through such nodes are compacted,
 so a passage that many documents repeat is one row.
@@ -22,10 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpuslab.llm.batches import binary_array, flat_bytes
+from corpuslab.llm.batches import flat_bytes
 from corpuslab.llm.components import connected_components
 from corpuslab.llm.documents import eager, language, whole_text
-from corpuslab.llm.gram_shards import SAMPLE_SHARE, GramShards, gram_hashes, leading_words, plan_shards
+from corpuslab.llm.gram_shards import SAMPLE_SHARE, GramShards, Leads, byte_slices, gram_hashes, plan_shards
 from corpuslab.llm.parcels import FAN_OUT, Shards, shards_for, summed_by_key
 from corpuslab.operators.frames import stack
 from corpuslab.sources.scratch import staged
@@ -125,8 +125,8 @@ def _graph_table(documents: DataFrame, order: int, min_count: int, fan_out: int,
     by_lead = Shards(homes.n_shards, summed_by_key, homes.locate, fan_out)
     by_gram = Shards(n_shards, summed_by_key, partial(_shard_of, n_shards=n_shards), fan_out)
 
-    flow_down = partial(_flow_down, homes=homes, order=order, min_count=min_count)
-    parcels = by_lead.relay(by_lead.send(texts, edges_and_ends), flow_down, to=by_gram)
+    sum_flows = partial(_flows, homes=homes, order=order, min_count=min_count)
+    parcels = by_lead.relay(by_lead.send(texts, edges_and_ends), sum_flows, to=by_gram)
     grams = by_gram.receive(parcels, partial(_frequent, min_count=min_count), "gram binary, count bigint")
     grams = grams.withColumn("gram", F.col("gram").cast("string"))
     described = {"id": F.monotonically_increasing_id(), "length": F.size(F.split("gram", " ")) - 1}
@@ -175,43 +175,48 @@ def _edges_and_ends(batch: pa.RecordBatch, order: int) -> pa.Table:
     """One record per word: the edge that starts there or, close to the end of its piece, the words that are left."""
     between_stops = pc.binary_join_element_wise(".", pc.ascii_lower(batch["text"].cast(pa.string())), ".", "")
     data, offsets = flat_bytes(between_stops)
-    bounds = np.flatnonzero(np.diff(_IN_WORD[data]))
-    starts, places = bounds[::2], np.arange(len(bounds) // 2)
-    pieces = np.searchsorted(np.flatnonzero(_ENDS_PIECE[data]), starts, side="right")
-    piece_ends = np.searchsorted(pieces, pieces, side="right")
-
-    # Each word takes the character before it along, as a space. The gaps lie at the odd places, an empty one last.
-    spaced = data.copy()
-    spaced[starts] = ord(" ")
-    bounds[1::2] += 1
-    words = binary_array(spaced, np.append(bounds, [len(data), len(data)]))
-    parts = [words.take(np.where(places + n < piece_ends, 2 * (places + n), len(words) - 1)) for n in range(order)]
-    tags = batch["tag"].cast(words.type).take(np.searchsorted(offsets, starts, side="right") - 1)
-    grams = pc.binary_join_element_wise(tags, *parts, pa.scalar(b"", words.type))
-    return pa.table({"gram": grams, "count": np.ones(len(grams), np.int64)})
-
-
-def _flow_down(records: pa.Table, homes: GramShards, order: int, min_count: int) -> pa.Table:
-    """Pass a shard's counts down to ever shorter leads. A rare gram is dropped unless other shards may add to it."""
-    grams, counts, kept = records["gram"].combine_chunks().cast(pa.large_binary()), records["count"].to_numpy(), []
-    crowded_words = homes.crowded_words(grams)
-    for length in range(order, 0, -1):
-        leads, lengths = leading_words(grams, length - 1)
-        is_kept = (lengths == length) & ((counts >= min_count) | (crowded_words >= length))
-        kept.append(pa.table({"gram": grams.filter(is_kept), "count": counts[is_kept]}))
-
-        nodes = leads.dictionary_encode()
-        grams, places = nodes.dictionary, nodes.indices.to_numpy()
-        flow, inherited = np.zeros((2, len(grams)), np.int64)
-        np.add.at(flow, places, counts)
-        inherited[places] = crowded_words
-        counts, crowded_words = flow, inherited
-    return pa.concat_tables([*kept, pa.table({"gram": grams, "count": counts})])
+    in_word = _IN_WORD.take(data)
+    is_before_word = np.append(in_word[1:] & ~in_word[:-1], False)
+    starts = np.flatnonzero(is_before_word)
+    piece_bounds = np.searchsorted(starts, np.flatnonzero(_ENDS_PIECE.take(data)))
+    piece_ends = np.repeat(piece_bounds[1:], np.diff(piece_bounds))
+    texts = np.repeat(np.arange(len(batch)), np.diff(np.searchsorted(starts, offsets)))
+
+    # Each word takes the character before it along, as a space, and the rest of every gap is closed.
+    spaced = np.where(in_word, data, ord(" "))[in_word | is_before_word]
+    bounds = np.append(np.flatnonzero(spaced == ord(" ")), len(spaced))
+    tags, grams = batch["tag"].cast(pa.large_binary()), []
+    # Edges that start ``order`` words apart do not overlap, so they can be cut out together.
+    for words in (np.arange(first, len(starts), order) for first in range(order)):
+        wordings = byte_slices(spaced, bounds[words], bounds[np.minimum(words + order, piece_ends[words])])
+        grams.append(pc.binary_join_element_wise(tags.take(texts[words]), wordings, pa.scalar(b"", tags.type)))
+    return pa.table({"gram": pa.chunked_array(grams), "count": np.ones(len(starts), np.int64)})
+
+
+def _flows(records: pa.Table, homes: GramShards, order: int, min_count: int) -> pa.Table:
+    """Count each lead in a shard as the weight of the edges that leave it plus the piece ends that start with it.
+
+    A rare one is dropped unless it is spread, which means that other shards may add to it. Nothing that starts with a
+    dropped lead can be frequent, so its records are not summed again for longer ones.
+    """
+    leads, counts, kept = Leads(records["gram"]), records["count"].to_numpy(), []
+    rows, from_spread = np.arange(len(records)), np.ones(len(records), bool)
+    for length in range(order + 1):
+        nodes, places = leads.of(rows, length)
+        flow, is_spread = np.zeros(len(nodes), np.int64), np.zeros(len(nodes), bool)
+        np.add.at(flow, places, counts[rows])
+        is_spread[places] = from_spread
+        if length:
+            is_spread[is_spread] = homes.are_crowded(gram_hashes(nodes.filter(is_spread)))
+        is_kept = (flow >= min_count) | is_spread
+        kept.append(pa.table({"gram": nodes.filter(is_kept), "count": flow[is_kept]}))
+        goes_on = is_kept[places] & (leads.lengths[rows] > length)
+        rows, from_spread = rows[goes_on], is_spread[places[goes_on]]
+    return pa.concat_tables(kept)
 
 
 def _frequent(records: pa.Table, min_count: int) -> pa.Table:
-    _, lengths = leading_words(records["gram"].combine_chunks(), 0)
-    frequent = records.filter((records["count"].to_numpy() >= min_count) | (lengths == 0))
+    frequent = records.filter((records["count"].to_numpy() >= min_count) | (Leads(records["gram"]).lengths == 0))
     return frequent.cast(pa.schema({"gram": pa.binary(), "count": pa.int64()}))
 
 

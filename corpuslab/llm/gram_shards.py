@@ -26,6 +26,23 @@ _FLAGS_PER_SHARD = 1 << 12
 _MAX_FLAGS = 1 << 27
 
 
+class Leads:
+    """The leading words of ``grams``, whose ``lengths`` in words are found once."""
+
+    def __init__(self, grams: pa.ChunkedArray):
+        self._data, self._offsets = flat_bytes(grams.combine_chunks())
+        self._spaces = np.flatnonzero(self._data == ord(" "))
+        self._spaces_before = np.searchsorted(self._spaces, self._offsets)
+        self.lengths = np.diff(self._spaces_before)
+
+    def of(self, rows: np.ndarray, n_words: int) -> tuple[pa.Array, np.ndarray]:
+        """The distinct grams of the first ``n_words`` of these ascending ``rows``, and each row's place among them."""
+        ends, is_longer = self._offsets[rows + 1], self.lengths[rows] > n_words
+        ends[is_longer] = self._spaces[self._spaces_before[rows[is_longer]] + n_words]
+        distinct = byte_slices(self._data, self._offsets[rows], ends).dictionary_encode()
+        return distinct.dictionary, distinct.indices.to_numpy()
+
+
 @dataclass(frozen=True)
 class GramShards:
     """``n_shards`` shards, and a broadcast table of bits in which ``n_crowded`` leads are marked."""
@@ -36,24 +53,20 @@ class GramShards:
 
     def locate(self, records: pa.Table) -> np.ndarray:
         """Each ``gram``'s shard: that of its shortest lead that is not crowded, or its own if all of them are."""
-        return self._homes(records["gram"].combine_chunks())[0] % self.n_shards
-
-    def crowded_words(self, grams: pa.Array) -> np.ndarray:
-        """Up to how many words each gram's leads are crowded. Only these can have occurrences in other shards."""
-        return self._homes(grams)[1]
-
-    def _homes(self, grams: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        flags, unsettled, n_words = self.flags.value, np.arange(len(grams)), 1
-        homes, depths = np.zeros(len(grams), np.int64), np.zeros(len(grams), np.int32)
-        while len(grams):
-            leads, lengths = leading_words(grams, n_words)
-            distinct = leads.dictionary_encode()
-            homes[unsettled] = hashes = gram_hashes(distinct.dictionary)[distinct.indices.to_numpy()]
-            is_crowded = (flags[(hashes >> 6) % len(flags)] >> (hashes & 63)) & 1 == 1
-            depths[unsettled[is_crowded]] = n_words
-            goes_on = is_crowded & (lengths > n_words)
-            grams, unsettled, n_words = grams.filter(goes_on), unsettled[goes_on], n_words + 1
-        return homes, depths
+        leads, homes = Leads(records["gram"]), np.zeros(len(records), np.int64)
+        unsettled, n_words = np.arange(len(records)), 1
+        while len(unsettled):
+            distinct, places = leads.of(unsettled, n_words)
+            hashes = gram_hashes(distinct)
+            homes[unsettled] = (hashes % self.n_shards)[places]
+            goes_on = self.are_crowded(hashes)[places] & (leads.lengths[unsettled] > n_words)
+            unsettled, n_words = unsettled[goes_on], n_words + 1
+        return homes
+
+    def are_crowded(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the leads with these ``gram_hashes`` are marked."""
+        flags = self.flags.value
+        return (flags[(hashes >> 6) % len(flags)] >> (hashes & 63)) & 1 == 1
 
 
 def plan_shards(
@@ -63,12 +76,10 @@ def plan_shards(
 
     def count_leads(batches: Batches) -> Batches:
         for batch in batches:
-            grams, n_words = grams_of(batch)["gram"].combine_chunks(), 1
-            while len(grams):
-                leads, lengths = leading_words(grams, n_words)
-                distinct, counts = leads.value_counts().flatten()
-                yield pa.record_batch({"hash": gram_hashes(distinct), "count": counts})
-                grams, n_words = grams.filter(lengths > n_words), n_words + 1
+            leads = Leads(grams_of(batch)["gram"])
+            for n_words in range(1, leads.lengths.max(initial=0) + 1):
+                distinct, places = leads.of(np.flatnonzero(leads.lengths >= n_words), n_words)
+                yield pa.record_batch({"hash": gram_hashes(distinct), "count": np.bincount(places)})
 
     sampled = map_texts(texts.sample(float(sample_share), seed=0), count_leads, "hash bigint, count bigint")
     totals = sampled.groupBy("hash").agg(F.sum("count").alias("count"))
@@ -80,16 +91,10 @@ def plan_shards(
     return GramShards(n_shards, int(cells["n"].to_numpy().sum()), texts.sparkSession.sparkContext.broadcast(flags))
 
 
-def leading_words(grams: pa.Array, n_words: int) -> tuple[pa.Array, np.ndarray]:
-    """The gram of each one's first ``n_words``, or itself if it has fewer, and how many words it has."""
-    data, offsets = flat_bytes(grams)
-    spaces = np.flatnonzero(data == ord(" "))
-    spaces_before = np.searchsorted(spaces, offsets)
-    lengths, ends = np.diff(spaces_before), offsets[1:].copy()
-    longer = np.flatnonzero(lengths > n_words)
-    ends[longer] = spaces[spaces_before[longer] + n_words]
-    halves = binary_array(data, np.append(np.column_stack([offsets[:-1], ends]), len(data)))
-    return halves.take(2 * np.arange(len(grams))), lengths
+def byte_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """These stretches of ``data`` as binary values. They must be in order and must not overlap."""
+    with_gaps = binary_array(data, np.append(np.column_stack([starts, ends]), len(data)))
+    return with_gaps.take(2 * np.arange(len(starts)))
 
 
 def gram_hashes(grams: pa.Array) -> np.ndarray:

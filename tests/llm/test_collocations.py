@@ -10,7 +10,7 @@ import pytest
 
 from corpuslab.llm.collocations import find_collocations, score_phrases
 from corpuslab.llm.de_bruijn import build_phrase_graph, gram_language, gram_wording
-from corpuslab.llm.gram_shards import plan_shards
+from corpuslab.llm.gram_shards import gram_hashes, plan_shards
 from corpuslab.llm.queries import top_collocations
 from corpuslab.operators.frames import literal_frame
 from tests.helpers import assert_same_rows, read_rows
@@ -89,7 +89,8 @@ def test_a_lead_with_a_third_of_all_grams_is_spread_and_the_others_stay_together
     homes = plan_shards(texts, lambda batch: pa.table({"gram": batch["text"]}), len(grams), 10, sample_share=0.5)
     shards = homes.locate(pa.table({"gram": grams}))
     assert np.bincount(shards).max() < 1.2 * 900 and (shards[1:3000:3] == shards[3001:6000:3]).all()
-    assert homes.n_crowded == 2 and homes.crowded_words(pa.array(grams[:3])).tolist() == [2, 0, 0]
+    leads = pa.array([f"656E {words}".encode() for words in ("of", "of the", "of the w0", "w1", "w2")])
+    assert homes.n_crowded == 2 and homes.are_crowded(gram_hashes(leads)).tolist() == [True, True, False, False, False]
 
 
 def test_paths_are_compacted_up_to_where_they_branch_start_or_end(spark):
