@@ -227,7 +227,7 @@ def _continue(spark, args):
     )
 
 
-@_command("sweep", *_TRAINING, "--models")
+@_command("sweep", *_TRAINING, "--models", "--classes")
 def _sweep(spark, args):
     """Train several classifiers on one split, keeping those that are already saved."""
     return training.train_sweep(_split(spark, args), args.models, Workspace(spark, args.workspace)).orderBy("model_id")
@@ -253,12 +253,13 @@ def _evaluate_classes(spark, args):
     return found.report.orderBy("entry")
 
 
-@_command("evaluate-sweep", "corpus", "results", "report", *_READING, "--held-out", "--step", "-k")
+@_command("evaluate-sweep", "corpus", "results", "report", *_READING, "--held-out", "--step", "-k", "--classes")
 def _evaluate_sweep(spark, args):
     """Evaluate every saved model on a labelled corpus, and list the report's best and worst rows."""
     posts = _labelled(spark, args)
-    posts = split_examples(posts).validation if args.held_out else posts
-    return evaluation.evaluate_results_folder(posts, args.results, args.report, args.step, args.k).leaderboard
+    posts = split_examples(posts, n_classes=args.classes).validation if args.held_out else posts
+    found = evaluation.evaluate_results_folder(posts, args.results, args.report, args.step, args.k, args.classes)
+    return found.leaderboard
 
 
 @_command("convert-report", "report", "new_report")
@@ -280,12 +281,14 @@ def _compare(spark, args):
     return leaderboard.compare_by_f1(read_report(spark, args.report)).orderBy("mean_f1", ascending=False)
 
 
-@_command("experiment", *_TRAINING, "--models", "--format")
+@_command("experiment", *_TRAINING, "--models", "--format", "--classes")
 def _experiment(spark, args):
     """Clean, profile, train, evaluate and rank, skipping the stages that are finished."""
     designs = {name: find_design(name) for name in args.models}
     workspace, language = Workspace(spark, args.workspace), args.language or MAIN_LANGUAGE
-    experiment = Experiment(workspace, args.corpus, designs, language, args.format, args.generated, _transform(args))
+    experiment = Experiment(
+        workspace, args.corpus, designs, language, args.format, args.generated, _transform(args), args.classes
+    )
     experiment.run()
     return experiment.ranking()
 

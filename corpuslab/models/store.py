@@ -125,6 +125,11 @@ class ModelFolder:
         """Whether ``load`` would find a model."""
         return all(versions.is_published(self.spark, path) for path in (self.checkpoint_path(step), self.encoder_path))
 
+    def class_count(self, step: int = EVALUATION_STEP) -> int:
+        """The number of classes of the model of ``step``, which is not loaded for this."""
+        version = versions.current_version(self.spark, self.checkpoint_path(step))
+        return versions.version_notes(self.spark, version).get("n_classes", N_CLASSES)
+
     def save(
         self,
         fitted: DataFrame | PipelineModel,

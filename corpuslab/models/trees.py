@@ -6,10 +6,10 @@ so it is given those that say most about the class. They are chosen from the cou
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.models.encoder import TextEncoder
@@ -17,6 +17,7 @@ from corpuslab.models.features import TrainingSet
 from corpuslab.models.scoring import with_decision
 from corpuslab.operators.cleaning import with_text
 from corpuslab.operators.frames import cached
+from corpuslab.session import run_concurrently
 
 # A leaf may hold no row of a class. This floor keeps that class's logit, and so the loss, finite.
 LEAST_PROBABILITY = 1e-12
@@ -33,13 +34,27 @@ def telling_tokens(training: TrainingSet, n_tokens: int) -> list[str]:
     return [row.token for row in rated.orderBy(F.desc("chi_square"), "token").take(n_tokens)]
 
 
-def fit_pipeline(ensemble: Estimator, training: TrainingSet, vocabulary: list[str], balanced: bool) -> PipelineModel:
-    """A pipeline from the column ``tokens`` to the classes' probabilities, fitted to all examples."""
+def fit_pipeline(
+    ensemble: Estimator, training: TrainingSet, vocabulary: list[str], balanced: bool, against_rest: bool = False
+) -> PipelineModel:
+    """A pipeline from the column ``tokens`` to the classes' probabilities, fitted to all examples.
+
+    With ``against_rest``, each class that has examples gets an ensemble of its own. These are fitted side by side.
+    """
     presence = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
     tokens, weight = training.space.encoder.tokens(), training.classes.row_weight(balanced)
     rows = presence.transform(training.examples.select("label", tokens.alias("tokens"), weight.alias("weight")))
+    ensemble = ensemble.copy().setWeightCol("weight")
+
+    def fit_own(label: int) -> Model:
+        own = ensemble.copy().setProbabilityCol(f"probability_{label}").setRawPredictionCol(f"margins_{label}")
+        is_own = F.expr(f"int(label = {label})")
+        return own.setPredictionCol(f"prediction_{label}").fit(vectors.withColumn("label", is_own))
+
     with cached(rows.drop("tokens")) as vectors:
-        return PipelineModel([presence, ensemble.setWeightCol("weight").fit(vectors)])
+        if against_rest:
+            return PipelineModel([presence, *run_concurrently(rows.sparkSession, fit_own, training.classes.present)])
+        return PipelineModel([presence, ensemble.fit(vectors)])
 
 
 def score_with_pipeline(
@@ -48,6 +63,16 @@ def score_with_pipeline(
     """``score_posts`` for a pipeline, with log probabilities as logits. Each post is scored where it lies."""
     # As one struct, the post's own columns cannot clash with those that the pipeline adds.
     rows = with_text(posts).select(F.struct("row_id", *columns).alias("post"), encoder.tokens().alias("tokens"))
-    scored = pipeline.transform(rows).select("post", vector_to_array(F.col("probability")).alias("chances"))
+    scored = pipeline.transform(rows)
+    scored = scored.select("post", _chances(scored, n_classes).alias("chances"))
     logits = (f"ln(greatest(get(chances, {c}), {LEAST_PROBABILITY})) AS logit_{c}" for c in range(n_classes))
     return with_decision(scored.selectExpr("post.*", *logits))
+
+
+def _chances(scored: DataFrame, n_classes: int) -> Column:
+    """Each class's probability. Those of separate ensembles are scaled to add up to 1, with 0 for a class without."""
+    if "probability" in scored.columns:
+        return vector_to_array(F.col("probability"))
+    names = (f"probability_{label}" for label in range(n_classes))
+    own = [vector_to_array(F.col(name))[1] if name in scored.columns else F.lit(0.0) for name in names]
+    return F.array(*(F.try_divide(chance, sum(own)) for chance in own))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from corpuslab.functions import confusion
 from corpuslab.functions.confusion import FORMULAS, REPORT_METRICS, VALIDATION_METRICS, metrics, ratio
 from corpuslab.functions.logits import cross_entropy, softmax_loss, wrong_class_lead
+from corpuslab.operators.frames import side_by_side
 from corpuslab.operators.lookup import lookup
 from corpuslab.operators.ordering import magnitude_ranges, top_rows, with_totals_before
 from corpuslab.settings import HARDEST_EXAMPLES
@@ -88,6 +89,21 @@ def summary_metrics(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return class_figures(pairs, keys).groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in formulas.items()))
 
 
+def class_results(scored: DataFrame, models: DataFrame, n_classes: int) -> DataFrame:
+    """For each row of ``models``, a table of keys: its ``confusion`` matrix and its ``summary_metrics``.
+
+    The matrix has a list of counts by prediction for each label. A model that scored nothing has zeros and no loss.
+    """
+    keys, classes = models.columns, f"sequence(0, {n_classes - 1})"
+    pairs = staged(pair_counts(scored, keys), "class-pairs")
+    cells = F.expr(f"map_from_entries(collect_list(struct(label * {n_classes} + prediction, n))) AS cells")
+    matrix = f"transform({classes}, a -> transform({classes}, b -> coalesce(cells[a * {n_classes} + b], 0)))"
+    summary = summary_metrics(pairs, keys)
+    figures = summary.drop(*keys, "loss").columns
+    results = side_by_side([models, pairs.groupBy(*keys).agg(cells), summary], keys).fillna(0, figures)
+    return results.selectExpr(*keys, f"{matrix} AS confusion", *figures, "loss")
+
+
 def with_report_metrics(counts: DataFrame) -> DataFrame:
     """Add ``n`` and the eight metrics of the evaluation report."""
     return counts.select("*", *metrics("n", *REPORT_METRICS))

@@ -23,7 +23,7 @@ from corpuslab.plans.cleaning import Format, Mode, clean_corpus, read_clean_sets
 from corpuslab.plans.evaluation import evaluate_models
 from corpuslab.plans.training import train_missing_models
 from corpuslab.plans.workspace import Workspace
-from corpuslab.settings import LANGUAGES, MAIN_LANGUAGE
+from corpuslab.settings import LANGUAGES, MAIN_LANGUAGE, N_CLASSES
 from corpuslab.sources import files, versions
 from corpuslab.sources.report import read_report, report_exists
 from corpuslab.sources.schemas import LABELLED_TEXTS
@@ -51,6 +51,7 @@ class Experiment:
     """Train and compare ``designs`` on the posts of one ``language`` of the raw corpus at ``corpus_path``.
 
     ``transform`` rewrites the texts before the split, and the rows at ``generated_path`` join its training part.
+    Labels count from 0 to under ``n_classes``. A workspace keeps the class count that it was split with.
     """
 
     workspace: Workspace
@@ -60,6 +61,7 @@ class Experiment:
     file_format: Format = Format.CSV
     generated_path: str | None = None
     transform: TextTransform | None = None
+    n_classes: int = N_CLASSES
 
     def run(self, until: str = STAGES[-1]) -> Outcome:
         """Run the unfinished stages through ``until``. Raises ``NoModelTrainedError`` if all models fail."""
@@ -101,8 +103,11 @@ class Experiment:
         spark, path = self.workspace.spark, self.workspace.path("holdout.json")
         posts = transform_texts(self._posts, self.transform)
         if not files.exists(spark, path):
-            files.write_json(spark, path, asdict(split_examples(posts).holdout))
-        return Split(examples(posts), Holdout.from_dict(files.read_json(spark, path)))
+            files.write_json(spark, path, asdict(split_examples(posts, n_classes=self.n_classes).holdout))
+        split = Split(examples(posts, self.n_classes), Holdout.from_dict(files.read_json(spark, path)))
+        if split.n_classes != self.n_classes:
+            raise ValueError(f"{self.workspace.root!r} holds an experiment with {split.n_classes} classes")
+        return split
 
     def _clean(self) -> bool:
         spark, output_dir = self.workspace.spark, self.workspace.path("clean")
@@ -119,9 +124,9 @@ class Experiment:
         return True
 
     def _train(self, failures: dict[str, str]) -> bool:
+        split = self._split
         if all(self.workspace.model(model_id).has_model() for model_id in self.designs):
             return False
-        split = self._split
         if self.generated_path:
             generated = read_table(self.workspace.spark, self.generated_path, LABELLED_TEXTS)
             split = split.with_generated(transform_texts(generated, self.transform))
@@ -140,5 +145,5 @@ class Experiment:
                 del folders[name]
         models = [folder.load() for folder in folders.values() if folder.has_model()]
         if models:
-            evaluate_models(self._split.validation, models, report)
+            evaluate_models(self._split.validation, models, report, self.n_classes)
         return bool(models)

@@ -14,24 +14,29 @@ import pytest
 
 from corpuslab.cli import main
 from corpuslab.functions.logits import softmax_loss
-from corpuslab.models.designs import DESIGNS, Forest
+from corpuslab.models.designs import DESIGNS, BoostedTrees, Forest
+from corpuslab.models.encoder import TOKEN_COUNTS
 from corpuslab.operators import evaluation
 from corpuslab.operators.balance import class_weights
 from corpuslab.operators.frames import literal_frame
 from corpuslab.operators.scores import align, usable_predictions
 from corpuslab.operators.splitting import split_examples
 from corpuslab.plans.class_evaluation import evaluate_by_class
-from corpuslab.plans.training import train_missing_models
+from corpuslab.plans.evaluation import evaluate_results_folder
+from corpuslab.plans.training import train_missing_models, train_sweep
 from corpuslab.plans.workspace import Workspace
 from corpuslab.queries.training import run_multiclass_experiment
 from corpuslab.session import run_concurrently
 from corpuslab.settings import POST_TYPES
+from corpuslab.sources.report import read_report
 from corpuslab.sources.schemas import SCORES, ddl
-from tests.helpers import assert_same_rows, posts_frame
+from tests.helpers import assert_same_rows, posts_frame, raw_post, weights_frame, write_table
 
 # Class 2 has no post, and the labels 4 and null name no class.
 TOPICS = [(row, *(("rash pill", 0), ("sleep pill", 1), ("price pill", 3))[row % 3]) for row in range(90)]
 UNUSABLE = [(90, "rash", 4), (91, "sleep", None), (92, None, 0)]
+TOPIC_DESIGNS = {name: DESIGNS[name] for name in ("logistic-balanced", "linear-svm", "naive-bayes")}
+TOPIC_DESIGNS |= {"forest": Forest(n_trees=9, depth=4), "boosted-trees": BoostedTrees(n_trees=2, depth=2)}
 
 
 def plain_loss(logits: list[float], label: int) -> float:
@@ -93,13 +98,57 @@ def test_only_the_latest_delivered_logits_of_three_classes_count(spark):
     assert_same_rows(aligned.select("row_id", "label", "prediction"), [(0, 2, 2)])
 
 
-def test_designs_learn_three_of_four_classes_and_never_predict_the_absent_one(spark, tmp_path):
-    posts, workspace = posts_frame(spark, TOPICS + UNUSABLE), Workspace(spark, str(tmp_path))
-    split = split_examples(posts, n_classes=4)
-    designs = {name: DESIGNS[name] for name in ("logistic-balanced", "linear-svm", "naive-bayes", "boosted-trees")}
-    designs["forest"] = Forest(n_trees=9, depth=4)
-    errors = train_missing_models(split, list(designs), workspace, designs)
-    assert list(errors) == ["boosted-trees"] and "two classes" in errors["boosted-trees"]
+def test_class_results_count_every_cell_and_give_zeros_to_a_model_without_rows(spark):
+    chance = random.Random(1)
+    rows = [("busy", chance.randrange(3), [chance.random() for _ in range(4)]) for _ in range(100)]
+    models = literal_frame(spark, [("busy",), ("idle",)], "model string")
+    busy, idle = sorted(evaluation.class_results(usable_predictions(logits_frame(spark, rows), 4), models, 4).collect())
+    pairs = [(label, logits.index(max(logits))) for _, label, logits in rows]
+    f1 = {entry: f1 for entry, _, _, f1, _ in plain_report(pairs)}
+    assert busy.confusion == [[pairs.count((label, guess)) for guess in range(4)] for label in range(4)]
+    assert (busy.accuracy, busy.macro_f1, busy.label_1_f1) == pytest.approx((f1["micro"], f1["macro"], f1["1"]))
+    assert (idle.confusion, idle.n, idle.accuracy, idle.loss) == ([[0] * 4] * 4, 0, 0, None)
+
+
+@pytest.fixture(scope="module")
+def swept(spark, tmp_path_factory) -> tuple:
+    workspace = Workspace(spark, str(tmp_path_factory.mktemp("topics")))
+    split = split_examples(posts_frame(spark, TOPICS + UNUSABLE), n_classes=4)
+    workspace.model("binary").save(weights_frame(spark, ("rash", 0.0, 1.0)), TOKEN_COUNTS)
+    outcomes = train_sweep(split, [*TOPIC_DESIGNS, "binary", "unknown"], workspace, TOPIC_DESIGNS)
+    return split, workspace, {row.model_id: row for row in outcomes.collect()}
+
+
+def test_a_sweep_reports_each_matrix_and_keeps_no_model_of_another_class_count(swept):
+    split, workspace, outcomes = swept
+    perfect = np.diag(split.holdout.validation.sizes).tolist()
+    trained = {name: row.confusion for name, row in outcomes.items() if row.status == "trained"}
+    assert trained == dict.fromkeys(TOPIC_DESIGNS, perfect)
+    assert "2 classes" in outcomes["binary"].error and outcomes["unknown"].confusion is None
+    assert train_missing_models(split, list(TOPIC_DESIGNS), workspace, designs={}) == {}
+
+
+def test_a_results_folder_is_ranked_by_the_models_of_the_given_class_count(spark, swept):
+    split, workspace, _ = swept
+    found = evaluate_results_folder(split.posts, workspace.results, workspace.report, n_classes=4)
+    assert list(found.skipped.values()) == ["other_task (2 classes)"]
+    assert_same_rows(found.results.select("rank", "n", "macro_f1"), [(rank, 90, 1.0) for rank in range(1, 6)])
+    logged = read_report(spark, workspace.report).select("model_name", "accuracy")
+    assert_same_rows(logged, [(f"{name}_results", 1.0) for name in TOPIC_DESIGNS])
+
+
+def test_an_experiment_keeps_its_class_count(spark, tmp_path, capsys):
+    posts = [raw_post(row, "en", text, label) for row, text, label in TOPICS + UNUSABLE]
+    corpus = write_table(tmp_path / "topics.parquet", "train_posts", posts)
+    command = ["experiment", corpus, str(tmp_path / "work"), "--models", "naive-bayes", "--format", "parquet"]
+    assert main([*command, "--classes", "4", "--save", str(tmp_path / "ranking")]) == 0
+    ranking = spark.read.parquet(str(tmp_path / "ranking")).select("n_train", "n_validation", "accuracy")
+    assert_same_rows(ranking, [(72, 18, 1.0)])
+    assert main(command) == 1 and "with 4 classes" in capsys.readouterr().err
+
+
+def test_designs_learn_three_of_four_classes_and_never_predict_the_absent_one(spark, swept):
+    posts, (_, workspace, _) = posts_frame(spark, TOPICS + UNUSABLE), swept
 
     def check(name: str) -> None:
         found = evaluate_by_class(posts, workspace.model(name).checkpoint_path(), workspace.log(name, "classes"))
@@ -109,7 +158,7 @@ def test_designs_learn_three_of_four_classes_and_never_predict_the_absent_one(sp
         assert (rows[2].weight, rows[2].loss, rows[2].f1) == (None, None, 0) and found.summary.first().macro_f1 == 1
         assert rows[0].weight == pytest.approx(72 / (4 * rows[0].n_train)) and rows[0].loss < math.log(3)
 
-    run_concurrently(spark, check, designs.keys() - errors.keys())
+    run_concurrently(spark, check, TOPIC_DESIGNS)
 
 
 def test_the_class_count_is_a_setting_of_the_commands(spark, tmp_path, capsys):
