@@ -2,9 +2,12 @@
 
 import logging
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 
+from corpuslab.models.sharded import Objective, fit_sharded
+
 log = logging.getLogger(__name__)
 
 # A fit ends when its objective has stopped falling by this share. The limit on passes is only a guard.
@@ -16,6 +19,19 @@ def fit_logistic(vectors: DataFrame, penalty_per_row: float) -> LogisticRegressi
     """The model of unscaled ``features`` and ``label``; a warning is logged if the limit on passes ends the fit."""
     regression = LogisticRegression(regParam=penalty_per_row, standardization=False, maxIter=MAX_PASSES, tol=TOLERANCE)
     fitted = regression.fit(vectors)
-    if fitted.summary.totalIterations >= MAX_PASSES:
-        log.warning("the logistic regression had not converged after %d passes", MAX_PASSES)
+    _note_passes(fitted.summary.totalIterations)
     return fitted
+
+
+def fit_packed_logistic(blocks: DataFrame, values: np.ndarray, penalty_per_row: float) -> tuple[np.ndarray, float]:
+    """The coefficients and intercept of ``fit_logistic``, for packed blocks whose features have these ``values``."""
+    objective = Objective(1 + len(values), penalty_per_row)
+    # Scaling a feature is the same as easing the penalty on its weight.
+    (weights,), passes = fit_sharded(blocks, objective, TOLERANCE, MAX_PASSES, np.append(0, values**-2))
+    _note_passes(passes)
+    return weights[1:] / values, float(weights[0])
+
+
+def _note_passes(passes: int) -> None:
+    if passes >= MAX_PASSES:
+        log.warning("the logistic regression had not converged after %d passes", MAX_PASSES)

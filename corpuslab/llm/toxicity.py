@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from corpuslab.llm.batches import map_texts, sorted_distinct
 from corpuslab.llm.documents import whole_text
-from corpuslab.llm.logistic import fit_logistic
+from corpuslab.llm.logistic import fit_logistic, fit_packed_logistic
+from corpuslab.models.packing import BLOCKS, packed_block
 from corpuslab.sources.scratch import staged, temporary_tables
 
 THRESHOLD = 0.3
@@ -25,6 +26,9 @@ PENALTY = 1.0
 # The likelihood-ratio statistic that chance alone reaches for one n-gram in a thousand.
 MIN_EVIDENCE = 10.83
 PRIOR_TOXIC_SHARE = 0.1
+# More examples make more n-grams telling, so the entries of all vectors grow much faster than the texts. MLlib keeps
+# them on the heap; beyond this many, about 200 MB, they stream from disk instead.
+MAX_ENTRIES_IN_MEMORY = 1 << 24
 
 _VECTORS_PER_TASK = 50_000
 _HASH_MULTIPLIER = 0x9E3779B97F4A7C15
@@ -102,18 +106,46 @@ def train_toxicity_model(
     with temporary_tables(examples.sparkSession):
         distinct = staged(labelled.where("label IN (0, 1)").distinct(), "toxicity-examples")
         n_examples, n_toxic = distinct.selectExpr("count(*)", "count_if(label = 1)").first()
-        buckets, ratios = _log_count_ratios(distinct, ngrams, min_evidence)
+        buckets, ratios, holders = _log_count_ratios(distinct, ngrams, min_evidence)
         if not len(buckets):
             share = (n_toxic + PRIOR_TOXIC_SHARE) / (n_examples + 1)
             return ToxicityModel(ngrams, buckets, ratios, math.log(share / (1 - share)))
 
+        if holders.sum() > MAX_ENTRIES_IN_MEMORY:
+            return _fit_from_disk(distinct, ngrams, buckets, ratios, holders, penalty / n_examples)
         vectors = staged(_scaled_vectors(distinct, ngrams, buckets, ratios), "toxicity-vectors")
         fitted = fit_logistic(vectors.coalesce(math.ceil(n_examples / _VECTORS_PER_TASK)), penalty / n_examples)
     return ToxicityModel(ngrams, buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
+def _fit_from_disk(
+    examples: DataFrame,
+    ngrams: CharacterNgrams,
+    buckets: np.ndarray,
+    ratios: np.ndarray,
+    holders: np.ndarray,
+    penalty_per_row: float,
+) -> ToxicityModel:
+    """The same regression as on ``_scaled_vectors``, from blocks that only say which buckets each text holds."""
+    # With the commonest first, the gaps between a text's features are small and compress well.
+    commonest_first = np.argsort(-holders, kind="stable")
+    ranks = np.argsort(commonest_first).astype(np.int32)
+    shared = examples.sparkSession.sparkContext.broadcast((buckets, ranks + 1))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen, numbers = shared.value
+        for batch in batches:
+            held = [np.sort(numbers[places]) for places in ngrams.held(batch["text"], chosen)]
+            lengths = np.fromiter(map(len, held), int)
+            yield packed_block(np.concatenate(held), lengths, batch["label"].to_numpy(), np.ones(len(held)))
+
+    blocks = map_texts(examples, pack, BLOCKS)
+    coefficients, bias = fit_packed_logistic(blocks, ratios[commonest_first], penalty_per_row)
+    return ToxicityModel(ngrams, buckets, coefficients[ranks] * ratios, bias)
+
+
 def _log_count_ratios(examples: DataFrame, ngrams: CharacterNgrams, min_evidence: float) -> tuple[np.ndarray, ...]:
-    """The telling buckets, and for each the log of how much likelier a toxic text is to hold it than a clean one."""
+    """The telling buckets, the log of how much likelier a toxic text is to hold each, and how many texts hold it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros((2, 1 << ngrams.bits), np.int32)
@@ -128,7 +160,7 @@ def _log_count_ratios(examples: DataFrame, ngrams: CharacterNgrams, min_evidence
     counts = staged(per_task.groupBy("bucket").agg(*sums), "toxicity-counts")
     all_clean, all_toxic = counts.agg(*sums).first()
     if not all_clean or not all_toxic:
-        return np.zeros(0, np.int32), np.zeros(0)
+        return np.zeros(0, np.int32), np.zeros(0), np.zeros(0, int)
 
     clean, toxic, share = F.col("clean"), F.col("toxic"), all_toxic / (all_clean + all_toxic)
 
@@ -138,8 +170,8 @@ def _log_count_ratios(examples: DataFrame, ngrams: CharacterNgrams, min_evidence
     # Smoothing adds one text, shared between the classes as all n-grams are.
     ratio = F.log((toxic + share) / share) - F.log((clean + 1 - share) / (1 - share))
     telling = counts.where(surprise(toxic, share) + surprise(clean, 1 - share) >= min_evidence)
-    table = telling.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
-    return table["bucket"].to_numpy(), table["ratio"].to_numpy()
+    table = telling.select("bucket", ratio.alias("ratio"), (clean + toxic).alias("holders")).toArrow().sort_by("bucket")
+    return table["bucket"].to_numpy(), table["ratio"].to_numpy(), table["holders"].to_numpy()
 
 
 def _scaled_vectors(examples: DataFrame, ngrams: CharacterNgrams, buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:

@@ -118,3 +118,15 @@ def test_held_out_documents_of_the_largest_sample(spark, large_dir):
     held_out = rows[rows.held_out].merge(pd.read_parquet(f"{large_dir}/labels.parquet"))
     assert roc_area(held_out.score, held_out.toxic) > 0.97
     assert 2 * (held_out.predicted & held_out.toxic).sum() / (held_out.predicted + held_out.toxic).sum() > 0.9
+
+
+def test_vectors_too_large_for_memory_are_never_built_and_the_scores_stay_the_same(spark, monkeypatch):
+    monkeypatch.setattr("corpuslab.llm.toxicity.MAX_ENTRIES_IN_MEMORY", 100)
+    monkeypatch.delattr("corpuslab.llm.toxicity._scaled_vectors")
+    monkeypatch.setattr("corpuslab.llm.logistic.TOLERANCE", 1e-6)
+    chance, vocabulary = random.Random(0), ["pill", "rash", "sleep", "fine", "grubwit"]
+    texts = sorted({"", *(" ".join(chance.choices(vocabulary, [4, 4, 4, 4, 1], k=6)) for _ in range(150))})
+    examples = [(text, int(chance.random() < (0.8 if "grubwit" in text else 0.1))) for text in texts]
+    rows = train_toxicity_model(examples_of(spark, examples)).score(examples_of(spark, examples)).collect()
+    score = plain_scorer(examples)
+    assert [row.toxicity for row in rows] == pytest.approx([score(row.text) for row in rows], abs=1e-3)
