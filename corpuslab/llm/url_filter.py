@@ -8,12 +8,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslab.llm.expressions import ascii_lower, indexes, let
 from corpuslab.llm.logistic import fit_logistic
+from corpuslab.models.features import in_full_tasks
 from corpuslab.session import run_concurrently
 from corpuslab.sources.scratch import staged, temporary_tables
 
@@ -54,6 +55,12 @@ def url_ngrams(host: Column, path: Column) -> Column:
     return F.concat(hashed("host", host), hashed("path", ascii_lower(path)))
 
 
+def _url_buckets(host: Column, path: Column, n_buckets: int) -> Column:
+    """The different buckets of an address's n-grams, as ``HashingTF`` gives them."""
+    buckets = F.transform(url_ngrams(host, path), lambda ngram: F.pmod(F.hash(ngram), F.lit(n_buckets)))
+    return F.array_distinct(buckets)
+
+
 @dataclass(frozen=True)
 class UrlRule:
     """A verdict for a host and its subdomains, on the paths that start with ``path``. It overrides the model."""
@@ -91,9 +98,8 @@ class UrlModel:
         def add_weight(total: Column, bucket: Column) -> Column:
             return total + F.substring(fields, bucket * _WEIGHT_WIDTH + 1, _WEIGHT_WIDTH).cast("string").cast("bigint")
 
-        # This is the bucket that ``HashingTF`` gives a number.
-        buckets = F.transform(url_ngrams(host, path), lambda ngram: F.pmod(F.hash(ngram), F.lit(len(self.weights))))
-        evidence = F.aggregate(F.array_distinct(buckets), F.lit(0).cast("bigint"), add_weight) / _WEIGHT_UNITS
+        buckets = _url_buckets(host, path, len(self.weights))
+        evidence = F.aggregate(buckets, F.lit(0).cast("bigint"), add_weight) / _WEIGHT_UNITS
         return 1 / (1 + F.exp(-self.bias - evidence))
 
 
@@ -103,8 +109,8 @@ def train_url_model(labelled: DataFrame, n_buckets: int = N_BUCKETS, penalty: fl
     Rows with any other label are ignored, and repeated rows count each time. Without both classes, the model gives
     every address the share of blocked ones.
     """
-    ngrams = url_ngrams(url_host(labelled["url"]), url_path(labelled["url"]))
-    examples = labelled.select(ngrams.alias("ngrams"), labelled["label"].cast("int")).where("label IN (0, 1)")
+    buckets = _url_buckets(url_host(labelled["url"]), url_path(labelled["url"]), n_buckets).cast("array<string>")
+    examples = labelled.select(buckets.alias("buckets"), labelled["label"].cast("int")).where("label IN (0, 1)")
     with temporary_tables(labelled.sparkSession):
         examples = staged(examples, "url-examples")
         n_examples, n_blocked = examples.selectExpr("count(*)", "count_if(label = 1)").first()
@@ -112,9 +118,13 @@ def train_url_model(labelled: DataFrame, n_buckets: int = N_BUCKETS, penalty: fl
             share = (n_blocked + PRIOR_BLOCKED_SHARE) / (n_examples + 1)
             return UrlModel((0.0,), math.log(share / (1 - share)))
 
-        hashing = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=n_buckets, binary=True)
-        fitted = fit_logistic(hashing.transform(examples), penalty / n_examples)
-    return UrlModel(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+        # The optimizer keeps dozens of vectors on the driver, so it is spared the buckets that can only weigh 0.
+        numbering = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=n_buckets).fit(examples)
+        if not (in_use := numbering.vocabulary):
+            return UrlModel((0.0,) * n_buckets, math.log(n_blocked / (n_examples - n_blocked)))
+        fitted = fit_logistic(in_full_tasks(numbering.transform(examples), n_examples), penalty / n_examples)
+    weights = dict(zip(map(int, in_use), fitted.coefficients.toArray().tolist(), strict=True))
+    return UrlModel(tuple(weights.get(bucket, 0.0) for bucket in range(n_buckets)), fitted.intercept)
 
 
 def train_and_validate(labelled: DataFrame, threshold: float = THRESHOLD) -> tuple[UrlModel, float | None]:

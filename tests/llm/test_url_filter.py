@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from corpuslab.llm import logistic
+from corpuslab.llm import logistic, url_filter
 from corpuslab.llm.queries import page_verdicts
 from corpuslab.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls, train_url_model, url_ngrams
 from corpuslab.operators.frames import literal_frame
@@ -95,3 +95,25 @@ def test_the_sample_pages_follow_the_rules_under_a_model_that_is_right_on_unseen
         fitting = [rule for rule in rules if re.match(rf"([^/]*\.)?{re.escape(rule)}", host + path)]
         rule = max(fitting, key=len, default=None)
         assert row[1:5] == (host, path, rule, rules.get(rule, BLOCK if row.score >= 0.5 else ALLOW))
+
+
+def test_only_the_buckets_in_use_are_fitted_and_the_model_is_that_of_all_buckets(spark, monkeypatch):
+    labelled, shapes = labelled_urls(spark, 5, 40).repartition(7), []
+
+    def fit_and_note(vectors, penalty):
+        shapes.append((vectors.rdd.getNumPartitions(), vectors.first().features.size))
+        return logistic.fit_logistic(vectors, penalty)
+
+    monkeypatch.setattr(url_filter, "fit_logistic", fit_and_note)
+    model = train_url_model(labelled)
+    ngrams = url_ngrams(url_filter.url_host(labelled.url), url_filter.url_path(labelled.url))
+    hashing = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=url_filter.N_BUCKETS, binary=True)
+    expected = logistic.fit_logistic(hashing.transform(labelled.coalesce(1).withColumn("ngrams", ngrams)), 1 / 40)
+    assert len(shapes) == 1 and shapes[0][0] == 1 and shapes[0][1] < 5000
+    assert np.abs(model.weights - expected.coefficients.toArray()).max() < 1e-5
+    assert model.bias == pytest.approx(expected.intercept, abs=1e-5)
+
+
+def test_addresses_without_any_ngram_give_the_odds_of_the_labels(spark):
+    model = train_url_model(literal_frame(spark, [(None, 1), ("", 0), ("x", 0)], "url string, label int"))
+    assert not any(model.weights) and model.bias == pytest.approx(np.log(1 / 2))
