@@ -4,11 +4,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from corpuslab.models.designs import DESIGNS, BoostedTrees, Forest
 from corpuslab.models.features import training_set
 from corpuslab.models.trees import score_with_pipeline, telling_tokens
+from corpuslab.operators.splitting import split_examples
 from corpuslab.plans import evaluation
+from corpuslab.plans.training import train_sweep
 from corpuslab.plans.workspace import Workspace
 from corpuslab.session import run_concurrently
 from corpuslab.streaming.posts import ScoringStream
@@ -61,6 +64,15 @@ def test_ensembles_rank_above_a_token_model_where_tokens_interact(posts, fitted,
     assert linear.model_name == "linear_results" and linear.accuracy < 0.9
 
 
+def test_a_sweep_reads_each_ensemble_back_once(spark, posts, tmp_path, monkeypatch):
+    loaded, load = [], PipelineModel.load
+    monkeypatch.setattr(PipelineModel, "load", lambda path: loaded.append(path) or load(path))
+    sweep = (split_examples(posts), ["forest"], Workspace(spark, str(tmp_path)), {"forest": Forest(n_trees=2, depth=2)})
+    first = train_sweep(*sweep).collect()
+    assert len(loaded) == 1 and first[0].status == "trained"
+    assert train_sweep(*sweep).collect() == first and loaded == [loaded[0]] * 2
+
+
 def test_arriving_posts_are_scored_by_a_saved_ensemble(spark, fitted, workspace, tmp_path):
     arrivals = [raw_post(row, "en", text, label) for row, text, label in negating_posts()]
     write_table(tmp_path / "in/part.parquet", "train_posts", arrivals)
